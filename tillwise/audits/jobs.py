@@ -49,7 +49,7 @@ def audit_campaign(
         spark,
         lambda: materialize(tables.of_last(tables.assignments)),
         lambda: materialize(article_coverage(offers, tables.current_items)),
-        lambda: Recommender(tables).baseline,
+        lambda: Recommender(tables, trips_only=True).baseline,
         lambda: base.capped_behaviour(tables, trips=[52], store_spend=[52]),
     )
     stored = out.table("audit/base", base.audit_base(slots, offers, base.offer_scores(slate, coverage), behaviour))
@@ -191,7 +191,7 @@ def audit_sensitive_backfill(spark: SparkSession, data_dir: str, config: RunConf
         spark,
         lambda: materialize(integrity.sensitive_articles(tables.of_last(tables.offers), tables.current_items, tables.rules)),
         lambda: materialize(families.keyword_affinity(tables, tables.today(tables.panel.bare().ids))),
-        lambda: Recommender(tables).interactions,
+        lambda: Recommender(tables, trips_only=True).interactions,
     )
     findings = integrity.sensitive_backfill(tables.of_last(tables.raw("offer_assignments")), articles, flags, interactions)
     return Outputs(spark, config).table("audit/sensitive_backfill", findings)

@@ -1,5 +1,7 @@
 """Balanced samples: members are dealt into groups that are alike, and a sample is some whole groups."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,6 @@ class Population:
     """
 
     def __init__(self, members: DataFrame, by: str | None = None):
-        self.by = [by] if by else []
         self.part = F.col(by) if by else F.lit("all")
         spend = ranked_values(members.withColumn("_part", self.part), ["_part"], "recent_spend")
         parts = settings_rows(spend.groupBy("_part").agg(observed_quantile(SPEND_CAP_QUANTILE), F.max("overall")))
@@ -50,18 +51,23 @@ class Population:
         return first_match(*((self.part == name, value) for name, value in values.items()))
 
     def dealt(self) -> DataFrame:
-        return deal(self.members, self.for_each_part(self.sizes), self.by)
+        names = list(self.sizes)
+        starts = dict(zip(names, accumulate(self.sizes.values(), initial=0)))
+        turn = self.for_each_part({name: index for index, name in enumerate(names)})
+        return deal(self.members, self.for_each_part(self.sizes), turn, self.for_each_part(starts))
 
 
-def deal(members: DataFrame, size: Column | int, by: list[str] | None = None) -> DataFrame:
-    """Line up `size` members by stratum and value, and deal them back and forth into `group_nbr` 1 to 100.
+def deal(members: DataFrame, size: Column | int, turn: Column, start: Column | int = 0) -> DataFrame:
+    """Line members up by stratum and value, and deal them back and forth into `group_nbr` 1 to 100.
 
-    The size salts the last tie-break, so that successive deals from a shrinking audience differ.
+    The parts of a table are lined up one after another, in `turn`; each has its `size`, and `start`
+    members before it. The size salts the last tie-break, so that successive deals from a shrinking
+    audience differ.
     """
-    order = [F.col("stratum"), F.desc("sampling_value"), text_hash(MEMBER, F.lit("||"), F.lit(size))]
-    position = F.col("_position") - 1
-    placed = with_position(members, order, by or [], "_position")
-    return placed.withColumns({"sample_position": position, "group_nbr": serpentine_group(position, GROUPS)}).drop("_position")
+    order = [turn, F.col("stratum"), F.desc("sampling_value"), text_hash(MEMBER, F.lit("||"), F.lit(size))]
+    position = F.col("sample_position") - 1 - start
+    placed = with_position(members, order, "sample_position")
+    return placed.withColumns({"sample_position": position, "group_nbr": serpentine_group(position, GROUPS)})
 
 
 def in_groups(count: int, seed: int, purpose: str) -> Column:

@@ -46,7 +46,7 @@ def place_members(members: DataFrame, cells: list[Row], segments: Mapping[str, S
         members = members.where(unplaced).withColumn("_admitted", admits(cell))
         taken = F.col("_admitted")
         if cell.cell_size is not None and (available := members.where(taken).count()):
-            members = deal(members, available, ["_admitted"])
+            members = deal(members, available, turn=F.desc("_admitted"))
             taken &= in_groups(groups_for(cell.cell_size, available), seed, f"cell {cell.cell_id}")
         members = members.withColumn("cell_id", F.when(taken, cell.cell_id).cast("bigint"))
     placed.append(members.where(~unplaced))

@@ -1,4 +1,8 @@
-"""How each product group, category, article and brand sells to ordinary households."""
+"""How each product group, category, article and brand sells to ordinary households.
+
+The measures take `household_lines`. Its yearly cap removes every account that is too large for one task,
+so lines are brought together by member once, before they are repeated for each product level.
+"""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -11,6 +15,8 @@ from tillwise.functions.lines import has_code, level_codes
 from tillwise.functions.members import is_house_account
 from tillwise.functions.numbers import clamp, money, ratio, total
 from tillwise.functions.weeks import in_weeks
+from tillwise.operators.fanout import spread
+from tillwise.operators.rows import union_all
 from tillwise.session import shared_property
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
@@ -51,7 +57,7 @@ def median_scaled_index(index: str, by: Sequence[str], low: float = 0.05, high:
 def volumes(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
     """Buyers, trips (a member's days), units, sales, their ratios and the share of all buyers, per code."""
     sums = ("qty_in_units", "amount", "normal_prc_amt", "sales_qty")
-    per_buyer = _per_code(lines, levels, MEMBER, DAY, *sums).groupBy(*CODE, MEMBER).agg(
+    per_buyer = _per_code(spread(lines, MEMBER), levels, MEMBER, DAY, *sums).groupBy(*CODE, MEMBER).agg(
         F.count_distinct(DAY).alias("trips"), *(F.sum(column).alias(column) for column in sums)
     )
     totals = per_buyer.groupBy(*CODE).agg(
@@ -72,7 +78,7 @@ def volumes(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
 
 
 def monthly_buyers(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
-    coded = _per_code(lines.withColumn("month", F.month(DAY)), levels, MEMBER, "month")
+    coded = _per_code(spread(lines, MEMBER).withColumn("month", F.month(DAY)), levels, MEMBER, "month")
     return coded.groupBy(*CODE, "month").agg(F.count_distinct(MEMBER).alias("buyers"))
 
 
@@ -97,14 +103,20 @@ def seasonality(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
 def purchase_cycle(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
     """The mean days between a member's purchases of a code, and how much shorter that is than usual.
 
-    A member's gaps add up to their last date minus their first, so nothing has to be sorted.
+    A member's gaps add up to their last date minus their first, so nothing has to be sorted. The usual
+    gap, between purchases of anything, joins each level as a row without a code.
     """
-    spans = [F.datediff(F.max(DAY), F.min(DAY)).alias("days"), (F.count_distinct(DAY) - 1).alias("gaps")]
-    mean_gap = ratio(F.sum("days"), F.sum("gaps"))
-    usual_gap = lines.groupBy(MEMBER).agg(*spans).agg(mean_gap).scalar()
-    per_buyer = _per_code(lines, levels, MEMBER, DAY).groupBy(*CODE, MEMBER).agg(*spans)
-    cycles = per_buyer.where(F.col("gaps") > 0).groupBy(*CODE).agg(mean_gap.alias("cycle_days"))
-    indexed = cycles.withColumn("cycle_index", usual_gap / F.col("cycle_days"))
+
+    def mean_gaps(purchases: DataFrame, *keys: str) -> DataFrame:
+        per_buyer = purchases.groupBy(*keys, MEMBER).agg(
+            F.datediff(F.max(DAY), F.min(DAY)).alias("days"), (F.count_distinct(DAY) - 1).alias("gaps")
+        )
+        return per_buyer.groupBy(*keys).agg(ratio(F.sum("days"), F.sum("gaps")).alias("cycle_days"))
+
+    usual = mean_gaps(lines).withColumn("level", F.explode(F.lit(list(levels))))
+    cycles = mean_gaps(_per_code(spread(lines, MEMBER), levels, MEMBER, DAY), *CODE).dropna(subset="cycle_days")
+    usual_gap = F.max(F.when(F.col("code").isNull(), F.col("cycle_days"))).over(Window.partitionBy("level"))
+    indexed = union_all([cycles, usual]).withColumn("cycle_index", usual_gap / F.col("cycle_days")).where(has_code())
     return indexed.withColumn("scaled_cycle", scaled_index("cycle_index", ["level"]))
 
 

@@ -1,5 +1,7 @@
 """Arithmetic with the library's conventions: null fails a test, an empty sum is 0, x / 0 is null."""
 
+import json
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -45,6 +47,11 @@ def exact(number: float | Decimal) -> Column:
     return F.lit(Decimal(str(number)))
 
 
+def number_array(numbers: Sequence[float], kind: str) -> Column:
+    """A literal array, sent to Spark as one value rather than element by element."""
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{kind}>")
+
+
 def clamp(value: ColumnOrName, low: Column | float | None = None, high: Column | float | None = None) -> Column:
     """Hold a value between optional bounds. Unlike bare `least` and `greatest`, null stays null."""
     bounded = value = as_column(value)

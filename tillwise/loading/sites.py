@@ -10,7 +10,7 @@ from tillwise.codes import DAY, LEVELS, WEEK
 from tillwise.functions.lines import has_code, is_fuel, level_codes
 from tillwise.functions.numbers import first_match, flag, money, total
 from tillwise.functions.weeks import in_weeks
-from tillwise.operators.fanout import pair_with_each
+from tillwise.operators.fanout import pair_with_each, spread
 
 SITE = "site_nbr"
 
@@ -50,6 +50,6 @@ def is_carried(thresholds: Mapping[str, int] = CARRIED_ABOVE) -> Column:
 
 def assortment(site_sales: DataFrame, outlets: DataFrame, thresholds: Mapping[str, int] = CARRIED_ABOVE) -> DataFrame:
     """Every code at every outlet (a site, or a site in a month), with its sales and whether it is carried."""
-    grid = pair_with_each(site_sales.select("level", "code").distinct(), outlets)
+    grid = pair_with_each(spread(site_sales.select("level", "code"), "code").distinct(), outlets)
     filled = grid.join(site_sales, [*outlets.columns, "level", "code"], "left").fillna(0, "sales")
     return filled.withColumn("carried", flag(is_carried(thresholds)))

@@ -11,6 +11,7 @@ from tillwise.codes import DAY, MEMBER, OFFER, RECEIPT
 from tillwise.functions.lines import has_code, has_discount, level_codes
 from tillwise.functions.numbers import first_match, flag, or_zero, ratio, total
 from tillwise.offers.catalogue import PRODUCT_LISTS, listed_articles, listed_products
+from tillwise.operators.fanout import spread
 
 # Departments in which two offers on one category would compete for the same purchase.
 SUBSTITUTABLE_DEPARTMENTS = ("SUNDRIES", "GENERAL MERCHANDISE")
@@ -26,7 +27,7 @@ def product_trips(purchases: DataFrame, current_items: DataFrame) -> DataFrame:
         F.count_distinct(RECEIPT).alias("trips"), F.max(DAY).alias("last_purchase")
     )
     filed = per_article.join(current_items.select("article_nbr", "ah4_cd", "ah5_cd"), "article_nbr", "left")
-    coded = filed.select(MEMBER, "trips", "last_purchase", level_codes(PRODUCT_LISTS)).where(has_code())
+    coded = spread(filed, MEMBER).select(MEMBER, "trips", "last_purchase", level_codes(PRODUCT_LISTS)).where(has_code())
     return coded.groupBy(MEMBER, *CODE).agg(F.sum("trips").alias("trips"), F.max("last_purchase").alias("last_purchase"))
 
 

@@ -16,7 +16,7 @@ from tillwise.operators.fanout import pair_with_each, spread
 from tillwise.operators.rows import literal_table, union_all
 from tillwise.recommender.scoring import Recommender
 from tillwise.session import in_parallel, shared_property
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, materialize_lookup
 from tillwise.sources.tables import Tables
 
 OFFER_TYPES = ("article", "category", "basket")
@@ -73,10 +73,14 @@ class OfferPlan:
         self.seasonal = seasonal
         self.scored = scored
         self.scores = scores
-        self.audience = audience_of(tables) if audience is None else audience
+        self.given_audience = audience
         self.overrides = overrides
         self.statistics = ProductStatistics(tables)
 
+    @shared_property
+    def audience(self) -> DataFrame:
+        return materialize(audience_of(self.tables)) if self.given_audience is None else self.given_audience
+
     @shared_property
     def offers(self) -> DataFrame:
         """The campaign's usable offers."""
@@ -84,11 +88,11 @@ class OfferPlan:
         planned = tables.of_planned(tables.offers)
         banned = catalogue.banned_articles(planned, inherited_exclusions(tables.items, tables.rules))
         judged = catalogue.catalogue(planned, banned, self.overrides.kept_despite_bans)
-        return materialize(judged.where(F.col("status") == "kept"))
+        return materialize_lookup(judged.where(F.col("status") == "kept"))
 
     @shared_property
     def coverage(self) -> DataFrame:
-        return materialize(catalogue.article_coverage(self.offers, self.tables.current_items))
+        return materialize_lookup(catalogue.article_coverage(self.offers, self.tables.current_items))
 
     @shared_property
     def targets(self) -> DataFrame:
@@ -126,18 +130,20 @@ class OfferPlan:
         wanted = scores.select(MEMBER, CATEGORY, "score", "past_trips", "relative_trips")
         return materialize(best_category_scores(wanted.join(self.audience, MEMBER, "left_semi"), self.coverage))
 
+    def _every_pair(self) -> DataFrame:
+        placeholder = literal_table(self.tables.spark, [(PLACEHOLDER, PLACEHOLDER)], f"{OFFER} string, cpn_type string")
+        members = spread(self.audience.select(MEMBER, *MEMBER_FACTS), MEMBER)
+        offers = self.offers.where(F.col("cpn_type").isin(*OFFER_TYPES)).select(CAMPAIGN, OFFER, *OFFER_FACTS)
+        return pair_with_each(members, union_all([offers, placeholder]))
+
     @shared_property
     def pairs(self) -> DataFrame:
         """Every audience member with every offer and a placeholder, with their trips and scores.
 
         An article offer `is_candidate` only if something speaks for it; all other offers always are.
         """
-        spark = self.tables.spark
-        facts = in_parallel(spark, lambda: self.affinity, *([lambda: self.offer_scores] if self.scored else []))
-        placeholder = literal_table(spark, [(PLACEHOLDER, PLACEHOLDER)], f"{OFFER} string, cpn_type string")
-        offers = self.offers.where(F.col("cpn_type").isin(*OFFER_TYPES)).select(CAMPAIGN, OFFER, *OFFER_FACTS)
-        members = spread(self.audience.select(MEMBER, *MEMBER_FACTS), MEMBER)
-        pairs = pair_with_each(members, union_all([offers, placeholder]))
+        parts = [self._every_pair, lambda: self.affinity, *([lambda: self.offer_scores] if self.scored else [])]
+        pairs, *facts = in_parallel(self.tables.spark, *parts)
         for fact in facts:
             pairs = pairs.join(fact, [MEMBER, OFFER], "left")
         has_merit = (F.col("trips") > 0) | (F.col("score") > 0 if self.scored else F.lit(False))

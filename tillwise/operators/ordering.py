@@ -1,59 +1,70 @@
-"""Positions and running totals over a whole table, without sorting it in one task."""
+"""Positions and running totals over a whole table, without sorting it in one task.
+
+Rows are cut into ranges of the order. Each range is numbered or summed on its own and then shifted by
+the ranges before it, so only one subtotal per range is ever brought together. A checkpoint pins the cut,
+so that both passes see the same ranges even if an executor is lost between them. An order must be unique
+for the result to be reproducible.
+"""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import ColumnOrName, as_column
+from tillwise.functions.numbers import ColumnOrName, as_column, number_array
 from tillwise.sources.scratch import checkpoint
 
 TOP_K_LIMIT = 10_000
 
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+ROW_IN_PARTITION = (1 << 33) - 1
+
+
+def _offsets(ranged: DataFrame, subtotal: Column) -> tuple[Column, int]:
+    """For each row the total of the ranges before its own, and the total of them all."""
+    subtotals = dict(ranged.groupBy("_range").agg(subtotal).collect())
+    starts = list(accumulate((subtotals.get(index, 0) for index in range(max(subtotals, default=0) + 1)), initial=0))
+    return number_array(starts, "bigint")[F.col("_range")], starts[-1]
+
+
+def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
+    """Number the rows of a table from 1 without gaps."""
+    in_range = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
+    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = checkpoint(in_order.withColumns({"_range": F.spark_partition_id(), "_row": in_range}))
+    before, _ = _offsets(ranged, F.count("*"))
+    return ranged.withColumn(name, before + F.col("_row") + 1).drop("_range", "_row")
+
 
 def running_total(
     df: DataFrame, order: Sequence[ColumnOrName], weight: ColumnOrName, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `running`, the weight summed up to and including each row, and `overall`, its group's sum.
+    """Add `running`, a whole-number weight summed up to and including each row, and `overall`, its group's sum.
 
-    Rows are cut into ranges of the order, so even a group that holds most of the table is spread over
-    many tasks. Each range is summed on its own and shifted by the ranges before it; only one subtotal
-    per range is ever brought together. The checkpoint pins the cut, so both passes see the same ranges.
-    `order` must be unique within a group for the result to be reproducible.
+    Groups are cut into ranges too, so one that holds most of the table is still spread over many tasks.
     """
-    ranged = checkpoint(
-        df.repartitionByRange(*by, *order).withColumns(
-            {"_range": F.struct(F.spark_partition_id().alias("_index"), *by), "_weight": as_column(weight)}
-        )
-    )
-    ranges = Window.partitionBy(*(f"_range.{key}" for key in by)).orderBy("_range._index")
-    every_range = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(F.sum("_weight").alias("_subtotal"))
-        .select(
-            "_range",
-            (F.sum("_subtotal").over(ranges) - F.col("_subtotal")).alias("_before"),
-            F.sum("_subtotal").over(every_range).alias("overall"),
-        )
-    )
+    piece = F.struct(F.spark_partition_id().alias("_index"), *by) if by else F.spark_partition_id()
+    ranged = checkpoint(df.repartitionByRange(*by, *order).withColumns({"_range": piece, "_weight": as_column(weight)}))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.withColumn("_within", F.sum("_weight").over(so_far))
-        .join(offsets, "_range")
-        .select(*df.columns, (F.col("_before") + F.col("_within")).alias("running"), "overall")
-    )
-
-
-def with_position(
-    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), name: str = "position"
-) -> DataFrame:
-    """Number the rows of a table, or of each of its groups, from 1 without gaps."""
-    return running_total(df, order, F.lit(1), by).withColumnRenamed("running", name).drop("overall")
+    summed = ranged.withColumn("_within", F.sum("_weight").over(so_far))
+    if by:
+        group, subtotal = Window.partitionBy(*(f"_range.{key}" for key in by)), F.col("_subtotal")
+        offsets = ranged.groupBy("_range").agg(F.sum("_weight").alias("_subtotal")).withColumns(
+            {
+                "_before": F.sum(subtotal).over(group.orderBy("_range._index")) - subtotal,
+                "overall": F.sum(subtotal).over(group),
+            }
+        )
+        shifted = summed.join(offsets, "_range")
+    else:
+        before, overall = _offsets(ranged, F.sum("_weight"))
+        shifted = summed.withColumns({"_before": before, "overall": F.lit(overall).cast("bigint")})
+    return shifted.select(*df.columns, (F.col("_before") + F.col("_within")).alias("running"), "overall")
 
 
 def first_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int, top_k_limit: int = TOP_K_LIMIT) -> DataFrame:
     """The first `n` rows in an order. Only a short list is merged in one task; a long one is numbered."""
     if n <= top_k_limit:
         return df.orderBy(*order).limit(n)
-    return with_position(df, order, name="_position").where(F.col("_position") <= n).drop("_position")
+    return with_position(df, order, "_position").where(F.col("_position") <= n).drop("_position")

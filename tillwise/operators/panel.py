@@ -76,7 +76,7 @@ class Panel:
         """Spread a table that is unique on member and week over the panel, with nulls in the gaps."""
         values = F.struct(*(column for column in weekly.columns if column not in KEY))
         by_week = F.map_from_entries(F.collect_list(F.struct(WEEK, values)))
-        dense = self.rows(weekly.groupBy(MEMBER).agg(by_week.alias("_by_week")))
+        dense = self.rows(spread(weekly, MEMBER).groupBy(MEMBER).agg(by_week.alias("_by_week")))
         found = dense.withColumn("_found", F.try_element_at("_by_week", F.col(WEEK)))
         return found.select(*self.ids.columns, WEEK, "_found.*")
 

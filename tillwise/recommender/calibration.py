@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import number_array
+
 STEEPNESS_LIMITS = (0.0, 100.0)
 MIDPOINT_LIMITS = (-5.0, 5.0)
 GRID_POINTS = 60
@@ -21,7 +23,7 @@ def _around(grid: np.ndarray, best: float, reach: int = 4) -> np.ndarray:
 
 
 def _each(values: np.ndarray) -> Column:
-    return F.explode(F.from_json(F.lit(str(values.tolist())), "array<double>"))
+    return F.explode(number_array(values.tolist(), "double"))
 
 
 @dataclass(frozen=True)

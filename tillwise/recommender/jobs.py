@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.categories.exclusions import at_level
+from tillwise.categories.metrics import ProductStatistics
 from tillwise.codes import CAMPAIGN, CATEGORY, MEMBER
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.delivery.measurement import campaign_outcomes
@@ -32,7 +33,7 @@ TUNING_GRID = {"rank": (10, 15), "alpha": (1, 5), "regularisation": (5,), "ratin
 
 
 def _baseline(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
-    return Recommender(Tables(spark, data_dir, config)).baseline
+    return Recommender(Tables(spark, data_dir, config), trips_only=True).baseline
 
 
 def cf_interaction_matrix(
@@ -88,7 +89,7 @@ def cf_tune_model(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, grid: Mapping[str, Sequence] = TUNING_GRID
 ) -> DataFrame:
     """Fit a model for every combination of `FactorSettings` in the grid, and judge each on the later period."""
-    recommender = Recommender(Tables(spark, data_dir, config))
+    recommender = Recommender(Tables(spark, data_dir, config), trips_only=True)
     trials = [FactorSettings(**dict(zip(grid, values))) for values in product(*grid.values())]
     training = {kind: TrainingSet(recommender.ratings(kind)) for kind in {trial.ratings for trial in trials}}
     slate = recommender.interactions.slate().select(*SLATE)
@@ -126,7 +127,7 @@ def cf_recommend(
     Without `train`, the models that an earlier run saved are used. The filters are those of `rules.recommend`.
     """
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
-    statistics = Recommender(tables).statistics
+    statistics = ProductStatistics(tables)
     recommenders = [Recommender(tables, statistics, level=level) for level in levels]
     eligibility, *slates = in_parallel(
         spark,
@@ -193,7 +194,7 @@ def cf_unscored_members(spark: SparkSession, data_dir: str, config: RunConfig =
 
 def cf_hook_stretch(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Label each category as a member's hook or stretch, storing a label per lambda, and boost scores by history."""
-    recommender = Recommender(Tables(spark, data_dir, config))
+    recommender = Recommender(Tables(spark, data_dir, config), trips_only=True)
     labels = recommender.with_probability(recommender.baseline).select(
         MEMBER,
         CATEGORY,
@@ -250,7 +251,7 @@ def cf_backtest_lift(
     Members are split by whether their first pick lies in a department.
     """
     tables = Tables(spark, data_dir, config)
-    recommender = Recommender(tables)
+    recommender = Recommender(tables, trips_only=True)
     after_learning = recommender.spec.end + timedelta(days=1)
     campaigns = tables.campaigns.where(F.col("inhome_date").between(after_learning, config.days_ago(days - 1)))
     shopping = activity(tables.receipts, tables.lines).where(F.col("purch_dt") >= after_learning)
@@ -264,6 +265,6 @@ def cf_backtest_lift(
 
 def cf_top_pick_report(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """List the commonest first picks for each hook and stretch setting, stored beside earlier runs' lists."""
-    recommender = Recommender(Tables(spark, data_dir, config))
+    recommender = Recommender(Tables(spark, data_dir, config), trips_only=True)
     report = evaluation.top_picks(recommender.with_probability(recommender.baseline))
     return Outputs(spark, config).table(f"recommender/top_picks/as_of={config.as_of}", report)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from tillwise.functions.members import is_tenured
 from tillwise.functions.numbers import money, or_zero, ratio, total_if
 from tillwise.functions.weeks import dated, span_start
 from tillwise.operators.fanout import pair_with_each, spread
-from tillwise.session import shared_property
-from tillwise.sources.scratch import materialize
+from tillwise.session import in_parallel
+from tillwise.sources.scratch import materialize, materialize_lookup
 
 # For each level, the column that names a category and the names that mean it has none.
 CATEGORY_NAMES = {
@@ -78,32 +79,36 @@ def category_names(items: DataFrame, level: str) -> DataFrame:
 
 
 class Interactions:
-    """Purchase pairs, cut to the best-selling categories."""
+    """Purchase pairs, cut to the best-selling categories. Pairs need `sales` only if there are too many."""
 
     def __init__(self, pairs: DataFrame, max_categories: int = MAX_CATEGORIES):
         self.max_categories = max_categories
-        all_pairs, trips = materialize(pairs), F.col("trips")
-        totals = all_pairs.where(trips > 0).groupBy(CATEGORY).agg(
+        self.pairs, trips = materialize(pairs), F.col("trips")
+        totals = self.matrix.groupBy(CATEGORY).agg(
             F.count("*").alias("buyers"),
             F.sum(trips).alias("category_trips"),
-            money(F.sum("sales")).alias("category_sales"),
             F.count_if(trips >= BUSINESS_TRIPS).alias("businesses"),
             total_if(trips < BUSINESS_TRIPS, trips).alias("household_trips"),
+            *([money(F.sum("sales")).alias("category_sales")] if "sales" in pairs.columns else []),
         )
-        self.categories = materialize(totals.orderBy(F.desc("category_sales"), CATEGORY).limit(max_categories))
-        self.pairs = all_pairs.join(self.categories, CATEGORY, "left_semi")
+        self.categories, category_count, self.member_count = in_parallel(
+            pairs.sparkSession, partial(materialize_lookup, totals), totals.count, self._count_members
+        )
+        if category_count > max_categories:
+            self.categories = self.categories.orderBy(F.desc("category_sales"), CATEGORY).limit(max_categories)
+            self.pairs = self.pairs.join(self.categories, CATEGORY, "left_semi").select(*pairs.columns)
+            self.member_count = self._count_members()
 
     @property
     def matrix(self) -> DataFrame:
-        return self.pairs.where(F.col("trips") > 0).select(MEMBER, CATEGORY, "trips", "sales", "units")
+        return self.pairs.where(F.col("trips") > 0).drop("future_trips")
 
-    @shared_property
-    def member_count(self) -> int:
+    def _count_members(self) -> int:
         return self.matrix.select(MEMBER).distinct().count()
 
     def restricted_to(self, rated: DataFrame) -> "Interactions":
         """The interactions among the members and the categories that occur in a table."""
-        kept = self.pairs.join(rated.select(CATEGORY).distinct(), CATEGORY).join(rated, MEMBER, "left_semi")
+        kept = self.pairs.join(rated.select(CATEGORY).distinct(), CATEGORY).join(rated.select(MEMBER).distinct(), MEMBER)
         return Interactions(kept, self.max_categories)
 
     def slate(self, category_facts: DataFrame | None = None) -> DataFrame:
@@ -113,12 +118,12 @@ class Interactions:
         `buyer_relative_trips` over its mean among buyers. Dense rows are unfolded from one map per
         member, which the category limit bounds, so they are never shuffled.
         """
-        trips = F.struct("trips", "future_trips")
+        history = F.map_from_entries(F.collect_list(F.struct(CATEGORY, F.struct("trips", "future_trips"))))
         histories = (
             spread(self.pairs, MEMBER)
             .groupBy(MEMBER)
-            .agg(F.map_from_entries(F.collect_list(F.struct(CATEGORY, trips))).alias("_history"), F.max("trips"))
-            .where(F.col("max(trips)") > 0)
+            .agg(history.alias("_history"), F.bool_or(F.col("trips") > 0).alias("_in_matrix"))
+            .where("_in_matrix")
         )
         categories = self.categories.join(category_facts, CATEGORY, "left") if category_facts else self.categories
         dense = pair_with_each(histories, categories, at_most=self.max_categories)

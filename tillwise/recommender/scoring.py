@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillwise.categories.exclusions import at_level, inherited_exclusions
 from tillwise.categories.metrics import ProductStatistics, purchase_cycle
-from tillwise.codes import CATEGORY, MEMBER, WEEK
+from tillwise.codes import CATEGORY, LEVELS, MEMBER, WEEK
 from tillwise.features.families import keyword_affinity
 from tillwise.functions.members import probability
 from tillwise.loading import sites
+from tillwise.loading.conform import purchases
 from tillwise.recommender import ratings, rules
 from tillwise.recommender.baseline import baseline_slate
-from tillwise.recommender.matrix import Interactions, MatrixSpec, purchase_pairs
+from tillwise.recommender.matrix import MAX_CATEGORIES, Interactions, MatrixSpec, purchase_pairs
 from tillwise.recommender.model import FactorModel, FactorSettings, TrainingSet
 from tillwise.session import in_parallel, shared_property
 from tillwise.sources.outputs import Outputs
@@ -22,18 +23,29 @@ from tillwise.sources.tables import Tables
 
 
 class Recommender:
-    """From purchases to a scored slate. Each step is computed when first needed, and only once."""
+    """From purchases to a scored slate. Each step is computed when first needed, and only once.
 
-    def __init__(self, tables: Tables, statistics: ProductStatistics | None = None, **matrix_options):
+    `trips_only` is for work that needs neither sales nor units. Repeated lines cannot change a count of
+    trips, so they are then left in, unless sales must decide which categories are kept.
+    """
+
+    def __init__(
+        self, tables: Tables, statistics: ProductStatistics | None = None, trips_only: bool = False, **matrix_options
+    ):
         self.tables = tables
         self.statistics = statistics or ProductStatistics(tables)
+        self.trips_only = trips_only
         self.spec = MatrixSpec.ending(tables.as_of, **matrix_options)
         self.level = self.spec.level
         self.model_name = f"recommender/{self.level}/model"
 
     @shared_property
     def interactions(self) -> Interactions:
-        return Interactions(purchase_pairs(self.tables.purchases, self.tables.members, self.spec))
+        tables = self.tables
+        if self.trips_only and tables.items.select(LEVELS[self.level]).distinct().count() <= MAX_CATEGORIES:
+            pairs = purchase_pairs(purchases(tables.lines_with_repeats), tables.members, self.spec)
+            return Interactions(pairs.drop("sales", "units"))
+        return Interactions(purchase_pairs(tables.purchases, tables.members, self.spec))
 
     @shared_property
     def scaled_values(self) -> DataFrame:

@@ -21,12 +21,28 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, jobs are short and many, so their fixed costs are what is worth cutting.
+LOCAL_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.maxPlanStringLength": "100000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 def build_session(name: str = "tillwise", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Master and resources come from `spark-submit` or `settings`."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def local_session(cores: int, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine, for tests and development."""
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    return build_session(settings=LOCAL_SETTINGS | sizing | (settings or {}))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones fill the gaps left by large ones."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

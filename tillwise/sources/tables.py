@@ -16,8 +16,9 @@ from tillwise.session import in_parallel, shared_property
 from tillwise.sources import files, schemas
 from tillwise.sources.delimited import FEEDS, configured_feed
 from tillwise.sources.outputs import read_table
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, read_lookup
 
+LOOKUP_TABLES = ("item_master", "campaign_offers", "campaign_cells", "exclusion_rules")
 LOADED_TABLES = (
     "receipts", "lines", "payments", "items", "members", "geography", "accounts", "history", "awards", "emails",
     "clips",
@@ -63,6 +64,8 @@ class Tables:
             return conform.MEMBER_EXTRACTS[name](self.raw("members"))
         if name not in schemas.RAW_TABLES:
             raise FileNotFoundError(f"no {name} feed in the extract folder {self.config.extract_dir}")
+        if name in LOOKUP_TABLES:
+            return read_lookup(self.spark, self.raw_path(name), schemas.RAW_TABLES[name])
         return self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(self.raw_path(name))
 
     def as_found(self, name: str) -> DataFrame:
