@@ -38,13 +38,16 @@ class Dialect:
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
             "timestampNTZFormat": TIMESTAMP_FORMAT,
-            **({"lineSep": "\n"} if self.multiline else {}),
         }
 
     def reader_options(self) -> dict:
-        """A header that disagrees with the schema, or a value of the wrong type, fails the read."""
+        """A header that disagrees with the schema, or a value of the wrong type, fails the read.
+
+        The line ending is learned from the header. Without one, the first break seen could be inside a value.
+        """
         strict = {"mode": "FAILFAST", "enforceSchema": False}
-        return self._options() | strict | {"multiLine": self.multiline, "nullValue": NULL_MARKER}
+        line_ending = {"lineSep": "\n"} if self.multiline and not self.header else {}
+        return self._options() | strict | line_ending | {"multiLine": self.multiline, "nullValue": NULL_MARKER}
 
     def read(self, spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
         """Read files under a declared schema. Without a header, columns bind by position."""
