@@ -16,6 +16,7 @@ from tests.comparison import by_key
 from tillwise.config import RunConfig
 from tillwise.propensity import metrics, models
 from tillwise.propensity.models import Forest, Trainer
+from tillwise.propensity.training_sets import model_population
 from tillwise.recommender import jobs as recommender_jobs
 from tillwise.recommender import rules
 from tillwise.recommender.baseline import baseline_slate
@@ -206,3 +207,11 @@ def test_tied_scores_count_half_towards_the_auc(unmerged):
     scored = table(unmerged, "y int, p double", [(1, 0.9), (1, 0.4), (0, 0.4), (0, 0.1), (0, 0.6)])
     assert tuples(metrics.classification_metrics(scored, "y", "p")) == [(5, 0.75, 0.6, 0.5, 0.5)]
     assert metrics.classification_metrics(scored.where("y = 0"), "y", "p").first().auc is None
+
+
+def test_a_model_population_is_chosen_on_the_facts_of_each_week(spark):
+    rows = table(spark, "mbrshp_sid int, week_end date, tenure int", [(1, ago(7), 1), (1, AS_OF, 8), (2, AS_OF, 8)])
+    weekly = table(spark, "mbrshp_sid int, week_end date, tier string", [(1, ago(7), "N"), (2, AS_OF, "N")])
+    members = table(spark, "mbrshp_sid int, tier string, tenure int, decile int", [(1, "P", 99, 1), (2, "N", 99, 9)])
+    chosen = model_population(rows, "tier = 'N' and decile <= 4 and tenure < 10", members, weekly)
+    assert tuples(chosen) == [(1, ago(7), 1)]

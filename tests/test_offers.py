@@ -1,9 +1,11 @@
 import pytest
 
-from tests.builders import AS_OF, table, tuples
+from tests.builders import AS_OF, table, tables_of, tuples
 from tillwise.config import RunConfig
 from tillwise.offers import affinity, catalogue
 from tillwise.offers.bank import OfferBank
+from tillwise.offers.planning import OfferPlan
+from tillwise.recommender.scoring import predictions_name
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.schemas import CAMPAIGN_OFFERS
 
@@ -58,3 +60,19 @@ def test_a_barred_offer_does_not_win_its_category(spark):
         ("a", 0, 0, None, "excluded"), ("b", 1, 0, "c", "substituted"), ("c", 0, 1, None, "eligible"),
         ("d", 0, 1, None, "forced_in"),
     ]
+
+
+def test_published_model_scores_can_replace_the_baseline(spark, tmp_path):
+    scores = "mbrshp_sid bigint, category_cd string, score double, past_trips bigint, relative_trips double"
+    rows = [(1, "tea", 0.25, 0, 0.0), (1, "jam", -0.9, 0, 0.0)]
+    Outputs(spark, RunConfig(output_dir=str(tmp_path))).table(predictions_name("AH5"), table(spark, scores, rows))
+    offer = {"experiment_id": 7, "cpn_type": "category"}
+    tables = tables_of(
+        spark,
+        RunConfig(scores_dir=str(tmp_path)),
+        members=[{"mbrshp_sid": 1, "mbrshp_nbr": "1", "mail_status": "Y"}],
+        item_master=[{"gtin_cd": code, "article_nbr": code, "ah5_cd": code} for code in ("tea", "jam")],
+        campaign_cells=[{"cell_id": 1, "experiment_id": 7}],
+        campaign_offers=[offer | {"cpn_nbr": "a", "ah5_list": "tea,jam"}, offer | {"cpn_nbr": "b", "ah5_list": "jam"}],
+    )
+    assert tuples(OfferPlan(tables).offer_scores, "cpn_nbr", "category_cd", "score") == [("a", "tea", 0.25)]

@@ -35,9 +35,8 @@ def place_members(members: DataFrame, cells: list[Row], segments: Mapping[str, S
         return F.lit(True) if cell.segment_id is None else condition(segments.get(cell.segment_id, "false"))
 
     study_cells = [cell for cell in cells if cell.longitudinal_id is not None]
-    own_arm = first_match(
-        *((admits(cell) & F.array_contains("studies", cell.longitudinal_id), cell.cell_id) for cell in study_cells)
-    ).cast("bigint")
+    returns = [(admits(cell) & condition({"studies": [cell.longitudinal_id]}), cell.cell_id) for cell in study_cells]
+    own_arm = first_match(*returns).cast("bigint")
     members = members.withColumns({"cell_id": own_arm, "is_returning": flag(own_arm.isNotNull())})
 
     placed, unplaced = [], F.col("cell_id").isNull()

@@ -1,6 +1,7 @@
 """Jobs that profile products and decide which of them may be promoted."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,12 +65,18 @@ def brand_exclusions(spark: SparkSession, data_dir: str, config: RunConfig = DEF
 
 
 def category_profile(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, levels: Sequence[str] = tuple(LEVELS)
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    levels: Sequence[str] = tuple(LEVELS),
+    first_week: date | str | None = None,
+    last_week: date | str | None = None,
 ) -> DataFrame:
-    """Store the full profile of each code sold from `config.first_week` to `config.as_of`, and return its core.
+    """Store the full profile of each code sold in a range of weeks, by default the panel's, and return its core.
 
     Each level is written as Parquet and as CSV, and a dated copy is kept.
     """
+    config = config.covering(first_week, last_week)
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
     statistics = ProductStatistics(tables)
     parents = tables.current_items.select(

@@ -5,7 +5,6 @@ so lines are brought together by member once, before they are repeated for each
 """
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,9 +129,8 @@ def by_month(table: DataFrame, column: str, prefix: str) -> DataFrame:
 class ProductStatistics:
     """The product measures of one run. Volumes cover recent weeks; season and cycle need up to five years."""
 
-    def __init__(self, tables: Tables, first_week: date | None = None):
+    def __init__(self, tables: Tables):
         self.tables = tables
-        self.first_week = first_week or tables.config.first_week
 
     @shared_property
     def lines(self) -> DataFrame:
@@ -141,7 +139,7 @@ class ProductStatistics:
 
     @property
     def recent(self) -> DataFrame:
-        return self.lines.where(in_weeks(self.first_week, self.tables.as_of))
+        return self.lines.where(in_weeks(self.tables.config.first_week, self.tables.as_of))
 
     @property
     def history(self) -> DataFrame:

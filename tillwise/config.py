@@ -1,7 +1,8 @@
 """Settings that every job shares."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from typing import Self
 
 SATURDAY = 5
 
@@ -19,6 +20,8 @@ class RunConfig:
     output_dir: where results are written. Unset, they go to scratch space and last for the session.
     loaded_dir: output folder of a weekly load. Set, jobs read its conformed tables instead of
         cleaning the raw ones again.
+    scores_dir: output folder of `cf_recommend`. Set, offers are ranked by its model scores instead of
+        the exact baseline.
     campaign: the campaign to plan or audit. Unset, the newest one is taken.
     force: allows protected outputs to be replaced and finished stages to run again.
     stop_on_failure: makes a failed data check raise instead of being only reported.
@@ -31,6 +34,7 @@ class RunConfig:
     multiline_extracts: bool = False
     output_dir: str | None = None
     loaded_dir: str | None = None
+    scores_dir: str | None = None
     campaign: int | None = None
     force: bool = False
     stop_on_failure: bool = False
@@ -46,6 +50,12 @@ class RunConfig:
         """The first Saturday of the member panel."""
         return self.as_of - timedelta(weeks=self.panel_weeks - 1)
 
+    def covering(self, first_week: date | str | None, last_week: date | str | None) -> Self:
+        """These settings for the weeks that end within a range, either end of which may be left as it is."""
+        last = date.fromisoformat(str(last_week or self.as_of))
+        weeks = (last - date.fromisoformat(str(first_week))).days // 7 + 1 if first_week else self.panel_weeks
+        return replace(self, as_of=last, panel_weeks=weeks)
+
     def days_ago(self, days: int) -> date:
         return self.as_of - timedelta(days=days)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.codes import CAMPAIGN, MEMBER, OFFER
 from tillwise.functions.hashing import lot
+from tillwise.sources.tables import Tables
 
 PRINT_CHANNELS = ("POSTCARD", "BOOKLET")
 
@@ -26,6 +27,13 @@ def exposure_recency(assignments: DataFrame, offers: DataFrame, campaigns: DataF
     return exposures.groupBy(MEMBER, "kind", "subject", "channel").agg(F.min("days").alias("days"))
 
 
+def planned_recency(tables: Tables) -> DataFrame:
+    """`exposure_recency` of all other campaigns, measured from the planned campaign's in-home date."""
+    planned = tables.planned_campaign
+    others = tables.campaigns.where(F.col(CAMPAIGN) != F.lit(planned.experiment_id))
+    return exposure_recency(tables.raw("offer_assignments"), tables.offers, others, planned.inhome_date)
+
+
 def suppress_recent(
     candidates: DataFrame, recency: DataFrame, days: int = 30, channels: Sequence[str] = PRINT_CHANNELS
 ) -> DataFrame:

@@ -113,15 +113,9 @@ def offer_candidates(spark: SparkSession, data_dir: str, config: RunConfig = DEF
     return real.select(MEMBER, OFFER, "cpn_type", "trips", "adjusted_trips", "score", CATEGORY)
 
 
-def _recency(tables: Tables) -> DataFrame:
-    planned = tables.planned_campaign
-    others = tables.campaigns.where(F.col(CAMPAIGN) != F.lit(planned.experiment_id))
-    return exposure.exposure_recency(tables.raw("offer_assignments"), tables.offers, others, planned.inhome_date)
-
-
 def exposure_recency(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Find how close to the planned campaign each member was sent each class and type of offer, by channel."""
-    return _recency(Tables(spark, data_dir, config))
+    return exposure.planned_recency(Tables(spark, data_dir, config))
 
 
 def suppress_exposed_offers(
@@ -130,7 +124,7 @@ def suppress_exposed_offers(
     """Drop candidates sent in print within 30 days, and thin a `scarce` offer, by default the first category offer."""
     tables = Tables(spark, data_dir, config)
     plan = OfferPlan(tables, seasonal=False)
-    fresh = exposure.suppress_recent(plan.candidates.where(F.col("cpn_type") != PLACEHOLDER), _recency(tables))
+    fresh = exposure.suppress_recent(plan.candidates.where(F.col("cpn_type") != PLACEHOLDER), exposure.planned_recency(tables))
     first_category_offer = plan.offers.where(F.col("cpn_type") == "category").agg(F.min(OFFER)).scalar()
     thinned = exposure.thin_offer(fresh, scarce or first_category_offer, share)
     return thinned.select(MEMBER, OFFER, "cpn_type", "nearest_days")

@@ -14,7 +14,7 @@ from tillwise.functions.weeks import dated
 from tillwise.offers import affinity, catalogue
 from tillwise.operators.fanout import pair_with_each, spread
 from tillwise.operators.rows import literal_table, union_all
-from tillwise.recommender.scoring import Recommender
+from tillwise.recommender.scoring import Recommender, published_scores
 from tillwise.session import in_parallel, shared_property
 from tillwise.sources.scratch import materialize, materialize_lookup
 from tillwise.sources.tables import Tables
@@ -56,7 +56,7 @@ class OfferPlan:
     """Each step is computed when first needed, and only once.
 
     seasonal: whether trips are also weighted by season and cycle, which backfill eligibility needs.
-    scored: whether category scores are attached: `scores` if given, such as a model's slate, else the baseline.
+    scored: whether category scores are attached: those under `config.scores_dir`, or else the baseline.
     audience: the members to plan for, with the columns of `audience_of`, which is the default.
     """
 
@@ -65,14 +65,12 @@ class OfferPlan:
         tables: Tables,
         seasonal: bool = True,
         scored: bool = True,
-        scores: DataFrame | None = None,
         audience: DataFrame | None = None,
         overrides: OfferOverrides = OfferOverrides(),
     ):
         self.tables = tables
         self.seasonal = seasonal
         self.scored = scored
-        self.scores = scores
         self.given_audience = audience
         self.overrides = overrides
         self.statistics = ProductStatistics(tables)
@@ -126,7 +124,8 @@ class OfferPlan:
 
     @shared_property
     def offer_scores(self) -> DataFrame:
-        scores = Recommender(self.tables, self.statistics).baseline if self.scores is None else self.scores
+        tables = self.tables
+        scores = published_scores(tables) if tables.config.scores_dir else Recommender(tables).baseline
         wanted = scores.select(MEMBER, CATEGORY, "score", "past_trips", "relative_trips")
         return materialize(best_category_scores(wanted.join(self.audience, MEMBER, "left_semi"), self.coverage))
 

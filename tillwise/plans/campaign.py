@@ -1,6 +1,7 @@
 """A whole campaign, from offer sheets to an audited mail file."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tillwise.campaigns.segments import CELL_SEGMENTS, Segment
 from tillwise.codes import MEMBER
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.delivery import mail
+from tillwise.offers.exposure import planned_recency, suppress_recent
 from tillwise.offers.planning import OfferPlan
 from tillwise.plans.resume import Progress
 from tillwise.quality.checks import enforce, require_unique
@@ -22,15 +24,16 @@ from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import Tables
 
 
+@dataclass(frozen=True)
 class CampaignRun:
     """The stages of the planned campaign. Each reads only what earlier stages stored, so any can be resumed."""
 
-    def __init__(self, tables: Tables, out: Outputs, layouts: Layouts, segments: Mapping[str, Segment], budget: Mapping):
-        self.tables = tables
-        self.out = out
-        self.layouts = layouts
-        self.segments = segments
-        self.budget = budget
+    tables: Tables
+    out: Outputs
+    layouts: Layouts
+    segments: Mapping[str, Segment]
+    rest_days: int | None
+    budget: Mapping
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
         return self.out.table(f"campaign/{name}", df)
@@ -48,7 +51,10 @@ class CampaignRun:
 
     def offers(self) -> None:
         plan = OfferPlan(self.tables, audience=self.stored("audience"))
-        self.store("pool", personal_pool(plan))
+        pool = personal_pool(plan)
+        if self.rest_days is not None:
+            pool = suppress_recent(pool, planned_recency(self.tables), self.rest_days)
+        self.store("pool", pool)
         self.store("offers", plan.offers)
 
     def closure_eligibility(self) -> None:
@@ -100,15 +106,18 @@ def campaign_end_to_end(
     config: RunConfig = DEFAULTS,
     layouts: Layouts = STANDARD_LAYOUTS,
     cell_segments: Mapping[str, Segment] = CELL_SEGMENTS,
+    rest_days: int | None = None,
     **budget,
 ) -> DataFrame:
     """Run or resume the planned campaign, and return the rows of its mail file.
 
+    With `rest_days`, nobody is sent the like of an offer they had in print within that many days.
     The further options are those of `circulation.circulate`.
     """
     out = Outputs(spark, config)
-    run = CampaignRun(Tables(spark, data_dir, config), out, as_layouts(layouts), cell_segments, budget)
-    progress = Progress(out, "campaign", data_dir=data_dir, layouts=run.layouts, segments=cell_segments, **budget)
+    design = {"layouts": as_layouts(layouts), "segments": cell_segments, "rest_days": rest_days, "budget": budget}
+    run = CampaignRun(Tables(spark, data_dir, config), out, **design)
+    progress = Progress(out, "campaign", data_dir=data_dir, **design)
     if progress.was_done_differently("mail_file"):
         out.protect(mail.MAIL_FILES)
     steps = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.codes import CAMPAIGN, CATEGORY, MEMBER
-from tillwise.functions.numbers import exact, first_match, flag, or_zero, ratio, total, total_if
+from tillwise.functions.numbers import exact, first_match, or_zero, ratio, total, total_if
 from tillwise.operators.rows import top_n
 from tillwise.recommender.rules import LAMBDAS, best_first, is_stretch
 from tillwise.sources.scratch import materialize

@@ -22,13 +22,14 @@ from tillwise.recommender import evaluation, ratings, rules
 from tillwise.recommender.calibration import Logistic
 from tillwise.recommender.matrix import category_names
 from tillwise.recommender.model import FactorSettings, TrainingSet
-from tillwise.recommender.scoring import Eligibility, Recommender
+from tillwise.recommender.scoring import Eligibility, Recommender, predictions_name
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 SLATE = (MEMBER, CATEGORY, "past_trips", "future_trips")
+PREDICTION = (CATEGORY, "eligible", "label", "score", "rank")
 TUNING_GRID = {"rank": (10, 15), "alpha": (1, 5), "regularisation": (5,), "ratings": ("trips",)}
 
 
@@ -140,12 +141,12 @@ def cf_recommend(
             {"eligible": flag(F.col("reason") == "ok"), "label": rules.label(), "score": rules.signed(F.col("score"))}
         )
         best = rules.recommend(judged, per_member, **filters)
-        columns = (MEMBER, CATEGORY, "eligible", "label", "score", "rank")
-        return out.table(f"recommender/{recommender.level}/predictions", best.select(*columns))
+        kept = best.select(MEMBER, *PREDICTION, "past_trips", "relative_trips")
+        return out.table(predictions_name(recommender.level), kept)
 
     published = in_parallel(spark, *(partial(publish, *pair) for pair in zip(recommenders, slates)))
     merged = union_labelled("level", dict(zip(levels, published)))
-    return out.table("recommender/predictions", merged.select(MEMBER, "level", *merged.columns[2:]))
+    return out.table("recommender/predictions", merged.select(MEMBER, "level", *PREDICTION))
 
 
 def cf_baseline_slate(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:

@@ -17,11 +17,20 @@ from tillwise.recommender.baseline import baseline_slate
 from tillwise.recommender.matrix import MAX_CATEGORIES, Interactions, MatrixSpec, purchase_pairs
 from tillwise.recommender.model import FactorModel, FactorSettings, TrainingSet
 from tillwise.session import in_parallel, shared_property
-from tillwise.sources.outputs import Outputs
+from tillwise.sources.outputs import Outputs, read_table
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 
+def predictions_name(level: str) -> str:
+    return f"recommender/{level}/predictions"
+
+
+def published_scores(tables: Tables) -> DataFrame:
+    """The category scores under `config.scores_dir`, without those that the business rules have negated."""
+    return read_table(tables.spark, f"{tables.config.scores_dir}/{predictions_name('AH5')}").where(F.col("score") > 0)
+
+
 class Recommender:
     """From purchases to a scored slate. Each step is computed when first needed, and only once.
 

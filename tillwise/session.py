@@ -23,6 +23,7 @@ SETTINGS = {
 
 # On one machine, jobs are short and many, so their fixed costs are what is worth cutting.
 LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.maxPlanStringLength": "100000",
