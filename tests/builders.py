@@ -35,7 +35,9 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
 
 def tables_of(spark: SparkSession, config: RunConfig = DEFAULTS, **rows: list[Mapping]) -> Tables:
     """Raw tables with the given rows; those not named are empty."""
-    return Tables(spark, "", config, {name: table(spark, schema, rows.get(name, [])) for name, schema in RAW_TABLES.items()})
+    return Tables(
+        spark, "", config, {name: table(spark, schema, rows.get(name, [])) for name, schema in RAW_TABLES.items()}
+    )
 
 
 def header(receipt: int, day: date | None = AS_OF, member: int | None = 1, **values: object) -> dict:

@@ -12,12 +12,16 @@ from tillwise.jobs import JOBS
 from tillwise.session import local_session
 
 # Tests run many short jobs, for which the optimising compiler costs more than it brings.
-QUICK_START = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"}
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(8, settings=QUICK_START | {"spark.sql.shuffle.partitions": "3", "spark.default.parallelism": "3"})
+    session = local_session(
+        8, settings=QUICK_START | {"spark.sql.shuffle.partitions": "3", "spark.default.parallelism": "3"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

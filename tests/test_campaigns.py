@@ -53,7 +53,9 @@ def test_slots_can_only_be_permuted():
 
 def test_extra_members_join_the_mailing_list_unless_they_are_in_the_control_group(spark, data_dir, expected, tmp_path):
     numbers = Counter(member["mbrshp_nbr"] for member in expected.rows("member_master"))
-    status = {m["mail_status"]: m["mbrshp_sid"] for m in expected.rows("member_master") if numbers[m["mbrshp_nbr"]] == 1}
+    status = {
+        m["mail_status"]: m["mbrshp_sid"] for m in expected.rows("member_master") if numbers[m["mbrshp_nbr"]] == 1
+    }
     (tmp_path / "extra.csv").write_text("mbrshp_sid\n" + "".join(f"{status[code]}\n" for code in "NNCY"))
     config = RunConfig(output_dir=str(tmp_path / "out"))
     listed = tuples(jobs.build_audience(spark, data_dir, config, [str(tmp_path / "extra.csv")]), "mbrshp_sid")
@@ -101,7 +103,9 @@ def placed(expected):
         key=lambda cell: (cell["sorting_order"] is None, cell["sorting_order"], cell["cell_id"]),
     )
     study = {cell["cell_id"]: cell["longitudinal_id"] for cell in all_cells if cell["experiment_id"] != campaign}
-    past = {(row["mbrshp_sid"], study[row["cell_id"]]) for row in expected.rows("placements") if study.get(row["cell_id"])}
+    past = {
+        (row["mbrshp_sid"], study[row["cell_id"]]) for row in expected.rows("placements") if study.get(row["cell_id"])
+    }
     keys, found = by_key(expected.rows("balanced_groups"), "mbrshp_sid"), {}
 
     def waiting(cell):
@@ -117,7 +121,9 @@ def placed(expected):
         members, size = waiting(cell), cell["cell_size"]
         if size is not None and (n := len(members)):
             members.sort(key=lambda m: (keys[m]["stratum"], -keys[m]["sampling_value"], sha(f"{m}||{n}")))
-            groups = draw_groups(ceil(100 * Fraction(size) / (1 if size < 1 else n)), 100, DEFAULTS.seed, f"cell {cell['cell_id']}")
+            groups = draw_groups(
+                ceil(100 * Fraction(size) / (1 if size < 1 else n)), 100, DEFAULTS.seed, f"cell {cell['cell_id']}"
+            )
             members = [m for i, m in enumerate(members) if (100 - i % 100 if i // 100 % 2 else i % 100 + 1) in groups]
         found |= dict.fromkeys(members, (cell["cell_id"], 0))
     return found
@@ -125,7 +131,8 @@ def placed(expected):
 
 @pytest.mark.job("assign_cells")
 def test_cells_take_returning_members_and_then_whole_groups(result, placed):
-    assert {member: (row["cell_id"], row["is_returning"]) for member, row in by_key(result, "mbrshp_sid").items()} == placed
+    found = {member: (row["cell_id"], row["is_returning"]) for member, row in by_key(result, "mbrshp_sid").items()}
+    assert found == placed
 
 
 @pytest.mark.job("assign_campaign")
@@ -156,25 +163,34 @@ def test_the_email_test_splits_four_to_one(results, result, expected):
 
 def allocate(assignments, offers, eligible, one_per_category=False):
     """Each slot's offer and method after all four passes."""
-    closures = sorted((o for o in offers if o["closure_priority"] is not None), key=lambda o: (o["closure_priority"], o["cpn_nbr"]))
+    closures = sorted(
+        (o for o in offers if o["closure_priority"] is not None), key=lambda o: (o["closure_priority"], o["cpn_nbr"])
+    )
     categories = {o["cpn_nbr"]: o["closure_ah5_list"] if one_per_category else o["cpn_nbr"] for o in closures}
     ordinary = {o["cpn_nbr"] for o in offers if o["cpn_type"] == "article"} - categories.keys()
     slots = [row | {"method": "NATURAL" if row["cpn_nbr"] in categories else "NONE"} for row in assignments]
     mailed = len({(slot["cell_id"], slot["mbrshp_sid"]) for slot in slots if slot["mail_flag"] == 1})
-    for method, share in (("SWAP", "max_share"), ("HIT_MIN", "min_share"), ("SWAP_BF", "max_share"), ("HIT_MAX", "max_share")):
+    for method, share in (
+        ("SWAP", "max_share"), ("HIT_MIN", "min_share"), ("SWAP_BF", "max_share"), ("HIT_MAX", "max_share")
+    ):
         for offer in closures:
             number, is_hit, best = offer["cpn_nbr"], method.startswith("HIT"), {}
-            holders = {(s["cell_id"], s["mbrshp_sid"]) for s in slots if categories.get(s["cpn_nbr"]) == categories[number]}
+            holders = {
+                (s["cell_id"], s["mbrshp_sid"]) for s in slots if categories.get(s["cpn_nbr"]) == categories[number]
+            }
             for slot in sorted(slots, key=lambda slot: slot["slot_nbr"]):
                 spare = slot["slot_nbr"] in (11, 12) or slot["is_backfill"] == 1
-                equivalent = slot["cpn_nbr"] == offer["equivalent_cpn_nbr"] and slot["is_backfill"] == (method == "SWAP_BF")
+                on_side = slot["is_backfill"] == (method == "SWAP_BF")
+                equivalent = on_side and slot["cpn_nbr"] == offer["equivalent_cpn_nbr"]
                 holder = (slot["cell_id"], slot["mbrshp_sid"])
                 if slot["mail_flag"] == 1 and slot["cpn_nbr"] in ordinary and (spare if is_hit else equivalent):
                     if holder not in holders and (holder[1], number) in eligible:
                         best[holder] = slot
             queue = sorted(
                 best.values(),
-                key=lambda s: (is_hit * s["slot_nbr"], sha(f"{offer['experiment_id']}{number}{s['mbrshp_sid']}"), -s["cell_id"]),
+                key=lambda s: (
+                    is_hit * s["slot_nbr"], sha(f"{offer['experiment_id']}{number}{s['mbrshp_sid']}"), -s["cell_id"]
+                ),
                 reverse=True,
             )
             room = floor((offer[share] or 0) * mailed) - sum(slot["cpn_nbr"] == number for slot in slots)

@@ -19,11 +19,14 @@ def test_the_year_includes_its_first_sunday_and_not_the_saturday_before(spark):
     tables = tables_of(
         spark,
         receipt_headers=[header(n, day) for n, day in days.items()],
-        receipt_lines=[line(n, day, extended_prc_amt=n, discount_type_cd="ZPAP", reduction_amt=1) for n, day in days.items()],
+        receipt_lines=[
+            line(n, day, extended_prc_amt=n, discount_type_cd="ZPAP", reduction_amt=1) for n, day in days.items()
+        ],
     )
     rolling = families.rolling_transactions(tables, today(tables))
     assert tuples(rolling, "trips_52w", "spend_52w", "store_spend_52w") == [(2, 22, 7)]
-    assert tuples(families.basket_rhythm(tables, today(tables)), "median_basket", "min_gap", "max_gap") == [(3.5, 1, 363)]
+    rhythm = families.basket_rhythm(tables, today(tables))
+    assert tuples(rhythm, "median_basket", "min_gap", "max_gap") == [(3.5, 1, 363)]
 
 
 def test_the_fuel_rebate_follows_the_tier_on_the_day_of_the_purchase(spark):
@@ -42,11 +45,15 @@ def test_the_fuel_rebate_follows_the_tier_on_the_day_of_the_purchase(spark):
 
 def test_bans_pass_down_from_the_lowest_excluded_parent_unless_a_code_has_its_own_rule(spark):
     paths = [("1", "10", "a", "X"), ("2", "10", "b", ""), ("2", "20", "c", "Y"), ("2", None, "d", "Z")]
-    rules = [(1, "AH4", "2", "exclude"), (2, "AH4", "1", "exclude"), (3, "AH5", "20", "exclude"), (4, "AH5", "20", None)]
+    rules = [
+        (1, "AH4", "2", "exclude"), (2, "AH4", "1", "exclude"), (3, "AH5", "20", "exclude"), (4, "AH5", "20", None)
+    ]
     tables = tables_of(
         spark,
         item_master=[dict(zip(("ah4_cd", "ah5_cd", "article_nbr", "brand"), path), gtin_cd="g") for path in paths],
-        exclusion_rules=[dict(zip(("rule_id", "category_type", "category_cd", "include_or_exclude"), rule)) for rule in rules],
+        exclusion_rules=[
+            dict(zip(("rule_id", "category_type", "category_cd", "include_or_exclude"), rule)) for rule in rules
+        ],
     )
     assert tuples(inherited_exclusions(tables.items, tables.rules), "level", "code", "rule_id", "inherited") == [
         ("AH4", "1", 2, 0), ("AH4", "2", 1, 0), ("AH5", "10", 2, 1), ("ARTICLE", "a", 2, 1), ("ARTICLE", "b", 2, 1),

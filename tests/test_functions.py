@@ -20,7 +20,9 @@ def check(spark, kind, expression, cases):
 
 
 def test_a_week_ends_on_saturday_and_the_next_starts_on_sunday(spark):
-    cases = {date(2026, 2, 22): date(2026, 2, 28), date(2026, 2, 28): date(2026, 2, 28), date(2026, 3, 1): date(2026, 3, 7)}
+    cases = {
+        date(2026, 2, 22): date(2026, 2, 28), date(2026, 2, 28): date(2026, 2, 28), date(2026, 3, 1): date(2026, 3, 7)
+    }
     check(spark, "date", week_end("x"), cases | {None: None})
     assert {day: saturday_of(day) for day in cases} == cases
 
@@ -37,7 +39,12 @@ def test_sheet_dates_have_no_leading_zeros_and_exist(spark):
 
 def test_sheet_amounts(spark):
     valid = {"$1.5": Decimal("1.50"), "007": Decimal(7), "999999.99": Decimal("999999.99")}
-    check(spark, "string", sheet_amount("x"), valid | dict.fromkeys(["1.", ".5", "1.234", "-1", "1234567", "１", "1\n", None]))
+    check(
+        spark,
+        "string",
+        sheet_amount("x"),
+        valid | dict.fromkeys(["1.", ".5", "1.234", "-1", "1234567", "１", "1\n", None]),
+    )
 
 
 def test_lists_are_trimmed_and_lose_repeats_and_blanks(spark):
@@ -49,7 +56,15 @@ def test_card_numbers_are_padded_but_never_cut(spark):
 
 
 def test_terms_match_whole_words_only(spark):
-    cases = {"PET": True, "BIG PET BED": True, "COTTON SWABS": True, "PETUNIA": False, "pet": False, "PET\n": False, None: False}
+    cases = {
+        "PET": True,
+        "BIG PET BED": True,
+        "COTTON SWABS": True,
+        "PETUNIA": False,
+        "pet": False,
+        "PET\n": False,
+        None: False,
+    }
     check(spark, "string", mentions(["x"], ["PET", "COTTON SWABS"]), cases)
 
 

@@ -37,7 +37,8 @@ def test_a_later_extract_corrects_or_withdraws_a_receipt(spark):
         header(2, extract_dt=ago(7)), header(2, None),
         header(3, ago(-1)), header(4, date(2012, 8, 31)), header(5, date(2012, 9, 1), member=None),
     ]
-    assert tuples(tables_of(spark, receipt_headers=headers).receipts, "purch_hdr_id", "tot_sales_amt") == [(1, -5), (5, 10)]
+    receipts = tables_of(spark, receipt_headers=headers).receipts
+    assert tuples(receipts, "purch_hdr_id", "tot_sales_amt") == [(1, -5), (5, 10)]
 
 
 def test_lines_need_their_receipts_date_and_are_never_multiplied(spark):
@@ -45,7 +46,9 @@ def test_lines_need_their_receipts_date_and_are_never_multiplied(spark):
     tables = tables_of(
         spark,
         receipt_headers=[header(1), header(1, site_nbr=30)],
-        receipt_lines=[line(1), line(1), line(1, discount_type_cd="ZECM"), line(1, ago(1)), line(1, number=2, gtin_cd="?")],
+        receipt_lines=[
+            line(1), line(1), line(1, discount_type_cd="ZECM"), line(1, ago(1)), line(1, number=2, gtin_cd="?")
+        ],
         item_master=[item | {"ah5_cd": "stale"}, item | {"ah5_cd": "kept", "exp_dt": AS_OF}],
     )
     assert tuples(tables.lines, "purch_dtl_id", "amount", "ah5_cd") == [(1, 0, "kept"), (1, 10, "kept"), (2, 10, None)]
@@ -69,7 +72,9 @@ def test_a_failed_check_is_reported_or_stops_the_load_before_it_replaces_anythin
     assert Outputs(spark, config).read("receipts").count() == 10
     assert load(replace(config, stop_on_failure=False), 5).count() == 5
     findings = json.loads((tmp_path / "findings" / "receipts.json").read_text())
-    assert {f["check"] for f in findings if not f["passed"]} == {"rows_against_previous_run", "amount_against_previous_run"}
+    assert {f["check"] for f in findings if not f["passed"]} == {
+        "rows_against_previous_run", "amount_against_previous_run"
+    }
 
 
 def test_a_stopped_weekly_load_resumes_and_feeds_the_cube(spark, tmp_path, monkeypatch):

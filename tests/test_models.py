@@ -38,7 +38,9 @@ def auc(scores, labels):
 def test_only_the_best_selling_categories_and_their_buyers_are_kept(spark):
     rows = [(1, "a", 1, 5, 0), (1, "b", 2, 9, 1), (2, "c", 1, 5, 0), (2, "b", 0, 0, 4), (3, "a", 1, 0, 0)]
     slate = Interactions(table(spark, PAIRS, rows), max_categories=2).slate()
-    assert tuples(slate, *PAIR, "past_trips", "future_trips") == [(1, "a", 1, 0), (1, "b", 2, 1), (3, "a", 1, 0), (3, "b", 0, 0)]
+    assert tuples(slate, *PAIR, "past_trips", "future_trips") == [
+        (1, "a", 1, 0), (1, "b", 2, 1), (3, "a", 1, 0), (3, "b", 0, 0)
+    ]
 
 
 def test_the_matrix_can_be_built_on_brands_for_tenured_members_with_some_breadth(spark):
@@ -49,7 +51,9 @@ def test_the_matrix_can_be_built_on_brands_for_tenured_members_with_some_breadth
         members=[{"mbrshp_sid": n, "mbrshp_type_id": 4, "mbrshp_enr_dt": ago(120 if n == 3 else 900)} for n in baskets],
         item_master=[{"gtin_cd": "g1", "article_nbr": article, "brand": brand} for article, brand in brands.items()],
         receipt_headers=[header(n, ago(100), n) for n in baskets],
-        receipt_lines=[line(n, ago(100), article_nbr=article) for n, articles in baskets.items() for article in articles],
+        receipt_lines=[
+            line(n, ago(100), article_nbr=article) for n, articles in baskets.items() for article in articles
+        ],
     )
     spec = MatrixSpec.ending(AS_OF, level="BRAND", tenured_only=True, least_categories=2)
     assert tuples(purchase_pairs(tables.purchases, tables.members, spec), *PAIR) == [(1, "X"), (1, "Y")]
@@ -63,24 +67,31 @@ def test_the_baseline_stays_exact_where_whole_numbers_would_overflow(spark):
 
 def test_recommendations_can_be_filtered_before_they_are_ranked(spark):
     schema = "mbrshp_sid int, category_cd string, score double, past_trips int, label string"
-    rows = [(1, "a", 0.9, 8, "stretch"), (1, "b", 0.8, 1, "hook"), (1, "c", 0.7, 1, "stretch"), (1, "d", 0.1, 0, "stretch")]
+    rows = [
+        (1, "a", 0.9, 8, "stretch"), (1, "b", 0.8, 1, "hook"), (1, "c", 0.7, 1, "stretch"), (1, "d", 0.1, 0, "stretch")
+    ]
     picks = rules.recommend(table(spark, schema, rows), 3, only_label="stretch", least_score=0.2, most_trip_share=0.5)
     assert tuples(picks, "category_cd", "rank") == [("c", 1)]
 
 
 def test_a_saved_factor_model_finds_planted_tastes_and_keeps_wide_ids_apart(spark, tmp_path):
     members = {5 + n * 2**32: "abcd" if n % 2 else "wxyz" for n in range(40)}
-    bought = [(member, c, 3.0) for n, (member, taste) in enumerate(members.items()) for c in taste if c != taste[n // 2 % 4]]
+    bought = [
+        (member, c, 3.0) for n, (member, taste) in enumerate(members.items()) for c in taste if c != taste[n // 2 % 4]
+    ]
     out = Outputs(spark, RunConfig(output_dir=str(tmp_path)))
     training = TrainingSet(table(spark, "mbrshp_sid bigint, category_cd string, rating double", bought))
     training.fit(FactorSettings(), seed=1).save(out, "model")
-    slate = table(spark, "mbrshp_sid bigint, category_cd string", [(member, c) for member in members for c in "abcdwxyz"])
+    slate = table(
+        spark, "mbrshp_sid bigint, category_cd string", [(member, c) for member in members for c in "abcdwxyz"]
+    )
     liked = rules.recommend(FactorModel.load(out, "model").score(slate), 4)
     assert tuples(liked, *PAIR) == [(member, c) for member, taste in members.items() for c in taste]
 
 
 def test_the_factor_model_beats_popularity_on_later_purchases(spark, data_root, tmp_path):
-    scores = recommender_jobs.cf_train_model(spark, f"{data_root}/sf0.01", RunConfig(output_dir=str(tmp_path))).toPandas()
+    config = RunConfig(output_dir=str(tmp_path))
+    scores = recommender_jobs.cf_train_model(spark, f"{data_root}/sf0.01", config).toPandas()
     buyers = scores[scores.past_trips > 0].groupby("category_cd").size()
     new = scores[scores.past_trips == 0]
     assert len(scores) == scores.mbrshp_sid.nunique() * scores.category_cd.nunique()
@@ -122,7 +133,9 @@ def test_the_near_best_category_is_one_of_the_members_choices(result, expected):
 
 
 def test_a_logistic_curve_is_recovered_from_its_points(spark):
-    points = spark.range(50).select((F.col("id") / 50).alias("x")).withColumn("y", Logistic(0.6, 17.0, 0.43)(F.col("x")))
+    points = spark.range(50).select((F.col("id") / 50).alias("x")).withColumn(
+        "y", Logistic(0.6, 17.0, 0.43)(F.col("x"))
+    )
     assert vars(Logistic.fit(points, "x", "y")) == pytest.approx({"m": 0.6, "k": 17.0, "x0": 0.43}, rel=0.01)
 
 
@@ -139,10 +152,14 @@ def test_no_curve_on_a_fine_grid_fits_the_hit_rates_better(result):
 
 @pytest.mark.job("trim_and_sample_training")
 def test_the_training_sample_takes_two_untrimmed_weeks_per_member(result, expected):
-    rows, low, high = by_key(expected.rows("trip_training_set"), *MEMBER_WEEK), result[0]["low_cut"], result[0]["high_cut"]
+    rows = by_key(expected.rows("trip_training_set"), *MEMBER_WEEK)
+    low, high = result[0]["low_cut"], result[0]["high_cut"]
     kept = Counter(member for (member, _), row in rows.items() if low <= row["store_spend_1w"] <= high)
     assert Counter(row["mbrshp_sid"] for row in result) == {member: min(count, 2) for member, count in kept.items()}
-    assert all(low <= rows[key]["store_spend_1w"] == row["store_spend_1w"] <= high for key, row in by_key(result, *MEMBER_WEEK).items())
+    assert all(
+        low <= rows[key]["store_spend_1w"] == row["store_spend_1w"] <= high
+        for key, row in by_key(result, *MEMBER_WEEK).items()
+    )
     assert sum(row["store_spend_1w"] > high for row in rows.values()) == pytest.approx(0.05 * len(rows), abs=2)
     assert abs(sum(row["split"] == "train" for row in result) - 0.8 * len(result)) <= 1 + 1.6 * sqrt(len(result))
 
@@ -184,7 +201,8 @@ def test_everyone_is_scored_and_regulars_score_higher(result, expected):
     assert sorted(scores.mbrshp_sid) == sorted(row["mbrshp_sid"] for row in expected.rows("panel_ids"))
     assert scores.notna().all().all() and (scores.will_visit == (scores.probability > 0.5)).all()
     assert (scores.predicted_spend[scores.probability <= 0.08] == 0).all()
-    assert scores.probability[scores.trips_52w >= 12].mean() >= scores.probability[scores.trips_52w.between(1, 3)].mean() + 0.15
+    regulars, occasional = scores[scores.trips_52w >= 12], scores[scores.trips_52w.between(1, 3)]
+    assert regulars.probability.mean() >= occasional.probability.mean() + 0.15
 
 
 def test_linear_models_learn_a_planted_signal_and_score_odd_rows(spark):

@@ -24,7 +24,9 @@ def load(bank, campaign, numbers):
 def test_repeating_a_load_changes_nothing_and_withdrawing_restores_the_earlier_row(bank):
     load(bank, 1, "ab")
     loaded = load(bank, 2, "bc")
-    assert loaded == [("a", 1, "current", None), ("b", 1, "displaced", 2), ("b", 2, "current", None), ("c", 2, "current", None)]
+    assert loaded == [
+        ("a", 1, "current", None), ("b", 1, "displaced", 2), ("b", 2, "current", None), ("c", 2, "current", None)
+    ]
     assert load(bank, 2, "bc") == loaded
     assert tuples(bank.audit_log(), "run_name", "run_date") == [("run 2", AS_OF)]
     assert load(bank, 2, "d") == [("a", 1, "current", None), ("b", 1, "current", None), ("d", 2, "current", None)]
@@ -41,10 +43,14 @@ def test_a_load_that_stops_leaves_the_bank_whole(spark, bank):
 
 
 def test_an_offer_on_a_banned_article_can_be_forced_back_in(spark):
-    usual = {"experiment_id": 1, "cpn_type": "article", "eligible": 1, "promo_type": "Paper Coupon", "article_list": "7, 8"}
+    usual = {
+        "experiment_id": 1, "cpn_type": "article", "eligible": 1, "promo_type": "Paper Coupon", "article_list": "7, 8"
+    }
     changes = {"a": {}, "b": {}, "c": {"eligible": None}, "d": {"article_list": " ,"}, "e": {"cpn_type": "basket"}}
     offers = table(spark, CAMPAIGN_OFFERS, [usual | {"cpn_nbr": number} | change for number, change in changes.items()])
-    bans = table(spark, "level string, code string, rule_id int, exclusion_type string", [("ARTICLE", "8", 1, "Content")])
+    bans = table(
+        spark, "level string, code string, rule_id int, exclusion_type string", [("ARTICLE", "8", 1, "Content")]
+    )
     judged = catalogue.catalogue(offers, catalogue.banned_articles(offers, bans), forced_in=["b", "c"])
     assert dict(tuples(judged, "cpn_nbr", "status")) == {
         "a": "excluded", "b": "kept", "c": "ineligible", "d": "no_articles", "e": "kept"

@@ -36,7 +36,9 @@ def test_enriching_never_multiplies_a_row_and_only_fills_gaps(spark):
 
 
 def test_upsert_replaces_by_key_and_pads_missing_columns(spark):
-    existing, new = table(spark, SCHEMA, [(1, "a", 1), (2, "b", 2)]), table(spark, "id int, part string", [(2, "x"), (3, "y")])
+    existing, new = table(spark, SCHEMA, [(1, "a", 1), (2, "b", 2)]), table(
+        spark, "id int, part string", [(2, "x"), (3, "y")]
+    )
     assert tuples(rows.upsert(existing, new, ["id"])) == [(1, "a", 1), (2, "x", None), (3, "y", None)]
     assert rows.union_shared([existing, new]).columns == ["id", "part"]
 
@@ -108,7 +110,9 @@ def test_unknown_values_take_the_mean_of_the_others_or_zero(spark):
 def test_draws_depend_on_the_seed_and_not_on_partitioning(spark):
     def draw(partitions, seed):
         ids = spark.range(500, numPartitions=partitions)
-        return tuples(sampling.sample_share(ids, 0.2, ["id"], seed)), tuples(sampling.sample_exactly(ids, 37, ["id"], seed))
+        return tuples(sampling.sample_share(ids, 0.2, ["id"], seed)), tuples(
+            sampling.sample_exactly(ids, 37, ["id"], seed)
+        )
 
     share, exact = draw(1, seed=1)
     assert (share, exact) == draw(5, seed=1) != draw(5, seed=2)
@@ -117,7 +121,9 @@ def test_draws_depend_on_the_seed_and_not_on_partitioning(spark):
 
 def test_arms_follow_their_weights(spark):
     arm = sampling.random_arm({"a": 5, "b": 3, "c": 2}, ["id"], seed=1)
-    assert dict(spark.range(20_000).groupBy(arm).count().collect()) == pytest.approx({"a": 10_000, "b": 6000, "c": 4000}, rel=0.05)
+    assert dict(spark.range(20_000).groupBy(arm).count().collect()) == pytest.approx(
+        {"a": 10_000, "b": 6000, "c": 4000}, rel=0.05
+    )
 
 
 def test_groups_are_dealt_back_and_forth(spark):

@@ -19,7 +19,12 @@ def events():
     draw = random.Random(5)
     members = [1] * 6 + [2, 5_000_000_000, 99, None]
     return [
-        (draw.choice(members), ago(7 * draw.randint(-2, 30)), draw.choice(["a", "b", "c", None]), draw.choice([None, -3, 0, 5, 8]))
+        (
+            draw.choice(members),
+            ago(7 * draw.randint(-2, 30)),
+            draw.choice(["a", "b", "c", None]),
+            draw.choice([None, -3, 0, 5, 8]),
+        )
         for _ in range(150)
     ]
 
@@ -76,7 +81,9 @@ def test_trailing_distinct_counts(unmerged, panel, weeks, events):
 
 
 def test_the_version_in_force_keeps_its_own_nulls(unmerged, panel, weeks):
-    versions = [(1, ago(400), "old"), (1, ago(18), "overtaken"), (1, ago(16), None), (2, AS_OF, "new"), (2, ago(-1), "next")]
+    versions = [
+        (1, ago(400), "old"), (1, ago(18), "overtaken"), (1, ago(16), None), (2, AS_OF, "new"), (2, ago(-1), "next")
+    ]
     schema = "mbrshp_sid bigint, eff_dt date, status string, week_end date"
     df = table(unmerged, schema, [(*version, saturday_of(version[1])) for version in versions])
     wanted = [

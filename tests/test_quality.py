@@ -20,7 +20,9 @@ def test_schema_differences_are_named(spark):
 def test_column_faults_are_counted_per_value(spark):
     df = table(spark, "code string", [("1",), ("one",), ("2",), (None,)])
     faults = checks.column_faults(df, {"code": "int"}, ["code"], {"code": ["1"]})
-    assert tuples(faults, "fault", "errors", "row_count") == [("missing", 1, 4), ("not_allowed", 2, 4), ("uncastable", 1, 4)]
+    assert tuples(faults, "fault", "errors", "row_count") == [
+        ("missing", 1, 4), ("not_allowed", 2, 4), ("uncastable", 1, 4)
+    ]
 
 
 @pytest.mark.job("check_column_values")
@@ -41,7 +43,8 @@ def test_a_first_run_seeds_the_baseline_that_the_next_compares_with(spark, tmp_p
     config = RunConfig(extract_dir=str(tmp_path / "in"), output_dir=str(tmp_path / "out"))
 
     def run(headers):
-        for feed, rows in {"receipt_headers": headers, "receipt_lines": [], "receipt_payments": [], "item_master": []}.items():
+        feeds = {"receipt_headers": headers, "receipt_lines": [], "receipt_payments": [], "item_master": []}
+        for feed, rows in feeds.items():
             FEEDS[feed].dialect.write(table(spark, FEEDS[feed].schema, rows), f"{config.extract_dir}/{feed}")
         report = jobs.check_aggregate_drift(spark, "", config, rebuild_prior=False)
         return tuples(report.where("stage = 'receipts' and metric = 'rows' and baseline = 'prior'"), "drift", "passed")
@@ -57,7 +60,11 @@ def test_a_total_missing_on_either_side_is_a_mismatch(spark):
         receipt_headers=[header(n, day, site_nbr=None, sales_channel_id="90") for n, day in days.items()],
         receipt_lines=[line(n, day) for n, day in days.items()],
     )
-    control = table(spark, FEEDS["sales_control"].schema, [("day", "2026-02-28", "all", 10.5, 1), ("day", "2026-02-26", "all", 3, 1)])
+    control = table(
+        spark,
+        FEEDS["sales_control"].schema,
+        [("day", "2026-02-28", "all", 10.5, 1), ("day", "2026-02-26", "all", 3, 1)],
+    )
     loaded = reconcile.line_totals(tables.lines, AS_OF)
     report = reconcile.side_by_side(control, loaded, [("control_sales", "line_sales")], tables.members, AS_OF)
     assert tuples(report, "subject", "mismatch") == [("2026-02-26", 1), ("2026-02-27", 1), ("2026-02-28", 0)]
@@ -65,7 +72,15 @@ def test_a_total_missing_on_either_side_is_a_mismatch(spark):
 
 def test_crowded_keys_are_counted_as_if_all_their_pairs_were_formed(spark):
     draw = random.Random(2)
-    amounts = [None, 0, *(Decimal(sign * cents) / 100 for sign in (1, -1) for cents in (1, 399, 400, 401, 402, *range(9900, 10100, 17)))]
+    amounts = [
+        None,
+        0,
+        *(
+            Decimal(sign * cents) / 100
+            for sign in (1, -1)
+            for cents in (1, 399, 400, 401, 402, *range(9900, 10100, 17))
+        ),
+    ]
 
     def rows(keys):
         return [(draw.choice(keys), draw.choice(["a", "b", None]), draw.choice(amounts)) for _ in range(120)]

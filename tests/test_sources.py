@@ -26,7 +26,9 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path, dialect):
     draw = random.Random(1)
     # Deliberately awkward text, made up for the test.
     pieces = [*"\"'\\,| #a0é🛒\t", "null", "\\N", *(["\n", "\r", "\r\n"] if dialect.multiline else [])]
-    texts = [None, "", *pieces, "x" * 50_000, *("".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(1500))]
+    texts = [
+        None, "", *pieces, "x" * 50_000, *("".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(1500))
+    ]
     rows = [(text, draw.choice(texts), draw.choice(texts)) for text in texts] + [(None, None, None), ("", "", "")]
     df = table(spark, "first string, middle string, last string", rows)
     dialect.write(df, str(tmp_path / "feed"))
@@ -35,7 +37,9 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path, dialect):
 
 def test_numbers_and_times_survive_being_written_and_read(spark, out):
     schema = "id bigint, amount decimal(11,2), share double, day date, moment timestamp_ntz"
-    df = table(spark, schema, [(2**62, -0.01, 1 / 3, date(2199, 12, 31), datetime(2025, 3, 9, 2, 30, 0, 123456)), (None,) * 5])
+    df = table(
+        spark, schema, [(2**62, -0.01, 1 / 3, date(2199, 12, 31), datetime(2025, 3, 9, 2, 30, 0, 123456)), (None,) * 5]
+    )
     assert tuples(out.csv("values", df)) == tuples(df)
 
 

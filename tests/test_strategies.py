@@ -53,8 +53,11 @@ def test_strategy_orders_a_members_offers(pool, strategy, order):
 def test_the_top_band_is_dealt_in_the_order_drawn_from_the_seed(pool):
     band, orders = pool.where("cpn_nbr in ('b', 'c', 'd')"), set()
     for seed in range(6):
-        drawn = [offer for _, offer in tuples(band.select(uniform(seed, "top band", "mbrshp_sid", "cpn_nbr"), "cpn_nbr"))]
-        assert tuples(ByScore(shuffle_top=3, seed=seed).rank(pool, 4), "rank", "cpn_nbr") == list(enumerate(drawn, start=1))
+        drawn = [
+            offer for _, offer in tuples(band.select(uniform(seed, "top band", "mbrshp_sid", "cpn_nbr"), "cpn_nbr"))
+        ]
+        shuffled = ByScore(shuffle_top=3, seed=seed).rank(pool, 4)
+        assert tuples(shuffled, "rank", "cpn_nbr") == list(enumerate(drawn, start=1))
         orders.add(tuple(drawn))
     assert len(orders) > 1
 

@@ -50,7 +50,12 @@ def test_a_batch_leaves_untouched_ranges_of_receipts_alone(spark, tmp_path):
 
 def test_clips_add_up_across_runs_however_late(spark, config):
     arrive(spark, config, "member_usercodes", [(1, "shared"), (2, "shared"), (2, "shared")])
-    arrive(spark, config, "coupon_events", [clip("shared", AS_OF), clip("shared", AS_OF, "activation"), clip("unknown", AS_OF)])
+    arrive(
+        spark,
+        config,
+        "coupon_events",
+        [clip("shared", AS_OF), clip("shared", AS_OF, "activation"), clip("unknown", AS_OF)],
+    )
     jobs.stream_weekly_clips(spark, "", config)
     arrive(spark, config, "coupon_events", [clip("shared", ago(1)), clip("shared", ago(364)), clip("shared", ago(-1))])
     assert tuples(jobs.stream_weekly_clips(spark, "", config)) == [

@@ -118,5 +118,7 @@ def longitudinal_overlap(assignments: DataFrame, cells: DataFrame) -> DataFrame:
         F.bool_or(is_current).alias("now"), F.bool_or(~is_current).alias("before")
     )
     now, before = F.col("now"), F.col("before")
-    counts = {"current_members": now, "previous_members": before, "kept": now & before, "dropped": ~now, "added": ~before}
+    counts = {
+        "current_members": now, "previous_members": before, "kept": now & before, "dropped": ~now, "added": ~before
+    }
     return members.groupBy(*waves.columns).agg(*(F.count_if(test).alias(name) for name, test in counts.items()))

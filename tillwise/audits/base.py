@@ -37,7 +37,9 @@ def audit_base(assignments: DataFrame, offers: DataFrame, scores: DataFrame, beh
     """One row per slot. A cell's example is a placement with the fewest fallbacks, which shows it at its best."""
     typed = assignments.join(offers.select(OFFER, "cpn_type"), OFFER, "left")
     slot_type = F.struct("cell_id", "slot_nbr", "cpn_type").alias("_slot_type")
-    shares = value_shares(typed, "cpn_type", ["cell_id", "slot_nbr"]).select(slot_type, F.col("share").alias("type_share"))
+    shares = value_shares(typed, "cpn_type", ["cell_id", "slot_nbr"]).select(
+        slot_type, F.col("share").alias("type_share")
+    )
     fallbacks = assignments.groupBy("cell_id", MEMBER).agg(F.count_if(F.col("is_backfill") == 1).alias("fallbacks"))
     examples = fallbacks.groupBy("cell_id").agg(F.min(F.struct("fallbacks", MEMBER))[MEMBER].alias("_example"))
     enriched = (

@@ -84,7 +84,9 @@ def audit_decile_report(spark: SparkSession, data_dir: str, config: RunConfig =
     tables = Tables(spark, data_dir, config)
     placements = balance.placement_sizes(tables.of_last(tables.assignments)).join(tables.members, MEMBER, "left")
     banded = placements.withColumn("band", F.when(is_new(config.as_of), 0).otherwise(decile()))
-    return balance.decile_report(base.with_behaviour(banded, base.capped_behaviour(tables, trips=[52], store_spend=[52])))
+    return balance.decile_report(
+        base.with_behaviour(banded, base.capped_behaviour(tables, trips=[52], store_spend=[52]))
+    )
 
 
 def audit_audience_funnel(
@@ -99,7 +101,11 @@ def audit_audience_funnel(
         F.max("mailed").alias("mailed"), F.min("cell_id").alias("cell_id")
     )
     considered = audience_of(tables).withColumn("considered", F.lit(True))
-    members = tables.today(tables.members).with_attributes(placed, "mailed", "cell_id").with_attributes(considered, "considered")
+    members = (
+        tables.today(tables.members)
+        .with_attributes(placed, "mailed", "cell_id")
+        .with_attributes(considered, "considered")
+    )
     stage = first_match(
         (F.col("mailed") == 1, "mailed"),
         (F.col("mailed") == 0, "holdout"),
@@ -144,7 +150,9 @@ def audit_audience_composition(
     tables.pin("members", "receipts")
     placements = tables.of_last(tables.placements)
     panel = _panel_of(tables, placements)
-    members = with_mailing_facts(with_account_flag(placements.join(tables.members, MEMBER, "left"), tables.accounts), tables)
+    members = with_mailing_facts(
+        with_account_flag(placements.join(tables.members, MEMBER, "left"), tables.accounts), tables
+    )
     described = (
         tables.today(members)
         .with_attributes(families.status_as_of(tables, panel), "mbrshp_stat_cd")
@@ -189,9 +197,13 @@ def audit_sensitive_backfill(spark: SparkSession, data_dir: str, config: RunConf
     tables = Tables(spark, data_dir, config)
     articles, flags, interactions = in_parallel(
         spark,
-        lambda: materialize(integrity.sensitive_articles(tables.of_last(tables.offers), tables.current_items, tables.rules)),
+        lambda: materialize(
+            integrity.sensitive_articles(tables.of_last(tables.offers), tables.current_items, tables.rules)
+        ),
         lambda: materialize(families.keyword_affinity(tables, tables.today(tables.panel.bare().ids))),
         lambda: Recommender(tables, trips_only=True).interactions,
     )
-    findings = integrity.sensitive_backfill(tables.of_last(tables.raw("offer_assignments")), articles, flags, interactions)
+    findings = integrity.sensitive_backfill(
+        tables.of_last(tables.raw("offer_assignments")), articles, flags, interactions
+    )
     return Outputs(spark, config).table("audit/sensitive_backfill", findings)

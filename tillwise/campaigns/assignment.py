@@ -40,7 +40,12 @@ def own_offers(filled: DataFrame, placed: DataFrame, cells: DataFrame) -> DataFr
 
 
 def assign(
-    tables: Tables, out: Outputs, audience: DataFrame, pool: DataFrame, layouts: Layouts, segments: Mapping[str, Segment]
+    tables: Tables,
+    out: Outputs,
+    audience: DataFrame,
+    pool: DataFrame,
+    layouts: Layouts,
+    segments: Mapping[str, Segment],
 ) -> DataFrame:
     """Assign the planned campaign, publish it with its settings, and return the assignments as written.
 
@@ -49,7 +54,9 @@ def assign(
     """
     filled = fill_layouts(slot_candidates(tables, audience, pool, layouts), layouts)
     filled = out.table(ALL_LAYOUTS, without_placeholders(filled))
-    led = filled.where("lead_filled = 1 and slot_nbr = 1").groupBy(MEMBER).agg(F.collect_list("layout").alias("led_layouts"))
+    led = filled.where("lead_filled = 1 and slot_nbr = 1").groupBy(MEMBER).agg(
+        F.collect_list("layout").alias("led_layouts")
+    )
     placed = draw_cells(tables, audience.join(led, MEMBER, "left"), segments)
     settings = {"campaign": tables.planned_campaign.experiment_id, "layouts": layouts, "segments": segments}
     out.document("campaign/settings", asdict(tables.config) | settings)

@@ -45,7 +45,9 @@ class Population:
         parts = settings_rows(spend.groupBy("_part").agg(observed_quantile(SPEND_CAP_QUANTILE), F.max("overall")))
         self.sizes = {name: size for name, _, size in parts}
         cap = self.for_each_part({name: F.lit(cap) for name, cap, _ in parts})
-        self.members = members.withColumn("sampling_value", F.ceil(F.least("recent_spend", cap)) - F.col("days_away") / 365)
+        self.members = members.withColumn(
+            "sampling_value", F.ceil(F.least("recent_spend", cap)) - F.col("days_away") / 365
+        )
 
     def for_each_part(self, values: dict[str, object]) -> Column:
         return first_match(*((self.part == name, value) for name, value in values.items()))

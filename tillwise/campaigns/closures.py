@@ -79,7 +79,9 @@ class Pass:
         return (slot[OFFER] == F.lit(offer.equivalent_cpn_nbr)) & (slot["is_backfill"] == self.swaps_backfill)
 
 
-PASSES = (Pass("SWAP", "maximum", 0), Pass("HIT_MIN", "minimum"), Pass("SWAP_BF", "maximum", 1), Pass("HIT_MAX", "maximum"))
+PASSES = (
+    Pass("SWAP", "maximum", 0), Pass("HIT_MIN", "minimum"), Pass("SWAP_BF", "maximum", 1), Pass("HIT_MAX", "maximum")
+)
 
 
 class ClosureAllocation:
@@ -120,9 +122,10 @@ class ClosureAllocation:
         ordinary = offers.where((F.col("cpn_type") == "article") & F.col("closure_priority").isNull())
         slots = self.assignments.join(ordinary.select(OFFER, F.lit(True).alias("_ordinary")), OFFER, "left")
         is_mailed = F.col("mail_flag") == 1
+        is_free = is_mailed & F.col("_ordinary")
         placements = slots.groupBy(*HOLDER).agg(
             F.bool_or(is_mailed).alias("mailed"),
-            F.collect_list(F.when(is_mailed & F.col("_ordinary"), F.struct("slot_nbr", OFFER, "is_backfill"))).alias("free"),
+            F.collect_list(F.when(is_free, F.struct("slot_nbr", OFFER, "is_backfill"))).alias("free"),
             F.collect_set(F.when(self.is_natural, F.col(OFFER))).alias("held"),
         )
         open_offers = eligible.where(F.col("eligible") == 1).groupBy(MEMBER).agg(F.collect_list(OFFER).alias("open"))
@@ -154,7 +157,9 @@ class ClosureAllocation:
             return
 
         wins = slot.isNotNull() & (claim >= F.struct(*map(F.lit, weakest)).cast(winners.schema["claim"].dataType))
-        change = F.struct(slot.alias("slot_nbr"), F.lit(number).alias("closure"), F.lit(turn.method).alias("closure_method"))
+        change = F.struct(
+            slot.alias("slot_nbr"), F.lit(number).alias("closure"), F.lit(turn.method).alias("closure_method")
+        )
         after = {
             "free": F.filter("free", lambda free: free["slot_nbr"] != slot),
             "open": F.array_except("open", self._ruled_out_by(offer)),
@@ -179,6 +184,11 @@ class ClosureAllocation:
     def report(self) -> list[dict]:
         """Each offer's quotas, how many slots it holds, and how far it is left under its minimum."""
         return [
-            {OFFER: number, **quota, "placed": self.placed[number], "short": max(quota["minimum"] - self.placed[number], 0)}
+            {
+                OFFER: number,
+                **quota,
+                "placed": self.placed[number],
+                "short": max(quota["minimum"] - self.placed[number], 0),
+            }
             for number, quota in self.quotas.items()
         ]

@@ -119,7 +119,11 @@ def reorder_slots(
 
 
 def balanced_sample(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, balanced_percent: int = 15, exact_percent: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    balanced_percent: int = 15,
+    exact_percent: int = 10,
 ) -> DataFrame:
     """Deal the audience into 100 like groups, and draw a balanced sample and a plain one of an exact size."""
     tables = Tables(spark, data_dir, config)
@@ -135,7 +139,10 @@ def balanced_sample(
 
 
 def assign_cells(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, cell_segments: Mapping[str, Segment] = CELL_SEGMENTS
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    cell_segments: Mapping[str, Segment] = CELL_SEGMENTS,
 ) -> DataFrame:
     """Place the audience in the planned campaign's cells, and report cell sizes and members in several studies."""
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)

@@ -69,7 +69,7 @@ class _Feed:
 
 
 def _feeds(layouts: Layouts) -> list[_Feed]:
-    """In slot order. A list is as long as its layout, or twice that for backfill, to outlast the other groups' picks."""
+    """In slot order. A list is as long as its layout, or twice that for backfill, to outlast other groups' picks."""
     feeds = []
     for name, groups in layouts.items():
         slots = sum(group.size for group in groups)

@@ -38,7 +38,9 @@ def append_message(slots: DataFrame, message: Column) -> DataFrame:
     """Give each placement one more row, after its last `sorted_slot`, that holds a message."""
     own = F.struct("sorted_slot", "mapped_slot", OFFER)
     extra = F.struct(
-        (F.col("sorted_slot") + 1).alias("sorted_slot"), F.lit(None).cast("int").alias("mapped_slot"), message.alias(OFFER)
+        (F.col("sorted_slot") + 1).alias("sorted_slot"),
+        F.lit(None).cast("int").alias("mapped_slot"),
+        message.alias(OFFER),
     )
     marked = slots.withColumn("_last", F.col("sorted_slot") == F.count("*").over(Window.partitionBy(*PLACEMENT)))
     return marked.select(*PLACEMENT, F.inline(F.when(F.col("_last"), F.array(own, extra)).otherwise(F.array(own))))

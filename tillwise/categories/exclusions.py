@@ -36,7 +36,9 @@ def inherited_exclusions(items: DataFrame, rules: DataFrame) -> DataFrame:
     a rule takes that of its lowest excluded parent. Each item row is a path through the tree, and bans
     move along these paths one level at a time.
     """
-    own = own_rules(rules).select("level", "code", "excludes", F.struct(*RULE, F.lit(0).alias("inherited")).alias("own"))
+    own = own_rules(rules).select(
+        "level", "code", "excludes", F.struct(*RULE, F.lit(0).alias("inherited")).alias("own")
+    )
     paths = items.select(*(as_code(column).alias(level) for level, column in LEVELS.items()))
     for parent, level in zip([None, *LEVELS], LEVELS):
         from_parent = F.lit(None)
@@ -104,7 +106,8 @@ def brand_rules(verdicts: DataFrame, exclusions: DataFrame, rules: DataFrame) ->
     kind = F.struct(*RULE[1:])
     own = at_level(own_rules(rules).where("excludes"), "BRAND", "brand").select("brand", kind.alias("own"))
     leading = at_level(exclusions, "AH5", "top_category").select("top_category", kind.alias("leading"))
-    typed = verdicts.where(F.col("verdict") == "exclude").join(own, "brand", "left").join(leading, "top_category", "left")
+    excluded = verdicts.where(F.col("verdict") == "exclude")
+    typed = excluded.join(own, "brand", "left").join(leading, "top_category", "left")
     return typed.withColumn("kind", F.coalesce("own", "leading")).select(
         F.lit("BRAND").alias("category_type"),
         F.col("brand").alias("category_cd"),

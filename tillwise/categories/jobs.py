@@ -95,7 +95,9 @@ def category_profile(
     )
     stored = out.table("category_profile", profile.fillna(0, [f"buyers_{month}" for month in MONTHS]), "level")
     in_parallel(
-        spark, partial(out.csv, "category_profile_csv", stored, "level"), partial(out.archive, "category_profile", stored)
+        spark, partial(out.csv, "category_profile_csv", stored, "level"), partial(
+            out.archive, "category_profile", stored
+        )
     )
     return stored.select(
         *CODE, "buyers", "trips", "sales", "penetration", *(f"season_{month}" for month in MONTHS),

@@ -15,11 +15,14 @@ def partner_codes(offers: DataFrame) -> DataFrame:
     return offers.select(CAMPAIGN, OFFER, code.alias("offer_code"))
 
 
-def app_feed(assignments: DataFrame, codes: DataFrame, members: DataFrame, accounts: DataFrame, prefix: str) -> DataFrame:
+def app_feed(
+    assignments: DataFrame, codes: DataFrame, members: DataFrame, accounts: DataFrame, prefix: str
+) -> DataFrame:
     """One row per app user and offer sent, each with an `association_code` that a rerun repeats."""
     key = [CAMPAIGN, MEMBER, OFFER]
     users = members.join(accounts, MEMBER, "left_semi").select(MEMBER, F.col("mbrshp_nbr").alias("identifier")).dropna()
-    sent = assignments.where(F.col("mail_flag") == 1).join(codes, [CAMPAIGN, OFFER]).select(*key, "offer_code").distinct()
+    mailed = assignments.where(F.col("mail_flag") == 1)
+    sent = mailed.join(codes, [CAMPAIGN, OFFER]).select(*key, "offer_code").distinct()
     running_number = F.concat(F.lit(prefix), F.format_string("%09d", "position"))
     numbered = with_position(sent.join(users, MEMBER), key)
     return numbered.select(*key, "identifier", "offer_code", running_number.alias("association_code"))

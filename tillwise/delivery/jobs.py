@@ -24,7 +24,9 @@ def mail_file(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS)
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
     out.protect(mail.MAIL_FILES)
     slots = tables.raw("offer_assignments")
-    return mail.write_mail_files(out, mail.mail_records(tables, slots if config.campaign is None else tables.of_last(slots)))
+    return mail.write_mail_files(
+        out, mail.mail_records(tables, slots if config.campaign is None else tables.of_last(slots))
+    )
 
 
 def verify_returned_file(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:

@@ -45,7 +45,9 @@ def classify(tables: Tables, assignments: DataFrame, versions: Mapping[str, str]
     )
     decile = F.col("mail_decile")
     band = first_match((is_new(tables.as_of), NEW_MEMBER_BAND), (decile.between(1, WORST_DECILE), decile))
-    offer = first_match(*((F.col(OFFER) == version, number) for version, number in versions.items()), otherwise=F.col(OFFER))
+    offer = first_match(
+        *((F.col(OFFER) == version, number) for version, number in versions.items()), otherwise=F.col(OFFER)
+    )
     known = (
         assignments.join(tables.cells.select("cell_id", "force_flag"), "cell_id", "left")
         .join(tables.members, MEMBER, "left")

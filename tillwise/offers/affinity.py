@@ -28,7 +28,9 @@ def product_trips(purchases: DataFrame, current_items: DataFrame) -> DataFrame:
     )
     filed = per_article.join(current_items.select("article_nbr", "ah4_cd", "ah5_cd"), "article_nbr", "left")
     coded = spread(filed, MEMBER).select(MEMBER, "trips", "last_purchase", level_codes(PRODUCT_LISTS)).where(has_code())
-    return coded.groupBy(MEMBER, *CODE).agg(F.sum("trips").alias("trips"), F.max("last_purchase").alias("last_purchase"))
+    return coded.groupBy(MEMBER, *CODE).agg(
+        F.sum("trips").alias("trips"), F.max("last_purchase").alias("last_purchase")
+    )
 
 
 def offer_targets(offers: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def offer_usage(purchases: DataFrame, offers: DataFrame) -> DataFrame:
     """Per member and article offer: receipts with its articles, and those on which a coupon reduced one."""
     articles = listed_articles(offers.where(F.col("cpn_type") == "article"))
     redeemed = flag(has_discount(codes.PAPER, codes.DIGITAL, codes.ECOMMERCE))
-    receipts = purchases.join(articles, "article_nbr").groupBy(MEMBER, OFFER, RECEIPT).agg(F.max(redeemed).alias("used"))
+    offered = purchases.join(articles, "article_nbr")
+    receipts = offered.groupBy(MEMBER, OFFER, RECEIPT).agg(F.max(redeemed).alias("used"))
     usage = receipts.groupBy(MEMBER, OFFER).agg(F.count("*").alias("purchases"), F.sum("used").alias("redemptions"))
     return usage.withColumn("coupon_share", ratio("redemptions", "purchases"))
 
@@ -75,7 +78,8 @@ def home_categories(
     """For each article offer, the category in which its articles from the given departments sell most."""
     filed = current_items.where((F.col("ah5_cd") != "") & F.col("mch3_desc").isin(*departments))
     articles = listed_articles(offers.where(F.col("cpn_type") == "article")).join(filed, "article_nbr")
-    sales = articles.join(article_sales, "article_nbr", "left").groupBy(OFFER, "ah5_cd").agg(total("sales").alias("sales"))
+    sold = articles.join(article_sales, "article_nbr", "left")
+    sales = sold.groupBy(OFFER, "ah5_cd").agg(total("sales").alias("sales"))
     return sales.groupBy(OFFER).agg(F.min_by("ah5_cd", F.struct(-F.col("sales"), "ah5_cd")).alias("home_category"))
 
 

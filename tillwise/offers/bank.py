@@ -52,7 +52,9 @@ class OfferBank:
 
         is_own, is_current, number = F.col(CAMPAIGN) == campaign, F.col("state") == "current", Window.partitionBy(OFFER)
         brought = F.max("_incoming").over(number)
-        marked = rows.withColumns({"_brought": brought, "_withdrawn": ~brought & F.max(is_own & is_current).over(number)})
+        marked = rows.withColumns(
+            {"_brought": brought, "_withdrawn": ~brought & F.max(is_own & is_current).over(number)}
+        )
         kept = marked.where(F.col("_incoming") | ~(is_own & (is_current | F.col("_brought"))))
         displaced = F.col("_brought") & is_current & ~F.col("_incoming")
         restored = F.col("_withdrawn") & (F.col("replaced_by") == campaign)
@@ -60,4 +62,6 @@ class OfferBank:
             name: first_match((displaced, value), (restored, None), otherwise=F.col(name))
             for name, value in displacement.items()
         }
-        self.out.table(f"{self.name}/{version + 1:08}", kept.withColumns(updates).drop("_incoming", "_brought", "_withdrawn"))
+        self.out.table(
+            f"{self.name}/{version + 1:08}", kept.withColumns(updates).drop("_incoming", "_brought", "_withdrawn")
+        )

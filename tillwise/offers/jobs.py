@@ -66,7 +66,9 @@ def offer_article_coverage(spark: SparkSession, data_dir: str, config: RunConfig
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
     bans = at_level(inherited_exclusions(tables.items, tables.rules), "ARTICLE", "article_nbr")
     covered = catalogue.article_coverage(tables.offers, tables.current_items).join(bans, "article_nbr", "left")
-    stored = out.table("offer_articles", covered.select(*catalogue.KEY, "article_nbr", "via", "ah5_cd", "exclusion_type"))
+    stored = out.table(
+        "offer_articles", covered.select(*catalogue.KEY, "article_nbr", "via", "ah5_cd", "exclusion_type")
+    )
     summary = stored.groupBy(*catalogue.KEY).agg(F.count("*").alias("articles"), F.min("article_nbr").alias("example"))
     out.csv("offer_article_counts", summary)
     return stored
@@ -89,7 +91,9 @@ def member_offer_affinity(spark: SparkSession, data_dir: str, config: RunConfig
 def member_offer_usage(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Store how often each member uses a coupon when buying a planned offer's articles."""
     tables = Tables(spark, data_dir, config)
-    usage = affinity.offer_usage(purchases(tables.lines_with_repeats).where(past_year(tables)), OfferPlan(tables).offers)
+    usage = affinity.offer_usage(
+        purchases(tables.lines_with_repeats).where(past_year(tables)), OfferPlan(tables).offers
+    )
     return Outputs(spark, config).table("member_offer_usage", usage)
 
 
@@ -124,7 +128,9 @@ def suppress_exposed_offers(
     """Drop candidates sent in print within 30 days, and thin a `scarce` offer, by default the first category offer."""
     tables = Tables(spark, data_dir, config)
     plan = OfferPlan(tables, seasonal=False)
-    fresh = exposure.suppress_recent(plan.candidates.where(F.col("cpn_type") != PLACEHOLDER), exposure.planned_recency(tables))
+    fresh = exposure.suppress_recent(
+        plan.candidates.where(F.col("cpn_type") != PLACEHOLDER), exposure.planned_recency(tables)
+    )
     first_category_offer = plan.offers.where(F.col("cpn_type") == "category").agg(F.min(OFFER)).scalar()
     thinned = exposure.thin_offer(fresh, scarce or first_category_offer, share)
     return thinned.select(MEMBER, OFFER, "cpn_type", "nearest_days")

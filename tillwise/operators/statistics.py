@@ -53,7 +53,9 @@ def summarize(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **q
     )
     if quantiles:
         cuts = (quantile(fraction).alias(name) for name, fraction in quantiles.items())
-        moments = moments.join(ranked_values(values, keys).groupBy(F.struct(*keys).alias("_group")).agg(*cuts), "_group")
+        moments = moments.join(
+            ranked_values(values, keys).groupBy(F.struct(*keys).alias("_group")).agg(*cuts), "_group"
+        )
     return moments.select("_group.*", *moments.columns[1:])
 
 

@@ -59,7 +59,9 @@ class CampaignRun:
 
     def closure_eligibility(self) -> None:
         tables, offers = self.tables, closures.closure_offers(self.stored("offers"))
-        eligible = closures.eligibility(self.stored("audience"), offers, tables.lines, tables.current_items, tables.as_of)
+        eligible = closures.eligibility(
+            self.stored("audience"), offers, tables.lines, tables.current_items, tables.as_of
+        )
         self.store("closure_eligibility", eligible)
 
     def assignment(self) -> None:

@@ -3,7 +3,9 @@ WITH per_receipt AS (
         bool_or(in_store AND mc_cd NOT IN ('402030190', '402030191', '203010098'))::INT AS trip,
         coalesce(sum(extended_prc_amt) FILTER (in_store AND discount_type_cd IS DISTINCT FROM 'ZECM'), 0) AS goods,
         coalesce(sum(reduction_amt) FILTER (discount_type_cd IN ('ZPAP', 'ZCOU')), 0) AS coupons
-    FROM (SELECT DISTINCT *, sales_ctgry_cd = '03' AND sales_qty > 0 AND qty_in_units > 0 AS in_store FROM receipt_lines)
+    FROM (
+        SELECT DISTINCT *, sales_ctgry_cd = '03' AND sales_qty > 0 AND qty_in_units > 0 AS in_store FROM receipt_lines
+    )
     GROUP BY ALL
 ), long AS (
     SELECT build, week_end, unnest(['trips', 'spend', 'store_spend']) AS feature,

@@ -118,5 +118,7 @@ def membership_messages(spark: SparkSession, data_dir: str, config: RunConfig =
         .join(families.total_savings(tables, renewing), MEMBER, "left")
     )
     return members.select(
-        MEMBER, messages.anniversary_message(renewing_on).alias("anniversary"), messages.rewards_message().alias("rewards")
+        MEMBER,
+        messages.anniversary_message(renewing_on).alias("anniversary"),
+        messages.rewards_message().alias("rewards"),
     )

@@ -27,7 +27,9 @@ def rmse(prediction: Column) -> Column:
 def hit_rate_curve(scores: DataFrame, buckets: int = 500, padding: float = 0.001) -> DataFrame:
     """For categories that a member had not bought, the share bought later, per equal-width score bucket."""
     per_score = materialize(
-        scores.where(_is_unbought()).groupBy("score").agg(F.count("*").alias("pairs"), F.count_if(_is_hit()).alias("hits"))
+        scores.where(_is_unbought()).groupBy("score").agg(
+            F.count("*").alias("pairs"), F.count_if(_is_hit()).alias("hits")
+        )
     )
     least, greatest = per_score.agg(F.min("score"), F.max("score")).first()
     low = F.lit(least) - exact(padding)

@@ -108,7 +108,9 @@ class Interactions:
 
     def restricted_to(self, rated: DataFrame) -> "Interactions":
         """The interactions among the members and the categories that occur in a table."""
-        kept = self.pairs.join(rated.select(CATEGORY).distinct(), CATEGORY).join(rated.select(MEMBER).distinct(), MEMBER)
+        kept = self.pairs.join(rated.select(CATEGORY).distinct(), CATEGORY).join(
+            rated.select(MEMBER).distinct(), MEMBER
+        )
         return Interactions(kept, self.max_categories)
 
     def slate(self, category_facts: DataFrame | None = None) -> DataFrame:

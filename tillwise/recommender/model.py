@@ -72,7 +72,8 @@ class TrainingSet:
 
         spark = ratings.sparkSession
         self.member_ids, self.category_ids = in_parallel(spark, partial(number, MEMBER), partial(number, CATEGORY))
-        users, items = self.member_ids.withColumnRenamed("id", "user"), self.category_ids.withColumnRenamed("id", "item")
+        users = self.member_ids.withColumnRenamed("id", "user")
+        items = self.category_ids.withColumnRenamed("id", "item")
         self.ratings = materialize(ratings.join(users, MEMBER).join(items, CATEGORY).select("user", "item", "rating"))
         self.blocks = min(task_count(spark), 1 + self.ratings.count() // RATINGS_PER_BLOCK)
 

@@ -24,7 +24,9 @@ def member_scaled(values: DataFrame) -> DataFrame:
 def category_sizes(items: DataFrame, level: str) -> DataFrame:
     """Each category's number of articles relative to the average category's."""
     code = F.col(LEVELS[level])
-    counts = items.where(code != "").groupBy(code.alias(CATEGORY)).agg(F.count_distinct("article_nbr").alias("articles"))
+    counts = items.where(code != "").groupBy(code.alias(CATEGORY)).agg(
+        F.count_distinct("article_nbr").alias("articles")
+    )
     return counts.select(CATEGORY, (F.col("articles") / counts.agg(F.avg("articles")).scalar()).alias("size"))
 
 

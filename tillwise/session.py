@@ -40,7 +40,9 @@ def build_session(name: str = "tillwise", settings: dict[str, str] | None = None
 
 def local_session(cores: int, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, for tests and development."""
-    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    sizing = {
+        "spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory
+    }
     return build_session(settings=LOCAL_SETTINGS | sizing | (settings or {}))
 
 
