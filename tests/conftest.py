@@ -17,6 +17,17 @@ QUICK_START = {
 }
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests of whole jobs go last, so that the jobs run in the background while the other tests do."""
+    items.sort(key=lambda test: "results" in test.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def jobs_start_early(request: pytest.FixtureRequest) -> None:
+    if any("results" in test.fixturenames for test in request.session.items):
+        request.getfixturevalue("results")
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = local_session(

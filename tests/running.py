@@ -45,5 +45,8 @@ class JobResults(ThreadPoolExecutor):
         df = self.jobs[name](self.spark, self.data_dir)
         return JobResult(df.toArrow(), df._jdf.queryExecution().sparkPlan().toString())
 
+    def __exit__(self, *_: object) -> None:
+        self.shutdown(cancel_futures=True)
+
     def __getitem__(self, name: str) -> JobResult:
         return self._start(name).result()

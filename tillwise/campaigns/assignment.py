@@ -20,7 +20,7 @@ ASSIGNMENTS = "campaign/assignments"
 ALL_LAYOUTS = "campaign/all_layouts"
 
 
-def slot_candidates(tables: Tables, audience: DataFrame, pool: DataFrame, layouts: Layouts) -> DataFrame:
+def slot_candidates(tables: Tables, pool: DataFrame, audience: DataFrame, layouts: Layouts) -> DataFrame:
     """The lists of every slot group. Usual baskets are only worked out if a group can hold basket offers."""
     if any(group.offer_type in ("basket", None) for groups in layouts.values() for group in groups):
         pool = pool.join(materialize(usual_baskets(tables, audience)), MEMBER)
@@ -42,8 +42,8 @@ def own_offers(filled: DataFrame, placed: DataFrame, cells: DataFrame) -> DataFr
 def assign(
     tables: Tables,
     out: Outputs,
-    audience: DataFrame,
     pool: DataFrame,
+    audience: DataFrame,
     layouts: Layouts,
     segments: Mapping[str, Segment],
 ) -> DataFrame:
@@ -52,7 +52,7 @@ def assign(
     Every layout is filled for every member before the cells are drawn. Measurement needs the layouts a
     member did not get, and a segment can ask for a good start with `array_contains(led_layouts, 'A')`.
     """
-    filled = fill_layouts(slot_candidates(tables, audience, pool, layouts), layouts)
+    filled = fill_layouts(slot_candidates(tables, pool, audience, layouts), layouts)
     filled = out.table(ALL_LAYOUTS, without_placeholders(filled))
     led = filled.where("lead_filled = 1 and slot_nbr = 1").groupBy(MEMBER).agg(
         F.collect_list("layout").alias("led_layouts")

@@ -71,7 +71,7 @@ def layout_candidates(
 ) -> DataFrame:
     """List each member's first-choice and fallback offers for every slot group of every layout."""
     plan = OfferPlan(Tables(spark, data_dir, config))
-    return assignment.slot_candidates(plan.tables, plan.audience, personal_pool(plan), as_layouts(layouts))
+    return assignment.slot_candidates(plan.tables, personal_pool(plan), plan.audience, as_layouts(layouts))
 
 
 def fill_layout_by_group(
@@ -99,7 +99,7 @@ def assign_campaign(
     """Fill every layout for every member, draw the planned campaign's cells and publish members' own offers."""
     plan, out = OfferPlan(Tables(spark, data_dir, config)), Outputs(spark, config)
     out.protect(assignment.ASSIGNMENTS)
-    return assignment.assign(plan.tables, out, plan.audience, personal_pool(plan), as_layouts(layouts), cell_segments)
+    return assignment.assign(plan.tables, out, personal_pool(plan), plan.audience, as_layouts(layouts), cell_segments)
 
 
 def reorder_slots(

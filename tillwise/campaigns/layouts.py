@@ -94,6 +94,16 @@ def layout_candidates(pool: DataFrame, layouts: Layouts) -> DataFrame:
     return union_all(serve(source, feeds) for source, feeds in users.items())
 
 
+def _ranked_lists(candidates: DataFrame, feeds: Sequence[_Feed]) -> DataFrame:
+    """One row per member, whose `lists` hold the offers of each feed in rank order."""
+    labels = ("layout", "slot_group", "is_backfill")
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", OFFER)))[OFFER]
+    per_feed = spread(candidates, MEMBER).groupBy(MEMBER, *labels).agg(in_rank_order.alias("offers"))
+    by_feed = F.map_from_entries(F.collect_list(F.struct(F.struct(*labels), "offers")))
+    lists = (F.coalesce(F.try_element_at("by_feed", F.struct(*feed.labels())), F.array()) for feed in feeds)
+    return per_feed.groupBy(MEMBER).agg(by_feed.alias("by_feed")).select(MEMBER, F.array(*lists).alias("lists"))
+
+
 def fill_layouts(
     candidates: DataFrame, layouts: Layouts, frontfill_first: bool = True, lead_slots: int = 2
 ) -> DataFrame:
@@ -107,19 +117,15 @@ def fill_layouts(
     as arrays, and each turn is an array expression rather than another join.
     """
     feeds = _feeds(layouts)
-    listed = {feed: f"_list_{index}" for index, feed in enumerate(feeds)}
-    taken = {feed: f"_taken_{index}" for index, feed in enumerate(feeds)}
-
-    def ranked_list(feed: _Feed) -> Column:
-        belongs = F.struct("layout", "slot_group", "is_backfill") == F.struct(*feed.labels())
-        return F.sort_array(F.collect_list(F.when(belongs, F.struct("rank", OFFER))))[OFFER]
+    members = _ranked_lists(candidates, feeds)
+    listed = {feed: F.col("lists")[index] for index, feed in enumerate(feeds)}
+    taken = {feed: f"taken_{index}" for index, feed in enumerate(feeds)}
 
-    members = spread(candidates, MEMBER).groupBy(MEMBER).agg(*(ranked_list(feed).alias(listed[feed]) for feed in feeds))
     turns = sorted(feeds, key=lambda feed: feed.is_backfill) if frontfill_first else feeds
     for turn, feed in enumerate(turns):
         earlier = [other for other in turns[:turn] if other.layout == feed.layout]
         blocking = [taken[other] for other in earlier if not (other.group.universal or feed.group.universal)]
-        available = F.array_except(listed[feed], F.concat(*blocking)) if blocking else F.col(listed[feed])
+        available = F.array_except(listed[feed], F.concat(*blocking)) if blocking else listed[feed]
         used = sum((F.size(taken[other]) for other in earlier if other.number == feed.number), F.lit(0))
         members = members.withColumn(taken[feed], F.slice(available, 1, feed.group.size - used))
 

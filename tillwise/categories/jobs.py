@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tillwise.config import DEFAULTS, RunConfig
 from tillwise.functions.lines import is_in_store
 from tillwise.functions.numbers import flag
 from tillwise.functions.weeks import dated, span_start
+from tillwise.operators.rows import left_join_all
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
@@ -31,7 +32,7 @@ def category_seasonality(spark: SparkSession, data_dir: str, config: RunConfig =
     """Index how strongly each code sells in each calendar month, beside its recent buyers in that month."""
     statistics = ProductStatistics(Tables(spark, data_dir, config))
     buyers = metrics.monthly_buyers(statistics.recent)
-    return metrics.seasonality(statistics.history).join(buyers, [*CODE, "month"], "left").fillna(0, "buyers")
+    return statistics.seasonality().join(buyers, [*CODE, "month"], "left").fillna(0, "buyers")
 
 
 def category_purchase_cycle(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -83,14 +84,13 @@ def category_profile(
         F.lit("ARTICLE").alias("level"), F.col("article_nbr").alias("code"), "ah4_cd", "ah5_cd", "brand"
     )
     parts = (
-        metrics.volumes(statistics.recent, levels),
         metrics.by_month(metrics.monthly_buyers(statistics.recent, levels), "buyers", "buyers"),
-        metrics.by_month(metrics.seasonality(statistics.history, levels), "scaled_seasonality", "season"),
+        metrics.by_month(statistics.seasonality(levels), "scaled_seasonality", "season"),
         metrics.purchase_cycle(statistics.history, levels),
         exclusions.inherited_exclusions(tables.items, tables.rules),
         parents,
     )
-    profile = reduce(lambda left, right: left.join(right, CODE, "left"), parts).withColumns(
+    profile = left_join_all(metrics.volumes(statistics.recent, levels), parts, CODE).withColumns(
         {"excluded": flag(F.col("rule_id").isNotNull()), "season_months": F.array_join("season_months", ",")}
     )
     stored = out.table("category_profile", profile.fillna(0, [f"buyers_{month}" for month in MONTHS]), "level")

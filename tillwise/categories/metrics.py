@@ -16,8 +16,8 @@ from tillwise.functions.numbers import clamp, money, ratio, total
 from tillwise.functions.weeks import in_weeks
 from tillwise.operators.fanout import spread
 from tillwise.operators.rows import union_all
-from tillwise.session import shared_property
-from tillwise.sources.scratch import materialize
+from tillwise.session import in_parallel, shared_property
+from tillwise.sources.scratch import materialize, materialize_lookup
 from tillwise.sources.tables import Tables
 
 CODE = ["level", "code"]
@@ -81,15 +81,17 @@ def monthly_buyers(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFram
     return coded.groupBy(*CODE, "month").agg(F.count_distinct(MEMBER).alias("buyers"))
 
 
-def seasonality(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
-    """A code's units per day in each calendar month over its units per day all year.
+def monthly_units(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(F.year(DAY).alias("year"), F.month(DAY).alias("month"), *LEVELS.values()).agg(
+        F.sum("qty_in_units").alias("units")
+    )
+
+
+def seasonality(monthly: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
+    """From `monthly_units`, a code's units per day in each calendar month over its units per day all year.
 
     Only years with both a January and a December count; a part year would favour the months it has.
     """
-    products = [LEVELS[level] for level in levels]
-    monthly = lines.groupBy(F.year(DAY).alias("year"), F.month(DAY).alias("month"), *products).agg(
-        F.sum("qty_in_units").alias("units")
-    )
     year = Window.partitionBy("year")
     full_years = monthly.withColumn("_span", F.max("month").over(year) - F.min("month").over(year)).where("_span = 11")
     pooled = _per_code(full_years, levels, "month", "units").groupBy(*CODE, "month").agg(F.sum("units").alias("units"))
@@ -145,7 +147,17 @@ class ProductStatistics:
     def history(self) -> DataFrame:
         return self.lines.where(in_weeks(self.tables.config.days_ago(HISTORY_DAYS), self.tables.as_of))
 
-    def indices(self, levels: Iterable[str], month: int | None) -> DataFrame:
-        """Each code's `scaled_seasonality` in one month beside its purchase cycle; either may be null."""
-        season = seasonality(self.history, levels).where(F.col("month") == F.lit(month))
-        return season.join(purchase_cycle(self.history, levels), CODE, "full").drop("month")
+    def seasonality(self, levels: Iterable[str] = LEVELS) -> DataFrame:
+        return seasonality(materialize_lookup(monthly_units(self.history)), levels)
+
+    def indices(self, levels: Iterable[str], month: int | None) -> list[DataFrame]:
+        """Two lookups by level and code: the `scaled_seasonality` of one month, and the `scaled_cycle`."""
+
+        def season() -> DataFrame:
+            in_month = self.seasonality(levels).where(F.col("month") == F.lit(month))
+            return materialize_lookup(in_month.select(*CODE, "scaled_seasonality"))
+
+        def cycle() -> DataFrame:
+            return materialize_lookup(purchase_cycle(self.history, levels).select(*CODE, "scaled_cycle"))
+
+        return in_parallel(self.tables.spark, season, cycle)

@@ -83,7 +83,7 @@ def counterfactual_assignments(
     tables, layouts = Tables(spark, data_dir, config), as_layouts(layouts)
     plan = OfferPlan(tables)
     measured = measurement.measured_members(tables.of_last(tables.placements), tables.cells)
-    candidates = slot_candidates(tables, plan.audience, personal_pool(plan), layouts)
+    candidates = slot_candidates(tables, personal_pool(plan), plan.audience, layouts)
     filled = without_placeholders(fill_layouts(candidates, layouts)).join(measured, MEMBER)
     rows = measurement.counterfactuals(filled, tables.of_planned(tables.cells))
     stored = Outputs(spark, config).append_partitions("measurement/counterfactuals", rows, "cell_id")

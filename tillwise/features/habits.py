@@ -91,21 +91,25 @@ def basket_rhythm(panel: Panel, lines: DataFrame, weeks: int = YEAR_WEEKS) -> Da
             F.collect_list("trip").alias("trips"),
         )
     )
-    rows = panel.rows(diaries).select(
-        MEMBER,
-        WEEK,
-        F.filter("days", lambda day: F.datediff(WEEK, day[DAY]).between(0, 7 * weeks - 1)).alias("recent"),
-        F.array_max(F.filter("trips", lambda trip: trip <= F.col(WEEK))).alias("last_trip"),
-    )
-    return rows.select(
-        MEMBER,
-        WEEK,
-        or_zero(_median_of_sorted(F.col("recent.basket"))).alias("median_basket"),
-        or_zero(F.array_size(F.array_distinct(F.flatten("recent.groups")))).alias("distinct_groups"),
-        "last_trip",
+
+    def recent_days(week: Column) -> Column:
+        return F.filter("days", lambda day: day[DAY].between(F.date_sub(week, 7 * weeks - 1), week))
+
+    def features(week: Column, recent: Column) -> Column:
+        return F.struct(
+            week.alias(WEEK),
+            or_zero(_median_of_sorted(recent["basket"])).alias("median_basket"),
+            or_zero(F.array_size(F.array_distinct(F.flatten(recent["groups"])))).alias("distinct_groups"),
+            F.array_max(F.filter("trips", lambda trip: trip <= week)).alias("last_trip"),
+            F.array_min(recent["gap"]).alias("min_gap"),
+            F.array_max(recent["gap"]).alias("max_gap"),
+        )
+
+    every_week = F.zip_with(panel.weeks(), F.transform(panel.weeks(), recent_days), features)
+    return panel.members(diaries).select(MEMBER, F.inline(every_week)).select(
+        MEMBER, WEEK, "median_basket", "distinct_groups", "last_trip",
         F.datediff(WEEK, "last_trip").alias("days_since_last_trip"),
-        F.array_min("recent.gap").alias("min_gap"),
-        F.array_max("recent.gap").alias("max_gap"),
+        "min_gap", "max_gap",
     )
 
 

@@ -12,6 +12,7 @@ from tillwise.functions.lines import has_code, has_discount, level_codes
 from tillwise.functions.numbers import first_match, flag, or_zero, ratio, total
 from tillwise.offers.catalogue import PRODUCT_LISTS, listed_articles, listed_products
 from tillwise.operators.fanout import spread
+from tillwise.operators.rows import left_join_all
 
 # Departments in which two offers on one category would compete for the same purchase.
 SUBSTITUTABLE_DEPARTMENTS = ("SUNDRIES", "GENERAL MERCHANDISE")
@@ -41,10 +42,11 @@ def offer_targets(offers: DataFrame) -> DataFrame:
     return targets.select(OFFER, *CODE, F.when(is_article & (threshold > 0), threshold).otherwise(1).alias("quantity"))
 
 
-def with_season_weight(targets: DataFrame, indices: DataFrame) -> DataFrame:
+def with_season_weight(targets: DataFrame, indices: Sequence[DataFrame]) -> DataFrame:
     """Weight each target by how it sells in the campaign's month and how soon it is bought again."""
     blend = SEASON_WEIGHT * F.col("scaled_seasonality") + CYCLE_WEIGHT * F.col("scaled_cycle")
-    return targets.join(indices, CODE, "left").select(*targets.columns, F.coalesce(blend, F.lit(1.0)).alias("weight"))
+    weight = F.coalesce(blend, F.lit(1.0))
+    return left_join_all(targets, indices, CODE).select(*targets.columns, weight.alias("weight"))
 
 
 def offer_affinity(trips: DataFrame, targets: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillwise.codes import CAMPAIGN, CATEGORY, MEMBER, OFFER
 from tillwise.functions.weeks import dated
 from tillwise.offers import affinity, catalogue
 from tillwise.operators.fanout import pair_with_each, spread
-from tillwise.operators.rows import literal_table, union_all
+from tillwise.operators.rows import left_join_all, literal_table, union_all
 from tillwise.recommender.scoring import Recommender, published_scores
 from tillwise.session import in_parallel, shared_property
 from tillwise.sources.scratch import materialize, materialize_lookup
@@ -100,14 +100,16 @@ class OfferPlan:
         indices = self.statistics.indices(catalogue.PRODUCT_LISTS, day.month if day else None)
         return materialize(affinity.with_season_weight(affinity.offer_targets(self.offers), indices))
 
-    @shared_property
-    def affinity(self) -> DataFrame:
+    def _offered_product_trips(self) -> DataFrame:
         tables = self.tables
-        purchases, coverage, targets = in_parallel(
-            tables.spark, lambda: tables.purchases, lambda: self.coverage, lambda: self.targets
-        )
+        purchases, coverage = in_parallel(tables.spark, lambda: tables.purchases, lambda: self.coverage)
         offered = purchases.where(past_year(tables)).join(coverage, "article_nbr", "left_semi")
-        return materialize(affinity.offer_affinity(affinity.product_trips(offered, tables.current_items), targets))
+        return materialize(affinity.product_trips(offered, tables.current_items))
+
+    @shared_property
+    def affinity(self) -> DataFrame:
+        trips, targets = in_parallel(self.tables.spark, self._offered_product_trips, lambda: self.targets)
+        return materialize(affinity.offer_affinity(trips, targets))
 
     @shared_property
     def usage(self) -> DataFrame:
@@ -142,9 +144,8 @@ class OfferPlan:
         An article offer `is_candidate` only if something speaks for it; all other offers always are.
         """
         parts = [self._every_pair, lambda: self.affinity, *([lambda: self.offer_scores] if self.scored else [])]
-        pairs, *facts = in_parallel(self.tables.spark, *parts)
-        for fact in facts:
-            pairs = pairs.join(fact, [MEMBER, OFFER], "left")
+        every_pair, *facts = in_parallel(self.tables.spark, *parts)
+        pairs = left_join_all(every_pair, facts, [MEMBER, OFFER])
         has_merit = (F.col("trips") > 0) | (F.col("score") > 0 if self.scored else F.lit(False))
         is_candidate = F.coalesce((F.col("cpn_type") != "article") | has_merit, F.lit(False))
         counts = [column for column in ("trips", "adjusted_trips") if column in pairs.columns]

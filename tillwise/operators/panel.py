@@ -64,19 +64,22 @@ class Panel:
         """Whether an event falls within the trailing `weeks` of any panel week."""
         return F.col(WEEK).between(self.first_week - timedelta(weeks=weeks - 1), self.last_week)
 
-    def rows(self, per_member: DataFrame | None = None) -> DataFrame:
-        """The dense rows, with the columns of an optional table that has one row per member."""
-        members = spread(self.ids, MEMBER)
-        if per_member is not None:
-            members = members.join(per_member.hint("merge"), MEMBER, "left")
-        weeks = F.sequence(F.lit(self.first_week), F.lit(self.last_week), F.expr("interval 7 days"))
-        return members.withColumn(WEEK, F.explode(weeks))
+    def weeks(self) -> Column:
+        return F.sequence(F.lit(self.first_week), F.lit(self.last_week), F.expr("interval 7 days"))
+
+    def members(self, per_member: DataFrame) -> DataFrame:
+        """The ids with the columns of a table that has one row per member, and whose rows may be large."""
+        return spread(self.ids, MEMBER).join(per_member.hint("merge"), MEMBER, "left")
+
+    def rows(self) -> DataFrame:
+        return spread(self.ids, MEMBER).withColumn(WEEK, F.explode(self.weeks()))
 
     def densify(self, weekly: DataFrame) -> DataFrame:
         """Spread a table that is unique on member and week over the panel, with nulls in the gaps."""
         values = F.struct(*(column for column in weekly.columns if column not in KEY))
         by_week = F.map_from_entries(F.collect_list(F.struct(WEEK, values)))
-        dense = self.rows(spread(weekly, MEMBER).groupBy(MEMBER).agg(by_week.alias("_by_week")))
+        packed = spread(weekly, MEMBER).groupBy(MEMBER).agg(by_week.alias("_by_week"))
+        dense = self.members(packed).withColumn(WEEK, F.explode(self.weeks()))
         found = dense.withColumn("_found", F.try_element_at("_by_week", F.col(WEEK)))
         return found.select(*self.ids.columns, WEEK, "_found.*")
 

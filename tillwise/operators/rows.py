@@ -33,6 +33,11 @@ def first_per_key(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName
     return top_n(df, 1, by, order, "_first").drop("_first")
 
 
+def left_join_all(df: DataFrame, tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Add the columns of several tables that are all unique on the same keys."""
+    return reduce(lambda left, right: left.join(right, list(keys), "left"), tables, df)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls for the columns a table lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -50,6 +50,8 @@ class CampaignRun:
         require_unique(self.store("audience", audience_of(self.tables)), [MEMBER])
 
     def offers(self) -> None:
+        self.tables.pin("receipts", "members")
+        self.tables.pin("lines")
         plan = OfferPlan(self.tables, audience=self.stored("audience"))
         pool = personal_pool(plan)
         if self.rest_days is not None:
@@ -66,7 +68,7 @@ class CampaignRun:
 
     def assignment(self) -> None:
         audience, pool = self.stored("audience"), self.stored("pool")
-        self.store("assigned", assignment.assign(self.tables, self.out, audience, pool, self.layouts, self.segments))
+        self.store("assigned", assignment.assign(self.tables, self.out, pool, audience, self.layouts, self.segments))
 
     def circulation(self) -> None:
         slots = self.stored("assigned")

@@ -16,7 +16,7 @@ from tillwise.delivery.measurement import campaign_outcomes
 from tillwise.features.transactions import activity
 from tillwise.functions.members import tenure
 from tillwise.functions.numbers import flag
-from tillwise.operators.rows import first_per_key, literal_table, union_labelled
+from tillwise.operators.rows import first_per_key, left_join_all, literal_table, union_labelled
 from tillwise.operators.statistics import summarize
 from tillwise.recommender import evaluation, ratings, rules
 from tillwise.recommender.calibration import Logistic
@@ -161,9 +161,10 @@ def _ruled_scores(tables: Tables) -> DataFrame:
         tables.spark,
         lambda: recommender.baseline,
         partial(Eligibility, tables, [level]),
-        lambda: materialize(recommender.statistics.indices([level], tables.as_of.month)),
+        partial(recommender.statistics.indices, [level], tables.as_of.month),
     )
-    judged = eligibility.judge(slate, level).join(at_level(indices, level, CATEGORY), CATEGORY, "left")
+    by_category = (at_level(index, level, CATEGORY) for index in indices)
+    judged = left_join_all(eligibility.judge(slate, level), by_category, [CATEGORY])
     weight = rules.score_weight()
     return judged.select(
         MEMBER, CATEGORY, "reason", weight.alias("weight"), rules.signed(F.col("score") * weight).alias("signed_score")
