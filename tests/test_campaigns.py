@@ -228,7 +228,7 @@ def test_closures_can_be_limited_to_one_per_category(unmerged):
         table(unmerged, "mbrshp_sid bigint, cpn_nbr string, eligible int", [(*pair, 1) for pair in eligible]),
         one_per_category=True,
     )
-    found = {row[:3]: row[3:] for row in tuples(allocation.result(), *SLOT, "cpn_nbr", "closure_method")}
+    found = {row[:3]: row[3:] for row in tuples(allocation.run(), *SLOT, "cpn_nbr", "closure_method")}
     assert found == allocate(assignments, offers, eligible, one_per_category=True)
     assert {method for _, method in found.values()} == {"NONE", "NATURAL", "SWAP", "HIT_MIN", "SWAP_BF", "HIT_MAX"}
     assert [offer["cpn_nbr"] for offer in allocation.report() if offer["short"]] == ["y"]

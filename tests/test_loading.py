@@ -71,7 +71,7 @@ def test_a_failed_check_is_reported_or_stops_the_load_before_it_replaces_anythin
         load(config, 5)
     assert Outputs(spark, config).read("receipts").count() == 10
     assert load(replace(config, stop_on_failure=False), 5).count() == 5
-    findings = json.loads((tmp_path / "findings" / "receipts.json").read_text())
+    findings = json.loads((tmp_path / "findings" / "receipts" / f"{AS_OF}.json").read_text())
     assert {f["check"] for f in findings if not f["passed"]} == {
         "rows_against_previous_run", "amount_against_previous_run"
     }

@@ -31,6 +31,7 @@ def pool(spark):
         (ByTrips(), "bca"),
         (ByTrips(least_trips=2), "bc"),
         (ByColumns(("score",), "cpn_type = 'article'", ascending=True), "edbc"),
+        (ByColumns(where="total_trips < 2"), "a"),
         (Popular("trips"), "fedc"),
         (ByScore(), "bcde"),
         (ByScore(label="hook"), "bc"),

@@ -1,6 +1,6 @@
 """Closure offers: coupons for people who do not buy a category, each bound by a quota."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from math import floor
 
@@ -70,7 +70,7 @@ class Pass:
     """
 
     method: str
-    quota: str
+    up_to: str
     swaps_backfill: int | None = None
 
     def suits(self, slot: Column, offer: Row) -> Column:
@@ -80,10 +80,22 @@ class Pass:
 
 
 PASSES = (
-    Pass("SWAP", "maximum", 0), Pass("HIT_MIN", "minimum"), Pass("SWAP_BF", "maximum", 1), Pass("HIT_MAX", "maximum")
+    Pass("SWAP", "maximum", swaps_backfill=0),
+    Pass("HIT_MIN", "minimum"),
+    Pass("SWAP_BF", "maximum", swaps_backfill=1),
+    Pass("HIT_MAX", "maximum"),
 )
 
 
+@dataclass
+class Quota:
+    """The slots that an offer should and may hold, and those it holds so far."""
+
+    minimum: int
+    maximum: int
+    placed: int
+
+
 class ClosureAllocation:
     """Works one campaign's closure offers into its mailed slots until their quotas are met.
 
@@ -103,18 +115,37 @@ class ClosureAllocation:
 
         mailed = self.state.count()
         natural = dict(assignments.where(self.is_natural).groupBy(OFFER).count().collect())
-        self.placed = {offer[OFFER]: natural.get(offer[OFFER], 0) for offer in self.closures}
         self.quotas = {
-            offer[OFFER]: {
-                "minimum": floor((offer.min_share or 0) * mailed), "maximum": floor((offer.max_share or 0) * mailed)
-            }
+            offer[OFFER]: Quota(
+                minimum=floor((offer.min_share or 0) * mailed),
+                maximum=floor((offer.max_share or 0) * mailed),
+                placed=natural.get(offer[OFFER], 0),
+            )
             for offer in self.closures
         }
+
+    def run(self) -> DataFrame:
+        """Make all passes, and return the assignments with each slot's `original_cpn_nbr` and `closure_method`."""
         for turn in PASSES:
             for offer in self.closures:
                 self._take_turn(turn, offer)
+        changes = self.state.select(*HOLDER, F.inline("changes"))
+        outcome = {
+            OFFER: F.coalesce("closure", OFFER),
+            "original_cpn_nbr": F.col(OFFER),
+            "closure_method": F.coalesce("closure_method", F.when(self.is_natural, "NATURAL").otherwise("NONE")),
+        }
+        return self.assignments.join(changes, [*HOLDER, "slot_nbr"], "left").withColumns(outcome).drop("closure")
+
+    def report(self) -> list[dict]:
+        """Each offer's quota, and how far it is `short` of its minimum."""
+        return [
+            {OFFER: number, **asdict(quota), "short": max(quota.minimum - quota.placed, 0)}
+            for number, quota in self.quotas.items()
+        ]
 
     def _ruled_out_by(self, offer: Row) -> Column:
+        """The closure offers that a placement cannot take once it holds this one."""
         shares = set(offer.categories) if self.one_per_category else set()
         return F.lit([other[OFFER] for other in self.closures if other is offer or shares & set(other.categories)])
 
@@ -142,8 +173,10 @@ class ClosureAllocation:
         )
 
     def _take_turn(self, turn: Pass, offer: Row) -> None:
+        """Each placement bids its highest suitable slot; the strongest claims win until the quota is reached."""
         number, is_swap = offer[OFFER], turn.swaps_backfill is not None
-        room = self.quotas[number][turn.quota] - self.placed[number]
+        quota = self.quotas[number]
+        room = getattr(quota, turn.up_to) - quota.placed
         if room <= 0 or (is_swap and offer.equivalent_cpn_nbr is None):
             return
 
@@ -167,28 +200,4 @@ class ClosureAllocation:
         }
         updates = (F.when(F.col("wins"), value).otherwise(F.col(name)).alias(name) for name, value in after.items())
         self.state = checkpoint(bids.withColumn("wins", wins).select(*HOLDER, *updates))
-        self.placed[number] += taken
-
-    def result(self) -> DataFrame:
-        """The assignments after all changes, with each slot's `original_cpn_nbr` and `closure_method`."""
-        changes = self.state.select(*HOLDER, F.inline("changes"))
-        unchanged = F.when(self.is_natural, "NATURAL").otherwise("NONE")
-        return self.assignments.join(changes, [*HOLDER, "slot_nbr"], "left").withColumns(
-            {
-                OFFER: F.coalesce("closure", OFFER),
-                "original_cpn_nbr": F.col(OFFER),
-                "closure_method": F.coalesce("closure_method", unchanged),
-            }
-        ).drop("closure")
-
-    def report(self) -> list[dict]:
-        """Each offer's quotas, how many slots it holds, and how far it is left under its minimum."""
-        return [
-            {
-                OFFER: number,
-                **quota,
-                "placed": self.placed[number],
-                "short": max(quota["minimum"] - self.placed[number], 0),
-            }
-            for number, quota in self.quotas.items()
-        ]
+        quota.placed += taken

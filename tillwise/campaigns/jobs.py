@@ -194,8 +194,8 @@ def assign_closures(
     allocation = closures.ClosureAllocation(
         out.read(f"{folder}/backup"), tables.of_last(tables.offers), _closure_eligibility(tables), one_per_category
     )
+    stored = out.table(f"{folder}/assignments", allocation.run())
     out.document(f"{folder}/quotas", allocation.report())
-    stored = out.table(f"{folder}/assignments", allocation.result())
     return stored.select("cell_id", MEMBER, "slot_nbr", OFFER, "original_cpn_nbr", "closure_method")
 
 

@@ -1,4 +1,4 @@
-"""The stages of the weekly load. Each conforms one feed, checks it and publishes the result."""
+"""The stages of the weekly load. Each conforms one feed, then checks, archives and publishes it."""
 
 from functools import partial
 

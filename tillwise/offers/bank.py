@@ -1,14 +1,47 @@
 """The offer bank that all campaigns share, with an audit trail of the rows it has replaced."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.codes import CAMPAIGN, OFFER
 from tillwise.functions.numbers import first_match
-from tillwise.operators.rows import union_all
+from tillwise.operators.rows import union_labelled
 from tillwise.sources.outputs import Outputs
 
 
+def _standing(
+    state: str, replaced_by: int | None = None, run_name: str | None = None, run_date: date | None = None
+) -> dict[str, Column]:
+    """The columns that say whether a row is in the bank, and if not, which load moved it to the log."""
+    return {
+        "state": F.lit(state),
+        "replaced_by": F.lit(replaced_by).cast("bigint"),
+        "run_name": F.lit(run_name).cast("string"),
+        "run_date": F.lit(run_date).cast("date"),
+    }
+
+
+def _merge(stored: DataFrame, incoming: DataFrame, campaign: int | None, displaced: dict[str, Column]) -> DataFrame:
+    """Decide every row's fate by looking at all stored and incoming rows of its offer number together."""
+    is_incoming, is_brought = F.col("_incoming"), F.col("_brought")
+    is_own, is_current = F.col(CAMPAIGN) == campaign, F.col("state") == "current"
+    same_number = Window.partitionBy(OFFER)
+    rows = union_labelled("_incoming", {False: stored, True: incoming}).withColumns(
+        {"_brought": F.max(is_incoming).over(same_number), "_held": F.max(is_own & is_current).over(same_number)}
+    )
+
+    is_superseded = is_own & ~is_incoming & (is_current | is_brought)
+    is_displaced = is_brought & is_current & ~is_incoming
+    is_restored = F.col("_held") & ~is_brought & (F.col("replaced_by") == campaign)
+    standing = {
+        name: first_match((is_displaced, displaced[name]), (is_restored, current), otherwise=F.col(name))
+        for name, current in _standing("current").items()
+    }
+    return rows.where(~is_superseded).withColumns(standing).drop("_incoming", "_brought", "_held")
+
+
 class OfferBank:
     """One `current` row per offer number, and every `displaced` row with the load that displaced it.
 
@@ -39,29 +72,9 @@ class OfferBank:
         Loading a campaign again replaces its earlier load. An offer it has withdrawn leaves the bank,
         unless another campaign uses the number, whose row then becomes current again.
         """
-        displacement = {
-            "replaced_by": F.lit(campaign).cast("bigint"),
-            "run_name": F.lit(run_name),
-            "run_date": F.lit(self.out.config.as_of),
-        }
         version = self._version()
-        blank_log = {name: F.when(F.lit(False), value) for name, value in displacement.items()}
-        rows = offers.withColumns({"state": F.lit("current"), **blank_log, "_incoming": F.lit(True)})
+        rows = offers.withColumns(_standing("current"))
         if version:
-            rows = union_all([self.read().withColumn("_incoming", F.lit(False)), rows])
-
-        is_own, is_current, number = F.col(CAMPAIGN) == campaign, F.col("state") == "current", Window.partitionBy(OFFER)
-        brought = F.max("_incoming").over(number)
-        marked = rows.withColumns(
-            {"_brought": brought, "_withdrawn": ~brought & F.max(is_own & is_current).over(number)}
-        )
-        kept = marked.where(F.col("_incoming") | ~(is_own & (is_current | F.col("_brought"))))
-        displaced = F.col("_brought") & is_current & ~F.col("_incoming")
-        restored = F.col("_withdrawn") & (F.col("replaced_by") == campaign)
-        updates = {"state": first_match((displaced, "displaced"), (restored, "current"), otherwise=F.col("state"))} | {
-            name: first_match((displaced, value), (restored, None), otherwise=F.col(name))
-            for name, value in displacement.items()
-        }
-        self.out.table(
-            f"{self.name}/{version + 1:08}", kept.withColumns(updates).drop("_incoming", "_brought", "_withdrawn")
-        )
+            displaced = _standing("displaced", campaign, run_name, self.out.config.as_of)
+            rows = _merge(self.read(), rows, campaign, displaced)
+        self.out.table(f"{self.name}/{version + 1:08}", rows)

@@ -78,8 +78,8 @@ class CampaignRun:
     def closures(self) -> None:
         inputs = map(self.stored, ("circulated", "offers", "closure_eligibility"))
         allocation = closures.ClosureAllocation(*inputs)
+        self.store("final_assignments", allocation.run())
         self.out.document("campaign/closure_quotas", allocation.report())
-        self.store("final_assignments", allocation.result())
 
     def mail_file(self) -> None:
         records = self.store("mail_records", mail.mail_records(self.tables, self.stored("final_assignments")))

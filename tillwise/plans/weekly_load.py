@@ -53,7 +53,7 @@ def weekly_load_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFA
     def run(name: str, load: Callable[[Tables, Outputs], DataFrame], needs: tuple[str, ...] = ()) -> None:
         for needed in needs:
             tables.use_stored(needed, out.read(needed))
-        out.archive(name, load(tables, out))
+        load(tables, out)
 
     Progress(out, "weekly_load", data_dir=data_dir).in_order(
         {name: partial(run, name, load) for name, load in BASE_STAGES.items()},

@@ -20,14 +20,21 @@ from tillwise.recommender import rules
 
 THRESHOLD = "cpn_dollar_threshold"
 
+# The `k` that cuts no list short.
+EVERY_OFFER = 2**31 - 1
+
 
 def stable_order() -> list[Column]:
     """The tie-break of every strategy: the member's trips, the offer's mean trips, and last the lot."""
     return [F.desc("trips"), F.desc_nulls_last("mean_trips"), lot().desc()]
 
 
+def _real_offers(pool: DataFrame) -> DataFrame:
+    return pool.where(F.col(OFFER) != PLACEHOLDER)
+
+
 def _best(rows: DataFrame, k: int, *order: Column) -> DataFrame:
-    return top_n(rows, k, [MEMBER], [*order, *stable_order()])
+    return top_n(_real_offers(rows), k, [MEMBER], [*order, *stable_order()])
 
 
 def _renumber(rows: DataFrame, k: int) -> DataFrame:
@@ -158,7 +165,8 @@ class Random(Strategy):
     shared: bool = False
 
     def rank(self, pool: DataFrame, k: int) -> DataFrame:
-        return top_n(pool, k, [MEMBER], [(text_hash(CAMPAIGN, OFFER) if self.shared else lot()).desc()])
+        ticket = text_hash(CAMPAIGN, OFFER) if self.shared else lot()
+        return top_n(_real_offers(pool), k, [MEMBER], [ticket.desc()])
 
 
 @dataclass(frozen=True)
@@ -220,9 +228,6 @@ class Step(Strategy):
         return picks.withColumn("source", F.lit(self.source)) if self.source else picks
 
 
-EVERY_OFFER = 2**31 - 1
-
-
 @dataclass(frozen=True)
 class Chain(Strategy):
     """Each step ranks what the one before it kept."""
