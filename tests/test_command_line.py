@@ -16,7 +16,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_runs_with_its_own_options(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda name: spark)
     arguments = ["rank_random_offers", "--data", f"{data_root}/sf0.001", "--campaign", "705", "--options", '{"k": 2}']
-    command_line.main([*arguments, "--result", str(tmp_path / "result")])
+    command_line.main([*arguments, "--as-of", "2026-02-28", "--result", str(tmp_path / "result")])
     assert set(tuples(read_table(spark, str(tmp_path / "result")), "rank")) == {(1,), (2,)}
 
 

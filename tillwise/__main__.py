@@ -1,4 +1,4 @@
-"""Command line: `python -m tillwise JOB --data DIR [...]`, or without a job to list them all."""
+"""Command line: `python -m tillwise JOB --data DIR --as-of SATURDAY [...]`, or without a job to list them all."""
 
 import argparse
 import json
@@ -41,8 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:30} {job.__doc__.splitlines()[0]}")
         return
-    if arguments.data is None:
-        parser.error("--data is required to run a job")
+    if arguments.data is None or arguments.as_of is None:
+        parser.error("--data and --as-of are required to run a job")
 
     given = {field.name: getattr(arguments, field.name) for field in fields(RunConfig)}
     try:

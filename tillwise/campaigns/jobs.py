@@ -103,7 +103,11 @@ def assign_campaign(
 
 
 def reorder_slots(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, positions: Mapping[int, int] = PRINT_POSITIONS
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    positions: Mapping[int, int] = PRINT_POSITIONS,
+    cell_messages: Mapping[int, str] | None = None,
 ) -> DataFrame:
     """Rearrange each placement's slots for print, by a fixed map and by coupon value, and append a message."""
     tables = Tables(spark, data_dir, config)
@@ -115,7 +119,7 @@ def reorder_slots(
         .withColumn("mapped_slot", print_order.mapped_slot(positions))
         .withColumn("sorted_slot", print_order.sorted_slot([F.desc_nulls_last("dollar_off"), F.asc("mapped_slot")]))
     )
-    return print_order.append_message(slots, print_order.closing_message())
+    return print_order.append_message(slots, print_order.closing_message(cell_messages or {}))
 
 
 def balanced_sample(

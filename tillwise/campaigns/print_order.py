@@ -25,9 +25,10 @@ def sorted_slot(order: Sequence[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(*PLACEMENT).orderBy(*order))
 
 
-def closing_message() -> Column:
-    """Control cells get no persuasion; others are asked to renew automatically, or thanked for doing so."""
+def closing_message(cell_messages: Mapping[int, str]) -> Column:
+    """A cell's own message, if it has one; none that persuades for a control cell; else one about renewal."""
     return first_match(
+        *((F.col("cell_id") == int(cell), message) for cell, message in cell_messages.items()),
         (F.col("ctrl_flag") == 1, "MSG_PLAIN"),
         (F.col("auto_rnwl_ind").isin(*NOT_AUTO_RENEWING), "MSG_RENEW"),
         otherwise="MSG_THANKS",

@@ -31,9 +31,9 @@ def tender_mix(tables: Tables, panel: Panel) -> DataFrame:
     return transactions.tender_mix(panel, tables.payments)
 
 
-def trend_headroom(tables: Tables, panel: Panel) -> DataFrame:
+def trend_headroom(tables: Tables, panel: Panel, **options) -> DataFrame:
     shopping = transactions.activity(tables.receipts, tables.lines)
-    return transactions.trend_headroom(panel, shopping, tables.members, tables.geography)
+    return transactions.trend_headroom(panel, shopping, tables.members, tables.geography, **options)
 
 
 def keyword_affinity(tables: Tables, panel: Panel) -> DataFrame:
@@ -61,8 +61,8 @@ def digital_engagement(tables: Tables, panel: Panel) -> DataFrame:
     return coupons.digital_engagement(panel, tables.clips, tables.emails, tables.lines_with_repeats, tables.payments)
 
 
-def total_savings(tables: Tables, panel: Panel) -> DataFrame:
-    events = coupons.savings_events(tables.lines, tables.payments, tables.awards, tables.history)
+def total_savings(tables: Tables, panel: Panel, **options) -> DataFrame:
+    events = coupons.savings_events(tables.lines, tables.payments, tables.awards, tables.history, **options)
     return panel.roll(events, total_savings=coupons.SPANS)
 
 

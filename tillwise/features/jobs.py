@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from tillwise.codes import MEMBER, WEEK
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.features import families, membership
+from tillwise.features.coupons import NO_CLAIM_CLASSES
 from tillwise.features.snapshot import StoredPanel
-from tillwise.features.transactions import activity
+from tillwise.features.transactions import STRATEGIC_BANDS, DistanceBand, activity
 from tillwise.functions.numbers import clamp, money
 from tillwise.operators.rows import union_labelled
 from tillwise.operators.statistics import approximate_cuts, bucket_number, impute_mean
@@ -71,9 +73,15 @@ def member_preferred_site(spark: SparkSession, data_dir: str, config: RunConfig
     return _build(families.preferred_site, spark, data_dir, config)
 
 
-def member_trend_headroom(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Show spend and trip trends, flag dummy accounts and size the headroom of low spenders who live nearby."""
-    return _build(families.trend_headroom, spark, data_dir, config)
+def member_trend_headroom(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, bands: Sequence[Sequence] = STRATEGIC_BANDS
+) -> DataFrame:
+    """Show spend and trip trends, flag dummy accounts and size the headroom of low spenders who live nearby.
+
+    Each of the `bands` lists the fields of a `DistanceBand`.
+    """
+    family = partial(families.trend_headroom, bands=[DistanceBand(*band) for band in bands])
+    return _build(family, spark, data_dir, config)
 
 
 def member_coupon_redemptions(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -86,9 +94,11 @@ def member_digital_engagement(spark: SparkSession, data_dir: str, config: RunCon
     return _store(families.digital_engagement, spark, data_dir, config)
 
 
-def member_total_savings(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
+def member_total_savings(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, no_claim_classes: Sequence[str] = NO_CLAIM_CLASSES
+) -> DataFrame:
     """Add up what membership saved each member: low prices, coupons, fuel rebates and awards."""
-    return _build(families.total_savings, spark, data_dir, config)
+    return _build(partial(families.total_savings, no_claim_classes=no_claim_classes), spark, data_dir, config)
 
 
 def member_coupon_channel(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:

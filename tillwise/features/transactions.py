@@ -1,7 +1,7 @@
 """What members spend, how often they come and how they pay."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +31,7 @@ TENDER_GROUPS = {
 }
 
 
-@dataclass(frozen=True)
-class DistanceBand:
+class DistanceBand(NamedTuple):
     """Yearly spend that is usual among members who live from `near` to under `far` of a store."""
 
     near: float

@@ -11,6 +11,7 @@ from tillwise.quality.gate import TableSpec, publish
 from tillwise.session import in_parallel
 from tillwise.sources import schemas
 from tillwise.sources.outputs import Outputs
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 BY_WEEK = (WEEK,)
@@ -71,7 +72,8 @@ def load_awards(tables: Tables, out: Outputs) -> DataFrame:
 
 def load_emails(tables: Tables, out: Outputs) -> DataFrame:
     emails = publish(out, EMAILS, tables.emails)
-    out.table("opened_emails", emails.where(F.col(WEEK).isNotNull()), WEEK)
+    opened = materialize(emails.where(F.col(WEEK).isNotNull()))
+    out.table("opened_emails", opened, WEEK, at_most=opened.count())
     return emails
 
 

@@ -1,6 +1,7 @@
 """Row-by-row comparison of a loaded table with a control extract."""
 
 from collections.abc import Sequence
+from functools import partial
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.types import NumericType
 
 from tillwise.functions.numbers import exact, far_apart, or_zero, total, total_if
 from tillwise.operators.rows import top_n, union_all
+from tillwise.session import in_parallel
 from tillwise.sources.scratch import materialize
 
 
@@ -27,10 +29,12 @@ class RowMatch:
         self.tolerance = tolerance
         self.columns = [column for column in control.columns if column not in keys]
         self.numeric = {field.name for field in control.schema if isinstance(field.dataType, NumericType)}
-        self.control = materialize(control)
-        self.loaded = loaded.select(
+        renamed = loaded.select(
             *keys, *(F.col(column).alias(f"loaded_{column}") for column in self.columns), F.lit(True).alias("_found")
         )
+        self.control, self.loaded = in_parallel(
+            control.sparkSession, partial(materialize, control), partial(materialize, renamed)
+        )
         self.crowded = materialize(self.control.groupBy(*keys).count().where(F.col("count") > crowd).drop("count"))
         self._pairs = materialize(self._ordinary_pairs())
 

@@ -51,11 +51,14 @@ class FactorModel:
         return cls(als, out.read(f"{name}/member_ids"), out.read(f"{name}/category_ids"))
 
     def score(self, slate: DataFrame) -> DataFrame:
-        """Add the model's `score`. Pairs whose member or category the model never saw are dropped."""
+        """Add the model's `score`. Pairs whose member or category the model never saw are dropped.
+
+        Spark's size estimates miss that a slate is unfolded, so a merge join is asked for lest it be broadcast.
+        """
         tastes = self.member_ids.join(self.als.userFactors, "id").select(MEMBER, F.col("features").alias("_taste"))
         traits = self.category_ids.join(self.als.itemFactors, "id").select(CATEGORY, F.col("features").alias("_traits"))
         product = sum(F.col("_taste")[i].cast("double") * F.col("_traits")[i] for i in range(self.als.rank))
-        paired = slate.join(tastes, MEMBER).join(materialize(traits), CATEGORY)
+        paired = slate.join(tastes.hint("merge"), MEMBER).join(materialize(traits), CATEGORY)
         return paired.select(*slate.columns, product.alias("score"))
 
 

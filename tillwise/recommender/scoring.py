@@ -98,7 +98,7 @@ class Recommender:
         return baseline_slate(self.interactions, self.tables.items)
 
     def with_probability(self, slate: DataFrame) -> DataFrame:
-        return slate.join(self.tables.members.select(MEMBER, probability().alias("probability")), MEMBER)
+        return slate.join(self.tables.members.select(MEMBER, probability().alias("probability")), MEMBER, "left")
 
 
 class Eligibility:

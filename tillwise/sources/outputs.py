@@ -8,24 +8,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.config import DEFAULTS, RunConfig
+from tillwise.operators.fanout import spread
 from tillwise.sources import files
 from tillwise.sources.delimited import CSV
 from tillwise.sources.scratch import materialize, scratch_path
 
 SCHEMA_FILE = "_schema.json"
+MODEST_ROWS = 1_000_000
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", row_id: str | None = None
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "overwrite",
+    row_id: str | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """Write Parquet and return the stored table.
+    """Write Parquet and return the stored table. Its schema is stored too, so even an empty one reads back.
 
-    Partitioned tables are rebalanced first, which gives a small partition one file and spreads a large
-    one over many tasks. `row_id` names a column of unique ids; they are dealt after the last shuffle,
-    so a retried task cannot repeat one. The schema is stored too, so that even an empty table reads back.
+    A partitioned table is rebalanced first, which gives a small partition one file and spreads a large one
+    over many tasks. If it is known to have `at_most` a modest number of rows, its cost lies in creating the
+    files, so its partitions are dealt to all cores instead.
+
+    `row_id` names a column of unique ids. They are dealt after the last shuffle, so a retried task cannot
+    repeat one.
     """
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        is_modest = at_most is not None and at_most <= MODEST_ROWS
+        df = spread(df, *partition_by) if is_modest else df.hint("rebalance", *partition_by)
     if row_id:
         df = df.select(F.monotonically_increasing_id().alias(row_id), "*")
     df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
@@ -64,9 +75,9 @@ class Outputs:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name))
 
-    def table(self, name: str, df: DataFrame, *partition_by: str, row_id: str | None = None) -> DataFrame:
-        """Replace a Parquet table and return it as stored."""
-        return write_table(df, self.path(name), partition_by, row_id=row_id)
+    def table(self, name: str, df: DataFrame, *partition_by: str, **options) -> DataFrame:
+        """Replace a Parquet table and return it as stored. The options are those of `write_table`."""
+        return write_table(df, self.path(name), partition_by, **options)
 
     def csv(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a folder of CSV files and return it as stored."""
