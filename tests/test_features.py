@@ -5,8 +5,8 @@ import pytest
 
 from tests.builders import AS_OF, ago, header, line, table, tables_of, tuples
 from tests.comparison import by_key
+from tillwise.categories import metrics
 from tillwise.categories.exclusions import inherited_exclusions
-from tillwise.categories.metrics import median_scaled_index
 from tillwise.features import families
 
 
@@ -63,7 +63,7 @@ def test_bans_pass_down_from_the_lowest_excluded_parent_unless_a_code_has_its_ow
 
 def test_an_index_can_be_scaled_by_its_median(spark):
     indices = table(spark, "level string, index double", [("AH5", value) for value in (0.01, 2.0, 9.0)])
-    assert tuples(indices.select(median_scaled_index("index", ["level"]))) == [(0.05,), (1.0,), (1.75,)]
+    assert tuples(indices.select(metrics.median_scaled_index("index", ["level"]))) == [(0.05,), (1.0,), (1.75,)]
 
 
 @pytest.mark.job("snapshot_capped_deciles")
@@ -79,3 +79,16 @@ def test_deciles_and_cap_follow_the_order_of_spend(result, expected):
         assert abs(bisect_right(spends, row["cap"]) - 0.99 * n) <= 1
         below = bisect_left(spends, row["spend_52w"])
         assert (row["spend_decile"] - 1) * n / 10 - 1 <= below <= row["spend_decile"] * n / 10 + 1
+
+
+@pytest.mark.parametrize("lines_per_task", [100, 1], ids=["by member", "one household too large"])
+def test_the_purchase_cycle_leaves_out_house_accounts_and_resellers(spark, monkeypatch, lines_per_task):
+    monkeypatch.setattr(metrics, "LINES_PER_TASK", lines_per_task)
+    visits = [(1, 30, 10), (1, 30, 10), (1, 20, None), (1, 0, 10), (2, 1, 10), (2, 0, 10), (3, 400, 500_000), (3, 0, 1)]
+    tables = tables_of(
+        spark,
+        members=[{"mbrshp_sid": n, "mbrshp_nbr": number} for n, number in ((1, "061"), (2, "088"), (3, "061"))],
+        receipt_headers=[header(n, ago(days), member) for n, (member, days, _) in enumerate(visits)],
+        receipt_lines=[line(n, ago(days), extended_prc_amt=amount) for n, (_, days, amount) in enumerate(visits)],
+    )
+    assert tuples(metrics.ProductStatistics(tables).purchase_cycle()) == [("ARTICLE", "a1", 15.0, 1.0, 1.0)]

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.categories import exclusions, metrics
-from tillwise.categories.metrics import CODE, ProductStatistics
+from tillwise.categories import exclusions
+from tillwise.categories.metrics import CODE, ProductStatistics, by_month
 from tillwise.codes import LEVELS, YEAR_WEEKS
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.functions.lines import is_in_store
@@ -25,19 +25,19 @@ MONTHS = range(1, 13)
 
 def category_metrics(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Measure buyers, trips, units, sales and penetration at all four product levels."""
-    return metrics.volumes(ProductStatistics(Tables(spark, data_dir, config)).recent)
+    return ProductStatistics(Tables(spark, data_dir, config)).volumes()
 
 
 def category_seasonality(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Index how strongly each code sells in each calendar month, beside its recent buyers in that month."""
     statistics = ProductStatistics(Tables(spark, data_dir, config))
-    buyers = metrics.monthly_buyers(statistics.recent)
+    buyers = statistics.monthly_buyers()
     return statistics.seasonality().join(buyers, [*CODE, "month"], "left").fillna(0, "buyers")
 
 
 def category_purchase_cycle(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Measure how often members come back to each code."""
-    return metrics.purchase_cycle(ProductStatistics(Tables(spark, data_dir, config)).history)
+    return ProductStatistics(Tables(spark, data_dir, config)).purchase_cycle()
 
 
 def inherit_exclusions(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -84,13 +84,13 @@ def category_profile(
         F.lit("ARTICLE").alias("level"), F.col("article_nbr").alias("code"), "ah4_cd", "ah5_cd", "brand"
     )
     parts = (
-        metrics.by_month(metrics.monthly_buyers(statistics.recent, levels), "buyers", "buyers"),
-        metrics.by_month(statistics.seasonality(levels), "scaled_seasonality", "season"),
-        metrics.purchase_cycle(statistics.history, levels),
+        by_month(statistics.monthly_buyers(levels), "buyers", "buyers"),
+        by_month(statistics.seasonality(levels), "scaled_seasonality", "season"),
+        statistics.purchase_cycle(levels),
         exclusions.inherited_exclusions(tables.items, tables.rules),
         parents,
     )
-    profile = left_join_all(metrics.volumes(statistics.recent, levels), parts, CODE).withColumns(
+    profile = left_join_all(statistics.volumes(levels), parts, CODE).withColumns(
         {"excluded": flag(F.col("rule_id").isNotNull()), "season_months": F.array_join("season_months", ",")}
     )
     stored = out.table("category_profile", profile.fillna(0, [f"buyers_{month}" for month in MONTHS]), "level")

@@ -1,10 +1,7 @@
-"""How each product group, category, article and brand sells to ordinary households.
-
-The measures take `household_lines`. Its yearly cap removes every account that is too large for one task,
-so lines are brought together by member once, before they are repeated for each product level.
-"""
+"""How each product group, category, article and brand sells to ordinary households."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,19 +20,18 @@ from tillwise.sources.tables import Tables
 CODE = ["level", "code"]
 DAYS_IN_MONTH = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 HISTORY_DAYS = 5 * 365
+LINES_PER_TASK = 100_000
 
 # How season and purchase cycle are blended wherever they weight a score.
 SEASON_WEIGHT = 0.8
 CYCLE_WEIGHT = 0.2
 
 
-def household_lines(purchases: DataFrame, members: DataFrame, yearly_cap: int = RESELLER_YEARLY_SPEND) -> DataFrame:
-    """Trip lines without house accounts, unknown cards, or anyone who ever reached the cap in a calendar year."""
-    trip_lines = purchases.where(F.col("qty_in_units") > 0)
-    yearly = trip_lines.groupBy(MEMBER, F.year(DAY)).agg(F.sum("amount").alias("spend"))
-    resellers = yearly.where(F.col("spend") >= yearly_cap)
-    households = members.where(~is_house_account()).join(resellers, MEMBER, "left_anti")
-    return trip_lines.join(households, MEMBER, "left_semi")
+def households(trip_lines: DataFrame, members: DataFrame, yearly_cap: int = RESELLER_YEARLY_SPEND) -> DataFrame:
+    """Members who are no house account and never reached the cap in a calendar year, with their number of `lines`."""
+    yearly = trip_lines.groupBy(MEMBER, F.year(DAY)).agg(total("amount").alias("spend"), F.count("*").alias("lines"))
+    shoppers = yearly.groupBy(MEMBER).agg(F.max("spend").alias("best_year"), F.sum("lines").alias("lines"))
+    return shoppers.where(F.col("best_year") < yearly_cap).join(members.where(~is_house_account()), MEMBER, "left_semi")
 
 
 def _per_code(lines: DataFrame, levels: Iterable[str], *columns: str) -> DataFrame:
@@ -53,10 +49,10 @@ def median_scaled_index(index: str, by: Sequence[str], low: float = 0.05, high:
     return clamp(ratio(index, F.median(index).over(Window.partitionBy(*by))), low, high)
 
 
-def volumes(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
+def volumes(lines: DataFrame, all_buyers: Column, levels: Iterable[str] = LEVELS) -> DataFrame:
     """Buyers, trips (a member's days), units, sales, their ratios and the share of all buyers, per code."""
     sums = ("qty_in_units", "amount", "normal_prc_amt", "sales_qty")
-    per_buyer = _per_code(spread(lines, MEMBER), levels, MEMBER, DAY, *sums).groupBy(*CODE, MEMBER).agg(
+    per_buyer = _per_code(lines, levels, MEMBER, DAY, *sums).groupBy(*CODE, MEMBER).agg(
         F.count_distinct(DAY).alias("trips"), *(F.sum(column).alias(column) for column in sums)
     )
     totals = per_buyer.groupBy(*CODE).agg(
@@ -71,13 +67,13 @@ def volumes(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
             "units_per_trip": ratio("units", "trips"),
             "units_per_buyer": ratio("units", "buyers"),
             "trips_per_buyer": ratio("trips", "buyers"),
-            "penetration": ratio("buyers", lines.agg(F.count_distinct(MEMBER)).scalar()),
+            "penetration": ratio("buyers", all_buyers),
         }
     )
 
 
 def monthly_buyers(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
-    coded = _per_code(spread(lines, MEMBER).withColumn("month", F.month(DAY)), levels, MEMBER, "month")
+    coded = _per_code(lines.withColumn("month", F.month(DAY)), levels, MEMBER, "month")
     return coded.groupBy(*CODE, "month").agg(F.count_distinct(MEMBER).alias("buyers"))
 
 
@@ -115,7 +111,7 @@ def purchase_cycle(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFram
         return per_buyer.groupBy(*keys).agg(ratio(F.sum("days"), F.sum("gaps")).alias("cycle_days"))
 
     usual = mean_gaps(lines).withColumn("level", F.explode(F.lit(list(levels))))
-    cycles = mean_gaps(_per_code(spread(lines, MEMBER), levels, MEMBER, DAY), *CODE).dropna(subset="cycle_days")
+    cycles = mean_gaps(_per_code(lines, levels, MEMBER, DAY), *CODE).dropna(subset="cycle_days")
     usual_gap = F.max(F.when(F.col("code").isNull(), F.col("cycle_days"))).over(Window.partitionBy("level"))
     indexed = union_all([cycles, usual]).withColumn("cycle_index", usual_gap / F.col("cycle_days")).where(has_code())
     return indexed.withColumn("scaled_cycle", scaled_index("cycle_index", ["level"]))
@@ -135,21 +131,51 @@ class ProductStatistics:
         self.tables = tables
 
     @shared_property
-    def lines(self) -> DataFrame:
-        columns = (MEMBER, DAY, WEEK, *LEVELS.values(), "qty_in_units", "amount", "normal_prc_amt", "sales_qty")
-        return materialize(household_lines(self.tables.purchases, self.tables.members).select(*columns))
+    def _population(self) -> tuple[DataFrame, int]:
+        """The households' trip lines, and how many of them the busiest household has."""
+        trip_lines = self.tables.purchases.where(F.col("qty_in_units") > 0).select(
+            MEMBER, DAY, WEEK, *LEVELS.values(), "qty_in_units", "amount", "normal_prc_amt", "sales_qty"
+        )
+        chosen = materialize(households(trip_lines, self.tables.members))
+        lines, busiest = in_parallel(
+            self.tables.spark,
+            lambda: materialize(trip_lines.join(chosen, MEMBER, "left_semi")),
+            lambda: chosen.agg(F.max("lines")).first()[0],
+        )
+        return lines, busiest or 0
+
+    def _since(self, first_week: date) -> DataFrame:
+        lines, _ = self._population
+        return lines.where(in_weeks(first_week, self.tables.as_of))
 
     @property
     def recent(self) -> DataFrame:
-        return self.lines.where(in_weeks(self.tables.config.first_week, self.tables.as_of))
+        return self._since(self.tables.config.first_week)
 
     @property
     def history(self) -> DataFrame:
-        return self.lines.where(in_weeks(self.tables.config.days_ago(HISTORY_DAYS), self.tables.as_of))
+        return self._since(self.tables.config.days_ago(HISTORY_DAYS))
+
+    def _by_member(self, lines: DataFrame) -> DataFrame:
+        """Shuffle lines once, before they are repeated per level, unless a household is too large for one task.
+
+        Otherwise each aggregate shuffles on its own, finer keys.
+        """
+        _, busiest = self._population
+        return spread(lines, MEMBER) if busiest <= LINES_PER_TASK else lines
+
+    def volumes(self, levels: Iterable[str] = LEVELS) -> DataFrame:
+        return volumes(self._by_member(self.recent), self.recent.agg(F.count_distinct(MEMBER)).scalar(), levels)
+
+    def monthly_buyers(self, levels: Iterable[str] = LEVELS) -> DataFrame:
+        return monthly_buyers(self._by_member(self.recent), levels)
 
     def seasonality(self, levels: Iterable[str] = LEVELS) -> DataFrame:
         return seasonality(materialize_lookup(monthly_units(self.history)), levels)
 
+    def purchase_cycle(self, levels: Iterable[str] = LEVELS) -> DataFrame:
+        return purchase_cycle(self._by_member(self.history), levels)
+
     def indices(self, levels: Iterable[str], month: int | None) -> list[DataFrame]:
         """Two lookups by level and code: the `scaled_seasonality` of one month, and the `scaled_cycle`."""
 
@@ -158,6 +184,6 @@ class ProductStatistics:
             return materialize_lookup(in_month.select(*CODE, "scaled_seasonality"))
 
         def cycle() -> DataFrame:
-            return materialize_lookup(purchase_cycle(self.history, levels).select(*CODE, "scaled_cycle"))
+            return materialize_lookup(self.purchase_cycle(levels).select(*CODE, "scaled_cycle"))
 
         return in_parallel(self.tables.spark, season, cycle)

@@ -33,6 +33,6 @@ class Definitions:
         return list(TopologicalSorter(graph).static_order())
 
     def statement(self, name: str) -> str:
-        """One self-contained query over the raw tables."""
+        """One self-contained query over the raw tables, with DuckDB's 128-bit sums narrowed as Spark's are."""
         relations = ",\n".join(f"{part} AS MATERIALIZED (\n{self.texts[part]})" for part in self.in_order(name))
-        return f"WITH {relations}\nSELECT * FROM {name}"
+        return f"WITH {relations}\nSELECT replace_type(COLUMNS(*), NULL::HUGEINT, NULL::BIGINT) FROM {name}"

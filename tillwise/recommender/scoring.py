@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.categories.exclusions import at_level, inherited_exclusions
-from tillwise.categories.metrics import ProductStatistics, purchase_cycle
+from tillwise.categories.metrics import ProductStatistics
 from tillwise.codes import CATEGORY, LEVELS, MEMBER, WEEK
 from tillwise.features.families import keyword_affinity
 from tillwise.functions.members import probability
@@ -62,7 +62,7 @@ class Recommender:
         matrix, cycles = in_parallel(
             self.tables.spark,
             lambda: self.interactions.matrix,
-            lambda: materialize(purchase_cycle(self.statistics.history, [self.level]).select("code", "cycle_days")),
+            lambda: materialize(self.statistics.purchase_cycle([self.level]).select("code", "cycle_days")),
         )
         days = (self.spec.end - self.spec.start).days + 1
         values = ratings.per_cycle(matrix, cycles.withColumnRenamed("code", CATEGORY), days)

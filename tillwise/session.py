@@ -23,6 +23,8 @@ SETTINGS = {
 
 # On one machine, jobs are short and many, so their fixed costs are what is worth cutting.
 LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "3000",
@@ -41,7 +43,9 @@ def build_session(name: str = "tillwise", settings: dict[str, str] | None = None
 def local_session(cores: int, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, for tests and development."""
     sizing = {
-        "spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
     }
     return build_session(settings=LOCAL_SETTINGS | sizing | (settings or {}))
 

@@ -1,4 +1,4 @@
-"""Delimited text that survives a round trip unchanged, and the feeds that arrive in it."""
+"""Delimited text that reads back exactly as it was written, and the feeds that arrive in it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
