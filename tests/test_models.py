@@ -99,6 +99,17 @@ def test_the_factor_model_beats_popularity_on_later_purchases(spark, data_root,
     assert auc(new.score, new.future_trips > 0) >= auc(new.category_cd.map(buyers), new.future_trips > 0)
     assert json.loads((tmp_path / "recommender/AH5/model/evaluation.json").read_text())["pairs"] == len(scores)
 
+    curve = recommender_jobs.cf_hit_rate_curve(spark, f"{data_root}/sf0.01", RunConfig(scores_dir=str(tmp_path)))
+    pairs, highest = curve.agg(F.sum("pairs"), F.max("midpoint")).first()
+    assert (pairs, highest) == (len(new), pytest.approx(new.score.max(), abs=0.01))
+
+
+def test_the_tuning_grid_may_vary_the_ratings(spark, data_root, tmp_path):
+    config, kinds = RunConfig(output_dir=str(tmp_path)), ["binary", "normalised"]
+    recommender_jobs.cf_tune_model(spark, f"{data_root}/sf0.001", config, {"ratings": kinds, "iterations": [2]})
+    logged = Outputs(spark, config).read_document(f"recommender/AH5/tuning/{AS_OF}")
+    assert [trial["ratings"] for trial in logged if trial["rmse"] > 0] == kinds
+
 
 @pytest.mark.job("cf_tune_model")
 def test_tuning_judges_every_setting_on_the_whole_slate(result, expected):

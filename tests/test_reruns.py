@@ -6,7 +6,6 @@ from datetime import date
 import pytest
 
 from tests.builders import tuples
-from tillwise.audits.jobs import audit_campaign
 from tillwise.campaigns.jobs import assign_closures, select_circulation
 from tillwise.config import RunConfig
 from tillwise.delivery.jobs import measurement_assignments
@@ -62,12 +61,3 @@ def test_a_named_cell_is_circulated_even_without_a_budget(spark, small, out):
     assert not any(row.tier.startswith("decile") for row in chosen)
     flagged = out.read("circulation/assignments").select("mbrshp_sid", "mail_flag").distinct()
     assert tuples(flagged) == sorted((row.mbrshp_sid, row.mail_flag) for row in chosen)
-
-
-def test_the_audit_counts_take_further_keys_and_aggregates(spark, small, out):
-    base = audit_campaign(spark, small, out.config, ["is_example"], {"scored": "count(score)"})
-    counts = spark.read.csv(out.path("audit/counts"), header=True).where("is_example = 1")
-    examples = base.where("is_example = 1")
-    assert tuples(counts.selectExpr("sum(rows)", "sum(scored)")) == tuples(
-        examples.selectExpr("count(*)", "count(score)")
-    )

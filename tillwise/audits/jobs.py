@@ -49,7 +49,7 @@ def audit_campaign(
         spark,
         lambda: materialize(tables.of_last(tables.assignments)),
         lambda: materialize(article_coverage(offers, tables.current_items)),
-        lambda: Recommender(tables, trips_only=True).baseline,
+        lambda: Recommender(tables, trips_only=True).scores,
         lambda: base.capped_behaviour(tables, trips=[52], store_spend=[52]),
     )
     stored = out.table("audit/base", base.audit_base(slots, offers, base.offer_scores(slate, coverage), behaviour))
@@ -84,9 +84,8 @@ def audit_decile_report(spark: SparkSession, data_dir: str, config: RunConfig =
     tables = Tables(spark, data_dir, config)
     placements = balance.placement_sizes(tables.of_last(tables.assignments)).join(tables.members, MEMBER, "left")
     banded = placements.withColumn("band", F.when(is_new(config.as_of), 0).otherwise(decile()))
-    return balance.decile_report(
-        base.with_behaviour(banded, base.capped_behaviour(tables, trips=[52], store_spend=[52]))
-    )
+    behaviour = base.capped_behaviour(tables, trips=[52], store_spend=[52])
+    return balance.decile_report(base.with_behaviour(banded, behaviour))
 
 
 def audit_audience_funnel(
@@ -195,15 +194,12 @@ def audit_assignment_integrity(spark: SparkSession, data_dir: str, config: RunCo
 def audit_sensitive_backfill(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Store the fallback offers on baby, children's, pet or women's goods that went to members who buy none."""
     tables = Tables(spark, data_dir, config)
+    offers, slots = tables.of_last(tables.offers), tables.of_last(tables.raw("offer_assignments"))
     articles, flags, interactions = in_parallel(
         spark,
-        lambda: materialize(
-            integrity.sensitive_articles(tables.of_last(tables.offers), tables.current_items, tables.rules)
-        ),
+        lambda: materialize(integrity.sensitive_articles(offers, tables.current_items, tables.rules)),
         lambda: materialize(families.keyword_affinity(tables, tables.today(tables.panel.bare().ids))),
         lambda: Recommender(tables, trips_only=True).interactions,
     )
-    findings = integrity.sensitive_backfill(
-        tables.of_last(tables.raw("offer_assignments")), articles, flags, interactions
-    )
+    findings = integrity.sensitive_backfill(slots, articles, flags, interactions)
     return Outputs(spark, config).table("audit/sensitive_backfill", findings)

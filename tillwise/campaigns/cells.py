@@ -37,15 +37,21 @@ def place_members(members: DataFrame, cells: list[Row], segments: Mapping[str, S
     study_cells = [cell for cell in cells if cell.longitudinal_id is not None]
     returns = [(admits(cell) & condition({"studies": [cell.longitudinal_id]}), cell.cell_id) for cell in study_cells]
     own_arm = first_match(*returns).cast("bigint")
-    members = members.withColumns({"cell_id": own_arm, "is_returning": flag(own_arm.isNotNull())})
+    members = members.select(
+        MEMBER,
+        "stratum",
+        "sampling_value",
+        own_arm.alias("cell_id"),
+        flag(own_arm.isNotNull()).alias("is_returning"),
+        F.array(*map(admits, cells)).alias("admitted"),
+    )
 
     placed, unplaced = [], F.col("cell_id").isNull()
-    for cell in cells:
+    for index, cell in enumerate(cells):
         placed.append(members.where(~unplaced))
-        members = members.where(unplaced).withColumn("_admitted", admits(cell))
-        taken = F.col("_admitted")
+        members, taken = members.where(unplaced), F.col("admitted")[index]
         if cell.cell_size is not None and (available := members.where(taken).count()):
-            members = deal(members, available, turn=F.desc("_admitted"))
+            members = deal(members, available, turn=taken.desc())
             taken &= in_groups(groups_for(cell.cell_size, available), seed, f"cell {cell.cell_id}")
         members = members.withColumn("cell_id", F.when(taken, cell.cell_id).cast("bigint"))
     placed.append(members.where(~unplaced))

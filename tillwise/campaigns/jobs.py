@@ -10,11 +10,11 @@ from tillwise.campaigns import assignment, balance, cells, circulation, closures
 from tillwise.campaigns.audience import audience_of, mailing_list
 from tillwise.campaigns.layouts import STANDARD_LAYOUTS, Layouts, as_layouts, fill_layouts
 from tillwise.campaigns.segments import CELL_SEGMENTS, Segment
-from tillwise.codes import CAMPAIGN, MEMBER, OFFER, RESTRICTED_CLASS, YEAR_WEEKS
+from tillwise.campaigns.spend_tiers import spend_tier_offers
+from tillwise.codes import CAMPAIGN, MEMBER, OFFER
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.features.transactions import activity
-from tillwise.functions.lines import is_merchandise, is_sold
-from tillwise.functions.numbers import first_match, flag, or_zero, ratio
+from tillwise.functions.numbers import flag, or_zero
 from tillwise.functions.text import sheet_amount
 from tillwise.offers.planning import OfferPlan
 from tillwise.operators.sampling import random_arm, sample_exactly
@@ -35,10 +35,6 @@ TARGET: Segment = {
 
 PRINT_POSITIONS = {1: 3, 2: 1, 3: 2}
 
-# The email offer for a usual four-week spend under each figure, and the offer above them all.
-EMAIL_OFFERS = {75: "5_off_50", 125: "10_off_100", 175: "15_off_150", 225: "20_off_200"}
-TOP_EMAIL_OFFER = "25_off_250"
-
 
 def build_audience(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, extra_lists: Sequence[str] = ()
@@ -206,16 +202,8 @@ def assign_closures(
 def spend_tier_email_test(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, weeks: int = 4, test_share: float = 0.8
 ) -> DataFrame:
-    """Pick an email basket offer from each member's usual spend over some weeks, and split test from control.
-
-    A first-year member's spend is scaled up to a whole year first.
-    """
+    """Pick an email basket offer from each member's usual spend over some weeks, and split test from control."""
     tables = Tables(spark, data_dir, config)
-    goods = tables.lines.where(is_merchandise() & is_sold() & (F.col("mc_cd") != RESTRICTED_CLASS))
-    yearly = tables.today(audience_of(tables)).roll(goods, amount=[YEAR_WEEKS])
-    days_seen = F.when(F.col("tenure") >= 1, F.least("tenure", F.lit(365)))
-    spend = or_zero(ratio(F.col("amount_52w") * (weeks * 365), days_seen * YEAR_WEEKS))
-    offer = first_match(*((spend < under, name) for under, name in EMAIL_OFFERS.items()), otherwise=TOP_EMAIL_OFFER)
+    offers = spend_tier_offers(tables.today(audience_of(tables)), tables.lines, weeks)
     arm = random_arm({"Test": test_share, "Control": 1 - test_share}, [MEMBER], config.seed)
-    test = yearly.select(MEMBER, spend.alias("period_spend"), offer.alias("offer"), arm.alias("arm"))
-    return Outputs(spark, config).csv("spend_tier_email_test", test)
+    return Outputs(spark, config).csv("spend_tier_email_test", offers.withColumn("arm", arm))

@@ -1,4 +1,7 @@
-"""Recommender jobs. Those that judge or filter scores run on the exact baseline slate."""
+"""Recommender jobs.
+
+Those that judge or filter scores take them from the exact baseline, or from the model under `config.scores_dir`.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.categories.exclusions import at_level
 from tillwise.categories.metrics import ProductStatistics
-from tillwise.codes import CAMPAIGN, CATEGORY, MEMBER
+from tillwise.codes import CAMPAIGN, CATEGORY, DAY, MEMBER
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.delivery.measurement import campaign_outcomes
 from tillwise.features.transactions import activity
@@ -33,8 +36,8 @@ PREDICTION = (CATEGORY, "eligible", "label", "score", "rank")
 TUNING_GRID = {"rank": (10, 15), "alpha": (1, 5), "regularisation": (5,), "ratings": ("trips",)}
 
 
-def _baseline(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
-    return Recommender(Tables(spark, data_dir, config), trips_only=True).baseline
+def _scores(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
+    return Recommender(Tables(spark, data_dir, config), trips_only=True).scores
 
 
 def cf_interaction_matrix(
@@ -90,9 +93,10 @@ def cf_tune_model(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, grid: Mapping[str, Sequence] = TUNING_GRID
 ) -> DataFrame:
     """Fit a model for every combination of `FactorSettings` in the grid, and judge each on the later period."""
-    recommender = Recommender(Tables(spark, data_dir, config), trips_only=True)
     trials = [FactorSettings(**dict(zip(grid, values))) for values in product(*grid.values())]
-    training = {kind: TrainingSet(recommender.ratings(kind)) for kind in {trial.ratings for trial in trials}}
+    kinds = {trial.ratings for trial in trials}
+    recommender = Recommender(Tables(spark, data_dir, config), trips_only="normalised" not in kinds)
+    training = {kind: TrainingSet(recommender.ratings(kind)) for kind in kinds}
     slate = recommender.interactions.slate().select(*SLATE)
 
     def judge(trial: FactorSettings) -> dict:
@@ -103,7 +107,7 @@ def cf_tune_model(
         )
         return vars(trial) | errors.first().asDict()
 
-    results = in_parallel(spark, *(partial(judge, trial) for trial in trials))
+    results = in_parallel(spark, *(partial(judge, trial) for trial in trials), at_once=4)
     Outputs(spark, config).document(f"recommender/{recommender.level}/tuning/{config.as_of}", results)
     best = min(results, key=lambda result: (result["rmse"], result["rank"], result["alpha"]))
     alpha = "int" if all(isinstance(trial.alpha, int) for trial in trials) else "double"
@@ -151,7 +155,7 @@ def cf_recommend(
 
 def cf_baseline_slate(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Score every member and category with the exact cross-sell baseline."""
-    return _baseline(spark, data_dir, config).select(*SLATE, "score")
+    return Recommender(Tables(spark, data_dir, config), trips_only=True).baseline.select(*SLATE, "score")
 
 
 def _ruled_scores(tables: Tables) -> DataFrame:
@@ -159,7 +163,7 @@ def _ruled_scores(tables: Tables) -> DataFrame:
     level = recommender.level
     slate, eligibility, indices = in_parallel(
         tables.spark,
-        lambda: recommender.baseline,
+        lambda: recommender.scores,
         partial(Eligibility, tables, [level]),
         partial(recommender.statistics.indices, [level], tables.as_of.month),
     )
@@ -197,7 +201,7 @@ def cf_unscored_members(spark: SparkSession, data_dir: str, config: RunConfig =
 def cf_hook_stretch(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Label each category as a member's hook or stretch, storing a label per lambda, and boost scores by history."""
     recommender = Recommender(Tables(spark, data_dir, config), trips_only=True)
-    labels = recommender.with_probability(recommender.baseline).select(
+    labels = recommender.with_probability(recommender.scores).select(
         MEMBER,
         CATEGORY,
         rules.label(relative_trips="buyer_relative_trips").alias("buyer_label"),
@@ -211,7 +215,7 @@ def cf_hook_stretch(spark: SparkSession, data_dir: str, config: RunConfig = DEFA
 
 def near_best_category(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Give each member one widely recommended category, drawn from those that score close to their best."""
-    shortlists = rules.recommend(_baseline(spark, data_dir, config), 10).select(MEMBER, CATEGORY, "score")
+    shortlists = rules.recommend(_scores(spark, data_dir, config), 10).select(MEMBER, CATEGORY, "score")
     return rules.near_best(materialize(shortlists), config.seed)
 
 
@@ -219,14 +223,14 @@ def cf_hit_rate_curve(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, at_score: float | None = None
 ) -> DataFrame:
     """Show how often members go on to buy a new category at each level of score, or just near `at_score`."""
-    curve = evaluation.hit_rate_curve(_baseline(spark, data_dir, config))
+    curve = evaluation.hit_rate_curve(_scores(spark, data_dir, config))
     return curve if at_score is None else evaluation.hit_rate_at(curve, at_score)
 
 
 def cf_calibrate_scores(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Fit a logistic curve to the hit rates, store it and the calibrated slate, and return the fit."""
     out = Outputs(spark, config)
-    slate = materialize(_baseline(spark, data_dir, config).select(*SLATE, "score"))
+    slate = materialize(_scores(spark, data_dir, config).select(*SLATE, "score"))
     curve = materialize(evaluation.hit_rate_curve(slate))
     fit = Logistic.fit(curve, "midpoint", "hit_rate")
     out.document("recommender/calibration", vars(fit))
@@ -237,12 +241,12 @@ def cf_calibrate_scores(spark: SparkSession, data_dir: str, config: RunConfig =
 
 def cf_recommendation_overlap(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Measure how personal the recommendations are, by their overlap with three simple lists."""
-    return evaluation.recommendation_overlap(_baseline(spark, data_dir, config))
+    return evaluation.recommendation_overlap(_scores(spark, data_dir, config))
 
 
 def cf_ranking_metrics(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Judge scores against later purchases with error, precision and rank metrics."""
-    return evaluation.ranking_metrics(_baseline(spark, data_dir, config))
+    return evaluation.ranking_metrics(_scores(spark, data_dir, config))
 
 
 def cf_backtest_lift(
@@ -256,9 +260,9 @@ def cf_backtest_lift(
     recommender = Recommender(tables, trips_only=True)
     after_learning = recommender.spec.end + timedelta(days=1)
     campaigns = tables.campaigns.where(F.col("inhome_date").between(after_learning, config.days_ago(days - 1)))
-    shopping = activity(tables.receipts, tables.lines).where(F.col("purch_dt") >= after_learning)
+    shopping = activity(tables.receipts, tables.lines).where(F.col(DAY) >= after_learning)
     groups = tables.items.where(F.col("mch3_desc") == department).select(F.col("ah4_cd").alias("parent")).distinct()
-    picks = first_per_key(recommender.baseline, [MEMBER], rules.best_first())
+    picks = first_per_key(recommender.scores, [MEMBER], rules.best_first())
     focus = picks.join(groups.withColumn("focus", F.lit(1)), "parent", "left").select(MEMBER, "focus").fillna(0)
     placements = tables.placements.join(campaigns, CAMPAIGN, "left_semi")
     outcomes = campaign_outcomes(shopping, campaigns, "store_spend", days)
@@ -268,5 +272,5 @@ def cf_backtest_lift(
 def cf_top_pick_report(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """List the commonest first picks for each hook and stretch setting, stored beside earlier runs' lists."""
     recommender = Recommender(Tables(spark, data_dir, config), trips_only=True)
-    report = evaluation.top_picks(recommender.with_probability(recommender.baseline))
+    report = evaluation.top_picks(recommender.with_probability(recommender.scores))
     return Outputs(spark, config).table(f"recommender/top_picks/as_of={config.as_of}", report)

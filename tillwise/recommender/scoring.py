@@ -1,6 +1,6 @@
 """The recommender at one product level, wired to a run's tables."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tillwise.functions.members import probability
 from tillwise.loading import sites
 from tillwise.loading.conform import purchases
 from tillwise.recommender import ratings, rules
-from tillwise.recommender.baseline import baseline_slate
+from tillwise.recommender.baseline import baseline_slate, category_parents
 from tillwise.recommender.matrix import MAX_CATEGORIES, Interactions, MatrixSpec, purchase_pairs
 from tillwise.recommender.model import FactorModel, FactorSettings, TrainingSet
 from tillwise.session import in_parallel, shared_property
@@ -97,6 +97,16 @@ class Recommender:
     def baseline(self) -> DataFrame:
         return baseline_slate(self.interactions, self.tables.items)
 
+    @shared_property
+    def scores(self) -> DataFrame:
+        """The slate as scored by the model saved under `config.scores_dir`, or else by the baseline."""
+        config = self.tables.config
+        if not config.scores_dir:
+            return self.baseline
+        saved = Outputs(self.tables.spark, replace(config, output_dir=config.scores_dir))
+        slate = self.interactions.slate(category_parents(self.tables.items))
+        return FactorModel.load(saved, self.model_name).score(slate)
+
     def with_probability(self, slate: DataFrame) -> DataFrame:
         return slate.join(self.tables.members.select(MEMBER, probability().alias("probability")), MEMBER, "left")
 

@@ -50,9 +50,9 @@ def local_session(cores: int, memory: str = "8g", settings: dict[str, str] | Non
     return build_session(settings=LOCAL_SETTINGS | sizing | (settings or {}))
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 16) -> list[Any]:
     """Submit independent Spark actions together, so that small ones fill the gaps left by large ones."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
