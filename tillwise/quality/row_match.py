@@ -1,14 +1,15 @@
 """Row-by-row comparison of a loaded table with a control extract."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import partial
-from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillwise.functions.numbers import exact, far_apart, or_zero, total, total_if
+from tillwise.functions.numbers import exact, far_apart, total, total_if
+from tillwise.operators.ordering import running_total
 from tillwise.operators.rows import top_n, union_all
 from tillwise.session import in_parallel
 from tillwise.sources.scratch import materialize
@@ -47,7 +48,8 @@ class RowMatch:
 
     def _ordinary_pairs(self) -> DataFrame:
         """The pairs that differ, and a single counted row for all that agree."""
-        pairs = self.control.join(self.crowded, self.keys, "left_anti").join(self.loaded, self.keys, "left")
+        control, loaded = (side.join(self.crowded, self.keys, "left_anti") for side in (self.control, self.loaded))
+        pairs = control.join(loaded, self.keys, "left")
         failing = F.array_compact(F.array(*(F.when(self._differs(column), column) for column in self.columns)))
         judged = pairs.withColumns({"_failing": failing, "_missing": F.col("_found").isNull()})
         row = F.when(F.size("_failing") > 0, F.struct(*pairs.drop("_found").columns))
@@ -61,38 +63,51 @@ class RowMatch:
             total_if(F.array_contains("_failing", F.col("column_name")), "count").alias("mismatches"),
         )
 
-    def _bands(self, column: str, value: Column, neighbours: Sequence[int]) -> Column:
-        """Join keys that all agreeing values share: numbers in tolerance lie in adjacent logarithmic bands."""
-        if column not in self.numeric or self.tolerance == 0:
-            return F.array(F.struct(value.alias("band")))
-        width = 1.001 * log((2 + self.tolerance) / (2 - self.tolerance))
-        band = or_zero(F.floor(F.log(F.abs(value)) / width))
-        return F.array(*(F.struct(F.signum(value).alias("sign"), (band + n).alias("band")) for n in neighbours))
+    def _crowded_rows(self) -> DataFrame:
+        """Both sides of the crowded keys, marked `_control` or `_loaded`. A key without partners gets one of nulls."""
+        partners = self.loaded.join(self.crowded, self.keys, "left_semi")
+        absent = self.crowded.join(partners.select(*self.keys).distinct(), self.keys, "left_anti")
+        loaded = union_all([partners, absent]).withColumnsRenamed({f"loaded_{name}": name for name in self.columns})
+        control = self.control.join(self.crowded, self.keys, "left_semi")
+        return union_all([control.withColumn("_control", F.lit(1)), loaded.withColumn("_loaded", F.lit(1))])
+
+    def _close_pairs(self, frequencies: DataFrame) -> DataFrame:
+        """How many pairs of numbers agree. Those near a control value form a range, counted by a running total.
+
+        With tolerance t, b is near a if it lies between a(2 - t)/(2 + t) and a(2 + t)/(2 - t). All three are
+        multiplied by (2 + t)(2 - t), which keeps the comparison exact.
+        """
+        tolerance = Decimal(str(self.tolerance))
+        value, under, over = F.col("_value"), 2 - tolerance, 2 + tolerance
+        ends = (value * exact(under * under), value * exact(over * over))
+        positions = F.array(F.least(*ends), value * exact(under * over), F.greatest(*ends))
+        marks = F.explode(F.map_from_arrays(F.lit([-1, 0, 1]), positions)).alias("_end", "_position")
+        line = frequencies.dropna(subset="_value").select("*", marks)
+        weight = F.when(F.col("_end") == 0, F.col("_loaded")).otherwise(0)
+        counted = running_total(line, [*self.keys, "_position", "_end"], weight)
+        return counted.agg(total(F.col("_end") * F.col("_control") * F.col("running")).alias("_agreeing"))
 
     def _crowded_counts(self) -> list[DataFrame]:
         """For each column, all pairs of the crowded keys as mismatches, less the pairs that agree."""
-        control = self.control.join(self.crowded, self.keys, "left_semi")
-        partners = self.loaded.join(self.crowded, self.keys, "left_semi")
-        loaded = materialize(self.crowded.join(partners, self.keys, "left_anti").unionByName(partners, True))
-        sizes = control.groupBy(*self.keys).count().join(
-            loaded.groupBy(*self.keys).agg(F.count("*").alias("_partners"), F.max("_found").alias("_found")), self.keys
+        rows = materialize(self._crowded_rows())
+        sides = (total("_control").alias("_control"), total("_loaded").alias("_loaded"))
+        pairs = total(F.col("_control") * F.col("_loaded"))
+        sizes = rows.groupBy(*self.keys).agg(*sides, F.max("_found").alias("_found")).agg(
+            pairs.alias("pairs"),
+            pairs.alias("mismatches"),
+            total_if(F.col("_found").isNull(), "_control").alias("missing_rows"),
         )
-        product = F.col("count") * F.col("_partners")
-        all_pairs = sizes.agg(
-            total(product).alias("pairs"), total_if(F.col("_found").isNull(), "count").alias("missing_rows")
-        ).select("*", F.col("pairs").alias("mismatches"), F.explode(F.lit(self.columns)).alias("column_name"))
 
         def agreeing(column: str) -> DataFrame:
-            other = f"loaded_{column}"
-            expected = control.groupBy(*self.keys, column).count()
-            found = loaded.groupBy(*self.keys, other).agg(F.count("*").alias("_partners"))
-            close = expected.withColumn("_band", F.explode(self._bands(column, F.col(column), (-1, 0, 1)))).join(
-                found.withColumn("_band", F.explode(self._bands(column, F.col(other), (0,)))), [*self.keys, "_band"]
-            )
-            agreed = close.where(~self._differs(column))
-            return agreed.agg(F.lit(column).alias("column_name"), (-total(product)).alias("mismatches"))
-
-        return [all_pairs, *map(agreeing, self.columns)]
+            frequencies = rows.groupBy(*self.keys, F.col(column).alias("_value")).agg(*sides)
+            if column in self.numeric:
+                both_null = frequencies.where(F.col("_value").isNull()).agg(pairs.alias("_agreeing"))
+                counts = both_null.unionByName(self._close_pairs(frequencies))
+            else:
+                counts = frequencies.agg(pairs.alias("_agreeing"))
+            return counts.select(F.lit(column).alias("column_name"), (-F.col("_agreeing")).alias("mismatches"))
+
+        return [sizes.withColumn("column_name", F.explode(F.lit(self.columns))), *map(agreeing, self.columns)]
 
     def summary(self) -> DataFrame:
         """One row per column: all `pairs`, the `missing_rows` among them, and the column's `mismatches`."""

@@ -14,7 +14,7 @@ from tillwise.sources.delimited import CSV
 from tillwise.sources.scratch import materialize, scratch_path
 
 SCHEMA_FILE = "_schema.json"
-MODEST_ROWS = 1_000_000
+MODEST_ROWS = 300_000
 
 
 def write_table(
