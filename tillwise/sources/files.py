@@ -6,13 +6,14 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as Hadoop names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -23,13 +24,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The visible entries of a folder, sorted; none if the folder is missing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -38,15 +39,26 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def make_session_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away when the application ends. An existing path is refused."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder within one file system. An existing target is refused."""
+    file_system, origin = locate(spark, source)
+    _, location = locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(origin, location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(content, indent=1, default=str).encode())
@@ -56,7 +68,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file; None if it is missing or was left empty by a stopped write."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

@@ -4,6 +4,7 @@ import tempfile
 from functools import cache
 from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_LOOKUP_BYTES = 2 << 20
 
 _setup = Lock()
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +49,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_path(df.sparkSession)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        file_system, location = files.locate(table.sparkSession, _paths.pop(table))
+        file_system.delete(location, True)
 
 
 def read_lookup(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
