@@ -29,10 +29,14 @@ def jobs_start_early(request: pytest.FixtureRequest) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = local_session(
-        8, settings=QUICK_START | {"spark.sql.shuffle.partitions": "3", "spark.default.parallelism": "3"}
-    )
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = local_session(8, settings=QUICK_START | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -49,6 +53,8 @@ def unmerged(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -35,17 +35,11 @@ def test_enriching_never_multiplies_a_row_and_only_fills_gaps(spark):
     assert tuples(rows.enrich(df, source, ["id"], {"value": 0})) == [(1, "own", 2), (2, "c", 0), (3, None, 0)]
 
 
-def test_upsert_replaces_by_key_and_pads_missing_columns(spark):
-    existing, new = table(spark, SCHEMA, [(1, "a", 1), (2, "b", 2)]), table(
-        spark, "id int, part string", [(2, "x"), (3, "y")]
-    )
-    assert tuples(rows.upsert(existing, new, ["id"])) == [(1, "a", 1), (2, "x", None), (3, "y", None)]
-    assert rows.union_shared([existing, new]).columns == ["id", "part"]
-
-
-def test_a_large_table_is_not_accepted_as_settings(spark):
+def test_a_large_table_is_not_accepted_as_settings(unmerged):
+    assert len(rows.settings_rows(unmerged.range(6))) == 6
+    unmerged.conf.set(rows.SETTINGS_LIMIT, "5")
     with pytest.raises(ValueError, match="at most 5 rows"):
-        rows.settings_rows(spark.range(6), limit=5)
+        rows.settings_rows(unmerged.range(6))
 
 
 @pytest.mark.parametrize("block_rows", [100, 3])

@@ -25,7 +25,7 @@ def out(spark, tmp_path):
 def test_any_text_survives_being_written_and_read(spark, tmp_path, dialect):
     draw = random.Random(1)
     # Deliberately awkward text, made up for the test.
-    pieces = [*"\"'\\,| #a0é🛒\t", "null", "\\N", *(["\n", "\r", "\r\n"] if dialect.multiline else [])]
+    pieces = [*"\"'\\,| #a0é🛒\t", "null", "\\N", "\\012", "\\134", "\n", "\r", "\r\n"]
     texts = [
         None, "", *pieces, "x" * 50_000, *("".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(1500))
     ]

@@ -25,7 +25,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--seed", type=int)
     parser.add_argument("--campaign", type=int, help="the campaign to plan or audit; by default the newest")
     parser.add_argument("--extract-dir", help="folder with one subfolder of delimited files per feed")
-    parser.add_argument("--multiline-extracts", action="store_true", help="till feeds may hold quoted line breaks")
     parser.add_argument("--output-dir", help="folder for the tables and files that the job publishes")
     parser.add_argument("--loaded-dir", help="output folder of a weekly load, to read conformed tables from")
     parser.add_argument("--scores-dir", help="output folder of cf_recommend, to rank offers by its scores")

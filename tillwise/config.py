@@ -16,7 +16,6 @@ class RunConfig:
     seed: drives every draw, split and model fit.
     extract_dir: a folder with one subfolder of delimited files per feed. A feed found there is read
         in place of its raw Parquet table.
-    multiline_extracts: allows quoted line breaks in the till feeds too, whose files then cannot be split.
     output_dir: where results are written. Unset, they go to scratch space and last for the session.
     loaded_dir: output folder of a weekly load. Set, jobs read its conformed tables instead of
         cleaning the raw ones again.
@@ -31,7 +30,6 @@ class RunConfig:
     panel_weeks: int = 61
     seed: int = 42
     extract_dir: str | None = None
-    multiline_extracts: bool = False
     output_dir: str | None = None
     loaded_dir: str | None = None
     scores_dir: str | None = None

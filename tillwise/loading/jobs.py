@@ -1,5 +1,6 @@
 """Jobs that load one feed or derive one base table. `plans.weekly_load` runs the loads together."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -14,6 +15,7 @@ from tillwise.loading import sites, stages
 from tillwise.operators.fanout import pair_with_each
 from tillwise.operators.rows import union_all, union_labelled
 from tillwise.operators.sampling import sample_share
+from tillwise.operators.skew import lookup
 from tillwise.quality.gate import publish
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
@@ -120,12 +122,20 @@ def site_assortment(spark: SparkSession, data_dir: str, config: RunConfig = DEFA
     return Outputs(spark, config).table("site_assortment", sites.assortment(sales, outlets))
 
 
-def site_assortment_by_month(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """The site assortment for each month of the past year, which shows what is only stocked in season."""
+def site_assortment_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    thresholds: Mapping[str, int] = sites.CARRIED_IN_MONTH_ABOVE,
+) -> DataFrame:
+    """The site assortment in each of the last twelve whole months, which shows what is only stocked in season.
+
+    `thresholds` are the monthly sales, by level, above which a code is carried; by default a twelfth of the yearly.
+    """
     tables = Tables(spark, data_dir, config)
-    sales = materialize(sites.yearly_site_sales(tables.lines, config.as_of, monthly=True))
+    sales = materialize(sites.monthly_site_sales(tables.lines, config.as_of))
     outlets = materialize(pair_with_each(sites.known_sites(tables.receipts), sales.select("month").distinct()))
-    return Outputs(spark, config).table("site_assortment_by_month", sites.assortment(sales, outlets))
+    return Outputs(spark, config).table("site_assortment_by_month", sites.assortment(sales, outlets, thresholds))
 
 
 def sample_members_cascade(
@@ -145,7 +155,8 @@ def sample_members_cascade(
     members = out.read("sample/members") if reused else out.table("sample/members", drawn(tables.members))
 
     def cut(name: str, table: DataFrame, *partition_by: str) -> DataFrame:
-        stored = out.table(f"sample/{name}", drawn(table).join(members, MEMBER, "left_semi"), *partition_by)
+        rows = lookup(materialize(drawn(table)), members.select(MEMBER), MEMBER, "left_semi")
+        stored = out.table(f"sample/{name}", rows, *partition_by)
         return stored.select(MEMBER, F.lit(1).alias(name))
 
     cuts = in_parallel(

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tillwise.codes import DAY, LEVELS, WEEK
 from tillwise.functions.lines import has_code, is_fuel, level_codes
 from tillwise.functions.numbers import first_match, flag, money, total
-from tillwise.functions.weeks import in_weeks
+from tillwise.functions.weeks import dated, in_weeks
 from tillwise.operators.fanout import pair_with_each, spread
 
 SITE = "site_nbr"
 
 # Yearly sales above which a site is taken to carry a code, by product level.
 CARRIED_ABOVE = {"AH4": 2000, "AH5": 2000, "ARTICLE": 500, "BRAND": 200}
+CARRIED_IN_MONTH_ABOVE = {level: yearly // 12 for level, yearly in CARRIED_ABOVE.items()}
 
 
 def known_sites(receipts: DataFrame) -> DataFrame:
@@ -33,17 +34,24 @@ def fuel_start(lines: DataFrame, threshold: int = 10_000, weeks: int = 5) -> Dat
     return earnest.groupBy(SITE).agg(F.min(WEEK).alias("first_fuel_week"))
 
 
-def yearly_site_sales(
-    lines: DataFrame, as_of: date, levels: Iterable[str] = LEVELS, monthly: bool = False
-) -> DataFrame:
-    """Net sales of the past year per site, level and code, and per calendar month if asked."""
-    keys = [SITE, "month"] if monthly else [SITE]
-    year = lines.where(in_weeks(as_of - timedelta(days=365), as_of)).withColumn("month", F.trunc(DAY, "month"))
-    per_product = year.groupBy(*keys, *(LEVELS[level] for level in levels)).agg(F.sum("amount").alias("sales"))
+def _net_sales(lines: DataFrame, keys: list[str], levels: Iterable[str]) -> DataFrame:
+    per_product = lines.groupBy(*keys, *(LEVELS[level] for level in levels)).agg(F.sum("amount").alias("sales"))
     per_level = per_product.select(*keys, "sales", level_codes(levels)).where(has_code())
     return per_level.groupBy(*keys, "level", "code").agg(money(total("sales")).alias("sales"))
 
 
+def yearly_site_sales(lines: DataFrame, as_of: date, levels: Iterable[str] = LEVELS) -> DataFrame:
+    """Net sales of the past year per site, level and code."""
+    return _net_sales(lines.where(in_weeks(as_of - timedelta(days=365), as_of)), [SITE], levels)
+
+
+def monthly_site_sales(lines: DataFrame, as_of: date) -> DataFrame:
+    """Net sales per site, level and code in each of the last twelve whole calendar months."""
+    after = (as_of + timedelta(days=1)).replace(day=1)
+    year = lines.where(dated(after.replace(year=after.year - 1), after - timedelta(days=1)))
+    return _net_sales(year.withColumn("month", F.trunc(DAY, "month")), [SITE, "month"], LEVELS)
+
+
 def is_carried(thresholds: Mapping[str, int] = CARRIED_ABOVE) -> Column:
     return F.col("sales") > first_match(*((F.col("level") == level, least) for level, least in thresholds.items()))
 

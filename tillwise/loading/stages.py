@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwise.codes import MEMBER, RECEIPT, WEEK, YEAR_WEEKS
 from tillwise.loading import calendar, conform
-from tillwise.quality.gate import TableSpec, publish
+from tillwise.quality.gate import Source, TableSpec, publish
 from tillwise.session import in_parallel
 from tillwise.sources import schemas
 from tillwise.sources.outputs import Outputs
-from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 BY_WEEK = (WEEK,)
@@ -35,27 +34,32 @@ SPINE = TableSpec("spine", "mbrshp_sid bigint, week_end date", (MEMBER, WEEK), p
 
 
 def load_receipts(tables: Tables, out: Outputs) -> DataFrame:
-    return publish(out, RECEIPTS, tables.receipts, source=tables.raw("receipt_headers"))
+    source = Source(tables.raw("receipt_headers"), RECEIPTS)
+    return publish(out, RECEIPTS, conform.receipts(source.rows, tables.as_of), source)
 
 
 def load_lines(tables: Tables, out: Outputs) -> DataFrame:
-    return publish(out, LINES, tables.lines, source=tables.raw("receipt_lines"))
+    source = Source(tables.raw("receipt_lines"), LINES)
+    return publish(out, LINES, conform.lines(source.rows, tables.receipts, tables.items), source)
 
 
 def load_payments(tables: Tables, out: Outputs) -> DataFrame:
-    return publish(out, PAYMENTS, tables.payments, source=tables.raw("receipt_payments"))
+    source = Source(tables.raw("receipt_payments"), PAYMENTS)
+    return publish(out, PAYMENTS, conform.payments(source.rows, tables.receipts), source)
 
 
 def load_items(tables: Tables, out: Outputs) -> DataFrame:
     brands = out.table("brands", conform.brand_lookup(tables.items))
-    return publish(out, ITEMS, conform.branded_items(tables.items, brands), source=tables.raw("item_master"))
+    source = Source(tables.raw("item_master"), ITEMS)
+    return publish(out, ITEMS, conform.branded_items(conform.items(source.rows), brands), source)
 
 
 def load_members(tables: Tables, out: Outputs) -> DataFrame:
     """Publish members, their geography and their app accounts, and return the three as one table."""
+    source = Source(tables.raw("member_master"), MEMBERS)
     members, geography, accounts = in_parallel(
         tables.spark,
-        partial(publish, out, MEMBERS, tables.members, source=tables.raw("member_master")),
+        partial(publish, out, MEMBERS, conform.members(source.rows), source),
         partial(publish, out, GEOGRAPHY, tables.geography),
         partial(publish, out, ACCOUNTS, tables.accounts),
     )
@@ -72,8 +76,7 @@ def load_awards(tables: Tables, out: Outputs) -> DataFrame:
 
 def load_emails(tables: Tables, out: Outputs) -> DataFrame:
     emails = publish(out, EMAILS, tables.emails)
-    opened = materialize(emails.where(F.col(WEEK).isNotNull()))
-    out.table("opened_emails", opened, WEEK, at_most=opened.count())
+    out.table("opened_emails", emails.where(F.col(WEEK).isNotNull()), WEEK)
     return emails
 
 

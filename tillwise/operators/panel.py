@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType, LongType
 
-from tillwise.codes import MEMBER, WEEK
+from tillwise.codes import DAY, MEMBER, WEEK
 from tillwise.functions.numbers import or_zero
+from tillwise.functions.weeks import span_start
 from tillwise.operators.fanout import spread
 
 KEY = (MEMBER, WEEK)
@@ -64,6 +65,13 @@ class Panel:
         """Whether an event falls within the trailing `weeks` of any panel week."""
         return F.col(WEEK).between(self.first_week - timedelta(weeks=weeks - 1), self.last_week)
 
+    def within_reach(self, events: DataFrame, weeks: int) -> DataFrame:
+        """The events that `reaches` admits. Raw tables have no week column, so their scans are bounded by day."""
+        if DAY in events.columns:
+            in_span = F.col(DAY).between(span_start(self.first_week, weeks), self.last_week)
+            events = events.where(F.col(DAY).isNull() | in_span)
+        return events.where(self.reaches(weeks))
+
     def weeks(self) -> Column:
         return F.sequence(F.lit(self.first_week), F.lit(self.last_week), F.expr("interval 7 days"))
 
@@ -91,7 +99,7 @@ class Panel:
         """
         longest = max((weeks for lengths in spans.values() for weeks in lengths), default=1)
         types = {measure: _sum_type(events.schema[measure].dataType) for measure in spans}
-        events = events.where(F.col(WEEK) <= self.last_week if latest else self.reaches(longest))
+        events = events.where(F.col(WEEK) <= self.last_week) if latest else self.within_reach(events, longest)
         if self.first_week == self.last_week:
             return self._roll_one_week(events, latest, spans, types)
 
@@ -139,7 +147,7 @@ class Panel:
         alone and repeated until the next.
         """
         weekly = (
-            events.where(self.reaches(weeks))
+            self.within_reach(events, weeks)
             .groupBy(MEMBER, key, WEEK)
             .agg(F.sum(measure).alias(measure), *(F.max(column).alias(column) for column in latest))
         )
@@ -172,7 +180,7 @@ class Panel:
         No set is ever built. A sighting adds 1 from the week in which the previous one stops counting
         and takes it back when it leaves the window itself; a running total gives the count.
         """
-        named = events.where(self.reaches(weeks)).select(*KEY, *(value.alias(name) for name, value in values.items()))
+        named = self.within_reach(events, weeks).select(*KEY, *(value.alias(name) for name, value in values.items()))
         sightings = named.unpivot(list(KEY), list(values), "_name", "_value").dropna().distinct()
         previous = F.lag(WEEK).over(Window.partitionBy(MEMBER, "_name", "_value").orderBy(WEEK))
         counted = sightings.withColumn("_from", F.greatest(WEEK, F.date_add(previous, 7 * weeks)))

@@ -1,6 +1,6 @@
 """Choosing, combining and reshaping rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.numbers import ColumnOrName
 
-SETTINGS_ROW_LIMIT = 10_000
+SETTINGS_LIMIT = "spark.tillwise.maxSettingsRows"
 
 
 def winning_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,6 +23,14 @@ def winning_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_row")).select(*keys, "_row.*")
 
 
+def lowest_hash_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, favouring no value: the one whose keys and other columns, written together, hash lowest."""
+    others = [column for column in df.columns if column not in keys]
+    written = F.concat_ws("||", *(F.coalesce(F.col(name).cast("string"), F.lit("__null__")) for name in (*keys, *others)))
+    lowest = F.min(F.struct(F.sha2(written, 256).alias("_hash"), *others))
+    return df.groupBy(*keys).agg(lowest.alias("_row")).select(*keys, "_row.*").drop("_hash")
+
+
 def top_n(df: DataFrame, n: int, by: Sequence[str], order: Sequence[ColumnOrName], rank: str = "rank") -> DataFrame:
     """The first `n` rows of each group, numbered from 1. Spark applies the limit before it shuffles."""
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
@@ -43,12 +51,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def union_shared(tables: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables on the columns that all of them have."""
-    shared = [column for column in tables[0].columns if all(column in table.columns for table in tables)]
-    return union_all(table.select(*shared) for table in tables)
-
-
 def union_labelled(label: str, tables: Mapping[object, DataFrame]) -> DataFrame:
     """Stack tables under a leading column that says which one each row came from."""
     return union_all(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
@@ -60,29 +62,31 @@ def melt(df: DataFrame, ids: Sequence[str], values: Mapping[str, Column], name:
     return wide.unpivot(list(ids), list(values), name, value)
 
 
-def enrich(df: DataFrame, source: DataFrame, keys: Sequence[str], defaults: Mapping | None = None) -> DataFrame:
-    """Add a source's columns without ever multiplying a row.
+def enrich(
+    df: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    defaults: Mapping | None = None,
+    choose: Callable[[DataFrame, Sequence[str]], DataFrame] = winning_rows,
+) -> DataFrame:
+    """Add a source's columns without ever multiplying a row, since `choose` leaves it one row per key.
 
     A column that `df` already has only gets its nulls filled; `defaults` fill what is still missing.
     """
     shared = [column for column in source.columns if column in df.columns and column not in keys]
-    unique = winning_rows(source, keys).withColumnsRenamed({column: f"_{column}" for column in shared})
+    unique = choose(source, keys).withColumnsRenamed({column: f"_{column}" for column in shared})
     joined = df.join(unique, list(keys), "left")
     filled = joined.withColumns({column: F.coalesce(column, f"_{column}") for column in shared})
     filled = filled.drop(*(f"_{column}" for column in shared))
     return filled.fillna(dict(defaults)) if defaults else filled
 
 
-def upsert(existing: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the existing rows whose key occurs in `new`, and add the other new rows."""
-    return union_all([existing.join(new.select(*keys), list(keys), "left_anti"), new])
-
-
-def settings_rows(df: DataFrame, limit: int = SETTINGS_ROW_LIMIT) -> list[Row]:
-    """Fetch a hand-kept table that steers a job, such as a campaign's cells. A large one is refused."""
+def settings_rows(df: DataFrame) -> list[Row]:
+    """Fetch a hand-kept table that steers a job, such as a campaign's cells. One over the session's limit is refused."""
+    limit = int(df.sparkSession.conf.get(SETTINGS_LIMIT, "10000"))
     rows = df.take(limit + 1)
     if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} rows of settings with the columns {df.columns}")
+        raise ValueError(f"expected at most {limit} rows with the columns {df.columns}; raise {SETTINGS_LIMIT} for more")
     return rows
 
 

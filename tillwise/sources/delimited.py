@@ -1,13 +1,12 @@
 """Delimited text that reads back exactly as it was written, and the feeds that arrive in it."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.config import RunConfig
 from tillwise.sources import schemas
 
 # On file, a bare empty field is null and a quoted one is empty text. Spark tells the two apart only
@@ -15,13 +14,23 @@ from tillwise.sources import schemas
 NULL_MARKER = "\x00null\x00"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+# Octal escapes for line breaks inside values, after the one for the backslash that introduces them.
+ESCAPES = (("\\", r"\134"), ("\n", r"\012"), ("\r", r"\015"))
+
+
+def _replace_in_texts(df: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {name: F.col(name) for name, kind in df.dtypes if kind == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return df.withColumns(texts)
+
 
 @dataclass(frozen=True)
 class Dialect:
     """How a file is delimited.
 
-    Spark cannot split a file whose quoted values may hold line breaks, so `multiline` is off for
-    the large feeds that carry only codes and numbers.
+    A `multiline` file may hold line breaks inside quotes, so Spark cannot split it. In any other file they
+    are written as `ESCAPES`: every line is a record, and many tasks can read it.
     """
 
     sep: str = ","
@@ -49,17 +58,23 @@ class Dialect:
         line_ending = {"lineSep": "\n"} if self.multiline and not self.header else {}
         return self._options() | strict | line_ending | {"multiLine": self.multiline, "nullValue": NULL_MARKER}
 
-    def read(self, spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
-        """Read files under a declared schema. Without a header, columns bind by position."""
-        return spark.read.schema(schema).options(**self.reader_options()).csv(path)
+    def unescaped(self, rows: DataFrame) -> DataFrame:
+        return rows if self.multiline else _replace_in_texts(rows, ((new, old) for old, new in reversed(ESCAPES)))
+
+    def read(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+        """Read files under a declared schema, or else as text. Without a header, columns bind by position."""
+        return self.unescaped(spark.read.options(**self.reader_options()).csv(path, schema))
 
     def write(self, df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-        options = self._options() | {"emptyValue": self.quote * 2, "partitionOverwriteMode": "static"}
-        df.write.mode(mode).partitionBy(*partition_by).options(**options).csv(path)
+        """Write a folder of files. If it is partitioned, the partitions that have no rows in `df` stay as they are."""
+        rows = df if self.multiline else _replace_in_texts(df, ESCAPES)
+        options = self._options() | {"emptyValue": self.quote * 2, "partitionOverwriteMode": "dynamic"}
+        rows.write.mode(mode).partitionBy(*partition_by).options(**options).csv(path)
 
 
 CSV = Dialect()
 HEADERLESS_CSV = Dialect(header=False)
+SPLITTABLE_CSV = Dialect(multiline=False)
 TILL = Dialect(sep="|", multiline=False)
 
 
@@ -70,15 +85,12 @@ class Feed:
     schema: str
     dialect: Dialect
 
-    def allowing_line_breaks(self) -> Self:
-        return replace(self, dialect=replace(self.dialect, multiline=True))
-
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         return self.dialect.read(spark, path, self.schema)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
         options = self.dialect.reader_options() | {"maxFilesPerTrigger": files_per_batch}
-        return spark.readStream.schema(self.schema).options(**options).csv(path)
+        return self.dialect.unescaped(spark.readStream.schema(self.schema).options(**options).csv(path))
 
 
 FEEDS = {
@@ -91,13 +103,12 @@ FEEDS = {
     "member_usercodes": Feed("mbrshp_sid bigint, usercode string", CSV),
     "member_awards": Feed(f"mbrshp_sid bigint, {schemas.AWARD}", CSV),
     "member_history": Feed(schemas.MEMBER_HISTORY, Dialect(sep="|", quote="'")),
+    "member_segments": Feed("mbrshp_sid bigint, eff_dt date, first_code string, second_code string", CSV),
     "email_events": Feed(schemas.EMAIL_EVENTS, HEADERLESS_CSV),
     "coupon_events": Feed(schemas.COUPON_EVENTS, CSV),
     "campaign_offers": Feed(schemas.CAMPAIGN_OFFERS, CSV),
     "sales_control": Feed(schemas.SALES_CONTROL, CSV),
     "payment_control": Feed(schemas.PAYMENT_CONTROL, CSV),
+    "line_row_control": Feed(schemas.LINE_ROW_CONTROL, TILL),
+    "payment_row_control": Feed(schemas.PAYMENT_ROW_CONTROL, TILL),
 }
-
-
-def configured_feed(name: str, config: RunConfig) -> Feed:
-    return FEEDS[name].allowing_line_breaks() if config.multiline_extracts else FEEDS[name]

@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.config import DEFAULTS, RunConfig
-from tillwise.operators.fanout import spread
 from tillwise.sources import files
 from tillwise.sources.delimited import CSV
 from tillwise.sources.scratch import materialize, scratch_path
 
 SCHEMA_FILE = "_schema.json"
-MODEST_ROWS = 300_000
 
 
 def write_table(
@@ -23,20 +22,17 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     row_id: str | None = None,
-    at_most: int | None = None,
 ) -> DataFrame:
     """Write Parquet and return the stored table. Its schema is stored too, so even an empty one reads back.
 
     A partitioned table is rebalanced first, which gives a small partition one file and spreads a large one
-    over many tasks. If it is known to have `at_most` a modest number of rows, its cost lies in creating the
-    files, so its partitions are dealt to all cores instead.
+    over many tasks.
 
     `row_id` names a column of unique ids. They are dealt after the last shuffle, so a retried task cannot
     repeat one.
     """
     if partition_by:
-        is_modest = at_most is not None and at_most <= MODEST_ROWS
-        df = spread(df, *partition_by) if is_modest else df.hint("rebalance", *partition_by)
+        df = df.hint("rebalance", *partition_by)
     if row_id:
         df = df.select(F.monotonically_increasing_id().alias(row_id), "*")
     df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
@@ -79,10 +75,10 @@ class Outputs:
         """Replace a Parquet table and return it as stored. The options are those of `write_table`."""
         return write_table(df, self.path(name), partition_by, **options)
 
-    def csv(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
+    def csv(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a folder of CSV files and return it as stored."""
-        CSV.write(df, self.path(name), partition_by)
-        return CSV.read(self.spark, self.path(name), df.schema).select(*df.columns)
+        CSV.write(df, self.path(name))
+        return CSV.read(self.spark, self.path(name), df.schema)
 
     def append_partitions(self, name: str, df: DataFrame, column: str) -> DataFrame:
         """Add new partitions to a table and return all of it. A partition already stored is refused."""
@@ -98,6 +94,13 @@ class Outputs:
         """Keep a copy dated with the as-of day, which later runs leave alone."""
         return self.table(f"archive/{self.config.as_of}/{name}", df)
 
+    def move_to_archive(self, stored: str, name: str) -> None:
+        """Turn a stored table into the dated copy of `name`. An earlier copy of the same day is set aside, not lost."""
+        day = self.path(f"archive/{self.config.as_of}")
+        if files.exists(self.spark, f"{day}/{name}"):
+            files.rename(self.spark, f"{day}/{name}", f"{day}/superseded/{name}-{uuid4().hex}")
+        files.rename(self.spark, self.path(stored), f"{day}/{name}")
+
     def document(self, name: str, content: Any) -> None:
         """Store a few settings or figures as JSON."""
         files.write_json(self.spark, self.path(f"{name}.json"), content)

@@ -70,6 +70,14 @@ EXCLUSION_RULES = """
 SALES_CONTROL = "grain string, subject string, scope string, control_sales decimal(18,2), control_receipts bigint"
 PAYMENT_CONTROL = "grain string, subject string, control_amount decimal(18,2)"
 
+LINE_ROW_CONTROL = """
+    purch_hdr_id bigint, purch_dtl_id int, purch_dt date, article_nbr string, discount_type_cd string,
+    sales_qty decimal(9,3), extended_prc_amt decimal(11,2)"""
+
+PAYMENT_ROW_CONTROL = """
+    purch_hdr_id bigint, purch_pymt_seq_id int, mbrshp_sid bigint, control_cpn_nbr string,
+    control_amount decimal(11,2)"""
+
 RAW_TABLES = {
     "receipt_headers": RECEIPT_HEADERS,
     "receipt_lines": RECEIPT_LINES,

@@ -7,12 +7,10 @@ from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SMALL_LOOKUP_BYTES = 2 << 20
 
 _setup = Lock()
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -61,22 +59,6 @@ def release(*tables: DataFrame) -> None:
         file_system.delete(location, True)
 
 
-def read_lookup(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that grows with the catalogue rather than with sales, such as items, offers or rules.
-
-    While its files are tiny it is kept in one partition, where grouping and ranking it need no shuffle.
-    """
-    table = spark.read.schema(schema).parquet(path)
-    return table.coalesce(1) if files.size(spark, path) <= SMALL_LOOKUP_BYTES else table
-
-
-def materialize_lookup(df: DataFrame) -> DataFrame:
-    """`materialize` for a table of the kind that `read_lookup` reads."""
-    path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
-    return read_lookup(df.sparkSession, path, df.schema)
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage while keeping every row in its partition and place."""
     shared_folder(df.sparkSession)

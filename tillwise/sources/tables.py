@@ -12,13 +12,13 @@ from tillwise.codes import CAMPAIGN
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.loading import calendar, conform
 from tillwise.operators.panel import Panel
+from tillwise.operators.rows import settings_rows
 from tillwise.session import in_parallel, shared_property
 from tillwise.sources import files, schemas
-from tillwise.sources.delimited import FEEDS, configured_feed
+from tillwise.sources.delimited import FEEDS
 from tillwise.sources.outputs import read_table
-from tillwise.sources.scratch import materialize, read_lookup
+from tillwise.sources.scratch import materialize
 
-LOOKUP_TABLES = ("item_master", "campaign_offers", "campaign_cells", "exclusion_rules")
 LOADED_TABLES = (
     "receipts", "lines", "payments", "items", "members", "geography", "accounts", "history", "awards", "emails",
     "clips",
@@ -59,13 +59,11 @@ class Tables:
         if name in self._given:
             return self._given[name]
         if path := self.extract_path(name):
-            return configured_feed(name, self.config).read(self.spark, path)
+            return FEEDS[name].read(self.spark, path)
         if name in conform.MEMBER_EXTRACTS:
             return conform.MEMBER_EXTRACTS[name](self.raw("members"))
         if name not in schemas.RAW_TABLES:
             raise FileNotFoundError(f"no {name} feed in the extract folder {self.config.extract_dir}")
-        if name in LOOKUP_TABLES:
-            return read_lookup(self.spark, self.raw_path(name), schemas.RAW_TABLES[name])
         return self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(self.raw_path(name))
 
     def as_found(self, name: str) -> DataFrame:
@@ -211,6 +209,13 @@ class Tables:
         newest = self.raw("offer_assignments").select(CAMPAIGN).orderBy(F.desc(CAMPAIGN)).first()
         return newest[CAMPAIGN] if newest else None
 
+    @shared_property
+    def assigned_campaigns(self) -> list[int]:
+        """All campaigns that have assignments, oldest first, unless the run names one."""
+        if self.config.campaign is not None:
+            return [self.config.campaign]
+        return sorted(row[CAMPAIGN] for row in settings_rows(self.raw("offer_assignments").select(CAMPAIGN).distinct()))
+
     def of_planned(self, df: DataFrame) -> DataFrame:
         return of_campaign(df, self.planned_campaign.experiment_id)
 

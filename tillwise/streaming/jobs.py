@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import DEFAULTS, RunConfig
-from tillwise.sources.delimited import configured_feed
+from tillwise.sources.delimited import FEEDS
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import Tables
 from tillwise.streaming.clips import ClipCounter
@@ -14,7 +14,7 @@ from tillwise.streaming.table import drain
 def _arrivals(spark: SparkSession, feed: str, config: RunConfig, files_per_batch: int) -> DataFrame:
     if not config.extract_dir:
         raise ValueError(f"set extract_dir to the folder in which {feed} files arrive")
-    return configured_feed(feed, config).stream(spark, f"{config.extract_dir}/{feed}", files_per_batch)
+    return FEEDS[feed].stream(spark, f"{config.extract_dir}/{feed}", files_per_batch)
 
 
 def stream_receipt_totals(

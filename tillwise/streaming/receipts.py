@@ -29,6 +29,7 @@ class ReceiptLedger:
 
     The stored table is the state, so no row is ever too late. A correction may change a receipt's
     date, so the table is partitioned by ranges of ids; ids rise with time, and a batch touches few ranges.
+    An index of the ranges that each week has receipts in keeps a recount from opening the others.
     """
 
     def __init__(self, folder: str, as_of: date, ids_per_range: int = 10_000_000, ranges: int = 8192):
@@ -36,10 +37,13 @@ class ReceiptLedger:
         self.id_range = F.pmod(F.expr(f"{RECEIPT} div {ids_per_range}"), F.lit(ranges)).cast("int")
         self.receipts = StreamedTable(f"{folder}/receipts", f"{RECEIPT_HEADERS}, id_range int", "id_range")
         self.totals = StreamedTable(f"{folder}/weekly_site_totals", TOTALS)
+        self.week_ranges = StreamedTable(f"{folder}/week_ranges", "week_end date, id_range int")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         merged = self.receipts.replace(spark, batch_id, lambda: self._merge(batch))
+        seen = merged.select(week_end(DAY).alias(WEEK), "id_range")
+        self.week_ranges.replace(spark, batch_id, lambda: self.week_ranges.read(spark).union(seen).distinct())
         days = merged.select(F.explode("changed_days").alias(DAY))
         changed = days.where(F.col(DAY).between(FIRST_RECEIPT_DAY, self.as_of)).select(week_end(DAY)).distinct()
         if weeks := [row[0] for row in changed.collect()]:
@@ -58,6 +62,7 @@ class ReceiptLedger:
 
     def _recount(self, spark: SparkSession, weeks: list[date]) -> DataFrame:
         """Distinct shoppers cannot be adjusted, so the changed weeks are counted again; the rest are kept."""
-        nearby = self.receipts.read(spark).where(F.col(DAY).between(span_start(min(weeks)), max(weeks)))
+        holding = self.receipts.partitions_of(self.week_ranges.read(spark).where(F.col(WEEK).isin(weeks)))
+        nearby = holding.where(F.col(DAY).between(span_start(min(weeks)), max(weeks)))
         recounted = weekly_site_totals(dated_receipts(nearby, self.as_of).where(F.col(WEEK).isin(weeks)))
         return self.totals.read(spark).where(~F.col(WEEK).isin(weeks)).unionByName(recounted)
