@@ -44,10 +44,11 @@ def test_campaigns_are_added_to_measurement_once(spark, small, out):
     earlier = measurement_assignments(spark, small, replace(out.config, campaign=709), versions)
     assert {offer for (offer,) in tuples(earlier, "cpn_nbr")} & {*versions, *versions.values()} == {*versions.values()}
 
-    latest = measurement_assignments(spark, small, out.config, start=-22)
+    latest = measurement_assignments(spark, small, out.config)
     assert out.read("measurement/assignments").count() == earlier.count() + latest.count()
-    cells = out.read("measurement/cells/710")
-    assert tuples(cells, "cell_id", "inhome_date") == [(cell, date(2026, 3, 11)) for cell in range(-44, -22)]
+    cells = out.read("measurement/cells").where("experiment_id = 710")
+    assert tuples(cells, "measurement_cell_id", "inhome_date") == [(n, date(2026, 3, 11)) for n in range(-44, -22)]
+    assert set(tuples(earlier, "measurement_cell_id")) & set(tuples(latest, "measurement_cell_id")) <= {(None,)}
     with pytest.raises(FileExistsError, match="already holds cell_id"):
         measurement_assignments(spark, small, out.config)
 

@@ -1,6 +1,6 @@
 """Jobs that hand a campaign to the printer, to partners and to measurement."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from tillwise.campaigns.layouts import STANDARD_LAYOUTS, Layouts, as_layouts, fi
 from tillwise.codes import CAMPAIGN, MEMBER
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.delivery import feeds, mail, measurement
+from tillwise.delivery.register import CellRegister, study_cells
 from tillwise.offers.planning import OfferPlan
 from tillwise.ranking.pool import personal_pool
 from tillwise.sources.outputs import Outputs
@@ -19,14 +20,18 @@ from tillwise.sources.tables import Tables
 RETURNED_FEED = "returned_mail"
 
 
-def mail_file(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Write the printer's file of every campaign, or just of `config.campaign`, and return its rows."""
+def mail_file(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, slots: int = mail.PRINTED_SLOTS, parts: int = 1
+) -> DataFrame:
+    """Write the printer's file of every campaign, or just of `config.campaign`, and return its rows.
+
+    `slots` is the number of offer columns on the printer's form, and `parts` the most files per campaign.
+    """
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
-    out.protect(mail.MAIL_FILES)
-    slots = tables.raw("offer_assignments")
-    return mail.write_mail_files(
-        out, mail.mail_records(tables, slots if config.campaign is None else tables.of_last(slots))
-    )
+    campaigns = tables.assigned_campaigns
+    mail.protect_mail_files(out, campaigns)
+    assignments = tables.raw("offer_assignments").where(F.col(CAMPAIGN).isin(campaigns))
+    return mail.write_mail_files(out, mail.mail_records(tables, assignments, slots), campaigns, parts)
 
 
 def verify_returned_file(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -65,15 +70,30 @@ def measurement_assignments(
     data_dir: str,
     config: RunConfig = DEFAULTS,
     versions: Mapping[str, str] | None = None,
-    start: int = 0,
+    sampled_cells: Sequence[int] = (),
 ) -> DataFrame:
-    """Add the last campaign to the measurement table and register its measurement cells, counting down from `start`."""
+    """Add the last campaign to the measurement table, and its measurement cells to the register."""
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
-    rows = measurement.classify(tables, tables.of_last(tables.assignments), versions or {}, start)
-    stored = out.append_partitions("measurement/assignments", rows, "cell_id")
-    cells = measurement.measurement_cells(tables.of_last(tables.campaigns), tables.offers, start)
-    out.table(f"measurement/cells/{tables.last_campaign}", cells)
-    return tables.of_last(stored).drop(CAMPAIGN)
+    campaign = {} if tables.last_campaign is None else {tables.last_campaign: sampled_cells}
+    register = CellRegister(tables, out).add(campaign)
+    rows = measurement.classify(tables, tables.of_last(tables.assignments), register, versions or {})
+    return tables.of_last(out.append_partitions("measurement/assignments", rows, "cell_id")).drop(CAMPAIGN)
+
+
+def measurement_cell_register(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    campaigns: Mapping[int, Sequence[int]] | None = None,
+) -> DataFrame:
+    """Add campaigns to the register of measurement cells, whose ids never repeat, and return all of it.
+
+    `campaigns` gives each one's sampled cells. By default they are all that have assignments, and the cells of
+    running studies are the sampled ones.
+    """
+    tables = Tables(spark, data_dir, config)
+    register = CellRegister(tables, Outputs(spark, config))
+    return register.add(study_cells(tables) if campaigns is None else campaigns).drop("cell_start", "cell_end")
 
 
 def counterfactual_assignments(

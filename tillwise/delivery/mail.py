@@ -1,5 +1,7 @@
 """The file that goes to the printer, and the check of what the printer sends back."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from tillwise.codes import CAMPAIGN, MEMBER, OFFER, PLACEMENT
 from tillwise.features.transactions import activity
 from tillwise.functions.numbers import first_match, or_zero
 from tillwise.operators.fanout import spread
+from tillwise.sources import files
+from tillwise.sources.delimited import SPLITTABLE_CSV
 from tillwise.sources.outputs import Outputs
-from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 MAIL_FILES = "mail_files"
+
+# The printer's standard form. A campaign with longer layouts gets a wider file.
 PRINTED_SLOTS = 12
-ROWS_PER_FILE = 10_000_000
 
 # The printer returns the member, the cell and the first seven offers, with 0 for any that is not a number.
 RETURNED_SLOTS = 7
@@ -24,7 +28,7 @@ def _slot(number: int, printable: Column) -> Column:
     return F.max(F.when((F.col("slot_nbr") == number) & printable, F.col(OFFER)))
 
 
-def mail_records(tables: Tables, assignments: DataFrame, slots: int = PRINTED_SLOTS) -> DataFrame:
+def mail_records(tables: Tables, assignments: DataFrame, slots: int) -> DataFrame:
     """One row per placement with its offers side by side. A one-character offer is a print version."""
     offers = {f"cpn{number}": _slot(number, F.length(OFFER) > 1) for number in range(1, slots + 1)}
     wide = assignments.groupBy(*PLACEMENT).agg(
@@ -39,15 +43,22 @@ def mail_records(tables: Tables, assignments: DataFrame, slots: int = PRINTED_SL
     )
 
 
-def write_mail_files(out: Outputs, records: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Write one CSV file per campaign, and return what was written.
+def protect_mail_files(out: Outputs, campaigns: Iterable[int]) -> None:
+    """Refuse to go on if any of these campaigns has a mail file already, unless the run is forced."""
+    for campaign in () if out.config.force else campaigns:
+        if files.exists(out.spark, folder := out.path(f"{MAIL_FILES}/{CAMPAIGN}={campaign}")):
+            raise FileExistsError(f"{folder} exists; run with force to replace it")
+
+
+def write_mail_files(out: Outputs, records: DataFrame, campaigns: list[int], parts: int = 1) -> DataFrame:
+    """Write the records of some campaigns as one CSV file each, leave all others alone, and return what was written.
 
-    One file means one task, so a campaign of more than `rows_per_file` placements is cut into several.
+    One file is written by one task. If the printer takes several, `parts` allows up to so many per campaign.
     """
-    records = materialize(records)
-    files = records.groupBy(CAMPAIGN).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    numbered = records.join(files, CAMPAIGN).withColumn("_file", F.pmod(F.xxhash64(MEMBER), F.col("_files")))
-    return out.csv(MAIL_FILES, spread(numbered, CAMPAIGN, "_file").select(*records.columns), CAMPAIGN)
+    numbered = records.withColumn("_part", F.pmod(F.xxhash64(MEMBER), F.lit(parts)))
+    SPLITTABLE_CSV.write(spread(numbered, CAMPAIGN, "_part").drop("_part"), out.path(MAIL_FILES), [CAMPAIGN])
+    stored = SPLITTABLE_CSV.read(out.spark, out.path(MAIL_FILES), records.schema)
+    return stored.where(F.col(CAMPAIGN).isin(campaigns)).select(*records.columns)
 
 
 def sent_records(assignments: DataFrame) -> DataFrame:

@@ -2,18 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.codes import CAMPAIGN, DAY, MEMBER, OFFER
-from tillwise.functions.members import WORST_DECILE, is_new
+from tillwise.delivery.register import CELL, CELL_KEY, with_arm_and_band
 from tillwise.functions.numbers import first_match
-from tillwise.functions.text import sheet_date
 from tillwise.sources.tables import Tables
 
-ARMS = ("mailed", "holdout")
-NEW_MEMBER_BAND = 0
-
 
 def campaign_outcomes(shopping: DataFrame, campaigns: DataFrame, measure: str, days: int) -> DataFrame:
     """Each shopper's `outcome` per campaign: a measure summed over the days from its in-home date.
@@ -25,57 +21,16 @@ def campaign_outcomes(shopping: DataFrame, campaigns: DataFrame, measure: str, d
     return shopping.join(calendar, DAY).groupBy(CAMPAIGN, MEMBER).agg(F.sum(measure).alias("outcome"))
 
 
-def measurement_cell_id(start: int) -> Column:
-    """Ids count down from `start`, one for each `arm` and `band`, so they never meet real cell ids."""
-    band, bands = F.col("band"), WORST_DECILE + 1
-    first = first_match(*((F.col("arm") == arm, start - 1 - index * bands) for index, arm in enumerate(ARMS)))
-    return (first - band).cast("bigint")
-
-
-def classify(tables: Tables, assignments: DataFrame, versions: Mapping[str, str], start: int = 0) -> DataFrame:
-    """Give every assigned slot its `arm`, and a measurement cell in which mailed and held-out members compare.
+def classify(tables: Tables, assignments: DataFrame, register: DataFrame, versions: Mapping[str, str]) -> DataFrame:
+    """Give every assigned slot its `arm`, and the registered cell in which mailed and held-out members compare.
 
     `versions` maps print versions back to the offers they stand for.
     """
-    arm = first_match(
-        (F.col("force_flag") == "out", "forced_out"),
-        (F.col("force_flag") == "in", "forced_in"),
-        (F.col("mail_flag") == 1, "mailed"),
-        otherwise="holdout",
-    )
-    decile = F.col("mail_decile")
-    band = first_match((is_new(tables.as_of), NEW_MEMBER_BAND), (decile.between(1, WORST_DECILE), decile))
     offer = first_match(
         *((F.col(OFFER) == version, number) for version, number in versions.items()), otherwise=F.col(OFFER)
     )
-    known = (
-        assignments.join(tables.cells.select("cell_id", "force_flag"), "cell_id", "left")
-        .join(tables.members, MEMBER, "left")
-        .withColumns({"arm": arm, "band": band, OFFER: offer})
-    )
-    return known.select(
-        CAMPAIGN, "cell_id", MEMBER, "slot_nbr", OFFER, "arm", measurement_cell_id(start).alias("measurement_cell_id")
-    )
-
-
-def measurement_cells(campaigns: DataFrame, offers: DataFrame, start: int = 0) -> DataFrame:
-    """The measurement cells of each campaign, with its in-home date and the days on which its offers are valid."""
-    validity = offers.groupBy(CAMPAIGN).agg(
-        F.min(sheet_date("cpn_start")).alias("cell_start"), F.max(sheet_date("cpn_end")).alias("cell_end")
-    )
-    cells = (
-        campaigns.join(validity, CAMPAIGN, "left")
-        .withColumn("arm", F.explode(F.lit(list(ARMS))))
-        .withColumn("band", F.explode(F.sequence(F.lit(NEW_MEMBER_BAND), F.lit(WORST_DECILE))))
-    )
-    members = F.when(F.col("band") == NEW_MEMBER_BAND, "new members").otherwise(F.format_string("decile %d", "band"))
-    return cells.select(
-        CAMPAIGN,
-        measurement_cell_id(start).alias("cell_id"),
-        F.concat_ws(" ", "arm", members).alias("cell_name"),
-        (F.col("arm") == "holdout").cast("int").alias("ctrl_flag"),
-        "inhome_date", "cell_start", "cell_end",
-    )
+    placed = with_arm_and_band(assignments, tables, register).join(register, CELL_KEY, "left")
+    return placed.select(CAMPAIGN, "cell_id", MEMBER, "slot_nbr", offer.alias(OFFER), "arm", CELL)
 
 
 def measured_members(placements: DataFrame, cells: DataFrame) -> DataFrame:
