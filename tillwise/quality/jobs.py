@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise import codes
 from tillwise.codes import CAMPAIGN, DAY, MEMBER, OFFER, RECEIPT, WEEK
@@ -18,7 +19,7 @@ from tillwise.quality import checks, drift, offer_sheets, reconcile
 from tillwise.quality.row_match import RowMatch
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
-from tillwise.sources.schemas import RAW_TABLES
+from tillwise.sources.schemas import LINE_ROW_CONTROL, RAW_TABLES
 from tillwise.sources.tables import Tables
 
 # The key of each raw table, and the share of its rows that repeated keys may reach. None only reports.
@@ -184,16 +185,53 @@ def reconcile_payments(spark: SparkSession, data_dir: str, config: RunConfig = D
 
 
 def reconcile_line_rows(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Match loaded till lines with their extract row by row, and count the mismatches of each column."""
+    """Match loaded till lines with a control extract row by row, and count the mismatches of each column.
+
+    The control is the `line_row_control` feed if the run has one, and otherwise the lines' own source.
+    """
     tables = Tables(spark, data_dir, config)
-    keys = [RECEIPT, "purch_dtl_id"]
-    columns = [DAY, "article_nbr", "discount_type_cd", "sales_qty", "extended_prc_amt"]
-    control = tables.raw("receipt_lines").distinct().select(*keys, *columns)
-    match = RowMatch(control, tables.lines.withColumn("extended_prc_amt", F.col("amount")), keys)
+    if tables.extract_path("line_row_control"):
+        control = tables.raw("line_row_control")
+    else:
+        control = tables.raw("receipt_lines").distinct().select(*StructType.fromDDL(LINE_ROW_CONTROL).names)
+    match = RowMatch(control, tables.lines.withColumn("extended_prc_amt", F.col("amount")), [RECEIPT, "purch_dtl_id"])
     Outputs(spark, config).table("line_mismatch_examples", match.examples())
     return match.summary()
 
 
+def reconcile_payment_rows(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, tolerance: float = 0.1, most_mismatches: int = 200
+) -> DataFrame:
+    """Match the past year's tenders with the `payment_row_control` feed, and show which rows are missing or differ.
+
+    Control rows of older tenders are passed over. The comparison is stored with example rows and a report, in which
+    a column fails above `most_mismatches`.
+    """
+    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
+    ids = (RECEIPT, "purch_pymt_seq_id", MEMBER)
+    # As one struct, the ids also match where neither side knows the payer.
+    key = F.struct(*ids).alias("tender")
+    loaded = tables.payments.select(key, DAY, F.col(OFFER).alias("cpn"), F.col("sales_pymt_amt").alias("amount"))
+    is_recent = F.col(DAY) >= config.days_ago(365)
+    control = tables.raw("payment_row_control").select(key, "control_cpn_nbr", "control_amount")
+    current = control.toDF("tender", "cpn", "amount").join(loaded.where(~is_recent), "tender", "left_anti")
+    match = RowMatch(current, loaded.where(is_recent), ["tender"], tolerance)
+
+    counts = ("cpn_mismatches", "amount_mismatches")
+    rows = match.per_row().withColumnsRenamed({"cpn": "control_cpn_nbr", "amount": "control_amount"})
+    rows = rows.select("tender.*", "control_cpn_nbr", "control_amount", "matches", *counts)
+    stored, _ = in_parallel(
+        spark,
+        partial(out.table, "payment_rows/comparison", rows),
+        partial(out.table, "payment_rows/examples", match.examples()),
+    )
+    totals = stored.agg(*(total(name).alias(name.removesuffix("_mismatches")) for name in counts))
+    report = totals.unpivot([], totals.columns, "column_name", "mismatches")
+    report = report.withColumn("passed", flag(F.col("mismatches") <= most_mismatches))
+    checks.enforce(out.csv("payment_rows/report", report), config)
+    return stored
+
+
 def check_campaign_inputs(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Validate the hand-kept offer sheets, and store a pass or fail for each campaign."""
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)

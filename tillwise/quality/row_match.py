@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ from tillwise.session import in_parallel
 from tillwise.sources.scratch import materialize
 
 
+def _sides() -> list[Column]:
+    return [total("_control").alias("_control"), total("_loaded").alias("_loaded")]
+
+
 class RowMatch:
     """Pairs each control row with every loaded row that has its key, and counts differences per column.
 
@@ -36,9 +40,14 @@ class RowMatch:
         self.control, self.loaded = in_parallel(
             control.sparkSession, partial(materialize, control), partial(materialize, renamed)
         )
-        self.crowded = materialize(self.control.groupBy(*keys).count().where(F.col("count") > crowd).drop("count"))
+        sizes = self.control.dropna(subset=self.keys).groupBy(*keys).count()
+        self.crowded = materialize(sizes.where(F.col("count") > crowd).drop("count"))
+        self._has_crowds = not self.crowded.isEmpty()
         self._pairs = materialize(self._ordinary_pairs())
 
+    def _ordinary_sides(self) -> list[DataFrame]:
+        return [side.join(self.crowded, self.keys, "left_anti") for side in (self.control, self.loaded)]
+
     def _differs(self, column: str) -> Column:
         expected, found = F.col(column), F.col(f"loaded_{column}")
         unequal = ~expected.eqNullSafe(found)
@@ -48,7 +57,7 @@ class RowMatch:
 
     def _ordinary_pairs(self) -> DataFrame:
         """The pairs that differ, and a single counted row for all that agree."""
-        control, loaded = (side.join(self.crowded, self.keys, "left_anti") for side in (self.control, self.loaded))
+        control, loaded = self._ordinary_sides()
         pairs = control.join(loaded, self.keys, "left")
         failing = F.array_compact(F.array(*(F.when(self._differs(column), column) for column in self.columns)))
         judged = pairs.withColumns({"_failing": failing, "_missing": F.col("_found").isNull()})
@@ -63,16 +72,18 @@ class RowMatch:
             total_if(F.array_contains("_failing", F.col("column_name")), "count").alias("mismatches"),
         )
 
+    @cached_property
     def _crowded_rows(self) -> DataFrame:
         """Both sides of the crowded keys, marked `_control` or `_loaded`. A key without partners gets one of nulls."""
         partners = self.loaded.join(self.crowded, self.keys, "left_semi")
         absent = self.crowded.join(partners.select(*self.keys).distinct(), self.keys, "left_anti")
         loaded = union_all([partners, absent]).withColumnsRenamed({f"loaded_{name}": name for name in self.columns})
         control = self.control.join(self.crowded, self.keys, "left_semi")
-        return union_all([control.withColumn("_control", F.lit(1)), loaded.withColumn("_loaded", F.lit(1))])
+        both = [control.withColumn("_control", F.lit(1)), loaded.withColumn("_loaded", F.lit(1))]
+        return materialize(union_all(both))
 
-    def _close_pairs(self, frequencies: DataFrame) -> DataFrame:
-        """How many pairs of numbers agree. Those near a control value form a range, counted by a running total.
+    def _close_values(self, frequencies: DataFrame) -> DataFrame:
+        """How many loaded numbers agree with each control value. They form a range, counted by a running total.
 
         With tolerance t, b is near a if it lies between a(2 - t)/(2 + t) and a(2 + t)/(2 - t). All three are
         multiplied by (2 + t)(2 - t), which keeps the comparison exact.
@@ -85,38 +96,76 @@ class RowMatch:
         line = frequencies.dropna(subset="_value").select("*", marks)
         weight = F.when(F.col("_end") == 0, F.col("_loaded")).otherwise(0)
         counted = running_total(line, [*self.keys, "_position", "_end"], weight)
-        return counted.agg(total(F.col("_end") * F.col("_control") * F.col("running")).alias("_agreeing"))
+        return counted.groupBy(*self.keys, "_value", "_control").agg(total(F.col("_end") * F.col("running")))
+
+    def _agreeing(self, column: str) -> DataFrame:
+        """Per crowded key and `_value` of a column: its `_control` rows, and the loaded ones `_agreeing` with it."""
+        counts = self._crowded_rows.groupBy(*self.keys, F.col(column).alias("_value")).agg(*_sides())
+        if column in self.numeric:
+            counts = counts.where(F.col("_value").isNull()).union(self._close_values(counts))
+        return counts.withColumnRenamed("_loaded", "_agreeing")
+
+    def _crowded_sizes(self) -> DataFrame:
+        return self._crowded_rows.groupBy(*self.keys).agg(*_sides(), F.count("_found").alias("matches"))
 
     def _crowded_counts(self) -> list[DataFrame]:
         """For each column, all pairs of the crowded keys as mismatches, less the pairs that agree."""
-        rows = materialize(self._crowded_rows())
-        sides = (total("_control").alias("_control"), total("_loaded").alias("_loaded"))
         pairs = total(F.col("_control") * F.col("_loaded"))
-        sizes = rows.groupBy(*self.keys).agg(*sides, F.max("_found").alias("_found")).agg(
+        sizes = self._crowded_sizes().agg(
             pairs.alias("pairs"),
             pairs.alias("mismatches"),
-            total_if(F.col("_found").isNull(), "_control").alias("missing_rows"),
+            total_if(F.col("matches") == 0, "_control").alias("missing_rows"),
         )
-
-        def agreeing(column: str) -> DataFrame:
-            frequencies = rows.groupBy(*self.keys, F.col(column).alias("_value")).agg(*sides)
-            if column in self.numeric:
-                both_null = frequencies.where(F.col("_value").isNull()).agg(pairs.alias("_agreeing"))
-                counts = both_null.unionByName(self._close_pairs(frequencies))
-            else:
-                counts = frequencies.agg(pairs.alias("_agreeing"))
-            return counts.select(F.lit(column).alias("column_name"), (-F.col("_agreeing")).alias("mismatches"))
-
-        return [sizes.withColumn("column_name", F.explode(F.lit(self.columns))), *map(agreeing, self.columns)]
+        excused = (-total(F.col("_control") * F.col("_agreeing"))).alias("mismatches")
+        each = (self._agreeing(column).agg(excused).withColumn("column_name", F.lit(column)) for column in self.columns)
+        return [sizes.withColumn("column_name", F.explode(F.lit(self.columns))), *each]
+
+    def _ordinary_per_row(self) -> DataFrame:
+        control, loaded = self._ordinary_sides()
+        pairs = control.groupBy(*control.columns).count().join(loaded, self.keys, "left")
+        counted = pairs.groupBy(*control.columns, "count").agg(
+            F.count("_found").alias("matches"),
+            *(F.count_if(self._differs(column)).alias(f"{column}_mismatches") for column in self.columns),
+        )
+        return counted.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
+
+    def _crowded_per_row(self) -> DataFrame:
+        rows = self.control.join(self._crowded_sizes().drop("_control"), self.keys)
+        for column in self.columns:
+            # Wrapped in an array, a null value finds its like.
+            agreeing = self._agreeing(column).select(*self.keys, F.array("_value").alias("_value"), "_agreeing")
+            rows = rows.withColumn("_value", F.array(column)).join(agreeing, [*self.keys, "_value"])
+            rows = rows.withColumn(f"{column}_mismatches", F.col("_loaded") - F.col("_agreeing")).drop("_agreeing")
+        return rows.drop("_value", "_loaded")
+
+    def per_row(self) -> DataFrame:
+        """Every control row with its `matches` and each column's `<column>_mismatches`, which is 1 without a match."""
+        rows = union_all([self._ordinary_per_row(), *([self._crowded_per_row()] if self._has_crowds else [])])
+        names = (f"{column}_mismatches" for column in self.columns)
+        return rows.withColumns({name: F.when(F.col("matches") > 0, F.col(name)).otherwise(1) for name in names})
 
     def summary(self) -> DataFrame:
         """One row per column: all `pairs`, the `missing_rows` among them, and the column's `mismatches`."""
         names = self.control.sparkSession.range(1).select(F.explode(F.lit(self.columns)).alias("column_name"))
-        parts = [names, self._ordinary_counts(), *([] if self.crowded.isEmpty() else self._crowded_counts())]
+        parts = [names, self._ordinary_counts(), *(self._crowded_counts() if self._has_crowds else [])]
         counts = (total(name).alias(name) for name in ("pairs", "missing_rows", "mismatches"))
         return union_all(parts).groupBy("column_name").agg(*counts)
 
+    def _crowded_examples(self, column: str, count: int) -> DataFrame:
+        """The pairs that differ most lie between each side's lowest and highest values, so only those are formed."""
+
+        def extremes(side: DataFrame, value: str) -> DataFrame:
+            rows = side.join(self.crowded, self.keys, "left_semi").distinct()
+            order = F.struct(F.col(value).alias("_value"), *rows.columns)
+            return union_all(top_n(rows, count, self.keys, [end]).drop("rank") for end in (order, order.desc())).distinct()
+
+        pairs = extremes(self.control, column).join(extremes(self.loaded, f"loaded_{column}"), self.keys, "left")
+        row = F.struct(*pairs.drop("_found").columns)
+        return pairs.where(self._differs(column)).select(F.lit(column).alias("column_name"), row.alias("_row"))
+
     def examples(self, per_column: int = 5) -> DataFrame:
-        """The first differing pairs of each failing column, from keys that are not crowded."""
-        failing = self._pairs.select(F.explode("_failing").alias("column_name"), "_row")
-        return top_n(failing, per_column, ["column_name"], ["_row"]).select("column_name", "_row.*")
+        """Some differing pairs of each failing column, side by side."""
+        ordinary = self._pairs.select(F.explode("_failing").alias("column_name"), "_row")
+        crowded = (self._crowded_examples(column, per_column) for column in self.columns if self._has_crowds)
+        first = top_n(union_all([ordinary, *crowded]), per_column, ["column_name"], ["_row"])
+        return first.select("column_name", "_row.*")
