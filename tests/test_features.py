@@ -63,7 +63,7 @@ def test_bans_pass_down_from_the_lowest_excluded_parent_unless_a_code_has_its_ow
 
 def test_an_index_can_be_scaled_by_its_median(spark):
     indices = table(spark, "level string, index double", [("AH5", value) for value in (0.01, 2.0, 9.0)])
-    assert tuples(indices.select(metrics.median_scaled_index("index", ["level"]))) == [(0.05,), (1.0,), (1.75,)]
+    assert tuples(indices.select(metrics.median_scaled_index("index", 2.0))) == [(0.05,), (1.0,), (1.75,)]
 
 
 @pytest.mark.job("snapshot_capped_deciles")

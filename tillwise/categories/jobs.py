@@ -14,7 +14,7 @@ from tillwise.config import DEFAULTS, RunConfig
 from tillwise.functions.lines import is_in_store
 from tillwise.functions.numbers import flag
 from tillwise.functions.weeks import dated, span_start
-from tillwise.operators.rows import left_join_all
+from tillwise.operators.rows import left_join_all, union_all
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
@@ -75,7 +75,7 @@ def category_profile(
 ) -> DataFrame:
     """Store the full profile of each code sold in a range of weeks, by default the panel's, and return its core.
 
-    Each level is written as Parquet and as CSV, and a dated copy is kept.
+    Each level is written as Parquet and as CSV in folders of its own, and a dated copy is kept.
     """
     config = config.covering(first_week, last_week)
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
@@ -93,12 +93,15 @@ def category_profile(
     profile = left_join_all(statistics.volumes(levels), parts, CODE).withColumns(
         {"excluded": flag(F.col("rule_id").isNotNull()), "season_months": F.array_join("season_months", ",")}
     )
-    stored = out.table("category_profile", profile.fillna(0, [f"buyers_{month}" for month in MONTHS]), "level")
-    in_parallel(
-        spark, partial(out.csv, "category_profile_csv", stored, "level"), partial(
-            out.archive, "category_profile", stored
-        )
-    )
+    profile = materialize(profile.fillna(0, [f"buyers_{month}" for month in MONTHS]))
+
+    def publish(level: str) -> DataFrame:
+        own = out.table(f"category_profile/{level}", profile.where(F.col("level") == level))
+        out.csv(f"category_profile_csv/{level}", own)
+        out.archive(f"category_profile/{level}", own)
+        return own
+
+    stored = union_all(in_parallel(spark, *(partial(publish, level) for level in levels)))
     return stored.select(
         *CODE, "buyers", "trips", "sales", "penetration", *(f"season_{month}" for month in MONTHS),
         "cycle_days", "scaled_cycle", "excluded", "exclusion_type",

@@ -12,26 +12,27 @@ from tillwise.functions.members import is_house_account
 from tillwise.functions.numbers import clamp, money, ratio, total
 from tillwise.functions.weeks import in_weeks
 from tillwise.operators.fanout import spread
-from tillwise.operators.rows import union_all
 from tillwise.session import in_parallel, shared_property
-from tillwise.sources.scratch import materialize, materialize_lookup
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 CODE = ["level", "code"]
 DAYS_IN_MONTH = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 HISTORY_DAYS = 5 * 365
 LINES_PER_TASK = 100_000
+BUSIEST_SHOPPERS = 100
 
 # How season and purchase cycle are blended wherever they weight a score.
 SEASON_WEIGHT = 0.8
 CYCLE_WEIGHT = 0.2
 
 
-def households(trip_lines: DataFrame, members: DataFrame, yearly_cap: int = RESELLER_YEARLY_SPEND) -> DataFrame:
-    """Members who are no house account and never reached the cap in a calendar year, with their number of `lines`."""
+def shoppers(trip_lines: DataFrame, members: DataFrame, yearly_cap: int = RESELLER_YEARLY_SPEND) -> DataFrame:
+    """Each shopper's `lines`. One `is_household` if a member, no house account, and under the cap in every year."""
     yearly = trip_lines.groupBy(MEMBER, F.year(DAY)).agg(total("amount").alias("spend"), F.count("*").alias("lines"))
-    shoppers = yearly.groupBy(MEMBER).agg(F.max("spend").alias("best_year"), F.sum("lines").alias("lines"))
-    return shoppers.where(F.col("best_year") < yearly_cap).join(members.where(~is_house_account()), MEMBER, "left_semi")
+    totals = yearly.groupBy(MEMBER).agg(F.max("spend").alias("best_year"), F.sum("lines").alias("lines"))
+    is_household = (F.col("best_year") < yearly_cap) & ~is_house_account()
+    return totals.join(members, MEMBER, "left").select(MEMBER, "lines", is_household.alias("is_household"))
 
 
 def _per_code(lines: DataFrame, levels: Iterable[str], *columns: str) -> DataFrame:
@@ -44,9 +45,9 @@ def scaled_index(index: str, by: Sequence[str], low: float = 0.1, high: float =
     return bounded / F.avg(bounded).over(Window.partitionBy(*by))
 
 
-def median_scaled_index(index: str, by: Sequence[str], low: float = 0.05, high: float = 1.75) -> Column:
-    """An index relative to its group's median, with the extremes cut off afterwards."""
-    return clamp(ratio(index, F.median(index).over(Window.partitionBy(*by))), low, high)
+def median_scaled_index(index: str, median: float | None, low: float = 0.05, high: float = 1.75) -> Column:
+    """An index relative to its median, with the extremes cut off afterwards."""
+    return clamp(ratio(index, F.lit(median)), low, high)
 
 
 def volumes(lines: DataFrame, all_buyers: Column, levels: Iterable[str] = LEVELS) -> DataFrame:
@@ -88,8 +89,8 @@ def seasonality(monthly: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame
 
     Only years with both a January and a December count; a part year would favour the months it has.
     """
-    year = Window.partitionBy("year")
-    full_years = monthly.withColumn("_span", F.max("month").over(year) - F.min("month").over(year)).where("_span = 11")
+    spans = monthly.groupBy("year").agg((F.max("month") - F.min("month")).alias("span"))
+    full_years = monthly.join(spans.where("span = 11"), "year", "left_semi")
     pooled = _per_code(full_years, levels, "month", "units").groupBy(*CODE, "month").agg(F.sum("units").alias("units"))
     in_month = F.col("units") / F.element_at(F.lit(DAYS_IN_MONTH), F.col("month"))
     all_year = F.sum("units").over(Window.partitionBy(*CODE)) / sum(DAYS_IN_MONTH)
@@ -101,7 +102,7 @@ def purchase_cycle(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFram
     """The mean days between a member's purchases of a code, and how much shorter that is than usual.
 
     A member's gaps add up to their last date minus their first, so nothing has to be sorted. The usual
-    gap, between purchases of anything, joins each level as a row without a code.
+    gap is that between purchases of anything.
     """
 
     def mean_gaps(purchases: DataFrame, *keys: str) -> DataFrame:
@@ -110,10 +111,8 @@ def purchase_cycle(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFram
         )
         return per_buyer.groupBy(*keys).agg(ratio(F.sum("days"), F.sum("gaps")).alias("cycle_days"))
 
-    usual = mean_gaps(lines).withColumn("level", F.explode(F.lit(list(levels))))
     cycles = mean_gaps(_per_code(lines, levels, MEMBER, DAY), *CODE).dropna(subset="cycle_days")
-    usual_gap = F.max(F.when(F.col("code").isNull(), F.col("cycle_days"))).over(Window.partitionBy("level"))
-    indexed = union_all([cycles, usual]).withColumn("cycle_index", usual_gap / F.col("cycle_days")).where(has_code())
+    indexed = cycles.withColumn("cycle_index", mean_gaps(lines).scalar() / F.col("cycle_days"))
     return indexed.withColumn("scaled_cycle", scaled_index("cycle_index", ["level"]))
 
 
@@ -132,17 +131,18 @@ class ProductStatistics:
 
     @shared_property
     def _population(self) -> tuple[DataFrame, int]:
-        """The households' trip lines, and how many of them the busiest household has."""
+        """The households' trip lines, and a bound on how many of them one household has.
+
+        House accounts and resellers are the hot keys here, so the busiest of them leave ahead of the join.
+        """
         trip_lines = self.tables.purchases.where(F.col("qty_in_units") > 0).select(
             MEMBER, DAY, WEEK, *LEVELS.values(), "qty_in_units", "amount", "normal_prc_amt", "sales_qty"
         )
-        chosen = materialize(households(trip_lines, self.tables.members))
-        lines, busiest = in_parallel(
-            self.tables.spark,
-            lambda: materialize(trip_lines.join(chosen, MEMBER, "left_semi")),
-            lambda: chosen.agg(F.max("lines")).first()[0],
-        )
-        return lines, busiest or 0
+        known = materialize(shoppers(trip_lines, self.tables.members))
+        busiest = known.orderBy(F.desc("lines")).take(BUSIEST_SHOPPERS)
+        others = trip_lines.where(~F.col(MEMBER).isin([row[MEMBER] for row in busiest if not row.is_household]))
+        most_lines = max((row.lines for row in busiest if row.is_household or row is busiest[-1]), default=0)
+        return materialize(others.join(known.where("is_household"), MEMBER, "left_semi")), most_lines
 
     def _since(self, first_week: date) -> DataFrame:
         lines, _ = self._population
@@ -171,7 +171,7 @@ class ProductStatistics:
         return monthly_buyers(self._by_member(self.recent), levels)
 
     def seasonality(self, levels: Iterable[str] = LEVELS) -> DataFrame:
-        return seasonality(materialize_lookup(monthly_units(self.history)), levels)
+        return seasonality(materialize(monthly_units(self.history)), levels)
 
     def purchase_cycle(self, levels: Iterable[str] = LEVELS) -> DataFrame:
         return purchase_cycle(self._by_member(self.history), levels)
@@ -181,9 +181,9 @@ class ProductStatistics:
 
         def season() -> DataFrame:
             in_month = self.seasonality(levels).where(F.col("month") == F.lit(month))
-            return materialize_lookup(in_month.select(*CODE, "scaled_seasonality"))
+            return materialize(in_month.select(*CODE, "scaled_seasonality"))
 
         def cycle() -> DataFrame:
-            return materialize_lookup(self.purchase_cycle(levels).select(*CODE, "scaled_cycle"))
+            return materialize(self.purchase_cycle(levels).select(*CODE, "scaled_cycle"))
 
         return in_parallel(self.tables.spark, season, cycle)
