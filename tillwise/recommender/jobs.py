@@ -11,7 +11,6 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.categories.exclusions import at_level
 from tillwise.categories.metrics import ProductStatistics
 from tillwise.codes import CAMPAIGN, CATEGORY, DAY, MEMBER
 from tillwise.config import DEFAULTS, RunConfig
@@ -19,13 +18,14 @@ from tillwise.delivery.measurement import campaign_outcomes
 from tillwise.features.transactions import activity
 from tillwise.functions.members import tenure
 from tillwise.functions.numbers import flag
-from tillwise.operators.rows import first_per_key, left_join_all, literal_table, union_labelled
+from tillwise.offers.catalogue import article_coverage
+from tillwise.operators.rows import first_per_key, literal_table, union_labelled
 from tillwise.operators.statistics import summarize
-from tillwise.recommender import evaluation, ratings, rules
+from tillwise.recommender import evaluation, exposure, ratings, rules
 from tillwise.recommender.calibration import Logistic
-from tillwise.recommender.matrix import category_names
+from tillwise.recommender.matrix import MAX_CATEGORIES, category_names
 from tillwise.recommender.model import FactorSettings, TrainingSet
-from tillwise.recommender.scoring import Eligibility, Recommender, predictions_name
+from tillwise.recommender.scoring import Eligibility, Recommender, predictions_name, ruled_scores
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
@@ -45,7 +45,7 @@ def cf_interaction_matrix(
 ) -> DataFrame:
     """Store the member-by-category purchase matrix, its category totals and names, and the slate.
 
-    The options are the fields of `MatrixSpec`: level, dates and member filters.
+    The options are the fields of `MatrixSpec`: level, dates, member filters and the most categories to keep.
     """
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
     for bound in {"start", "end", "future_end"} & matrix_options.keys():
@@ -77,12 +77,15 @@ def cf_prepare_ratings(spark: SparkSession, data_dir: str, config: RunConfig = D
     return capped.select(MEMBER, CATEGORY, "rating", "sized_rating", "z_score", "min_max")
 
 
-def cf_train_model(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, **settings) -> DataFrame:
+def cf_train_model(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, max_categories: int = MAX_CATEGORIES, **settings
+) -> DataFrame:
     """Train and save the factor model, score the slate with the saved copy, and record how good it is.
 
-    The options are the fields of `FactorSettings`.
+    It covers the `max_categories` best-selling categories. The further options are the fields of `FactorSettings`.
     """
-    recommender, out = Recommender(Tables(spark, data_dir, config)), Outputs(spark, config)
+    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
+    recommender = Recommender(tables, max_categories=max_categories)
     slate = recommender.model_slate(out, FactorSettings(**settings))
     scores = out.table(f"recommender/{recommender.level}/scores", slate.select(*SLATE, "score"))
     out.document(f"{recommender.model_name}/evaluation", evaluation.ranking_metrics(scores).first().asDict())
@@ -125,19 +128,21 @@ def cf_recommend(
     levels: Sequence[str] = ("AH5", "AH4"),
     per_member: int = 215,
     train: bool = True,
+    model: Mapping | None = None,
     **filters,
 ) -> DataFrame:
     """Score, judge, label and publish each member's best categories at each level, as one table.
 
-    Without `train`, the models that an earlier run saved are used. The filters are those of `rules.recommend`.
+    Without `train`, the models that an earlier run saved are used; with it, `model` may hold fields of
+    `FactorSettings`. The filters are those of `rules.recommend`.
     """
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
-    statistics = ProductStatistics(tables)
+    statistics, settings = ProductStatistics(tables), FactorSettings(**(model or {}))
     recommenders = [Recommender(tables, statistics, level=level) for level in levels]
     eligibility, *slates = in_parallel(
         spark,
         partial(Eligibility, tables, list(levels)),
-        *(partial(recommender.model_slate, out, FactorSettings(), train) for recommender in recommenders),
+        *(partial(recommender.model_slate, out, settings, train) for recommender in recommenders),
     )
 
     def publish(recommender: Recommender, slate: DataFrame) -> DataFrame:
@@ -158,26 +163,18 @@ def cf_baseline_slate(spark: SparkSession, data_dir: str, config: RunConfig = DE
     return Recommender(Tables(spark, data_dir, config), trips_only=True).baseline.select(*SLATE, "score")
 
 
-def _ruled_scores(tables: Tables) -> DataFrame:
-    recommender = Recommender(tables)
-    level = recommender.level
-    slate, eligibility, indices = in_parallel(
-        tables.spark,
-        lambda: recommender.scores,
-        partial(Eligibility, tables, [level]),
-        partial(recommender.statistics.indices, [level], tables.as_of.month),
-    )
-    by_category = (at_level(index, level, CATEGORY) for index in indices)
-    judged = left_join_all(eligibility.judge(slate, level), by_category, [CATEGORY])
-    weight = rules.score_weight()
-    return judged.select(
-        MEMBER, CATEGORY, "reason", weight.alias("weight"), rules.signed(F.col("score") * weight).alias("signed_score")
-    )
-
-
 def cf_business_rules(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Weight scores by season and purchase cycle, and negate those of categories a member must not be offered."""
-    return _ruled_scores(Tables(spark, data_dir, config))
+    return ruled_scores(Tables(spark, data_dir, config))
+
+
+def cf_exposure_weights(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
+    """Weight scores by how often each member was mailed offers in the category, relative to the median exposure."""
+    tables = Tables(spark, data_dir, config)
+    recommender = Recommender(tables, trips_only=True)
+    coverage = article_coverage(tables.offers, tables.current_items)
+    counts = exposure.exposure_counts(tables.raw("offer_assignments"), coverage, recommender.interactions)
+    return exposure.weigh_by_exposure(recommender.scores, materialize(counts))
 
 
 def cf_unscored_members(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -186,7 +183,7 @@ def cf_unscored_members(spark: SparkSession, data_dir: str, config: RunConfig =
     members = tables.today(tables.members.select(MEMBER, tenure(config.as_of).alias("tenure")))
     scores, behaviour = in_parallel(
         spark,
-        partial(_ruled_scores, tables),
+        partial(ruled_scores, tables),
         lambda: materialize(members.roll(activity(tables.receipts, tables.lines), spend=[12, 52], trips=[12, 52])),
     )
     unscored = scores.groupBy(MEMBER).agg(F.max("signed_score").alias("best")).where(F.col("best") <= 0)

@@ -14,7 +14,7 @@ from tillwise.functions.numbers import money, or_zero, ratio, total_if
 from tillwise.functions.weeks import dated, span_start
 from tillwise.operators.fanout import pair_with_each, spread
 from tillwise.session import in_parallel
-from tillwise.sources.scratch import materialize, materialize_lookup
+from tillwise.sources.scratch import materialize
 
 # For each level, the column that names a category and the names that mean it has none.
 CATEGORY_NAMES = {
@@ -40,6 +40,7 @@ class MatrixSpec:
     member_types: tuple[int, ...] = (4, 5, 8)
     tenured_only: bool = False
     least_categories: int = 1
+    max_categories: int = MAX_CATEGORIES
 
     @classmethod
     def ending(cls, as_of: date, **options) -> Self:
@@ -79,11 +80,14 @@ def category_names(items: DataFrame, level: str) -> DataFrame:
 
 
 class Interactions:
-    """Purchase pairs, cut to the best-selling categories. Pairs need `sales` only if there are too many."""
+    """Purchase pairs, cut to the best-selling categories.
+
+    The pairs are read several times and should be stored. They need `sales` only if there are too many categories.
+    """
 
     def __init__(self, pairs: DataFrame, max_categories: int = MAX_CATEGORIES):
         self.max_categories = max_categories
-        self.pairs, trips = materialize(pairs), F.col("trips")
+        self.pairs, trips = pairs, F.col("trips")
         totals = self.matrix.groupBy(CATEGORY).agg(
             F.count("*").alias("buyers"),
             F.sum(trips).alias("category_trips"),
@@ -91,10 +95,10 @@ class Interactions:
             total_if(trips < BUSINESS_TRIPS, trips).alias("household_trips"),
             *([money(F.sum("sales")).alias("category_sales")] if "sales" in pairs.columns else []),
         )
-        self.categories, category_count, self.member_count = in_parallel(
-            pairs.sparkSession, partial(materialize_lookup, totals), totals.count, self._count_members
+        self.categories, self.member_count = in_parallel(
+            pairs.sparkSession, partial(materialize, totals), self._count_members
         )
-        if category_count > max_categories:
+        if self.categories.count() > max_categories:
             self.categories = self.categories.orderBy(F.desc("category_sales"), CATEGORY).limit(max_categories)
             self.pairs = self.pairs.join(self.categories, CATEGORY, "left_semi").select(*pairs.columns)
             self.member_count = self._count_members()

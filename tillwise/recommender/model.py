@@ -9,24 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.codes import CATEGORY, MEMBER
-from tillwise.operators.fanout import task_count
 from tillwise.operators.ordering import with_position
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
 
-RATINGS_PER_BLOCK = 50_000
+# What a task holds for each factor, each member's array of them and each rating.
+FACTOR_BYTES, ARRAY_BYTES, RATING_BYTES = 4, 24, 8
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """`ratings` names what is factorised: `normalised` ratings, raw `trips`, or `binary` purchases."""
+    """`ratings` names what is factorised: `normalised` ratings, raw `trips`, or `binary` purchases.
+
+    The blocks are the tasks over which members and categories are spread. They also seed the starting factors, so
+    they belong to the model and never follow the cluster or the data. Allow a member block for every few million
+    ratings. A category block receives the factors of all its buyers, so more of them only multiply that traffic.
+    """
 
     rank: int = 10
     regularisation: float = 0.1
     alpha: float = 1
     iterations: int = 10
     ratings: str = "normalised"
+    member_blocks: int = 4
+    category_blocks: int = 2
 
 
 @dataclass(frozen=True)
@@ -78,7 +85,11 @@ class TrainingSet:
         users = self.member_ids.withColumnRenamed("id", "user")
         items = self.category_ids.withColumnRenamed("id", "item")
         self.ratings = materialize(ratings.join(users, MEMBER).join(items, CATEGORY).select("user", "item", "rating"))
-        self.blocks = min(task_count(spark), 1 + self.ratings.count() // RATINGS_PER_BLOCK)
+
+    def category_block_bytes(self, settings: FactorSettings) -> int:
+        """The memory that the task of one category block needs if every member buys from it."""
+        factors = self.member_ids.count() * (ARRAY_BYTES + FACTOR_BYTES * settings.rank)
+        return factors + self.ratings.count() * RATING_BYTES // settings.category_blocks
 
     def fit(self, settings: FactorSettings, seed: int) -> FactorModel:
         als = ALS(
@@ -88,8 +99,8 @@ class TrainingSet:
             maxIter=settings.iterations,
             implicitPrefs=True,
             nonnegative=True,
-            numUserBlocks=self.blocks,
-            numItemBlocks=self.blocks,
+            numUserBlocks=settings.member_blocks,
+            numItemBlocks=settings.category_blocks,
             seed=seed,
         )
         return FactorModel(als.fit(self.ratings), self.member_ids, self.category_ids)

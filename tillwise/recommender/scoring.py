@@ -1,6 +1,7 @@
 """The recommender at one product level, wired to a run's tables."""
 
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from tillwise.features.families import keyword_affinity
 from tillwise.functions.members import probability
 from tillwise.loading import sites
 from tillwise.loading.conform import purchases
+from tillwise.operators.rows import left_join_all
 from tillwise.recommender import ratings, rules
 from tillwise.recommender.baseline import baseline_slate, category_parents
-from tillwise.recommender.matrix import MAX_CATEGORIES, Interactions, MatrixSpec, purchase_pairs
+from tillwise.recommender.matrix import Interactions, MatrixSpec, purchase_pairs
 from tillwise.recommender.model import FactorModel, FactorSettings, TrainingSet
 from tillwise.session import in_parallel, shared_property
 from tillwise.sources.outputs import Outputs, read_table
@@ -50,11 +52,12 @@ class Recommender:
 
     @shared_property
     def interactions(self) -> Interactions:
-        tables = self.tables
-        if self.trips_only and tables.items.select(LEVELS[self.level]).distinct().count() <= MAX_CATEGORIES:
-            pairs = purchase_pairs(purchases(tables.lines_with_repeats), tables.members, self.spec)
-            return Interactions(pairs.drop("sales", "units"))
-        return Interactions(purchase_pairs(tables.purchases, tables.members, self.spec))
+        tables, spec = self.tables, self.spec
+        if self.trips_only and tables.items.select(LEVELS[self.level]).distinct().count() <= spec.max_categories:
+            pairs = purchase_pairs(purchases(tables.lines_with_repeats), tables.members, spec).drop("sales", "units")
+        else:
+            pairs = purchase_pairs(tables.purchases, tables.members, spec)
+        return Interactions(materialize(pairs), spec.max_categories)
 
     @shared_property
     def scaled_values(self) -> DataFrame:
@@ -80,9 +83,14 @@ class Recommender:
 
     def train(self, out: Outputs, settings: FactorSettings) -> None:
         """Fit a model and save it with its id mappings and settings."""
-        seed = self.tables.config.seed
-        TrainingSet(self.ratings(settings.ratings)).fit(settings, seed).save(out, self.model_name)
-        out.document(f"{self.model_name}/settings", asdict(settings) | asdict(self.spec) | {"seed": seed})
+        seed, training = self.tables.config.seed, TrainingSet(self.ratings(settings.ratings))
+        _, block_bytes = in_parallel(
+            out.spark,
+            lambda: training.fit(settings, seed).save(out, self.model_name),
+            partial(training.category_block_bytes, settings),
+        )
+        facts = {"seed": seed, "category_block_bytes": block_bytes}
+        out.document(f"{self.model_name}/settings", asdict(settings) | asdict(self.spec) | facts)
 
     def model_slate(self, out: Outputs, settings: FactorSettings, train: bool = True) -> DataFrame:
         """The slate of rated members and categories, scored by the saved model, which is trained first if asked."""
@@ -129,3 +137,21 @@ class Eligibility:
     def judge(self, slate: DataFrame, level: str) -> DataFrame:
         exclusions, carried = at_level(self.exclusions, level, CATEGORY), at_level(self.carried, level, CATEGORY)
         return rules.with_reason(slate, exclusions, self.shoppers, carried, self.month)
+
+
+def ruled_scores(tables: Tables) -> DataFrame:
+    """The slate with each score's `weight`, any `reason` against offering it, and the resulting `signed_score`."""
+    recommender = Recommender(tables)
+    level = recommender.level
+    slate, eligibility, indices = in_parallel(
+        tables.spark,
+        lambda: recommender.scores,
+        partial(Eligibility, tables, [level]),
+        partial(recommender.statistics.indices, [level], tables.as_of.month),
+    )
+    by_category = (at_level(index, level, CATEGORY) for index in indices)
+    judged = left_join_all(eligibility.judge(slate, level), by_category, [CATEGORY])
+    weight = rules.score_weight()
+    return judged.select(
+        MEMBER, CATEGORY, "reason", weight.alias("weight"), rules.signed(F.col("score") * weight).alias("signed_score")
+    )
