@@ -34,25 +34,35 @@ def planned_recency(tables: Tables) -> DataFrame:
     return exposure_recency(tables.raw("offer_assignments"), tables.offers, others, planned.inhome_date)
 
 
-def suppress_recent(
-    candidates: DataFrame, recency: DataFrame, days: int = 30, channels: Sequence[str] = PRINT_CHANNELS
-) -> DataFrame:
-    """Keep the candidates whose like was never sent, or whose `nearest_days` are more than `days`.
+def _nearest(recency: DataFrame, channels: Sequence[str]) -> DataFrame:
+    in_channels = recency.where(F.col("channel").isin(*channels))
+    return in_channels.groupBy(MEMBER, "kind", "subject").agg(F.min("days").alias("nearest_days"))
 
-    All basket offers are alike; other offers are alike if they share a class.
-    """
-    nearest = recency.where(F.col("channel").isin(*channels)).groupBy(MEMBER, "kind", "subject").agg(
-        F.min("days").alias("nearest_days")
-    )
+
+def _with_likeness(offers: DataFrame) -> DataFrame:
+    """All basket offers are alike; other offers are alike if they share a class."""
     is_basket = F.col("cpn_type") == "basket"
-    keyed = candidates.withColumns(
+    return offers.withColumns(
         {
             "kind": F.when(is_basket, "type").otherwise("class"),
             "subject": F.when(is_basket, "basket").otherwise(F.col("cpn_class_id").cast("string")),
         }
     )
-    matched = keyed.join(nearest, [MEMBER, "kind", "subject"], "left").select(*candidates.columns, "nearest_days")
-    return matched.where(F.col("nearest_days").isNull() | (F.col("nearest_days") > days))
+
+
+def suppress_recent(
+    candidates: DataFrame, recency: DataFrame, days: int = 30, channels: Sequence[str] = PRINT_CHANNELS
+) -> DataFrame:
+    """Keep the candidates whose like was never sent, or whose `nearest_days` are more than `days`."""
+    matched = _with_likeness(candidates).join(_nearest(recency, channels), [MEMBER, "kind", "subject"], "left")
+    fresh = matched.where(F.col("nearest_days").isNull() | (F.col("nearest_days") > days))
+    return fresh.select(*candidates.columns, "nearest_days")
+
+
+def resting_pairs(offers: DataFrame, recency: DataFrame, days: int, channels: Sequence[str] = PRINT_CHANNELS) -> DataFrame:
+    """The pairs of member and offer that `suppress_recent` would remove."""
+    recent = _nearest(recency, channels).where(F.col("nearest_days") <= days)
+    return recent.join(_with_likeness(offers), ["kind", "subject"]).select(MEMBER, OFFER)
 
 
 def thin_offer(candidates: DataFrame, offer: Column | str, share: float) -> DataFrame:

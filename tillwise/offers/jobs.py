@@ -13,7 +13,8 @@ from tillwise.functions.numbers import flag
 from tillwise.loading.conform import purchases
 from tillwise.offers import affinity, catalogue, exposure
 from tillwise.offers.bank import OfferBank
-from tillwise.offers.planning import PLACEHOLDER, OfferOverrides, OfferPlan, past_year
+from tillwise.offers.pairs import PLACEHOLDER
+from tillwise.offers.planning import OfferOverrides, OfferPlan, past_year
 from tillwise.operators.rows import settings_rows
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
@@ -77,7 +78,7 @@ def offer_article_coverage(spark: SparkSession, data_dir: str, config: RunConfig
 def member_product_trips(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Count each member's purchases of the past year, and their recency, by article, category and group."""
     tables = Tables(spark, data_dir, config)
-    trips = affinity.product_trips(purchases(tables.lines).where(past_year(tables)), tables.current_items)
+    trips = affinity.product_trips(purchases(tables.lines_with_repeats).where(past_year(tables)), tables.current_items)
     return trips.select(MEMBER, "level", "code", "trips", _days_since_last(config))
 
 
@@ -111,7 +112,7 @@ def offer_candidates(spark: SparkSession, data_dir: str, config: RunConfig = DEF
     The stored table also has coupon usage, discount depth and each member's placeholder.
     """
     plan = OfferPlan(Tables(spark, data_dir, config))
-    candidates = plan.candidates.join(plan.usage, [MEMBER, OFFER], "left")
+    candidates = plan.pool.candidates().join(plan.usage, [MEMBER, OFFER], "left")
     stored = Outputs(spark, config).table("offer_candidates", candidates)
     real = stored.where(F.col("cpn_type") != PLACEHOLDER)
     return real.select(MEMBER, OFFER, "cpn_type", "trips", "adjusted_trips", "score", CATEGORY)
@@ -129,7 +130,7 @@ def suppress_exposed_offers(
     tables = Tables(spark, data_dir, config)
     plan = OfferPlan(tables, seasonal=False)
     fresh = exposure.suppress_recent(
-        plan.candidates.where(F.col("cpn_type") != PLACEHOLDER), exposure.planned_recency(tables)
+        plan.pool.candidates().where(F.col("cpn_type") != PLACEHOLDER), exposure.planned_recency(tables)
     )
     first_category_offer = plan.offers.where(F.col("cpn_type") == "category").agg(F.min(OFFER)).scalar()
     thinned = exposure.thin_offer(fresh, scarce or first_category_offer, share)

@@ -12,18 +12,15 @@ from tillwise.categories.metrics import ProductStatistics
 from tillwise.codes import CAMPAIGN, CATEGORY, MEMBER, OFFER
 from tillwise.functions.weeks import dated
 from tillwise.offers import affinity, catalogue
-from tillwise.operators.fanout import pair_with_each, spread
-from tillwise.operators.rows import left_join_all, literal_table, union_all
+from tillwise.offers.pairs import PAIR, PLACEHOLDER, SparsePool
+from tillwise.operators.rows import literal_table, union_all
 from tillwise.recommender.scoring import Recommender, published_scores
 from tillwise.session import in_parallel, shared_property
-from tillwise.sources.scratch import materialize, materialize_lookup
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 OFFER_TYPES = ("article", "category", "basket")
 
-# The offer number and type of the one row per member that stands for a slot with fixed content.
-PLACEHOLDER = "placeholder"
-
 MEMBER_FACTS = ("tenure", "probability", "days_to_expiry")
 OFFER_FACTS = ("cpn_type", "cpn_class_id", "cpn_dollar_threshold", "dollar_off", "discount_depth")
 
@@ -38,11 +35,16 @@ class OfferOverrides:
     always_backfill: Sequence[str] = ()
 
 
-def best_category_scores(scores: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Per member and offer, the row of the best-scored category that the offer covers; ties go to the lowest."""
-    categories = coverage.select(OFFER, F.col("ah5_cd").alias(CATEGORY)).distinct()
+def best_category_scores(scores: DataFrame, coverage: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Per member and offer, the row of the best-scored category that the offer covers; ties go to the lowest.
+
+    With distinct `pairs` of member and offer, only those are looked at.
+    """
+    categories, keys = coverage.select(OFFER, F.col("ah5_cd").alias(CATEGORY)).distinct(), [CATEGORY]
+    if pairs is not None:
+        categories, keys = pairs.join(categories, OFFER), [MEMBER, CATEGORY]
     facts = [column for column in scores.columns if column not in (MEMBER, CATEGORY)]
-    best = scores.join(categories, CATEGORY).groupBy(MEMBER, OFFER).agg(
+    best = scores.join(categories, keys).groupBy(MEMBER, OFFER).agg(
         F.min(F.struct((-F.col("score")).alias("_order"), CATEGORY, *facts)).alias("best")
     )
     return best.select(MEMBER, OFFER, "best.*").drop("_order")
@@ -86,11 +88,11 @@ class OfferPlan:
         planned = tables.of_planned(tables.offers)
         banned = catalogue.banned_articles(planned, inherited_exclusions(tables.items, tables.rules))
         judged = catalogue.catalogue(planned, banned, self.overrides.kept_despite_bans)
-        return materialize_lookup(judged.where(F.col("status") == "kept"))
+        return materialize(judged.where(F.col("status") == "kept"))
 
     @shared_property
     def coverage(self) -> DataFrame:
-        return materialize_lookup(catalogue.article_coverage(self.offers, self.tables.current_items))
+        return materialize(catalogue.article_coverage(self.offers, self.tables.current_items))
 
     @shared_property
     def targets(self) -> DataFrame:
@@ -124,33 +126,31 @@ class OfferPlan:
             self.offers, homes, demand, chosen.heroes, chosen.never_backfill, chosen.always_backfill
         )
 
-    @shared_property
+    @property
     def offer_scores(self) -> DataFrame:
         tables = self.tables
         scores = published_scores(tables) if tables.config.scores_dir else Recommender(tables).baseline
         wanted = scores.select(MEMBER, CATEGORY, "score", "past_trips", "relative_trips")
-        return materialize(best_category_scores(wanted.join(self.audience, MEMBER, "left_semi"), self.coverage))
+        return best_category_scores(wanted.join(self.audience, MEMBER, "left_semi"), self.coverage)
+
+    def _history(self) -> DataFrame:
+        """The pairs of audience member and offer that have trips or a score."""
+        trips, scores = in_parallel(
+            self.tables.spark,
+            lambda: self.affinity.join(self.audience, MEMBER, "left_semi"),
+            lambda: self.offer_scores if self.scored else None,
+        )
+        return materialize(trips.join(scores, PAIR, "full")) if self.scored else trips
 
-    def _every_pair(self) -> DataFrame:
+    def _pooled_offers(self) -> tuple[DataFrame, int]:
         placeholder = literal_table(self.tables.spark, [(PLACEHOLDER, PLACEHOLDER)], f"{OFFER} string, cpn_type string")
-        members = spread(self.audience.select(MEMBER, *MEMBER_FACTS), MEMBER)
         offers = self.offers.where(F.col("cpn_type").isin(*OFFER_TYPES)).select(CAMPAIGN, OFFER, *OFFER_FACTS)
-        return pair_with_each(members, union_all([offers, placeholder]))
+        return union_all([offers, placeholder]), offers.count() + 1
 
     @shared_property
-    def pairs(self) -> DataFrame:
-        """Every audience member with every offer and a placeholder, with their trips and scores.
-
-        An article offer `is_candidate` only if something speaks for it; all other offers always are.
-        """
-        parts = [self._every_pair, lambda: self.affinity, *([lambda: self.offer_scores] if self.scored else [])]
-        every_pair, *facts = in_parallel(self.tables.spark, *parts)
-        pairs = left_join_all(every_pair, facts, [MEMBER, OFFER])
-        has_merit = (F.col("trips") > 0) | (F.col("score") > 0 if self.scored else F.lit(False))
-        is_candidate = F.coalesce((F.col("cpn_type") != "article") | has_merit, F.lit(False))
-        counts = [column for column in ("trips", "adjusted_trips") if column in pairs.columns]
-        return pairs.withColumn("is_candidate", is_candidate).fillna(0, counts)
-
-    @property
-    def candidates(self) -> DataFrame:
-        return self.pairs.where("is_candidate").drop("is_candidate")
+    def pool(self) -> SparsePool:
+        """The audience, the offers and what is known of their pairs."""
+        members, (offers, count), history = in_parallel(
+            self.tables.spark, lambda: self.audience.select(MEMBER, *MEMBER_FACTS), self._pooled_offers, self._history
+        )
+        return SparsePool(members, offers, count, history)

@@ -11,6 +11,7 @@ from tillwise.config import DEFAULTS, RunConfig
 from tillwise.features import families
 from tillwise.features.transactions import visits
 from tillwise.functions.numbers import flag
+from tillwise.offers.pairs import Pool
 from tillwise.offers.planning import OfferPlan
 from tillwise.operators.rows import union_all, union_labelled
 from tillwise.ranking import messages, presets, strategies
@@ -20,11 +21,11 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 
-def _pool(spark: SparkSession, data_dir: str, config: RunConfig, **needs: bool) -> DataFrame:
+def _pool(spark: SparkSession, data_dir: str, config: RunConfig, **needs: bool) -> Pool:
     return personal_pool(OfferPlan(Tables(spark, data_dir, config), **needs))
 
 
-def _per_product_type(strategy: Strategy, pool: DataFrame, k: int) -> DataFrame:
+def _per_product_type(strategy: Strategy, pool: Pool, k: int) -> DataFrame:
     return union_all(Step(strategy, offer_type).rank(pool, k) for offer_type in ("article", "category"))
 
 
@@ -88,7 +89,7 @@ def rank_basket_offers(spark: SparkSession, data_dir: str, config: RunConfig = D
     tables = Tables(spark, data_dir, config)
     baskets = tables.of_planned(tables.offers).where(F.col("cpn_type") == "basket")
     members = materialize(usual_baskets(tables, audience_of(tables)))
-    pool = plain_pool(members, baskets.select(CAMPAIGN, OFFER, THRESHOLD))
+    pool = plain_pool(members, baskets.select(CAMPAIGN, OFFER, "cpn_type", THRESHOLD))
     lists = {
         "tier": strategies.BasketTier().rank(pool, EVERY_OFFER),
         "hardest": strategies.Hardest().rank(pool, k),
@@ -101,7 +102,7 @@ def rank_basket_offers(spark: SparkSession, data_dir: str, config: RunConfig = D
 def rank_random_offers(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, k: int = 6) -> DataFrame:
     """Deal offers for control arms in a reproducible random order: each member's own, and one shared by all."""
     plan = OfferPlan(Tables(spark, data_dir, config))
-    pool = plain_pool(plan.audience.select(MEMBER), plan.offers.select(CAMPAIGN, OFFER))
+    pool = plain_pool(plan.audience.select(MEMBER), plan.offers.select(CAMPAIGN, OFFER, "cpn_type"))
     lists = {"personal": strategies.Random().rank(pool, k), "shared": strategies.Random(shared=True).rank(pool, k)}
     return union_labelled("strategy", lists).select(MEMBER, "strategy", "rank", OFFER)
 

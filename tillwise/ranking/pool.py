@@ -1,47 +1,54 @@
-"""Pools: the member-and-offer rows, with everything a strategy may rank on."""
+"""The pools that strategies rank, with everything they may rank on."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.codes import MEMBER, OFFER
 from tillwise.features.transactions import activity
-from tillwise.functions.numbers import total
+from tillwise.offers.pairs import SparsePool, has_merit
 from tillwise.offers.planning import OfferPlan
-from tillwise.operators.fanout import pair_with_each, spread
+from tillwise.operators.rows import literal_table
 from tillwise.propensity.value import average_basket
 from tillwise.session import in_parallel
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 
-def offer_standing(candidates: DataFrame) -> DataFrame:
-    """How each offer does across the audience. Sums are rounded, so that their order cannot decide a tie."""
+def with_standing(offers: DataFrame, history: DataFrame) -> DataFrame:
+    """Add how each offer does across the audience, leaving out the article offers that nothing speaks for.
+
+    Sums are rounded, so that their order cannot decide a tie.
+    """
     trips = F.col("trips")
-    scores = [total("score").cast("double").alias("total_score")] if "score" in candidates.columns else []
-    return candidates.groupBy(OFFER).agg(
+    totals = {"total_trips": F.round(F.sum(trips), 6)}
+    if "score" in history.columns:
+        totals["total_score"] = F.sum("score").cast("double")
+    standing = history.where(has_merit(history)).groupBy(OFFER).agg(
         F.round(F.avg(F.when(trips > 0, trips)), 6).alias("mean_trips"),
-        F.round(F.sum(trips), 6).alias("total_trips"),
-        *scores,
+        *(column.alias(name) for name, column in totals.items()),
+        F.lit(True).alias("_wanted"),
     )
+    known = offers.join(standing, OFFER, "left").where(F.col("_wanted") | (F.col("cpn_type") != "article"))
+    return known.drop("_wanted").fillna(0, list(totals))
 
 
-def personal_pool(plan: OfferPlan) -> DataFrame:
-    """The plan's pairs with each offer's standing and qualifiers. Offers that nobody could get are left out."""
-    pairs, qualifiers = in_parallel(
-        plan.tables.spark,
-        lambda: materialize(plan.pairs),
-        lambda: materialize(plan.qualifiers) if plan.seasonal else None,
+def personal_pool(plan: OfferPlan) -> SparsePool:
+    """The plan's pool with each offer's standing and qualifiers."""
+    pool, qualifiers = in_parallel(
+        plan.tables.spark, lambda: plan.pool, lambda: materialize(plan.qualifiers) if plan.seasonal else None
     )
-    standing = offer_standing(pairs.where("is_candidate"))
+    offers = with_standing(pool.offers, pool.history)
     if qualifiers:
-        standing = standing.join(qualifiers.select(OFFER, "hero_eligible", "backfill_eligible"), OFFER, "left")
-    return pairs.join(materialize(standing), OFFER)
+        offers = offers.join(qualifiers.select(OFFER, "hero_eligible", "backfill_eligible"), OFFER, "left")
+    return replace(pool, offers=materialize(offers))
 
 
-def plain_pool(members: DataFrame, offers: DataFrame) -> DataFrame:
-    """Every member with every offer and no purchase history, so that ties go straight to the lot."""
-    no_history = {"trips": F.lit(0.0), "mean_trips": F.lit(0.0), "is_candidate": F.lit(True)}
-    return pair_with_each(spread(members, MEMBER), offers).withColumns(no_history)
+def plain_pool(members: DataFrame, offers: DataFrame) -> SparsePool:
+    """A pool without purchase history, so that ties go straight to the lot."""
+    no_history = literal_table(members.sparkSession, [], f"{MEMBER} bigint, {OFFER} string, trips double")
+    return SparsePool(members, offers.withColumn("mean_trips", F.lit(0.0)), offers.count(), no_history)
 
 
 def usual_baskets(tables: Tables, audience: DataFrame) -> DataFrame:

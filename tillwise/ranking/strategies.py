@@ -1,6 +1,7 @@
 """Ranking strategies. Each turns a pool into every member's first `k` rows, so they nest freely.
 
-All ranking is per member, over at most one row per offer, and Spark cuts each list to `k` before it shuffles.
+A strategy asks the pool only for the pairs that it could pick. All ranking is per member, over at most one row per
+offer, and Spark cuts each list to `k` before it shuffles.
 """
 
 from abc import ABC, abstractmethod
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.codes import CAMPAIGN, CATEGORY, MEMBER, NEW_MEMBER_DAYS, OFFER
 from tillwise.functions.hashing import lot, text_hash, uniform
 from tillwise.functions.numbers import exact, first_match, flag
-from tillwise.offers.planning import PLACEHOLDER
+from tillwise.offers.pairs import PLACEHOLDER, ListedPool, Pool
 from tillwise.operators.fanout import spread
 from tillwise.operators.rows import first_per_key, top_n, union_all
 from tillwise.recommender import rules
@@ -29,12 +30,12 @@ def stable_order() -> list[Column]:
     return [F.desc("trips"), F.desc_nulls_last("mean_trips"), lot().desc()]
 
 
-def _real_offers(pool: DataFrame) -> DataFrame:
-    return pool.where(F.col(OFFER) != PLACEHOLDER)
+def _is_real() -> Column:
+    return F.col(OFFER) != PLACEHOLDER
 
 
 def _best(rows: DataFrame, k: int, *order: Column) -> DataFrame:
-    return top_n(_real_offers(rows), k, [MEMBER], [*order, *stable_order()])
+    return top_n(rows.where(_is_real()), k, [MEMBER], [*order, *stable_order()])
 
 
 def _renumber(rows: DataFrame, k: int) -> DataFrame:
@@ -42,9 +43,12 @@ def _renumber(rows: DataFrame, k: int) -> DataFrame:
 
 
 class Strategy(ABC):
+    def rank(self, pool: Pool | DataFrame, k: int) -> DataFrame:
+        """Up to `k` pairs per member, with a `rank` from 1 without gaps. A table is the pool of its rows."""
+        return self._rank(pool if isinstance(pool, Pool) else ListedPool(pool), k)
+
     @abstractmethod
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
-        """Up to `k` of the pool's rows per member, with a `rank` from 1 without gaps."""
+    def _rank(self, pool: Pool, k: int) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -55,10 +59,10 @@ class ByColumns(Strategy):
     where: str = "true"
     ascending: bool = False
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
         direction = F.asc_nulls_last if self.ascending else F.desc_nulls_last
         order = (direction(F.expr(column)) for column in self.columns)
-        return _best(pool.where("is_candidate").where(self.where), k, *order)
+        return _best(pool.candidates().where(self.where), k, *order)
 
 
 @dataclass(frozen=True)
@@ -67,8 +71,8 @@ class ByTrips(Strategy):
 
     least_trips: float = 0
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
-        return _best(pool.where((F.col("trips") > 0) & (F.col("trips") >= self.least_trips)), k)
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
+        return _best(pool.known().where((F.col("trips") > 0) & (F.col("trips") >= self.least_trips)), k)
 
 
 @dataclass(frozen=True)
@@ -85,8 +89,9 @@ class Popular(Strategy):
             return F.col(f"total_{self.measure}")
         return F.when(F.col("cpn_type") == "category", F.col("total_score")).otherwise(F.col("total_trips"))
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
-        return _best(pool.where(F.col("backfill_eligible") == 1), k, self.popularity().desc())
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
+        order = self.popularity().desc()
+        return _best(pool.leading(F.col("backfill_eligible") == 1, [order], k), k, order)
 
 
 @dataclass(frozen=True)
@@ -119,9 +124,9 @@ class ByScore(Strategy):
             return matches
         return (F.col("tenure") < NEW_MEMBER_DAYS) | (F.col("tenure").isNotNull() & matches)
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
         member = Window.partitionBy(MEMBER)
-        rows = pool.where(F.col("score").isNotNull()).where(self.where)
+        rows = pool.known().where(F.col("score").isNotNull()).where(self.where)
         if self.label:
             rows = rows.where(self._has_label())
         if self.share_of_best is not None:
@@ -138,7 +143,7 @@ class ByScore(Strategy):
         picks = _renumber(rows, k)
         return self._compare_with_unfiltered(picks, pool, k) if self.same_rank else picks
 
-    def _compare_with_unfiltered(self, picks: DataFrame, pool: DataFrame, k: int) -> DataFrame:
+    def _compare_with_unfiltered(self, picks: DataFrame, pool: Pool, k: int) -> DataFrame:
         unfiltered = ByScore(per_category=self.per_category).rank(pool, k)
         both = picks.join(unfiltered.select(MEMBER, OFFER, F.col("rank").alias("_usual")), [MEMBER, OFFER], "left")
         flagged = both.withColumn("same_rank", flag(F.col("rank") == F.col("_usual"))).drop("_usual")
@@ -152,9 +157,9 @@ class Fixed(Strategy):
     cases: tuple[tuple[str, str], ...] = ()
     otherwise: str | None = None
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
         offer = first_match(*((F.expr(test), offer) for test, offer in self.cases), otherwise=self.otherwise)
-        placeholders = pool.where(F.col("cpn_type") == PLACEHOLDER)
+        placeholders = pool.pairs(F.col("cpn_type") == PLACEHOLDER)
         return placeholders.withColumns({OFFER: offer, "rank": F.lit(1)}).dropna(subset=OFFER)
 
 
@@ -164,9 +169,9 @@ class Random(Strategy):
 
     shared: bool = False
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
-        ticket = text_hash(CAMPAIGN, OFFER) if self.shared else lot()
-        return top_n(_real_offers(pool), k, [MEMBER], [ticket.desc()])
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
+        order = [(text_hash(CAMPAIGN, OFFER) if self.shared else lot()).desc()]
+        return top_n(pool.leading(_is_real(), order, k) if self.shared else pool.pairs(_is_real()), k, [MEMBER], order)
 
 
 @dataclass(frozen=True)
@@ -179,37 +184,43 @@ class BasketTier(Strategy):
     tiers: tuple[tuple[float, float], ...] = ((50, 50), (400, 100))
     unlikely_under: float = 0.1
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
         basket = F.when(F.col("mail_score") < exact(self.unlikely_under), 0).otherwise(F.col("average_basket"))
         wanted = first_match(*((basket < under, exact(threshold)) for under, threshold in self.tiers))
-        return _best(pool.where(F.col(THRESHOLD) == wanted), k)
+        in_a_tier = F.col(THRESHOLD).isin([exact(threshold) for _, threshold in self.tiers])
+        return _best(pool.pairs(in_a_tier).where(F.col(THRESHOLD) == wanted), k)
 
 
 @dataclass(frozen=True)
 class Hardest(Strategy):
     """The highest spend thresholds first."""
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
-        return _best(pool.dropna(subset=THRESHOLD), k, F.desc(THRESHOLD))
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
+        return _best(pool.leading(F.col(THRESHOLD).isNotNull(), [F.desc(THRESHOLD)], k), k, F.desc(THRESHOLD))
 
 
 @dataclass(frozen=True)
 class StretchSpend(Strategy):
     """Thresholds just above the member's usual basket first, then those just below it."""
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
         reach = F.col(THRESHOLD) - F.col("average_basket")
-        return _best(pool.dropna(subset=THRESHOLD), k, (reach > 0).desc(), F.abs(reach))
+        return _best(pool.pairs(F.col(THRESHOLD).isNotNull()), k, (reach > 0).desc(), F.abs(reach))
 
 
 @dataclass(frozen=True)
 class Sql(Strategy):
-    """The caller's own query over `{pool}`. It returns the pool's columns, and may order them with a `position`."""
+    """The caller's own query over `{pool}`. It returns the pool's columns, and may order them with a `position`.
+
+    The query sees the candidates. With `all_pairs` it sees every member with every offer, which costs far more.
+    """
 
     query: str
+    all_pairs: bool = False
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
-        rows = pool.sparkSession.sql(self.query, pool=pool)
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
+        visible = pool.pairs(F.lit(True)) if self.all_pairs else pool.candidates()
+        rows = visible.sparkSession.sql(self.query, pool=visible)
         return _best(rows, k, *([F.asc("position")] if "position" in rows.columns else [])).drop("position")
 
 
@@ -222,9 +233,9 @@ class Step(Strategy):
     limit: int | None = None
     source: str | None = None
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
-        rows = pool.where(F.col("cpn_type") == self.offer_type) if self.offer_type else pool
-        picks = self.strategy.rank(rows, k if self.limit is None else min(k, self.limit))
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
+        confined = pool.of_type(self.offer_type) if self.offer_type else pool
+        picks = self.strategy.rank(confined, k if self.limit is None else min(k, self.limit))
         return picks.withColumn("source", F.lit(self.source)) if self.source else picks
 
 
@@ -234,7 +245,7 @@ class Chain(Strategy):
 
     steps: tuple[Strategy, ...]
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
         for step in self.steps[:-1]:
             pool = step.rank(pool, EVERY_OFFER).drop("rank")
         return self.steps[-1].rank(pool, k)
@@ -246,7 +257,7 @@ class Waterfall(Strategy):
 
     steps: tuple[Strategy, ...]
 
-    def rank(self, pool: DataFrame, k: int) -> DataFrame:
+    def _rank(self, pool: Pool, k: int) -> DataFrame:
         lists = union_all(step.rank(pool, k).withColumn("step", F.lit(n)) for n, step in enumerate(self.steps, start=1))
         unique = first_per_key(spread(lists, MEMBER), [MEMBER, OFFER], ["step", "rank"])
         return top_n(unique, k, [MEMBER], ["step", "rank"])
