@@ -234,12 +234,13 @@ def test_closures_can_be_limited_to_one_per_category(unmerged):
     assert [offer["cpn_nbr"] for offer in allocation.report() if offer["short"]] == ["y"]
 
 
-def test_a_campaign_gets_one_mail_file_unless_it_is_too_large(unmerged, tmp_path):
+@pytest.mark.parametrize("parts", [1, 10])
+def test_a_campaign_gets_one_mail_file_unless_parts_are_asked_for(unmerged, tmp_path, parts):
     records = unmerged.range(1010).selectExpr("if(id < 10, 1, 2) as experiment_id", "id as mbrshp_sid")
-    written = write_mail_files(Outputs(unmerged, RunConfig(output_dir=str(tmp_path))), records, rows_per_file=100)
+    written = write_mail_files(Outputs(unmerged, RunConfig(output_dir=str(tmp_path))), records, [1, 2], parts)
     files = Counter(path.parent.name for path in tmp_path.rglob("*.csv"))
     assert tuples(written) == tuples(records)
-    assert files["experiment_id=1"] == 1 < files["experiment_id=2"]
+    assert len(files) == 2 and min(parts, 2) <= max(files.values()) <= parts
 
 
 def test_a_configured_campaign_resumes_and_ends_in_a_sound_mail_file(spark, data_root, tmp_path, monkeypatch):

@@ -27,10 +27,11 @@ def with_behaviour(rows: DataFrame, behaviour: DataFrame) -> DataFrame:
     return rows.join(behaviour, MEMBER, "left").fillna(0, behaviour.columns[1:])
 
 
-def offer_scores(slate: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Per member and offer, the best covered category's `score` and its rank among all the member's categories."""
+def offer_scores(slate: DataFrame, coverage: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per assigned member and offer, the best covered category's `score` and its rank among the member's categories."""
     rank = F.rank().over(Window.partitionBy(MEMBER).orderBy(F.desc("score")))
-    return best_category_scores(slate.select(MEMBER, CATEGORY, "score", rank.alias("score_rank")), coverage)
+    ranked = slate.select(MEMBER, CATEGORY, "score", rank.alias("score_rank")).hint("merge")
+    return best_category_scores(ranked, coverage, assignments.select(MEMBER, OFFER).distinct())
 
 
 def audit_base(assignments: DataFrame, offers: DataFrame, scores: DataFrame, behaviour: DataFrame) -> DataFrame:

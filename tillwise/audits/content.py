@@ -56,11 +56,15 @@ def composition(placements: DataFrame, keys: Sequence[str], tests: Mapping[str,
     return placements.groupBy(*keys).agg(F.count("*").alias("placements"), *shares)
 
 
+def by_breakdown(members: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each member's columns three times, under a `breakdown` and `bucket`: overall, by fee tier and by tenure."""
+    buckets = {"all": F.lit("all"), "tier": F.col("fee_tier").cast("string"), "tenure": F.col("tenure_group")}
+    return melt(members, columns, buckets, "breakdown", "bucket").fillna("unknown", "bucket")
+
+
 def savings_summary(figures: DataFrame) -> DataFrame:
     """Yearly savings and the commonest top category of members overall, by fee tier and by tenure."""
-    buckets = {"all": F.lit("all"), "tier": F.col("fee_tier").cast("string"), "tenure": F.col("tenure_group")}
-    group = ["breakdown", "bucket"]
-    rows = melt(figures, ["total_savings_52w", "first_category"], buckets, *group).fillna("unknown", "bucket")
+    rows, group = by_breakdown(figures, ["total_savings_52w", "first_category"]), ["breakdown", "bucket"]
     votes = rows.dropna(subset="first_category").groupBy(*group, "first_category").count()
     favourites = votes.groupBy(*group).agg(
         F.min_by("first_category", F.struct(-F.col("count"), "first_category")).alias("top_category")

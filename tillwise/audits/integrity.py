@@ -3,24 +3,43 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.campaigns.layouts import Layouts, layout_sizes
 from tillwise.categories.exclusions import own_rules
 from tillwise.codes import CAMPAIGN, CATEGORY, MEMBER, OFFER, PLACEMENT
 from tillwise.functions.lines import has_code, level_codes
-from tillwise.functions.numbers import flag, total_if
-from tillwise.offers.catalogue import listed_articles
+from tillwise.functions.numbers import first_match, flag, ratio, total_if
+from tillwise.offers.catalogue import article_coverage, listed_articles
 from tillwise.recommender.matrix import Interactions
 from tillwise.recommender.rules import buys_kind
 
 
+def with_layout_terms(assignments: DataFrame, layouts: Layouts) -> DataFrame:
+    """To slots with their `layout` and `slot_group`, add what `integrity_findings` should hold them to."""
+    layout, group = F.col("layout"), F.col("slot_group")
+    universal = (
+        ((layout == name) & (group == number), number)
+        for name, groups in layouts.items()
+        for number, own in enumerate(groups, start=1)
+        if own.universal
+    )
+    due = first_match(*((layout == name, size) for name, size in layout_sizes(layouts).items()))
+    return assignments.withColumns({"due_slots": due, "repeat_scope": first_match(*universal, otherwise=0)})
+
+
 def integrity_findings(assignments: DataFrame, offers: DataFrame, cells: DataFrame) -> DataFrame:
     """Per campaign and check, the members who fail it.
 
-    A member should be in one cell and one study, and hold a full set of different, known offers.
+    A member should be in one cell and one study, and hold a full set of different, known offers. A full set is as
+    large as the campaign's largest. Given `with_layout_terms`, it is that of the member's layout instead, and a
+    universal group may repeat the offers of other groups.
     """
+    if "due_slots" not in assignments.columns:
+        assignments = assignments.withColumns({"due_slots": F.lit(None).cast("int"), "repeat_scope": F.lit(0)})
     known = offers.select(CAMPAIGN, OFFER, F.lit(True).alias("_known"))
     placements = assignments.join(known, [CAMPAIGN, OFFER], "left").groupBy(*PLACEMENT).agg(
         F.count("*").alias("slots"),
-        (F.count(OFFER) > F.count_distinct(OFFER)).alias("repeats"),
+        (F.count("*") < F.max("due_slots")).alias("is_short"),
+        (F.count(OFFER) > F.count_distinct(OFFER, "repeat_scope")).alias("repeats"),
         F.bool_or((F.length(OFFER) > 1) & F.col("_known").isNull()).alias("unknown"),
     )
     faults = {
@@ -32,12 +51,18 @@ def integrity_findings(assignments: DataFrame, offers: DataFrame, cells: DataFra
     members = (
         placements.join(cells.select("cell_id", "longitudinal_id"), "cell_id", "left")
         .groupBy(CAMPAIGN, MEMBER)
-        .agg(F.min("slots").alias("fewest"), F.max("slots").alias("most"), *(f.alias(n) for n, f in faults.items()))
+        .agg(
+            F.min("slots").alias("fewest"),
+            F.max("slots").alias("most"),
+            F.bool_or("is_short").alias("is_short"),
+            *(fault.alias(name) for name, fault in faults.items()),
+        )
     )
-    by_size = members.groupBy(CAMPAIGN, "fewest").agg(
+    by_size = members.groupBy(CAMPAIGN, "fewest", "is_short").agg(
         F.count("*").alias("members"), F.max("most").alias("most"), *(F.count_if(name).alias(name) for name in faults)
     )
-    marked = by_size.withColumn("is_short", F.col("fewest") < F.max("most").over(Window.partitionBy(CAMPAIGN)))
+    below_largest = F.col("fewest") < F.max("most").over(Window.partitionBy(CAMPAIGN))
+    marked = by_size.withColumn("is_short", F.coalesce("is_short", below_largest))
     counts = marked.groupBy(CAMPAIGN).agg(
         total_if(F.col("is_short"), "members").alias("slot_count"), *(F.sum(name).alias(name) for name in faults)
     )
@@ -45,6 +70,32 @@ def integrity_findings(assignments: DataFrame, offers: DataFrame, cells: DataFra
     return findings.withColumn("passed", flag(F.col("failures") == 0))
 
 
+def with_score_coverage(placements: DataFrame, ruled_scores: DataFrame, offers: DataFrame, current_items: DataFrame) -> DataFrame:
+    """Mark the placements that are `unscored`, with no positive score in any category of the category offers.
+
+    Of those, the ones `outside_model` have no score at all. Without category offers nobody is unscored.
+    """
+    category_offers = offers.where(F.col("cpn_type") == "category")
+    offered = article_coverage(category_offers, current_items).select(F.col("ah5_cd").alias(CATEGORY)).distinct()
+    usable = ruled_scores.join(offered.withColumn("_offered", F.lit(True)), CATEGORY, "left").groupBy(MEMBER).agg(
+        F.count_if(F.col("_offered") & (F.col("signed_score") > 0)).alias("_usable")
+    )
+    unscored = (F.coalesce("_usable", F.lit(0)) == 0) & F.lit(not category_offers.isEmpty())
+    marks = {"unscored": unscored, "outside_model": unscored & F.col("_usable").isNull()}
+    return placements.join(usable, MEMBER, "left").withColumns(marks).drop("_usable")
+
+
+def score_coverage(marked: DataFrame) -> DataFrame:
+    """Count the placements of `with_score_coverage` per cell."""
+    counts = marked.groupBy("cell_id").agg(
+        F.count("*").alias("placements"),
+        F.count_if("unscored").alias("unscored"),
+        F.count_if(F.col("unscored") & (F.col("mailed") == 1)).alias("unscored_mailed"),
+        F.count_if("outside_model").alias("outside_model"),
+    )
+    return counts.withColumn("unscored_share", ratio("unscored", "placements"))
+
+
 def sensitive_articles(offers: DataFrame, current_items: DataFrame, rules: DataFrame) -> DataFrame:
     """Offers' articles, each with whether its own group or category `is_sensitive`, and of which `subtypes`."""
     sensitive = own_rules(rules).where(F.col("excludes") & (F.col("exclusion_type") == "SENSITIVE") & has_code())

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.audits import balance, base, content, integrity
+from tillwise.audits import balance, base, content, integrity, printed
 from tillwise.campaigns.audience import audience_of, with_mailing_facts
 from tillwise.campaigns.segments import Segment
 from tillwise.codes import MEMBER
@@ -20,8 +20,9 @@ from tillwise.offers.catalogue import article_coverage
 from tillwise.operators.panel import Panel
 from tillwise.operators.statistics import summarize
 from tillwise.quality.checks import QualityError, enforce
-from tillwise.recommender.scoring import Recommender
+from tillwise.recommender.scoring import Recommender, ruled_scores
 from tillwise.session import in_parallel
+from tillwise.sources.delimited import SPLITTABLE_CSV
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
@@ -52,7 +53,8 @@ def audit_campaign(
         lambda: Recommender(tables, trips_only=True).scores,
         lambda: base.capped_behaviour(tables, trips=[52], store_spend=[52]),
     )
-    stored = out.table("audit/base", base.audit_base(slots, offers, base.offer_scores(slate, coverage), behaviour))
+    scores = base.offer_scores(slate, coverage, slots)
+    stored = out.table("audit/base", base.audit_base(slots, offers, scores, behaviour))
     counts = base.grouped_report(stored, [*base.COUNT_KEYS, *extra_keys], aggregates or {})
     before, after, *_ = in_parallel(
         spark,
@@ -178,6 +180,46 @@ def audit_savings_content(spark: SparkSession, data_dir: str, config: RunConfig
     return content.savings_summary(figures)
 
 
+def audit_printed_savings(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    slots: Mapping[str, int] = printed.SLOT_MAP,
+    versions: Sequence[str] = printed.VERSIONS_WITH_FIGURES,
+) -> DataFrame:
+    """Set the savings, trips and top category printed for each member beside their current values.
+
+    The mail file is `printed_mail` in the extract folder; `slots` says where it holds each figure, and `versions`
+    which of its versions show them. The comparison is stored, with a summary overall, by fee tier and by tenure.
+    """
+    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
+    tables.pin("members", "receipts")
+    mail_file = SPLITTABLE_CSV.read(spark, f"{config.extract_dir}/{printed.PRINTED_FEED}")
+    figures = materialize(printed.printed_figures(mail_file, slots, versions))
+    panel = _panel_of(tables, figures)
+    stored = out.table("audit/printed_savings", printed.side_by_side(figures, printed.member_figures(tables, panel)))
+    described = (
+        tables.today(stored)
+        .with_attributes(families.status_as_of(tables, panel), "tenure_group")
+        .with_attributes(tables.members.withColumn("fee_tier", fee_tier()), "fee_tier")
+    )
+    out.table("audit/printed_savings_summary", printed.figure_summary(described.ids))
+    return stored
+
+
+def audit_score_coverage(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
+    """Count, per cell, the members with no usable score for any of the campaign's category offers.
+
+    The stored report also gives the whole campaign's number of distinct `unscored_members`.
+    """
+    tables = Tables(spark, data_dir, config)
+    placements, offers = tables.of_last(tables.placements), tables.of_last(tables.offers)
+    marked = materialize(integrity.with_score_coverage(placements, ruled_scores(tables), offers, tables.current_items))
+    overall = marked.where("unscored").agg(F.count_distinct(MEMBER)).scalar()
+    report = integrity.score_coverage(marked).withColumn("unscored_members", overall)
+    return Outputs(spark, config).table("audit/score_coverage", report).drop("unscored_members")
+
+
 def audit_longitudinal_overlap(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Track how many members each running study keeps, loses and gains from one campaign to the next."""
     tables = Tables(spark, data_dir, config)

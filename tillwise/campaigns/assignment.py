@@ -10,7 +10,7 @@ from tillwise.campaigns.cells import draw_cells
 from tillwise.campaigns.layouts import Layouts, fill_layouts, layout_candidates
 from tillwise.campaigns.segments import Segment
 from tillwise.codes import CAMPAIGN, MEMBER, OFFER
-from tillwise.offers.planning import PLACEHOLDER
+from tillwise.offers.pairs import PLACEHOLDER, SparsePool
 from tillwise.ranking.pool import usual_baskets
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
@@ -20,10 +20,10 @@ ASSIGNMENTS = "campaign/assignments"
 ALL_LAYOUTS = "campaign/all_layouts"
 
 
-def slot_candidates(tables: Tables, pool: DataFrame, audience: DataFrame, layouts: Layouts) -> DataFrame:
+def slot_candidates(tables: Tables, pool: SparsePool, audience: DataFrame, layouts: Layouts) -> DataFrame:
     """The lists of every slot group. Usual baskets are only worked out if a group can hold basket offers."""
     if any(group.offer_type in ("basket", None) for groups in layouts.values() for group in groups):
-        pool = pool.join(materialize(usual_baskets(tables, audience)), MEMBER)
+        pool = pool.with_member_facts(materialize(usual_baskets(tables, audience)))
     return layout_candidates(pool, layouts)
 
 
@@ -42,7 +42,7 @@ def own_offers(filled: DataFrame, placed: DataFrame, cells: DataFrame) -> DataFr
 def assign(
     tables: Tables,
     out: Outputs,
-    pool: DataFrame,
+    pool: SparsePool,
     audience: DataFrame,
     layouts: Layouts,
     segments: Mapping[str, Segment],

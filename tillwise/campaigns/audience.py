@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.codes import MEMBER
 from tillwise.functions.members import decile, mail_pieces, probability, tenure
 from tillwise.functions.text import padded_card_number
 from tillwise.operators.rows import union_all
+from tillwise.sources.delimited import CSV
 from tillwise.sources.tables import Tables
 
 
+def read_id_lists(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    return [CSV.read(spark, path, f"{MEMBER} bigint") for path in paths]
+
+
 def mailable(members: DataFrame, extra_lists: Sequence[DataFrame] = ()) -> DataFrame:
     """Mailable members, and those on the extra lists of ids, unless their card is in the global control group.
 

@@ -1,5 +1,6 @@
 """Balanced samples: members are dealt into groups that are alike, and a sample is some whole groups."""
 
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,6 @@ from tillwise.features.transactions import activity
 from tillwise.functions.hashing import text_hash
 from tillwise.functions.numbers import clamp, first_match, or_zero
 from tillwise.operators.ordering import with_position
-from tillwise.operators.rows import settings_rows
 from tillwise.operators.sampling import draw_groups, serpentine_group
 from tillwise.operators.statistics import observed_quantile, ranked_values
 from tillwise.sources.tables import Tables
@@ -34,44 +34,37 @@ def with_behaviour(members: DataFrame, tables: Tables) -> DataFrame:
 
 
 class Population:
-    """Members of `with_behaviour`, to be dealt as a whole or separately for each value of a column.
+    """Members of `with_behaviour`, with their `sampling_value`: capped spend in dollars, less a fraction for time away."""
 
-    A member's `sampling_value` is their capped spend in whole dollars, less a fraction for time away.
-    """
-
-    def __init__(self, members: DataFrame, by: str | None = None):
-        self.part = F.col(by) if by else F.lit("all")
-        spend = ranked_values(members.withColumn("_part", self.part), ["_part"], "recent_spend")
-        parts = settings_rows(spend.groupBy("_part").agg(observed_quantile(SPEND_CAP_QUANTILE), F.max("overall")))
-        self.sizes = {name: size for name, _, size in parts}
-        cap = self.for_each_part({name: F.lit(cap) for name, cap, _ in parts})
-        self.members = members.withColumn(
-            "sampling_value", F.ceil(F.least("recent_spend", cap)) - F.col("days_away") / 365
-        )
-
-    def for_each_part(self, values: dict[str, object]) -> Column:
-        return first_match(*((self.part == name, value) for name, value in values.items()))
-
-    def dealt(self) -> DataFrame:
-        names = list(self.sizes)
-        starts = dict(zip(names, accumulate(self.sizes.values(), initial=0)))
-        turn = self.for_each_part({name: index for index, name in enumerate(names)})
-        return deal(self.members, self.for_each_part(self.sizes), turn, self.for_each_part(starts))
+    def __init__(self, members: DataFrame):
+        spend = ranked_values(members, value="recent_spend")
+        cap, self.size = spend.agg(observed_quantile(SPEND_CAP_QUANTILE), or_zero(F.max("overall"))).first()
+        value = F.ceil(F.least("recent_spend", F.lit(cap))) - F.col("days_away") / 365
+        self.members = members.withColumn("sampling_value", value)
 
 
-def deal(members: DataFrame, size: Column | int, turn: Column, start: Column | int = 0) -> DataFrame:
+def deal(members: DataFrame, size: Column | int, parts: Sequence[Column] = (), start: Column | int = 0) -> DataFrame:
     """Line members up by stratum and value, and deal them back and forth into `group_nbr` 1 to 100.
 
-    The parts of a table are lined up one after another, in `turn`; each has its `size`, and `start`
-    members before it. The size salts the last tie-break, so that successive deals from a shrinking
-    audience differ.
+    Their `size` salts the last tie-break, so that successive deals from a shrinking audience differ. If they come in
+    `parts`, those are lined up one after another, each with its own size and `start` members before it.
     """
-    order = [turn, F.col("stratum"), F.desc("sampling_value"), text_hash(MEMBER, F.lit("||"), F.lit(size))]
+    order = [*parts, F.col("stratum"), F.desc("sampling_value"), text_hash(MEMBER, F.lit("||"), F.lit(size))]
     position = F.col("sample_position") - 1 - start
     placed = with_position(members, order, "sample_position")
     return placed.withColumns({"sample_position": position, "group_nbr": serpentine_group(position, GROUPS)})
 
 
+def deal_apart(members: DataFrame, by: str, sizes: Mapping[str, int]) -> DataFrame:
+    """Deal the members of each value of a column on their own, all in one sort, given how many each value has."""
+
+    def per_part(values: Iterable[int]) -> Column:
+        return first_match(*((F.col(by) == part, value) for part, value in zip(sizes, values)), otherwise=0)
+
+    start = per_part(accumulate(sizes.values(), initial=0))
+    return deal(members, per_part(sizes.values()), [start], start)
+
+
 def in_groups(count: int, seed: int, purpose: str) -> Column:
     """Whether a dealt member is in one of `count` groups drawn for a purpose."""
     return F.col("group_nbr").isin(draw_groups(count, GROUPS, seed, purpose))

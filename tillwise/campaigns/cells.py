@@ -27,8 +27,8 @@ def place_members(members: DataFrame, cells: list[Row], segments: Mapping[str, S
 
     Members of a running study return to its cell first. Then each cell takes a balanced sample of the
     unplaced members that its segment admits, or all of them if it has no size. A draw depends on the
-    draws before it, so cells take turns; the members are never brought together, and every deal starts
-    from a checkpoint, which keeps the plan short however many cells there are.
+    draws before it, so cells take turns; only the members that a cell admits are sorted and checkpointed
+    for its deal, and they are never brought together.
     """
 
     def admits(cell: Row) -> Column:
@@ -50,10 +50,13 @@ def place_members(members: DataFrame, cells: list[Row], segments: Mapping[str, S
     for index, cell in enumerate(cells):
         placed.append(members.where(~unplaced))
         members, taken = members.where(unplaced), F.col("admitted")[index]
+        in_cell = F.lit(cell.cell_id).cast("bigint")
         if cell.cell_size is not None and (available := members.where(taken).count()):
-            members = deal(members, available, turn=taken.desc())
-            taken &= in_groups(groups_for(cell.cell_size, available), seed, f"cell {cell.cell_id}")
-        members = members.withColumn("cell_id", F.when(taken, cell.cell_id).cast("bigint"))
+            drawn = in_groups(groups_for(cell.cell_size, available), seed, f"cell {cell.cell_id}")
+            dealt = deal(members.where(taken), available).withColumn("cell_id", F.when(drawn, in_cell))
+            members = members.where(~taken).unionByName(dealt.select(*members.columns))
+        else:
+            members = members.withColumn("cell_id", F.when(taken, in_cell))
     placed.append(members.where(~unplaced))
     return union_all(rows.select(MEMBER, "cell_id", "is_returning", "sampling_value") for rows in placed)
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.campaigns.audience import with_mailing_facts
-from tillwise.campaigns.balance import Population, in_groups, with_behaviour
+from tillwise.campaigns.balance import Population, deal_apart, in_groups, with_behaviour
 from tillwise.campaigns.segments import CELL_SEGMENTS, condition
 from tillwise.codes import MEMBER
 from tillwise.functions.members import is_trial
 from tillwise.functions.numbers import first_match, flag, total_if
 from tillwise.operators.ordering import running_total
+from tillwise.operators.rows import settings_rows
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
@@ -49,19 +50,24 @@ def circulate(
     """One row per selected member of a campaign's assignments, with their tier and `mail_flag`.
 
     Every tier that is not forced gives up its own balanced holdout, so the effect of mailing can be
-    measured tier by tier. A cell in `own_tier_cells` is a reserved tier by itself.
+    measured tier by tier; spend is capped once, over all members. A cell in `own_tier_cells` is a reserved tier.
     """
     placed = assignments.groupBy(MEMBER).agg(F.min("cell_id").alias("cell_id"))
     known = placed.join(tables.members, MEMBER, "left").join(tables.cells, "cell_id", "left")
     tiered = with_tier(with_mailing_facts(known, tables), own_tier_cells).select(
         MEMBER, "cell_id", "tier", "reserved", "pieces", "decile", "probability", "tenure"
     )
-    selected = within_budget(materialize(with_behaviour(tiered, tables)), pieces_per_member)
+    valued = Population(materialize(with_behaviour(tiered, tables))).members
+    selected = materialize(within_budget(valued, pieces_per_member))
 
-    tiers = Population(materialize(selected), by="tier")
-    holdouts = {tier: in_groups(holdout_percent, tables.config.seed, f"holdout {tier}") for tier in tiers.sizes}
-    is_held = tiers.for_each_part(holdouts | {"forced_out": True, "forced_in": False})
-    return tiers.dealt().select(MEMBER, "cell_id", "tier", "pieces", flag(~is_held).alias("mail_flag"))
+    sizes, tier = dict(settings_rows(selected.groupBy("tier").count())), F.col("tier")
+    is_held = first_match(
+        (tier == "forced_out", True),
+        (tier == "forced_in", False),
+        *((tier == name, in_groups(holdout_percent, tables.config.seed, f"holdout {name}")) for name in sizes),
+    )
+    dealt = deal_apart(selected, "tier", sizes)
+    return dealt.select(MEMBER, "cell_id", "tier", "pieces", flag(~is_held).alias("mail_flag"))
 
 
 def circulated_assignments(assignments: DataFrame, circulation: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Closure offers: coupons for people who do not buy a category, each bound by a quota."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
+from itertools import product
 from math import floor
 
 from pyspark.sql import Column, DataFrame, Row
@@ -23,6 +24,9 @@ HOLDER = ["cell_id", MEMBER]
 # Slots that may be given up for a closure offer even when they hold a first choice.
 SPARE_SLOTS = (11, 12)
 
+# Claims are counted by the first so many hexadecimal digits of their lot.
+LOT_RANGE_DIGITS = 3
+
 
 def closure_offers(offers: DataFrame) -> list[Row]:
     """One campaign's closure offers, in the order in which they get to choose."""
@@ -67,11 +71,13 @@ class Pass:
     """One turn of all closure offers at the free slots, up to their `minimum` or `maximum`.
 
     A swap replaces the offer's equivalent in frontfill or backfill; any other pass takes a spare slot.
+    A `relaxed` pass does not mind two closure offers on one category.
     """
 
     method: str
     up_to: str
     swaps_backfill: int | None = None
+    relaxed: bool = False
 
     def suits(self, slot: Column, offer: Row) -> Column:
         if self.swaps_backfill is None:
@@ -96,24 +102,46 @@ class Quota:
     placed: int
 
 
+def _cut_off(claims: DataFrame, room: int) -> tuple[int, Column | None]:
+    """How many claims win, and the weakest that does unless all do. Only the range it lies in is ever sorted."""
+    lot_range = F.struct("claim.height", F.substring("claim.lot", 1, LOT_RANGE_DIGITS).alias("lots"))
+    taken = 0
+    for (height, lots), count in sorted(claims.groupBy(lot_range).count().collect(), reverse=True):
+        if taken + count >= room:
+            in_range = claims.where((F.col("claim.height") == height) & F.col("claim.lot").startswith(lots))
+            weakest = first_rows(in_range, [F.desc("claim")], room - taken).agg(F.min("claim")).first()[0]
+            return room, F.struct(*map(F.lit, weakest)).cast(claims.schema["claim"].dataType)
+        taken += count
+    return taken, None
+
+
 class ClosureAllocation:
     """Works one campaign's closure offers into its mailed slots until their quotas are met.
 
-    Each turn depends on the slots taken before it. The state is one row per placement, holding its free
-    slots, the offers it can still take and its changes so far. A turn only has to find the lot at which
-    its quota runs out; applying that cut-off needs no shuffle and no join.
+    Each turn depends on the slots taken before it. The state is one row per placement that can bid at all, holding
+    its usable slots, the offers it can still take and its changes so far. A turn only has to find the lot at which
+    its quota runs out, from counts per range of lots; applying that cut-off needs no shuffle and no join.
 
-    With `one_per_category`, a placement gets no closure offer that shares a category with one it holds.
+    With `one_per_category`, a placement gets no closure offer that shares a category with one it holds. With `relax`
+    as well, each pass at the spare slots is made a second time without that rule, for the quotas it left short.
     """
 
-    def __init__(self, assignments: DataFrame, offers: DataFrame, eligible: DataFrame, one_per_category: bool = False):
+    def __init__(
+        self,
+        assignments: DataFrame,
+        offers: DataFrame,
+        eligible: DataFrame,
+        one_per_category: bool = False,
+        relax: bool = False,
+    ):
         self.assignments = assignments
         self.one_per_category = one_per_category
+        self.relax = relax and one_per_category
         self.closures = closure_offers(offers)
         self.is_natural = F.col(OFFER).isin([offer[OFFER] for offer in self.closures])
-        self.state = checkpoint(self._initial_state(offers, eligible))
+        self.state = checkpoint(self._bidders(offers, eligible))
 
-        mailed = self.state.count()
+        mailed = assignments.where(F.col("mail_flag") == 1).select(*HOLDER).distinct().count()
         natural = dict(assignments.where(self.is_natural).groupBy(OFFER).count().collect())
         self.quotas = {
             offer[OFFER]: Quota(
@@ -126,8 +154,9 @@ class ClosureAllocation:
 
     def run(self) -> DataFrame:
         """Make all passes, and return the assignments with each slot's `original_cpn_nbr` and `closure_method`."""
-        for turn in PASSES:
-            for offer in self.closures:
+        for strict in PASSES:
+            again = [replace(strict, relaxed=True)] if self.relax and strict.swaps_backfill is None else []
+            for turn, offer in product([strict, *again], self.closures):
                 self._take_turn(turn, offer)
         changes = self.state.select(*HOLDER, F.inline("changes"))
         outcome = {
@@ -149,13 +178,13 @@ class ClosureAllocation:
         shares = set(offer.categories) if self.one_per_category else set()
         return F.lit([other[OFFER] for other in self.closures if other is offer or shares & set(other.categories)])
 
-    def _initial_state(self, offers: DataFrame, eligible: DataFrame) -> DataFrame:
+    def _bidders(self, offers: DataFrame, eligible: DataFrame) -> DataFrame:
         ordinary = offers.where((F.col("cpn_type") == "article") & F.col("closure_priority").isNull())
         slots = self.assignments.join(ordinary.select(OFFER, F.lit(True).alias("_ordinary")), OFFER, "left")
-        is_mailed = F.col("mail_flag") == 1
-        is_free = is_mailed & F.col("_ordinary")
+        equivalents = [offer.equivalent_cpn_nbr for offer in self.closures if offer.equivalent_cpn_nbr is not None]
+        is_usable = F.col("slot_nbr").isin(*SPARE_SLOTS) | (F.col("is_backfill") == 1) | F.col(OFFER).isin(equivalents)
+        is_free = (F.col("mail_flag") == 1) & F.col("_ordinary") & is_usable
         placements = slots.groupBy(*HOLDER).agg(
-            F.bool_or(is_mailed).alias("mailed"),
             F.collect_list(F.when(is_free, F.struct("slot_nbr", OFFER, "is_backfill"))).alias("free"),
             F.collect_set(F.when(self.is_natural, F.col(OFFER))).alias("held"),
         )
@@ -165,12 +194,14 @@ class ClosureAllocation:
             cases = ((held == offer[OFFER], self._ruled_out_by(offer)) for offer in self.closures)
             return first_match(*cases, otherwise=F.array(held))
 
-        return spread(placements.where("mailed"), MEMBER).join(open_offers, MEMBER, "left").select(
+        bidders = spread(placements.where(F.size("free") > 0), MEMBER).join(open_offers, MEMBER).select(
             *HOLDER,
             "free",
-            F.array_except("open", F.flatten(F.transform("held", ruled_out))).alias("open"),
+            F.array_except("open", "held").alias("open"),
+            F.flatten(F.transform("held", ruled_out)).alias("barred"),
             F.array().cast("array<struct<slot_nbr int, closure string, closure_method string>>").alias("changes"),
         )
+        return bidders.where(F.size("open") > 0)
 
     def _take_turn(self, turn: Pass, offer: Row) -> None:
         """Each placement bids its highest suitable slot; the strongest claims win until the quota is reached."""
@@ -181,21 +212,25 @@ class ClosureAllocation:
             return
 
         highest = F.array_max(F.filter("free", lambda slot: turn.suits(slot, offer))["slot_nbr"])
-        bids = self.state.withColumn("slot", F.when(F.array_contains("open", number), highest))
-        slot = F.col("slot")
-        claim = F.struct(F.lit(0) if is_swap else slot, lot(F.lit(offer[CAMPAIGN]), F.lit(number)), -F.col("cell_id"))
-        winners = first_rows(bids.dropna(subset="slot").select(claim.alias("claim")), [F.desc("claim")], room)
-        taken, weakest = winners.agg(F.count("*"), F.min("claim")).first()
+        may_bid = F.array_contains("open", number) & (F.lit(turn.relaxed) | ~F.array_contains("barred", number))
+        bids, slot = self.state.withColumn("slot", F.when(may_bid, highest)), F.col("slot")
+        claim = F.struct(
+            (F.lit(0) if is_swap else slot).alias("height"),
+            lot(F.lit(offer[CAMPAIGN]), F.lit(number)).alias("lot"),
+            (-F.col("cell_id")).alias("precedence"),
+        )
+        taken, weakest = _cut_off(bids.dropna(subset="slot").select(claim.alias("claim")), room)
         if not taken:
             return
 
-        wins = slot.isNotNull() & (claim >= F.struct(*map(F.lit, weakest)).cast(winners.schema["claim"].dataType))
+        wins = slot.isNotNull() if weakest is None else slot.isNotNull() & (claim >= weakest)
         change = F.struct(
             slot.alias("slot_nbr"), F.lit(number).alias("closure"), F.lit(turn.method).alias("closure_method")
         )
         after = {
             "free": F.filter("free", lambda free: free["slot_nbr"] != slot),
-            "open": F.array_except("open", self._ruled_out_by(offer)),
+            "open": F.array_remove("open", number),
+            "barred": F.array_union("barred", self._ruled_out_by(offer)),
             "changes": F.concat("changes", F.array(change)),
         }
         updates = (F.when(F.col("wins"), value).otherwise(F.col(name)).alias(name) for name, value in after.items())

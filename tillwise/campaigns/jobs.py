@@ -1,14 +1,16 @@
 """Jobs for the single steps of a campaign. `plans.campaign` runs them all in order."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.campaigns import assignment, balance, cells, circulation, closures, print_order, segments
-from tillwise.campaigns.audience import audience_of, mailing_list
+from tillwise.campaigns import assignment, balance, cells, circulation, closures, print_order, segments, sizing
+from tillwise.campaigns.audience import audience_of, mailing_list, read_id_lists
 from tillwise.campaigns.layouts import STANDARD_LAYOUTS, Layouts, as_layouts, fill_layouts
+from tillwise.campaigns.member_data import OWN_COLUMNS, STANDARD_SOURCES, MemberSource, member_table
 from tillwise.campaigns.segments import CELL_SEGMENTS, Segment
 from tillwise.campaigns.spend_tiers import spend_tier_offers
 from tillwise.codes import CAMPAIGN, MEMBER, OFFER
@@ -16,12 +18,13 @@ from tillwise.config import DEFAULTS, RunConfig
 from tillwise.features.transactions import activity
 from tillwise.functions.numbers import flag, or_zero
 from tillwise.functions.text import sheet_amount
+from tillwise.loading.conform import purchases
+from tillwise.offers.catalogue import article_coverage
 from tillwise.offers.planning import OfferPlan
 from tillwise.operators.sampling import random_arm, sample_exactly
 from tillwise.quality.checks import require_unique
 from tillwise.ranking.pool import personal_pool
 from tillwise.session import in_parallel
-from tillwise.sources.delimited import CSV
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
@@ -42,11 +45,27 @@ def build_audience(
     """Write the campaign's mailing list. `extra_lists` are CSV files of further member ids to merge in."""
     out = Outputs(spark, config)
     out.protect("mailing_list")
-    extras = [CSV.read(spark, path, f"{MEMBER} bigint") for path in extra_lists]
+    extras = read_id_lists(spark, extra_lists)
     members = materialize(mailing_list(audience_of(Tables(spark, data_dir, config), extras)))
     return out.csv("mailing_list", require_unique(members, [MEMBER]))
 
 
+def campaign_member_data(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    own_columns: Sequence[str] = OWN_COLUMNS,
+    sources: Sequence[MemberSource | Mapping] = STANDARD_SOURCES,
+) -> DataFrame:
+    """Store one row per audience member, with some of their own columns and those of further sources.
+
+    By default these are the membership status in force, recent trips and spend, and the home site's first fuel week.
+    """
+    tables = Tables(spark, data_dir, config)
+    members = member_table(audience_of(tables).select(MEMBER, *own_columns), tables, sources)
+    return Outputs(spark, config).table("campaign/member_data", members)
+
+
 def evaluate_segments(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, **own_segments: Segment
 ) -> DataFrame:
@@ -129,9 +148,9 @@ def balanced_sample(
     tables = Tables(spark, data_dir, config)
     members = materialize(balance.with_behaviour(audience_of(tables).select(MEMBER, "tenure", "decile"), tables))
     population = balance.Population(members)
-    size = sum(population.sizes.values()) * exact_percent // 100
+    size = population.size * exact_percent // 100
     drawn = sample_exactly(members.select(MEMBER), size, [MEMBER], config.seed).withColumn("in_exact", F.lit(1))
-    return population.dealt().join(drawn, MEMBER, "left").select(
+    return balance.deal(population.members, population.size).join(drawn, MEMBER, "left").select(
         MEMBER, "stratum", "sampling_value", "sample_position", "group_nbr",
         flag(balance.in_groups(balanced_percent, config.seed, "sample")).alias("in_balanced"),
         or_zero("in_exact").alias("in_exact"),
@@ -180,25 +199,54 @@ def closure_eligibility(spark: SparkSession, data_dir: str, config: RunConfig =
 
 
 def assign_closures(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, one_per_category: bool = False
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, **options: bool
 ) -> DataFrame:
     """Work closure offers into the last campaign's mailed slots, and report how each quota was met.
 
     The first run backs the assignments up and every run starts from that backup, so closures are never
-    applied on top of closures. `config.force` takes a fresh backup.
+    applied on top of closures. `config.force` takes a fresh backup. The options are those of `ClosureAllocation`.
     """
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
     folder = f"closures/{tables.last_campaign}"
     if config.force or not out.has_table(f"{folder}/backup"):
         out.table(f"{folder}/backup", tables.of_last(tables.assignments))
     allocation = closures.ClosureAllocation(
-        out.read(f"{folder}/backup"), tables.of_last(tables.offers), _closure_eligibility(tables), one_per_category
+        out.read(f"{folder}/backup"), tables.of_last(tables.offers), _closure_eligibility(tables), **options
     )
     stored = out.table(f"{folder}/assignments", allocation.run())
     out.document(f"{folder}/quotas", allocation.report())
     return stored.select("cell_id", MEMBER, "slot_nbr", OFFER, "original_cpn_nbr", "closure_method")
 
 
+def campaign_sizing(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    start: date | str | None = None,
+    end: date | str | None = None,
+    days_back: int = 364,
+    rates: Mapping[str, float] = sizing.REDEMPTION_RATES,
+) -> DataFrame:
+    """Forecast the last campaign's redemptions and coupon budget from what its members bought a year earlier.
+
+    The forecast is stored per offer, per cell and per home site; an offer held in two cells counts in the lower one.
+    """
+    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
+    offers = materialize(tables.of_last(tables.offers))
+    mailed = tables.of_last(tables.raw("offer_assignments")).where(F.col("mail_flag") == 1)
+    holdings = mailed.groupBy(MEMBER, OFFER).agg(F.min("cell_id").alias("cell_id"))
+    bought = purchases(tables.lines).where(sizing.replay_window(offers, start, end, days_back, config.as_of))
+    replayed = materialize(sizing.replay(holdings, offers, article_coverage(offers, tables.current_items), bought))
+    at_home = replayed.join(tables.members.select(MEMBER, "club_of_frequency"), MEMBER, "left")
+    forecast, *_ = in_parallel(
+        spark,
+        partial(out.table, "sizing/offers", sizing.offer_forecast(replayed, offers, rates)),
+        partial(out.table, "sizing/cells", sizing.forecast_by(replayed, "cell_id", rates)),
+        partial(out.table, "sizing/sites", sizing.forecast_by(at_home, "club_of_frequency", rates)),
+    )
+    return forecast
+
+
 def spend_tier_email_test(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, weeks: int = 4, test_share: float = 0.8
 ) -> DataFrame:

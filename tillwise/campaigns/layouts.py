@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.codes import MEMBER, OFFER
 from tillwise.functions.numbers import flag
+from tillwise.offers.pairs import Pool
 from tillwise.operators.fanout import spread
 from tillwise.operators.rows import union_all
 from tillwise.ranking.strategies import ByTrips, Popular, Step, Strategy, as_strategy
@@ -49,6 +50,10 @@ def as_layouts(spec: Mapping[str, Sequence[SlotGroup | Mapping]]) -> Layouts:
     return {name: tuple(map(group, groups)) for name, groups in spec.items()}
 
 
+def layout_sizes(layouts: Layouts) -> dict[str, int]:
+    return {name: sum(group.size for group in groups) for name, groups in layouts.items()}
+
+
 @dataclass(frozen=True)
 class _Feed:
     """One ranked list of one slot group."""
@@ -71,16 +76,15 @@ class _Feed:
 def _feeds(layouts: Layouts) -> list[_Feed]:
     """In slot order. A list is as long as its layout, or twice that for backfill, to outlast other groups' picks."""
     feeds = []
-    for name, groups in layouts.items():
-        slots = sum(group.size for group in groups)
-        for number, group in enumerate(groups, start=1):
+    for name, slots in layout_sizes(layouts).items():
+        for number, group in enumerate(layouts[name], start=1):
             for side, strategy, depth in ((FRONTFILL, group.frontfill, slots), (BACKFILL, group.backfill, 2 * slots)):
                 if strategy:
                     feeds.append(_Feed(name, number, side, group, Step(strategy, group.offer_type), depth))
     return feeds
 
 
-def layout_candidates(pool: DataFrame, layouts: Layouts) -> DataFrame:
+def layout_candidates(pool: Pool, layouts: Layouts) -> DataFrame:
     """The ranked lists of every member, layout and slot group. A strategy that groups share is run once."""
     users: dict[Step, list[_Feed]] = {}
     for feed in _feeds(layouts):

@@ -25,6 +25,19 @@ def sorted_slot(order: Sequence[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(*PLACEMENT).orderBy(*order))
 
 
+def in_print_order(slots: DataFrame, offers: DataFrame, positions: Mapping[int, int], sort_by: Sequence[str]) -> DataFrame:
+    """Renumber slots by a permutation, and then by offer columns, where a leading `-` means descending."""
+    mapped = slots.withColumn("slot_nbr", mapped_slot(positions))
+    if not sort_by:
+        return mapped
+    order = (
+        F.desc_nulls_last(f"_offer.{name[1:]}") if name.startswith("-") else F.asc_nulls_last(f"_offer.{name}")
+        for name in sort_by
+    )
+    described = mapped.join(offers.select(OFFER, F.struct("*").alias("_offer")), OFFER, "left")
+    return described.withColumn("slot_nbr", sorted_slot([*order, F.asc("slot_nbr")])).select(*slots.columns)
+
+
 def closing_message(cell_messages: Mapping[int, str]) -> Column:
     """A cell's own message, if it has one; none that persuades for a control cell; else one about renewal."""
     return first_match(

@@ -17,10 +17,9 @@ WITH tiered AS (
     SELECT *, row_number() OVER (
         PARTITION BY tier
         ORDER BY stratum, ceil(least(spend, cap)) - away / 365 DESC, sha256(mbrshp_sid || '||' || n)) - 1 AS place
-    FROM selected JOIN (
-        SELECT tier, count(*) AS n, list(spend ORDER BY spend)[ceil(0.99 * count(*))::INT] AS cap
-        FROM selected GROUP BY 1
-    ) USING (tier)
+    FROM selected
+    JOIN (SELECT tier, count(*) AS n FROM selected GROUP BY 1) USING (tier)
+    CROSS JOIN (SELECT list(spend ORDER BY spend)[ceil(0.99 * count(*))::INT] AS cap FROM tiered)
 )
 SELECT mbrshp_sid, cell_id, tier, pieces, if(place // 100 % 2 = 0, 1 + place % 100, 100 - place % 100) AS group_nbr
 FROM placed

@@ -1,20 +1,22 @@
 """A whole campaign, from offer sheets to an audited mail file."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.audits import balance, base, content, integrity
-from tillwise.campaigns import assignment, circulation, closures
-from tillwise.campaigns.audience import audience_of
-from tillwise.campaigns.layouts import STANDARD_LAYOUTS, Layouts, as_layouts
+from tillwise.campaigns import assignment, circulation, closures, print_order
+from tillwise.campaigns.audience import audience_of, read_id_lists
+from tillwise.campaigns.layouts import STANDARD_LAYOUTS, Layouts, as_layouts, layout_sizes
 from tillwise.campaigns.segments import CELL_SEGMENTS, Segment
 from tillwise.codes import MEMBER
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.delivery import mail
-from tillwise.offers.exposure import planned_recency, suppress_recent
-from tillwise.offers.planning import OfferPlan
+from tillwise.offers.exposure import planned_recency, resting_pairs
+from tillwise.offers.pairs import SparsePool
+from tillwise.offers.planning import MEMBER_FACTS, OfferOverrides, OfferPlan
 from tillwise.plans.resume import Progress
 from tillwise.quality.checks import enforce, require_unique
 from tillwise.quality.offer_sheets import sheet_findings
@@ -24,16 +26,36 @@ from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import Tables
 
 
+@dataclass(frozen=True)
+class CampaignDesign:
+    """What the campaign's owner decides.
+
+    extra_lists: CSV files of further member ids to add to the audience.
+    overrides: fields of `OfferOverrides`.
+    rest_days: nobody is sent the like of an offer they had in print within so many days.
+    closures: options of `ClosureAllocation`, such as `one_per_category`.
+    slot_positions, sort_slots_by: the print order, as for `print_order.in_print_order`.
+    budget: options of `circulation.circulate`.
+    """
+
+    layouts: Layouts
+    cell_segments: Mapping[str, Segment]
+    extra_lists: Sequence[str] = ()
+    overrides: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    rest_days: int | None = None
+    closures: Mapping[str, bool] = field(default_factory=dict)
+    slot_positions: Mapping[int, int] = field(default_factory=dict)
+    sort_slots_by: Sequence[str] = ()
+    budget: Mapping = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class CampaignRun:
     """The stages of the planned campaign. Each reads only what earlier stages stored, so any can be resumed."""
 
     tables: Tables
     out: Outputs
-    layouts: Layouts
-    segments: Mapping[str, Segment]
-    rest_days: int | None
-    budget: Mapping
+    design: CampaignDesign
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
         return self.out.table(f"campaign/{name}", df)
@@ -47,17 +69,24 @@ class CampaignRun:
         enforce(self.store("input_findings", findings), tables.config)
 
     def audience(self) -> None:
-        require_unique(self.store("audience", audience_of(self.tables)), [MEMBER])
+        audience = audience_of(self.tables, read_id_lists(self.tables.spark, self.design.extra_lists))
+        require_unique(self.store("audience", audience), [MEMBER])
 
     def offers(self) -> None:
-        self.tables.pin("receipts", "members")
-        self.tables.pin("lines")
-        plan = OfferPlan(self.tables, audience=self.stored("audience"))
+        tables, design = self.tables, self.design
+        tables.pin("receipts", "members")
+        tables.pin("lines")
+        plan = OfferPlan(tables, audience=self.stored("audience"), overrides=OfferOverrides(**design.overrides))
         pool = personal_pool(plan)
-        if self.rest_days is not None:
-            pool = suppress_recent(pool, planned_recency(self.tables), self.rest_days)
-        self.store("pool", pool)
-        self.store("offers", plan.offers)
+        parts = {"offers": plan.offers, "pool/offers": pool.offers, "pool/history": pool.history}
+        if design.rest_days is not None:
+            parts["pool/resting"] = resting_pairs(pool.offers, planned_recency(tables), design.rest_days)
+        in_parallel(tables.spark, *(partial(self.store, name, rows) for name, rows in parts.items()))
+
+    def stored_pool(self) -> SparsePool:
+        members, offers = self.stored("audience").select(MEMBER, *MEMBER_FACTS), self.stored("pool/offers")
+        pool = SparsePool(members, offers, offers.count(), self.stored("pool/history"))
+        return pool if self.design.rest_days is None else pool.withholding(self.stored("pool/resting"))
 
     def closure_eligibility(self) -> None:
         tables, offers = self.tables, closures.closure_offers(self.stored("offers"))
@@ -67,26 +96,32 @@ class CampaignRun:
         self.store("closure_eligibility", eligible)
 
     def assignment(self) -> None:
-        audience, pool = self.stored("audience"), self.stored("pool")
-        self.store("assigned", assignment.assign(self.tables, self.out, pool, audience, self.layouts, self.segments))
+        audience, layouts, segments = self.stored("audience"), self.design.layouts, self.design.cell_segments
+        slots = assignment.assign(self.tables, self.out, self.stored_pool(), audience, layouts, segments)
+        position = [MEMBER, "layout", "slot_nbr"]
+        self.store("assigned", slots.join(self.out.read(assignment.ALL_LAYOUTS).select(*position, "slot_group"), position))
 
     def circulation(self) -> None:
         slots = self.stored("assigned")
-        chosen = self.store("circulation", circulation.circulate(self.tables, slots, **self.budget))
+        chosen = self.store("circulation", circulation.circulate(self.tables, slots, **self.design.budget))
         self.store("circulated", circulation.circulated_assignments(slots, chosen))
 
     def closures(self) -> None:
         inputs = map(self.stored, ("circulated", "offers", "closure_eligibility"))
-        allocation = closures.ClosureAllocation(*inputs)
-        self.store("final_assignments", allocation.run())
+        allocation = closures.ClosureAllocation(*inputs, **self.design.closures)
+        order = self.design.slot_positions, self.design.sort_slots_by
+        self.store("final_assignments", print_order.in_print_order(allocation.run(), self.stored("offers"), *order))
         self.out.document("campaign/closure_quotas", allocation.report())
 
     def mail_file(self) -> None:
-        records = self.store("mail_records", mail.mail_records(self.tables, self.stored("final_assignments")))
-        mail.write_mail_files(self.out, records)
+        design, tables = self.design, self.tables
+        width = max(mail.PRINTED_SLOTS, *layout_sizes(design.layouts).values(), *design.slot_positions.values())
+        records = self.store("mail_records", mail.mail_records(tables, self.stored("final_assignments"), width))
+        mail.write_mail_files(self.out, records, [tables.planned_campaign.experiment_id])
 
     def audit(self) -> None:
         tables, slots, offers = self.tables, self.stored("final_assignments"), self.stored("offers")
+        slots = integrity.with_layout_terms(slots, self.design.layouts)
 
         def compare_cells() -> DataFrame:
             behaviour = base.capped_behaviour(tables, trips=[52], store_spend=[4, 12, 52])
@@ -110,20 +145,18 @@ def campaign_end_to_end(
     config: RunConfig = DEFAULTS,
     layouts: Layouts = STANDARD_LAYOUTS,
     cell_segments: Mapping[str, Segment] = CELL_SEGMENTS,
-    rest_days: int | None = None,
-    **budget,
+    **options,
 ) -> DataFrame:
-    """Run or resume the planned campaign, and return the rows of its mail file.
+    """Run or resume the planned campaign, and return the rows of its mail file, which is as wide as its layouts.
 
-    With `rest_days`, nobody is sent the like of an offer they had in print within that many days.
-    The further options are those of `circulation.circulate`.
+    The options are the further fields of `CampaignDesign`, and those of `circulation.circulate`.
     """
-    out = Outputs(spark, config)
-    design = {"layouts": as_layouts(layouts), "segments": cell_segments, "rest_days": rest_days, "budget": budget}
-    run = CampaignRun(Tables(spark, data_dir, config), out, **design)
-    progress = Progress(out, "campaign", data_dir=data_dir, **design)
-    if progress.was_done_differently("mail_file"):
-        out.protect(mail.MAIL_FILES)
+    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
+    chosen = {own.name: options.pop(own.name) for own in fields(CampaignDesign) if own.name in options}
+    design = CampaignDesign(as_layouts(layouts), cell_segments, **chosen | {"budget": chosen.get("budget", {}) | options})
+    run, progress = CampaignRun(tables, out, design), Progress(out, "campaign", data_dir=data_dir, **vars(design))
+    if not progress.is_done("closures"):
+        mail.protect_mail_files(out, [tables.planned_campaign.experiment_id])
     steps = (
         [run.input_checks, run.audience],
         [run.offers],
