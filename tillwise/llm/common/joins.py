@@ -1,4 +1,4 @@
-"""Joins that withstand hot keys and leave most texts where they are."""
+"""Joins on doc_id that leave most texts where they are."""
 
 from functools import reduce
 
@@ -8,24 +8,10 @@ from pyspark.sql import functions as F
 from tillwise.llm.common.storage import store
 from tillwise.operators.rows import first_per_key
 
-HOT_SHARE = 1 / 500
 FILTER_WORDS = 1 << 21
 FILTER_BITS_PER_ID = 3
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows with a table that is unique on `key`, however many of the rows share a key.
-
-    Keys with over `HOT_SHARE` of the rows are found in one pass. There are at most `1 / HOT_SHARE`, so their part
-    of the table is broadcast and their rows are not shuffled at all. Adaptive execution splits what skew is left.
-    Both sides are read more than once and should be stored tables.
-    """
-    codes = rows.select(F.xxhash64(key).alias("code")).stat.freqItems(["code"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{code}L' for code in codes)})") if codes else F.lit(False)
-    cold = rows.where(~is_hot).join(table.where(~is_hot), key, how)
-    return cold.unionByName(rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how))
-
-
 def _filter_position() -> tuple[Column, Column]:
     """The word of a Bloom filter that a doc_id falls in, and its bits there."""
     code = F.xxhash64(F.col("doc_id").cast("long"))

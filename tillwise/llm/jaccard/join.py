@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.common.batches import Columns, map_batches
 from tillwise.llm.common.components import connected_components
-from tillwise.llm.common.joins import annotate, id_and_text, lookup, one_per_id
+from tillwise.llm.common.joins import annotate, id_and_text, one_per_id
 from tillwise.llm.common.storage import store
 from tillwise.llm.jaccard.frequencies import ranked_sets
 from tillwise.llm.jaccard.prefixes import signatures
 from tillwise.llm.jaccard.verification import in_blocks, tiles_between_components, verify
+from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import release
 
 

@@ -9,10 +9,11 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.common.joins import annotate, id_and_text, lookup, one_per_id
+from tillwise.llm.common.joins import annotate, id_and_text, one_per_id
 from tillwise.llm.common.storage import CommitLog, store
 from tillwise.llm.sorted_runs import SortedRuns
 from tillwise.operators.rows import union_all
+from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import release, scratch_path
 
 RUN_SCHEMA = "line_hash binary, doc_id long, repeated boolean"
