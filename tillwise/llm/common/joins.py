@@ -1,4 +1,8 @@
-"""Joins on doc_id that leave most texts where they are."""
+"""Joins on doc_id that leave most texts where they are.
+
+Lists of documents grow with the corpus, and their compressed size says little about their size in memory. So they
+are never broadcast; only a filter of fixed size is.
+"""
 
 from functools import reduce
 
@@ -35,19 +39,19 @@ def _sift(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def only(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose doc_id is in a stored table. Few of the others are shuffled."""
-    return _sift(docs, listed)[0].join(listed, "doc_id", "left_semi").select("row.*")
+    return _sift(docs, listed)[0].join(listed.hint("merge"), "doc_id", "left_semi").select("row.*")
 
 
 def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose doc_id is not in a stored table. Few of them are shuffled."""
     likely, others = _sift(docs, listed)
-    return likely.join(listed, "doc_id", "left_anti").unionByName(others).select("row.*")
+    return likely.join(listed.hint("merge"), "doc_id", "left_anti").unionByName(others).select("row.*")
 
 
 def annotate(docs: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
     """Join documents, `left` or `inner`, with a stored table of notes on some of them. Few others are shuffled."""
     likely, others = _sift(docs, notes)
-    joined = likely.join(notes, "doc_id", how)
+    joined = likely.join(notes.hint("merge"), "doc_id", how)
     if how == "left":
         joined = joined.unionByName(others, allowMissingColumns=True)
     return joined.select("row.*", *notes.drop("doc_id").columns)

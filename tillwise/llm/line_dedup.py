@@ -105,7 +105,7 @@ class LineStore:
 
         This is the verdict of the batches so far. A later batch can take further lines away, but gives none back.
         """
-        lost = lookup(lines, store(self.keepers()), "line_hash").where("doc_id != keeper")
+        lost = lookup(lines, store(self.keepers()).hint("merge"), "line_hash").where("doc_id != keeper")
         drops = lost.groupBy("doc_id").agg(F.collect_set("line_number").alias("dropped"))
         marked = annotate(docs.select("doc_id", F.struct("*").alias("original")), store(drops))
         text, lines = F.coalesce(F.col("original.text").cast("string"), F.lit("")), F.col("lines")
