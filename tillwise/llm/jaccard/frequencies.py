@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwise.llm.common.arrays import (
@@ -23,6 +23,7 @@ from tillwise.llm.common.arrays import (
     changes,
     fold_case,
     hash_windows,
+    mix,
     owners_of,
     ranges,
     raw_bytes,
@@ -38,6 +39,8 @@ COMMON_HOLDERS = 1024
 COMMON_IN_BATCH = 4
 BUCKET_SHINGLES = 1 << 20
 
+PACKED = "bucket int, values binary, steps binary, runs binary"
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text in ascending order, and for each the number of its text."""
@@ -78,7 +81,7 @@ def _describe(batch: pa.RecordBatch, width: int, common: pd.Index) -> Columns:
     each_text = np.arange(batch.num_rows + 1)
     bounds = np.searchsorted(owners, each_text)
     is_common = common.get_indexer(hashes) >= 0
-    ranks = (hashes[is_common] >> 64 - KEY_BITS).astype(np.int64) | COMMON_LEVEL << KEY_BITS
+    ranks = (COMMON_LEVEL << KEY_BITS) | (hashes[is_common] >> (64 - KEY_BITS)).astype(np.int64)
     return {
         "doc_id": batch["doc_id"],
         "n_shingles": np.diff(bounds),
@@ -87,40 +90,52 @@ def _describe(batch: pa.RecordBatch, width: int, common: pd.Index) -> Columns:
     }
 
 
-def _pack_postings(batch: pa.RecordBatch, width: int, common: pd.Index, bucket_bits: int) -> Columns:
-    """One row per bucket: four bytes for each shingle, and the holders as steps between ids with run lengths."""
-    hashes, owners = shingle_sets(batch["text"], width)
-    counted = np.flatnonzero(common.get_indexer(hashes) < 0)
-    buckets = (hashes[counted] >> 64 - bucket_bits).astype(np.min_scalar_type(1 << bucket_bits))
+def _pack(codes: np.ndarray, values: np.ndarray, doc_ids: np.ndarray, bucket_bits: int) -> Columns:
+    """One row per bucket, which the top bits of a code name: its values, and their documents as steps and runs."""
+    buckets = (codes >> (64 - bucket_bits)).astype(np.min_scalar_type(1 << bucket_bits))
     order = np.argsort(buckets, kind="stable")
-    buckets, hashes, owners = buckets[order], hashes[counted[order]], owners[counted[order]]
-
-    row_starts, run_starts = np.flatnonzero(changes(buckets)), np.flatnonzero(changes(buckets, owners))
-    row_bounds = np.append(row_starts, len(hashes))
+    buckets, doc_ids = buckets[order], doc_ids[order]
+    row_starts, run_starts = np.flatnonzero(changes(buckets)), np.flatnonzero(changes(buckets, doc_ids))
+    row_bounds = np.append(row_starts, len(order))
     run_bounds = np.searchsorted(run_starts, row_bounds)
-    holders = batch["doc_id"].to_numpy()[owners[run_starts]]
-    steps = np.diff(holders, prepend=0)
-    steps[run_bounds[:-1]] = holders[run_bounds[:-1]]
+    steps = np.diff(doc_ids[run_starts], prepend=0)
+    steps[run_bounds[:-1]] = doc_ids[row_starts]
     return {
         "bucket": buckets[row_starts].astype(np.int32),
-        "keys": as_blobs((hashes >> 64 - bucket_bits - POSTING_BITS).astype(np.uint32), row_bounds),
+        "values": as_blobs(values[order], row_bounds),
         "steps": as_blobs(steps, run_bounds),
-        "runs": as_blobs(np.diff(run_starts, append=len(hashes)).astype(np.int32), run_bounds),
+        "runs": as_blobs(np.diff(run_starts, append=len(order)).astype(np.int32), run_bounds),
     }
 
 
-def _rank_shared(bucket: pa.Table, bucket_bits: int) -> Columns:
-    """Count the shingles of one bucket, and tell each document the ranks of those it does not hold alone."""
-    keys = raw_bytes(bucket["keys"].combine_chunks())[0].view(np.uint32)
-    runs = raw_bytes(bucket["runs"].combine_chunks())[0].view(np.int32)
+def _unpack(bucket: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the documents in rows of `_pack`."""
+    values, runs = (raw_bytes(bucket[name].combine_chunks())[0] for name in ("values", "runs"))
     holders = np.concatenate([np.frombuffer(steps, np.int64).cumsum() for steps in bucket["steps"].to_pylist()])
+    return values.view(kind), np.repeat(holders, runs.view(np.int32))
+
+
+def _post_shingles(batch: pa.RecordBatch, width: int, common: pd.Index, bucket_bits: int) -> Columns:
+    """Send four bytes of each shingle that is not common to the bucket of its hash."""
+    hashes, owners = shingle_sets(batch["text"], width)
+    counted = common.get_indexer(hashes) < 0
+    keys = (hashes[counted] >> (64 - bucket_bits - POSTING_BITS)).astype(np.uint32)
+    return _pack(hashes[counted], keys, batch["doc_id"].to_numpy()[owners[counted]], bucket_bits)
+
+
+def _rank_shared(bucket: pa.Table, bucket_bits: int) -> Columns:
+    """Count the shingles of one bucket, and send the ranks of the shared ones to the buckets of their documents."""
+    keys, doc_ids = _unpack(bucket, np.uint32)
     _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(counts[which] > 1)
     levels = np.log2(counts[which[shared]]).astype(np.int64)
-    whole_keys = keys[shared].astype(np.int64) | bucket["bucket"][0].as_py() << POSTING_BITS
-    ranks = levels << KEY_BITS | whole_keys << KEY_BITS - POSTING_BITS - bucket_bits
+    whole_keys = (bucket["bucket"][0].as_py() << POSTING_BITS) | keys[shared].astype(np.int64)
+    ranks = (levels << KEY_BITS) | (whole_keys << (KEY_BITS - POSTING_BITS - bucket_bits))
+    return _pack(mix(doc_ids[shared].view(np.uint64)), ranks, doc_ids[shared], bucket_bits)
+
 
-    doc_ids = np.repeat(holders, runs)[shared]
+def _gather_ranks(bucket: pa.Table) -> Columns:
+    ranks, doc_ids = _unpack(bucket, np.int64)
     order = np.argsort(doc_ids)
     starts = np.flatnonzero(changes(doc_ids[order]))
     return {"doc_id": doc_ids[order[starts]], "shared": as_lists(ranks[order], np.append(starts, len(order)))}
@@ -136,11 +151,12 @@ def ranked_sets(docs: DataFrame, width: int) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket_bits = min(max(total // BUCKET_SHINGLES, partitions).bit_length(), KEY_BITS - POSTING_BITS)
 
-    pack = partial(_pack_postings, width=width, common=common, bucket_bits=bucket_bits)
-    postings = map_batches(docs, pack, "bucket int, keys binary, steps binary, runs binary")
-    buckets = postings.repartitionById(partitions, "bucket").groupBy("bucket")
-    answers = map_groups(buckets, partial(_rank_shared, bucket_bits=bucket_bits), "doc_id long, shared array<long>")
-    shared = answers.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("shared")).alias("shared"))
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        return packed.repartitionById(partitions, "bucket").groupBy("bucket")
+
+    postings = map_batches(docs, partial(_post_shingles, width=width, common=common, bucket_bits=bucket_bits), PACKED)
+    answers = map_groups(by_bucket(postings), partial(_rank_shared, bucket_bits=bucket_bits), PACKED)
+    shared = map_groups(by_bucket(answers), _gather_ranks, "doc_id long, shared array<long>")
 
     describe = partial(_describe, width=width, common=common)
     sets = map_batches(docs, describe, "doc_id long, n_shingles long, fingerprint binary, common array<long>")
