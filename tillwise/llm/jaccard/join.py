@@ -124,6 +124,4 @@ class JaccardJoin:
         # Documents that joined a component are kept apart from the rest, so that two blocks of them need not meet.
         family = F.xxhash64(F.min("centre"), F.col("doc_id") == F.col("component_id"))
         members = store(postings.groupBy("doc_id", "n_shingles", "component_id").agg(family.alias("family")))
-        blocks = in_blocks(members, self.block_places).select("doc_id", "block")
-        placed = postings.select("signature", "doc_id", "component_id").join(blocks, "doc_id")
-        return tiles_between_components(store(placed))
+        return tiles_between_components(postings, in_blocks(members, self.block_places))

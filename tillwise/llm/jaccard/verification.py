@@ -31,23 +31,20 @@ def in_blocks(members: DataFrame, places: int) -> DataFrame:
     return store(lookup(members, families, "family").select(*members.columns, block.alias("block")))
 
 
-def tiles_between_components(postings: DataFrame) -> DataFrame:
-    """Send each document to the tiles in which it meets a holder of one of its signatures from another component.
+def tiles_between_components(postings: DataFrame, seats: DataFrame) -> DataFrame:
+    """Pair the blocks that hold one signature in different components, and send their documents to those tiles.
 
-    `postings` has `signature`, `doc_id`, `component_id` and `block`. A document travels once per block that it
-    meets, however many documents and signatures it has in common with that block.
+    `postings` has `signature`, `doc_id` and `component_id`, and `seats` each document's `component_id` and `block`. A
+    document travels once per block that its own meets, however many documents and signatures the two have in common.
     """
-    occupied = postings.groupBy("signature", F.col("block").alias("other")).agg(
-        F.min("component_id").alias("first"), F.max("component_id").alias("last")
-    )
-    met = postings.join(store(occupied), "signature").where("first != component_id OR last != component_id")
-    return met.select(
-        "doc_id",
-        "component_id",
-        "block",
-        F.least("block", "other").alias("tile_row"),
-        F.greatest("block", "other").alias("tile_column"),
-    ).distinct()
+    placed = postings.join(seats.select("doc_id", "block"), "doc_id").groupBy("signature", "block")
+    held = store(placed.agg(F.min("component_id").alias("lowest"), F.max("component_id").alias("highest")))
+    across = held.toDF("signature", "tile_column", "other_lowest", "other_highest")
+    met = held.withColumnRenamed("block", "tile_row").join(across, "signature")
+    is_open = "tile_row <= tile_column AND least(lowest, other_lowest) < greatest(highest, other_highest)"
+    tiles = met.where(is_open).select("tile_row", "tile_column").distinct()
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("tile_row", "tile_column"))))
+    return sides.join(seats.select("doc_id", "component_id", "block"), "block")
 
 
 def _shingles(text: str, width: int) -> Iterable[tuple[bytes, ...]]:
