@@ -45,7 +45,7 @@ def kept_lines(corpus: Corpus, min_docs: int = 3) -> dict[int, list[str]]:
         for line in own:
             holders[keys[line]].add(doc_id)
     keepers = {key: max(ids) for key, ids in holders.items() if len(key) >= 20 and len(ids) >= min_docs}
-    return {doc_id: [line for line in own if keepers.get(keys[line], doc_id) == doc_id] for doc_id, own in lines.items()}
+    return {doc: [line for line in own if keepers.get(keys[line], doc) == doc] for doc, own in lines.items()}
 
 
 def rule_counts(text: str | None) -> tuple[int, int, int, int, int]:

@@ -35,7 +35,8 @@ ODD_TEXTS = {
 def documents(spark: SparkSession, texts: Mapping[int, str | None] | Iterable[tuple]) -> DataFrame:
     """A documents table over a few partitions, with null metadata and further columns whose names clash."""
     rows = texts.items() if isinstance(texts, Mapping) else texts
-    extras = {name: F.lit(None).cast(kind) for name, kind in [("lang", "string"), ("source", "string"), ("n_chars", "long")]}
+    metadata = {"lang": "string", "source": "string", "n_chars": "long"}
+    extras = {name: F.lit(None).cast(kind) for name, kind in metadata.items()}
     table = literal_table(spark, rows, "doc_id long, text string").repartition(3)
     return table.withColumns(extras | dict.fromkeys(CLASHING, F.lit("extra")))
 

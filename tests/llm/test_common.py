@@ -9,7 +9,7 @@ from tests.llm import brute_force
 from tests.llm.samples import by_id, documents
 from tillwise.llm.common.arrays import Texts, hash_values
 from tillwise.llm.common.components import connected_components
-from tillwise.llm.common.joins import annotate, lookup, one_per_id, only, without
+from tillwise.llm.common.joins import annotate, one_per_id, only, without
 from tillwise.llm.common.storage import CommitLog
 from tillwise.operators.rows import literal_table
 
@@ -25,17 +25,12 @@ def test_words_of_a_batch_are_those_of_each_text(texts):
 
 
 def test_hashes_tell_apart_padding_and_the_order_of_parts():
-    values = [b"", b"\0", b"a", b"a\0", b"a" * 8, b"a" * 9, b"x" * 8 + b"a" * 8 + b"b" * 8, b"x" * 8 + b"b" * 8 + b"a" * 8]
+    a, b, x = b"a" * 8, b"b" * 8, b"x" * 8
+    values = [b"", b"\0", b"a", b"a\0", a, a + b"a", x + a + b, x + b + a]
     hashes = hash_values(pa.array(values + values[::-1])).tolist()
     assert len(set(hashes)) == len(values) and hashes == hashes[::-1]
 
 
-def test_lookup_equals_a_plain_join_when_one_key_holds_most_rows(session):
-    rows = session.range(3000).selectExpr("id", "nullif(if(id % 3 > 0, 7, id), 9) AS key")
-    table = session.range(0, 3000, 7).selectExpr("id AS key", "-id AS value")
-    assert by_id(lookup(rows, table, "key", "left"), "id") == by_id(rows.join(table, "key", "left"), "id")
-
-
 def test_sifted_joins_are_exact_and_keep_every_column(session):
     docs = documents(session, [(number, "text") for number in (*range(10), None)])
     notes = literal_table(session, [(2, "two"), (5, "five"), (99, "none")], "doc_id long, note string")

@@ -28,7 +28,8 @@ def test_keys_are_trimmed_folded_and_measured_in_code_points(session):
         4: NOTICE,
         5: f"{NOTICE}\n{NOTICE}",
     } | dict.fromkeys((6, 7, 8), many)
-    found = by_id(remove_repeated_lines(documents(session, [*corpus.items(), (2, corpus[2]), (None, twice)]), batches=2))
+    docs = documents(session, [*corpus.items(), (2, corpus[2]), (None, twice)])
+    found = by_id(remove_repeated_lines(docs, batches=2))
     assert (found[1].text, found[1].n_lines, found[1].n_dropped) == (f"own\n{short}\n{twice}\n{twice}\n", 8, 3)
     assert [found[key].text for key in (4, 5, -5)] == ["", corpus[5], ""]
     expected = {key: ("\n".join(lines), len(lines)) for key, lines in brute_force.kept_lines(corpus).items()}

@@ -93,4 +93,5 @@ def test_viterbi_and_forward_backward_agree_with_trying_every_labelling():
         assert tuple(chain.decode([[str(at)] for at in range(length)])) == paths[odds.argmax()]
         found, expected_moves = marginals(np.append(scores, [0, 0])[None], np.array([length]), moves)
         assert np.allclose(found[0, :length], odds @ paths / odds.sum())
-        assert np.isclose(expected_moves[0, 1], odds @ [list(pairwise(path)).count((0, 1)) for path in paths] / odds.sum())
+        rises = [list(pairwise(path)).count((0, 1)) for path in paths]
+        assert np.isclose(expected_moves[0, 1], odds @ rises / odds.sum())

@@ -31,7 +31,8 @@ def test_odd_spacing_encodes_alike_however_the_table_is_split(session, library,
     corpus = ODD_TEXTS | {number: "".join(rng.choices(parts, k=number % 12)) for number in range(300)}
     docs = documents(session, [*corpus.items(), (5, corpus[5]), (None, "no id")])
     found = by_id(pieces.encode(docs, read_vocabulary(PIECE_MODEL), with_decoded=True, frequent_bytes=frequent_bytes))
-    assert {key: row.ids for key, row in found.items()} == {key: library.encode(text or "") for key, text in corpus.items()}
+    expected = {key: library.encode(text or "") for key, text in corpus.items()}
+    assert {key: row.ids for key, row in found.items()} == expected
     assert all(row.decoded == library.decode(row.ids) for row in found.values())
 
 

@@ -43,7 +43,8 @@ def test_unseen_fluent_texts_beat_shuffled_ones_whatever_the_partitioning(sessio
     docs = documents(session, {seed: counting_text(seed) for seed in range(1700)})
     vocabulary = masked.build_vocabulary(docs, settings)
     model, again = (
-        masked.train_model(masked.number_tokens(own, vocabulary), vocabulary, settings) for own in (docs, docs.coalesce(1))
+        masked.train_model(masked.number_tokens(own, vocabulary), vocabulary, settings)
+        for own in (docs, docs.coalesce(1))
     )
     assert np.allclose(model.weights, again.weights, atol=1e-5)
 

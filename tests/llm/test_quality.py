@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 
 from tests.llm import brute_force
@@ -36,7 +38,7 @@ def test_without_usable_labels_only_the_fixed_rules_decide(session):
     labels = literal_table(session, [(2, None), (None, 1), (77, 0)], "doc_id long, quality int")
     given = [*corpus.items(), (2, corpus[2]), (None, corpus[2])]
     rows = judge_quality(documents(session, given), labels).collect()
-    assert sorted((row[:6] for row in rows), key=str) == sorted(((k, *brute_force.rule_counts(t)) for k, t in given), key=str)
+    assert Counter(row[:6] for row in rows) == Counter((key, *brute_force.rule_counts(text)) for key, text in given)
     assert {row.doc_id for row in rows if row.kept} == {-(2**63), 2**63 - 1, 2, 3, None}
 
 

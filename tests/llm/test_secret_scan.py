@@ -27,7 +27,8 @@ def holds(query, text: bytes) -> bool:
 def test_the_corpus_has_the_spans_that_a_full_scan_finds(session, corpus_dir, corpus):
     found = by_id(secret_spans(session, corpus_dir))
     listed = {key: ",".join(":".join(map(str, span)) for span in base_spans(text)) for key, text in corpus.items()}
-    assert {key: row.base_sha256 for key, row in found.items()} == {k: sha256(s.encode()).hexdigest() for k, s in listed.items()}
+    digests = {key: sha256(spans.encode()).hexdigest() for key, spans in listed.items()}
+    assert {key: row.base_sha256 for key, row in found.items()} == digests
     assert sum(row.n_assign for row in found.values()) == sum(spans.count("assign") for spans in listed.values()) > 0
 
 

@@ -11,7 +11,8 @@ from tillwise.llm.sharding import shard_by_bytes, write_shards
 def shard_bytes(rows) -> list[int]:
     """The bytes of each shard, whose slots must run from 0 without gaps."""
     counts, sizes = Counter(row.shard for row in rows), Counter()
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    gapless = {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    assert {(row.shard, row.slot) for row in rows} == gapless
     for row in rows:
         sizes[row.shard] += row.size
     return [sizes[shard] for shard in sorted(sizes)]

@@ -56,7 +56,8 @@ def test_inserts_revisions_and_deletes_apply_once_even_after_a_stop(session, tmp
 
 def test_following_a_snapshot_records_only_what_changed(session, tmp_path):
     ledger = TokenLedger(session, str(tmp_path))
-    ledger.follow("monday", documents(session, [*ODD_TEXTS.items(), (1, "a"), (1, "a"), (2, "b"), (None, "c")]), [WORDS])
+    monday = [*ODD_TEXTS.items(), (1, "a"), (1, "a"), (2, "b"), (None, "c")]
+    ledger.follow("monday", documents(session, monday), [WORDS])
     ledger.follow("tuesday", documents(session, ODD_TEXTS | {1: "a b c", 3: "d e"}), [WORDS])
     odd_words = sum(len(brute_force.words(text)) for text in ODD_TEXTS.values())
     assert totals(ledger) == {(None, None): (len(ODD_TEXTS) + 2, odd_words + 5)}

@@ -37,7 +37,13 @@ class MatchSettings:
 
 
 def _describe(
-    ids: pa.Array, texts: Templates, starts: np.ndarray, hashes: np.ndarray, width: int, with_names: bool, min_words: int
+    ids: pa.Array,
+    texts: Templates,
+    starts: np.ndarray,
+    hashes: np.ndarray,
+    width: int,
+    with_names: bool,
+    min_words: int,
 ) -> Columns:
     """Rows for the windows at `starts`. One without a name reads the same either way and is given only once."""
     windows = starts[:, None] + np.arange(width)
@@ -130,7 +136,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
     windows = map_partitions(id_and_text(docs), probe, WINDOW_SCHEMA).withColumnRenamed("id", "doc_id")
 
     items = items.withColumnsRenamed({"id": "item_id", "start": "item_start", "slots": "item_slots"})
-    hits = windows.join(items.hint("broadcast" if n_windows <= BROADCAST_WINDOWS else "shuffle_hash"), ["template", "width"])
+    strategy = "broadcast" if n_windows <= BROADCAST_WINDOWS else "shuffle_hash"
+    hits = windows.join(items.hint(strategy), ["template", "width"])
     tokens = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
     pair = ("doc_id", "item_id", "n_tokens")
     passages = hits.repartition(*pair).groupBy(*pair, F.col("start") - F.col("item_start")).agg(

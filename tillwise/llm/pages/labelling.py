@@ -57,7 +57,9 @@ class _Layout:
             return f"<{tag}>", f"</{tag}>"
         if role == "hidden":
             return "<div hidden>", "</div>"
-        return "<div>" if self.style == "bare" else f'<div class="{self.rng.choice(ROLE_WORDS[role].split())}">', "</div>"
+        if self.style == "bare":
+            return "<div>", "</div>"
+        return f'<div class="{self.rng.choice(ROLE_WORDS[role].split())}">', "</div>"
 
     def furniture(self, role: str, may_be_plain: bool) -> str:
         pick, heading = self.rng.choice, f"<h3>{self.phrase(1, 3)}</h3>"

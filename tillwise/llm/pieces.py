@@ -139,7 +139,9 @@ def _assemble(
             yield {"doc_id": batch["doc_id"], "ids": ids} | ({"decoded": _decoded(ids, decoder)} if decoder else {})
 
 
-def encode(docs: DataFrame, model: bytes, with_decoded: bool = False, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, model: bytes, with_decoded: bool = False, frequent_bytes: int = FREQUENT_BYTES
+) -> DataFrame:
     """Per document: `ids`, exactly as the library encodes its whole text, without begin or end ids.
 
     `model` is the content of a model file. `with_decoded` adds `decoded`, what the library makes of those ids again.

@@ -84,7 +84,7 @@ def _range_number(key: Column, starts: Sequence[str]) -> Column:
     """The last of the ascending `starts` that is not above the key, by binary search."""
     table = F.split(F.lit(",".join(starts)), ",")
     steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step) <= key, at + step).otherwise(at))
+    return F.aggregate(steps, F.lit(0), lambda at, by: F.when(F.get(table, at + by) <= key, at + by).otherwise(at))
 
 
 def shard_by_bytes(

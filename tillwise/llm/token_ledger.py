@@ -50,7 +50,7 @@ class TokenLedger:
         return _standing(self.entries())
 
     def commit(self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
-        """Delete the documents whose `doc_id` is in `deleted`, then insert or revise `counts`; say if anything was done.
+        """Delete the documents whose `doc_id` is in `deleted`, then insert or revise `counts`. False for a replay.
 
         `counts` is a result of `count_tokens`. Rows without a doc_id or a tokenizer are left out, and of several for
         one document and tokenizer the greatest counts.

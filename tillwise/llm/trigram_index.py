@@ -140,8 +140,9 @@ def _evaluate(query: Query) -> Column:
 def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     """`doc_id` and the `names` of the queries it meets, by intersecting and uniting postings segment by segment."""
     wanted = sorted(set().union(*map(_trigrams, queries.values())))
-    lists = (F.flatten(F.collect_list(F.when(index.trigram == code, index.doc_ids))).alias(f"t{code}") for code in wanted)
-    segments = index.where(index.trigram.isin(wanted)).groupBy("segment").agg(*lists)
-    answers = (F.struct(F.lit(name).alias("name"), _evaluate(query).alias("doc_ids")) for name, query in queries.items())
+    lists = {code: F.flatten(F.collect_list(F.when(index.trigram == code, index.doc_ids))) for code in wanted}
+    postings = index.where(index.trigram.isin(wanted)).groupBy("segment")
+    segments = postings.agg(*(doc_ids.alias(f"t{code}") for code, doc_ids in lists.items()))
+    answers = (F.struct(F.lit(name).alias("name"), _evaluate(queries[name]).alias("doc_ids")) for name in queries)
     met = segments.select(F.inline(F.array(*answers))).select("name", F.explode("doc_ids").alias("doc_id"))
     return met.groupBy("doc_id").agg(F.collect_set("name").alias("names"))
