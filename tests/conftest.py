@@ -6,11 +6,15 @@ from pyspark.sql import SparkSession
 
 from tests.comparison import Expected
 from tests.rough_data import roughen
-from tests.running import JobResults
+from tests.running import JobResults, watched_writer
+from tests.tiny_shop import write_shop
+from tillwise.config import RunConfig
 from tillwise.definitions import Definitions
 from tillwise.jobs import JOBS
 from tillwise.session import local_session
 
+JOB_FIXTURES = {"results", "shop_results"}
+
 # Tests run many short jobs, for which the optimising compiler costs more than it brings.
 QUICK_START = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
@@ -19,13 +23,13 @@ QUICK_START = {
 
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
     """Tests of whole jobs go last, so that the jobs run in the background while the other tests do."""
-    items.sort(key=lambda test: "results" in test.fixturenames)
+    items.sort(key=lambda test: not JOB_FIXTURES.isdisjoint(test.fixturenames))
 
 
 @pytest.fixture(scope="session", autouse=True)
 def jobs_start_early(request: pytest.FixtureRequest) -> None:
-    if any("results" in test.fixturenames for test in request.session.items):
-        request.getfixturevalue("results")
+    for name in JOB_FIXTURES.intersection(name for test in request.session.items for name in test.fixturenames):
+        request.getfixturevalue(name)
 
 
 @pytest.fixture(scope="session")
@@ -73,7 +77,21 @@ def expected(data_dir: str) -> Expected:
 
 @pytest.fixture(scope="session")
 def results(spark: SparkSession, data_dir: str, request: pytest.FixtureRequest) -> Iterator[JobResults]:
-    with JobResults(spark, data_dir, JOBS, request.session) as running:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "write", property(watched_writer))
+        with JobResults(spark, data_dir, JOBS, request) as running:
+            yield running
+
+
+@pytest.fixture(scope="session")
+def shop_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_shop(spark, tmp_path_factory.mktemp("shop"))
+
+
+@pytest.fixture(scope="session")
+def shop_results(spark: SparkSession, shop_dir: str, request: pytest.FixtureRequest) -> Iterator[JobResults]:
+    config = RunConfig(extract_dir=shop_dir, output_dir=f"{shop_dir}/outputs")
+    with JobResults(spark, shop_dir, JOBS, request, config) as running:
         yield running
 
 

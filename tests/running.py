@@ -1,35 +1,62 @@
 """Running whole jobs once per test session, a few at a time."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tillwise.config import RunConfig
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# A Spark local property, which also reaches the threads that a job starts.
+WATCHED_JOB = "tests.watchedJob"
+written_plans: dict[str, list[str]] = defaultdict(list)
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def watched_writer(df: DataFrame) -> DataFrameWriter:
+    """Stands in for `DataFrame.write`, and keeps the plan of whatever a watched job writes."""
+    if job := df.sparkSession.sparkContext.getLocalProperty(WATCHED_JOB):
+        written_plans[job].append(plan_of(df))
+    return DataFrameWriter(df)
+
 
 @dataclass(frozen=True)
 class JobResult:
     table: pa.Table
-    plan: str
+    plans: list[str]
+    output_dir: str | None = None
 
     def unscalable_steps(self) -> list[str]:
-        return [step for step in UNSCALABLE_STEPS if step in self.plan]
+        return [step for step in UNSCALABLE_STEPS if any(step in plan for plan in self.plans)]
 
 
 class JobResults(ThreadPoolExecutor):
-    """Starts the jobs that the selected tests name, by a `job` parameter or mark, and hands out their results."""
+    """Starts the jobs that a fixture's tests name, by a `job` parameter or mark, and hands out their results.
+
+    Jobs run with their defaults and have their plans watched, or under `config` in an output folder each.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, jobs: Mapping[str, Callable[..., DataFrame]], session: pytest.Session
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        jobs: Mapping[str, Callable[..., DataFrame]],
+        fixture: pytest.FixtureRequest,
+        config: RunConfig | None = None,
     ):
-        super().__init__(max_workers=4)
-        self.spark, self.data_dir, self.jobs = spark, data_dir, jobs
+        super().__init__(max_workers=3)
+        self.spark, self.data_dir, self.jobs, self.config = spark, data_dir, jobs, config
         self.started: dict[str, Future] = {}
-        for test in session.items:
+        for test in (test for test in fixture.session.items if fixture.fixturename in test.fixturenames):
             named = [mark.args[0] for mark in test.iter_markers("job")]
             if hasattr(test, "callspec") and "job" in test.callspec.params:
                 named.append(test.callspec.params["job"])
@@ -42,8 +69,12 @@ class JobResults(ThreadPoolExecutor):
         return self.started[name]
 
     def _run(self, name: str) -> JobResult:
+        if self.config:
+            config = replace(self.config, output_dir=f"{self.config.output_dir}/{name}")
+            return JobResult(self.jobs[name](self.spark, self.data_dir, config).toArrow(), [], config.output_dir)
+        self.spark.sparkContext.setLocalProperty(WATCHED_JOB, name)
         df = self.jobs[name](self.spark, self.data_dir)
-        return JobResult(df.toArrow(), df._jdf.queryExecution().sparkPlan().toString())
+        return JobResult(df.toArrow(), [*written_plans[name], plan_of(df)])
 
     def __exit__(self, *_: object) -> None:
         self.shutdown(cancel_futures=True)

@@ -234,6 +234,22 @@ def test_closures_can_be_limited_to_one_per_category(unmerged):
     assert [offer["cpn_nbr"] for offer in allocation.report() if offer["short"]] == ["y"]
 
 
+@pytest.mark.parametrize(("relax", "relaxed"), [(False, 0), (True, 2)])
+def test_a_relaxed_pass_fills_a_quota_that_one_per_category_left_short(spark, relax, relaxed):
+    shared = {"experiment_id": 7, "cpn_type": "article"}
+    closure = shared | {"closure_ah5_list": "tea", "min_share": 0.5}
+    offers = [shared | {"cpn_nbr": "a"}, *(closure | {"cpn_nbr": n, "closure_priority": 1} for n in "xy")]
+    allocation = ClosureAllocation(
+        table(spark, OFFER_ASSIGNMENTS, [(member, 7, 1, slot, "a", 1, 1) for member in range(4) for slot in (1, 2)]),
+        table(spark, CAMPAIGN_OFFERS, offers),
+        table(spark, "mbrshp_sid bigint, cpn_nbr string, eligible int", [(m, n, 1) for m in (0, 1) for n in "xy"]),
+        one_per_category=True,
+        relax=relax,
+    )
+    assert tuples(allocation.state, "mbrshp_sid") == [(0,), (1,)]
+    assert Counter(row.cpn_nbr for row in allocation.run().collect()) == Counter(x=2, y=relaxed, a=6 - relaxed)
+
+
 @pytest.mark.parametrize("parts", [1, 10])
 def test_a_campaign_gets_one_mail_file_unless_parts_are_asked_for(unmerged, tmp_path, parts):
     records = unmerged.range(1010).selectExpr("if(id < 10, 1, 2) as experiment_id", "id as mbrshp_sid")

@@ -76,6 +76,13 @@ def test_a_failed_check_is_reported_or_stops_the_load_before_it_replaces_anythin
         "rows_against_previous_run", "amount_against_previous_run"
     }
 
+    archive = f"archive/{AS_OF}/receipts"
+    with pytest.raises(QualityError):
+        load(config, 2)
+    assert Outputs(spark, config).read(archive).count() == 5
+    load(config, 10)
+    assert Outputs(spark, config).read(archive).count() == 10
+
 
 def test_a_stopped_weekly_load_resumes_and_feeds_the_cube(spark, tmp_path, monkeypatch):
     for name, rows in EXTRACTS.items():

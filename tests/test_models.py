@@ -244,3 +244,32 @@ def test_a_model_population_is_chosen_on_the_facts_of_each_week(spark):
     members = table(spark, "mbrshp_sid int, tier string, tenure int, decile int", [(1, "P", 99, 1), (2, "N", 99, 9)])
     chosen = model_population(rows, "tier = 'N' and decile <= 4 and tenure < 10", members, weekly)
     assert tuples(chosen) == [(1, ago(7), 1)]
+
+
+def test_factor_scores_do_not_follow_the_width_of_the_session(spark, unmerged):
+    def scores(session):
+        ratings = session.range(160_000).selectExpr(
+            "id div 40 as mbrshp_sid", "string(id % 40 * 2 + abs(hash(id)) % 2) as category_cd", "id % 7 + 1 as rating"
+        )
+        model = TrainingSet(ratings).fit(FactorSettings(rank=3, iterations=2), seed=1)
+        return [score for *_, score in tuples(model.score(ratings.where("mbrshp_sid < 20")))]
+
+    assert scores(spark) == pytest.approx(scores(unmerged), abs=1e-4)
+
+
+def test_forests_do_not_follow_the_width_of_the_session_and_need_uncertain_members(spark, unmerged):
+    def trainer(session, will_visit, **options):
+        numbers = (f"abs(hash(id, '{name}')) % 100 as {name}" for name in [*models.NUMERIC_FEATURES, "future_spend"])
+        fixed = ("id as mbrshp_sid", "date'2026-01-03' as week_end", "'LOW' as frequency_group")
+        return Trainer(session.range(1500).selectExpr(*fixed, *numbers, f"{will_visit} as will_visit"), 1, **options)
+
+    def predictions(own):
+        visit = own.visit_forest(forest)
+        scored = models.with_predicted_spend(own.spend_model(visit, forest), models.with_probability(visit, own.test))
+        return tuples(scored, "mbrshp_sid", "probability", "predicted_spend")
+
+    forest = Forest(trees=2, leaf_rows=20, max_depth=2)
+    assert predictions(trainer(spark, "id % 2")) == predictions(trainer(unmerged, "id % 2"))
+    with pytest.raises(ValueError, match="widen_if_empty"):
+        predictions(trainer(spark, "1"))
+    assert predictions(trainer(spark, "1", widen_if_empty=True))

@@ -11,6 +11,7 @@ from tests.builders import table, tuples
 from tillwise.operators import rows, sampling, statistics
 from tillwise.operators.fanout import pair_with_each
 from tillwise.operators.ordering import first_rows, running_total, with_position
+from tillwise.operators.skew import lookup
 
 SCHEMA = "id int, part string, value int"
 
@@ -35,6 +36,12 @@ def test_enriching_never_multiplies_a_row_and_only_fills_gaps(spark):
     assert tuples(rows.enrich(df, source, ["id"], {"value": 0})) == [(1, "own", 2), (2, "c", 0), (3, None, 0)]
 
 
+def test_lookup_equals_a_plain_join_when_one_key_holds_most_rows(unmerged):
+    facts = unmerged.range(3000).selectExpr("id", "nullif(if(id % 3 > 0, 7, id), 9) AS key")
+    values = unmerged.range(0, 3000, 7).selectExpr("id AS key", "-id AS value")
+    assert tuples(lookup(facts, values, "key", "left")) == tuples(facts.join(values, "key", "left"))
+
+
 def test_a_large_table_is_not_accepted_as_settings(unmerged):
     assert len(rows.settings_rows(unmerged.range(6))) == 6
     unmerged.conf.set(rows.SETTINGS_LIMIT, "5")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -99,3 +100,16 @@ def test_crowded_keys_are_counted_as_if_all_their_pairs_were_formed(spark):
         ("code", len(pairs), missing, sum(row[1] != other[1] for row, other in pairs)),
     ]
     assert tuples(match.examples(2), "column_name") == [("amount",)] * 2 + [("code",)] * 2
+
+    def per_row(row):
+        partners = [other for other in loaded if other[0] == row[0]]
+        mismatches = sum(row[1] != o[1] for o in partners), sum(apart(row[2], o[2]) for o in partners)
+        return *row, len(partners), *(mismatches if partners else (1, 1))
+
+    assert Counter(tuples(match.per_row())) == Counter(map(per_row, control))
+
+
+def test_a_column_that_fails_only_on_a_crowded_key_has_examples(spark):
+    control, loaded = [(1, n, "same") for n in range(18)], [(1, 9, "same")]
+    match = RowMatch(*(table(spark, "id int, amount int, code string", rows) for rows in (control, loaded)), ["id"])
+    assert tuples(match.examples(), "column_name", "amount", "loaded_amount") == [("amount", n, 9) for n in range(5)]

@@ -42,6 +42,9 @@ def pool(spark):
         (ByScore(where="cpn_nbr != 'c'", same_rank="keep"), "bde"),
         (Fixed((("tenure < 150", "N"), ("tenure < 500", "T")), otherwise="O"), "T"),
         (Fixed((("tenure < 150", "N"),)), ""),
+        ({"type": "fixed", "otherwise": "O", "offer_type": "article"}, "O"),
+        (Sql("select * from {pool} where score is null"), ""),
+        (Sql("select * from {pool} where score is null", all_pairs=True), "f"),
         (Sql("select *, -total_trips as position from {pool} where trips > 0"), "cba"),
         ({"type": "waterfall", "steps": [{"type": "by_trips", "limit": 1}, {"type": "by_score"}]}, "bcde"),
         ({"type": "chain", "steps": [{"type": "popular", "measure": "trips", "limit": 3}, {"type": "by_score"}]}, "de"),

@@ -70,7 +70,9 @@ def integrity_findings(assignments: DataFrame, offers: DataFrame, cells: DataFra
     return findings.withColumn("passed", flag(F.col("failures") == 0))
 
 
-def with_score_coverage(placements: DataFrame, ruled_scores: DataFrame, offers: DataFrame, current_items: DataFrame) -> DataFrame:
+def with_score_coverage(
+    placements: DataFrame, ruled_scores: DataFrame, offers: DataFrame, current_items: DataFrame
+) -> DataFrame:
     """Mark the placements that are `unscored`, with no positive score in any category of the category offers.
 
     Of those, the ones `outside_model` have no score at all. Without category offers nobody is unscored.

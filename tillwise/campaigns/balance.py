@@ -34,7 +34,7 @@ def with_behaviour(members: DataFrame, tables: Tables) -> DataFrame:
 
 
 class Population:
-    """Members of `with_behaviour`, with their `sampling_value`: capped spend in dollars, less a fraction for time away."""
+    """Members of `with_behaviour` with a `sampling_value`: capped whole dollars, less a fraction for time away."""
 
     def __init__(self, members: DataFrame):
         spend = ranked_values(members, value="recent_spend")

@@ -25,7 +25,9 @@ def sorted_slot(order: Sequence[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(*PLACEMENT).orderBy(*order))
 
 
-def in_print_order(slots: DataFrame, offers: DataFrame, positions: Mapping[int, int], sort_by: Sequence[str]) -> DataFrame:
+def in_print_order(
+    slots: DataFrame, offers: DataFrame, positions: Mapping[int, int], sort_by: Sequence[str]
+) -> DataFrame:
     """Renumber slots by a permutation, and then by offer columns, where a leading `-` means descending."""
     mapped = slots.withColumn("slot_nbr", mapped_slot(positions))
     if not sort_by:

@@ -16,7 +16,9 @@ from tillwise.loading.conform import FIRST_LINE_DAY
 REDEMPTION_RATES = {"article": 0.37, "category": 0.25, "basket": 0.33}
 
 
-def replay_window(offers: DataFrame, start: date | str | None, end: date | str | None, days_back: int, as_of: date) -> Column:
+def replay_window(
+    offers: DataFrame, start: date | str | None, end: date | str | None, days_back: int, as_of: date
+) -> Column:
     """Purchases from `start` to `end`, by default the days on which the offers are valid, `days_back` earlier."""
     valid = offers.agg(F.min(sheet_date("cpn_start")), F.max(sheet_date("cpn_end"))).first()
     ends = [given or found for given, found in zip((start, end), valid)]
@@ -33,13 +35,15 @@ def replay(holdings: DataFrame, offers: DataFrame, coverage: DataFrame, purchase
     """
     terms = holdings.join(offers.select(OFFER, "cpn_type", "cpn_dollar_threshold"), OFFER)
     is_basket, pair = F.col("cpn_type") == "basket", (MEMBER, OFFER, "cpn_dollar_threshold")
-    baskets = purchases.groupBy(MEMBER, RECEIPT).agg(F.sum("amount").alias("amount")).join(terms.where(is_basket), MEMBER)
+    baskets = purchases.groupBy(MEMBER, RECEIPT).agg(F.sum("amount").alias("amount"))
+    baskets = baskets.join(terms.where(is_basket), MEMBER)
     articles = terms.where(~is_basket).join(coverage.select(OFFER, "article_nbr"), OFFER)
     covered = purchases.join(articles, [MEMBER, "article_nbr"])
     amounts = baskets.select(*pair, RECEIPT, "amount").union(covered.select(*pair, RECEIPT, "amount"))
     receipts = amounts.groupBy(*pair, RECEIPT).agg(total("amount").alias("amount"))
     reached = receipts.where(F.coalesce(F.col("amount") >= F.col("cpn_dollar_threshold"), F.lit(True)))
-    marked = terms.join(reached.select(MEMBER, OFFER, F.lit(True).alias("qualified")).distinct(), [MEMBER, OFFER], "left")
+    qualified = reached.select(MEMBER, OFFER, F.lit(True).alias("qualified")).distinct()
+    marked = terms.join(qualified, [MEMBER, OFFER], "left")
     return marked.select(*holdings.columns, "cpn_type", flag(F.col("qualified")).alias("qualified"))
 
 

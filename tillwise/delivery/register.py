@@ -66,8 +66,9 @@ class CellRegister:
         out, lowest = self.out, {}
         if out.has_table(REGISTER):
             lowest = dict(settings_rows(out.read(REGISTER).groupBy(CAMPAIGN).agg(F.min(CELL))))
-        fresh = sorted((int(campaign), cells) for campaign, cells in sampled_cells.items() if int(campaign) not in lowest)
-        keys = [(campaign, arm, band) for campaign, cells in fresh for arm in ARMS for band in _bands(cells)]
+        given = {int(campaign): _bands(cells) for campaign, cells in sampled_cells.items()}
+        fresh = sorted(given.keys() - lowest.keys())
+        keys = [(campaign, arm, band) for campaign in fresh for arm in ARMS for band in given[campaign]]
         first = min(lowest.values(), default=0) - 1
         numbered = [(first - step, *key) for step, key in enumerate(keys)]
         cells = literal_table(out.spark, numbered, f"{CELL} bigint, {CAMPAIGN} bigint, arm string, band string")

@@ -59,7 +59,9 @@ def suppress_recent(
     return fresh.select(*candidates.columns, "nearest_days")
 
 
-def resting_pairs(offers: DataFrame, recency: DataFrame, days: int, channels: Sequence[str] = PRINT_CHANNELS) -> DataFrame:
+def resting_pairs(
+    offers: DataFrame, recency: DataFrame, days: int, channels: Sequence[str] = PRINT_CHANNELS
+) -> DataFrame:
     """The pairs of member and offer that `suppress_recent` would remove."""
     recent = _nearest(recency, channels).where(F.col("nearest_days") <= days)
     return recent.join(_with_likeness(offers), ["kind", "subject"]).select(MEMBER, OFFER)

@@ -26,8 +26,8 @@ def winning_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lowest_hash_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, favouring no value: the one whose keys and other columns, written together, hash lowest."""
     others = [column for column in df.columns if column not in keys]
-    written = F.concat_ws("||", *(F.coalesce(F.col(name).cast("string"), F.lit("__null__")) for name in (*keys, *others)))
-    lowest = F.min(F.struct(F.sha2(written, 256).alias("_hash"), *others))
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("__null__")) for name in (*keys, *others))
+    lowest = F.min(F.struct(F.sha2(F.concat_ws("||", *texts), 256).alias("_hash"), *others))
     return df.groupBy(*keys).agg(lowest.alias("_row")).select(*keys, "_row.*").drop("_hash")
 
 
@@ -82,11 +82,11 @@ def enrich(
 
 
 def settings_rows(df: DataFrame) -> list[Row]:
-    """Fetch a hand-kept table that steers a job, such as a campaign's cells. One over the session's limit is refused."""
+    """Fetch a hand-kept table that steers a job, such as a campaign's cells. A large one is refused."""
     limit = int(df.sparkSession.conf.get(SETTINGS_LIMIT, "10000"))
     rows = df.take(limit + 1)
     if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} rows with the columns {df.columns}; raise {SETTINGS_LIMIT} for more")
+        raise ValueError(f"expected at most {limit} rows with the columns {df.columns}; see {SETTINGS_LIMIT}")
     return rows
 
 

@@ -99,7 +99,8 @@ class CampaignRun:
         audience, layouts, segments = self.stored("audience"), self.design.layouts, self.design.cell_segments
         slots = assignment.assign(self.tables, self.out, self.stored_pool(), audience, layouts, segments)
         position = [MEMBER, "layout", "slot_nbr"]
-        self.store("assigned", slots.join(self.out.read(assignment.ALL_LAYOUTS).select(*position, "slot_group"), position))
+        groups = self.out.read(assignment.ALL_LAYOUTS).select(*position, "slot_group")
+        self.store("assigned", slots.join(groups, position))
 
     def circulation(self) -> None:
         slots = self.stored("assigned")
@@ -153,7 +154,8 @@ def campaign_end_to_end(
     """
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
     chosen = {own.name: options.pop(own.name) for own in fields(CampaignDesign) if own.name in options}
-    design = CampaignDesign(as_layouts(layouts), cell_segments, **chosen | {"budget": chosen.get("budget", {}) | options})
+    chosen["budget"] = chosen.get("budget", {}) | options
+    design = CampaignDesign(as_layouts(layouts), cell_segments, **chosen)
     run, progress = CampaignRun(tables, out, design), Progress(out, "campaign", data_dir=data_dir, **vars(design))
     if not progress.is_done("closures"):
         mail.protect_mail_files(out, [tables.planned_campaign.experiment_id])

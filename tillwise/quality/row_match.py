@@ -157,7 +157,8 @@ class RowMatch:
         def extremes(side: DataFrame, value: str) -> DataFrame:
             rows = side.join(self.crowded, self.keys, "left_semi").distinct()
             order = F.struct(F.col(value).alias("_value"), *rows.columns)
-            return union_all(top_n(rows, count, self.keys, [end]).drop("rank") for end in (order, order.desc())).distinct()
+            ends = (top_n(rows, count, self.keys, [direction]) for direction in (order, order.desc()))
+            return union_all(ends).drop("rank").distinct()
 
         pairs = extremes(self.control, column).join(extremes(self.loaded, f"loaded_{column}"), self.keys, "left")
         row = F.struct(*pairs.drop("_found").columns)
