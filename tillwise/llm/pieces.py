@@ -159,8 +159,9 @@ def encode(
 
     rare = map_batches(docs, partial(_rare_chunks, **known), "doc_id long, position int, chunk string")
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids"))).ids.alias("rare_ids")
-    rare_ids = store(rare.join(table, "chunk").repartition("doc_id").groupBy("doc_id").agg(in_order))
-    release(table)
+    joined = store(rare.join(table, "chunk").select("doc_id", "position", "ids"))
+    rare_ids = store(joined.repartition("doc_id").groupBy("doc_id").agg(in_order))
+    release(table, joined)
 
     outlines = map_batches(docs, partial(_outline, **known), "doc_id long, n_chunks long, outline binary")
     assemble = partial(_assemble, frequent_ids=ids, decoder=processor if with_decoded else None)
