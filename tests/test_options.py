@@ -12,7 +12,7 @@ from tillwise.campaigns.jobs import campaign_sizing
 from tillwise.categories.jobs import category_profile
 from tillwise.config import RunConfig
 from tillwise.delivery.jobs import mail_file, measurement_cell_register
-from tillwise.features.jobs import member_weekly_transactions
+from tillwise.features.families import weekly_transactions
 from tillwise.features.transactions import activity
 from tillwise.plans.campaign import campaign_end_to_end
 from tillwise.propensity.jobs import select_model_population, trip_training_set
@@ -119,11 +119,15 @@ def test_sales_decide_the_categories_only_when_there_are_too_many(spark, shop_di
     assert tuples(recommender.interactions.matrix, "category_cd") == list(zip(kept))
 
 
-def test_date_bounds_reach_the_scan_of_the_lines(unmerged, shop_dir):
-    unmerged.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    tables = Tables(unmerged, shop_dir)
+def test_date_bounds_reach_the_scan_of_the_lines(spark, shop_dir):
+    def pushed_to_lines(rows) -> list[str]:
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        scans = (leaves.apply(index).metadata() for index in range(leaves.size()))
+        return [scan.apply("PushedFilters") for scan in scans if "sales_qty" in scan.apply("ReadSchema")]
+
+    tables = Tables(spark, shop_dir, RunConfig(panel_weeks=2))
     history = shopping_history(activity(tables.receipts, tables.lines), [ago(63)])
-    weekly = member_weekly_transactions(unmerged, shop_dir, RunConfig(panel_weeks=2))
+    weekly = weekly_transactions(tables, tables.panel)
     for rows, first_day in ((history, ago(63 + 363)), (weekly, ago(13))):
-        scans = [step for step in plan_of(rows).splitlines() if "receipt_lines.parquet" in step]
-        assert scans and all(f"GreaterThanOrEqual(purch_dt,{first_day})" in scan for scan in scans)
+        pushed = pushed_to_lines(rows)
+        assert pushed and all(f"GreaterThanOrEqual(purch_dt,{first_day})" in filters for filters in pushed)
