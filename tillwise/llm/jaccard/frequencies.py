@@ -29,6 +29,7 @@ from tillwise.llm.common.arrays import (
     raw_bytes,
 )
 from tillwise.llm.common.batches import Columns, map_batches, map_groups
+from tillwise.llm.common.storage import store
 
 KEY_BITS = 56
 POSTING_BITS = 32
@@ -67,13 +68,15 @@ def _batch_repeats(batch: pa.RecordBatch, width: int) -> Columns:
 
 
 def _find_common(docs: DataFrame, width: int) -> tuple[pd.Index, int]:
-    """At most `COMMON_SHINGLES` of the most widely held shingles, and the size of all sets together."""
+    """The most widely held shingles, and the size of all sets together.
+
+    Each must make up one part in `COMMON_SHINGLES` of that size, so there cannot be more of them than that.
+    """
     repeats = map_batches(docs.select("text"), partial(_batch_repeats, width=width), "shingle long, holders long")
-    totals = repeats.groupBy("shingle").agg(F.sum("holders").alias("holders"))
-    leading = totals.where(F.col("shingle").isNull() | (F.col("holders") >= COMMON_HOLDERS))
-    holders = dict(leading.orderBy(F.desc("holders"), "shingle").limit(COMMON_SHINGLES + 1).collect())
-    total = holders.pop(None, 0)
-    return pd.Index(np.array(list(holders), np.int64).view(np.uint64)), total
+    totals = store(repeats.groupBy("shingle").agg(F.sum("holders").alias("holders")))
+    total = sum(row.holders for row in totals.where(F.col("shingle").isNull()).collect())
+    common = totals.dropna().where(F.col("holders") >= max(COMMON_HOLDERS, total / COMMON_SHINGLES))
+    return pd.Index(common.toArrow()["shingle"].to_numpy().view(np.uint64)), total
 
 
 def _describe(batch: pa.RecordBatch, width: int, common: pd.Index) -> Columns:

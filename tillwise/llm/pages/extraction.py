@@ -5,9 +5,10 @@ from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.llm.common.batches import Columns, map_batches
+from tillwise.llm.common.sampling import draw
+from tillwise.llm.common.storage import store
 from tillwise.llm.pages.blocks import read_page
 from tillwise.llm.pages.crf import ChainModel
 from tillwise.llm.pages.features import block_features
@@ -28,15 +29,15 @@ def _chains(batch: pa.RecordBatch) -> Columns:
     return chains
 
 
-def train_extractor(labelled: DataFrame, sample_chains: int = 2000) -> ChainModel:
+def train_extractor(labelled: DataFrame, sample_chains: int = 2000, seed: int = 42) -> ChainModel:
     """Fit the model on pages with `html` and `main_blocks`, the numbers from 0 of their main `leaf_blocks`.
 
     Pages are cut into chains of `CHAIN_BLOCKS` blocks, of which at most `sample_chains` are fetched for the fit.
     Rows with a null are ignored, and having no block at all is an error.
     """
     schema = "features array<array<string>>, labels array<boolean>"
-    chains = map_batches(labelled.select("html", "main_blocks").dropna(), _chains, schema)
-    sample = chains.orderBy(F.xxhash64("features", "labels")).limit(sample_chains).toArrow().to_pydict()
+    chains = store(map_batches(labelled.select("html", "main_blocks").dropna(), _chains, schema))
+    sample = draw(chains, sample_chains, seed).toArrow().to_pydict()
     return ChainModel.fit(list(zip(sample["features"], sample["labels"])))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.common.batches import Columns, map_batches
+from tillwise.llm.common.sampling import draw
 from tillwise.llm.pages.blocks import ROLE_WORDS, TAG_ROLES, Page, read_page
 from tillwise.llm.pages.features import ancestries
 
@@ -140,9 +141,10 @@ def _label(batch: pa.RecordBatch, layouts: int) -> Columns:
 
 
 def label_by_markup(pages: DataFrame, sample_pages: int = 300, layouts: int = 900, seed: int = 42) -> DataFrame:
-    """`html` and `main_blocks` of those among `sample_pages` drawn pages that mark an article, and of about so many
-    random `layouts` of their prose."""
-    lot = F.xxhash64("page_id", "html", F.lit(seed)).alias("lot")
-    drawn = pages.select(F.col("html").cast("string"), lot).orderBy("lot").limit(sample_pages)
+    """`html` and `main_blocks` of some pages to learn from.
+
+    They are those that mark an article among `sample_pages` drawn ones, and about so many `layouts` of their prose.
+    """
+    drawn = draw(pages.select("page_id", F.col("html").cast("string")), sample_pages, seed)
     each = -(-layouts // max(pages.limit(sample_pages).count(), 1))
     return map_batches(drawn, partial(_label, layouts=each), "html string, main_blocks array<int>")

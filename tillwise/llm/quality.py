@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.common.arrays import GOLDEN, Spans, Texts, between, changes, hash_windows, is_alphanumeric, is_space
 from tillwise.llm.common.batches import Columns, map_batches
 from tillwise.llm.common.joins import id_and_text
+from tillwise.llm.common.sampling import draw
 from tillwise.llm.common.storage import store
 from tillwise.llm.isolation_forest import IsolationForest
 from tillwise.sources.scratch import release
@@ -149,8 +150,7 @@ class QualityModel:
         """Learn from the labelled rows that pass the fixed rules. Of several labels for a doc_id the lowest counts."""
         verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
         labelled = store(statistics.where(~settings.base_failed()).join(verdicts, "doc_id"))
-        drawn = labelled.orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), *STATISTICS).limit(settings.sample_rows)
-        sample = drawn.select(_features(), "good").toArrow()
+        sample = draw(labelled, settings.sample_rows, settings.seed).select(_features(), "good").toArrow()
         model, good = cls(settings, None, float("inf")), sample["good"].to_numpy()
         if good.any():
             points = _matrix(sample["features"].combine_chunks())
