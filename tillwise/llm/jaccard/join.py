@@ -13,7 +13,7 @@ from tillwise.llm.common.joins import annotate, id_and_text, one_per_id
 from tillwise.llm.common.storage import store
 from tillwise.llm.jaccard.frequencies import ranked_sets
 from tillwise.llm.jaccard.prefixes import signatures
-from tillwise.llm.jaccard.verification import in_blocks, tiles_between_components, verify
+from tillwise.llm.jaccard.verification import LINK_COLUMNS, Tile, in_blocks, tiles_between_components, verify
 from tillwise.operators.skew import lookup
 from tillwise.sources.scratch import release
 
@@ -49,23 +49,22 @@ class JaccardJoin:
 
         may_link = (F.col("n_shingles") > 0) & (F.size("ranks").cast("long") * 100 >= F.col("n_shingles") * percent)
         kept = {name: F.when(may_link, F.col(name)) for name in ("fingerprint", "ranks")}
-        sets = store(ranked_sets(docs, width).withColumns(kept))
-        linkable = sets.where(F.col("fingerprint").isNotNull())
-        firsts = store(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        self.membership = store(
-            lookup(sets.drop("ranks"), firsts, "fingerprint", "left").select(
-                "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("representative_id")
-            )
-        )
+        self.sets = store(ranked_sets(docs, width).withColumns(kept))
+        linkable = self.sets.where(F.col("fingerprint").isNotNull())
+        self.firsts = store(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
 
-        representatives = linkable.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        representatives = linkable.join(self.firsts, "doc_id", "left_semi")
         schema = "doc_id long, n_shingles long, own_share double, signatures array<long>"
         prefixes = store(map_batches(representatives, partial(_sign, percent=percent), schema))
         # The document with the fewest shingles of its own is the likeliest to be similar to all the others.
         lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 12)
         eccentricity = F.shiftleft(F.floor(F.col("own_share") * 1024), 52) + lot
         self.entries = store(annotate(docs, prefixes, "inner").withColumn("eccentricity", eccentricity))
-        release(sets, firsts, prefixes)
+        release(prefixes)
+
+    def membership(self) -> DataFrame:
+        """Per document: `n_shingles` and `representative_id`."""
+        return self._for_all_documents(self.firsts.withColumnRenamed("doc_id", "representative_id"))
 
     def components(self) -> DataFrame:
         """Per document: `n_shingles`, `component_id` (the smallest id that links lead to) and `representative_id`.
@@ -74,16 +73,19 @@ class JaccardJoin:
         group of near copies in time linear in its size. Then all candidates that still lie in different components
         are verified, so that no link between two components is missed.
         """
-        reached = connected_components(self._verify(self._tiles_around_centres()).select("left_id", "right_id"))
+        reached = self._connect_around_centres()
         undecided = self._undecided_postings(reached)
         if not undecided.isEmpty():
-            bridges = self._verify(self._tiles_for(undecided)).select("left_id", "right_id")
-            if not bridges.isEmpty():
-                reached = connected_components(reached.union(bridges))
-        reached = reached.withColumnRenamed("doc_id", "representative_id")
-        component = F.coalesce("component_id", "representative_id").alias("component_id")
-        labelled = lookup(self.membership, reached, "representative_id", "left")
-        return labelled.select("doc_id", "n_shingles", component, "representative_id")
+            bridges = self._connect(self._tiles_for(undecided)).select("component_id", "root")
+            merged = connected_components(bridges).toDF("component_id", "merged_id")
+            component = F.coalesce("merged_id", "component_id").alias("component_id")
+            reached = lookup(reached, merged, "component_id", "left").select("doc_id", component)
+        labelled = self.firsts.join(reached, "doc_id", "left").select(
+            "fingerprint",
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.col("doc_id").alias("representative_id"),
+        )
+        return self._for_all_documents(store(labelled))
 
     def links(self) -> DataFrame:
         """Every link between two representatives: `left_id` below `right_id`, `n_shared` and `n_union`.
@@ -92,10 +94,16 @@ class JaccardJoin:
         near copies.
         """
         nothing_reached = self.entries.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
-        return self._verify(self._tiles_for(self._undecided_postings(nothing_reached)), spanning=False)
+        tiles = self._tiles_for(self._undecided_postings(nothing_reached))
+        return verify(tiles, self.entries, self.width, self.percent, Tile.links, *LINK_COLUMNS)
+
+    def _for_all_documents(self, by_fingerprint: DataFrame) -> DataFrame:
+        """Give every document the ids that are listed for its set, or else its own."""
+        ids = (F.coalesce(name, "doc_id").alias(name) for name in by_fingerprint.drop("fingerprint").columns)
+        return lookup(self.sets, by_fingerprint, "fingerprint", "left").select("doc_id", "n_shingles", *ids)
 
-    def _verify(self, tiles: DataFrame, spanning: bool = True) -> DataFrame:
-        return verify(tiles, self.entries, self.width, self.percent, spanning)
+    def _connect(self, tiles: DataFrame) -> DataFrame:
+        return verify(tiles, self.entries, self.width, self.percent, Tile.connections, "doc_id", "component_id", "root")
 
     @staticmethod
     def _contested(holders: DataFrame, owner: str) -> DataFrame:
@@ -105,7 +113,8 @@ class JaccardJoin:
         centres = postings.groupBy("signature").agg(F.when(is_contested, F.min("eccentricity")).alias("centre"))
         return lookup(postings.drop("eccentricity"), store(centres.dropna()), "signature")
 
-    def _tiles_around_centres(self) -> DataFrame:
+    def _connect_around_centres(self) -> DataFrame:
+        """For every document with a candidate, the smallest id among those that it surely belongs with."""
         postings = self._contested(self.entries, "doc_id")
         members = store(postings.groupBy("doc_id", "n_shingles").agg(F.min("centre").alias("family")))
         blocks = in_blocks(members, self.block_places)
@@ -113,7 +122,10 @@ class JaccardJoin:
         guests = blocks.select("family", "block").distinct().join(centres, "family")
         seated = blocks.select("doc_id", "block").union(guests.select("doc_id", "block")).distinct()
         block = F.col("block")
-        return seated.withColumns({"component_id": F.col("doc_id"), "tile_row": block, "tile_column": block})
+        tiles = seated.withColumns({"component_id": F.col("doc_id"), "tile_row": block, "tile_column": block})
+        rooted = store(self._connect(tiles).groupBy("doc_id").agg(F.min("root").alias("root")))
+        smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+        return store(lookup(rooted, smallest, "root").select("doc_id", "component_id"))
 
     def _undecided_postings(self, reached: DataFrame) -> DataFrame:
         holders = self.entries.join(reached, "doc_id", "left")

@@ -4,8 +4,7 @@ Documents that are likely to be compared are packed into blocks. A tile is one b
 task compares the candidates inside it on their real words.
 """
 
-from collections.abc import Hashable, Iterable
-from functools import partial
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +25,7 @@ LINK_COLUMNS = ("left_id", "right_id", "n_shared", "n_union")
 def in_blocks(members: DataFrame, places: int) -> DataFrame:
     """Add `block` to a stored table of documents, cutting each `family` into blocks of about so many places."""
     taken = F.sum(F.greatest(F.col("n_shingles") / PLACE_SHINGLES, F.lit(1)))
-    families = store(members.groupBy("family").agg(F.ceil(taken / places).alias("blocks")))
+    families = members.groupBy("family").agg(F.ceil(taken / places).alias("blocks"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     return store(lookup(members, families, "family").select(*members.columns, block.alias("block")))
 
@@ -63,31 +62,48 @@ def _bit_sets(sets: Iterable[Iterable[Hashable]]) -> list[int]:
     return packed
 
 
-def _verify_tile(tile: pa.Table, width: int, percent: int, spanning: bool) -> Columns:
-    docs = tile.sort_by([("eccentricity", "ascending"), ("doc_id", "ascending")]).to_pydict()
-    ids, blocks, components = docs["doc_id"], docs["block"], docs["component_id"]
-    is_one_block = docs["tile_row"][0] == docs["tile_column"][0]
-    signatures = [set(found) for found in docs["signatures"]]
-    sets = _bit_sets(_shingles(text, width) for text in docs["text"])
-    sizes = [bits.bit_count() for bits in sets]
-
-    links = []
-    for a, b in combinations(range(len(ids)), 2):
-        is_open = components[a] != components[b] and (is_one_block or blocks[a] != blocks[b])
-        if not is_open or signatures[a].isdisjoint(signatures[b]):
-            continue
-        shared = (sets[a] & sets[b]).bit_count()
-        union = sizes[a] + sizes[b] - shared
-        if 100 * shared >= percent * union:
-            links.append((min(ids[a], ids[b]), max(ids[a], ids[b]), shared, union))
-            if spanning:
-                components = [components[a] if each == components[b] else each for each in components]
-    return {name: [link[nth] for link in links] for nth, name in enumerate(LINK_COLUMNS)}
-
-
-def verify(tiles: DataFrame, entries: DataFrame, width: int, percent: int, spanning: bool) -> DataFrame:
-    """The links within tiles. With `spanning`, two documents that are connected by now are not compared."""
+class Tile:
+    """The documents of one tile, from the most central on."""
+
+    def __init__(self, rows: pa.Table, width: int, percent: int):
+        docs = rows.sort_by([("eccentricity", "ascending"), ("doc_id", "ascending")]).to_pydict()
+        self.ids, self.blocks, self.components = docs["doc_id"], docs["block"], docs["component_id"]
+        self.is_one_block = docs["tile_row"][0] == docs["tile_column"][0]
+        self.signatures = [set(found) for found in docs["signatures"]]
+        self.sets = _bit_sets(_shingles(text, width) for text in docs["text"])
+        self.sizes = [bits.bit_count() for bits in self.sets]
+        self.percent = percent
+
+    def _verified(self, labels: list[int]) -> Iterator[tuple[int, int, int, int]]:
+        """Positions, intersection and union of the similar candidates whose labels differ when their turn comes."""
+        for a, b in combinations(range(len(self.ids)), 2):
+            is_open = labels[a] != labels[b] and (self.is_one_block or self.blocks[a] != self.blocks[b])
+            if is_open and not self.signatures[a].isdisjoint(self.signatures[b]):
+                shared = (self.sets[a] & self.sets[b]).bit_count()
+                union = self.sizes[a] + self.sizes[b] - shared
+                if 100 * shared >= self.percent * union:
+                    yield a, b, shared, union
+
+    def links(self) -> Columns:
+        links = [(*sorted((self.ids[a], self.ids[b])), *sizes) for a, b, *sizes in self._verified(self.ids)]
+        return {name: [link[nth] for link in links] for nth, name in enumerate(LINK_COLUMNS)}
+
+    def connections(self) -> Columns:
+        """Give each document a `root`, the component of the most central one that it is connected with here.
+
+        Two documents that are connected already are not compared.
+        """
+        roots = [self.components.index(component) for component in self.components]
+        for a, b, *_ in self._verified(roots):
+            central, other = sorted((roots[a], roots[b]))
+            roots[:] = [central if root == other else root for root in roots]
+        return {"doc_id": self.ids, "component_id": self.components, "root": [self.components[at] for at in roots]}
+
+
+def verify(
+    tiles: DataFrame, entries: DataFrame, width: int, percent: int, report: Callable[[Tile], Columns], *columns: str
+) -> DataFrame:
+    """Bring the texts and signatures of each tile together, and give the named columns of its report."""
     filled = tiles.join(entries.select("doc_id", "eccentricity", "signatures", "text"), "doc_id")
-    compare = partial(_verify_tile, width=width, percent=percent, spanning=spanning)
-    schema = ", ".join(f"{name} long" for name in LINK_COLUMNS)
-    return store(map_groups(filled.groupBy("tile_row", "tile_column"), compare, schema))
+    groups, schema = filled.groupBy("tile_row", "tile_column"), ", ".join(f"{name} long" for name in columns)
+    return map_groups(groups, lambda rows: report(Tile(rows, width, percent)), schema)
