@@ -8,7 +8,7 @@ which is thus left without hot keys.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -92,13 +92,20 @@ class _Directory:
     """Finds chunks in a list by their hash, and confirms them by their text."""
 
     chunks: pa.Array
-    hashes: pd.Index
+
+    @cached_property
+    def _index(self) -> tuple[pd.Index, pa.Array]:
+        """The distinct hashes and their places. Each task builds them itself, rather than being sent them."""
+        hashes, places = np.unique(hash_values(self.chunks), return_index=True)
+        return pd.Index(hashes), pa.array(places)
 
     def numbers(self, chunks: pa.DictionaryArray) -> np.ndarray:
         """The place of each chunk in the list, from 1, or 0 if it is not there."""
-        at = self.hashes.get_indexer(hash_values(chunks.dictionary))
-        is_listed = pc.equal(self.chunks.take(pa.array(at, mask=at < 0)), chunks.dictionary).fill_null(False)
-        return np.where(is_listed, at + 1, 0).astype(np.uint32)[chunks.indices.to_numpy()]
+        hashes, places = self._index
+        found = hashes.get_indexer(hash_values(chunks.dictionary))
+        at = places.take(pa.array(found, mask=found < 0))
+        is_listed = pc.equal(self.chunks.take(at), chunks.dictionary).fill_null(False)
+        return np.where(is_listed, at.fill_null(0).to_numpy() + 1, 0).astype(np.uint32)[chunks.indices.to_numpy()]
 
 
 def _rare_chunks(batch: pa.RecordBatch, processor: SentencePieceProcessor, frequent: _Directory) -> Columns:
@@ -152,10 +159,8 @@ def encode(
     """
     processor, docs = load_model(model), one_per_id(id_and_text(docs))
     table = store(chunk_table(docs, processor))
-    leading = _most_frequent(table, frequent_bytes)
-    hashes, distinct = np.unique(hash_values(leading["chunk"].combine_chunks()), return_index=True)
-    chunks, ids = (column.take(distinct).combine_chunks() for column in leading.columns)
-    known = {"processor": processor, "frequent": _Directory(chunks, pd.Index(hashes))}
+    chunks, ids = (column.combine_chunks() for column in _most_frequent(table, frequent_bytes).columns)
+    known = {"processor": processor, "frequent": _Directory(chunks)}
 
     rare = map_batches(docs, partial(_rare_chunks, **known), "doc_id long, position int, chunk string")
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids"))).ids.alias("rare_ids")
