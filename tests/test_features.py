@@ -5,8 +5,10 @@ import pytest
 
 from tests.builders import AS_OF, ago, header, line, table, tables_of, tuples
 from tests.comparison import by_key
+from tests.tiny_shop import receipt, sale, write_shop
 from tillwise.categories import metrics
 from tillwise.categories.exclusions import inherited_exclusions
+from tillwise.categories.jobs import category_seasonality
 from tillwise.features import families
 
 
@@ -61,6 +63,24 @@ def test_bans_pass_down_from_the_lowest_excluded_parent_unless_a_code_has_its_ow
     ]
 
 
+def test_seasonality_counts_whole_years_and_averages_one_in_each_month(spark, tmp_path):
+    # Tea in January and December makes 2025 a whole year, with ten units of it. The soda of 2026 does not count.
+    headers = [receipt(7, 400, 1, 30), receipt(8, 70, 1, 40)]
+    lines = [sale(7, 400, "tea", 3, 30), sale(8, 70, "tea", 4, 40)]
+    found = category_seasonality(spark, write_shop(spark, tmp_path, receipt_headers=headers, receipt_lines=lines))
+    november = (1.5 + 1.5 + 36.5 / 30) / 3
+    expected = [
+        ("cold", 11, 365 / 30, 1.5 / november),
+        ("dog", 11, 365 / 30, 1.5 / november),
+        ("hot", 1, 3 * 36.5 / 31, 1),
+        ("hot", 3, 2 * 36.5 / 31, 1),
+        ("hot", 11, 36.5 / 30, 36.5 / 30 / november),
+        ("hot", 12, 4 * 36.5 / 31, 1),
+    ]
+    rows = tuples(found.where("level = 'AH5'"), "code", "month", "seasonality", "scaled_seasonality")
+    assert rows == [pytest.approx(row) for row in expected]
+
+
 def test_an_index_can_be_scaled_by_its_median(spark):
     indices = table(spark, "level string, index double", [("AH5", value) for value in (0.01, 2.0, 9.0)])
     assert tuples(indices.select(metrics.median_scaled_index("index", 2.0))) == [(0.05,), (1.0,), (1.75,)]

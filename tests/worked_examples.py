@@ -80,6 +80,19 @@ QUALITY = {
     "check_campaign_inputs": Example(
         "check_name errors", [("bad_amount", 1), ("bad_date", 2), ("no_price", 1)], f"{LAST} AND passed = 0"
     ),
+    "check_table_links": Example(
+        "link matched only_left only_right passed",
+        [
+            ("email_events -> members", 1, 0, 2, 1),
+            ("member_history -> members", 2, 0, 1, 1),
+            ("offer_assignments -> campaign_cells", 3, 0, 2, 1),
+            ("offer_assignments -> campaign_offers", 4, 1, 5, 1),
+            ("receipt_headers -> members", 2, 0, 1, 1),
+            ("receipt_lines -> item_master", 3, 0, 1, 1),
+            ("receipt_lines -> receipt_headers", 6, 0, 0, 1),
+            ("receipt_payments -> receipt_headers", 3, 1, 3, 1),
+        ],
+    ),
     "check_outlier_days": Example(
         "metric value weekday_mean is_outlier", [("receipts", 2, 1.5, 1), ("sales", 85, 2546.25, 1)]
     ),

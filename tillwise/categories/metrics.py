@@ -39,10 +39,16 @@ def _per_code(lines: DataFrame, levels: Iterable[str], *columns: str) -> DataFra
     return lines.select(*columns, level_codes(levels)).where(has_code())
 
 
-def scaled_index(index: str, by: Sequence[str], low: float = 0.1, high: float = 1.5) -> Column:
-    """An index with its extremes cut off, rescaled to average 1 within each group of codes."""
-    bounded = clamp(index, low, high)
-    return bounded / F.avg(bounded).over(Window.partitionBy(*by))
+def with_scaled_index(
+    codes: DataFrame, name: str, index: str, by: Sequence[str], low: float = 0.1, high: float = 1.5
+) -> DataFrame:
+    """Add `name`: an index with its extremes cut off, rescaled to average 1 within each group of codes.
+
+    The groups are few and one can hold every article, so their means are aggregated and joined back.
+    """
+    codes, bounded = materialize(codes), clamp(index, low, high)
+    means = codes.groupBy(*by).agg(F.avg(bounded).alias("_mean"))
+    return codes.join(means, list(by), "left").select(*codes.columns, (bounded / F.col("_mean")).alias(name))
 
 
 def median_scaled_index(index: str, median: float | None, low: float = 0.05, high: float = 1.75) -> Column:
@@ -95,7 +101,7 @@ def seasonality(monthly: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame
     in_month = F.col("units") / F.element_at(F.lit(DAYS_IN_MONTH), F.col("month"))
     all_year = F.sum("units").over(Window.partitionBy(*CODE)) / sum(DAYS_IN_MONTH)
     indexed = pooled.select(*CODE, "month", ratio(in_month, all_year).alias("seasonality"))
-    return indexed.withColumn("scaled_seasonality", scaled_index("seasonality", ["level", "month"]))
+    return with_scaled_index(indexed, "scaled_seasonality", "seasonality", ["level", "month"])
 
 
 def purchase_cycle(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
@@ -113,7 +119,7 @@ def purchase_cycle(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFram
 
     cycles = mean_gaps(_per_code(lines, levels, MEMBER, DAY), *CODE).dropna(subset="cycle_days")
     indexed = cycles.withColumn("cycle_index", mean_gaps(lines).scalar() / F.col("cycle_days"))
-    return indexed.withColumn("scaled_cycle", scaled_index("cycle_index", ["level"]))
+    return with_scaled_index(indexed, "scaled_cycle", "cycle_index", ["level"])
 
 
 def by_month(table: DataFrame, column: str, prefix: str) -> DataFrame:
