@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillwise.llm.common.arrays import as_blobs, as_lists, hash_values, raw_bytes
+from tillwise.llm.common.arrays import as_lists, hash_values
 from tillwise.llm.common.batches import Columns, map_batches, map_partitions, slices
 from tillwise.llm.common.joins import id_and_text, one_per_id
 from tillwise.llm.common.storage import store
+from tillwise.llm.piece_chunks import MARKER, Chunker
 from tillwise.sources.scratch import release
 
-MARKER = "▁"
 FREQUENT_BYTES = 32 << 20
 CHUNKS_AT_ONCE = 1 << 19
 
@@ -41,36 +41,22 @@ def load_model(model: bytes) -> SentencePieceProcessor:
     return processor
 
 
-def _chunks(texts: pa.Array, processor: SentencePieceProcessor) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The chunks of a batch of texts in a row, and the bounds of each text among them."""
-    data, bounds = raw_bytes(pa.array([processor.normalize(text or "") for text in texts.to_pylist()], pa.string()))
-    first, *rest = MARKER.encode()
-    markers = np.flatnonzero(data == first)
-    for step, byte in enumerate(rest, 1):
-        markers = markers[data[markers + step] == byte]
-    opens_chunk = np.diff(markers, prepend=0) != len(MARKER.encode())
-    opens_chunk[np.searchsorted(markers, bounds[bounds < len(data)])] = True
-    starts = markers[opens_chunk]
-    chunks = as_blobs(data, np.append(starts, len(data))).view(pa.string())
-    return chunks.dictionary_encode(), np.searchsorted(starts, bounds)
-
-
-def _count_chunks(batch: pa.RecordBatch, processor: SentencePieceProcessor) -> Columns:
-    chunks, _ = _chunks(batch["text"], processor)
+def _count_chunks(batch: pa.RecordBatch, chunker: Chunker) -> Columns:
+    chunks, _ = chunker.cut(batch["text"])
     return {"chunk": chunks.dictionary, "occurrences": np.bincount(chunks.indices.to_numpy())}
 
 
 def _segment(batch: pa.RecordBatch, processor: SentencePieceProcessor) -> Columns:
     # The model puts the first marker back itself, unless nothing else is left of the chunk.
-    found = processor.encode([chunk[1:] for chunk in batch["chunk"].to_pylist()], num_threads=1)
+    found = processor.encode([chunk[1:].replace(" ", MARKER) for chunk in batch["chunk"].to_pylist()], num_threads=1)
     lone_marker = [processor.piece_to_id(MARKER)]
     return {"chunk": batch["chunk"], "occurrences": batch["occurrences"], "ids": [ids or lone_marker for ids in found]}
 
 
 def chunk_table(docs: DataFrame, processor: SentencePieceProcessor) -> DataFrame:
-    """Every distinct `chunk` of a corpus, with its `occurrences` and its piece `ids`."""
+    """Every distinct `chunk` of a corpus, its markers written as spaces, with its `occurrences` and its piece `ids`."""
     schema = "chunk string, occurrences long"
-    counts = map_batches(docs.select("text"), partial(_count_chunks, processor=processor), schema)
+    counts = map_batches(docs.select("text"), partial(_count_chunks, chunker=Chunker.of(processor)), schema)
     distinct = counts.groupBy("chunk").agg(F.sum("occurrences").alias("occurrences"))
     return map_batches(distinct, partial(_segment, processor=processor), f"{schema}, ids array<int>")
 
@@ -108,17 +94,17 @@ class _Directory:
         return np.where(is_listed, at.fill_null(0).to_numpy() + 1, 0).astype(np.uint32)[chunks.indices.to_numpy()]
 
 
-def _rare_chunks(batch: pa.RecordBatch, processor: SentencePieceProcessor, frequent: _Directory) -> Columns:
-    chunks, bounds = _chunks(batch["text"], processor)
+def _rare_chunks(batch: pa.RecordBatch, chunker: Chunker, frequent: _Directory) -> Columns:
+    chunks, bounds = chunker.cut(batch["text"])
     at = np.flatnonzero(frequent.numbers(chunks) == 0)
     owners = np.searchsorted(bounds, at, side="right") - 1
     rare = chunks.take(at).dictionary_decode()
     return {"doc_id": batch["doc_id"].take(owners), "position": at - bounds[owners], "chunk": rare}
 
 
-def _outline(batch: pa.RecordBatch, processor: SentencePieceProcessor, frequent: _Directory) -> Columns:
+def _outline(batch: pa.RecordBatch, chunker: Chunker, frequent: _Directory) -> Columns:
     """Each text as the numbers of its chunks. Compressed byte plane by byte plane, they are a third of its size."""
-    chunks, bounds = _chunks(batch["text"], processor)
+    chunks, bounds = chunker.cut(batch["text"])
     planes = frequent.numbers(chunks).view(np.uint8).reshape(-1, 4).T
     compress = zstandard.ZstdCompressor(level=1).compress
     outlines = [compress(planes[:, start:end].tobytes()) for start, end in pairwise(bounds.tolist())]
@@ -160,7 +146,7 @@ def encode(
     processor, docs = load_model(model), one_per_id(id_and_text(docs))
     table = store(chunk_table(docs, processor))
     chunks, ids = (column.combine_chunks() for column in _most_frequent(table, frequent_bytes).columns)
-    known = {"processor": processor, "frequent": _Directory(chunks)}
+    known = {"chunker": Chunker.of(processor), "frequent": _Directory(chunks)}
 
     rare = map_batches(docs, partial(_rare_chunks, **known), "doc_id long, position int, chunk string")
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids"))).ids.alias("rare_ids")
