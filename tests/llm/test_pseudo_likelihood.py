@@ -1,10 +1,11 @@
-from math import isclose, isfinite
+from dataclasses import replace
+from math import isclose, isfinite, log
 from random import Random
 from statistics import median
 
 import numpy as np
 
-from tests.llm.samples import ODD_TEXTS, by_id, documents
+from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 from tillwise.llm import pseudo_likelihood as masked
 from tillwise.llm.queries import pseudo_likelihood_scores
 from tillwise.llm.window_network import WindowNetwork
@@ -59,6 +60,26 @@ def test_the_shares_within_each_class_add_up_to_one(session):
     assert np.allclose(np.bincount(vocabulary.classes, np.exp(vocabulary.log_shares)), 1)
 
 
+def test_the_size_of_the_cache_does_not_change_the_scores(session):
+    given = [(key, f"{prose(key % 7, 30)} {prose(key % 3, 9)} {prose(key, 40 + key)}") for key in range(30)]
+    docs = documents(session, [*given, given[0], (0, given[1][1]), (None, given[2][1]), (None, given[3][1]), (40, "")])
+    settings = masked.ModelSettings(own_embeddings=8, own_classes=3, shard_tokens=2000)
+
+    def scores(cache: int) -> list[float]:
+        scored = masked.score_documents(docs, replace(settings, vocabulary=cache))
+        return [row.log_likelihood for row in scored.orderBy("doc_id", "n_tokens").collect()]
+
+    whole = scores(masked.MAX_VOCABULARY)
+    assert len(whole) == 35 and all(np.allclose(scores(cache), whole, rtol=1e-7) for cache in (0, 50))
+
+
+def test_a_recurring_token_beyond_the_cache_beats_a_single_one_by_its_count(session):
+    frequent = " ".join(f"w{nth}" for nth in range(masked.MAX_VOCABULARY))
+    texts = dict.fromkeys(range(4), frequent) | dict.fromkeys((4, 5, 6), "walking") | {7: "qzxjng"}
+    found = by_id(masked.score_documents(documents(session, texts)))
+    assert isclose(found[4].log_likelihood - found[7].log_likelihood, log(3), abs_tol=1e-4)
+
+
 def test_odd_rows_each_get_a_defined_score(session):
     given = [*ODD_TEXTS.items(), (1, "One, two!!"), (1, "One, two!!"), (None, "one , TWO !!")]
     rows = masked.score_documents(documents(session, given), masked.ModelSettings(vocabulary=100)).collect()

@@ -3,6 +3,9 @@
 Every token is hidden in turn and predicted from its neighbours on both sides. Its probability is that of its class,
 which the network gives, times its share of the class in the corpus. The most frequent tokens are classes of their
 own; the others are classed by how they end.
+
+Every token's share comes from its own count: for the frequent tokens from a bounded copy in every task, for the others
+by a join with the whole table of counts, which is thus left without hot keys.
 """
 
 from collections.abc import Iterable
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.common.arrays import (
     Texts,
     as_blobs,
+    as_lists,
     bounds_of,
     changes,
     fold_case,
@@ -32,16 +36,16 @@ from tillwise.llm.common.batches import Columns, map_batches, map_groups
 from tillwise.llm.common.joins import id_and_text
 from tillwise.llm.common.storage import short_lived_shuffles, store
 from tillwise.llm.window_network import WindowNetwork
-from tillwise.sources.scratch import release
 
 ENDINGS = 256
 MAX_VOCABULARY = (1 << 16) - ENDINGS
 WAVE_GROWTH = 8
+ROW_SCHEMA = "doc_id long, text_hash long, n_tokens long"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """vocabulary: the most tokens known one by one. The rest are pooled by ending and share their pool evenly.
+    """vocabulary: how many of the most frequent tokens are cached in every task. It does not change the scores.
     own_embeddings, own_classes: how many of the most frequent tokens have an embedding or a class to themselves.
     ending_classes: the classes for all other tokens.
     reach, embedding, hidden: the tokens seen on each side, and the widths of the two layers.
@@ -61,8 +65,13 @@ class ModelSettings:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not 0 <= self.vocabulary <= MAX_VOCABULARY or self.reach < 1:
-            raise ValueError(f"vocabulary must be at most {MAX_VOCABULARY} and reach at least 1")
+        if self.vocabulary < 0 or self.cached > MAX_VOCABULARY or self.reach < 1:
+            raise ValueError(f"from 0 to {MAX_VOCABULARY} tokens can be cached, and reach must be at least 1")
+
+    @property
+    def cached(self) -> int:
+        """Tokens with an embedding or a class of their own are cached however small `vocabulary` is."""
+        return max(self.vocabulary, self.own_embeddings, self.own_classes)
 
 
 def _token_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +95,11 @@ def _count_codes(batch: pa.RecordBatch) -> Columns:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Numbers for tokens: first one pool per ending, then the known tokens from the most frequent down.
+    """Numbers for tokens: first one pool per ending, then the cached tokens from the most frequent down.
 
     By number, `rows` has the embedding (0 is for padding), `classes` the class and `log_shares` the share in it.
+    A pool has the share of a single occurrence, to be multiplied by the token's own `n` in `totals`, the stored table
+    of every `code` in the corpus.
     """
 
     codes: pd.Index
@@ -96,27 +107,31 @@ class Vocabulary:
     classes: np.ndarray
     log_shares: np.ndarray
     class_shares: np.ndarray
+    totals: DataFrame
+
+    def __getstate__(self) -> dict:
+        """Tasks are sent the arrays only."""
+        return vars(self) | {"totals": None}
 
     @classmethod
     def from_counts(
-        cls, codes: np.ndarray, counts: np.ndarray, by_ending: Iterable[tuple[int, int, int]], settings: ModelSettings
+        cls, totals: DataFrame, cached: pa.Table, by_ending: Iterable[tuple[int, int]], settings: ModelSettings
     ) -> Self:
-        """From the counts of the known tokens, and the occurrences and kinds of all tokens by ending.
+        """From the counts of all tokens, the cached ones among them, and the occurrences of all by ending.
 
         Each pool gets one token more than the corpus has, so that unseen tokens have a probability too.
         """
+        codes, counts = cached["code"].to_numpy(), cached["n"].to_numpy()
         pooled = 1 - np.bincount(codes % ENDINGS, counts, ENDINGS)
-        pooled_kinds = 1 - np.bincount(codes % ENDINGS, minlength=ENDINGS)
-        for ending, occurrences, kinds in by_ending:
+        for ending, occurrences in by_ending:
             pooled[ending] += occurrences
-            pooled_kinds[ending] += kinds
-        counts, kinds = np.append(pooled, counts), np.append(pooled_kinds, np.ones(len(codes)))
         endings, rank = np.append(np.arange(ENDINGS), codes % ENDINGS), np.arange(-ENDINGS, len(codes))
         rows = 1 + np.where((rank >= 0) & (rank < settings.own_embeddings), ENDINGS + rank, endings)
         has_own_class = (rank >= 0) & (rank < settings.own_classes)
         classes = np.where(has_own_class, settings.ending_classes + rank, endings % settings.ending_classes)
-        by_class = np.bincount(classes, counts)
-        return cls(pd.Index(codes), rows, classes, np.log(counts / kinds / by_class[classes]), by_class / counts.sum())
+        by_class = np.bincount(classes, np.append(pooled, counts))
+        log_shares = np.log(np.append(np.ones(ENDINGS), counts) / by_class[classes])
+        return cls(pd.Index(codes), rows, classes, log_shares, by_class / by_class.sum(), totals)
 
     def rows_and_classes(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.append(self.rows, 0)[numbers], np.append(self.classes, -1)[numbers]
@@ -130,31 +145,46 @@ class MaskedModel:
 
 
 def build_vocabulary(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> Vocabulary:
-    """Count every token of a corpus, and fetch the most frequent ones and the totals of the rest."""
+    """Count every token of a corpus into a stored table, and fetch the most frequent ones and the totals by ending."""
     counts = map_batches(docs.select("text"), _count_codes, "code long, n long")
     totals = store(counts.groupBy("code").agg(F.sum("n").alias("n")))
     # Tokens rarer than a full vocabulary's worth of others need not take part in the ranking.
-    level, lowest, room = F.floor(4 * F.log2("n")), 0, settings.vocabulary
+    level, lowest, room = F.floor(4 * F.log2("n")), 0, settings.cached
     for own_level, kinds in sorted(totals.groupBy(level).count().collect(), reverse=True):
         if room > 0:
             lowest, room = own_level, room - kinds
-    known = totals.where(level >= lowest).orderBy(F.desc("n"), "code").limit(settings.vocabulary).toArrow()
-    by_ending = totals.groupBy(F.pmod("code", F.lit(ENDINGS))).agg(F.sum("n"), F.count("*")).collect()
-    release(totals)
-    return Vocabulary.from_counts(known["code"].to_numpy(), known["n"].to_numpy(), by_ending, settings)
+    cached = totals.where(level >= lowest).orderBy(F.desc("n"), "code").limit(settings.cached).toArrow()
+    by_ending = totals.groupBy(F.pmod("code", F.lit(ENDINGS))).agg(F.sum("n")).collect()
+    return Vocabulary.from_counts(totals, cached, by_ending, settings)
+
+
+def _tally(codes: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> pa.ListArray:
+    """For each text, the distinct codes at the chosen positions and their occurrences."""
+    owners, codes = np.searchsorted(bounds, at, side="right") - 1, codes[at]
+    codes = codes[np.lexsort((codes, owners))]
+    firsts = np.flatnonzero(changes(owners, codes))
+    tallies = pa.StructArray.from_arrays([codes[firsts], np.diff(firsts, append=len(at))], ["code", "occurrences"])
+    return as_lists(tallies, np.searchsorted(at[firsts], bounds))
 
 
 def _number_batch(batch: pa.RecordBatch, known: pd.Index) -> Columns:
     codes, bounds = _token_codes(batch["text"])
     rank = known.get_indexer(codes)
     numbers = np.where(rank >= 0, ENDINGS + rank, codes & (ENDINGS - 1)).astype(np.uint16)
-    return {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "tokens": as_blobs(numbers, bounds)}
+    return {
+        "doc_id": batch["doc_id"],
+        "text_hash": batch["text_hash"],
+        "n_tokens": np.diff(bounds),
+        "tokens": as_blobs(numbers, bounds),
+        "uncached": _tally(codes, bounds, np.flatnonzero(rank < 0)),
+    }
 
 
 def number_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`doc_id`, `n_tokens`, and the numbers of the `tokens` in two bytes each."""
+    """`doc_id`, `text_hash`, `n_tokens`, the `tokens` as numbers of two bytes, and a tally of the `uncached` ones."""
     number = partial(_number_batch, known=vocabulary.codes)
-    return map_batches(id_and_text(docs), number, "doc_id long, n_tokens long, tokens binary")
+    schema = f"{ROW_SCHEMA}, tokens binary, uncached array<struct<code: long, occurrences: long>>"
+    return map_batches(id_and_text(docs).withColumn("text_hash", F.xxhash64("text")), number, schema)
 
 
 def _padded(tokens: pa.Array, padding: int) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +228,7 @@ def train_model(numbered: DataFrame, vocabulary: Vocabulary, settings: ModelSett
     wave_ends = sorted({max(1, shards // WAVE_GROWTH**nth) for nth in range(shards.bit_length())})
     partitions = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for epoch in range(settings.epochs):
-        lot = F.xxhash64("doc_id", "tokens", F.lit(settings.seed + epoch))
+        lot = F.xxhash64("doc_id", "text_hash", F.lit(settings.seed + epoch))
         dealt = numbered.select("tokens", lot.alias("lot"), F.pmod(lot, F.lit(shards)).cast("int").alias("shard"))
         for first, end in pairwise([0, *wave_ends]):
             wave = dealt.where(F.col("shard").between(first, end - 1))
@@ -211,14 +241,35 @@ def _score_batch(batch: pa.RecordBatch, model: MaskedModel) -> Columns:
     numbers, starts = _padded(batch["tokens"], model.network.reach)
     of_class = model.network.log_probabilities(model.weights, *model.vocabulary.rows_and_classes(numbers))
     in_class = np.append(model.vocabulary.log_shares, 0)[numbers]
-    totals = np.add.reduceat(of_class + in_class, starts)
-    return {"doc_id": batch["doc_id"], "n_tokens": batch["n_tokens"], "log_likelihood": totals}
+    return {
+        "doc_id": batch["doc_id"],
+        "text_hash": batch["text_hash"],
+        "n_tokens": batch["n_tokens"],
+        "n_uncached": np.add.reduceat((numbers >= 0) & (numbers < ENDINGS), starts, dtype=np.int64),
+        "log_likelihood": np.add.reduceat(of_class + in_class, starts),
+    }
+
+
+def _mean_log_counts(numbered: DataFrame, totals: DataFrame) -> DataFrame:
+    """By `own_id` and `own_hash`, the `mean_log_count` of a text's uncached tokens. An unseen one counts as seen once.
+
+    A mean, unlike a sum, is the same however often the row is repeated.
+    """
+    uncached = numbered.select(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash"), "uncached")
+    tallies = uncached.select("own_id", "own_hash", F.inline("uncached"))
+    counted = tallies.join(totals.where("n > 1").hint("merge"), "code", "left")
+    mean = F.sum(F.col("occurrences") * F.log(F.coalesce("n", F.lit(1)))) / F.sum("occurrences")
+    return counted.groupBy("own_id", "own_hash").agg(mean.alias("mean_log_count"))
 
 
 def score(numbered: DataFrame, model: MaskedModel) -> DataFrame:
     """`doc_id`, `n_tokens`, the summed `log_likelihood` in nats and the `pseudo_perplexity` per token."""
-    schema = "doc_id long, n_tokens long, log_likelihood double"
-    scored = map_batches(numbered, partial(_score_batch, model=model), schema)
+    schema = f"{ROW_SCHEMA}, n_uncached long, log_likelihood double"
+    from_cache = map_batches(numbered.drop("uncached"), partial(_score_batch, model=model), schema)
+    same_row = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))
+    joined = from_cache.join(_mean_log_counts(numbered, model.vocabulary.totals).hint("merge"), same_row, "left")
+    log_likelihood = F.col("log_likelihood") + F.col("n_uncached") * F.coalesce("mean_log_count", F.lit(0))
+    scored = joined.select("doc_id", "n_tokens", log_likelihood.alias("log_likelihood"))
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
