@@ -2,7 +2,7 @@ import re
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 from tillwise.llm import decontamination
-from tillwise.llm.decontamination import flag_contamination
+from tillwise.llm.decontamination import benchmark_matches, flag_contamination
 from tillwise.llm.queries import benchmark_contamination, read_input
 from tillwise.operators.rows import literal_table
 
@@ -54,6 +54,47 @@ def test_items_are_found_with_other_values_only_if_those_are_consistent(session)
     assert flagged == {1: ([1], False), 2: ([1], True), 4: ([2], True), 5: ([3], False), 8: ([1], False)}
 
 
+def test_items_dense_in_numbers_are_found_whole_both_verbatim_and_with_other_values(session):
+    # Questions made up for the test. The last two have no window with four ordinary words.
+    questions = [
+        "What is the median of 12, 15, 17, 21, 23, 28, 31, 35, 40, 44?",
+        "Find the next number in the sequence 2, 3, 5, 8, 13, 21, 34.",
+        "Add 3 hours 25 minutes and 2 hours 50 minutes and give the total.",
+        "take 1 2 3 4 plus 5 6 7 8 minus 9 10 11 12 times 13 14 15 16",
+        f"sort these {' '.join(map(str, range(100, 400)))} by size",
+    ]
+    copies = {key: f"{prose(key, 9)} {text} {prose(key, 5)}" for key, text in enumerate(questions)}
+    changed = {10 + key: re.sub(r"\d+", lambda old: f"90{old[0]}", text) for key, text in copies.items()}
+    found = by_id(benchmark_matches(documents(session, copies | changed), benchmark(session, [*enumerate(questions)])))
+    expected = {key: (key % 10, key >= 10, 9) for key in copies | changed}
+    assert {key: (row.item_id, row.reparameterised, row.first_token) for key, row in found.items()} == expected
+    assert all(row.n_matched == row.n_tokens for row in found.values())
+
+
+def test_figures_match_only_literally_or_with_their_words_and_consistent_values(session):
+    # Questions and documents made up for the test.
+    items = [
+        ITEMS[3],
+        (5, "What is the mode of 7, 7, 9, 7, 9, 4, 7, 9, 4, 7?"),
+        (6, "What is the sum of" + " 0" * 20),
+        (7, "What is 12 + 30?"),
+        (8, "12"),
+        (9, "Who of Ana, Ben, Cy, Dev, Eli, Fay, Gus, Hal, Ida, Jo is oldest?"),
+    ]
+    corpus = {
+        1: f"count along {ITEMS[3][1]} again",
+        2: " ".join(map(str, range(50, 90))),
+        3: "What is the mode of 1, 2, 3, 5, 8, 13, 21, 34, 55, 89?",
+        4: "What is the mode of 1, 1, 2, 1, 2, 3, 1, 2, 3, 1?",
+        5: "padding" + " 0" * 8,
+        6: "so what is 12 + 30 then",
+        7: "so what is 12 + 31 then",
+        8: "Who of Kim, Lou, Max, Ned, Oli, Pat, Quin, Ray, Sam, Tam is oldest?",
+    }
+    found = by_id(benchmark_matches(documents(session, corpus), benchmark(session, items)))
+    assert {key: row.item_id for key, row in found.items()} == {1: 4, 4: 5, 6: 7, 8: 9}
+
+
 def test_a_benchmark_too_large_to_broadcast_finds_the_same_and_an_empty_one_nothing(session, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
     docs = documents(session, {1: ITEMS[1][1], 2: "Which planet has", 3: "the largest moon?"}).coalesce(1)

@@ -116,6 +116,24 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(windows)
 
 
+@dataclass(frozen=True)
+class Stretches:
+    """Hashes any stretch of a series of hashes in constant time, as a difference of two sums of a polynomial."""
+
+    values: np.ndarray
+
+    @cached_property
+    def _powers_and_sums(self) -> tuple[np.ndarray, np.ndarray]:
+        powers = np.full(len(self.values), GOLDEN).cumprod()
+        return powers, np.append(np.uint64(0), (self.values * powers).cumsum())
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Every stretch is raised to begin at the same power, so that its place plays no part."""
+        powers, sums = self._powers_and_sums
+        to_first_power = np.uint64(pow(int(GOLDEN), -len(powers), 1 << 64))
+        return mix((sums[ends] - sums[starts]) * powers[::-1][starts] * to_first_power)
+
+
 @dataclass(frozen=True)
 class Spans:
     """Stretches of a batch's bytes, such as words. Those of text `i` are numbered from `bounds[i]`."""

@@ -2,6 +2,9 @@
 
 Items and documents are reduced to templates and hash-joined on windows of tokens. Matching windows at the same
 distance from each other form a passage, whose placeholders must have been refilled consistently.
+
+A window that is mostly placeholders would match any row of figures or names. It is joined on its literal tokens, and
+on its template widened to the nearest ordinary words, however far away those are.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.common.arrays import Stretches, bounds_of, hash_windows, mix
 from tillwise.llm.common.batches import Columns, map_partitions
 from tillwise.llm.common.joins import id_and_text, one_per_id
 from tillwise.llm.common.storage import store
@@ -27,7 +31,7 @@ FILTER_SHIFTS = (46, 52, 58)
 @dataclass(frozen=True)
 class MatchSettings:
     """window: tokens in a window. A shorter item is matched whole.
-    min_words: tokens of a window that must be no placeholder, lest any row of figures or names match any other.
+    min_words: ordinary words that a passage needs to match with other values, lest any row of figures match any other.
     min_tokens: tokens of an item that a document must reproduce to be contaminated; all of them, if it has fewer.
     """
 
@@ -36,28 +40,51 @@ class MatchSettings:
     min_tokens: int = 13
 
 
+def _keys(texts: Templates, width: int, with_names: bool, min_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts of windows and the hashes to join them on. A window with fewer than `min_words` words has several.
+
+    A stretch without a name reads the same either way and is given only once.
+    """
+    hashes, is_word = texts.template_hashes(with_names), ~texts.is_slot(with_names)
+    words, words_before, names_before = np.flatnonzero(is_word), bounds_of(is_word), bounds_of(texts.kinds == NAME)
+
+    def wanted(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return names_before[ends] > names_before[firsts] if with_names else np.ones(len(firsts), bool)
+
+    starts, templates = texts.tokens.window_starts(width), hash_windows(hashes, width)
+    missing = min_words - (words_before[starts + width] - words_before[starts])
+    wordy = starts[(missing <= 0) & wanted(starts, starts + width)]
+    yield wordy, templates[wordy]
+
+    starts, missing = starts[missing > 0], missing[missing > 0]
+    if width < min_words or not len(starts):
+        return
+    if not with_names:
+        yield starts, mix(templates[starts] + hash_windows(texts.hashes, width)[starts])
+
+    # The missing words may lie on either side, so the window is widened once for each way to share them out.
+    owners, stretches = texts.tokens.owners[starts], Stretches(hashes)
+    lowest, limit = (words_before[texts.tokens.bounds[owners + side]] for side in (0, 1))
+    for leftward in range(min_words + 1):
+        first_word = words_before[starts] - leftward
+        fits = (leftward <= missing) & (first_word >= lowest) & (first_word + min_words <= limit)
+        at, first_word = starts[fits], first_word[fits]
+        firsts, ends = np.minimum(at, words[first_word]), np.maximum(at + width, words[first_word + min_words - 1] + 1)
+        keys, chosen = mix(stretches.hashes(firsts, ends) + (at - firsts).astype(np.uint64)), wanted(firsts, ends)
+        yield at[chosen], keys[chosen]
+
+
 def _describe(
-    ids: pa.Array,
-    texts: Templates,
-    starts: np.ndarray,
-    hashes: np.ndarray,
-    width: int,
-    with_names: bool,
-    min_words: int,
+    ids: pa.Array, texts: Templates, starts: np.ndarray, keys: np.ndarray, width: int, with_names: bool
 ) -> Columns:
-    """Rows for the windows at `starts`. One without a name reads the same either way and is given only once."""
-    windows = starts[:, None] + np.arange(width)
-    usable = (~texts.is_slot(with_names)[windows]).sum(axis=1) >= min_words
-    if with_names:
-        usable &= (texts.kinds[windows] == NAME).any(axis=1)
-    starts = starts[usable]
+    """Rows for the windows at `starts`."""
     owners = np.searchsorted(texts.tokens.bounds, starts, side="right") - 1
     return {
         "id": ids.take(owners),
         "start": starts - texts.tokens.bounds[owners],
         "width": np.full(len(starts), width),
-        "template": hashes[starts].view(np.int64),
-        "slots": texts.slots(windows[usable], with_names),
+        "template": keys.view(np.int64),
+        "slots": texts.slots(starts[:, None] + np.arange(width), with_names),
         "n_tokens": texts.tokens.counts[owners],
     }
 
@@ -67,11 +94,10 @@ def _item_windows(batches: Iterator[pa.RecordBatch], settings: MatchSettings) ->
         texts = Templates.of(batch["text"])
         widths = np.minimum(texts.tokens.counts, settings.window)
         for width in np.unique(widths[widths > 0]).tolist():
-            starts = texts.tokens.window_starts(width)
-            starts = starts[widths[texts.tokens.owners[starts]] == width]
             for with_names in (False, True):
-                hashes = texts.window_hashes(width, with_names)
-                yield _describe(batch["item_id"], texts, starts, hashes, width, with_names, settings.min_words)
+                for starts, keys in _keys(texts, width, with_names, settings.min_words):
+                    own = widths[texts.tokens.owners[starts]] == width
+                    yield _describe(batch["item_id"], texts, starts[own], keys[own], width, with_names)
 
 
 def _bloom_filter(items: DataFrame, windows: int) -> np.ndarray:
@@ -98,13 +124,11 @@ def _document_windows(
 ) -> Iterator[Columns]:
     for batch in batches:
         texts = Templates.of(batch["text"])
-        bounds = texts.tokens.bounds
         for width in widths:
             for with_names in (False, True):
-                hashes = texts.window_hashes(width, with_names)
-                starts = _passing(hashes, marks)
-                starts = starts[starts + width <= bounds[np.searchsorted(bounds, starts, side="right")]]
-                yield _describe(batch["doc_id"], texts, starts, hashes, width, with_names, min_words)
+                for starts, keys in _keys(texts, width, with_names, min_words):
+                    passing = _passing(keys, marks)
+                    yield _describe(batch["doc_id"], texts, starts[passing], keys[passing], width, with_names)
 
 
 def _union_of(lists: Column) -> Column:
@@ -125,7 +149,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
     first_token: where the first passage begins, counted in the document's tokens from 0.
     reparameterised: whether some number, name or unit differs from the item's.
 
-    Of a passage with inconsistent placeholders, only the windows that are word for word the item's count.
+    Of a passage with inconsistent placeholders, only the windows that are word for word the item's count. A short run
+    of equal tokens fits a longer one in many places, so `n_matched` is at most the document's tokens that take part.
     """
     listed = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
     items = store(map_partitions(listed, partial(_item_windows, settings=settings), f"{WINDOW_SCHEMA}, n_tokens int"))
@@ -140,7 +165,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
     hits = windows.join(items.hint(strategy), ["template", "width"])
     tokens = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
     pair = ("doc_id", "item_id", "n_tokens")
-    passages = hits.repartition(*pair).groupBy(*pair, F.col("start") - F.col("item_start")).agg(
+    passages = hits.repartition(*pair).groupBy(*pair, (F.col("start") - F.col("item_start")).alias("shift")).agg(
         F.min("start").alias("start"),
         _union_of(F.arrays_zip("item_slots", "slots")).alias("refills"),
         _union_of(tokens).alias("tokens"),
@@ -148,8 +173,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
     )
     is_consistent = _is_consistent(F.col("refills"))
     is_changed = F.exists("refills", lambda refill: refill.slots != refill.item_slots)
+    in_item = F.when(is_consistent, F.col("tokens")).otherwise(F.col("verbatim"))
+    in_document = F.transform(in_item, lambda token: token + F.col("shift"))
     matches = passages.groupBy(*pair).agg(
-        F.size(_union_of(F.when(is_consistent, F.col("tokens")).otherwise(F.col("verbatim")))).alias("n_matched"),
+        F.least(F.size(_union_of(in_item)), F.size(_union_of(in_document))).alias("n_matched"),
         F.min("start").alias("first_token"),
         F.max(is_consistent & is_changed).alias("reparameterised"),
     )
@@ -160,9 +187,10 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSet
     """Per document: `contaminated`, the ascending `item_ids` found in it, and whether any was `reparameterised`.
 
     `benchmark` has `item_id` and `text`. Case, punctuation and spacing play no part. Null and empty texts match
-    nothing, on either side, nor do items without an id or with fewer than `min_words` ordinary words. Texts of any
-    length are read whole. Rows without a doc_id are left out, and of rows that share one the greatest text counts.
-    Other columns are ignored. An empty benchmark flags nothing, and an empty corpus gives an empty result.
+    nothing, on either side, nor do items without an id or with fewer than `min_words` tokens in all. An item with
+    fewer ordinary words than that is found only with its own values. Texts of any length are read whole. Rows without
+    a doc_id are left out, and of rows that share one the greatest text counts. Other columns are ignored. An empty
+    benchmark flags nothing, and an empty corpus gives an empty result.
     """
     docs = one_per_id(id_and_text(docs))
     found = benchmark_matches(docs, benchmark, settings).groupBy("doc_id").agg(

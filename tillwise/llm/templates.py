@@ -15,7 +15,6 @@ from tillwise.llm.common.arrays import (
     between,
     bounds_of,
     hash_values,
-    hash_windows,
     is_alphanumeric,
 )
 
@@ -101,11 +100,11 @@ class Templates:
     def is_slot(self, with_names: bool) -> np.ndarray:
         return (self.kinds != WORD) & (with_names | (self.kinds != NAME))
 
-    def window_hashes(self, width: int, with_names: bool) -> np.ndarray:
-        """The hash of the template of `width` tokens from each token on, regardless of where texts end."""
+    def template_hashes(self, with_names: bool) -> np.ndarray:
+        """The hash of each token, or of the placeholder that stands for it."""
         hashes, slots = self.hashes.copy(), np.flatnonzero(self.is_slot(with_names))
         hashes[slots] = PLACEHOLDERS[self.kinds[slots]]
-        return hash_windows(hashes, width)
+        return hashes
 
     def slots(self, windows: np.ndarray, with_names: bool) -> pa.ListArray:
         """For windows given as rows of token numbers: the `kind` and `value` of each placeholder, in order."""
