@@ -32,6 +32,26 @@ def test_the_gradient_matches_finite_differences():
     assert np.allclose(NETWORK.gradient(weights, ROWS, CLASSES), slopes, atol=1e-5)
 
 
+def test_the_second_level_has_the_right_gradient_and_adds_up_to_one():
+    network, members = replace(NETWORK, member_bounds=(0, 3, 5, 6)), np.array([-1, -1, 2, 3, 5, -1, -1, 0, 4, -1, -1])
+    weights = np.random.default_rng(0).normal(size=len(network.initial_weights(np.ones(3), 0, np.ones(6))))
+
+    def loss(nudge: np.ndarray) -> float:
+        return -network.log_probabilities(weights + nudge, ROWS, CLASSES, members).sum()
+
+    slopes = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in np.eye(len(weights)) * 1e-6]
+    assert np.allclose(network.gradient(weights, ROWS, CLASSES, members), slopes, atol=1e-5)
+    choices = [(np.full(11, own), np.full(11, member)) for member, own in enumerate([0, 0, 0, 1, 1, 2])]
+    assert isclose(sum(np.exp(network.log_probabilities(weights, ROWS, *choice)[3]) for choice in choices), 1)
+
+
+def test_context_tells_the_right_word_from_an_equally_frequent_one_of_its_class(session):
+    texts = ["singing", "dogs barking loud"] * 10_000 + ["barking", "dogs singing loud"]
+    settings = masked.ModelSettings(own_classes=0, learning_rate=0.05)
+    found = by_id(masked.score_documents(documents(session, [*enumerate(texts)]), settings))
+    assert found[0].log_likelihood - found[20_000].log_likelihood > log(20)
+
+
 def test_a_token_is_predicted_from_both_sides_and_never_from_itself():
     def prediction(changed: int | None) -> float:
         return NETWORK.log_probabilities(random_weights(), np.where(np.arange(11) == changed, 4, ROWS), CLASSES)[3]

@@ -1,8 +1,9 @@
 """Scoring documents by masked pseudo-likelihood, with a network trained on the whole corpus.
 
-Every token is hidden in turn and predicted from its neighbours on both sides. Its probability is that of its class,
-which the network gives, times its share of the class in the corpus. The most frequent tokens are classes of their
-own; the others are classed by how they end.
+Every token is hidden in turn and predicted from its neighbours on both sides. The network gives the probability of
+its class, and of its member within the class; that is multiplied by its share of the member in the corpus. The most
+frequent tokens are classes of their own; the others are classed by how they end. A member is a token with an embedding
+of its own, or all other tokens of one ending.
 
 Every token's share comes from its own count: for the frequent tokens from a bounded copy in every task, for the others
 by a join with the whole table of counts, which is thus left without hot keys.
@@ -99,7 +100,8 @@ class Vocabulary:
 
     By number, `rows` has the embedding (0 is for padding), `classes` the class and `log_shares` the share in it.
     A pool has the share of a single occurrence, to be multiplied by the token's own `n` in `totals`, the stored table
-    of every `code` in the corpus.
+    of every `code` in the corpus. `members` has each number's member, `member_bounds` where the members of each class
+    begin, and `member_shares` their shares of it.
     """
 
     codes: pd.Index
@@ -107,6 +109,9 @@ class Vocabulary:
     classes: np.ndarray
     log_shares: np.ndarray
     class_shares: np.ndarray
+    members: np.ndarray
+    member_bounds: tuple[int, ...]
+    member_shares: np.ndarray
     totals: DataFrame
 
     def __getstate__(self) -> dict:
@@ -129,12 +134,23 @@ class Vocabulary:
         rows = 1 + np.where((rank >= 0) & (rank < settings.own_embeddings), ENDINGS + rank, endings)
         has_own_class = (rank >= 0) & (rank < settings.own_classes)
         classes = np.where(has_own_class, settings.ending_classes + rank, endings % settings.ending_classes)
-        by_class = np.bincount(classes, np.append(pooled, counts))
+        by_number = np.append(pooled, counts)
+        by_class = np.bincount(classes, by_number)
         log_shares = np.log(np.append(np.ones(ENDINGS), counts) / by_class[classes])
-        return cls(pd.Index(codes), rows, classes, log_shares, by_class / by_class.sum(), totals)
+        (member_classes, _), members = np.unique(np.stack([classes, rows]), axis=1, return_inverse=True)
+        members, bounds = members.ravel(), tuple(bounds_of(np.bincount(member_classes)).tolist())
+        shares = np.bincount(members, by_number) / by_class[member_classes]
+        class_shares = by_class / by_class.sum()
+        return cls(pd.Index(codes), rows, classes, log_shares, class_shares, members, bounds, shares, totals)
 
-    def rows_and_classes(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.append(self.rows, 0)[numbers], np.append(self.classes, -1)[numbers]
+    def sequence(self, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The embedding rows, classes and members of numbered tokens and padding."""
+        padded = np.append(self.rows, 0), np.append(self.classes, -1), np.append(self.members, -1)
+        return tuple(by_number[numbers] for by_number in padded)
+
+    def log_shares_of_members(self, numbers: np.ndarray) -> np.ndarray:
+        """The log of each token's share of its member; 0 for padding."""
+        return np.append(self.log_shares - np.log(self.member_shares)[self.members], 0)[numbers]
 
 
 @dataclass(frozen=True)
@@ -199,7 +215,7 @@ def _padded(tokens: pa.Array, padding: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _train_shard(shard: pa.Table, model: MaskedModel, rate: float) -> Columns:
     numbers, _ = _padded(shard.sort_by("lot")["tokens"].combine_chunks(), model.network.reach)
-    trained = model.network.train(model.weights, *model.vocabulary.rows_and_classes(numbers), rate)
+    trained = model.network.train(model.weights, *model.vocabulary.sequence(numbers), rate)
     return {"size": [len(numbers)], "weights": [trained]}
 
 
@@ -222,8 +238,9 @@ def train_model(numbered: DataFrame, vocabulary: Vocabulary, settings: ModelSett
     seed alone, so retries and the size of the cluster change nothing but rounding.
     """
     sizes = int(vocabulary.rows.max()) + 1, len(vocabulary.class_shares)
-    network = WindowNetwork(*sizes, settings.reach, settings.embedding, settings.hidden)
-    model = MaskedModel(vocabulary, network, network.initial_weights(vocabulary.class_shares, settings.seed))
+    network = WindowNetwork(*sizes, settings.reach, settings.embedding, settings.hidden, vocabulary.member_bounds)
+    weights = network.initial_weights(vocabulary.class_shares, settings.seed, vocabulary.member_shares)
+    model = MaskedModel(vocabulary, network, weights)
     shards = -(-(numbered.agg(F.sum("n_tokens")).first()[0] or 0) // settings.shard_tokens)
     wave_ends = sorted({max(1, shards // WAVE_GROWTH**nth) for nth in range(shards.bit_length())})
     partitions = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -239,14 +256,14 @@ def train_model(numbered: DataFrame, vocabulary: Vocabulary, settings: ModelSett
 
 def _score_batch(batch: pa.RecordBatch, model: MaskedModel) -> Columns:
     numbers, starts = _padded(batch["tokens"], model.network.reach)
-    of_class = model.network.log_probabilities(model.weights, *model.vocabulary.rows_and_classes(numbers))
-    in_class = np.append(model.vocabulary.log_shares, 0)[numbers]
+    of_member = model.network.log_probabilities(model.weights, *model.vocabulary.sequence(numbers))
+    in_member = model.vocabulary.log_shares_of_members(numbers)
     return {
         "doc_id": batch["doc_id"],
         "text_hash": batch["text_hash"],
         "n_tokens": batch["n_tokens"],
         "n_uncached": np.add.reduceat((numbers >= 0) & (numbers < ENDINGS), starts, dtype=np.int64),
-        "log_likelihood": np.add.reduceat(of_class + in_class, starts),
+        "log_likelihood": np.add.reduceat(of_member + in_member, starts),
     }
 
 

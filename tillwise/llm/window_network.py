@@ -1,6 +1,8 @@
-"""A small network that predicts a hidden token's class from the tokens on both sides of it."""
+"""A small network that predicts a hidden token's class, and its member of the class, from both sides of it."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import prod
 
 import numpy as np
@@ -9,6 +11,15 @@ TOKENS_PER_STEP = 2048
 MOMENTUM, VARIANCE_DECAY = 0.9, 0.99
 
 
+def _softmax(weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    odds = weights @ hidden
+    odds += bias
+    odds -= odds.max(axis=0)
+    np.exp(odds, out=odds)
+    odds *= 1 / odds.sum(axis=0)
+    return odds
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeddings of `reach` tokens to either side, one tanh layer, and a softmax over the classes.
@@ -16,6 +27,9 @@ class WindowNetwork:
     The weights are one flat vector, which is easy to average. A sequence comes as each token's embedding row and
     class, and must begin and end with `reach` tokens of padding, whose class is -1. Activations have one column per
     token, so that every reduction runs along whole rows.
+
+    Given each token's `members` too, a second softmax on the same hidden layer chooses among the members of its
+    class. Those of class `i` are numbered from `member_bounds[i]`, and padding is again -1.
     """
 
     inputs: int
@@ -23,6 +37,7 @@ class WindowNetwork:
     reach: int
     embedding: int
     hidden: int
+    member_bounds: tuple[int, ...] = (0,)
 
     @property
     def _shapes(self) -> list[tuple[int, int]]:
@@ -33,6 +48,8 @@ class WindowNetwork:
             (self.hidden, 1),
             (self.classes, self.hidden),
             (self.classes, 1),
+            (self.member_bounds[-1], self.hidden),
+            (self.member_bounds[-1], 1),
         ]
 
     @property
@@ -44,64 +61,90 @@ class WindowNetwork:
         parts = np.split(weights, np.cumsum([prod(shape) for shape in self._shapes[:-1]]))
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
 
-    def initial_weights(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Weights that predict each class by its share, whatever the context."""
+    def initial_weights(self, class_shares: np.ndarray, seed: int, member_shares: Sequence[float] = ()) -> np.ndarray:
+        """Weights that predict each class and member by its share, whatever the context."""
         rng = np.random.default_rng(seed)
         weights = np.zeros(sum(map(prod, self._shapes)), np.float32)
-        embeddings, inner, _, _, outer_bias = self._layers(weights)
+        embeddings, inner, _, _, outer_bias, _, member_bias = self._layers(weights)
         embeddings[:] = rng.normal(0, 0.1, embeddings.shape)
         inner[:] = rng.normal(0, inner.shape[1] ** -0.5, inner.shape)
         outer_bias[:, 0] = np.log(np.maximum(class_shares, 1e-12))
+        member_bias[:, 0] = np.log(member_shares)
         return weights
 
     def _forward(self, layers: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The contexts, hidden activations and class probabilities of all tokens but `reach` at either end."""
-        embeddings, inner, inner_bias, outer, outer_bias = layers
+        embeddings, inner, inner_bias, outer, outer_bias, _, _ = layers
         vectors, count = embeddings.take(rows, axis=0).T.copy(), len(rows) - 2 * self.reach
         context = np.concatenate([vectors[:, side : side + count] for side in self._sides])
         hidden = np.tanh(inner @ context + inner_bias)
-        odds = outer @ hidden
-        odds += outer_bias
-        odds -= odds.max(axis=0)
-        np.exp(odds, out=odds)
-        odds *= 1 / odds.sum(axis=0)
-        return context, hidden, odds
+        return context, hidden, _softmax(outer, outer_bias, hidden)
+
+    def _choices(self, members: np.ndarray | None) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For each class with several members: those members, the columns of its tokens, and which member each is."""
+        if members is None:
+            return
+        members = members[self.reach : -self.reach]
+        order = np.argsort(members, kind="stable")
+        cuts = np.searchsorted(members[order], self.member_bounds).tolist()
+        for (first, end), (start, stop) in zip(pairwise(self.member_bounds), pairwise(cuts)):
+            if end - first > 1 and start < stop:
+                yield slice(first, end), order[start:stop], members[order[start:stop]] - first
 
     def _steps(self, length: int) -> list[slice]:
         starts = range(0, length - 2 * self.reach, TOKENS_PER_STEP)
         return [slice(start, start + TOKENS_PER_STEP + 2 * self.reach) for start in starts]
 
-    def log_probabilities(self, weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of each token's class, given its neighbours; 0 for padding."""
+    def log_probabilities(
+        self, weights: np.ndarray, rows: np.ndarray, classes: np.ndarray, members: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The log-probability of each token's class and member, given its neighbours; 0 for padding."""
         layers, found, middle = self._layers(weights), np.ones(len(rows)), slice(self.reach, -self.reach)
+        *_, member_weights, member_bias = layers
         for step in self._steps(len(rows)):
-            targets = classes[step][middle]
-            found[step][middle] = self._forward(layers, rows[step])[2][targets, np.arange(len(targets))]
+            targets, chances = classes[step][middle], found[step][middle]
+            _, hidden, odds = self._forward(layers, rows[step])
+            chances[:] = odds[targets, np.arange(len(targets))]
+            for own, at, chosen in self._choices(None if members is None else members[step]):
+                odds = _softmax(member_weights[own], member_bias[own], hidden.take(at, axis=1))
+                chances[at] *= odds[chosen, np.arange(len(at))]
         return np.log(np.maximum(found, np.finfo(np.float32).tiny)) * (classes >= 0)
 
-    def gradient(self, weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, rows: np.ndarray, classes: np.ndarray, members: np.ndarray | None = None
+    ) -> np.ndarray:
         """The gradient of the negative sum of `log_probabilities`."""
         layers = self._layers(weights)
-        _, inner, _, outer, _ = layers
+        _, inner, _, outer, _, member_weights, member_bias = layers
         context, hidden, errors = self._forward(layers, rows)
         targets = classes[self.reach : -self.reach]
         errors[targets, np.arange(len(targets))] -= 1
         errors[:, np.flatnonzero(targets < 0)] = 0
-        hidden_errors = (outer.T @ errors) * (1 - hidden * hidden)
+        hidden_errors = outer.T @ errors
+        by_member, by_member_bias = np.zeros_like(member_weights), np.zeros_like(member_bias)
+        for own, at, chosen in self._choices(members):
+            active = hidden.take(at, axis=1)
+            misses = _softmax(member_weights[own], member_bias[own], active)
+            misses[chosen, np.arange(len(at))] -= 1
+            by_member[own], by_member_bias[own, 0] = misses @ active.T, misses.sum(axis=1)
+            hidden_errors[:, at] += member_weights[own].T @ misses
+        hidden_errors *= 1 - hidden * hidden
         vector_errors = np.zeros((self.embedding, len(rows)), weights.dtype)
         for side, part in zip(self._sides, np.split(inner.T @ hidden_errors, len(self._sides))):
             vector_errors[:, side : side + len(targets)] += part
         by_row = np.stack([np.bincount(rows, part, self.inputs) for part in vector_errors], axis=1, dtype=weights.dtype)
         parts = by_row, hidden_errors @ context.T, hidden_errors.sum(axis=1), errors @ hidden.T, errors.sum(axis=1)
-        return np.concatenate([part.ravel() for part in parts])
+        return np.concatenate([part.ravel() for part in (*parts, by_member, by_member_bias)])
 
-    def train(self, weights: np.ndarray, rows: np.ndarray, classes: np.ndarray, rate: float) -> np.ndarray:
+    def train(
+        self, weights: np.ndarray, rows: np.ndarray, classes: np.ndarray, members: np.ndarray, rate: float
+    ) -> np.ndarray:
         """The weights after one pass of Adam over a sequence, with a rate that falls from `rate` to nothing."""
         weights, mean, variance = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
         steps = self._steps(len(rows))
         for done, step in enumerate(steps):
             # The tiny offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-            gradient = self.gradient(weights, rows[step], classes[step]) + 1e-12
+            gradient = self.gradient(weights, rows[step], classes[step], members[step]) + 1e-12
             mean += (1 - MOMENTUM) * (gradient - mean)
             variance += (1 - VARIANCE_DECAY) * (gradient * gradient - variance)
             unbiased = (1 - VARIANCE_DECAY ** (done + 1)) ** 0.5 / (1 - MOMENTUM ** (done + 1))
