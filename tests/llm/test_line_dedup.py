@@ -36,6 +36,12 @@ def test_keys_are_trimmed_folded_and_measured_in_code_points(session):
     assert {key: (row.text, row.n_lines - row.n_dropped) for key, row in found.items()} == expected
 
 
+def test_the_smallest_ids_count_even_where_a_double_rounds_them_up(session):
+    ids = [2**60 + 200, 2**60 + 201, 2**60 + 1000]
+    found = by_id(remove_repeated_lines(documents(session, dict.fromkeys(ids, NOTICE))))
+    assert [found[key].text for key in ids] == ["", "", NOTICE]
+
+
 def test_batches_in_any_order_agree_through_replays_reopening_and_compaction(session, tmp_path):
     def add(doc_id: int) -> LineStore:
         lines = LineStore(session, str(tmp_path), fanout=2, buckets=2)

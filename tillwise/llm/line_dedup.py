@@ -132,8 +132,9 @@ def remove_repeated_lines(docs: DataFrame, batches: int = 4, **settings: int) ->
     line_store = LineStore(docs.sparkSession, scratch_path(docs.sparkSession, "lines"), **settings)
     lines = store(line_store.hash_lines(id_and_text(docs)))
     starts = lines.agg(F.percentile_approx("doc_id", [nth / batches for nth in range(batches)])).first()[0] or []
-    for start, end in pairwise([*sorted(set(starts)), None]):
-        batch = lines.where(F.col("doc_id") >= start)
+    for nth, (start, end) in enumerate(pairwise([*sorted(set(starts)), None])):
+        # Percentiles pass through doubles, so the first can lie above the smallest id and is no bound.
+        batch = lines.where(F.col("doc_id") >= start) if nth else lines
         line_store.add(f"from {start}", batch if end is None else batch.where(F.col("doc_id") < end))
     cleaned = line_store.clean(docs, lines)
     release(lines)
