@@ -3,7 +3,9 @@
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
-from itertools import combinations
+from itertools import combinations, groupby
+from math import log2
+from operator import eq
 
 Corpus = Mapping[int, str | None]
 
@@ -56,3 +58,42 @@ def rule_counts(text: str | None) -> tuple[int, int, int, int, int]:
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def partial_match_bits(training: list[str], text: str, order: int) -> float:
+    """The code length of a text, byte by byte, with escape method C and an explicit set of excluded bytes."""
+    followers = defaultdict(Counter)
+    for data in map(str.encode, training):
+        for at, byte in enumerate(data):
+            for size in range(min(at, order) + 1):
+                followers[data[at - size : at]][byte] += 1
+    data, bits = text.encode(), 0.0
+    for at, byte in enumerate(data):
+        excluded = set()
+        for seen in filter(None, (followers.get(data[at - size : at]) for size in range(min(at, order), -1, -1))):
+            total = len(seen) + sum(n for other, n in seen.items() if other not in excluded)
+            bits += log2(total / seen.get(byte, len(seen)))
+            if byte in seen:
+                break
+            excluded |= seen.keys()
+        else:
+            bits += log2(256 - len(excluded))
+    return bits
+
+
+def periodic_runs(series: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """Every period is tried at every place. A stretch that a smaller period gave already is not given again."""
+    found = {}
+    for period in range(1, len(series) // min_repeats + 1):
+        start = 0
+        for agrees, places in groupby(map(eq, series, series[period:])):
+            size = len(list(places))
+            if agrees and size + period >= max(min_words, min_repeats * period):
+                found.setdefault((start, size + period), period)
+            start += size
+    return sorted(((*stretch, period) for stretch, period in found.items()), key=lambda run: run[::2])
+
+
+def collapsed(series: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(series) if at not in dropped)

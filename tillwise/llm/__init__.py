@@ -3,9 +3,3 @@
 The subpackage stands apart from the retail jobs, none of which imports it. Its task-side code travels with the
 tasks, so executors need the third-party libraries but not this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

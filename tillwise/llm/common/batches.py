@@ -1,6 +1,6 @@
 """Running Python over Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.operators.batches import Columns, map_arrow
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
-Columns = Mapping[str, object]
-
 
 def map_partitions(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -23,13 +23,7 @@ def map_partitions(
     Working arrays are many times the size of the text they describe, so the session's batch size is lowered.
     """
     df.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batch for batch in batches if batch.num_rows):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-
-    return df.mapInArrow(run, schema)
+    return map_arrow(df, function, schema)
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import number_array
 from tillwise.llm import pieces
 from tillwise.llm.decontamination import flag_contamination
 from tillwise.llm.jaccard.join import JaccardJoin
+from tillwise.llm.language_id import identify_languages, learn_languages
 from tillwise.llm.line_dedup import remove_repeated_lines
 from tillwise.llm.pages.extraction import extract_main_text
+from tillwise.llm.periodic_runs import find_runs
 from tillwise.llm.pseudo_likelihood import score_documents
 from tillwise.llm.quality import judge_quality
 from tillwise.llm.secret_scan import BASE_RULES, find_secrets
@@ -15,11 +18,15 @@ from tillwise.llm.sharding import shard_by_bytes
 from tillwise.llm.token_counts import WORDS, Tokenizer
 from tillwise.llm.token_ledger import TokenLedger
 from tillwise.llm.tokenizer_files import read_vocabulary
+from tillwise.llm.whitening import Grid, fit_whitening, identity_error, whiten
 from tillwise.sources.scratch import scratch_path
 
 SHARDS = 8
 PIECE_MODEL = "piece_bpe_32k.model"
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
+FOLDS, HELD_OUT_FOLD = 4, 2
+WHITENED_COMPONENTS = 32
+EMBEDDING_GRID = Grid(scale=64, zero_point=1_000_000)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -110,3 +117,46 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the language of every document. A quarter of them is `held_out`, so that accuracy can be measured."""
+    docs = read_input(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    named = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten every embedding onto 32 components, one to a row. A `deviation` that outgrows 64 bits is null."""
+    vectors = read_input(spark, data_dir, "embeddings")
+    whitening = fit_whitening(vectors, WHITENED_COMPONENTS, EMBEDDING_GRID)
+    whitened = whiten(vectors, whitening).withColumn("deviation", F.col("deviation").try_cast("long"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(number_array(whitening.explained.tolist(), "double"), "index").alias("explained"),
+        F.lit(identity_error(vectors, whitening)).alias("identity_error"),
+    )
+
+
+def _more_repetitive(best: Column, run: Column) -> Column:
+    """Of two runs the one with more periods, compared without rounding; the first if they tie."""
+    return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Count each document's runs, describe the most repetitive one, and give digests of all and of what is left."""
+    strongest = F.aggregate("runs", F.get("runs", 0), _more_repetitive)
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return find_runs(docs).withColumn("strongest", strongest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
