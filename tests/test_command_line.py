@@ -3,7 +3,7 @@ import pytest
 from tests.builders import tuples
 from tillwise import __main__ as command_line
 from tillwise.jobs import JOBS
-from tillwise.sources.outputs import read_table
+from tillwise.sources.versions import read_table
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

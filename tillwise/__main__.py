@@ -11,7 +11,7 @@ from pathlib import Path
 from tillwise.config import RunConfig
 from tillwise.jobs import JOBS
 from tillwise.session import build_session
-from tillwise.sources.outputs import write_table
+from tillwise.sources.versions import write_table
 
 
 def _parser() -> argparse.ArgumentParser:

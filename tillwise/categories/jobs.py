@@ -98,7 +98,7 @@ def category_profile(
     def publish(level: str) -> DataFrame:
         own = out.table(f"category_profile/{level}", profile.where(F.col("level") == level))
         out.csv(f"category_profile_csv/{level}", own)
-        out.archive(f"category_profile/{level}", own)
+        out.archive(f"category_profile/{level}")
         return own
 
     stored = union_all(in_parallel(spark, *(partial(publish, level) for level in levels)))

@@ -10,7 +10,7 @@ from tillwise.codes import WEEK
 from tillwise.functions.text import padded_card_number
 from tillwise.functions.weeks import saturday_of
 from tillwise.sources import files
-from tillwise.sources.outputs import read_table
+from tillwise.sources.versions import read_table
 
 
 def conformed_columns(df: DataFrame, requested: Sequence[str]) -> DataFrame:

@@ -93,7 +93,7 @@ def qualifying_lines(spark: SparkSession, data_dir: str, config: RunConfig = DEF
     kinds = {"store": is_store_line(), "with_fuel": is_paid_merchandise(), "purchase": is_purchase_line()}
 
     def store(kind: str, test: Column) -> DataFrame:
-        return publish(out, replace(stages.LINES, name=f"{kind}_lines"), tables.lines.where(test), archive=False)
+        return publish(out, replace(stages.LINES, name=f"{kind}_lines"), tables.lines.where(test))
 
     stored = in_parallel(spark, *(partial(store, kind, test) for kind, test in kinds.items()))
     return union_labelled("kind", dict(zip(kinds, stored))).groupBy("kind", WEEK).agg(

@@ -1,17 +1,30 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+CAN_CONCATENATE = "fs.capability.paths.concat"
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as Hadoop names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def normalised(spark: SparkSession, path: str) -> str:
+    """A path without doubled or trailing slashes and without steps up."""
+    return _path_class(spark)(path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -57,13 +70,33 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def concatenate(spark: SparkSession, pieces: Sequence[str], target: str) -> None:
+    """Make a new file of some non-empty files in the same folder, end to end. The pieces may be used up.
+
+    HDFS relinks their blocks without moving a byte. Where the file system cannot join files, they are streamed through
+    a small buffer, unparsed.
+    """
+    file_system, location = locate(spark, target)
+    sources = spark.sparkContext._gateway.new_array(_path_class(spark), len(pieces))
+    sources[:] = [_path_class(spark)(piece) for piece in pieces]
+    if file_system.hasPathCapability(location, CAN_CONCATENATE):
+        file_system.create(location, False).close()
+        file_system.concat(location, sources)
+        return
+    with closing(file_system.create(location, False)) as joined:
+        for source in sources:
+            with closing(file_system.open(source)) as piece:
+                piece.transferTo(joined)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(json.dumps(content, indent=1, default=str).encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_text(spark, path, json.dumps(content, indent=1, default=str))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -71,9 +104,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         content = bytes(stream.readAllBytes())
-    finally:
-        stream.close()
     return json.loads(content) if content else None

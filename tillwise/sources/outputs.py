@@ -1,52 +1,14 @@
-"""Stored tables, and the folder into which a run publishes them."""
+"""The folder into which a run publishes its tables, files and figures."""
 
-from collections.abc import Sequence
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.sources import files
 from tillwise.sources.delimited import CSV
-from tillwise.sources.scratch import materialize, scratch_path
-
-SCHEMA_FILE = "_schema.json"
-
-
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
-    row_id: str | None = None,
-) -> DataFrame:
-    """Write Parquet and return the stored table. Its schema is stored too, so even an empty one reads back.
-
-    A partitioned table is rebalanced first, which gives a small partition one file and spreads a large one
-    over many tasks.
-
-    `row_id` names a column of unique ids. They are dealt after the last shuffle, so a retried task cannot
-    repeat one.
-    """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    if row_id:
-        df = df.select(F.monotonically_increasing_id().alias(row_id), "*")
-    df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    files.write_json(df.sparkSession, f"{path}/{SCHEMA_FILE}", df.schema.jsonValue())
-    return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table stored by `write_table`, with its columns in their original order."""
-    stored = files.read_json(spark, f"{path}/{SCHEMA_FILE}")
-    if stored is None:
-        raise FileNotFoundError(f"no complete table at {path}")
-    schema = StructType.fromJson(stored)
-    return spark.read.schema(schema).parquet(path).to(schema.toNullable())
+from tillwise.sources.scratch import scratch_path
+from tillwise.sources.versions import Version, VersionedTable, read_table, write_table
 
 
 class Outputs:
@@ -60,8 +22,11 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def open(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name))
+
     def has_table(self, name: str) -> bool:
-        return files.read_json(self.spark, self.path(f"{name}/{SCHEMA_FILE}")) is not None
+        return self.open(name).exists
 
     def versions(self, name: str) -> list[str]:
         """The names of the complete tables inside a folder, in ascending order."""
@@ -71,9 +36,9 @@ class Outputs:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name))
 
-    def table(self, name: str, df: DataFrame, *partition_by: str, **options) -> DataFrame:
-        """Replace a Parquet table and return it as stored. The options are those of `write_table`."""
-        return write_table(df, self.path(name), partition_by, **options)
+    def table(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
+        """Publish the next version of a Parquet table and return it as stored."""
+        return write_table(df, self.path(name), partition_by)
 
     def csv(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a folder of CSV files and return it as stored."""
@@ -82,24 +47,19 @@ class Outputs:
 
     def append_partitions(self, name: str, df: DataFrame, column: str) -> DataFrame:
         """Add new partitions to a table and return all of it. A partition already stored is refused."""
-        if self.has_table(name):
-            df = materialize(df)
-            stored = self.read(name).select(column).distinct()
-            clash = df.select(column).distinct().join(stored, column).first()
-            if clash:
+        table = self.open(name)
+        version = table.stage(df, [column])
+        if table.exists:
+            added, stored = (part.read(self.spark).select(column).distinct() for part in (version, table.version()))
+            if clash := added.join(stored, column).first():
                 raise FileExistsError(f"{self.path(name)} already holds {column} {clash[0]}")
-        return write_table(df, self.path(name), [column], mode="append")
-
-    def archive(self, name: str, df: DataFrame) -> DataFrame:
-        """Keep a copy dated with the as-of day, which later runs leave alone."""
-        return self.table(f"archive/{self.config.as_of}/{name}", df)
-
-    def move_to_archive(self, stored: str, name: str) -> None:
-        """Turn a stored table into the dated copy of `name`. An earlier copy of the same day is set aside, not lost."""
-        day = self.path(f"archive/{self.config.as_of}")
-        if files.exists(self.spark, f"{day}/{name}"):
-            files.rename(self.spark, f"{day}/{name}", f"{day}/superseded/{name}-{uuid4().hex}")
-        files.rename(self.spark, self.path(stored), f"{day}/{name}")
+            version = version.after(table.version())
+        table.publish(version)
+        return version.read(self.spark)
+
+    def archive(self, name: str, version: Version | None = None) -> None:
+        """Point the as-of day's archive at a version of a table, by default the current one. No rows are copied."""
+        self.open(f"archive/{self.config.as_of}/{name}").publish(version or self.open(name).version())
 
     def document(self, name: str, content: Any) -> None:
         """Store a few settings or figures as JSON."""
