@@ -1,7 +1,7 @@
 """Running whole jobs once per test session, a few at a time."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
@@ -22,6 +22,25 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().sparkPlan().toString()
 
 
+def _steps(plan) -> Iterator:
+    """Every step of an executed plan, including those inside adaptive stages."""
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _steps(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _steps(plan.plan())
+    for index in range(plan.children().size()):
+        yield from _steps(plan.children().apply(index))
+
+
+def shuffled_rows(df: DataFrame, column: str) -> list[int]:
+    """Run a query, and count the rows of each of its shuffles that carries a column."""
+    df.collect()
+    shuffles = (step for step in _steps(df._jdf.queryExecution().executedPlan()) if step.nodeName() == "Exchange")
+    carrying = (step for step in shuffles if column in list(step.schema().fieldNames()))
+    return [step.metrics().apply("shuffleRecordsWritten").value() for step in carrying]
+
+
 def watched_writer(df: DataFrame) -> DataFrameWriter:
     """Stands in for `DataFrame.write`, and keeps the plan of whatever a watched job writes."""
     if job := df.sparkSession.sparkContext.getLocalProperty(WATCHED_JOB):

@@ -1,6 +1,9 @@
 """The file that goes to the printer, and the check of what the printer sends back."""
 
 from collections.abc import Iterable
+from dataclasses import replace
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +11,14 @@ from pyspark.sql import functions as F
 from tillwise.codes import CAMPAIGN, MEMBER, OFFER, PLACEMENT
 from tillwise.features.transactions import activity
 from tillwise.functions.numbers import first_match, or_zero
-from tillwise.operators.fanout import spread
+from tillwise.session import in_parallel
 from tillwise.sources import files
 from tillwise.sources.delimited import SPLITTABLE_CSV
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import Tables
 
 MAIL_FILES = "mail_files"
+SUPERSEDED_FILES = "superseded_mail_files"
 
 # The printer's standard form. A campaign with longer layouts gets a wider file.
 PRINTED_SLOTS = 12
@@ -53,10 +57,29 @@ def protect_mail_files(out: Outputs, campaigns: Iterable[int]) -> None:
 def write_mail_files(out: Outputs, records: DataFrame, campaigns: list[int], parts: int = 1) -> DataFrame:
     """Write the records of some campaigns as one CSV file each, leave all others alone, and return what was written.
 
-    One file is written by one task. If the printer takes several, `parts` allows up to so many per campaign.
+    Every task formats the records that it holds, without a shuffle. The file system then joins a header and each
+    campaign's pieces, in up to `parts` files if the printer takes several, and the finished folder is moved into place.
+    A folder that it replaces is kept under `SUPERSEDED_FILES`.
     """
-    numbered = records.withColumn("_part", F.pmod(F.xxhash64(MEMBER), F.lit(parts)))
-    SPLITTABLE_CSV.write(spread(numbered, CAMPAIGN, "_part").drop("_part"), out.path(MAIL_FILES), [CAMPAIGN])
+    spark, run = out.spark, uuid4().hex
+    drafts = out.path(f"{MAIL_FILES}/_drafts-{run}")
+    files.make_session_folder(spark, drafts)
+    replace(SPLITTABLE_CSV, header=False).write(records, f"{drafts}/pieces", [CAMPAIGN])
+    header = SPLITTABLE_CSV.sep.join(records.drop(CAMPAIGN).columns) + "\n"
+
+    def assemble(name: str) -> None:
+        folder, finished, target = f"{drafts}/pieces/{name}", f"{drafts}/{name}", out.path(f"{MAIL_FILES}/{name}")
+        pieces = [f"{folder}/{piece}" for piece in files.child_names(spark, folder)]
+        for part in range(max(min(parts, len(pieces)), 1)):
+            file_name = f"mail-{part:05}-{run}.csv"
+            files.write_text(spark, f"{folder}/header", header)
+            files.concatenate(spark, [f"{folder}/header", *pieces[part::parts]], f"{folder}/{file_name}")
+            files.rename(spark, f"{folder}/{file_name}", f"{finished}/{file_name}")
+        if files.exists(spark, target):
+            files.rename(spark, target, out.path(f"{SUPERSEDED_FILES}/{run}/{name}"))
+        files.rename(spark, finished, target)
+
+    in_parallel(spark, *(partial(assemble, f"{CAMPAIGN}={number}") for number in campaigns if number is not None))
     stored = SPLITTABLE_CSV.read(out.spark, out.path(MAIL_FILES), records.schema)
     return stored.where(F.col(CAMPAIGN).isin(campaigns)).select(*records.columns)
 

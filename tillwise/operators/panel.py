@@ -18,6 +18,8 @@ from tillwise.codes import DAY, MEMBER, WEEK
 from tillwise.functions.numbers import or_zero
 from tillwise.functions.weeks import span_start
 from tillwise.operators.fanout import spread
+from tillwise.operators.key_filter import may_be_among
+from tillwise.sources.scratch import materialize
 
 KEY = (MEMBER, WEEK)
 
@@ -49,6 +51,16 @@ class Panel:
     ids: DataFrame
     first_week: date
     last_week: date
+    member_filter: Column | None = None
+
+    def narrow(self) -> Self:
+        """The same panel, for a small share of all members: others' events are dropped before they are shuffled."""
+        ids = materialize(self.ids)
+        return replace(self, ids=ids, member_filter=may_be_among(ids, MEMBER))
+
+    def own(self, events: DataFrame) -> DataFrame:
+        """At least the events of the panel's members."""
+        return events if self.member_filter is None else events.where(self.member_filter)
 
     def bare(self) -> Self:
         """The same panel without attributes."""
@@ -70,7 +82,7 @@ class Panel:
         if DAY in events.columns:
             in_span = F.col(DAY).between(span_start(self.first_week, weeks), self.last_week)
             events = events.where(F.col(DAY).isNull() | in_span)
-        return events.where(self.reaches(weeks))
+        return self.own(events).where(self.reaches(weeks))
 
     def weeks(self) -> Column:
         return F.sequence(F.lit(self.first_week), F.lit(self.last_week), F.expr("interval 7 days"))
@@ -99,7 +111,7 @@ class Panel:
         """
         longest = max((weeks for lengths in spans.values() for weeks in lengths), default=1)
         types = {measure: _sum_type(events.schema[measure].dataType) for measure in spans}
-        events = events.where(F.col(WEEK) <= self.last_week) if latest else self.within_reach(events, longest)
+        events = self.own(events).where(F.col(WEEK) <= self.last_week) if latest else self.within_reach(events, longest)
         if self.first_week == self.last_week:
             return self._roll_one_week(events, latest, spans, types)
 
@@ -201,7 +213,8 @@ class Panel:
         """
         version = F.struct(effective, *(column for column in versions.columns if column not in (*KEY, effective)))
         weekly = (
-            versions.where(F.col(WEEK) <= self.last_week)
+            self.own(versions)
+            .where(F.col(WEEK) <= self.last_week)
             .groupBy(MEMBER, F.greatest(WEEK, F.lit(self.first_week)).alias(WEEK))
             .agg(F.max(version).alias("_version"))
         )

@@ -111,12 +111,13 @@ def membership_messages(spark: SparkSession, data_dir: str, config: RunConfig =
     """Choose each audience member's anniversary message and rewards message."""
     tables = Tables(spark, data_dir, config)
     audience, renewing_on = audience_of(tables), messages.renewal_dates(config.as_of)
-    renewing = tables.today(audience.where(F.col("mbrshp_exp_dt").isin(renewing_on)).select(MEMBER))
+    renewing = tables.today(audience.where(F.col("mbrshp_exp_dt").isin(renewing_on)).select(MEMBER)).narrow()
+    theirs = tables.of_panel(renewing)
     members = (
         tables.today(audience)
         .roll(visits(tables.lines_with_repeats), trips=[52], fuel_trips=[52])
-        .join(families.most_shopped(tables, renewing), MEMBER, "left")
-        .join(families.total_savings(tables, renewing), MEMBER, "left")
+        .join(families.most_shopped(theirs, renewing), MEMBER, "left")
+        .join(families.total_savings(theirs, renewing), MEMBER, "left")
     )
     return members.select(
         MEMBER,

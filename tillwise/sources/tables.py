@@ -8,16 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.codes import CAMPAIGN
+from tillwise.codes import CAMPAIGN, RECEIPT
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.loading import calendar, conform
+from tillwise.operators.key_filter import may_be_among
 from tillwise.operators.panel import Panel
 from tillwise.operators.rows import settings_rows
 from tillwise.session import in_parallel, shared_property
 from tillwise.sources import files, schemas
 from tillwise.sources.delimited import FEEDS
-from tillwise.sources.outputs import read_table
 from tillwise.sources.scratch import materialize
+from tillwise.sources.versions import read_table
 
 LOADED_TABLES = (
     "receipts", "lines", "payments", "items", "members", "geography", "accounts", "history", "awards", "emails",
@@ -77,6 +78,21 @@ class Tables:
         config = replace(self.config, loaded_dir=None)
         return Tables(self.spark, self.data_dir, config, self._given | {"receipt_headers": headers})
 
+    def of_panel(self, panel: Panel) -> "Tables":
+        """The tables for work on a narrow panel alone. They may lack other members' receipts and lines.
+
+        A raw line does not name its member, so it is ruled out by its receipt before repeats are removed.
+        """
+        if self.is_stored("lines"):
+            return self
+        receipts = materialize(panel.own(self.receipts))
+        lines = self.raw("receipt_lines").where(may_be_among(receipts, RECEIPT))
+        narrowed = Tables(self.spark, self.data_dir, self.config, self._given | {"receipt_lines": lines})
+        narrowed.use_stored("receipts", receipts)
+        # A member may have paid for somebody else's receipt.
+        narrowed.payments = self.payments
+        return narrowed
+
     def is_stored(self, name: str) -> bool:
         return name in self._stored or (bool(self.config.loaded_dir) and name in LOADED_TABLES)
 
@@ -201,6 +217,11 @@ class Tables:
         earliest = cells.select(CAMPAIGN, "inhome_date").orderBy(F.desc(CAMPAIGN), F.asc_nulls_last("inhome_date"))
         return earliest.first() or Row(experiment_id=None, inhome_date=None)
 
+    def campaign(self, number: int | None) -> Row:
+        """A campaign's `experiment_id` and its `inhome_date`, which is null if it has no cells."""
+        day = of_campaign(self.cells, number).agg(F.min("inhome_date")).first()[0]
+        return Row(experiment_id=number, inhome_date=day)
+
     @shared_property
     def last_campaign(self) -> int | None:
         """The newest campaign that has assignments, unless the run names one."""
