@@ -4,7 +4,8 @@ Those that judge or filter scores take them from the exact baseline, or from the
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from dataclasses import asdict
+from datetime import timedelta
 from functools import partial
 from itertools import product
 
@@ -15,24 +16,20 @@ from tillwise.categories.metrics import ProductStatistics
 from tillwise.codes import CAMPAIGN, CATEGORY, DAY, MEMBER
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.delivery.measurement import campaign_outcomes
-from tillwise.features.transactions import activity
-from tillwise.functions.members import tenure
-from tillwise.functions.numbers import flag
 from tillwise.offers.catalogue import article_coverage
-from tillwise.operators.rows import first_per_key, literal_table, union_labelled
-from tillwise.operators.statistics import summarize
-from tillwise.recommender import evaluation, exposure, ratings, rules
+from tillwise.operators.rows import first_per_key, literal_table
+from tillwise.recommender import evaluation, exposure, ratings, rules, scoring
 from tillwise.recommender.calibration import Logistic
+from tillwise.recommender.eligibility import Eligibility
 from tillwise.recommender.matrix import MAX_CATEGORIES, category_names
-from tillwise.recommender.model import FactorSettings, TrainingSet
-from tillwise.recommender.scoring import Eligibility, Recommender, predictions_name, ruled_scores
+from tillwise.recommender.model import FactorModel, FactorSettings, TrainingSet
+from tillwise.recommender.scoring import Recommender, ruled_scores
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 SLATE = (MEMBER, CATEGORY, "past_trips", "future_trips")
-PREDICTION = (CATEGORY, "eligible", "label", "score", "rank")
 TUNING_GRID = {"rank": (10, 15), "alpha": (1, 5), "regularisation": (5,), "ratings": ("trips",)}
 
 
@@ -48,10 +45,8 @@ def cf_interaction_matrix(
     The options are the fields of `MatrixSpec`: level, dates, member filters and the most categories to keep.
     """
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
-    for bound in {"start", "end", "future_end"} & matrix_options.keys():
-        matrix_options[bound] = date.fromisoformat(str(matrix_options[bound]))
     recommender = Recommender(tables, **matrix_options)
-    interactions, folder = recommender.interactions, f"recommender/{recommender.level}"
+    interactions, folder = recommender.interactions, recommender.folder
     names = category_names(tables.items, recommender.level).join(interactions.categories, CATEGORY, "left_semi")
     matrix, *_ = in_parallel(
         spark,
@@ -69,7 +64,7 @@ def cf_prepare_ratings(spark: SparkSession, data_dir: str, config: RunConfig = D
     recommender = Recommender(tables)
     values, sizes = in_parallel(
         spark,
-        lambda: recommender.scaled_values,
+        lambda: materialize(ratings.member_scaled(recommender.values(FactorSettings().recipe))),
         lambda: materialize(ratings.category_sizes(tables.items, recommender.level)),
     )
     sized = values.join(sizes, CATEGORY).withColumn("sized_rating", F.col("rating") / F.col("size"))
@@ -85,33 +80,44 @@ def cf_train_model(
     It covers the `max_categories` best-selling categories. The further options are the fields of `FactorSettings`.
     """
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
-    recommender = Recommender(tables, max_categories=max_categories)
-    slate = recommender.model_slate(out, FactorSettings(**settings))
-    scores = out.table(f"recommender/{recommender.level}/scores", slate.select(*SLATE, "score"))
-    out.document(f"{recommender.model_name}/evaluation", evaluation.ranking_metrics(scores).first().asDict())
+    recommender, chosen = Recommender(tables, max_categories=max_categories), FactorSettings(**settings)
+    recommender.ratings(chosen.recipe)
+    rated, _ = in_parallel(spark, partial(recommender.rated, chosen.recipe), partial(recommender.train, out, chosen))
+    slate = FactorModel.load(out, recommender.model_name).slate(rated).select(*SLATE, "score")
+    scores, figures = in_parallel(
+        spark, partial(out.table, f"{recommender.folder}/scores", slate), evaluation.ranking_metrics(slate).first
+    )
+    out.document(f"{recommender.model_name}/evaluation", figures.asDict())
     return scores
 
 
 def cf_tune_model(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, grid: Mapping[str, Sequence] = TUNING_GRID
 ) -> DataFrame:
-    """Fit a model for every combination of `FactorSettings` in the grid, and judge each on the later period."""
+    """Fit a model for every combination of `FactorSettings` in the grid, and judge each on the later period.
+
+    The grid may also switch each normalisation on and off. Fits to the same ratings share their scans.
+    """
     trials = [FactorSettings(**dict(zip(grid, values))) for values in product(*grid.values())]
-    kinds = {trial.ratings for trial in trials}
-    recommender = Recommender(Tables(spark, data_dir, config), trips_only="normalised" not in kinds)
-    training = {kind: TrainingSet(recommender.ratings(kind)) for kind in kinds}
-    slate = recommender.interactions.slate().select(*SLATE)
+    recipes = list(dict.fromkeys(trial.recipe for trial in trials))
+    trips_only = all(recipe.needs_only_trips for recipe in recipes)
+    recommender = Recommender(Tables(spark, data_dir, config), trips_only=trips_only)
+
+    def fit(recipe: ratings.Recipe) -> dict[FactorSettings, FactorModel]:
+        alike = [trial for trial in trials if trial.recipe == recipe]
+        return dict(zip(alike, TrainingSet(recommender.ratings(recipe)).fit_together(alike, config.seed)))
 
     def judge(trial: FactorSettings) -> dict:
-        errors = training[trial.ratings].fit(trial, config.seed).score(slate).agg(
+        errors = fitted[trial.recipe][trial].slate(recommender.interactions).agg(
             F.count("*").alias("pairs"),
             evaluation.rmse(F.lit(0)).alias("zero_rmse"),
             evaluation.rmse(F.col("score")).alias("rmse"),
         )
-        return vars(trial) | errors.first().asDict()
+        return asdict(trial) | asdict(trial.recipe) | errors.first().asDict()
 
+    fitted = dict(zip(recipes, in_parallel(spark, *(partial(fit, recipe) for recipe in recipes), at_once=4)))
     results = in_parallel(spark, *(partial(judge, trial) for trial in trials), at_once=4)
-    Outputs(spark, config).document(f"recommender/{recommender.level}/tuning/{config.as_of}", results)
+    Outputs(spark, config).document(f"{recommender.folder}/tuning/{config.as_of}", results)
     best = min(results, key=lambda result: (result["rmse"], result["rank"], result["alpha"]))
     alpha = "int" if all(isinstance(trial.alpha, int) for trial in trials) else "double"
     return literal_table(
@@ -125,8 +131,8 @@ def cf_recommend(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
-    levels: Sequence[str] = ("AH5", "AH4"),
-    per_member: int = 215,
+    levels: Sequence[str] = scoring.SCORED_LEVELS,
+    per_member: int = scoring.PICKS_PER_MEMBER,
     train: bool = True,
     model: Mapping | None = None,
     **filters,
@@ -134,28 +140,19 @@ def cf_recommend(
     """Score, judge, label and publish each member's best categories at each level, as one table.
 
     Without `train`, the models that an earlier run saved are used; with it, `model` may hold fields of
-    `FactorSettings`. The filters are those of `rules.recommend`.
+    `FactorSettings`. The further options are the fields of `rules.Filters`.
     """
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
     statistics, settings = ProductStatistics(tables), FactorSettings(**(model or {}))
     recommenders = [Recommender(tables, statistics, level=level) for level in levels]
-    eligibility, *slates = in_parallel(
+    eligibility, *_ = in_parallel(
         spark,
         partial(Eligibility, tables, list(levels)),
-        *(partial(recommender.model_slate, out, settings, train) for recommender in recommenders),
+        *(partial(recommender.train, out, settings) for recommender in recommenders if train),
     )
-
-    def publish(recommender: Recommender, slate: DataFrame) -> DataFrame:
-        judged = eligibility.judge(recommender.with_probability(slate), recommender.level).withColumns(
-            {"eligible": flag(F.col("reason") == "ok"), "label": rules.label(), "score": rules.signed(F.col("score"))}
-        )
-        best = rules.recommend(judged, per_member, **filters)
-        kept = best.select(MEMBER, *PREDICTION, "past_trips", "relative_trips")
-        return out.table(predictions_name(recommender.level), kept)
-
-    published = in_parallel(spark, *(partial(publish, *pair) for pair in zip(recommenders, slates)))
-    merged = union_labelled("level", dict(zip(levels, published)))
-    return out.table("recommender/predictions", merged.select(MEMBER, "level", *PREDICTION))
+    wanted = out, settings.recipe, eligibility, per_member, rules.Filters(**filters)
+    in_parallel(spark, *(partial(recommender.publish, *wanted) for recommender in recommenders))
+    return scoring.merge_levels(out, levels)
 
 
 def cf_baseline_slate(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -180,19 +177,7 @@ def cf_exposure_weights(spark: SparkSession, data_dir: str, config: RunConfig =
 def cf_unscored_members(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Profile the members who are left without a positive score once the business rules apply."""
     tables = Tables(spark, data_dir, config)
-    members = tables.today(tables.members.select(MEMBER, tenure(config.as_of).alias("tenure")))
-    scores, behaviour = in_parallel(
-        spark,
-        partial(ruled_scores, tables),
-        lambda: materialize(members.roll(activity(tables.receipts, tables.lines), spend=[12, 52], trips=[12, 52])),
-    )
-    unscored = scores.groupBy(MEMBER).agg(F.max("signed_score").alias("best")).where(F.col("best") <= 0)
-    measures = ["tenure", "spend_12w", "spend_52w", "trips_12w", "trips_52w"]
-    summary = summarize(behaviour.join(unscored, MEMBER, "left_semi"), measures, median=0.5)
-    complete = literal_table(spark, zip(measures), "measure string").join(summary, "measure", "left")
-    return complete.fillna(0, "value_count").select(
-        "measure", "value_count", "mean", "stdev", "minimum", "median", "maximum"
-    )
+    return scoring.unscored_profile(tables, ruled_scores(tables), "signed_score")
 
 
 def cf_hook_stretch(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -205,7 +190,7 @@ def cf_hook_stretch(spark: SparkSession, data_dir: str, config: RunConfig = DEFA
         rules.boosted_score().alias("boosted_score"),
         *(rules.label(strength).alias(f"label_{strength}") for strength in rules.LAMBDAS),
     )
-    stored = Outputs(spark, config).table(f"recommender/{recommender.level}/labels", labels)
+    stored = Outputs(spark, config).table(f"{recommender.folder}/labels", labels)
     usual = F.col(f"label_{rules.DEFAULT_LAMBDA}").alias("label")
     return stored.select(MEMBER, CATEGORY, usual, "buyer_label", "boosted_score")
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.codes import CATEGORY, DAY, LEVELS, MEMBER, RECEIPT, YEAR_WEEKS
@@ -44,9 +44,10 @@ class MatrixSpec:
 
     @classmethod
     def ending(cls, as_of: date, **options) -> Self:
-        """A year to learn from, followed by a quarter to judge on that ends on `as_of`."""
+        """A year to learn from, followed by a quarter to judge on that ends on `as_of`. Dates may be given as text."""
         end = as_of - timedelta(weeks=HOLDOUT_WEEKS)
-        return cls(**({"start": span_start(end, YEAR_WEEKS), "end": end, "future_end": as_of} | options))
+        usual = {"start": span_start(end, YEAR_WEEKS), "end": end, "future_end": as_of}
+        return cls(**options | {name: date.fromisoformat(str(options.get(name, day))) for name, day in usual.items()})
 
 
 def purchase_pairs(purchases: DataFrame, members: DataFrame, spec: MatrixSpec) -> DataFrame:
@@ -117,12 +118,25 @@ class Interactions:
         )
         return Interactions(kept, self.max_categories)
 
-    def slate(self, category_facts: DataFrame | None = None) -> DataFrame:
+    def _relative_trips(self, trips: Column) -> dict[str, Column]:
+        businesses = F.col("businesses")
+        return {
+            "relative_trips": ratio(trips * (self.member_count - businesses), "household_trips"),
+            "buyer_relative_trips": ratio(trips * (F.col("buyers") - businesses), "household_trips"),
+        }
+
+    def with_relative_trips(self, pairs: DataFrame) -> DataFrame:
+        """Give pairs with `past_trips` the `relative_trips` that they have in the slate."""
+        relative = self._relative_trips(F.col("past_trips"))["relative_trips"].alias("relative_trips")
+        return pairs.join(F.broadcast(self.categories), CATEGORY).select(*pairs.columns, relative)
+
+    def slate(self, category_facts: DataFrame | None = None, members: DataFrame | None = None) -> DataFrame:
         """Every member of the matrix with every category, partitioned by member.
 
         `relative_trips` is a member's past trips over the category's mean among all members, and
         `buyer_relative_trips` over its mean among buyers. Dense rows are unfolded from one map per
-        member, which the category limit bounds, so they are never shuffled.
+        member, which the category limit bounds, so they are never shuffled. With `members`, only those are kept, and
+        their columns are carried along.
         """
         history = F.map_from_entries(F.collect_list(F.struct(CATEGORY, F.struct("trips", "future_trips"))))
         histories = (
@@ -131,17 +145,19 @@ class Interactions:
             .agg(history.alias("_history"), F.bool_or(F.col("trips") > 0).alias("_in_matrix"))
             .where("_in_matrix")
         )
+        if members:
+            histories = histories.join(members, MEMBER)
         categories = self.categories.join(category_facts, CATEGORY, "left") if category_facts else self.categories
         dense = pair_with_each(histories, categories, at_most=self.max_categories)
-        past, businesses = or_zero("_own.trips"), F.col("businesses")
+        past = or_zero("_own.trips")
         return dense.withColumn("_own", F.try_element_at("_history", F.col(CATEGORY))).select(
             MEMBER,
             CATEGORY,
             past.alias("past_trips"),
             or_zero("_own.future_trips").alias("future_trips"),
-            ratio(past * (self.member_count - businesses), "household_trips").alias("relative_trips"),
-            ratio(past * (F.col("buyers") - businesses), "household_trips").alias("buyer_relative_trips"),
+            *(column.alias(name) for name, column in self._relative_trips(past).items()),
             "buyers",
             "category_trips",
             *(column for column in categories.columns if column not in self.categories.columns),
+            *(members.drop(MEMBER).columns if members else ()),
         )

@@ -1,30 +1,42 @@
-"""Non-negative matrix factorisation of implicit feedback."""
+"""Non-negative matrix factorisation of implicit feedback, by alternating least squares.
 
+There are any number of members but a bounded number of categories. So the categories' `traits` go to every task, and
+the members' `tastes` never leave the task that solves them: it adds what they contribute to each category's
+equations, and only those sums are shuffled. An iteration is one scan of the ratings, in any partitioning, and a
+category that everyone buys costs no more than another.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import prod
 from typing import Self
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.codes import CATEGORY, MEMBER
-from tillwise.operators.ordering import with_position
+from tillwise.operators.batches import Batches, Columns, as_rows, in_blocks, map_arrow, sum_arrays
+from tillwise.operators.rows import literal_table, settings_rows
+from tillwise.recommender import equations
+from tillwise.recommender.matrix import Interactions
+from tillwise.recommender.ratings import Recipe
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
 
-# What a task holds for each factor, each member's array of them and each rating.
-FACTOR_BYTES, ARRAY_BYTES, RATING_BYTES = 4, 24, 8
+# Pairs of member and category that a task holds as a dense block at a time.
+BLOCK_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """`ratings` names what is factorised: `normalised` ratings, raw `trips`, or `binary` purchases.
+    """`ratings` names what is factorised: `normalised` units, or raw `units`, `sales`, `trips` or `binary` purchases.
 
-    The blocks are the tasks over which members and categories are spread. They also seed the starting factors, so
-    they belong to the model and never follow the cluster or the data. Allow a member block for every few million
-    ratings. A category block receives the factors of all its buyers, so more of them only multiply that traffic.
+    `by_cycle`, `by_member` and `by_size` switch the steps of a `Recipe` on or off one by one. Left unset, the first
+    two apply to `normalised` ratings and none applies to the others.
     """
 
     rank: int = 10
@@ -32,75 +44,137 @@ class FactorSettings:
     alpha: float = 1
     iterations: int = 10
     ratings: str = "normalised"
-    member_blocks: int = 4
-    category_blocks: int = 2
+    by_cycle: bool | None = None
+    by_member: bool | None = None
+    by_size: bool = False
+
+    @property
+    def recipe(self) -> Recipe:
+        usual = self.ratings == "normalised"
+        by_cycle, by_member = (usual if switch is None else switch for switch in (self.by_cycle, self.by_member))
+        return Recipe("units" if usual else self.ratings, by_cycle, by_member, self.by_size)
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """A fitted model with the mappings from member and category to its 32-bit `id`s."""
+    """Each member's `taste`, by their own 64-bit id, and a row of `traits` for each of the ascending `categories`.
+
+    Factors have single precision, so their products are exact doubles and a score is the same wherever it is summed.
+    """
 
-    als: ALSModel
-    member_ids: DataFrame
-    category_ids: DataFrame
+    tastes: DataFrame
+    categories: Sequence[str]
+    traits: np.ndarray
+
+    def category_table(self) -> DataFrame:
+        rows = zip(self.categories, range(len(self.categories)), self.traits.tolist())
+        return literal_table(self.tastes.sparkSession, rows, f"{CATEGORY} string, id int, traits array<float>")
 
     def save(self, out: Outputs, name: str) -> None:
         in_parallel(
             out.spark,
-            lambda: self.als.write().overwrite().save(out.path(f"{name}/factors")),
-            partial(out.table, f"{name}/member_ids", self.member_ids),
-            partial(out.table, f"{name}/category_ids", self.category_ids),
+            partial(out.table, f"{name}/members", self.tastes),
+            partial(out.table, f"{name}/categories", self.category_table().coalesce(1)),
         )
 
     @classmethod
     def load(cls, out: Outputs, name: str) -> Self:
-        als = ALSModel.load(out.path(f"{name}/factors"))
-        return cls(als, out.read(f"{name}/member_ids"), out.read(f"{name}/category_ids"))
+        rows = sorted(settings_rows(out.read(f"{name}/categories")))
+        traits = np.array([row.traits for row in rows], np.float32) if rows else np.empty((0, 1), np.float32)
+        return cls(out.read(f"{name}/members"), [row[CATEGORY] for row in rows], traits)
 
-    def score(self, slate: DataFrame) -> DataFrame:
-        """Add the model's `score`. Pairs whose member or category the model never saw are dropped.
+    def _score(self) -> Column:
+        return sum(F.col("taste")[i].cast("double") * F.col("traits")[i] for i in range(self.traits.shape[1]))
 
-        Spark's size estimates miss that a slate is unfolded, so a merge join is asked for lest it be broadcast.
-        """
-        tastes = self.member_ids.join(self.als.userFactors, "id").select(MEMBER, F.col("features").alias("_taste"))
-        traits = self.category_ids.join(self.als.itemFactors, "id").select(CATEGORY, F.col("features").alias("_traits"))
-        product = sum(F.col("_taste")[i].cast("double") * F.col("_traits")[i] for i in range(self.als.rank))
-        paired = slate.join(tastes.hint("merge"), MEMBER).join(materialize(traits), CATEGORY)
-        return paired.select(*slate.columns, product.alias("score"))
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add the model's `score` to listed pairs. Those whose member or category it never saw are dropped."""
+        paired = pairs.join(self.tastes, MEMBER).join(self.category_table(), CATEGORY)
+        return paired.select(*pairs.columns, self._score().alias("score"))
 
+    def slate(self, interactions: Interactions, category_facts: DataFrame | None = None) -> DataFrame:
+        """`score` for a whole slate. Factors are attached before it is unfolded, so no pair is ever shuffled."""
+        traits = self.category_table().drop("id")
+        facts = traits.join(category_facts, CATEGORY, "left") if category_facts else traits
+        slate = interactions.slate(facts, self.tastes)
+        return slate.where(F.col("traits").isNotNull()).withColumn("score", self._score()).drop("taste", "traits")
 
-class TrainingSet:
-    """Ratings whose members and categories are numbered from 1, ready for any number of fits.
 
-    The factoriser needs 32-bit ids. Numbering, unlike hashing or truncating, can never merge two members.
-    """
+def scatter(lists: pa.ListArray, field: str, width: int, otherwise: object) -> np.ndarray:
+    """Lists of structs as the rows of a matrix, with each struct's `field` in the column of its `id`."""
+    entries, dense = lists.flatten(), np.full((len(lists), width), otherwise)
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    dense[rows, entries.field("id").to_numpy()] = entries.field(field).to_numpy(zero_copy_only=False)
+    return dense
 
-    def __init__(self, ratings: DataFrame):
-        def number(key: str) -> DataFrame:
-            numbered = with_position(ratings.select(key).distinct(), [key])
-            return materialize(numbered.select(key, F.col("position").cast("int").alias("id")))
 
-        spark = ratings.sparkSession
-        self.member_ids, self.category_ids = in_parallel(spark, partial(number, MEMBER), partial(number, CATEGORY))
-        users = self.member_ids.withColumnRenamed("id", "user")
-        items = self.category_ids.withColumnRenamed("id", "item")
-        self.ratings = materialize(ratings.join(users, MEMBER).join(items, CATEGORY).select("user", "item", "rating"))
+@dataclass(frozen=True)
+class _Fit:
+    """A fit in progress."""
+
+    settings: FactorSettings
+    traits: np.ndarray
+
+    @classmethod
+    def start(cls, settings: FactorSettings, categories: int, seed: int) -> Self:
+        drawn = np.abs(np.random.default_rng(seed).normal(size=(categories, settings.rank)))
+        return cls(settings, drawn / np.linalg.norm(drawn, axis=1, keepdims=True))
+
+    @property
+    def sums_shape(self) -> tuple[int, int]:
+        return equations.sums_shape(*self.traits.shape)
+
+    def _solve(self, sums: np.ndarray) -> np.ndarray:
+        return equations.solve(sums, self.settings.rank, self.settings.regularisation)
 
-    def category_block_bytes(self, settings: FactorSettings) -> int:
-        """The memory that the task of one category block needs if every member buys from it."""
-        factors = self.member_ids.count() * (ARRAY_BYTES + FACTOR_BYTES * settings.rank)
-        return factors + self.ratings.count() * RATING_BYTES // settings.category_blocks
+    def tastes(self, ratings: np.ndarray) -> np.ndarray:
+        return self._solve(equations.partial_sums(ratings, self.traits, self.settings.alpha))
+
+    def category_sums(self, ratings: np.ndarray) -> np.ndarray:
+        return equations.partial_sums(ratings.T, self.tastes(ratings), self.settings.alpha)
+
+    def advanced(self, sums: np.ndarray) -> Self:
+        return _Fit(self.settings, self._solve(sums.reshape(self.sums_shape)))
+
+
+def _rating_blocks(batches: Batches, fits: Sequence[_Fit]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    categories = len(fits[0].traits)
+    for block in in_blocks(batches, BLOCK_CELLS // max(categories, *(fit.settings.rank**2 for fit in fits))):
+        yield block[MEMBER], scatter(block["rated"], "rating", categories, 0.0)
+
+
+def _category_sums(batches: Batches, fits: Sequence[_Fit]) -> Iterator[np.ndarray]:
+    for _, ratings in _rating_blocks(batches, fits):
+        yield np.concatenate([fit.category_sums(ratings).ravel() for fit in fits])
+
+
+def _member_tastes(batches: Batches, fit: _Fit) -> Iterator[Columns]:
+    for members, ratings in _rating_blocks(batches, [fit]):
+        yield {MEMBER: members, "taste": as_rows(fit.tastes(ratings).astype(np.float32))}
+
+
+class TrainingSet:
+    """Positive ratings of distinct pairs, stored as one row per member and ready for any number of fits."""
+
+    def __init__(self, ratings: DataFrame):
+        self.categories = sorted(row[CATEGORY] for row in settings_rows(ratings.select(CATEGORY).distinct()))
+        ids = literal_table(ratings.sparkSession, enumerate(self.categories), f"id int, {CATEGORY} string")
+        rated = F.collect_list(F.struct("id", F.col("rating").cast("double").alias("rating"))).alias("rated")
+        self.baskets = materialize(ratings.join(F.broadcast(ids), CATEGORY).groupBy(MEMBER).agg(rated))
 
     def fit(self, settings: FactorSettings, seed: int) -> FactorModel:
-        als = ALS(
-            rank=settings.rank,
-            regParam=settings.regularisation,
-            alpha=settings.alpha,
-            maxIter=settings.iterations,
-            implicitPrefs=True,
-            nonnegative=True,
-            numUserBlocks=settings.member_blocks,
-            numItemBlocks=settings.category_blocks,
-            seed=seed,
-        )
-        return FactorModel(als.fit(self.ratings), self.member_ids, self.category_ids)
+        return self.fit_together([settings], seed)[0]
+
+    def fit_together(self, trials: Sequence[FactorSettings], seed: int) -> list[FactorModel]:
+        """Fit several models on the same scans. Tastes are solved whenever they are read, until a model is saved."""
+        fits = [_Fit.start(settings, len(self.categories), seed) for settings in trials]
+        for done in range(max(settings.iterations for settings in trials)):
+            running = {number: fit for number, fit in enumerate(fits) if done < fit.settings.iterations}
+            ends = np.cumsum([prod(fit.sums_shape) for fit in running.values()])
+            sums = sum_arrays(self.baskets, partial(_category_sums, fits=[*running.values()]), (ends[-1],))
+            for number, own in zip(running, np.split(sums, ends)):
+                fits[number] = fits[number].advanced(own)
+        return [self._model(fit) for fit in fits]
+
+    def _model(self, fit: _Fit) -> FactorModel:
+        tastes = map_arrow(self.baskets, partial(_member_tastes, fit=fit), f"{MEMBER} bigint, taste array<float>")
+        return FactorModel(tastes, self.categories, fit.traits.astype(np.float32))

@@ -1,14 +1,51 @@
 """Ratings that can be compared across categories and members."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.codes import CATEGORY, LEVELS, MEMBER
-from tillwise.functions.numbers import clamp, ratio
+from tillwise.functions.numbers import ColumnOrName, clamp, ratio
 from tillwise.operators.statistics import scaled_within
 
+MEASURES = ("units", "sales", "trips", "binary")
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """How purchases become ratings: a `measure`, and the steps that apply to it in this order.
+
+    by_cycle: divide by the number of purchases that the category's cycle leads one to expect.
+    by_member: divide by the member's mean.
+    by_size: divide by the category's relative number of articles.
+
+    Ratings that went through any step are then capped, since a small divisor makes outliers.
+    """
+
+    measure: str
+    by_cycle: bool = False
+    by_member: bool = False
+    by_size: bool = False
+
+    def __post_init__(self) -> None:
+        if self.measure not in MEASURES:
+            raise ValueError(f"unknown kind of ratings {self.measure!r}")
+
+    @property
+    def is_normalised(self) -> bool:
+        return self.by_cycle or self.by_member or self.by_size
+
+    @property
+    def needs_only_trips(self) -> bool:
+        return self.measure in ("trips", "binary")
+
+
+def measured(recipe: Recipe) -> Column:
+    return F.lit(1) if recipe.measure == "binary" else F.col(recipe.measure)
+
 
-def per_cycle(matrix: DataFrame, cycles: DataFrame, days: int, measure: str = "units") -> DataFrame:
+def per_cycle(matrix: DataFrame, cycles: DataFrame, days: int, measure: ColumnOrName = "units") -> DataFrame:
     """A `value` per pair: what was bought per expected purchase, so that milk does not drown out mattresses."""
     expected_purchases = days / F.col("cycle_days")
     valued = matrix.join(cycles, CATEGORY).select(MEMBER, CATEGORY, ratio(measure, expected_purchases).alias("value"))

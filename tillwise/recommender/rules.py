@@ -1,5 +1,7 @@
 """Business rules on scored slates: what may be offered, how it is weighted and what it is for."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillwise.categories.metrics import CYCLE_WEIGHT, SEASON_WEIGHT
 from tillwise.codes import CATEGORY, MEMBER
 from tillwise.features.habits import SENSITIVE_FLAGS
 from tillwise.functions.hashing import uniform
-from tillwise.functions.numbers import clamp, exact, first_match, or_zero, ratio
+from tillwise.functions.numbers import ColumnOrName, as_column, clamp, exact, first_match, or_zero, ratio
 from tillwise.operators.rows import top_n
 
 LAMBDAS = (1, 3, 5, 10, 15, 20, 30, 40)
@@ -63,14 +65,18 @@ def score_weight(season: float = SEASON_WEIGHT, cycle: float = CYCLE_WEIGHT) ->
     return season * F.coalesce("scaled_seasonality", F.lit(1.0)) + cycle * F.coalesce("scaled_cycle", F.lit(1.0))
 
 
-def is_stretch(strength: float = DEFAULT_LAMBDA, relative_trips: str = "relative_trips") -> Column:
+def is_stretch(
+    strength: float = DEFAULT_LAMBDA,
+    relative_trips: ColumnOrName = "relative_trips",
+    trips: ColumnOrName = "past_trips",
+) -> Column:
     """Whether a member could grow into a category, rather than being hooked on it already. Never null.
 
     The less likely the member is to visit and the greater `strength` (lambda), the more trips it takes
     for a category to count as a hook.
     """
     allowance = 5 * strength * (1 - F.pow(clamp(F.col("probability").cast("double"), 0.0, PROBABILITY_CAP), 0.2))
-    return F.coalesce((F.col("past_trips") <= 1) | (allowance >= F.col(relative_trips)), F.lit(False))
+    return F.coalesce((as_column(trips) <= 1) | (allowance >= as_column(relative_trips)), F.lit(False))
 
 
 def label(strength: float = DEFAULT_LAMBDA, relative_trips: str = "relative_trips") -> Column:
@@ -82,21 +88,34 @@ def boosted_score(weight: float = 1.5) -> Column:
     return F.col("score") * (1 + weight * F.col("buyer_relative_trips"))
 
 
-def recommend(
-    scores: DataFrame,
-    n: int,
-    only_label: str | None = None,
-    least_score: float | None = None,
-    most_trip_share: float | None = None,
-) -> DataFrame:
-    """Each member's `n` best categories among those that pass the filters given, with their `rank`."""
-    if most_trip_share is not None:
+@dataclass(frozen=True)
+class Filters:
+    """What a recommendation must have: a label, a least score, or at most a share of the member's trips."""
+
+    only_label: str | None = None
+    least_score: float | None = None
+    most_trip_share: float | None = None
+
+    def admits_history(self) -> Column:
+        """The tests that do not depend on the score, over rows that hold all of a member's trips."""
+        admitted = F.lit(True) if self.only_label is None else F.col("label") == self.only_label
+        if self.most_trip_share is None:
+            return admitted
         share = or_zero(ratio("past_trips", F.sum("past_trips").over(Window.partitionBy(MEMBER))))
-        scores = scores.withColumn("_share", share).where(F.col("_share") <= most_trip_share).drop("_share")
-    if only_label is not None:
-        scores = scores.where(F.col("label") == only_label)
-    if least_score is not None:
-        scores = scores.where(F.col("score") >= least_score)
+        return admitted & (share <= self.most_trip_share)
+
+    @property
+    def admits_unbought(self) -> bool:
+        """`admits_history` for a category without trips, which is always a stretch."""
+        return self.only_label in (None, "stretch") and (self.most_trip_share or 0) >= 0
+
+
+def recommend(scores: DataFrame, n: int, **options) -> DataFrame:
+    """Each member's `n` best categories of a slate, with their `rank`. The options are the fields of `Filters`."""
+    filters = Filters(**options)
+    scores = scores.withColumn("_admitted", filters.admits_history()).where("_admitted").drop("_admitted")
+    if filters.least_score is not None:
+        scores = scores.where(F.col("score") >= filters.least_score)
     return top_n(scores, n, [MEMBER], best_first())
 
 

@@ -1,36 +1,59 @@
 """The recommender at one product level, wired to a run's tables."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.categories.exclusions import at_level, inherited_exclusions
+from tillwise.categories.exclusions import at_level
 from tillwise.categories.metrics import ProductStatistics
-from tillwise.codes import CATEGORY, LEVELS, MEMBER, WEEK
-from tillwise.features.families import keyword_affinity
-from tillwise.functions.members import probability
-from tillwise.loading import sites
+from tillwise.codes import CATEGORY, LEVELS, MEMBER
+from tillwise.features.transactions import activity
+from tillwise.functions.members import probability, tenure
 from tillwise.loading.conform import purchases
-from tillwise.operators.rows import left_join_all
+from tillwise.operators.rows import left_join_all, literal_table, union_labelled
+from tillwise.operators.statistics import scaled_within, summarize
 from tillwise.recommender import ratings, rules
 from tillwise.recommender.baseline import baseline_slate, category_parents
+from tillwise.recommender.eligibility import Eligibility
 from tillwise.recommender.matrix import Interactions, MatrixSpec, purchase_pairs
 from tillwise.recommender.model import FactorModel, FactorSettings, TrainingSet
+from tillwise.recommender.ratings import Recipe
+from tillwise.recommender.search import best_categories
 from tillwise.session import in_parallel, shared_property
-from tillwise.sources.outputs import Outputs, read_table
+from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
+SCORED_LEVELS = ("AH5", "AH4")
+PICKS_PER_MEMBER = 215
+PREDICTION = (CATEGORY, "eligible", "label", "score", "rank")
+MERGED_PREDICTIONS = "recommender/predictions"
+
 
 def predictions_name(level: str) -> str:
     return f"recommender/{level}/predictions"
 
 
-def published_scores(tables: Tables) -> DataFrame:
-    """The category scores under `config.scores_dir`, without those that the business rules have negated."""
-    return read_table(tables.spark, f"{tables.config.scores_dir}/{predictions_name('AH5')}").where(F.col("score") > 0)
+def _predictions(out: Outputs, levels: Sequence[str]) -> DataFrame:
+    return union_labelled("level", {level: out.read(predictions_name(level)) for level in levels})
+
+
+def merge_levels(out: Outputs, levels: Sequence[str]) -> DataFrame:
+    return out.table(MERGED_PREDICTIONS, _predictions(out, levels).select(MEMBER, "level", *PREDICTION))
+
+
+def positive_scores(out: Outputs, levels: Sequence[str]) -> DataFrame:
+    """The published scores of some levels, without those that the business rules have negated."""
+    return _predictions(out, levels).where(F.col("score") > 0)
+
+
+def scores_folder(tables: Tables) -> Outputs:
+    """What the recommender published under `config.scores_dir`."""
+    return Outputs(tables.spark, replace(tables.config, output_dir=tables.config.scores_dir))
 
 
 class Recommender:
@@ -48,7 +71,9 @@ class Recommender:
         self.trips_only = trips_only
         self.spec = MatrixSpec.ending(tables.as_of, **matrix_options)
         self.level = self.spec.level
-        self.model_name = f"recommender/{self.level}/model"
+        self.folder = f"recommender/{self.level}"
+        self.model_name = f"{self.folder}/model"
+        self._ratings: dict[Recipe, DataFrame] = {}
 
     @shared_property
     def interactions(self) -> Interactions:
@@ -60,46 +85,61 @@ class Recommender:
         return Interactions(materialize(pairs), spec.max_categories)
 
     @shared_property
-    def scaled_values(self) -> DataFrame:
-        """Units per purchase cycle, scaled within each member and not yet capped."""
-        matrix, cycles = in_parallel(
-            self.tables.spark,
-            lambda: self.interactions.matrix,
-            lambda: materialize(self.statistics.purchase_cycle([self.level]).select("code", "cycle_days")),
-        )
-        days = (self.spec.end - self.spec.start).days + 1
-        values = ratings.per_cycle(matrix, cycles.withColumnRenamed("code", CATEGORY), days)
-        return materialize(ratings.member_scaled(values))
-
-    def ratings(self, kind: str) -> DataFrame:
-        match kind:
-            case "normalised":
-                return ratings.cap_outliers(self.scaled_values, "rating")
-            case "trips":
-                return self.interactions.matrix.withColumn("rating", F.col("trips"))
-            case "binary":
-                return self.interactions.matrix.withColumn("rating", F.lit(1))
-        raise ValueError(f"unknown kind of ratings {kind!r}")
-
-    def train(self, out: Outputs, settings: FactorSettings) -> None:
-        """Fit a model and save it with its id mappings and settings."""
-        seed, training = self.tables.config.seed, TrainingSet(self.ratings(settings.ratings))
-        _, block_bytes = in_parallel(
+    def cycles(self) -> DataFrame:
+        cycles = self.statistics.purchase_cycle([self.level])
+        return materialize(cycles.select(F.col("code").alias(CATEGORY), "cycle_days"))
+
+    def values(self, recipe: Recipe) -> DataFrame:
+        """The pairs with a positive `value` of a recipe's measure, per purchase cycle if it says so."""
+        if not recipe.by_cycle:
+            values = self.interactions.matrix.select(MEMBER, CATEGORY, ratings.measured(recipe).alias("value"))
+            return values.where(F.col("value") > 0)
+        matrix, cycles = in_parallel(self.tables.spark, lambda: self.interactions.matrix, lambda: self.cycles)
+        return ratings.per_cycle(matrix, cycles, (self.spec.end - self.spec.start).days + 1, ratings.measured(recipe))
+
+    def ratings(self, recipe: Recipe) -> DataFrame:
+        if recipe not in self._ratings:
+            rating = scaled_within("value", [MEMBER], "mean") if recipe.by_member else F.col("value").cast("double")
+            rows = self.values(recipe).select(MEMBER, CATEGORY, rating.alias("rating"))
+            if recipe.by_size:
+                sized = rows.join(ratings.category_sizes(self.tables.items, self.level), CATEGORY)
+                rows = sized.withColumn("rating", F.col("rating") / F.col("size")).drop("size")
+            self._ratings[recipe] = ratings.cap_outliers(materialize(rows), "rating") if recipe.is_normalised else rows
+        return self._ratings[recipe]
+
+    def rated(self, recipe: Recipe) -> Interactions:
+        """The interactions among the members and the categories that have ratings."""
+        return self.interactions.restricted_to(self.ratings(recipe))
+
+    def store_matrix(self, out: Outputs, recipe: Recipe) -> None:
+        """Publish the purchase matrix, the same with the later trips that judge a model, and the ratings."""
+        in_parallel(
             out.spark,
-            lambda: training.fit(settings, seed).save(out, self.model_name),
-            partial(training.category_block_bytes, settings),
+            lambda: out.table(f"{self.folder}/matrix", self.interactions.matrix),
+            lambda: out.table(f"{self.folder}/pairs", self.interactions.pairs),
+            lambda: out.table(f"{self.folder}/ratings", self.ratings(recipe)),
         )
-        facts = {"seed": seed, "category_block_bytes": block_bytes}
-        out.document(f"{self.model_name}/settings", asdict(settings) | asdict(self.spec) | facts)
 
-    def model_slate(self, out: Outputs, settings: FactorSettings, train: bool = True) -> DataFrame:
-        """The slate of rated members and categories, scored by the saved model, which is trained first if asked."""
-        slate, _ = in_parallel(
-            out.spark,
-            lambda: self.interactions.restricted_to(self.ratings(settings.ratings)).slate(),
-            lambda: self.train(out, settings) if train else None,
-        )
-        return FactorModel.load(out, self.model_name).score(slate)
+    def use_stored_matrix(self, out: Outputs, recipe: Recipe) -> Self:
+        """Go on from what `store_matrix` published, unless that is still at hand."""
+        if recipe not in self._ratings:
+            self.interactions = Interactions(out.read(f"{self.folder}/pairs"), self.spec.max_categories)
+            self._ratings[recipe] = out.read(f"{self.folder}/ratings")
+        return self
+
+    def train(self, out: Outputs, settings: FactorSettings) -> None:
+        """Fit a model and save it with its settings."""
+        seed = self.tables.config.seed
+        TrainingSet(self.ratings(settings.recipe)).fit(settings, seed).save(out, self.model_name)
+        out.document(f"{self.model_name}/settings", asdict(settings) | asdict(self.spec) | {"seed": seed})
+
+    def publish(
+        self, out: Outputs, recipe: Recipe, eligibility: Eligibility, per_member: int, filters: rules.Filters
+    ) -> None:
+        """Store each rated member's best categories under the saved model."""
+        model = FactorModel.load(out, self.model_name)
+        best = best_categories(model, self.rated(recipe), eligibility, self.level, per_member, filters)
+        out.table(predictions_name(self.level), best.select(MEMBER, *PREDICTION, "past_trips", "relative_trips"))
 
     @shared_property
     def baseline(self) -> DataFrame:
@@ -108,37 +148,15 @@ class Recommender:
     @shared_property
     def scores(self) -> DataFrame:
         """The slate as scored by the model saved under `config.scores_dir`, or else by the baseline."""
-        config = self.tables.config
-        if not config.scores_dir:
+        if not self.tables.config.scores_dir:
             return self.baseline
-        saved = Outputs(self.tables.spark, replace(config, output_dir=config.scores_dir))
-        slate = self.interactions.slate(category_parents(self.tables.items))
-        return FactorModel.load(saved, self.model_name).score(slate)
+        model = FactorModel.load(scores_folder(self.tables), self.model_name)
+        return model.slate(self.interactions, category_parents(self.tables.items))
 
     def with_probability(self, slate: DataFrame) -> DataFrame:
         return slate.join(self.tables.members.select(MEMBER, probability().alias("probability")), MEMBER, "left")
 
 
-class Eligibility:
-    """What the business rules need to know on the as-of day, at some product levels."""
-
-    def __init__(self, tables: Tables, levels: list[str]):
-        self.month = tables.as_of.month
-        shoppers = tables.today(tables.members.select(MEMBER, "club_of_frequency"))
-        sales = sites.yearly_site_sales(tables.lines, tables.as_of, levels)
-        carried = sales.where(sites.is_carried()).select(F.col(sites.SITE).alias("club_of_frequency"), "level", "code")
-        self.exclusions, self.shoppers, self.carried = in_parallel(
-            tables.spark,
-            lambda: materialize(inherited_exclusions(tables.items, tables.rules)),
-            lambda: materialize(keyword_affinity(tables, shoppers).drop(WEEK)),
-            lambda: materialize(carried),
-        )
-
-    def judge(self, slate: DataFrame, level: str) -> DataFrame:
-        exclusions, carried = at_level(self.exclusions, level, CATEGORY), at_level(self.carried, level, CATEGORY)
-        return rules.with_reason(slate, exclusions, self.shoppers, carried, self.month)
-
-
 def ruled_scores(tables: Tables) -> DataFrame:
     """The slate with each score's `weight`, any `reason` against offering it, and the resulting `signed_score`."""
     recommender = Recommender(tables)
@@ -155,3 +173,18 @@ def ruled_scores(tables: Tables) -> DataFrame:
     return judged.select(
         MEMBER, CATEGORY, "reason", weight.alias("weight"), rules.signed(F.col("score") * weight).alias("signed_score")
     )
+
+
+def unscored_profile(tables: Tables, scores: DataFrame, score: str = "score") -> DataFrame:
+    """Summarise the tenure, spend and trips of the members who have scores, but no positive one."""
+    unscored = scores.groupBy(MEMBER).agg(F.max(score).alias("best")).where(F.col("best") <= 0)
+    members = tables.members.select(MEMBER, tenure(tables.as_of).alias("tenure")).join(unscored, MEMBER, "left_semi")
+    few = tables.today(members).narrow()
+    own = tables.of_panel(few)
+    behaviour = few.roll(activity(own.receipts, own.lines), spend=[12, 52], trips=[12, 52])
+    measures = ["tenure", "spend_12w", "spend_52w", "trips_12w", "trips_52w"]
+    summary = summarize(behaviour, measures, median=0.5)
+    complete = literal_table(tables.spark, zip(measures), "measure string").join(summary, "measure", "left")
+    return complete.fillna(0, "value_count").select(
+        "measure", "value_count", "mean", "stdev", "minimum", "median", "maximum"
+    )
