@@ -81,4 +81,5 @@ def test_published_model_scores_can_replace_the_baseline(spark, tmp_path):
         campaign_cells=[{"cell_id": 1, "experiment_id": 7}],
         campaign_offers=[offer | {"cpn_nbr": "a", "ah5_list": "tea,jam"}, offer | {"cpn_nbr": "b", "ah5_list": "jam"}],
     )
-    assert tuples(OfferPlan(tables).offer_scores, "cpn_nbr", "category_cd", "score") == [("a", "tea", 0.25)]
+    scored = OfferPlan(tables, seasonal=False).pool.candidates().dropna(subset="score")
+    assert tuples(scored, "cpn_nbr", "category_cd", "score") == [("a", "tea", 0.25)]

@@ -31,17 +31,20 @@ def replay_window(
 def replay(holdings: DataFrame, offers: DataFrame, coverage: DataFrame, purchases: DataFrame) -> DataFrame:
     """Flag the pairs of member and offer as `qualified` where one receipt's covered lines reach the threshold.
 
-    Lines meet only the offers that their own member holds.
+    Lines are summed per receipt and covering offer before they meet the holdings, so a holding is never repeated for
+    each article that it covers.
     """
     terms = holdings.join(offers.select(OFFER, "cpn_type", "cpn_dollar_threshold"), OFFER)
-    is_basket, pair = F.col("cpn_type") == "basket", (MEMBER, OFFER, "cpn_dollar_threshold")
-    baskets = purchases.groupBy(MEMBER, RECEIPT).agg(F.sum("amount").alias("amount"))
-    baskets = baskets.join(terms.where(is_basket), MEMBER)
-    articles = terms.where(~is_basket).join(coverage.select(OFFER, "article_nbr"), OFFER)
-    covered = purchases.join(articles, [MEMBER, "article_nbr"])
-    amounts = baskets.select(*pair, RECEIPT, "amount").union(covered.select(*pair, RECEIPT, "amount"))
-    receipts = amounts.groupBy(*pair, RECEIPT).agg(total("amount").alias("amount"))
-    reached = receipts.where(F.coalesce(F.col("amount") >= F.col("cpn_dollar_threshold"), F.lit(True)))
+    is_basket = F.col("cpn_type") == "basket"
+
+    def best_receipt(lines: DataFrame, *keys: str) -> DataFrame:
+        receipts = lines.groupBy(*keys, RECEIPT).agg(total("amount").alias("amount"))
+        return receipts.groupBy(*keys).agg(F.max("amount").alias("amount"))
+
+    covered = purchases.join(coverage.select(OFFER, "article_nbr"), "article_nbr")
+    baskets = terms.where(is_basket).join(best_receipt(purchases, MEMBER), MEMBER)
+    amounts = baskets.unionByName(terms.where(~is_basket).join(best_receipt(covered, MEMBER, OFFER), [MEMBER, OFFER]))
+    reached = amounts.where(F.coalesce(F.col("amount") >= F.col("cpn_dollar_threshold"), F.lit(True)))
     qualified = reached.select(MEMBER, OFFER, F.lit(True).alias("qualified")).distinct()
     marked = terms.join(qualified, [MEMBER, OFFER], "left")
     return marked.select(*holdings.columns, "cpn_type", flag(F.col("qualified")).alias("qualified"))

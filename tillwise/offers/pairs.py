@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.codes import CAMPAIGN, MEMBER, OFFER
-from tillwise.operators.fanout import pair_with_each, spread
+from tillwise.functions.numbers import total
+from tillwise.offers.scores import TARGETS, TASTES, Walk, with_scores
+from tillwise.operators.fanout import BLOCK_ROWS, pair_with_each, spread
 
 # The offer number and type of the one row per member that stands for a slot with fixed content.
 PLACEHOLDER = "placeholder"
 
 PAIR = [MEMBER, OFFER]
+TRIP_COUNTS = ("trips", "adjusted_trips")
 
 
 def has_merit(pairs: DataFrame) -> Column:
@@ -34,8 +37,8 @@ class Pool(ABC):
         """All pairs of the offers that pass a test on their own columns."""
 
     @abstractmethod
-    def known(self) -> DataFrame:
-        """At least the pairs that have trips or a score."""
+    def bought(self) -> DataFrame:
+        """At least the pairs that have trips."""
 
     @abstractmethod
     def candidates(self) -> DataFrame:
@@ -45,6 +48,10 @@ class Pool(ABC):
         """At least the pairs that can be among a member's first `k`, in an order of the offers' own columns."""
         return self.pairs(offer_test)
 
+    def best_scored(self, offer_test: Column, walk: Walk) -> DataFrame:
+        """At least the pairs that a walk down each member's scores picks, of the offers that pass a test."""
+        return self.pairs(offer_test).where(F.col("score").isNotNull())
+
 
 @dataclass(frozen=True)
 class ListedPool(Pool):
@@ -58,7 +65,7 @@ class ListedPool(Pool):
     def pairs(self, offer_test: Column) -> DataFrame:
         return self.rows.where(offer_test)
 
-    def known(self) -> DataFrame:
+    def bought(self) -> DataFrame:
         return self.rows
 
     def candidates(self) -> DataFrame:
@@ -67,19 +74,32 @@ class ListedPool(Pool):
 
 @dataclass(frozen=True)
 class SparsePool(Pool):
-    """A pool kept as its members, its at most `offer_count` offers, and the `history` of the pairs that have one.
+    """A pool kept as its members, its at most `offer_count` offers, and the `history` of the pairs that have trips.
 
-    Pairs without a history are formed only when asked for, after the offers have been cut to those in question.
-    `withheld` pairs are never returned; no member has more than `most_withheld` of them.
+    Other pairs are formed only when asked for, after the offers have been cut to those in question. In a scored pool
+    the members carry their tastes and the offers their targets, whose index fits `index_blocks` blocks. `withheld`
+    pairs are never returned; no member has more than `most_withheld` of them.
     """
 
     members: DataFrame
     offers: DataFrame
     offer_count: int
     history: DataFrame
+    index_blocks: int = 1
     withheld: DataFrame | None = None
     most_withheld: int = 0
 
+    @classmethod
+    def of(cls, members: DataFrame, offers: DataFrame, history: DataFrame) -> Self:
+        """Measure the offers, which decides how they travel to the members."""
+        targets = F.array_size(TARGETS) if TARGETS in offers.columns else F.lit(0)
+        count, entries = offers.agg(F.count("*"), total(targets)).first()
+        return cls(members, offers, count, history, entries // BLOCK_ROWS + 1)
+
+    @property
+    def is_scored(self) -> bool:
+        return TASTES in self.members.columns
+
     def of_type(self, offer_type: str) -> Self:
         return replace(self, offers=self.offers.where(F.col("cpn_type").isin(offer_type, PLACEHOLDER)))
 
@@ -94,25 +114,42 @@ class SparsePool(Pool):
     def pairs(self, offer_test: Column) -> DataFrame:
         return self._with_everyone(self.offers.where(offer_test))
 
-    def known(self) -> DataFrame:
-        return self._finish(self.history.join(self.offers, OFFER).join(self.members, MEMBER))
+    def bought(self) -> DataFrame:
+        # Tastes take far more room in memory than their stored size suggests, so they must not be broadcast.
+        members = self.members.hint("merge") if self.is_scored else self.members
+        return self._finish(with_scores(self.history.join(self.offers, OFFER).join(members, MEMBER)))
 
     def candidates(self) -> DataFrame:
-        is_article = F.col("cpn_type") == "article"
-        return self.known().where(is_article & F.col("is_candidate")).unionByName(self.pairs(~is_article))
+        """The pairs without trips have a literal 0 of them, so Spark drops them all from a plan that asks for trips."""
+        nothing = {column: F.lit(0.0) for column in TRIP_COUNTS if column in self.history.columns}
+        others = self._paired(self.offers).join(self.history, PAIR, "left_anti").withColumns(nothing)
+        return self.bought().unionByName(self._finish(others), allowMissingColumns=True).where("is_candidate")
 
     def leading(self, offer_test: Column, order: Sequence[Column], k: int) -> DataFrame:
         place = F.rank().over(Window.partitionBy(CAMPAIGN).orderBy(*order))
         placed = self.offers.where(offer_test).withColumn("_place", place)
         return self._with_everyone(placed.where(F.col("_place") <= k + self.most_withheld).drop("_place"))
 
+    def best_scored(self, offer_test: Column, walk: Walk) -> DataFrame:
+        offers, further = self.offers.where(offer_test), replace(walk, k=walk.k + self.most_withheld)
+        picks = further.pairs(spread(self.members, MEMBER), offers, self.index_blocks)
+        return self._with_history(picks.join(self._shipped(offers.drop(TARGETS)), OFFER), offers)
+
+    def _shipped(self, offers: DataFrame) -> DataFrame:
+        return offers.hint("broadcast" if self.offer_count <= BLOCK_ROWS else "merge")
+
+    def _paired(self, offers: DataFrame) -> DataFrame:
+        return with_scores(pair_with_each(spread(self.members, MEMBER), offers, at_most=self.offer_count))
+
     def _with_everyone(self, offers: DataFrame) -> DataFrame:
-        pairs = pair_with_each(spread(self.members, MEMBER), offers, at_most=self.offer_count)
+        return self._with_history(self._paired(offers), offers)
+
+    def _with_history(self, pairs: DataFrame, offers: DataFrame) -> DataFrame:
         return self._finish(pairs.join(self.history.join(offers, OFFER, "left_semi"), PAIR, "left"))
 
     def _finish(self, pairs: DataFrame) -> DataFrame:
         if self.withheld is not None:
             pairs = pairs.join(self.withheld, PAIR, "left_anti")
         is_candidate = F.coalesce((F.col("cpn_type") != "article") | has_merit(pairs), F.lit(False))
-        counts = [column for column in ("trips", "adjusted_trips") if column in pairs.columns]
+        counts = [column for column in TRIP_COUNTS if column in pairs.columns]
         return pairs.withColumn("is_candidate", is_candidate).fillna(0, counts)

@@ -3,21 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.campaigns.audience import audience_of
 from tillwise.categories.exclusions import inherited_exclusions
 from tillwise.categories.metrics import ProductStatistics
-from tillwise.codes import CAMPAIGN, CATEGORY, MEMBER, OFFER
+from tillwise.codes import CAMPAIGN, MEMBER, OFFER
 from tillwise.functions.weeks import dated
 from tillwise.offers import affinity, catalogue
-from tillwise.offers.pairs import PAIR, PLACEHOLDER, SparsePool
+from tillwise.offers.pairs import PLACEHOLDER, SparsePool
+from tillwise.offers.scores import TargetIndex, covered_targets, listed_targets
 from tillwise.operators.rows import literal_table, union_all
-from tillwise.recommender.scoring import Recommender, published_scores
+from tillwise.recommender.scoring import SCORED_LEVELS, Recommender, positive_scores, predictions_name, scores_folder
 from tillwise.session import in_parallel, shared_property
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import Tables
+from tillwise.sources.tables import Tables, of_campaign
 
 OFFER_TYPES = ("article", "category", "basket")
 
@@ -35,21 +36,6 @@ class OfferOverrides:
     always_backfill: Sequence[str] = ()
 
 
-def best_category_scores(scores: DataFrame, coverage: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Per member and offer, the row of the best-scored category that the offer covers; ties go to the lowest.
-
-    With distinct `pairs` of member and offer, only those are looked at.
-    """
-    categories, keys = coverage.select(OFFER, F.col("ah5_cd").alias(CATEGORY)).distinct(), [CATEGORY]
-    if pairs is not None:
-        categories, keys = pairs.join(categories, OFFER), [MEMBER, CATEGORY]
-    facts = [column for column in scores.columns if column not in (MEMBER, CATEGORY)]
-    best = scores.join(categories, keys).groupBy(MEMBER, OFFER).agg(
-        F.min(F.struct((-F.col("score")).alias("_order"), CATEGORY, *facts)).alias("best")
-    )
-    return best.select(MEMBER, OFFER, "best.*").drop("_order")
-
-
 def past_year(tables: Tables) -> Column:
     return dated(tables.config.days_ago(365), tables.as_of)
 
@@ -60,6 +46,7 @@ class OfferPlan:
     seasonal: whether trips are also weighted by season and cycle, which backfill eligibility needs.
     scored: whether category scores are attached: those under `config.scores_dir`, or else the baseline.
     audience: the members to plan for, with the columns of `audience_of`, which is the default.
+    campaign: the `experiment_id` and `inhome_date` of another campaign than the planned one.
     """
 
     def __init__(
@@ -69,14 +56,20 @@ class OfferPlan:
         scored: bool = True,
         audience: DataFrame | None = None,
         overrides: OfferOverrides = OfferOverrides(),
+        campaign: Row | None = None,
     ):
         self.tables = tables
         self.seasonal = seasonal
         self.scored = scored
         self.given_audience = audience
         self.overrides = overrides
+        self.given_campaign = campaign
         self.statistics = ProductStatistics(tables)
 
+    @property
+    def campaign(self) -> Row:
+        return self.given_campaign or self.tables.planned_campaign
+
     @shared_property
     def audience(self) -> DataFrame:
         return materialize(audience_of(self.tables)) if self.given_audience is None else self.given_audience
@@ -85,7 +78,7 @@ class OfferPlan:
     def offers(self) -> DataFrame:
         """The campaign's usable offers."""
         tables = self.tables
-        planned = tables.of_planned(tables.offers)
+        planned = of_campaign(tables.offers, self.campaign.experiment_id)
         banned = catalogue.banned_articles(planned, inherited_exclusions(tables.items, tables.rules))
         judged = catalogue.catalogue(planned, banned, self.overrides.kept_despite_bans)
         return materialize(judged.where(F.col("status") == "kept"))
@@ -98,7 +91,7 @@ class OfferPlan:
     def targets(self) -> DataFrame:
         if not self.seasonal:
             return affinity.offer_targets(self.offers)
-        day = self.tables.planned_campaign.inhome_date
+        day = self.campaign.inhome_date
         indices = self.statistics.indices(catalogue.PRODUCT_LISTS, day.month if day else None)
         return materialize(affinity.with_season_weight(affinity.offer_targets(self.offers), indices))
 
@@ -126,31 +119,39 @@ class OfferPlan:
             self.offers, homes, demand, chosen.heroes, chosen.never_backfill, chosen.always_backfill
         )
 
-    @property
-    def offer_scores(self) -> DataFrame:
-        tables = self.tables
-        scores = published_scores(tables) if tables.config.scores_dir else Recommender(tables).baseline
-        wanted = scores.select(MEMBER, CATEGORY, "score", "past_trips", "relative_trips")
-        return best_category_scores(wanted.join(self.audience, MEMBER, "left_semi"), self.coverage)
-
-    def _history(self) -> DataFrame:
-        """The pairs of audience member and offer that have trips or a score."""
-        trips, scores = in_parallel(
-            self.tables.spark,
-            lambda: self.affinity.join(self.audience, MEMBER, "left_semi"),
-            lambda: self.offer_scores if self.scored else None,
+    @shared_property
+    def _has_group_scores(self) -> bool:
+        return bool(self.tables.config.scores_dir) and scores_folder(self.tables).has_table(predictions_name("AH4"))
+
+    def _category_scores(self) -> DataFrame:
+        if not self.tables.config.scores_dir:
+            return Recommender(self.tables).baseline.withColumn("level", F.lit("AH5"))
+        return positive_scores(scores_folder(self.tables), SCORED_LEVELS if self._has_group_scores else ["AH5"])
+
+    @shared_property
+    def _index(self) -> TargetIndex:
+        """Where product groups are scored too, they stand in for the category that an offer or its article lacks."""
+        if self._has_group_scores:
+            return TargetIndex(listed_targets(self.offers, self.tables.current_items))
+        return TargetIndex(covered_targets(self.coverage))
+
+    def _pooled_members(self) -> DataFrame:
+        if not self.scored:
+            return self.audience.select(MEMBER, *MEMBER_FACTS)
+        audience, index, scores = in_parallel(
+            self.tables.spark, lambda: self.audience, lambda: self._index, self._category_scores
         )
-        return materialize(trips.join(scores, PAIR, "full")) if self.scored else trips
+        return materialize(index.with_tastes(audience.select(MEMBER, *MEMBER_FACTS), scores))
 
-    def _pooled_offers(self) -> tuple[DataFrame, int]:
+    def _pooled_offers(self) -> DataFrame:
         placeholder = literal_table(self.tables.spark, [(PLACEHOLDER, PLACEHOLDER)], f"{OFFER} string, cpn_type string")
         offers = self.offers.where(F.col("cpn_type").isin(*OFFER_TYPES)).select(CAMPAIGN, OFFER, *OFFER_FACTS)
-        return union_all([offers, placeholder]), offers.count() + 1
+        return union_all([materialize(self._index.with_targets(offers)) if self.scored else offers, placeholder])
 
     @shared_property
     def pool(self) -> SparsePool:
-        """The audience, the offers and what is known of their pairs."""
-        members, (offers, count), history = in_parallel(
-            self.tables.spark, lambda: self.audience.select(MEMBER, *MEMBER_FACTS), self._pooled_offers, self._history
+        """The audience, the offers and the trips of their pairs."""
+        members, offers, history = in_parallel(
+            self.tables.spark, self._pooled_members, self._pooled_offers, lambda: self.affinity
         )
-        return SparsePool(members, offers, count, history)
+        return SparsePool.of(members, offers, history)

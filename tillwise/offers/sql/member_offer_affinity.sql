@@ -1,17 +1 @@
-WITH targets AS (
-    SELECT cpn_nbr, month(inhome_date) AS month, 'ARTICLE' AS level, unnest(articles) AS code,
-        if(cpn_qty_threshold > 0, cpn_qty_threshold, 1) AS q
-    FROM planned_offers WHERE cpn_type = 'article'
-    UNION ALL
-    SELECT cpn_nbr, month(inhome_date), 'AH5', unnest(ah5_codes), 1 FROM planned_offers WHERE cpn_type = 'category'
-    UNION ALL
-    SELECT cpn_nbr, month(inhome_date), 'AH4', unnest(ah4_codes), 1 FROM planned_offers WHERE cpn_type = 'category'
-)
-SELECT mbrshp_sid, cpn_nbr, sum(t.trips) / q AS trips,
-    sum(t.trips * coalesce(0.8 * scaled_seasonality + 0.2 * scaled_cycle, 1)) / q AS adjusted_trips,
-    min(days_since_last) AS days_since_last
-FROM targets
-JOIN member_product_trips t USING (level, code)
-LEFT JOIN category_seasonality USING (level, code, month)
-LEFT JOIN category_purchase_cycle USING (level, code)
-GROUP BY mbrshp_sid, cpn_nbr, q
+SELECT * EXCLUDE (experiment_id) FROM campaign_affinity SEMI JOIN planned_campaign USING (experiment_id)

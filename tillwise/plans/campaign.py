@@ -16,7 +16,7 @@ from tillwise.config import DEFAULTS, RunConfig
 from tillwise.delivery import mail
 from tillwise.offers.exposure import planned_recency, resting_pairs
 from tillwise.offers.pairs import SparsePool
-from tillwise.offers.planning import MEMBER_FACTS, OfferOverrides, OfferPlan
+from tillwise.offers.planning import OfferOverrides, OfferPlan
 from tillwise.plans.resume import Progress
 from tillwise.quality.checks import enforce, require_unique
 from tillwise.quality.offer_sheets import sheet_findings
@@ -25,6 +25,8 @@ from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import Tables
 
+POOL_PARTS = ("members", "offers", "history")
+
 
 @dataclass(frozen=True)
 class CampaignDesign:
@@ -78,14 +80,13 @@ class CampaignRun:
         tables.pin("lines")
         plan = OfferPlan(tables, audience=self.stored("audience"), overrides=OfferOverrides(**design.overrides))
         pool = personal_pool(plan)
-        parts = {"offers": plan.offers, "pool/offers": pool.offers, "pool/history": pool.history}
+        parts = {"offers": plan.offers} | {f"pool/{part}": getattr(pool, part) for part in POOL_PARTS}
         if design.rest_days is not None:
             parts["pool/resting"] = resting_pairs(pool.offers, planned_recency(tables), design.rest_days)
         in_parallel(tables.spark, *(partial(self.store, name, rows) for name, rows in parts.items()))
 
     def stored_pool(self) -> SparsePool:
-        members, offers = self.stored("audience").select(MEMBER, *MEMBER_FACTS), self.stored("pool/offers")
-        pool = SparsePool(members, offers, offers.count(), self.stored("pool/history"))
+        pool = SparsePool.of(*(self.stored(f"pool/{part}") for part in POOL_PARTS))
         return pool if self.design.rest_days is None else pool.withholding(self.stored("pool/resting"))
 
     def closure_eligibility(self) -> None:

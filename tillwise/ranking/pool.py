@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.codes import MEMBER, OFFER
 from tillwise.features.transactions import activity
-from tillwise.offers.pairs import SparsePool, has_merit
+from tillwise.offers.pairs import SparsePool
 from tillwise.offers.planning import OfferPlan
+from tillwise.offers.scores import with_total_score
 from tillwise.operators.rows import literal_table
 from tillwise.propensity.value import average_basket
 from tillwise.session import in_parallel
@@ -16,39 +17,37 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 
-def with_standing(offers: DataFrame, history: DataFrame) -> DataFrame:
-    """Add how each offer does across the audience, leaving out the article offers that nothing speaks for.
+def with_standing(pool: SparsePool) -> DataFrame:
+    """The offers with how each does across the members, without the article offers that nothing speaks for.
 
-    Sums are rounded, so that their order cannot decide a tie.
+    Sums of trips are rounded, so that their order cannot decide a tie.
     """
-    trips = F.col("trips")
-    totals = {"total_trips": F.round(F.sum(trips), 6)}
-    if "score" in history.columns:
-        totals["total_score"] = F.sum("score").cast("double")
-    standing = history.where(has_merit(history)).groupBy(OFFER).agg(
-        F.round(F.avg(F.when(trips > 0, trips)), 6).alias("mean_trips"),
-        *(column.alias(name) for name, column in totals.items()),
-        F.lit(True).alias("_wanted"),
+    bought = pool.history.where(F.col("trips") > 0).join(pool.members, MEMBER, "left_semi")
+    standing = bought.groupBy(OFFER).agg(
+        F.round(F.avg("trips"), 6).alias("mean_trips"), F.round(F.sum("trips"), 6).alias("total_trips")
     )
-    known = offers.join(standing, OFFER, "left").where(F.col("_wanted") | (F.col("cpn_type") != "article"))
-    return known.drop("_wanted").fillna(0, list(totals))
+    offers, wanted = pool.offers, (F.col("cpn_type") != "article") | F.col("mean_trips").isNotNull()
+    if pool.is_scored:
+        offers, wanted = with_total_score(offers, pool.members, pool.offer_count), wanted | (F.col("total_score") > 0)
+    return offers.join(standing, OFFER, "left").where(wanted).fillna(0, "total_trips")
 
 
 def personal_pool(plan: OfferPlan) -> SparsePool:
     """The plan's pool with each offer's standing and qualifiers."""
-    pool, qualifiers = in_parallel(
-        plan.tables.spark, lambda: plan.pool, lambda: materialize(plan.qualifiers) if plan.seasonal else None
+    offers, qualifiers = in_parallel(
+        plan.tables.spark,
+        lambda: materialize(with_standing(plan.pool)),
+        lambda: materialize(plan.qualifiers) if plan.seasonal else None,
     )
-    offers = with_standing(pool.offers, pool.history)
     if qualifiers:
-        offers = offers.join(qualifiers.select(OFFER, "hero_eligible", "backfill_eligible"), OFFER, "left")
-    return replace(pool, offers=materialize(offers))
+        offers = materialize(offers.join(qualifiers.select(OFFER, "hero_eligible", "backfill_eligible"), OFFER, "left"))
+    return replace(plan.pool, offers=offers)
 
 
 def plain_pool(members: DataFrame, offers: DataFrame) -> SparsePool:
     """A pool without purchase history, so that ties go straight to the lot."""
     no_history = literal_table(members.sparkSession, [], f"{MEMBER} bigint, {OFFER} string, trips double")
-    return SparsePool(members, offers.withColumn("mean_trips", F.lit(0.0)), offers.count(), no_history)
+    return SparsePool.of(members, offers.withColumn("mean_trips", F.lit(0.0)), no_history)
 
 
 def usual_baskets(tables: Tables, audience: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from tillwise.ranking.strategies import ByColumns, ByScore, Fixed, Popular, Step
 
 SCORE_WITH_FALLBACK = Waterfall(
     (
-        Step(ByScore(where="backfill_eligible = 1"), "article", source="personal"),
+        Step(ByScore(offers="backfill_eligible = 1"), "article", source="personal"),
         Step(Popular(), "article", source="popular"),
     )
 )

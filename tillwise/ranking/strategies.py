@@ -15,6 +15,7 @@ from tillwise.codes import CAMPAIGN, CATEGORY, MEMBER, NEW_MEMBER_DAYS, OFFER
 from tillwise.functions.hashing import lot, text_hash, uniform
 from tillwise.functions.numbers import exact, first_match, flag
 from tillwise.offers.pairs import PLACEHOLDER, ListedPool, Pool
+from tillwise.offers.scores import Walk
 from tillwise.operators.fanout import spread
 from tillwise.operators.rows import first_per_key, top_n, union_all
 from tillwise.recommender import rules
@@ -72,7 +73,7 @@ class ByTrips(Strategy):
     least_trips: float = 0
 
     def _rank(self, pool: Pool, k: int) -> DataFrame:
-        return _best(pool.known().where((F.col("trips") > 0) & (F.col("trips") >= self.least_trips)), k)
+        return _best(pool.bought().where((F.col("trips") > 0) & (F.col("trips") >= self.least_trips)), k)
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,9 @@ class Popular(Strategy):
 class ByScore(Strategy):
     """Scored offers, best first, at most `per_category` from one category. The filters apply in this order.
 
+    offers: an SQL test on the offers' own columns.
+    where: an SQL test on any column of a pair. Nobody can say beforehand how many pairs pass it, so it has all of a
+        member's scored offers looked at; without it the search stops at the last rank and its ties.
     label: keep only `hook` or `stretch` categories at lambda `strength`. With `free_for_new`, new members
         have too little history for that and keep all, while members of unknown tenure keep none.
     share_of_best: keep scores of at least this share of the member's best remaining one.
@@ -106,7 +110,8 @@ class ByScore(Strategy):
     same_rank: `flag` marks the picks that would have the same rank without any filter; `keep` keeps only those.
     """
 
-    where: str = "true"
+    offers: str = "true"
+    where: str | None = None
     label: str | None = None
     strength: float = rules.DEFAULT_LAMBDA
     free_for_new: bool = True
@@ -118,17 +123,20 @@ class ByScore(Strategy):
     seed: int = 0
     same_rank: str | None = None
 
-    def _has_label(self) -> Column:
-        matches = rules.label(self.strength) == self.label
+    def _has_label(self, category: Column) -> Column:
+        if not self.label:
+            return F.lit(True)
+        is_stretch = rules.is_stretch(self.strength, category["relative_trips"], category["past_trips"])
+        matches = F.when(is_stretch, "stretch").otherwise("hook") == self.label
         if not self.free_for_new:
             return matches
         return (F.col("tenure") < NEW_MEMBER_DAYS) | (F.col("tenure").isNotNull() & matches)
 
     def _rank(self, pool: Pool, k: int) -> DataFrame:
         member = Window.partitionBy(MEMBER)
-        rows = pool.known().where(F.col("score").isNotNull()).where(self.where)
-        if self.label:
-            rows = rows.where(self._has_label())
+        depth = EVERY_OFFER if self.where else max(k, self.shuffle_top or 0)
+        rows = pool.best_scored(F.expr(self.offers), Walk(depth, self.per_category, self._has_label))
+        rows = rows.where(self.where or "true").where(self._has_label(F.struct("relative_trips", "past_trips")))
         if self.share_of_best is not None:
             near_best = F.col("score") >= exact(self.share_of_best) * F.max("score").over(member)
             rows = rows.withColumn("_near_best", near_best).where("_near_best").drop("_near_best")
