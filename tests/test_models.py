@@ -15,7 +15,8 @@ from tests.builders import AS_OF, ago, header, line, table, tables_of, tuples
 from tests.comparison import by_key
 from tillwise.config import RunConfig
 from tillwise.propensity import metrics, models
-from tillwise.propensity.models import Forest, Trainer
+from tillwise.propensity.forest import Forest
+from tillwise.propensity.models import Trainer
 from tillwise.propensity.training_sets import model_population
 from tillwise.recommender import jobs as recommender_jobs
 from tillwise.recommender import rules
@@ -106,9 +107,13 @@ def test_the_factor_model_beats_popularity_on_later_purchases(spark, data_root,
 
 def test_the_tuning_grid_may_vary_the_ratings(spark, data_root, tmp_path):
     config, kinds = RunConfig(output_dir=str(tmp_path)), ["binary", "normalised"]
-    recommender_jobs.cf_tune_model(spark, f"{data_root}/sf0.001", config, {"ratings": kinds, "iterations": [2]})
+    grid = {"ratings": kinds, "by_size": [False, True], "iterations": [2]}
+    recommender_jobs.cf_tune_model(spark, f"{data_root}/sf0.001", config, grid)
     logged = Outputs(spark, config).read_document(f"recommender/AH5/tuning/{AS_OF}")
-    assert [trial["ratings"] for trial in logged if trial["rmse"] > 0] == kinds
+    assert [(trial["ratings"], trial["by_member"], trial["by_size"]) for trial in logged if trial["rmse"] > 0] == [
+        (kind, kind == "normalised", by_size) for kind in kinds for by_size in (False, True)
+    ]
+    assert len({trial["rmse"] for trial in logged}) == 4
 
 
 @pytest.mark.job("cf_tune_model")
