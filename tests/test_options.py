@@ -8,6 +8,7 @@ import pytest
 from tests.builders import ago, tuples
 from tests.running import plan_of
 from tests.tiny_shop import offer, write_files, write_shop
+from tillwise.audits.jobs import audit_campaign
 from tillwise.campaigns.jobs import campaign_sizing
 from tillwise.categories.jobs import category_profile
 from tillwise.config import RunConfig
@@ -131,3 +132,10 @@ def test_date_bounds_reach_the_scan_of_the_lines(spark, shop_dir):
     for rows, first_day in ((history, ago(63 + 363)), (weekly, ago(13))):
         pushed = pushed_to_lines(rows)
         assert pushed and all(f"GreaterThanOrEqual(purch_dt,{first_day})" in filters for filters in pushed)
+
+
+def test_the_audit_base_can_carry_each_slots_affinity_rank(spark, shop_dir):
+    audited = audit_campaign(spark, shop_dir, with_affinity=True)
+    assert tuples(audited, "mbrshp_sid", "slot_nbr", "trips", "affinity_rank") == [
+        (1, 1, 2, 1), (1, 2, None, None), (1, 3, None, None), (2, 1, 1, 2), (2, 2, 1, 2)
+    ]

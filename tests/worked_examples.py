@@ -355,6 +355,11 @@ AUDITS = {
         [(1, "article", LOW, 2, 3), (2, "article", LOW, 2, 3), (3, None, None, None, 3)],
         "mbrshp_sid = 1",
     ),
+    "audit_offer_affinity": Example(
+        "mbrshp_sid cpn_nbr trips affinity_rank first_slot is_backfill",
+        [(1, "11", 2, 1, 1, 0), (1, "12", None, None, 2, 1), (1, "13", 1, 2, None, None), (1, "A", None, None, 3, 0)]
+        + [(2, "12", 1, 1, None, None), (2, "13", 1, 2, 1, 0)],
+    ),
     "audit_cell_comparison": Example(
         "cell_id holdouts impressions mean_spend_52w size_ok", [(90, 0, 3, 102, 1), (91, 1, 0, None, 0)]
     ),
@@ -412,6 +417,11 @@ STORED = [
     ("campaign_sizing", "sizing/cells/*.parquet", Example("*", [(90, 2, 0.37)])),
     ("campaign_sizing", "sizing/sites/*.parquet", Example("*", [(31, 2, 0.37)])),
     ("audit_campaign", "audit/members/*.parquet", Example("mbrshp_sid slots backfill_slots", [(1, 3, 1), (2, 2, 0)])),
+    (
+        "audit_offer_affinity",
+        "audit/slot_affinity/*.parquet",
+        Example("mbrshp_sid slot_nbr affinity_rank", [(1, 1, 1), (1, 2, None), (1, 3, None), (2, 1, 2), (2, 2, 2)]),
+    ),
     ("audit_savings_content", "audit/top_categories/*.csv", Example("*", [("Hot Drinks", 1)])),
     ("audit_score_coverage", "audit/score_coverage/*.parquet", Example("unscored_members", [(2,), (2,)])),
     (

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillwise.codes import CATEGORY, MEMBER, OFFER, WEEK
 from tillwise.features.transactions import activity
 from tillwise.functions.numbers import flag
-from tillwise.offers.planning import best_category_scores
 from tillwise.operators.statistics import cap_at_quantile, value_shares
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
@@ -31,7 +30,28 @@ def offer_scores(slate: DataFrame, coverage: DataFrame, assignments: DataFrame)
     """Per assigned member and offer, the best covered category's `score` and its rank among the member's categories."""
     rank = F.rank().over(Window.partitionBy(MEMBER).orderBy(F.desc("score")))
     ranked = slate.select(MEMBER, CATEGORY, "score", rank.alias("score_rank")).hint("merge")
-    return best_category_scores(ranked, coverage, assignments.select(MEMBER, OFFER).distinct())
+    categories = coverage.select(OFFER, F.col("ah5_cd").alias(CATEGORY)).distinct()
+    covered = ranked.join(assignments.select(MEMBER, OFFER).distinct().join(categories, OFFER), [MEMBER, CATEGORY])
+    return covered.groupBy(MEMBER, OFFER).agg(F.max("score").alias("score"), F.min("score_rank").alias("score_rank"))
+
+
+def affinity_ranks(affinity: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Number the offers on whatever each placed member buys, most bought first, whether they were given or not.
+
+    Adjusted trips are rounded for this, so that the order of a sum cannot decide a tie.
+    """
+    most_bought = Window.partitionBy(MEMBER).orderBy(F.round("adjusted_trips", 6).desc(), OFFER)
+    placed = affinity.join(assignments.select(MEMBER).distinct(), MEMBER, "left_semi")
+    rank = F.row_number().over(most_bought).alias("affinity_rank")
+    return placed.select(MEMBER, OFFER, "trips", "adjusted_trips", rank)
+
+
+def given_and_missed(ranks: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The pairs that were given or have an affinity rank. A missed one has no `first_slot`, a blind one no rank."""
+    given = assignments.where(F.col(OFFER).isNotNull()).groupBy(MEMBER, OFFER).agg(
+        F.min("slot_nbr").alias("first_slot"), F.min("is_backfill").alias("is_backfill")
+    )
+    return ranks.join(given, [MEMBER, OFFER], "full")
 
 
 def audit_base(assignments: DataFrame, offers: DataFrame, scores: DataFrame, behaviour: DataFrame) -> DataFrame:

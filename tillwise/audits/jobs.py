@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.audits import balance, base, content, integrity, printed
 from tillwise.campaigns.audience import audience_of, with_mailing_facts
 from tillwise.campaigns.segments import Segment
-from tillwise.codes import MEMBER
+from tillwise.codes import MEMBER, OFFER
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.features import families
 from tillwise.features.transactions import activity
@@ -17,6 +17,7 @@ from tillwise.functions.members import decile, fee_tier, is_new, tenure
 from tillwise.functions.numbers import first_match
 from tillwise.loading.conform import with_account_flag
 from tillwise.offers.catalogue import article_coverage
+from tillwise.offers.planning import OfferPlan
 from tillwise.operators.panel import Panel
 from tillwise.operators.statistics import summarize
 from tillwise.quality.checks import QualityError, enforce
@@ -33,16 +34,29 @@ def _panel_of(tables: Tables, members: DataFrame) -> Panel:
     return tables.today(materialize(tables.panel.bare().ids.join(members, MEMBER, "left_semi")))
 
 
+def _affinity_ranks(tables: Tables, slots: DataFrame) -> DataFrame:
+    plan = OfferPlan(tables, campaign=tables.campaign(tables.last_campaign))
+    return materialize(base.affinity_ranks(plan.affinity, slots))
+
+
+def _require_same_count(slots: DataFrame, enriched: DataFrame) -> None:
+    before, after = in_parallel(slots.sparkSession, slots.count, enriched.count)
+    if before != after:
+        raise QualityError(f"enrichment turned {before} assigned slots into {after}")
+
+
 def audit_campaign(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
     extra_keys: Sequence[str] = (),
     aggregates: Mapping[str, str] | None = None,
+    with_affinity: bool = False,
 ) -> DataFrame:
     """Store the audit base with a roll-up per member, counts by cell, type and slot, and an example per cell.
 
-    `extra_keys` and the named SQL `aggregates` extend the counts.
+    `extra_keys` and the named SQL `aggregates` extend the counts. `with_affinity` also gives each slot the member's
+    trips for its offer and their rank, as in `audit_offer_affinity`.
     """
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
     offers = tables.of_last(tables.offers)
@@ -53,22 +67,33 @@ def audit_campaign(
         lambda: Recommender(tables, trips_only=True).scores,
         lambda: base.capped_behaviour(tables, trips=[52], store_spend=[52]),
     )
-    scores = base.offer_scores(slate, coverage, slots)
-    stored = out.table("audit/base", base.audit_base(slots, offers, scores, behaviour))
+    enriched = base.audit_base(slots, offers, base.offer_scores(slate, coverage, slots), behaviour)
+    if with_affinity:
+        enriched = enriched.join(_affinity_ranks(tables, slots), [MEMBER, OFFER], "left")
+    stored = out.table("audit/base", enriched)
     counts = base.grouped_report(stored, [*base.COUNT_KEYS, *extra_keys], aggregates or {})
-    before, after, *_ = in_parallel(
+    in_parallel(
         spark,
-        slots.count,
-        stored.count,
+        partial(_require_same_count, slots, stored),
         partial(out.table, "audit/members", base.member_rollup(stored)),
         partial(out.csv, "audit/counts", counts),
         partial(out.csv, "audit/examples", stored.where(F.col("is_example") == 1)),
     )
-    if before != after:
-        raise QualityError(f"enrichment turned {before} assigned slots into {after}")
     return stored
 
 
+def audit_offer_affinity(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
+    """Rank each placed member's offers by their own purchases, and show which the campaign gave and which it missed.
+
+    The campaign's slots are stored with their trips and rank, and must be as many as before.
+    """
+    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
+    slots = materialize(tables.of_last(tables.assignments))
+    ranks = _affinity_ranks(tables, slots)
+    _require_same_count(slots, out.table("audit/slot_affinity", slots.join(ranks, [MEMBER, OFFER], "left")))
+    return base.given_and_missed(ranks, slots)
+
+
 def audit_cell_comparison(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Compare cells on size and past behaviour, and store a pass or fail for each check on them."""
     tables, out = Tables(spark, data_dir, config), Outputs(spark, config)

@@ -13,6 +13,8 @@ from tillwise.features import jobs as features
 from tillwise.loading import jobs as loading
 from tillwise.offers import jobs as offers
 from tillwise.plans import campaign, member_cube, weekly_load
+from tillwise.plans import propensity as propensity_run
+from tillwise.plans import recommender as recommender_run
 from tillwise.propensity import jobs as propensity
 from tillwise.quality import jobs as quality
 from tillwise.ranking import jobs as ranking
@@ -20,8 +22,8 @@ from tillwise.recommender import jobs as recommender
 from tillwise.streaming import jobs as streaming
 
 MODULES = (
-    weekly_load, loading, streaming, quality, member_cube, features, categories, recommender, propensity, offers,
-    ranking, campaign, campaigns, delivery, audits,
+    weekly_load, loading, streaming, quality, member_cube, features, categories, recommender_run, recommender,
+    propensity_run, propensity, offers, ranking, campaign, campaigns, delivery, audits,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
