@@ -104,21 +104,22 @@ def seasonality(monthly: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame
     return with_scaled_index(indexed, "scaled_seasonality", "seasonality", ["level", "month"])
 
 
-def purchase_cycle(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
-    """The mean days between a member's purchases of a code, and how much shorter that is than usual.
+def _mean_gaps(purchases: DataFrame, *keys: str) -> DataFrame:
+    """A member's gaps add up to their last date minus their first, so nothing has to be sorted."""
+    per_buyer = purchases.groupBy(*keys, MEMBER).agg(
+        F.datediff(F.max(DAY), F.min(DAY)).alias("days"), (F.count_distinct(DAY) - 1).alias("gaps")
+    )
+    return per_buyer.groupBy(*keys).agg(ratio(F.sum("days"), F.sum("gaps")).alias("cycle_days"))
 
-    A member's gaps add up to their last date minus their first, so nothing has to be sorted. The usual
-    gap is that between purchases of anything.
-    """
 
-    def mean_gaps(purchases: DataFrame, *keys: str) -> DataFrame:
-        per_buyer = purchases.groupBy(*keys, MEMBER).agg(
-            F.datediff(F.max(DAY), F.min(DAY)).alias("days"), (F.count_distinct(DAY) - 1).alias("gaps")
-        )
-        return per_buyer.groupBy(*keys).agg(ratio(F.sum("days"), F.sum("gaps")).alias("cycle_days"))
+def cycle_days(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
+    """The mean days between a member's purchases of a code."""
+    return _mean_gaps(_per_code(lines, levels, MEMBER, DAY), *CODE).dropna(subset="cycle_days")
 
-    cycles = mean_gaps(_per_code(lines, levels, MEMBER, DAY), *CODE).dropna(subset="cycle_days")
-    indexed = cycles.withColumn("cycle_index", mean_gaps(lines).scalar() / F.col("cycle_days"))
+
+def purchase_cycle(lines: DataFrame, levels: Iterable[str] = LEVELS) -> DataFrame:
+    """`cycle_days`, and how much shorter that is than the usual gap between purchases of anything."""
+    indexed = cycle_days(lines, levels).withColumn("cycle_index", _mean_gaps(lines).scalar() / F.col("cycle_days"))
     return with_scaled_index(indexed, "scaled_cycle", "cycle_index", ["level"])
 
 
@@ -179,6 +180,9 @@ class ProductStatistics:
     def seasonality(self, levels: Iterable[str] = LEVELS) -> DataFrame:
         return seasonality(materialize(monthly_units(self.history)), levels)
 
+    def cycle_days(self, levels: Iterable[str] = LEVELS) -> DataFrame:
+        return cycle_days(self._by_member(self.history), levels)
+
     def purchase_cycle(self, levels: Iterable[str] = LEVELS) -> DataFrame:
         return purchase_cycle(self._by_member(self.history), levels)
 
@@ -187,9 +191,9 @@ class ProductStatistics:
 
         def season() -> DataFrame:
             in_month = self.seasonality(levels).where(F.col("month") == F.lit(month))
-            return materialize(in_month.select(*CODE, "scaled_seasonality"))
+            return in_month.select(*CODE, "scaled_seasonality")
 
         def cycle() -> DataFrame:
-            return materialize(self.purchase_cycle(levels).select(*CODE, "scaled_cycle"))
+            return self.purchase_cycle(levels).select(*CODE, "scaled_cycle")
 
         return in_parallel(self.tables.spark, season, cycle)

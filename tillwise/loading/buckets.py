@@ -11,6 +11,7 @@ bucket of the week.
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
+from math import ceil
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from tillwise.operators.rows import union_all
 
 BUCKET = "_bucket"
 LINES_PER_BUCKET = 2_000_000
+SAMPLE_SHARE = 0.02
 
 # A receipt is hot if it would fill this share of a bucket. Only so many of the largest are looked at.
 HOT_SHARE = 0.25
@@ -53,16 +55,21 @@ class ReceiptBuckets:
     hot_receipts: tuple[int, ...]
 
     @classmethod
-    def fitted_to(cls, raw_lines: DataFrame, last_day: date, lines_per_bucket: int = LINES_PER_BUCKET) -> Self:
-        """Size the buckets by one pass over two columns. Only weekly totals and the largest receipts are fetched."""
+    def fitted_to(
+        cls, sample: DataFrame, last_day: date, lines_per_bucket: int = LINES_PER_BUCKET, share: float = 1
+    ) -> Self:
+        """Size the buckets by a `share` of the raw lines. A poor sample makes them uneven, but changes no result.
+
+        Only weekly totals and the largest receipts are fetched.
+        """
         week = _week_number(last_day).alias("week")
-        receipts = _usable(raw_lines).groupBy(RECEIPT, week).agg(F.count("*").alias("lines"))
+        receipts = _usable(sample).groupBy(RECEIPT, week).agg(F.count("*").alias("lines"))
         weeks = receipts.groupBy("week").agg(F.sum("lines").alias("lines"))
         found = union_all([receipts.orderBy(F.desc("lines")).limit(MOST_HOT_RECEIPTS), weeks]).collect()
 
         weekly = {row.week: row.lines for row in found if row[RECEIPT] is None}
         total = max(sum(weekly.values()), 1)
-        count = max(-(-total // lines_per_bucket), raw_lines.sparkSession.sparkContext.defaultParallelism)
+        count = max(ceil(total / share / lines_per_bucket), sample.sparkSession.sparkContext.defaultParallelism)
         before = accumulate((weekly.get(week, 0) for week in range((last_day - FIRST_SUNDAY).days // 7 + 1)), initial=0)
         hot = {row[RECEIPT] for row in found if row.lines > HOT_SHARE * total / count} - {None}
         return cls(count, last_day, tuple(lines * count / total for lines in before), tuple(sorted(hot)))

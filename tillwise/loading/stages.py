@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.codes import MEMBER, RECEIPT, WEEK, YEAR_WEEKS
 from tillwise.loading import calendar, conform
-from tillwise.loading.buckets import ReceiptBuckets
+from tillwise.loading.buckets import SAMPLE_SHARE, ReceiptBuckets
 from tillwise.quality.gate import Source, TableSpec, publish
 from tillwise.session import in_parallel
 from tillwise.sources import schemas
@@ -40,10 +40,9 @@ def load_receipts(tables: Tables, out: Outputs) -> DataFrame:
 
 
 def load_lines(tables: Tables, out: Outputs) -> DataFrame:
-    raw = tables.raw("receipt_lines")
-    source = Source(raw, LINES)
-    lines = ReceiptBuckets.fitted_to(raw, tables.as_of).lines(source.rows, tables.receipts, tables.items)
-    return publish(out, LINES, lines, source, arranged=True)
+    sample, source = tables.raw_sample("receipt_lines", SAMPLE_SHARE), Source(tables.raw("receipt_lines"), LINES)
+    buckets = ReceiptBuckets.fitted_to(sample, tables.as_of, share=SAMPLE_SHARE)
+    return publish(out, LINES, buckets.lines(source.rows, tables.receipts, tables.items), source, arranged=True)
 
 
 def load_payments(tables: Tables, out: Outputs) -> DataFrame:

@@ -86,7 +86,7 @@ class Recommender:
 
     @shared_property
     def cycles(self) -> DataFrame:
-        cycles = self.statistics.purchase_cycle([self.level])
+        cycles = self.statistics.cycle_days([self.level])
         return materialize(cycles.select(F.col("code").alias(CATEGORY), "cycle_days"))
 
     def values(self, recipe: Recipe) -> DataFrame:
@@ -167,7 +167,7 @@ def ruled_scores(tables: Tables) -> DataFrame:
         partial(Eligibility, tables, [level]),
         partial(recommender.statistics.indices, [level], tables.as_of.month),
     )
-    by_category = (at_level(index, level, CATEGORY) for index in indices)
+    by_category = (materialize(at_level(index, level, CATEGORY)) for index in indices)
     judged = left_join_all(eligibility.judge(slate, level), by_category, [CATEGORY])
     weight = rules.score_weight()
     return judged.select(

@@ -88,6 +88,15 @@ class Feed:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         return self.dialect.read(spark, path, self.schema)
 
+    def sample(self, spark: SparkSession, path: str, share: float) -> DataFrame:
+        """About a share of the rows. Where every line is a record, only those drawn are parsed, headers as nulls."""
+        if self.dialect.multiline:
+            return self.read(spark, path).sample(share, seed=0)
+        options = self.dialect.reader_options() | {"mode": "PERMISSIVE"}
+        record = F.from_csv("value", self.schema, {name: str(value) for name, value in options.items()})
+        drawn = spark.read.text(path).sample(share, seed=0)
+        return self.dialect.unescaped(drawn.select(record.alias("record")).select("record.*"))
+
     def stream(self, spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
         options = self.dialect.reader_options() | {"maxFilesPerTrigger": files_per_batch}
         return self.dialect.unescaped(spark.readStream.schema(self.schema).options(**options).csv(path))

@@ -67,6 +67,12 @@ class Tables:
             raise FileNotFoundError(f"no {name} feed in the extract folder {self.config.extract_dir}")
         return self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(self.raw_path(name))
 
+    def raw_sample(self, name: str, share: float) -> DataFrame:
+        """About a share of a raw table, for laying out work. Which rows are drawn depends on its files."""
+        if name not in self._given and (path := self.extract_path(name)):
+            return FEEDS[name].sample(self.spark, path, share)
+        return self.raw(name).sample(share, seed=0)
+
     def as_found(self, name: str) -> DataFrame:
         """A raw table with the columns it really has, for comparing them with the declared ones."""
         declared = name in self._given or self.extract_path(name)
