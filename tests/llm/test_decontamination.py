@@ -1,4 +1,6 @@
 import re
+from itertools import groupby
+from random import Random
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 from tillwise.llm import decontamination
@@ -100,3 +102,107 @@ def test_a_benchmark_too_large_to_broadcast_finds_the_same_and_an_empty_one_noth
     docs = documents(session, {1: ITEMS[1][1], 2: "Which planet has", 3: "the largest moon?"}).coalesce(1)
     assert [row.doc_id for row in flag_contamination(docs, benchmark(session)).collect() if row.contaminated] == [1]
     assert not any(row.contaminated for row in flag_contamination(docs, benchmark(session, [])).collect())
+
+
+def found_items(session, corpus, items) -> dict[int, list[int]]:
+    found = by_id(flag_contamination(documents(session, corpus), benchmark(session, list(items.items()))))
+    return {key: row.item_ids for key, row in found.items() if row.contaminated}
+
+
+def test_short_items_and_scripts_without_spaces_are_found(session):
+    # Questions and documents made up for the test.
+    items = {1: "Name three primes", 2: "小明有5个苹果，给了小红2个，还剩几个苹果？", 3: "Why not?", 4: "Yes"}
+    corpus = items | {
+        5: "Exercise: name three primes, please.",
+        6: "练习题小明有9个苹果，给了小红4个，还剩几个苹果？请回答",
+        7: "Name four primes. Yes, and why not five?",
+    }
+    assert found_items(session, corpus, items) == {1: [1], 2: [2], 3: [3], 4: [4], 5: [1], 6: [2]}
+
+
+def test_names_and_numbers_of_any_shape_fill_one_slot(session):
+    # Questions and documents made up for the test.
+    apples = "{} has {} apples and gives {} apples to {}. How many apples does {} have left?".format
+    items = {1: apples("Tom", 5, 2, "Mary", "Tom"), 2: "What is the capital of France?"}
+    corpus = {
+        1: apples("Mary Ann", 7, 3, "Sue Lee", "Mary Ann"),
+        2: "Homework Problem: " + apples("McCoy", 7, 3, "DeShawn", "McCoy"),
+        3: apples("Tom", "twenty-five", "one hundred twenty-one", "Mary", "Tom"),
+        4: f"{prose(1, 20)} {apples('jim', 7, 3, 'sue', 'jim').lower()}",
+        5: apples("Jim", 7, 3, "Sue", "Bob"),
+        6: "What is the capital of New Zealand?",
+        7: "what is the capital of corporations made of",
+    }
+    assert found_items(session, corpus, items) == {1: [1], 2: [1], 3: [1], 4: [1], 6: [2]}
+
+
+def test_a_megabyte_of_figures_is_read_whole_and_matches_only_with_the_items_words(session):
+    # A question and documents made up for the test.
+    question, zeros = "What is the sum of" + " 0" * 200, " 0" * 500_000
+    corpus = {1: f"table{zeros}", 2: f"table of{zeros}", 3: f"{zeros} {question}"}
+    assert found_items(session, corpus, {1: question}) == {3: [1]}
+    assert found_items(session, {}, {1: question}) == {}
+
+
+def plain_reading(text: str, kinds: str) -> list[tuple[str, tuple]]:
+    """Each symbol of a text of words, figures and capitalised names, with the numbered tokens that it stands for."""
+
+    def symbol(numbered: tuple[int, str]) -> tuple[str, int | None]:
+        kind = "#" if numbered[1].isdigit() else "@" if numbered[1].istitle() else " "
+        return (kind, None if kind == "@" else numbered[0]) if kind in kinds else (numbered[1].lower(), numbered[0])
+
+    return [(name, tuple(tokens)) for (name, _), tokens in groupby(enumerate(text.split()), symbol)]
+
+
+def plain_is_consistent(own: list, other: list) -> bool:
+    slots = [
+        (place, name, [token for _, token in old], [token for _, token in new])
+        for place, ((name, old), (_, new)) in enumerate(zip(own, other))
+        if name in "#@"
+    ]
+    for _, kind, old, new in (slot for slot in slots if 0 < slot[0] < len(own) - 1):
+        for place, _, also_old, also_new in slots:
+            inner_part = {0: also_new[-len(new) :], len(own) - 1: also_new[: len(new)]}.get(place)
+            if old == also_old and new != (inner_part or also_new):
+                return False
+            if kind == "@" and not inner_part and old != also_old and new == also_new:
+                return False
+    return True
+
+
+def plain_matched_tokens(text: str, item: str) -> set[int]:
+    covered = set()
+    for kinds in ("", "#", "#@"):
+        ours, theirs = plain_reading(text, kinds), plain_reading(item, kinds)
+        symbols, pattern = ([name for name, _ in reading] for reading in (ours, theirs))
+        places = {
+            (start, start + size): found
+            for size in range(min(8, len(pattern)), len(pattern) + 1)
+            for start in range(len(symbols) - size + 1)
+            if (found := [at for at in range(len(pattern)) if pattern[at : at + size] == symbols[start : start + size]])
+        }
+        for (start, end), found in places.items():
+            is_longest = sum(low <= start and end <= high for low, high in places) == 1
+            if is_longest and (not kinds or sum(name not in "#@" for name in symbols[start:end]) >= 4):
+                fits = (theirs[at : at + end - start] for at in found)
+                passage = next((own for own in fits if plain_is_consistent(own, ours[start:end])), [])
+                covered |= {number for _, tokens in passage for number, _ in tokens}
+    return covered
+
+
+def test_random_copies_of_random_items_are_judged_as_by_a_plain_matcher(session):
+    draw, words, names, figures = Random(3), "buys sells more than".split(), "Ana Ben Cy Dev".split(), list("12345")
+    items = {key: " ".join(draw.choices(words * 4 + names + figures, k=draw.randint(9, 24))) for key in range(8)}
+
+    def copy_of(item: str) -> str:
+        new = dict(zip(names + figures, draw.sample([*names, "Eli Fay"], 4) + draw.choices(figures, k=5)))
+        new = new if draw.random() < 0.7 else {}
+        tokens = [new.get(token, token) if draw.random() < 0.95 else draw.choice(names) for token in item.split()]
+        return " ".join([*draw.choices(words + names, k=3), *tokens[draw.choice([0, 0, 3]) :], draw.choice(figures)])
+
+    corpus = {key: copy_of(items[key % 8]) for key in range(120)}
+    matched = {(doc, key): len(plain_matched_tokens(corpus[doc], items[key])) for doc in corpus for key in items}
+    expected = {pair: count for pair, count in matched.items() if count >= min(13, len(items[pair[1]].split()))}
+    found = benchmark_matches(documents(session, corpus), benchmark(session, list(items.items()))).collect()
+    assert {(row.doc_id, row.item_id): row.n_matched for row in found} == expected
+    assert 30 < len(expected) < 100

@@ -1,145 +1,170 @@
 """Finding benchmark items in a corpus, even where their numbers, names and units were changed.
 
-Items and documents are reduced to templates and hash-joined on windows of tokens. Matching windows at the same
-distance from each other form a passage, whose placeholders must have been refilled consistently.
+Items and documents are read as they stand and as templates, and hash-joined on their distinct windows. The pairs that
+share enough are then aligned, and a shared passage counts if its placeholders were refilled consistently.
 
-A window that is mostly placeholders would match any row of figures or names. It is joined on its literal tokens, and
-on its template widened to the nearest ordinary words, however far away those are.
+A window that is mostly placeholders would match any row of figures or names, so it goes on until it holds a few
+ordinary words, however far away those are.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.common.arrays import Stretches, bounds_of, hash_windows, mix
 from tillwise.llm.common.batches import Columns, map_partitions
-from tillwise.llm.common.joins import id_and_text, one_per_id
+from tillwise.llm.common.joins import annotate, id_and_text, one_per_id
 from tillwise.llm.common.storage import store
-from tillwise.llm.templates import NAME, Templates
+from tillwise.llm.passages import Excerpt, shared_passages
+from tillwise.llm.templates import LITERAL, NUMBER, STYLES, WORD, Reading, Templates
 
-WINDOW_SCHEMA = "id long, start int, width int, template long, slots array<struct<kind: tinyint, value: string>>"
+WINDOW_SCHEMA = "item long, style int, width int, key long, first long, reach long, n_tokens long"
+MATCH_SCHEMA = "doc_id long, item_id long, n_tokens int, n_matched int, first_token int, reparameterised boolean"
 BROADCAST_WINDOWS = 500_000
 FILTER_WORDS = 1 << 22
 FILTER_SHIFTS = (46, 52, 58)
 
+# A document is aligned with about so many items at most in one row.
+ITEMS_PER_ROW = 2000
+
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """window: tokens in a window. A shorter item is matched whole.
+    """window: symbols in a window, and so in the shortest passage. A shorter item is matched whole.
     min_words: ordinary words that a passage needs to match with other values, lest any row of figures match any other.
     min_tokens: tokens of an item that a document must reproduce to be contaminated; all of them, if it has fewer.
+    min_quoted: tokens that an item needs to be found inside a longer text. One with fewer, such as "yes", is part of
+        countless clean texts, and is found in those that consist of it.
     """
 
     window: int = 8
     min_words: int = 4
     min_tokens: int = 13
+    min_quoted: int = 3
 
+    def words_needed(self, style: int) -> int:
+        return 0 if style == LITERAL else self.min_words
 
-def _keys(texts: Templates, width: int, with_names: bool, min_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The starts of windows and the hashes to join them on. A window with fewer than `min_words` words has several.
 
-    A stretch without a name reads the same either way and is given only once.
-    """
-    hashes, is_word = texts.template_hashes(with_names), ~texts.is_slot(with_names)
-    words, words_before, names_before = np.flatnonzero(is_word), bounds_of(is_word), bounds_of(texts.kinds == NAME)
-
-    def wanted(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return names_before[ends] > names_before[firsts] if with_names else np.ones(len(firsts), bool)
-
-    starts, templates = texts.tokens.window_starts(width), hash_windows(hashes, width)
-    missing = min_words - (words_before[starts + width] - words_before[starts])
-    wordy = starts[(missing <= 0) & wanted(starts, starts + width)]
-    yield wordy, templates[wordy]
-
-    starts, missing = starts[missing > 0], missing[missing > 0]
-    if width < min_words or not len(starts):
-        return
-    if not with_names:
-        yield starts, mix(templates[starts] + hash_windows(texts.hashes, width)[starts])
-
-    # The missing words may lie on either side, so the window is widened once for each way to share them out.
-    owners, stretches = texts.tokens.owners[starts], Stretches(hashes)
-    lowest, limit = (words_before[texts.tokens.bounds[owners + side]] for side in (0, 1))
-    for leftward in range(min_words + 1):
-        first_word = words_before[starts] - leftward
-        fits = (leftward <= missing) & (first_word >= lowest) & (first_word + min_words <= limit)
-        at, first_word = starts[fits], first_word[fits]
-        firsts, ends = np.minimum(at, words[first_word]), np.maximum(at + width, words[first_word + min_words - 1] + 1)
-        keys, chosen = mix(stretches.hashes(firsts, ends) + (at - firsts).astype(np.uint64)), wanted(firsts, ends)
-        yield at[chosen], keys[chosen]
-
-
-def _describe(
-    ids: pa.Array, texts: Templates, starts: np.ndarray, keys: np.ndarray, width: int, with_names: bool
-) -> Columns:
-    """Rows for the windows at `starts`."""
-    owners = np.searchsorted(texts.tokens.bounds, starts, side="right") - 1
-    return {
-        "id": ids.take(owners),
-        "start": starts - texts.tokens.bounds[owners],
-        "width": np.full(len(starts), width),
-        "template": keys.view(np.int64),
-        "slots": texts.slots(starts[:, None] + np.arange(width), with_names),
-        "n_tokens": texts.tokens.counts[owners],
-    }
+@dataclass(frozen=True)
+class _KeyFilter:
+    """A Bloom filter of the items' windows and words, of at most `FILTER_WORDS` words."""
 
+    marks: np.ndarray
 
-def _item_windows(batches: Iterator[pa.RecordBatch], settings: MatchSettings) -> Iterator[Columns]:
-    for batch in batches:
-        texts = Templates.of(batch["text"])
-        widths = np.minimum(texts.tokens.counts, settings.window)
-        for width in np.unique(widths[widths > 0]).tolist():
-            for with_names in (False, True):
-                for starts, keys in _keys(texts, width, with_names, settings.min_words):
-                    own = widths[texts.tokens.owners[starts]] == width
-                    yield _describe(batch["item_id"], texts, starts[own], keys[own], width, with_names)
+    @classmethod
+    def of(cls, keyed: DataFrame, count: int) -> Self:
+        marks = np.zeros(min(4 << max(count.bit_length(), 12), FILTER_WORDS), np.int64)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in FILTER_SHIFTS)
+        word = F.col("key").bitwiseAND(len(marks) - 1).alias("word")
+        filled = keyed.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+        marks[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(marks.view(np.uint64))
 
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of the hashes that the filter lets through."""
+        words = self.marks[hashes.view(np.int64) & len(self.marks) - 1]
+        at = np.flatnonzero(words != 0)
+        for shift in FILTER_SHIFTS:
+            at = at[words[at] >> (hashes[at] >> shift & 63) & 1 == 1]
+        return at
 
-def _bloom_filter(items: DataFrame, windows: int) -> np.ndarray:
-    """A Bloom filter of the items' templates, of at most `FILTER_WORDS` words. More items only let more through."""
-    marks = np.zeros(min(4 << windows.bit_length(), FILTER_WORDS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(template, {shift}) & 63))" for shift in FILTER_SHIFTS)
-    word = F.col("template").bitwiseAND(len(marks) - 1).alias("word")
-    filled = items.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    marks[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return marks.view(np.uint64)
 
+def _item_windows(batches: Iterator[pa.RecordBatch], settings: MatchSettings) -> Iterator[Columns]:
+    """Each window with its `first` token, and the token that a passage can `reach` without holding the next window.
 
-def _passing(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """The positions of the hashes that a Bloom filter lets through."""
-    words = marks[hashes.view(np.int64) & len(marks) - 1]
-    at = np.flatnonzero(words != 0)
-    for shift in FILTER_SHIFTS:
-        at = at[words[at] >> (hashes[at] >> shift & 63) & 1 == 1]
-    return at
+    The items' ordinary words come along as rows that have nothing but a key.
+    """
+    for batch in batches:
+        texts = Templates.of(batch["text"])
+        words = np.unique(texts.hashes[texts.kinds == WORD]).view(np.int64)
+        yield {field.split()[0]: pa.nulls(len(words)) for field in WINDOW_SCHEMA.split(", ")} | {"key": words}
+        for style in STYLES:
+            reading = texts.reading(style)
+            widths = np.minimum(np.diff(reading.bounds), settings.window) * texts.gain_from(style)
+            for width in np.unique(widths[widths > 0]).tolist():
+                starts, ends, keys = reading.windows(width, settings.words_needed(style))
+                owners = reading.owners[starts]
+                reaches = np.minimum(np.append(ends[1:] - 1, len(reading.hashes)), reading.bounds[owners + 1])
+                columns = {
+                    "item": batch["item"].to_numpy()[owners],
+                    "style": np.full(len(starts), style),
+                    "width": np.full(len(starts), width),
+                    "key": keys.view(np.int64),
+                    "first": reading.firsts[starts] - texts.tokens.bounds[owners],
+                    "reach": reading.firsts[reaches] - texts.tokens.bounds[owners],
+                    "n_tokens": texts.tokens.counts[owners],
+                }
+                yield {name: column[widths[owners] == width] for name, column in columns.items()}
 
 
 def _document_windows(
-    batches: Iterator[pa.RecordBatch], widths: Sequence[int], marks: np.ndarray, min_words: int
+    batches: Iterator[pa.RecordBatch], shapes: Sequence[tuple[int, int]], known: _KeyFilter, settings: MatchSettings
 ) -> Iterator[Columns]:
     for batch in batches:
         texts = Templates.of(batch["text"])
-        for width in widths:
-            for with_names in (False, True):
-                for starts, keys in _keys(texts, width, with_names, min_words):
-                    passing = _passing(keys, marks)
-                    yield _describe(batch["doc_id"], texts, starts[passing], keys[passing], width, with_names)
-
-
-def _union_of(lists: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_list(lists)))
+        readings = {style: texts.reading(style, known.passing) for style in {style for style, _ in shapes}}
+        for style, width in shapes:
+            reading = readings[style]
+            starts, _, keys = reading.windows(width, settings.words_needed(style))
+            passing = known.passing(keys)
+            if width < settings.min_quoted:
+                passing = passing[texts.tokens.counts[reading.owners[starts[passing]]] == width]
+            starts, owners = starts[passing], reading.owners[starts[passing]]
+            token = reading.firsts[starts] - texts.tokens.bounds[owners]
+            yield {"doc_id": batch["doc_id"].take(owners), "key": keys[passing].view(np.int64), "token": token}
+
+
+def _align(
+    docs: Sequence[Reading], doc: int, items: Sequence[Reading], item: int, hits: np.ndarray, settings: MatchSettings
+) -> dict | None:
+    """How a text of one batch holds a text of another, if it does. `hits` are the first and last shared windows."""
+    texts, item_texts = docs[LITERAL].texts, items[LITERAL].texts
+    first, end = item_texts.tokens.bounds[item : item + 2]
+    covered, passages = np.zeros((len(STYLES), end - first), bool), []
+    for style in STYLES:
+        own = Excerpt(items[style], *items[style].bounds[item : item + 2])
+        size = own.end - own.start
+        low, high = np.searchsorted(docs[style].firsts, texts.tokens.bounds[doc] + hits, side="right") - 1
+        near = Excerpt(docs[style], low, min(high + size, docs[style].bounds[doc + 1]))
+        for passage in shared_passages(near, own, min(size, settings.window), settings.words_needed(style)):
+            if size >= settings.min_tokens or passage.has_capitalised_names:
+                covered[style, passage.item_tokens.start - first : passage.item_tokens.stop - first] = True
+                passages.append(passage)
+
+    matched, needed = covered.any(axis=0), min(end - first, settings.min_tokens)
+    hashes, is_word = item_texts.hashes[first:end], item_texts.kinds[first:end] != NUMBER
+    is_varied = len(set(hashes[matched].tolist())) >= min(len(set(hashes.tolist())), settings.min_words)
+    if matched.sum() < needed or not is_varied or is_word[matched].any() != is_word.any():
+        return None
+    return {
+        "n_tokens": end - first,
+        "n_matched": matched.sum(),
+        "first_token": min(passage.first_token for passage in passages) - texts.tokens.bounds[doc],
+        "reparameterised": bool(covered[LITERAL].sum() < needed or any(passage.is_changed for passage in passages)),
+    }
 
 
-def _is_consistent(refills: Column) -> Column:
-    """Whether a value that the item repeats was replaced alike everywhere, and different names stayed different."""
-    names = F.filter(refills, lambda refill: refill.item_slots.kind == NAME)
-    is_function = F.size(F.array_distinct(refills.item_slots)) == F.size(refills)
-    return is_function & (F.size(F.array_distinct(names.slots)) == F.size(names))
+def _matches(batches: Iterator[pa.RecordBatch], known: _KeyFilter, settings: MatchSettings) -> Iterator[Columns]:
+    for batch in batches:
+        listed, owners = batch["candidates"].flatten(), batch["candidates"].value_parent_indices()
+        distinct = listed.field("text").dictionary_encode()
+        texts, item_texts = Templates.of(batch["text"]), Templates.of(distinct.dictionary)
+        docs = [texts.reading(style, known.passing) for style in STYLES]
+        items = [item_texts.reading(style) for style in STYLES]
+        hits = np.column_stack([listed.field("first_hit"), listed.field("last_hit")])
+        rows = [
+            match | {"doc_id": batch["doc_id"][doc].as_py(), "item_id": listed.field("item_id")[pair].as_py()}
+            for pair, (doc, item) in enumerate(zip(owners.to_pylist(), distinct.indices.to_pylist()))
+            if (match := _align(docs, doc, items, item, hits[pair], settings))
+        ]
+        if rows:
+            yield {name: [row[name] for row in rows] for name in rows[0]}
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
@@ -149,48 +174,50 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
     first_token: where the first passage begins, counted in the document's tokens from 0.
     reparameterised: whether some number, name or unit differs from the item's.
 
-    Of a passage with inconsistent placeholders, only the windows that are word for word the item's count. A short run
-    of equal tokens fits a longer one in many places, so `n_matched` is at most the document's tokens that take part.
+    Of a passage with inconsistent placeholders, only what is word for word the item's counts. The reproduced tokens
+    must include `min_words` different ones and one that is no number, as far as the item has them. A window is joined
+    once however often either side repeats it, and only the texts of candidates are shuffled.
     """
+    docs = id_and_text(docs)
     listed = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
-    items = store(map_partitions(listed, partial(_item_windows, settings=settings), f"{WINDOW_SCHEMA}, n_tokens int"))
-    counts = dict(items.groupBy("width").count().collect())
-    n_windows = sum(counts.values())
-    marks = _bloom_filter(items, n_windows)
-    probe = partial(_document_windows, widths=list(counts), marks=marks, min_words=settings.min_words)
-    windows = map_partitions(id_and_text(docs), probe, WINDOW_SCHEMA).withColumnRenamed("id", "doc_id")
-
-    items = items.withColumnsRenamed({"id": "item_id", "start": "item_start", "slots": "item_slots"})
-    strategy = "broadcast" if n_windows <= BROADCAST_WINDOWS else "shuffle_hash"
-    hits = windows.join(items.hint(strategy), ["template", "width"])
-    tokens = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
-    pair = ("doc_id", "item_id", "n_tokens")
-    passages = hits.repartition(*pair).groupBy(*pair, (F.col("start") - F.col("item_start")).alias("shift")).agg(
-        F.min("start").alias("start"),
-        _union_of(F.arrays_zip("item_slots", "slots")).alias("refills"),
-        _union_of(tokens).alias("tokens"),
-        _union_of(F.when(F.col("slots") == F.col("item_slots"), tokens)).alias("verbatim"),
+    items = listed.withColumn("item", F.xxhash64("item_id", "text"))
+    keyed = store(map_partitions(items, partial(_item_windows, settings=settings), WINDOW_SCHEMA))
+    shape = F.when(F.col("item").isNotNull(), F.array("style", "width"))
+    n_keys, n_items, shapes = keyed.agg(F.count("*"), F.approx_count_distinct("item"), F.collect_set(shape)).first()
+    known = _KeyFilter.of(keyed, n_keys)
+
+    windows = keyed.dropna().groupBy("key", "item", "n_tokens").agg(
+        F.min("first").alias("first"), F.max("reach").alias("reach")
+    )
+    probe = partial(_document_windows, shapes=shapes, known=known, settings=settings)
+    seen = map_partitions(docs, probe, "doc_id long, key long, token long").groupBy("doc_id", "key").agg(
+        F.min("token").alias("first_hit"), F.max("token").alias("last_hit")
+    )
+    hits = seen.join(windows.hint("broadcast" if n_keys <= BROADCAST_WINDOWS else "shuffle_hash"), "key")
+    pairs = hits.groupBy("doc_id", "item", "n_tokens").agg(
+        F.min("first_hit").alias("first_hit"),
+        F.max("last_hit").alias("last_hit"),
+        (F.max("reach") - F.min("first")).alias("span"),
     )
-    is_consistent = _is_consistent(F.col("refills"))
-    is_changed = F.exists("refills", lambda refill: refill.slots != refill.item_slots)
-    in_item = F.when(is_consistent, F.col("tokens")).otherwise(F.col("verbatim"))
-    in_document = F.transform(in_item, lambda token: token + F.col("shift"))
-    matches = passages.groupBy(*pair).agg(
-        F.least(F.size(_union_of(in_item)), F.size(_union_of(in_document))).alias("n_matched"),
-        F.min("start").alias("first_token"),
-        F.max(is_consistent & is_changed).alias("reparameterised"),
+    candidates = (
+        pairs.where(F.col("span") >= F.least("n_tokens", F.lit(settings.min_tokens)))
+        .join(items.hint("shuffle_hash"), "item")
+        .groupBy("doc_id", F.pmod("item", F.lit(n_items // ITEMS_PER_ROW + 1)))
+        .agg(F.collect_list(F.struct("item_id", "text", "first_hit", "last_hit")).alias("candidates"))
     )
-    return matches.where(F.col("n_matched") >= F.least("n_tokens", F.lit(settings.min_tokens)))
+    suspects = annotate(docs, store(candidates.select("doc_id", "candidates")), "inner")
+    return map_partitions(suspects, partial(_matches, known=known, settings=settings), MATCH_SCHEMA)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """Per document: `contaminated`, the ascending `item_ids` found in it, and whether any was `reparameterised`.
 
-    `benchmark` has `item_id` and `text`. Case, punctuation and spacing play no part. Null and empty texts match
-    nothing, on either side, nor do items without an id or with fewer than `min_words` tokens in all. An item with
-    fewer ordinary words than that is found only with its own values. Texts of any length are read whole. Rows without
-    a doc_id are left out, and of rows that share one the greatest text counts. Other columns are ignored. An empty
-    benchmark flags nothing, and an empty corpus gives an empty result.
+    `benchmark` has `item_id` and `text`. Case, punctuation and spacing play no part, and scripts without spaces are
+    read character by character. A changed name is known by its capital or, in an item of `min_tokens` symbols or more,
+    by being no word of the benchmark. An item with fewer than `min_words` ordinary words is found only with its own
+    values. Null and empty texts match nothing, on either side, nor do items without an id. Texts of any length are read
+    whole. Rows without a doc_id are left out, and of rows that share one the greatest text counts. Other columns are
+    ignored. An empty benchmark flags nothing, and an empty corpus gives an empty result.
     """
     docs = one_per_id(id_and_text(docs))
     found = benchmark_matches(docs, benchmark, settings).groupBy("doc_id").agg(

@@ -1,6 +1,8 @@
 """Texts as templates: lower-cased words, with numbers, units and names replaced by typed placeholders."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -9,18 +11,22 @@ import pyarrow.compute as pc
 
 from tillwise.llm.common.arrays import (
     Spans,
+    Stretches,
     Texts,
     as_blobs,
-    as_lists,
     between,
     bounds_of,
     hash_values,
     is_alphanumeric,
+    owners_of,
 )
 
 WORD, NUMBER, UNIT, NAME = range(4)
 PLACEHOLDERS = hash_values(pa.array(["", "<number>", "<unit>", "<name>"]))
 
+# The ways to read a text: as it stands, with placeholders for numbers and units, and with those for names too.
+STYLES = LITERAL, AMOUNTS, NAMES = range(3)
+
 # English number words, units that are spelled out, and short units, which count only straight after a number.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
@@ -37,8 +43,8 @@ FUNCTION_WORDS = """a after an and as at before but by each every find for from
 # Pronouns change along with names, so they all read alike.
 PRONOUNS = "he she him her his hers himself herself".split()
 
-# Rewrites in RE2 syntax: signs beside a number become unit words, a unit is parted from its number, and punctuation
-# beyond ASCII becomes a space.
+# Rewrites in RE2 syntax: signs beside a number become unit words, a unit is parted from its number, punctuation beyond
+# ASCII becomes a space, and each character of a script without spaces becomes a word.
 AMOUNT = r"(\d+(?:[.,]\d+)*)"
 REWRITES = (
     (rf"\$ ?{AMOUNT}", r" \1 dollars "),
@@ -47,6 +53,7 @@ REWRITES = (
     (r"(\d) ?%", r"\1 percent "),
     (r"(\d)([A-Za-z]{1,3})\b", r"\1 \2"),
     (r"[^\x00-\x7f\pL\pM\pN]", " "),
+    (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])", r" \1 "),
 )
 
 
@@ -56,17 +63,13 @@ def _among(words: pa.Array, listed: list[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Templates:
-    """The tokens of a batch of texts. Each token is a number in `spellings` and has a kind and a hash.
-
-    Capitals are all that marks a name, and a copy may have lost or gained them. Templates therefore come in two
-    readings: one takes names as placeholders, and the other as the lower-cased words they are.
-    """
+    """The tokens of a batch of texts. Each has a kind and the hash of its lower-cased spelling."""
 
     tokens: Spans
-    spellings: pa.Array
-    codes: np.ndarray
     kinds: np.ndarray
     hashes: np.ndarray
+    is_number_word: np.ndarray
+    is_function_word: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
@@ -80,13 +83,14 @@ class Templates:
         encoded = as_blobs(data[inside], bounds_of(tokens.ends - tokens.starts)).dictionary_encode()
         written, codes = encoded.dictionary.view(pa.string()), encoded.indices.to_numpy()
 
-        spellings = pc.utf8_lower(written)
+        spellings, initials = pc.utf8_lower(written), pc.utf8_slice_codeunits(written, 0, 1)
+        has_inner_capital = pc.and_not(pc.utf8_is_upper(initials), pc.utf8_is_upper(written))
+        is_number_word, is_function_word = _among(spellings, NUMBER_WORDS), _among(spellings, FUNCTION_WORDS + PRONOUNS)
         kinds = np.full(len(written), WORD, np.int8)
-        kinds[pc.utf8_is_title(written).to_numpy(zero_copy_only=False)] = NAME
-        kinds[_among(spellings, FUNCTION_WORDS + PRONOUNS)] = WORD
+        kinds[pc.or_(pc.utf8_is_title(written), has_inner_capital).to_numpy(zero_copy_only=False)] = NAME
+        kinds[is_function_word] = WORD
         kinds[_among(spellings, UNIT_WORDS + [f"{unit}s" for unit in UNIT_WORDS])] = UNIT
-        is_figure = pc.ascii_is_decimal(pc.utf8_slice_codeunits(written, 0, 1)).to_numpy(zero_copy_only=False)
-        kinds[is_figure | _among(spellings, NUMBER_WORDS)] = NUMBER
+        kinds[pc.ascii_is_decimal(initials).to_numpy(zero_copy_only=False) | is_number_word] = NUMBER
         # Upper-casing turns ß into SS, so the two have to read alike.
         hashes = hash_values(pc.replace_substring(spellings, "ß", "ss"))
         hashes[_among(spellings, PRONOUNS)] = PLACEHOLDERS[WORD]
@@ -95,20 +99,68 @@ class Templates:
         follows_number = np.flatnonzero(kinds[:-1] == NUMBER) + 1
         follows_number = follows_number[~np.isin(follows_number, tokens.bounds)]
         kinds[follows_number[_among(spellings.take(codes[follows_number]), SHORT_UNITS)]] = UNIT
-        return cls(tokens, spellings, codes, kinds, hashes[codes])
-
-    def is_slot(self, with_names: bool) -> np.ndarray:
-        return (self.kinds != WORD) & (with_names | (self.kinds != NAME))
-
-    def template_hashes(self, with_names: bool) -> np.ndarray:
-        """The hash of each token, or of the placeholder that stands for it."""
-        hashes, slots = self.hashes.copy(), np.flatnonzero(self.is_slot(with_names))
-        hashes[slots] = PLACEHOLDERS[self.kinds[slots]]
-        return hashes
-
-    def slots(self, windows: np.ndarray, with_names: bool) -> pa.ListArray:
-        """For windows given as rows of token numbers: the `kind` and `value` of each placeholder, in order."""
-        is_slot = self.is_slot(with_names)[windows]
-        at = windows[is_slot]
-        filled = pa.StructArray.from_arrays([self.kinds[at], self.spellings.take(self.codes[at])], ["kind", "value"])
-        return as_lists(filled, bounds_of(is_slot.sum(axis=1)))
+        return cls(tokens, kinds, hashes[codes], is_number_word[codes], is_function_word[codes])
+
+    def gain_from(self, style: int) -> np.ndarray:
+        """Whether each text reads otherwise in a style than in the one before it."""
+        concerned = {LITERAL: (WORD, NUMBER, UNIT, NAME), AMOUNTS: (NUMBER, UNIT), NAMES: (NAME,)}[style]
+        return np.diff(bounds_of(np.isin(self.kinds, concerned))[self.tokens.bounds]) > 0
+
+    def reading(self, style: int, known_words: Callable[[np.ndarray], np.ndarray] | None = None) -> "Reading":
+        """The texts as symbols. Names in a row are one placeholder, and so are number words in a row.
+
+        Capitals are all that marks a name, and a copy may have lost them. So if `known_words` is given, which finds the
+        ordinary words among some hashes, any other word is taken for a name too.
+        """
+        kinds = np.zeros_like(self.kinds) if style == LITERAL else self.kinds.copy()
+        if style == AMOUNTS:
+            kinds[kinds == NAME] = WORD
+        elif style == NAMES and known_words:
+            unknown = (kinds == WORD) & ~self.is_function_word
+            unknown[known_words(self.hashes)] = False
+            kinds[unknown] = NAME
+
+        joins = (kinds == NAME) | (kinds == NUMBER) & self.is_number_word
+        opens = np.ones(len(kinds) + 1, bool)
+        opens[1:-1] = ~(joins[1:] & joins[:-1] & (kinds[1:] == kinds[:-1]))
+        opens[self.tokens.bounds] = True
+        firsts = np.flatnonzero(opens)
+        kinds, hashes = kinds[firsts[:-1]], self.hashes[firsts[:-1]]
+        slots = np.flatnonzero(kinds != WORD)
+        hashes[slots] = PLACEHOLDERS[kinds[slots]]
+        return Reading(self, style, firsts, np.searchsorted(firsts, self.tokens.bounds), kinds, hashes)
+
+
+@dataclass(frozen=True)
+class Reading:
+    """A batch's symbols, each an ordinary word or a placeholder, with its kind and hash.
+
+    Symbol `j` stands for the tokens from `firsts[j]` up to `firsts[j + 1]`, and those of text `i` are numbered from
+    `bounds[i]`.
+    """
+
+    texts: Templates
+    style: int
+    firsts: np.ndarray
+    bounds: np.ndarray
+    kinds: np.ndarray
+    hashes: np.ndarray
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        return owners_of(np.diff(self.bounds))
+
+    @cached_property
+    def _stretches(self) -> Stretches:
+        return Stretches(self.hashes)
+
+    def windows(self, width: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, end and key of each shortest stretch of one text with `width` symbols and `min_words` words."""
+        ends = np.arange(len(self.hashes)) + width
+        if min_words:
+            is_word = self.kinds == WORD
+            words = np.append(np.flatnonzero(is_word), np.full(min_words, len(is_word)))
+            ends = np.maximum(ends, words[bounds_of(is_word)[:-1] + min_words - 1] + 1)
+        starts = np.flatnonzero(ends <= self.bounds[1:][self.owners])
+        ends = ends[starts]
+        return starts, ends, self._stretches.hashes(starts, ends) + np.uint64(self.style)
