@@ -32,6 +32,26 @@ LAYOUTS = [
     STORY,
 ]
 
+# Hand-written layouts whose names mention furniture where there is none, beside furniture that is real.
+ARTICLE, FOOT = f"<article>{STORY}</article>", "<footer>© Site</footer>"
+COMMENTS = f'<div class="comments"><h3>Replies</h3>{f"<div><div>Ann</div><p>{ASIDE * 3}</p></div>" * 4}</div>'
+LAYOUTS += [
+    f"<nav>{MENU}</nav>{body}{FOOT}"
+    for body in (
+        f'<div class="content-sidebar-wrap"><main>{ARTICLE}</main><aside><p>{ASIDE}</p></aside></div>',
+        f'<div class="site-content right-sidebar">{ARTICLE}<div class="sidebar"><p>{ASIDE}</p></div></div>',
+        f'<div class="page header-fixed"><header><h1>Site</h1></header>{ARTICLE}{COMMENTS}</div>',
+        f'<article class="post comments-open">{STORY}{COMMENTS}</article>',
+        f'<div class="widget-container">{ARTICLE}</div><div class="widget"><h3>About</h3><p>{ASIDE}</p></div>',
+        "<article>" + STORY.replace("</h1>", '</h1><div class="widget-container">') + "</div></article>",
+        f"<form>{ARTICLE}</form>",
+        ARTICLE.replace(f"<p>{SECOND}</p>", f'<section id="discussion"><p>{SECOND}</p></section>'),
+        ARTICLE.replace("<h1>", '<h1 id="search-results">'),
+        f'<div id="nav-drawer-shell"><div class="grid sidebar-first"><div class="entry">{STORY}</div></div></div>',
+        f'<article>{STORY}<section id="comments"><h2>2 comments</h2><ol><li><p>{ASIDE}<li><p>{ASIDE}</ol></section>',
+    )
+]
+
 
 def pages(session, htmls):
     rows = [(number, None, html) for number, html in enumerate(htmls)]
@@ -78,9 +98,9 @@ def test_odd_pages_each_get_a_defined_text(session, model):
 def test_blocks_are_decoded_and_free_of_markup(session):
     html = (
         "<title>T</title><style>p{}</style><p>a<b>b</b> &amp;&#x41;&eacute;\n c<br>d<!-- no --><p>1 < 2"
-        f"<script>x='</p>'</script>!<![odd]><div>&lt;i&gt;<button><p>Go</button><li>&#{'9' * 5000};"
+        f"<script>x='</p>'</script>!<![odd]><div>&lt;i&gt;<button><p>Go</button><li>&#{'9' * 5000};&#{'0' * 5000}66;"
     )
-    assert leaf_blocks(pages(session, [html])).first().blocks == ["ab &Aé c d", "1 < 2!", "<i>", "�"]
+    assert leaf_blocks(pages(session, [html])).first().blocks == ["ab &Aé c d", "1 < 2!", "<i>", "�B"]
 
 
 def test_viterbi_and_forward_backward_agree_with_trying_every_labelling():
@@ -95,3 +115,7 @@ def test_viterbi_and_forward_backward_agree_with_trying_every_labelling():
         assert np.allclose(found[0, :length], odds @ paths / odds.sum())
         rises = [list(pairwise(path)).count((0, 1)) for path in paths]
         assert np.isclose(expected_moves[0, 1], odds @ rises / odds.sum())
+
+
+def test_labellings_that_tie_go_to_furniture():
+    assert ChainModel({"sure": 1.0}, [[0, 0], [0, 0]]).decode([[], ["sure"], []]) == [False, True, False]

@@ -21,7 +21,7 @@ IMPLIED_ENDS = {
     "tr": {"tr", "td", "th"},
 }
 
-# What an element is for, going by its tag or by the words of its class, id and ARIA role. Earlier roles prevail.
+# What an element may be for, going by its tag or by the words of its class, id and ARIA role. Earlier roles prevail.
 TAG_ROLES = {
     "nav": "menu", "menu": "menu", "header": "header", "footer": "footer", "aside": "sidebar", "form": "form",
     "label": "form", "dialog": "notice", "article": "content", "main": "content",
@@ -43,17 +43,22 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Class names such as `has-sidebar` or `tag-social` describe an element's state or subject, not its purpose.
 DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S+")
-OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+OVERLONG_REFERENCE = re.compile(r"&#([0-9]{100,});?")
 
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element, which holds the blocks numbered from `first` up to `end`."""
+    """A block-level element, which holds the blocks numbered from `first` up to `end`.
+
+    `words` are those of its class and id, and its `role_source` is the `tag`, `class` or `id` that hints at a role.
+    """
 
     tag: str
-    role: str | None
-    parent: "Element | None"
-    first: int
+    words: tuple[str, ...] = ()
+    role: str | None = None
+    role_source: str | None = None
+    parent: "Element | None" = None
+    first: int = 0
     end: int = 0
 
 
@@ -71,22 +76,23 @@ class Page:
     elements: list[Element]
 
 
-def _role(tag: str, attributes: list[tuple[str, str | None]]) -> str | None:
-    if not attributes:
-        return TAG_ROLES.get(tag)
-    roles = {TAG_ROLES.get(tag)}
+def _element(tag: str, attributes: list[tuple[str, str | None]]) -> Element:
+    words, sources = [], {TAG_ROLES.get(tag): "tag"}
     for name, value in attributes:
         if name == "hidden" or name == "style" and HIDING_STYLE.search(value or ""):
-            return "hidden"
+            return Element(tag, (), "hidden", "tag")
         if value and name in ("class", "id", "role", "itemprop"):
-            roles.update(ROLE_OF_WORD.get(word.lower()) for word in NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", value)))
-    return next((role for role in ROLE_WORDS if role in roles), None)
+            for word in map(str.lower, NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", value))):
+                words.append(word)
+                sources.setdefault(ROLE_OF_WORD.get(word), "id" if name == "id" else "class")
+    role = next((role for role in ROLE_WORDS if role in sources), None) if words else TAG_ROLES.get(tag)
+    return Element(tag, tuple(words), role, role and sources[role])
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.open = [Element("page", None, None, 0)]
+        self.open = [Element("page")]
         self.page = Page("", [], self.open.copy())
         self.open_tags = Counter()
         self.parts, self.link_chars, self.in_link, self.unshown = [], 0, False, 0
@@ -97,14 +103,14 @@ class _BlockReader(HTMLParser):
         elif tag in VOID_TAGS:
             self.handle_data("" if tag in INLINE_TAGS else " ")
         elif tag in UNSHOWN_TAGS:
-            self._push(tag, None)
+            self._push(Element(tag))
         else:
-            role = None if tag in ("html", "body") else _role(tag, attributes)
+            element = _element(tag, [] if tag in ("html", "body") else attributes)
             if tag not in INLINE_TAGS:
                 while not self.unshown and (self.open[-1].tag == "p" or self.open[-1].tag in IMPLIED_ENDS.get(tag, ())):
                     self._pop()
-            if tag not in INLINE_TAGS or role in ("hidden", "advert") or self.open_tags[tag]:
-                self._push(tag, role)
+            if tag not in INLINE_TAGS or element.role in ("hidden", "advert") or self.open_tags[tag]:
+                self._push(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -131,12 +137,13 @@ class _BlockReader(HTMLParser):
         while self.open:
             self._pop()
 
-    def _push(self, tag: str, role: str | None) -> None:
-        self.unshown += tag in UNSHOWN_TAGS
+    def _push(self, element: Element) -> None:
+        self.unshown += element.tag in UNSHOWN_TAGS
         self._end_block()
-        self.open.append(Element(tag, role, self.open[-1], len(self.page.blocks)))
-        self.page.elements.append(self.open[-1])
-        self.open_tags[tag] += 1
+        element.parent, element.first = self.open[-1], len(self.page.blocks)
+        self.open.append(element)
+        self.page.elements.append(element)
+        self.open_tags[element.tag] += 1
 
     def _pop(self) -> str:
         self._end_block()
@@ -154,9 +161,14 @@ class _BlockReader(HTMLParser):
             self.parts, self.link_chars = [], 0
 
 
+def _shortened(reference: re.Match) -> str:
+    """A numeric reference that Python can convert. Eight digits without leading zeros are beyond Unicode already."""
+    return f"&#0{reference[1].lstrip('0')[:8]};"
+
+
 def read_page(html: str | None) -> Page:
     """Read any markup, however broken. Character references are decoded and white space becomes single spaces."""
     reader = _BlockReader()
-    reader.feed(OVERLONG_REFERENCE.sub("�", html or ""))
+    reader.feed(OVERLONG_REFERENCE.sub(_shortened, html or ""))
     reader.close()
     return reader.page

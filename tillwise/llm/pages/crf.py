@@ -47,7 +47,8 @@ class ChainModel:
         if not chains:
             raise ValueError("there is no labelled block to learn from")
         positions = [names for features, _ in chains for names in features]
-        names, columns = np.unique([name for own in positions for name in sorted(own)], return_inverse=True)
+        names = {name: column for column, name in enumerate(sorted(set().union(*positions)))}
+        columns = np.array([names[name] for own in positions for name in sorted(own)])
         rows = np.repeat(np.arange(len(positions)), [len(own) for own in positions])
         lengths = np.array([len(labels) for _, labels in chains])
         is_real = np.arange(lengths.max()) < lengths[:, None]
@@ -66,7 +67,7 @@ class ChainModel:
             strides = np.minimum(strides * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
             directions = np.where(agreement < 0, 0, uphill)
             weights += strides * directions
-        return cls(dict(zip(names.tolist(), weights.tolist())), weights[-4:].reshape(2, 2).tolist())
+        return cls(dict(zip(names, weights.tolist())), weights[-4:].reshape(2, 2).tolist())
 
     def decode(self, features: Features) -> list[bool]:
         """The most probable labels of a chain of any length, by the Viterbi algorithm. A tie goes to the label 0."""

@@ -1,6 +1,12 @@
-"""What the model sees of a leaf block: its ancestors, its text, and where it lies among the page's prose."""
+"""What the model sees of a leaf block: its ancestors, its text, and where it lies among the page's prose.
 
+Nothing is decided here. A word such as `sidebar` names a sidebar on one page and the wrapper of the whole layout on
+the next, so each ancestor's tag and words are reported together with what the ancestor holds.
+"""
+
+from bisect import bisect, bisect_left
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 from tillwise.llm.pages.blocks import Element, Page
@@ -11,87 +17,146 @@ TEXT_TAGS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figc
 TELLING_ANCESTORS = frozenset("article main section blockquote figure li table".split())
 SENTENCE_ENDS = tuple(".!?…:\"”'’)。")
 
+TEXT_SHARES = (0.15, 0.4, 0.75)
+NAMED_ANCESTORS = 3
+
+# In the first guess at the main prose: how much text counts under an element that is called furniture, under one whose
+# name only mentions some, and in an article.
+CALLED, MENTIONING, MARKED = 0.01, 0.3, 3
+
 
 class Ancestry(NamedTuple):
-    """What an element and all around it amount to. `furniture` has their roles other than content."""
+    """What an element and all around it amount to.
+
+    cues: features of the elements that have a role.
+    names: the depth and the word features of the nearest elements that have a class or id.
+    weight: how much its text counts in the first guess at the main prose.
+    """
 
     tags: frozenset[str] = frozenset()
-    furniture: frozenset[str] = frozenset()
-    in_content: bool = False
-
-
-def ancestries(page: Page) -> dict[Element, Ancestry]:
-    """Roles are taken at their word, except for a wrapper around the whole page and the header of an article."""
-    found = {None: Ancestry()}
-    for element in page.elements:
-        tags, furniture, in_content = found[element.parent]
-        if element.tag in TELLING_ANCESTORS:
-            tags |= {element.tag}
-        if element.role == "content":
-            in_content = True
-        elif element.role:
-            spans_page = element.end - element.first == len(page.blocks)
-            is_wrapper = spans_page and element.role in ("form", "sidebar") and _holds_content(page)
-            if not is_wrapper and not (element.role == "header" and "article" in tags):
-                furniture |= {element.role}
-        found[element] = Ancestry(tags, furniture, in_content)
-    return found
-
-
-def _holds_content(page: Page) -> bool:
-    return any(element.role == "content" or element.tag == "h1" for element in page.elements)
-
-
-def _densest_box(page: Page, ancestry: dict[Element, Ancestry]) -> Element:
-    """The element with the most unlinked text close under it, outside the furniture. A headline adds to its box."""
-    boxes = {}
-    for element in page.elements:
-        is_piece = element.parent and (element.tag in TEXT_TAGS or element.end - element.first == 1)
-        boxes[element] = boxes[element.parent] if is_piece else element
-    prose, headed = Counter({page.elements[0]: 0}), set()
-    for block in page.blocks:
-        if not ancestry[block.element].furniture:
-            box, chars = boxes[block.element], len(block.text) - block.link_chars
+    cues: frozenset[str] = frozenset()
+    names: tuple[tuple[int, tuple[str, ...]], ...] = ()
+    depth: int = 0
+    weight: float = 1.0
+
+
+def _trust(element: Element) -> float:
+    if element.role in (None, "content"):
+        return 1
+    may_be_a_wrapper = len(element.words) > 1 or element.tag in ("form", "section", *HEADINGS)
+    return MENTIONING if may_be_a_wrapper else CALLED
+
+
+def _word_features(words: tuple[str, ...], place: str) -> tuple[str, ...]:
+    """A word that is an element's whole name says more than one among several."""
+    return tuple(f"word {word} {aspect}" for word in words for aspect in (place, f"alone {len(words) == 1}"))
+
+
+class _Outline:
+    """The measures of a whole page. Its `core` is a first guess at the box with the main prose."""
+
+    def __init__(self, page: Page):
+        self.page, self.around = page, {None: Ancestry()}
+        for element in page.elements:
+            outer = self.around[element.parent]
+            tags = outer.tags | {element.tag} if element.tag in TELLING_ANCESTORS else outer.tags
+            self.around[element] = Ancestry(tags, depth=outer.depth + 1, weight=outer.weight * _trust(element))
+
+        prose = [len(block.text) - block.link_chars for block in page.blocks]
+        weighted = [chars * self._weight(block.element) for chars, block in zip(prose, page.blocks)]
+        self.prose_before, weighted_before = [0, *accumulate(prose)], [0, *accumulate(weighted)]
+        self.headlines_before = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
+        self.marked_before = [0, *accumulate(self._is_marked(block.element) for block in page.blocks)]
+        self.core = self._densest_box(weighted)
+        halfway = (weighted_before[self.core.first] + weighted_before[self.core.end]) / 2
+        self.middle_block = bisect_left(weighted_before, halfway) - 1
+        for element in page.elements:
+            self._describe(element)
+
+    def _is_marked(self, element: Element | None) -> bool:
+        return not self.around[element].tags.isdisjoint(("article", "main"))
+
+    def _weight(self, element: Element) -> float:
+        return self.around[element].weight * (MARKED if self._is_marked(element) else 1)
+
+    def _densest_box(self, weighted: list[float]) -> Element:
+        """The element with the most unlinked text close under it. A headline adds to its box."""
+        boxes = {}
+        for element in self.page.elements:
+            is_piece = element.parent and (element.tag in TEXT_TAGS or element.end - element.first == 1)
+            boxes[element] = boxes[element.parent] if is_piece else element
+        prose, headed = Counter({self.page.elements[0]: 0}), set()
+        for block, chars in zip(self.page.blocks, weighted):
+            box = boxes[block.element]
             prose[box] += chars
             prose[box.parent or box] += chars * 0.6 * bool(box.parent)
             if block.element.tag in ("h1", "h2") and not block.link_chars:
                 headed.add(box)
-    return max(prose, key=lambda box: prose[box] * (2 if box in headed else 1))
+        return max(prose, key=lambda box: prose[box] * (2 if box in headed else 1))
+
+    def _cues(self, element: Element, place: str) -> set[str]:
+        def held(before: list[int]) -> int:
+            return before[element.end] - before[element.first]
+
+        share = bisect(TEXT_SHARES, held(self.prose_before) / max(self.prose_before[-1], 1))
+        marking = "in" if self._is_marked(element.parent) else "around" if held(self.marked_before) else "without"
+        stance = f"{place}, {marking} an article, headline {held(self.headlines_before) > 0}"
+        tag = "heading" if element.tag in HEADINGS else element.tag
+        role = element.role
+        kind = role if role in ("content", "hidden") else "furniture"
+        return {
+            f"{role} by {element.role_source}",
+            f"{role} {place}",
+            f"{role} {marking} an article",
+            f"{kind} {place}, several words {len(element.words) > 1}, blocks {min(element.end - element.first, 4)}",
+            f"{kind} {stance}",
+            f"{kind} {stance}, several words {len(element.words) > 1}",
+            f"{kind} {stance}, share {share}",
+            f"{kind} by {element.role_source} of {tag}",
+            f"{kind} by {element.role_source} of {tag}, {stance}",
+        }
+
+    def _describe(self, element: Element) -> None:
+        outer, own = self.around[element.parent], self.around[element]
+        place = "on the prose" if element.first <= self.middle_block < element.end else "off the prose"
+        cues = outer.cues | self._cues(element, place) if element.role else outer.cues
+        names = outer.names
+        if element.words:
+            names = ((own.depth, _word_features(element.words, place)), *names)[:NAMED_ANCESTORS]
+        self.around[element] = Ancestry(own.tags, cues, names, own.depth, own.weight)
 
 
 def block_features(page: Page) -> list[list[str]]:
     """The names of the features that each block has."""
-    ancestry = ancestries(page)
-    densest = _densest_box(page, ancestry)
-    plain = [ancestry[block.element] for block in page.blocks if not ancestry[block.element].furniture]
-    has_article = any("article" in around.tags for around in plain)
-    has_content = any(around.in_content for around in plain)
+    outline = _Outline(page)
+    middle = page.blocks[outline.middle_block].element if outline.middle_block >= 0 else None
+    plain_articles = (own for own in page.elements if own.tag == "article" and outline.around[own].weight == 1)
+    has_article = "article" in outline.around[middle].tags or any(plain_articles)
 
     features = []
     for number, block in enumerate(page.blocks):
-        text, tag, around = block.text, block.element.tag, ancestry[block.element]
+        text, tag, around = block.text, block.element.tag, outline.around[block.element]
         links = -(-3 * block.link_chars // len(text))
-        place = "before" if number < densest.first else "inside" if number < densest.end else "after"
-        if around.furniture:
-            region = "furniture"
-        elif has_article:
-            region = "article" if "article" in around.tags else "beside article"
-        else:
-            region = "content" if around.in_content else "beside content" if has_content else "unmarked"
-        own = [
+        place = "before" if number < outline.core.first else "inside" if number < outline.core.end else "after"
+        region = "article" if "article" in around.tags else "beside article" if has_article else "unmarked"
+        own = {
             f"region {region}",
             f"region {region}, {place} the prose",
             f"region {region}, links {links}",
             f"tag {tag}",
             f"heading {tag in HEADINGS}, {place} the prose",
             f"links {links}",
+            f"region {region}, {place} the prose, with cues {bool(around.cues)}, in a text tag {tag in TEXT_TAGS}",
             f"length {min(len(text).bit_length(), 9)}",
             f"ends sentence {text.endswith(SENTENCE_ENDS)}",
-        ]
-        own += [f"under {name}" for name in around.tags | around.furniture]
+            *(f"under {name}" for name in around.tags),
+            *around.cues,
+        }
+        for depth, words in around.names:
+            own.update(words, (f"{word}, close" for word in words if around.depth - depth <= 1))
         if "©" in text:
-            own.append(f"copyright, {place} the prose")
+            own.update(("copyright", f"copyright, {place} the prose"))
         if tag in HEADINGS and len(text) > 10 and text in page.title:
-            own.append("repeats title")
-        features.append(own)
+            own.add("repeats title")
+        features.append(list(own))
     return features

@@ -1,8 +1,8 @@
 """Labelled pages for a corpus that has none.
 
-Pages that mark their article label themselves. To teach the model about pages that do not, their prose is also set
-into random layouts, with telling tags, with telling class names only, or with neither; there the labels are known
-by construction.
+Pages that mark their article beyond doubt label themselves. To teach the model about all others, their prose is also
+set into random layouts: with telling tags, with telling class names only or with neither, and often with names that
+mislead. There the labels are known by construction.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,19 +17,28 @@ from pyspark.sql import functions as F
 from tillwise.llm.common.batches import Columns, map_batches
 from tillwise.llm.common.sampling import draw
 from tillwise.llm.pages.blocks import ROLE_WORDS, TAG_ROLES, Page, read_page
-from tillwise.llm.pages.features import ancestries
 
 FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor.".split()
 
+# Words with which class names speak of the layout, the furniture that a wrapper may be named after, and the words that
+# name furniture but can also be what a heading is about.
+LAYOUT_WORDS = "wrap wrapper container layout page site inner outer area box left right fixed sticky open".split()
+WRAPPER_WORDS = "sidebar side rail widget header footer nav navbar menu comments share social modal banner ads".split()
+TOPIC_WORDS = """discussion responses search related recommended legal copyright social share notice consent menu
+    navigation form side advertising promotion cookies header""".split()
+
 # Consecutive pieces of a page, each with whether its text is main text. No block reaches across two of them.
 Pieces = list[tuple[str, bool]]
 
 
 def marked_main_blocks(page: Page) -> list[int]:
-    """The blocks that the markup itself places in an article and in no menu, advert, comment or the like."""
-    ancestry = ancestries(page)
-    around = (ancestry[block.element] for block in page.blocks)
-    return [number for number, own in enumerate(around) if "article" in own.tags and not own.furniture]
+    """The blocks of a page's only article; none if any element in it or around it might be something else."""
+    articles = [element for element in page.elements if element.tag == "article"]
+    if len(articles) != 1:
+        return []
+    blocks = range(articles[0].first, articles[0].end)
+    doubtful = (element for element in page.elements if element.role not in (None, "content"))
+    return [] if any(own.first < blocks.stop and blocks.start < own.end for own in doubtful) else list(blocks)
 
 
 class _Layout:
@@ -56,14 +65,33 @@ class _Layout:
         if self.style == "tags" and tags or role == "form" and self.rng.random() < 0.7:
             tag = self.rng.choice(tags) if role == "content" else tags[0]
             return f"<{tag}>", f"</{tag}>"
-        if role == "hidden":
-            return "<div hidden>", "</div>"
         if self.style == "bare":
-            return "<div>", "</div>"
-        return f'<div class="{self.rng.choice(ROLE_WORDS[role].split())}">', "</div>"
+            return ("<table><tr><td>", "</table>") if self.rng.random() < 0.2 else ("<div>", "</div>")
+        pick = self.rng.choice
+        tag = pick(["div", "section"] if role == "comment" else ["div"] * 5 + ["section"])
+        name = pick(ROLE_WORDS[role].split()[: pick([2, None])])
+        name += pick(["", "", f"-{pick(LAYOUT_WORDS)}"])
+        return f'<{tag} {pick(["class", "class", "id"])}="{name}">', f"</{tag}>"
+
+    def misleading_name(self) -> str:
+        """A class that mentions furniture, for an element that is none."""
+        others = self.rng.sample([*LAYOUT_WORDS, "content", "content", "post", "main"], self.rng.randint(1, 2))
+        return f'{self.rng.choice(["class", "class", "id"])}="{"-".join([self.rng.choice(WRAPPER_WORDS), *others])}"'
+
+    def wrapped(self, pieces: Pieces, chance: float, may_be_form: bool = False) -> Pieces:
+        if self.rng.random() >= chance:
+            return pieces
+        if may_be_form and self.rng.random() < 0.3:
+            return [("<form>", False), *pieces, ("</form>", False)]
+        return [(f"<div {self.misleading_name()}>", False), *pieces, ("</div>", False)]
+
+    def anchor(self, chance: float) -> str:
+        """Perhaps the id that a heading or a section gets from its subject."""
+        suffix = self.rng.choice(["", "-results", "-work"])
+        return f' id="{self.rng.choice(TOPIC_WORDS)}{suffix}"' if self.rng.random() < chance else ""
 
     def furniture(self, role: str, may_be_plain: bool) -> str:
-        pick, heading = self.rng.choice, f"<h3>{self.phrase(1, 3)}</h3>"
+        pick, heading = self.rng.choice, "<h{0}>{1}</h{0}>".format(self.rng.randint(2, 4), self.phrase(1, 3))
         match role:
             case "menu":
                 inner = self.links(2)
@@ -75,8 +103,12 @@ class _Layout:
                 inner = pick(["", self.links(2)]) + pick(["© {}", "<p>© {}</p>", "<p>{}</p>"]).format(self.prose(20))
             case "comment":
                 shape = pick(["<div>{}</div>", "<article>{}</article>" if self.style == "tags" else "<li>{}</li>"])
-                replies = (f"<div>{self.phrase(1, 3)}</div><p>{self.prose(60)}</p>" for _ in range(pick([1, 2, 4])))
+                author, body = pick(["<div>{}</div>"] * 3 + [""]), pick(["<p>{}</p>", '<div class="content">{}</div>'])
+                replies = (author.format(self.phrase(1, 3)) + body.format(self.prose()) for _ in range(pick([1, 2, 6])))
                 inner = pick(["", heading]) + "".join(map(shape.format, replies))
+            case "hidden":
+                shape = pick(["<p hidden>{}</p>", "<div hidden>{}</div>", "<div hidden><p>{}</p></div>"])
+                return shape.format(self.prose())
             case _:
                 inner = pick(["{}", "<p>{}</p>", '<a href="/">{}</a>']).format(self.prose(30))
         is_plain = may_be_plain and role != "comment" and self.rng.random() < 0.15
@@ -88,8 +120,10 @@ class _Layout:
 
     def passage(self, paragraph: str) -> str:
         choices = [
-            f"<h2>{self.phrase(1, 8)}</h2>",
-            f"<h3>{self.phrase(1, 8)}</h3>",
+            f"<h2{self.anchor(0.4)}>{self.phrase(1, 8)}</h2>",
+            f"<h3{self.anchor(0.4)}>{self.phrase(1, 8)}</h3>",
+            f"<section{self.anchor(0.8)}><p>{self.prose()}</p></section>",
+            f"<section{self.anchor(0.8)}><h2>{self.phrase(1, 4)}</h2><p>{self.prose()}<p>{self.prose()}</section>",
             f"<ul>{''.join(f'<li>{self.phrase(1, 15)}</li>' for _ in range(3))}</ul>",
             f"<blockquote><p>{self.prose(40)}</p></blockquote>",
             f"<pre>{self.phrase(2, 20)}</pre>",
@@ -99,23 +133,36 @@ class _Layout:
         return self.rng.choice(choices) if self.rng.random() < 0.3 else f"<{paragraph}>{self.prose()}</{paragraph}>"
 
     def article(self, title: str) -> Pieces:
-        opening, closing = self.box("content") if self.rng.random() < 0.85 else ("<div>", "</div>")
-        paragraph = self.rng.choice(["p", "p", "p", "div"])
-        pieces = [(opening + self.rng.choice(["<h1>{}</h1>", "<h1>{}</h1>", "<h2>{}</h2>", ""]).format(title), True)]
-        inserts = 0 if self.style == "bare" else 0.04
+        pick = self.rng.choice
+        opening, closing = self.box("content") if self.rng.random() < 0.85 else pick([("<div>", "</div>"), ("", "")])
+        if opening in ("<article>", "<main>", "<div>") and self.rng.random() < 0.15:
+            opening = f"{opening[:-1]} {self.misleading_name()}>"
+        level, paragraph = pick(["h1", "h1", "h1", "h2", None]), pick(["p", "p", "p", "div"])
+        headline = f"<{level}{self.anchor(0.15)}>{title}</{level}>" if level else ""
+        if self.style != "bare" and self.rng.random() < 0.2:
+            headline = headline.join(self.box("header"))
+        body, inserts = [], 0 if self.style == "bare" else 0.04
         for _ in range(self.rng.randint(1, 9)):
-            pieces.append((self.passage(paragraph), True))
-            pieces += self.some_furniture("advert sidebar form notice hidden", inserts, may_be_plain=False)
-        return [*pieces, *self.some_furniture("menu comment footer", 4 * inserts, may_be_plain=False), (closing, True)]
+            body.append((self.passage(paragraph), True))
+            body += self.some_furniture("advert sidebar form notice hidden", inserts, may_be_plain=False)
+        after = self.some_furniture("menu comment footer", 4 * inserts, may_be_plain=False)
+        inside = self.wrapped([(headline, True), *self.wrapped(body, 0.08)], 0.05)
+        return [(opening, True), *inside, *after, (closing, True)]
 
     def page(self) -> Pieces:
         title = self.phrase(3, 12)
-        return [
-            (f"<html><head><title>{self.rng.choice([title, ''])}</title></head><body>", False),
-            *self.some_furniture("notice header menu advert sidebar", 0.55),
-            *self.article(title),
-            *self.some_furniture("advert comment sidebar form footer notice", 0.55),
-        ]
+        article = self.wrapped(self.article(title), 0.1) if self.rng.random() < 0.93 or self.style == "bare" else []
+        if self.style == "tags" and self.rng.random() < 0.3:
+            article = [("<main>", False), *article, *self.some_furniture("comment", 0.5), ("</main>", False)]
+        may_be_plain = bool(article)
+        top = self.some_furniture("notice header menu advert sidebar", 0.55, may_be_plain)
+        beside = self.some_furniture("advert comment sidebar form", 0.5, may_be_plain)
+        middle = self.wrapped([*article, *beside], 0.15, may_be_form=True)
+        bottom = self.some_furniture("footer notice", 0.55, may_be_plain)
+        body = self.wrapped([*self.wrapped([*top, *middle], 0.08, may_be_form=True), *bottom], 0.08, may_be_form=True)
+        if self.rng.random() < 0.1:
+            body = article
+        return [(f"<html><head><title>{self.rng.choice([title, ''])}</title></head><body>", False), *body]
 
 
 def relaid(words: Sequence[str], rng: Random) -> tuple[str, list[int]]:
@@ -140,11 +187,16 @@ def _label(batch: pa.RecordBatch, layouts: int) -> Columns:
     return {"html": [html for html, _ in examples], "main_blocks": [numbers for _, numbers in examples]}
 
 
-def label_by_markup(pages: DataFrame, sample_pages: int = 300, layouts: int = 900, seed: int = 42) -> DataFrame:
+def label_by_markup(
+    pages: DataFrame, sample_pages: int = 300, page_bytes: int = 200_000, layouts: int = 1700, seed: int = 42
+) -> DataFrame:
     """`html` and `main_blocks` of some pages to learn from.
 
     They are those that mark an article among `sample_pages` drawn ones, and about so many `layouts` of their prose.
+    A drawn page of over `page_bytes` is not learned from, which bounds the sample's size.
     """
-    drawn = draw(pages.select("page_id", F.col("html").cast("string")), sample_pages, seed)
+    html = F.col("html").cast("string")
+    light = pages.select("page_id", F.when(F.octet_length(html) <= page_bytes, html).alias("html"))
+    drawn = draw(light, sample_pages, seed)
     each = -(-layouts // max(pages.limit(sample_pages).count(), 1))
     return map_batches(drawn, partial(_label, layouts=each), "html string, main_blocks array<int>")
