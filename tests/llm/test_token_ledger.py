@@ -1,5 +1,7 @@
 import os
 from collections import Counter
+from dataclasses import replace
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ import tokenizers
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents
+from tillwise.llm import token_counts
 from tillwise.llm.common.storage import CommitLog
 from tillwise.llm.queries import read_input, totals_after
 from tillwise.llm.token_counts import WORDS, Tokenizer, count_tokens
@@ -70,3 +73,38 @@ def test_following_a_snapshot_records_only_what_changed(session, tmp_path):
 def test_every_kind_of_vocabulary_counts_special_tokens_as_text(name):
     plain, special, empty, null = Tokenizer.from_file(name).load()(pa.array(["Hello world", "<|endoftext|>", "", None]))
     assert (plain, empty, null) == (2, 0, 0) and special > 1
+
+
+def test_random_changes_leave_the_totals_of_a_plain_recount(session, tmp_path):
+    ledger, draw, corpus = TokenLedger(session, str(tmp_path)), Random(1), {}
+    for day in range(3):
+        corpus = {key: row for key, row in corpus.items() if draw.random() < 0.8}
+        for key in draw.sample(range(60), 25):
+            corpus[key] = draw.choice(["web", None]), draw.choice(["en", "de"]), "word " * draw.randint(0, 3)
+        ledger.follow(str(day), snapshot(session, *((key, *row) for key, row in corpus.items())), [WORDS])
+        n_docs = Counter(row[:2] for row in corpus.values())
+        n_words = Counter(row[:2] for row in corpus.values() for _ in row[2].split())
+        assert totals(ledger) == {group: (n_docs[group], n_words[group]) for group in n_docs}
+
+
+def test_a_retired_tokenizer_keeps_its_last_totals_and_can_catch_up(session, tmp_path):
+    def follow(day: str, tokenizer: Tokenizer, texts: dict) -> dict:
+        ledger.follow(day, snapshot(session, *((key, "web", "en", text) for key, text in texts.items())), [tokenizer])
+        return {row.tokenizer: (row.n_docs, row.n_tokens) for row in ledger.totals().collect()}
+
+    ledger, later = TokenLedger(session, str(tmp_path)), {1: "a b c d", 3: "f g h i"}
+    follow("monday", WORDS, {1: "a b c", 2: "d e"})
+    assert follow("tuesday", replace(WORDS, version="new"), later) == {"words": (2, 5), "new": (2, 8)}
+    assert follow("wednesday", WORDS, later) == {"words": (2, 8), "new": (2, 8)}
+
+
+def test_megabytes_of_one_character_are_counted_exactly(monkeypatch):
+    count = Tokenizer.from_file("byte_bpe_50k.tiktoken").load()
+    # The vocabulary has no token of two spaces, one of two line feeds and one of four letters a.
+    texts = [" " * 3_000_000, " " * 3_000_000 + "a", "a" + "\n" * 2_000_001 + "a", "a" * 2_000_000]
+    assert count(pa.array(texts)) == [3_000_000, 3_000_000, 1_000_003, 500_000]
+
+    runs = [f"it{space * 10_001}{end}" for space in (" ", "\n", " \t\u2003") for end in ("", "'s", " 1", "\x1c", "\n!")]
+    in_parts = count(pa.array(runs))
+    monkeypatch.setattr(token_counts, "_in_parts", lambda text: [text])
+    assert in_parts == count(pa.array(runs))

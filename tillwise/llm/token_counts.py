@@ -1,10 +1,12 @@
 """Counting the tokens of documents, under named versions of tokenizers."""
 
+import re
 from base64 import b64decode
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import PurePath
 from typing import Self
 
@@ -23,7 +25,12 @@ from tillwise.llm.tokenizer_files import read_vocabulary
 COUNT_SCHEMA = "doc_id long, source string, lang string, tokenizer string, revision long, n_bytes long, n_tokens long"
 
 # How byte-level BPE vocabularies in the tiktoken format cut a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+\z|\s+(?!\S)|\s+"""
+
+# Long runs of Unicode white space, on which the pattern's look-ahead would overflow the matcher's stack.
+LONG_SPACE_CHARS = 10_000
+SPACE = r"[^\S\x1c-\x1f]"
+LONG_SPACE = re.compile(rf"(?<!{SPACE}){SPACE}{{{LONG_SPACE_CHARS},}}")
 
 Counter = Callable[[pa.Array], Sequence[int]]
 
@@ -32,10 +39,22 @@ def _text_by_text(encode: Callable[[str], Sequence]) -> Counter:
     return lambda texts: [len(encode(text or "")) for text in texts.to_pylist()]
 
 
+def _in_parts(text: str) -> list[str]:
+    """A text cut where the look-ahead would cut it, before the last character of each long run of white space.
+
+    The rest of such a run then ends a part, where it is matched without looking ahead.
+    """
+    runs = LONG_SPACE.finditer(text) if len(text) > LONG_SPACE_CHARS else ()
+    cuts = (run.end() - 1 for run in runs if run.end() < len(text))
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 def _from_ranks(content: bytes) -> Counter:
     ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _text_by_text(encoding.encode_ordinary)
+    return lambda texts: [
+        sum(len(encoding.encode_ordinary(part)) for part in _in_parts(text or "")) for text in texts.to_pylist()
+    ]
 
 
 def _from_json(content: bytes) -> Counter:

@@ -53,7 +53,7 @@ class TokenLedger:
         """Delete the documents whose `doc_id` is in `deleted`, then insert or revise `counts`. False for a replay.
 
         `counts` is a result of `count_tokens`. Rows without a doc_id or a tokenizer are left out, and of several for
-        one document and tokenizer the greatest counts.
+        one document and tokenizer the greatest counts. If `deleted` also has a `tokenizer`, only those counts go.
         """
         state = self.log.latest()
         if batch_id in state["batches"]:
@@ -62,9 +62,10 @@ class TokenLedger:
         given = (journal.limit(0) if counts is None else counts).to(StructType.fromDDL(COUNT_SCHEMA))
         added = self.log.write("entries", winning_rows(given.dropna(subset=KEY), KEY).withColumn("sign", F.lit(1)))
 
-        gone = (journal.limit(0) if deleted is None else deleted).select("doc_id")
-        revised = journal.join(self.log.read([added], ENTRY_SCHEMA), KEY, "left_semi").join(gone, "doc_id", "left_anti")
-        outdated = _standing(revised.unionByName(journal.join(gone, "doc_id", "left_semi")))
+        gone = journal.limit(0) if deleted is None else deleted
+        scope = [name for name in KEY if name in gone.columns]
+        revised = journal.join(self.log.read([added], ENTRY_SCHEMA), KEY, "left_semi").join(gone, scope, "left_anti")
+        outdated = _standing(revised.unionByName(journal.join(gone, scope, "left_semi")))
         cancelled = self.log.write("entries", outdated.withColumn("sign", F.lit(-1)))
 
         delta = self.log.read([added, cancelled], ENTRY_SCHEMA).withColumn("n_docs", F.lit(1)).fillna(0)
@@ -84,6 +85,8 @@ class TokenLedger:
 
         Only new and changed documents are tokenized, each whole. Rows without a doc_id are left out, and of rows
         that share one the greatest text counts. Other columns are ignored, and an empty snapshot deletes everything.
+        A tokenizer that is no longer named keeps the totals of the last snapshot that it followed, and catches up if
+        it is named again.
         """
         state = self.log.latest()
         if batch_id in state["batches"]:
@@ -91,11 +94,12 @@ class TokenLedger:
         docs = one_per_id(docs.select("doc_id", "source", "lang", "text"))
         if not state["entries"]:
             return self.commit(batch_id, count_tokens(docs, tokenizers))
-        known = self.counts()
-        versions = F.explode(F.lit([tokenizer.version for tokenizer in tokenizers])).alias("tokenizer")
+        named = [tokenizer.version for tokenizer in tokenizers]
+        known = self.counts().where(F.col("tokenizer").isin(named))
+        versions = F.explode(F.lit(named)).alias("tokenizer")
         stale = docs.select("doc_id", revision()).select("*", versions).join(known, [*KEY, "revision"], "left_anti")
         changed = only(docs, store(stale.select("doc_id").distinct()))
-        deleted = store(known.select("doc_id").join(docs, "doc_id", "left_anti"))
+        deleted = store(known.select(*KEY).join(docs, "doc_id", "left_anti"))
         return self.commit(batch_id, count_tokens(changed, tokenizers), deleted)
 
     def compact(self) -> None:
