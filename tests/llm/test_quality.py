@@ -1,11 +1,12 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
-from tillwise.llm.isolation_forest import IsolationForest
-from tillwise.llm.quality import judge_quality
+from tillwise.llm.isolation_forest import IsolationForest, expected_path
+from tillwise.llm.quality import SCORE_STEPS, judge_quality
 from tillwise.llm.queries import quality_verdicts, read_input
 from tillwise.operators.rows import literal_table
 
@@ -49,3 +50,34 @@ def test_the_forest_isolates_outliers_on_either_side_without_being_shown_any():
     assert centre < 0.5 < 0.65 < min(high, low)
     alike = IsolationForest.fit(np.zeros((1, 2)), np.ones(1, bool), trees=3, points_per_tree=128, seed=1)
     assert np.isfinite(alike.scores(points)).all()
+
+
+def test_scores_follow_from_walking_each_point_down_each_tree():
+    points = np.random.default_rng(1).integers(0, 6, (40, 3)).astype(float)
+    forest = IsolationForest.fit(points, np.ones(40, bool), trees=7, points_per_tree=40, seed=1)
+
+    def path_length(point: np.ndarray, tree: int) -> float:
+        node, company, splits = 1, points, 0
+        while node < forest.thresholds.shape[1] and (threshold := forest.thresholds[tree, node]) < np.inf:
+            feature = forest.features[tree, node]
+            side = point[feature] > threshold
+            node, company, splits = 2 * node + side, company[(company[:, feature] > threshold) == side], splits + 1
+        return splits + expected_path(len(company))
+
+    asked = np.vstack([points, [[99, -99, 2.5]]])
+    means = np.array([np.mean([path_length(point, tree) for tree in range(7)]) for point in asked])
+    assert forest.scores(asked) == pytest.approx(2 ** (-means / expected_path(40)))
+
+
+def test_no_threshold_misjudges_fewer_labelled_rows(session, corpus_dir):
+    labels = read_input(session, corpus_dir, "labels")
+    rows = quality_verdicts(session, corpus_dir).where("NOT base_failed").join(labels, "doc_id").toPandas()
+    errors = [((rows.anomaly_score < step / SCORE_STEPS) != rows.quality).sum() for step in range(SCORE_STEPS + 2)]
+    assert (rows.kept != rows.quality).sum() == min(errors)
+
+
+def test_equal_texts_with_conflicting_labels_share_one_verdict(session):
+    docs = documents(session, dict.fromkeys(range(4), prose(1, 50)))
+    for qualities, kept in (([1, 1, 0, 0], True), ([1, 0, 0, 0], False)):
+        labels = literal_table(session, [*enumerate(qualities), (3, 1)], "doc_id long, quality int")
+        assert {row.kept for row in judge_quality(docs, labels).collect()} == {kept}

@@ -75,3 +75,22 @@ def test_a_query_never_rules_out_a_text_that_its_pattern_matches():
         pattern = "".join(rng.choice(atoms) + rng.choice(repeats) for _ in range(rng.randint(1, 4)))
         query, compiled = trigram_query(pattern), re.compile(pattern, re.ASCII)
         assert all(holds(query, text.encode().lower()) for text in filter(compiled.search, texts)), pattern
+
+
+def test_every_known_format_is_found_by_its_own_rule(session):
+    # Credentials made up for the test: the text before each, and the secret itself.
+    planted = {
+        "private_key": ("", "-----BEGIN RSA PRIVATE KEY-----\nXXXX\n-----END RSA PRIVATE KEY-----"),
+        "github_token": ("", "ghp_" + "X" * 36),
+        "slack_token": ("", "xoxb-" + "X" * 10),
+        "google_key": ("", "AIza" + "X" * 35),
+        "stripe_key": ("", "sk_live_" + "X" * 16),
+        "web_token": ("", ".".join(["eyJ" + "X" * 8] * 3)),
+        "bearer": ("Bearer ", "X" * 20),
+        "url_password": ("https://user:", "XXXX"),
+    }
+    assert planted.keys() == {rule.kind for rule in FORMAT_RULES}
+    texts = dict(enumerate(f"see {lead}{secret}@ now" for lead, secret in planted.values()))
+    found = by_id(find_secrets(documents(session, texts)))
+    for key, (kind, (_, secret)) in enumerate(planted.items()):
+        assert [(span.kind, texts[key][span.start : span.end]) for span in found[key].spans] == [(kind, secret)]

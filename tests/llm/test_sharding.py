@@ -1,11 +1,13 @@
 from collections import Counter
+from random import Random
 from zlib import crc32
 
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 from tillwise.llm.queries import byte_balanced_shards
-from tillwise.llm.sharding import shard_by_bytes, write_shards
+from tillwise.llm.sharding import find_cuts, shard_by_bytes, write_shards
+from tillwise.operators.rows import literal_table
 
 
 def shard_bytes(rows) -> list[int]:
@@ -49,3 +51,15 @@ def test_shards_follow_a_given_order_and_are_written_apart(session, tmp_path):
     write_shards(shard_by_bytes(docs, 3, order=[F.col("doc_id")]), str(tmp_path / "shards"))
     middle = session.read.parquet(str(tmp_path / "shards" / "shard=1")).select("slot", "original.doc_id")
     assert sorted(map(tuple, middle.collect())) == [(0, -2), (1, -1), (2, 0), (3, 1)]
+
+
+def test_cuts_without_tolerance_are_the_nearest_that_a_full_sort_offers(session):
+    draw = Random(2)
+    rows = [("".join(draw.choices("07F", k=6)), draw.choice([1, 5, 400])) for _ in range(500)]
+    total, shares = sum(size for _, size in rows), [0.01, 0.25, 0.5, 0.77, 0.999]
+    possible = [total, *(sum(size for key, size in rows if key < boundary) for boundary, _ in rows)]
+    cuts = find_cuts(literal_table(session, rows, "key string, size long"), [(share, 0) for share in shares])
+    for share, cut in zip(shares, cuts):
+        below = [size for key, size in rows if key < cut.key]
+        assert (cut.bytes_below, cut.rows_below) == (sum(below), len(below))
+        assert abs(cut.bytes_below - share * total) == min(abs(other - share * total) for other in possible)
