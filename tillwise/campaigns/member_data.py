@@ -11,6 +11,7 @@ from tillwise.features.transactions import activity
 from tillwise.loading.sites import SITE, fuel_start
 from tillwise.operators.rows import enrich, lowest_hash_rows
 from tillwise.sources.tables import Tables
+from tillwise.sources.versions import read_parquet
 
 
 def _history_in_force(tables: Tables) -> DataFrame:
@@ -45,7 +46,7 @@ class MemberSource:
     def attach(self, members: DataFrame, tables: Tables) -> DataFrame:
         """Add the columns, or fill their nulls if the members have them. Several rows for a key never multiply one."""
         derive = DERIVED_TABLES.get(self.table)
-        rows = derive(tables) if derive else tables.spark.read.parquet(self.table)
+        rows = derive(tables) if derive else read_parquet(tables.spark, self.table)
         return enrich(members, rows.select(*self.keys, *self.columns), self.keys, self.defaults, lowest_hash_rows)
 
 

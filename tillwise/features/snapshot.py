@@ -10,7 +10,7 @@ from tillwise.codes import WEEK
 from tillwise.functions.text import padded_card_number
 from tillwise.functions.weeks import saturday_of
 from tillwise.sources import files
-from tillwise.sources.versions import read_table
+from tillwise.sources.versions import VersionedTable
 
 
 def conformed_columns(df: DataFrame, requested: Sequence[str]) -> DataFrame:
@@ -25,9 +25,10 @@ class StoredPanel:
     """A table partitioned by week, such as the member cube."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = read_table(spark, path)
-        weeks = [name.removeprefix(f"{WEEK}=") for name in files.child_names(spark, path)]
-        self.last_week = date.fromisoformat(weeks[-1]) if weeks else date.max
+        version = VersionedTable(spark, path).version()
+        self.table = version.read(spark)
+        names = (name for folder in version.folders for name in files.child_names(spark, folder))
+        self.last_week = max((date.fromisoformat(name.removeprefix(f"{WEEK}=")) for name in names), default=date.max)
 
     def as_of(self, day: date, columns: Sequence[str]) -> DataFrame:
         """The week that holds `day`, or the last stored one if that is earlier. Nothing else is read."""

@@ -1,6 +1,7 @@
 """The conformed tables that all jobs read."""
 
 from collections.abc import Callable, Mapping
+from copy import copy
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -85,7 +86,7 @@ class Tables:
         return Tables(self.spark, self.data_dir, config, self._given | {"receipt_headers": headers})
 
     def of_panel(self, panel: Panel) -> "Tables":
-        """The tables for work on a narrow panel alone. They may lack other members' receipts and lines.
+        """The tables for work on a narrow panel alone. They may lack other members' lines.
 
         A raw line does not name its member, so it is ruled out by its receipt before repeats are removed.
         """
@@ -93,10 +94,8 @@ class Tables:
             return self
         receipts = materialize(panel.own(self.receipts))
         lines = self.raw("receipt_lines").where(may_be_among(receipts, RECEIPT))
-        narrowed = Tables(self.spark, self.data_dir, self.config, self._given | {"receipt_lines": lines})
-        narrowed.use_stored("receipts", receipts)
-        # A member may have paid for somebody else's receipt.
-        narrowed.payments = self.payments
+        narrowed = copy(self)
+        narrowed.lines, narrowed._stored = conform.lines(lines, receipts, self.items), self._stored | {"lines"}
         return narrowed
 
     def is_stored(self, name: str) -> bool:

@@ -104,3 +104,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """The current version of a table, or an earlier one by its number."""
     return VersionedTable(spark, path).version(version).read(spark)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table, or else the plain Parquet files at its path."""
+    table = VersionedTable(spark, path)
+    return table.version().read(spark) if table.exists else spark.read.parquet(path)
