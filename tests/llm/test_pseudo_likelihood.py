@@ -1,9 +1,11 @@
+from collections import Counter
 from dataclasses import replace
 from math import isclose, isfinite, log
 from random import Random
 from statistics import median
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 from tillwise.llm import pseudo_likelihood as masked
@@ -114,3 +116,34 @@ def test_every_document_of_the_corpus_is_scored_better_than_by_chance(session, c
     found = by_id(pseudo_likelihood_scores(session, corpus_dir))
     kinds = len({word for text in corpus.values() for word in text.lower().split()})
     assert found.keys() == corpus.keys() and 1 < median(row.pseudo_perplexity for row in found.values()) < kinds / 20
+
+
+def test_a_document_scores_the_sum_of_its_tokens_predicted_one_by_one(session):
+    texts = {key: " ".join(Random(key).choices(prose(1, 30).split(), k=3 * key)) for key in range(9)}
+    settings = masked.ModelSettings(vocabulary=12, own_embeddings=6, own_classes=2, ending_classes=3)
+    vocabulary = masked.build_vocabulary(documents(session, texts), settings)
+    numbered = masked.number_tokens(documents(session, texts), vocabulary)
+    model = masked.train_model(numbered, vocabulary, settings)
+    model = replace(model, weights=np.random.default_rng(0).normal(0, 0.3, len(model.weights)))
+
+    counts = Counter(" ".join(texts.values()).split())
+    codes = masked._token_codes(pa.array(list(counts)))[0]
+    ranks = vocabulary.codes.get_indexer(codes)
+    number = dict(zip(counts, np.where(ranks >= 0, masked.ENDINGS + ranks, codes % masked.ENDINGS)))
+    embeddings, inner, inner_bias, outer, outer_bias, by_member, member_bias = model.network._layers(model.weights)
+
+    def chance(words: list[str], at: int) -> float:
+        sides = (at - 2, at - 1, at + 1, at + 2)
+        rows = [vocabulary.rows[number[words[side]]] if 0 <= side < len(words) else 0 for side in sides]
+        hidden = np.tanh(inner @ embeddings[rows].ravel() + inner_bias[:, 0])
+        own_class, member = (by_number[number[words[at]]] for by_number in (vocabulary.classes, vocabulary.members))
+        classes, members = np.exp(outer @ hidden + outer_bias[:, 0]), np.exp(by_member @ hidden + member_bias[:, 0])
+        rivals = members[slice(*vocabulary.member_bounds[own_class : own_class + 2])]
+        alike = sum(count for word, count in counts.items() if vocabulary.members[number[word]] == member)
+        # The pool of an ending keeps one occurrence for tokens that the corpus lacks.
+        alike += member in vocabulary.members[: masked.ENDINGS]
+        return classes[own_class] / classes.sum() * members[member] / rivals.sum() * counts[words[at]] / alike
+
+    for key, row in by_id(masked.score(numbered, model)).items():
+        words = texts[key].split()
+        assert isclose(row.log_likelihood, sum(log(chance(words, at)) for at in range(len(words))), rel_tol=1e-6)

@@ -295,7 +295,8 @@ def score_documents(docs: DataFrame, settings: ModelSettings = ModelSettings())
 
     A null or wordless text has no tokens, a log-likelihood of 0 and a null perplexity. Texts of any length are
     scored whole, and no context reaches from one text into another. Repeated rows and rows without an id are each
-    scored. Other columns are ignored, and an empty table gives an empty result.
+    scored. Equally frequent tokens are ranked by their hash. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     vocabulary = build_vocabulary(docs, settings)
     numbered = store(number_tokens(docs, vocabulary))
