@@ -396,7 +396,7 @@ RETURNED = LOADING | QUALITY | FEATURES | PRODUCTS | MODELS | OFFERS | RANKING |
 # What jobs leave in their output folder besides.
 STORED = [
     ("conform_receipt_lines", f"lines/week_end={ago(98)}/*.parquet", Example("amount", [(10,), (20,), (40,)])),
-    ("conform_payments", f"archive/{AS_OF}/payments/*.parquet", Example("sum(sales_pymt_amt)", [(100,)])),
+    ("conform_payments", f"archive/{AS_OF}/payments/week_end=*/*.parquet", Example("sum(sales_pymt_amt)", [(100,)])),
     (
         "conform_payments",
         "findings/payments/*.json",

@@ -62,12 +62,9 @@ def write_mail_files(out: Outputs, records: DataFrame, campaigns: list[int], par
     A folder that it replaces is kept under `SUPERSEDED_FILES`.
     """
     spark, run = out.spark, uuid4().hex
-    drafts = out.path(f"{MAIL_FILES}/_drafts-{run}")
-    files.make_session_folder(spark, drafts)
-    replace(SPLITTABLE_CSV, header=False).write(records, f"{drafts}/pieces", [CAMPAIGN])
     header = SPLITTABLE_CSV.sep.join(records.drop(CAMPAIGN).columns) + "\n"
 
-    def assemble(name: str) -> None:
+    def assemble(drafts: str, name: str) -> None:
         folder, finished, target = f"{drafts}/pieces/{name}", f"{drafts}/{name}", out.path(f"{MAIL_FILES}/{name}")
         pieces = [f"{folder}/{piece}" for piece in files.child_names(spark, folder)]
         for part in range(max(min(parts, len(pieces)), 1)):
@@ -79,7 +76,10 @@ def write_mail_files(out: Outputs, records: DataFrame, campaigns: list[int], par
             files.rename(spark, target, out.path(f"{SUPERSEDED_FILES}/{run}/{name}"))
         files.rename(spark, finished, target)
 
-    in_parallel(spark, *(partial(assemble, f"{CAMPAIGN}={number}") for number in campaigns if number is not None))
+    with files.draft_folder(spark, out.path(MAIL_FILES)) as drafts:
+        replace(SPLITTABLE_CSV, header=False).write(records, f"{drafts}/pieces", [CAMPAIGN], "errorifexists")
+        names = (f"{CAMPAIGN}={campaign}" for campaign in campaigns if campaign is not None)
+        in_parallel(spark, *(partial(assemble, drafts, name) for name in names))
     stored = SPLITTABLE_CSV.read(out.spark, out.path(MAIL_FILES), records.schema)
     return stored.where(F.col(CAMPAIGN).isin(campaigns)).select(*records.columns)
 

@@ -1,9 +1,10 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +60,18 @@ def make_session_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder that readers of its parent do not see, and that goes away with whatever is left in it."""
+    path = f"{parent}/_draft-{uuid4().hex}"
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder within one file system. An existing target is refused."""
     file_system, origin = locate(spark, source)
