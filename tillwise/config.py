@@ -19,8 +19,8 @@ class RunConfig:
     output_dir: where results are written. Unset, they go to scratch space and last for the session.
     loaded_dir: output folder of a weekly load. Set, jobs read its conformed tables instead of
         cleaning the raw ones again.
-    scores_dir: output folder of `cf_recommend`. Set, its model scores are ranked and judged instead of
-        the exact baseline's.
+    scores_dir: output folder of `recommender_end_to_end` or `cf_recommend`. Set, its model scores are ranked and
+        judged instead of the exact baseline's.
     campaign: the campaign to plan or audit. Unset, the newest one is taken.
     force: allows protected outputs to be replaced and finished stages to run again.
     stop_on_failure: makes a failed data check raise instead of being only reported.
