@@ -10,9 +10,10 @@ from tests.comparison import by_key
 from tillwise.config import RunConfig
 from tillwise.offers.planning import OfferPlan
 from tillwise.plans import propensity
-from tillwise.plans.propensity import compare_features, propensity_end_to_end
+from tillwise.plans.propensity import propensity_end_to_end
 from tillwise.plans.recommender import recommender_end_to_end
 from tillwise.plans.resume import Progress
+from tillwise.propensity.metrics import compare_features
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import Tables
 

@@ -50,18 +50,6 @@ class RefreshDesign:
     spend_kind: str = "forest"
 
 
-def compare_features(history: DataFrame, run_id: str) -> DataFrame:
-    """One run's top features beside their averages over the other runs, up to its day, that had them at the top."""
-    own = history.where(F.col("run_id") == run_id)
-    earlier = history.where((F.col("run_id") != run_id) & (F.col("as_of") <= own.agg(F.max("as_of")).scalar()))
-    averages = earlier.groupBy("model", "feature").agg(
-        F.count("*").alias("earlier_runs"),
-        F.avg("rank").alias("mean_rank"),
-        F.avg("importance").alias("mean_importance"),
-    )
-    return own.join(averages, ["model", "feature"], "left").fillna(0, "earlier_runs")
-
-
 class ModelRefresh:
     """The stages of one run. Each reads only what earlier stages stored, so any can be resumed."""
 
@@ -122,7 +110,7 @@ class ModelRefresh:
         rows = [(model, rank, *feature) for model, name in MODELS.items() for rank, feature in leading(name)]
         top = literal_table(self.out.spark, rows, "model string, rank int, feature string, importance double")
         history = self.progress.record(FEATURE_HISTORY, top)
-        self.out.table(FEATURE_REPORT, compare_features(history, self.progress.run_id))
+        self.out.table(FEATURE_REPORT, metrics.compare_features(history, self.progress.run_id))
 
 
 def propensity_end_to_end(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, **options) -> DataFrame:
