@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillwise.config import RunConfig
+from tillwise.sources import files
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -41,6 +43,22 @@ def shuffled_rows(df: DataFrame, column: str) -> list[int]:
     return [step.metrics().apply("shuffleRecordsWritten").value() for step in carrying]
 
 
+@contextmanager
+def stopping_at(folder: str) -> Iterator[None]:
+    """Make the first rename into a folder fail, and expect that failure. Jobs in the background are not affected."""
+    rename, stopped = files.rename, []
+
+    def rename_or_stop(spark: SparkSession, source: str, target: str) -> None:
+        if target.startswith(folder) and not stopped:
+            stopped.append(target)
+            raise OSError("made to stop")
+        rename(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made to stop"):
+        patch.setattr(files, "rename", rename_or_stop)
+        yield
+
+
 def watched_writer(df: DataFrame) -> DataFrameWriter:
     """Stands in for `DataFrame.write`, and keeps the plan of whatever a watched job writes."""
     if job := df.sparkSession.sparkContext.getLocalProperty(WATCHED_JOB):

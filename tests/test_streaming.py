@@ -1,11 +1,14 @@
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 
 from tests.builders import AS_OF, ago, header, table, tuples
+from tests.running import stopping_at
 from tillwise.config import RunConfig
 from tillwise.sources.delimited import FEEDS
 from tillwise.sources.schemas import COUPON_EVENTS, RECEIPT_HEADERS
+from tillwise.sources.versions import read_table
 from tillwise.streaming import jobs
 from tillwise.streaming.clips import ClipCounter
 from tillwise.streaming.receipts import ReceiptLedger
@@ -24,30 +27,44 @@ def clip(code, day, kind="Activation"):
     return {"usercode": code, "eventtype": kind, "eventdatetime": datetime(day.year, day.month, day.day, 23, 30)}
 
 
-def test_a_correction_moves_a_receipt_even_if_the_run_stops_halfway(spark, config, monkeypatch):
+@pytest.mark.parametrize("unpublished", ["weekly_site_totals", "receipts"])
+def test_a_correction_moves_a_receipt_even_if_the_run_stops_halfway(spark, config, unpublished):
     arrive(spark, config, "receipt_headers", [header(1, ago(70), extract_dt=ago(69)), header(2), header(2)])
     assert tuples(jobs.stream_receipt_totals(spark, "", config)) == [(31, ago(70), 1, 1, 10), (31, AS_OF, 1, 1, 10)]
 
-    def stop(*_):
-        raise InterruptedError("stopped between the receipts and their totals")
-
     stale = header(2, extract_dt=ago(7), tot_sales_amt=99)
     arrive(spark, config, "receipt_headers", [header(1, tot_sales_amt=7), stale, header(2**40, ago(700), None)])
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped between"):
-        patch.setattr(ReceiptLedger, "_recount", stop)
+    with stopping_at(f"{config.output_dir}/receipt_stream/{unpublished}"):
         jobs.stream_receipt_totals(spark, "", config)
+    receipts = read_table(spark, f"{config.output_dir}/receipt_stream/receipts")
+    assert tuples(receipts, "purch_hdr_id", "purch_dt") == [(1, ago(70)), (2, AS_OF)]
     assert tuples(jobs.stream_receipt_totals(spark, "", config)) == [(31, ago(700), 1, 0, 10), (31, AS_OF, 2, 1, 17)]
 
 
 def test_a_batch_leaves_untouched_ranges_of_receipts_alone(spark, tmp_path):
-    ledger = ReceiptLedger(str(tmp_path), AS_OF, ids_per_range=10)
+    ledger = ReceiptLedger(str(tmp_path), ids_per_range=10)
     ledger.apply(table(spark, RECEIPT_HEADERS, [header(1), header(11)]), 0)
-    first_range = set((tmp_path / "receipts" / "id_range=0").iterdir())
+    opened = ledger.receipts.read(spark)
     ledger.apply(table(spark, RECEIPT_HEADERS, [header(12, member=2)]), 1)
-    assert set((tmp_path / "receipts" / "id_range=0").iterdir()) == first_range
+    shared = set(opened.inputFiles()) & set(ledger.receipts.read(spark).inputFiles())
+    assert tuples(spark.read.parquet(*shared), "purch_hdr_id") == [(1,)]
+    assert tuples(opened, "purch_hdr_id") == [(1,), (11,)]
     assert tuples(ledger.totals.read(spark)) == [(31, AS_OF, 3, 2, 30)]
 
 
+def test_a_receipt_that_came_early_counts_once_its_week_is_closed(spark, config):
+    odd = [header(None), header(3, None), header(4, date(1900, 1, 1)), header(5, date(9999, 12, 31))]
+    arrive(spark, config, "receipt_headers", [header(1, ago(7)), header(2), *odd])
+    assert tuples(jobs.stream_receipt_totals(spark, "", replace(config, as_of=ago(7)))) == [(31, ago(7), 1, 1, 10)]
+    assert tuples(jobs.stream_receipt_totals(spark, "", config)) == [(31, week, 1, 1, 10) for week in (ago(7), AS_OF)]
+
+
+def test_an_empty_batch_leaves_empty_tables(spark, tmp_path):
+    ledger = ReceiptLedger(str(tmp_path))
+    ledger.apply(table(spark, RECEIPT_HEADERS, []), 0)
+    assert tuples(ledger.receipts.read(spark)) == tuples(ledger.totals.read(spark)) == []
+
+
 def test_clips_add_up_across_runs_however_late(spark, config):
     arrive(spark, config, "member_usercodes", [(1, "shared"), (2, "shared"), (2, "shared")])
     arrive(
@@ -69,3 +86,5 @@ def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path):
     for batch_id in (0, 1, 1):
         counter.apply(batch, batch_id)
     assert tuples(counter.counts.read(spark), "clips") == [(4,)]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        counter.apply(batch, 0)

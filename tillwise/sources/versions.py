@@ -6,9 +6,10 @@ previous version whole, a reader keeps the version that it opened, and nothing i
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,46 +19,85 @@ from pyspark.sql.types import StructType
 from tillwise.operators.rows import union_all
 from tillwise.sources import files
 
+KEY_FOLDER = "of_key"
+
+# What Spark names the folder of a null or empty value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _key_of(folder: str) -> str:
+    return unquote(posixpath.basename(folder).removeprefix(f"{KEY_FOLDER}="))
+
 
 @dataclass(frozen=True)
 class Version:
-    """The Parquet folders that together hold a table's rows."""
+    """The Parquet folders that together hold a table's rows. If it is `keyed`, each holds one value of a column."""
 
     folders: tuple[str, ...]
     schema: StructType
+    keyed: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, with their columns in the original order even if there are none."""
-        parts = (spark.read.schema(self.schema).parquet(folder).to(self.schema.toNullable()) for folder in self.folders)
-        return union_all(parts)
+        scans = [self.folders] if self.keyed else [[folder] for folder in self.folders]
+        return union_all(spark.read.schema(self.schema).parquet(*scan).to(self.schema.toNullable()) for scan in scans)
 
     def after(self, earlier: Self | None) -> Self:
         """These rows added to those of an earlier version."""
         return replace(self, folders=(*earlier.folders, *self.folders)) if earlier else self
 
+    def over(self, earlier: Self) -> Self:
+        """These keys' rows, and an earlier keyed version's rows of all other keys."""
+        by_key = {_key_of(folder): folder for folder in (*earlier.folders, *self.folders)}
+        return replace(self, folders=tuple(by_key.values()))
+
+    def only(self, keys: Iterable[str | None]) -> Self:
+        """The part of a keyed version that holds some values, given as Spark casts them to text."""
+        wanted = {key or NO_VALUE for key in keys}
+        return replace(self, folders=tuple(folder for folder in self.folders if _key_of(folder) in wanted))
 
-class VersionedTable:
-    """A table as it stood when this handle was opened, which is what a version published through it replaces."""
+
+class VersionedFolder:
+    """A folder as it stood when this handle was opened, which is what a manifest published through it replaces."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, files.normalised(spark, path)
         manifests = files.child_names(spark, f"{self.path}/_versions")
         self.number = int(manifests[-1].removesuffix(".json")) if manifests else 0
 
-    def _manifest(self, number: int) -> str:
+    def _manifest_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:012}.json"
 
     @property
     def exists(self) -> bool:
         return self.number > 0
 
+    def unused_path(self) -> str:
+        return f"{self.path}/data-{uuid4().hex}"
+
+    def manifest(self, number: int | None = None) -> dict:
+        """The current manifest, or an earlier one by its number from 1."""
+        manifest = files.read_json(self.spark, self._manifest_path(number or self.number))
+        if manifest is None:
+            raise FileNotFoundError(f"no complete table or model at {self.path}")
+        return manifest
+
+    def switch_to(self, manifest: dict) -> None:
+        """Publish the next manifest. It is refused if another writer has published since this handle was opened."""
+        draft = f"{self.path}/_versions/_{uuid4().hex}.json"
+        files.write_json(self.spark, draft, manifest)
+        files.rename(self.spark, draft, self._manifest_path(self.number + 1))
+        self.number += 1
+
+
+class VersionedTable(VersionedFolder):
+    """A folder whose manifests name the versions of a table."""
+
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one by its number from 1."""
-        manifest = files.read_json(self.spark, self._manifest(number or self.number))
-        if manifest is None:
-            raise FileNotFoundError(f"no complete table at {self.path}")
+        manifest = self.manifest(number)
         folders = (files.normalised(self.spark, f"{self.path}/{folder}") for folder in manifest["folders"])
-        return Version(tuple(folders), StructType.fromJson(manifest["schema"]))
+        return Version(tuple(folders), StructType.fromJson(manifest["schema"]), manifest.get("keyed", False))
 
     def stage(
         self, df: DataFrame, partition_by: Sequence[str] = (), row_id: str | None = None, arranged: bool = False
@@ -74,21 +114,26 @@ class VersionedTable:
             df = df.hint("rebalance", *partition_by)
         if row_id:
             df = df.select(F.monotonically_increasing_id().alias(row_id), "*")
-        folder = f"{self.path}/data-{uuid4().hex}"
+        folder = self.unused_path()
         df.write.partitionBy(*partition_by).parquet(folder)
         return Version((folder,), df.schema)
 
-    def publish(self, version: Version) -> None:
-        """Make a version the current one. It is refused if another writer has published since this handle was opened.
+    def stage_by_key(self, df: DataFrame, key: str) -> Version:
+        """Write a keyed version, whose folders a later one can keep or replace one by one.
+
+        The key stays in the files, so that folders of any number of writes are read in a single scan.
+        """
+        (parent,) = self.stage(df.withColumn(KEY_FOLDER, F.col(key).cast("string")), [KEY_FOLDER]).folders
+        return Version(tuple(f"{parent}/{name}" for name in files.child_names(self.spark, parent)), df.schema, True)
+
+    def publish(self, version: Version, **notes: object) -> None:
+        """Make a version the current one, with any `notes` in its manifest.
 
         The version may be an earlier one, which rolls the table back, or another table's, which copies no rows. Its
         folders are named relative to the table, so a tree of tables can be moved as a whole.
         """
         folders = [posixpath.relpath(folder, self.path) for folder in version.folders]
-        draft = f"{self.path}/_versions/_{uuid4().hex}.json"
-        files.write_json(self.spark, draft, {"folders": folders, "schema": version.schema.jsonValue()})
-        files.rename(self.spark, draft, self._manifest(self.number + 1))
-        self.number += 1
+        self.switch_to(notes | {"folders": folders, "schema": version.schema.jsonValue(), "keyed": version.keyed})
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:

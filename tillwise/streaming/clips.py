@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.codes import MEMBER, WEEK
 from tillwise.features.coupons import is_clip
 from tillwise.loading import conform
-from tillwise.streaming.table import StreamedTable
+from tillwise.streaming.table import StreamedTable, Update
 
 COUNTS = "mbrshp_sid bigint, week_end date, clips bigint, last_clip date, month date"
 
@@ -32,10 +32,9 @@ class ClipCounter:
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def added() -> DataFrame:
-            both = self.counts.partitions_of(batch).unionByName(batch)
-            return both.groupBy(MEMBER, WEEK, "month").agg(
-                F.sum("clips").alias("clips"), F.max("last_clip").alias("last_clip")
-            )
-
-        self.counts.replace(batch.sparkSession, batch_id, added)
+        """Add a batch of `clips`, unless it is the replay of one that was added already."""
+        counts = Update(batch.sparkSession, self.counts, batch_id)
+        if not counts.is_published:
+            both = counts.rows_for(batch).unionByName(batch).groupBy(MEMBER, WEEK, "month")
+            counts.stage(both.agg(F.sum("clips").alias("clips"), F.max("last_clip").alias("last_clip")))
+            counts.publish()

@@ -22,9 +22,9 @@ def stream_receipt_totals(
 ) -> DataFrame:
     """Upsert arriving header files into a receipt table, and return the weekly totals per site."""
     folder = Outputs(spark, config).path("receipt_stream")
-    ledger = ReceiptLedger(folder, config.as_of)
+    ledger = ReceiptLedger(folder)
     drain(_arrivals(spark, "receipt_headers", config, files_per_batch), ledger.apply, f"{folder}/checkpoint")
-    return ledger.totals.read(spark)
+    return ledger.totals_until(spark, config.as_of)
 
 
 def stream_weekly_clips(

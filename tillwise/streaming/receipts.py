@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwise.codes import DAY, MEMBER, RECEIPT, WEEK
 from tillwise.functions.numbers import money, total
-from tillwise.functions.weeks import span_start, week_end
-from tillwise.loading.conform import FIRST_RECEIPT_DAY, dated_receipts
+from tillwise.functions.weeks import week_end
+from tillwise.loading.conform import FIRST_RECEIPT_DAY
 from tillwise.operators.rows import union_labelled
 from tillwise.sources.schemas import RECEIPT_HEADERS
-from tillwise.streaming.table import StreamedTable
+from tillwise.streaming.table import StreamedTable, Update
 
 TOTALS = "site_nbr bigint, week_end date, receipts bigint, shoppers bigint, total_sales decimal(18,2)"
 
@@ -24,45 +24,58 @@ def weekly_site_totals(receipts: DataFrame) -> DataFrame:
     )
 
 
+def _in_weeks(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(DAY) >= FIRST_RECEIPT_DAY).withColumn(WEEK, week_end(DAY))
+
+
 class ReceiptLedger:
     """The winning header of every receipt seen so far, and the totals that follow from them.
 
     The stored table is the state, so no row is ever too late. A correction may change a receipt's
-    date, so the table is partitioned by ranges of ids; ids rise with time, and a batch touches few ranges.
+    date, so the table is keyed by ranges of ids; ids rise with time, and a batch touches few ranges.
     An index of the ranges that each week has receipts in keeps a recount from opening the others.
     """
 
-    def __init__(self, folder: str, as_of: date, ids_per_range: int = 10_000_000, ranges: int = 8192):
-        self.as_of = as_of
+    def __init__(self, folder: str, ids_per_range: int = 10_000_000, ranges: int = 8192):
         self.id_range = F.pmod(F.expr(f"{RECEIPT} div {ids_per_range}"), F.lit(ranges)).cast("int")
         self.receipts = StreamedTable(f"{folder}/receipts", f"{RECEIPT_HEADERS}, id_range int", "id_range")
         self.totals = StreamedTable(f"{folder}/weekly_site_totals", TOTALS)
         self.week_ranges = StreamedTable(f"{folder}/week_ranges", "week_end date, id_range int")
 
+    def totals_until(self, spark: SparkSession, as_of: date) -> DataFrame:
+        """The totals of the weeks up to a Saturday. Later weeks are kept too, and appear once their day has come."""
+        return self.totals.read(spark).where(F.col(WEEK) <= as_of)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = self.receipts.replace(spark, batch_id, lambda: self._merge(batch))
-        seen = merged.select(week_end(DAY).alias(WEEK), "id_range")
-        self.week_ranges.replace(spark, batch_id, lambda: self.week_ranges.read(spark).union(seen).distinct())
-        days = merged.select(F.explode("changed_days").alias(DAY))
-        changed = days.where(F.col(DAY).between(FIRST_RECEIPT_DAY, self.as_of)).select(week_end(DAY)).distinct()
-        if weeks := [row[0] for row in changed.collect()]:
-            self.totals.replace(spark, batch_id, lambda: self._recount(spark, weeks))
-
-    def _merge(self, batch: DataFrame) -> DataFrame:
+        """Take in a batch. The receipts are published last, so their totals are never behind them.
+
+        After a stop before that, the replayed batch finds the same changes and counts the same weeks again.
+        """
+        receipts, index, totals = (
+            Update(batch.sparkSession, table, batch_id) for table in (self.receipts, self.week_ranges, self.totals)
+        )
+        if receipts.is_published:
+            return
+        merged = receipts.stage(self._merge(batch, receipts))
+        changes = _in_weeks(merged.select(F.explode("changed_days").alias(DAY), "id_range"))
+        entries = union_labelled("changed", {False: index.rows(), True: changes})
+        ranges = index.stage(entries.groupBy(WEEK, "id_range").agg(F.bool_or("changed").alias("changed")))
+
+        # Distinct shoppers cannot be adjusted, so the changed weeks are counted again; the rest are kept.
+        weeks = ranges.where("changed").select(WEEK)
+        nearby = _in_weeks(receipts.rows_for(ranges.join(weeks, WEEK, "left_semi")))
+        recounted = weekly_site_totals(nearby.join(weeks, WEEK, "left_semi"))
+        totals.stage(totals.rows().join(weeks, WEEK, "left_anti").unionByName(recounted))
+        for update in (index, totals, receipts):
+            update.publish()
+
+    def _merge(self, batch: DataFrame, receipts: Update) -> DataFrame:
         """The touched ranges after the batch. A changed receipt lists its old and new day in `changed_days`."""
-        arrived = batch.withColumn("id_range", self.id_range)
+        arrived = batch.where(F.col(RECEIPT).isNotNull()).withColumn("id_range", self.id_range)
         header = F.struct(*(column for column in batch.columns if column != RECEIPT))
-        versions = union_labelled("_stored", {True: self.receipts.partitions_of(arrived), False: arrived})
+        versions = union_labelled("_stored", {True: receipts.rows_for(arrived), False: arrived})
         merged = versions.groupBy(RECEIPT, "id_range").agg(
             F.max(header).alias("new"), F.max(F.when(F.col("_stored"), header)).alias("old")
         )
         days = F.when(~F.col("new").eqNullSafe(F.col("old")), F.array(f"old.{DAY}", f"new.{DAY}"))
         return merged.select(RECEIPT, "new.*", "id_range", days.alias("changed_days"))
-
-    def _recount(self, spark: SparkSession, weeks: list[date]) -> DataFrame:
-        """Distinct shoppers cannot be adjusted, so the changed weeks are counted again; the rest are kept."""
-        holding = self.receipts.partitions_of(self.week_ranges.read(spark).where(F.col(WEEK).isin(weeks)))
-        nearby = holding.where(F.col(DAY).between(span_start(min(weeks)), max(weeks)))
-        recounted = weekly_site_totals(dated_receipts(nearby, self.as_of).where(F.col(WEEK).isin(weeks)))
-        return self.totals.read(spark).where(~F.col(WEEK).isin(weeks)).unionByName(recounted)

@@ -1,56 +1,65 @@
-"""A Parquet table that a stream rewrites batch by batch."""
+"""Versioned tables that a stream changes batch by batch."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators.rows import literal_table
-from tillwise.sources import files
+from tillwise.sources.versions import Version, VersionedTable
 
 
 @dataclass(frozen=True)
 class StreamedTable:
-    """A stored table whose updates survive a stop at any point.
+    """A table that gets one version per batch, and is empty before the first.
 
-    A batch's new content is first staged beside the table and only then copied over it. A replayed
-    batch finds its staged content and copies that again, so it neither counts twice nor reads a
-    half-written table. With `partition` set, only the partitions present in the content are replaced.
+    With a `key`, a column of few values, a batch writes only the values that it touches and shares the others' files
+    with the version before it.
     """
 
     path: str
     schema: str
-    partition: str | None = None
+    key: str | None = None
+
+    def current(self, stored: VersionedTable) -> Version:
+        return stored.version() if stored.exists else Version((), StructType.fromDDL(self.schema), keyed=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not files.exists(spark, self.path):
-            return literal_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(self.path)
-
-    def partitions_of(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that a batch touches."""
-        touched = [row[0] for row in batch.select(self.partition).distinct().collect()]
-        return self.read(batch.sparkSession).where(F.col(self.partition).isin(touched))
-
-    def replace(self, spark: SparkSession, batch_id: int, content: Callable[[], DataFrame]) -> DataFrame:
-        """Apply one batch, and return its staged content, which may have further columns."""
-        staging, marker = f"{self.path}_staging/rows", f"{self.path}_staging/batch.json"
-        if (staged := files.read_json(spark, marker)) is None or staged["batch"] != batch_id:
-            rows = content()
-            rows.write.mode("overwrite").parquet(staging)
-            staged = {"batch": batch_id, "schema": rows.schema.jsonValue()}
-            files.write_json(spark, marker, staged)
-
-        rows = spark.read.schema(StructType.fromJson(staged["schema"])).parquet(staging)
-        table = rows.select(*StructType.fromDDL(self.schema).names)
-        if self.partition:
-            writer = table.hint("rebalance", self.partition).write.partitionBy(self.partition)
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        else:
-            table.write.mode("overwrite").parquet(self.path)
-        return rows
+        return self.current(VersionedTable(spark, self.path)).read(spark)
+
+
+class Update:
+    """One batch's change to a table. The batch sees what it has staged; nobody else does until it is published.
+
+    The manifest that publishes the rows also names the batch, so a replayed batch knows whether it `is_published`.
+    """
+
+    def __init__(self, spark: SparkSession, table: StreamedTable, batch_id: int):
+        self.spark, self.key, self.batch_id = spark, table.key, batch_id
+        self.stored = VersionedTable(spark, table.path)
+        self.version = table.current(self.stored)
+        last_batch = self.stored.manifest()["batch"] if self.stored.exists else -1
+        if batch_id < last_batch:
+            raise ValueError(f"{table.path} holds batch {last_batch}, so batch {batch_id} is from another checkpoint")
+        self.is_published = batch_id == last_batch
+
+    def rows(self) -> DataFrame:
+        return self.version.read(self.spark)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in another table. No other key's folder is opened."""
+        touched = keys.select(F.col(self.key).cast("string")).distinct().collect()
+        return self.version.only(value for (value,) in touched).read(self.spark)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write rows in place of the table's, or of those with their keys, and return them with any further columns."""
+        written = self.stored.stage_by_key(rows, self.key) if self.key else self.stored.stage(rows)
+        self.version = replace(written.over(self.version) if self.key else written, schema=self.version.schema)
+        return written.read(self.spark)
+
+    def publish(self) -> None:
+        self.stored.publish(self.version, batch=self.batch_id)
 
 
 def drain(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
