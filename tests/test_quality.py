@@ -46,7 +46,8 @@ def test_a_first_run_seeds_the_baseline_that_the_next_compares_with(spark, tmp_p
     def run(headers):
         feeds = {"receipt_headers": headers, "receipt_lines": [], "receipt_payments": [], "item_master": []}
         for feed, rows in feeds.items():
-            FEEDS[feed].dialect.write(table(spark, FEEDS[feed].schema, rows), f"{config.extract_dir}/{feed}")
+            extract = table(spark, FEEDS[feed].schema, rows)
+            FEEDS[feed].dialect.write(extract, f"{config.extract_dir}/{feed}", mode="overwrite")
         report = jobs.check_aggregate_drift(spark, "", config, rebuild_prior=False)
         return tuples(report.where("stage = 'receipts' and metric = 'rows' and baseline = 'prior'"), "drift", "passed")
 

@@ -1,15 +1,25 @@
 import shutil
 
+import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from tests.builders import AS_OF, ago, header, table, tables_of, tuples
+from tests.running import plan_of, stopping_at
 from tillwise.config import RunConfig
 from tillwise.loading import stages
+from tillwise.recommender.model import FactorModel
 from tillwise.sources import files
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.versions import VersionedTable, read_table, write_table
 
 
+@pytest.fixture
+def out(spark, tmp_path):
+    return Outputs(spark, RunConfig(output_dir=str(tmp_path)))
+
+
 def numbers(spark, *values):
     return table(spark, "n int", zip(values))
 
@@ -73,3 +83,54 @@ def test_a_load_writes_once_and_its_archive_points_there_wherever_the_folder_goe
     archived = [read_table(spark, f"{tmp_path}/there/archive/{day}/receipts") for day in (ago(7), AS_OF)]
     assert [rows.count() for rows in archived] == [2, 3]
     assert all("/there/receipts/" in path for rows in archived for path in rows.inputFiles())
+
+
+def test_a_keyed_version_replaces_only_its_own_keys_and_is_read_in_one_scan(spark, tmp_path):
+    def staged(*rows):
+        return VersionedTable(spark, str(tmp_path)).stage_by_key(table(spark, "key string, n int", rows), "key")
+
+    both = staged(("a/b=*", 4), ("new", 5)).over(staged(("a/b=*", 1), ("kept", 2), (None, 3)))
+    assert tuples(both.read(spark)) == [("a/b=*", 4), ("kept", 2), ("new", 5), (None, 3)]
+    assert tuples(both.only(["a/b=*", None, "absent"]).read(spark), "n") == [(3,), (4,)]
+    assert plan_of(both.read(spark)).count("FileScan") == 1
+
+
+def test_csv_files_stay_until_their_successors_are_whole_and_in_place(spark, out, tmp_path):
+    def texts(pattern):
+        return {value for path in tmp_path.glob(pattern) for value in path.read_text().split()}
+
+    out.csv("feed", numbers(spark, 1))
+    with pytest.raises(Exception, match="made to fail"):
+        out.csv("feed", spark.range(1).selectExpr("int(raise_error('made to fail')) as n"))
+    with stopping_at(out.path("feed")):
+        out.csv("feed", numbers(spark, 2))
+    assert texts("**/*.csv") == texts("feed/*.csv") == {"n", "1"}
+    assert tuples(out.csv("feed", numbers(spark, 3))) == [(3,)]
+    assert texts("superseded/feed/*/*.csv") == {"n", "1"}
+
+
+def test_a_factor_model_is_never_loaded_half_old_and_half_new(spark, out):
+    def save(factor):
+        tastes = table(spark, "mbrshp_sid bigint, taste array<float>", [(1, [factor])])
+        FactorModel(tastes, ["tea"], np.array([[factor]], np.float32)).save(out, "model")
+
+    def loaded():
+        model = FactorModel.load(out, "model")
+        return [model.tastes.first().taste, *model.traits.tolist()]
+
+    save(1.0)
+    with stopping_at(out.path("model/categories")):
+        save(2.0)
+    assert loaded() == [[1], [1]]
+    save(3.0)
+    assert loaded() == [[3], [3]]
+
+
+def test_a_saved_pipeline_outlives_a_stopped_save(out):
+    def save(statement):
+        out.artifact("pipeline", PipelineModel([SQLTransformer(statement=statement)]).save)
+
+    save("select 1 from __THIS__")
+    with stopping_at(out.path("pipeline")):
+        save("select 2 from __THIS__")
+    assert PipelineModel.load(out.artifact_path("pipeline")).stages[0].getStatement() == "select 1 from __THIS__"

@@ -72,12 +72,10 @@ def write_mail_files(out: Outputs, records: DataFrame, campaigns: list[int], par
             files.write_text(spark, f"{folder}/header", header)
             files.concatenate(spark, [f"{folder}/header", *pieces[part::parts]], f"{folder}/{file_name}")
             files.rename(spark, f"{folder}/{file_name}", f"{finished}/{file_name}")
-        if files.exists(spark, target):
-            files.rename(spark, target, out.path(f"{SUPERSEDED_FILES}/{run}/{name}"))
-        files.rename(spark, finished, target)
+        files.put_in_place(spark, finished, target, out.path(f"{SUPERSEDED_FILES}/{run}/{name}"))
 
     with files.draft_folder(spark, out.path(MAIL_FILES)) as drafts:
-        replace(SPLITTABLE_CSV, header=False).write(records, f"{drafts}/pieces", [CAMPAIGN], "errorifexists")
+        replace(SPLITTABLE_CSV, header=False).write(records, f"{drafts}/pieces", [CAMPAIGN])
         names = (f"{CAMPAIGN}={campaign}" for campaign in campaigns if campaign is not None)
         in_parallel(spark, *(partial(assemble, drafts, name) for name in names))
     stored = SPLITTABLE_CSV.read(out.spark, out.path(MAIL_FILES), records.schema)

@@ -23,7 +23,6 @@ from tillwise.operators.rows import literal_table, settings_rows
 from tillwise.recommender import equations
 from tillwise.recommender.matrix import Interactions
 from tillwise.recommender.ratings import Recipe
-from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
 
@@ -71,17 +70,15 @@ class FactorModel:
         return literal_table(self.tastes.sparkSession, rows, f"{CATEGORY} string, id int, traits array<float>")
 
     def save(self, out: Outputs, name: str) -> None:
-        in_parallel(
-            out.spark,
-            partial(out.table, f"{name}/members", self.tastes),
-            partial(out.table, f"{name}/categories", self.category_table().coalesce(1)),
-        )
+        """Tastes mean nothing beside another fit's traits, so the two are published as one."""
+        out.table_set(name, {"members": self.tastes, "categories": self.category_table().coalesce(1)})
 
     @classmethod
     def load(cls, out: Outputs, name: str) -> Self:
-        rows = sorted(settings_rows(out.read(f"{name}/categories")))
+        saved = out.read_table_set(name)
+        rows = sorted(settings_rows(saved["categories"]))
         traits = np.array([row.traits for row in rows], np.float32) if rows else np.empty((0, 1), np.float32)
-        return cls(out.read(f"{name}/members"), [row[CATEGORY] for row in rows], traits)
+        return cls(saved["members"], [row[CATEGORY] for row in rows], traits)
 
     def _score(self) -> Column:
         return sum(F.col("taste")[i].cast("double") * F.col("traits")[i] for i in range(self.traits.shape[1]))

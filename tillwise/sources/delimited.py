@@ -65,10 +65,10 @@ class Dialect:
         """Read files under a declared schema, or else as text. Without a header, columns bind by position."""
         return self.unescaped(spark.read.options(**self.reader_options()).csv(path, schema))
 
-    def write(self, df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-        """Write a folder of files. If it is partitioned, the partitions that have no rows in `df` stay as they are."""
+    def write(self, df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+        """Write a folder of files. An existing one is refused, unless `mode` says otherwise."""
         rows = df if self.multiline else _replace_in_texts(df, ESCAPES)
-        options = self._options() | {"emptyValue": self.quote * 2, "partitionOverwriteMode": "dynamic"}
+        options = self._options() | {"emptyValue": self.quote * 2}
         rows.write.mode(mode).partitionBy(*partition_by).options(**options).csv(path)
 
 

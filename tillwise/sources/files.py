@@ -83,6 +83,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def put_in_place(spark: SparkSession, finished: str, target: str, superseded: str) -> None:
+    """Move a finished folder to a path that outside readers know. What stood there is kept at `superseded`.
+
+    If the move fails, the old folder is put back. Only between the two renames is the path empty.
+    """
+    replaces = exists(spark, target)
+    if replaces:
+        rename(spark, target, superseded)
+    try:
+        rename(spark, finished, target)
+    except BaseException:
+        if replaces:
+            rename(spark, superseded, target)
+        raise
+
+
 def concatenate(spark: SparkSession, pieces: Sequence[str], target: str) -> None:
     """Make a new file of some non-empty files in the same folder, end to end. The pieces may be used up.
 

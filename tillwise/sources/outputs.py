@@ -1,14 +1,21 @@
 """The folder into which a run publishes its tables, files and figures."""
 
+import posixpath
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import DEFAULTS, RunConfig
+from tillwise.session import in_parallel
 from tillwise.sources import files
 from tillwise.sources.delimited import CSV
 from tillwise.sources.scratch import scratch_path
-from tillwise.sources.versions import Version, VersionedTable, read_table, write_table
+from tillwise.sources.versions import Version, VersionedFolder, VersionedTable, read_table, write_table
+
+SUPERSEDED = "superseded"
 
 
 class Outputs:
@@ -40,9 +47,39 @@ class Outputs:
         """Publish the next version of a Parquet table and return it as stored."""
         return write_table(df, self.path(name), partition_by)
 
+    def table_set(self, name: str, parts: Mapping[str, DataFrame]) -> None:
+        """Publish tables that only make sense together, and then one manifest that names a version of each."""
+
+        def publish(part: str) -> int:
+            table = self.open(f"{name}/{part}")
+            table.publish(table.stage(parts[part]))
+            return table.number
+
+        whole = VersionedFolder(self.spark, self.path(name))
+        numbers = in_parallel(self.spark, *(partial(publish, part) for part in parts))
+        whole.switch_to({"tables": dict(zip(parts, numbers))})
+
+    def read_table_set(self, name: str) -> dict[str, DataFrame]:
+        """The tables of the last complete `table_set`, even if a later one was begun."""
+        numbers = VersionedFolder(self.spark, self.path(name)).manifest()["tables"]
+        return {part: read_table(self.spark, self.path(f"{name}/{part}"), number) for part, number in numbers.items()}
+
+    def artifact(self, name: str, save: Callable[[str], None]) -> None:
+        """Publish the next version of something that saves itself to a new folder, such as an MLlib pipeline."""
+        stored = VersionedFolder(self.spark, self.path(name))
+        save(folder := stored.unused_path())
+        stored.switch_to({"folders": [posixpath.basename(folder)]})
+
+    def artifact_path(self, name: str) -> str:
+        """The folder of the last complete `artifact`."""
+        (folder,) = VersionedFolder(self.spark, self.path(name)).manifest()["folders"]
+        return self.path(f"{name}/{folder}")
+
     def csv(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a folder of CSV files and return it as stored."""
-        CSV.write(df, self.path(name))
+        """Replace a folder of CSV files once all are written, and return it. The old one is kept under `SUPERSEDED`."""
+        with files.draft_folder(self.spark, self.root) as drafts:
+            CSV.write(df, finished := f"{drafts}/rows")
+            files.put_in_place(self.spark, finished, self.path(name), self.path(f"{SUPERSEDED}/{name}/{uuid4().hex}"))
         return CSV.read(self.spark, self.path(name), df.schema)
 
     def append_partitions(self, name: str, df: DataFrame, column: str) -> DataFrame:
