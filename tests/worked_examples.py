@@ -393,8 +393,74 @@ AUDITS = {
 
 RETURNED = LOADING | QUALITY | FEATURES | PRODUCTS | MODELS | OFFERS | RANKING | CAMPAIGNS | DELIVERY | AUDITS
 
-# What jobs leave in their output folder besides.
+BY_WEEK = "week_end=*/*.parquet"
+
+# Where jobs store the rows that they return, and how those are partitioned.
+RESULT_FILES = {
+    "load_receipts": f"receipts/{BY_WEEK}",
+    "conform_payments": f"payments/{BY_WEEK}",
+    "clean_member_history": "history/*.parquet",
+    "load_awards": f"awards/{BY_WEEK}",
+    "load_coupon_clips": f"clips/{BY_WEEK}",
+    "member_week_spine": f"spine/{BY_WEEK}",
+    "site_fuel_start": "sites/*.parquet",
+    "site_assortment": "site_assortment/*.parquet",
+    "source_quality_report": "source_quality/*.parquet",
+    "reconcile_sales": "sales_reconciliation/grain=*/*.parquet",
+    "reconcile_payments": "payment_reconciliation/grain=*/*.parquet",
+    "check_campaign_inputs": "offer_sheet_findings/*.parquet",
+    "member_weekly_transactions": f"features/weekly_transactions/{BY_WEEK}",
+    "member_most_shopped": f"features/most_shopped/{BY_WEEK}",
+    "member_coupon_redemptions": f"features/coupon_redemptions/{BY_WEEK}",
+    "member_digital_engagement": f"features/digital_engagement/{BY_WEEK}",
+    "member_status_as_of": f"features/status_as_of/{BY_WEEK}",
+    "member_profile": "features/profile/*.parquet",
+    "cf_interaction_matrix": "recommender/AH5/matrix/*.parquet",
+    "build_offer_catalogue": "catalogue/offers/*.parquet",
+    "offer_article_coverage": "offer_articles/*.parquet",
+    "member_offer_usage": "member_offer_usage/*.parquet",
+    "build_audience": "mailing_list/*.csv",
+    "closure_eligibility": "closures/eligibility/*.parquet",
+    "measurement_assignments": "measurement/assignments/cell_id=*/*.parquet",
+    "audit_assignment_integrity": "audit/integrity/*.parquet",
+}
+
+# Those files, and what else jobs leave in their output folder.
 STORED = [
+    *((job, files, RETURNED[job]) for job, files in RESULT_FILES.items()),
+    ("load_members", "members/*.parquet", Example("mbrshp_sid", [(1,), (2,), (3,)])),
+    ("load_members", "geography/*.parquet", Example("mbrshp_sid tract", [(1, "t1")])),
+    ("load_email_events", "emails/first_send_date=*/*.parquet", Example("first_send_date", [(ago(20),), (ago(10),)])),
+    ("load_email_events", f"opened_emails/{BY_WEEK}", Example("mbrshp_sid week_end", [(1, ago(14))])),
+    ("member_week_spine", "calendar/*.parquet", Example("count(*)", [(7,)], NOW)),
+    (
+        "check_campaign_inputs",
+        "offer_sheet_verdicts/*.csv",
+        Example("verdict failed_checks", [("FAIL", "bad_amount, bad_date, no_price")], LAST),
+    ),
+    (
+        "cf_interaction_matrix",
+        "recommender/AH5/category_totals/*.parquet",
+        Example("category_cd category_trips category_sales", [("cold", 1, 20), ("dog", 1, 40), ("hot", 2, 40)]),
+    ),
+    (
+        "cf_interaction_matrix",
+        "recommender/AH5/category_names/*.parquet",
+        Example("*", [("cold", "COLD DRINKS"), ("dog", "PET FOOD"), ("hot", "HOT DRINKS")]),
+    ),
+    ("cf_interaction_matrix", "recommender/AH5/slate/*.parquet", Example("count(*) sum(past_trips)", [(6, 4)])),
+    ("build_offer_catalogue", "catalogue/bank/*.parquet", Example("count(*) sum(dollar_off)", [(3, 5)], LAST)),
+    (
+        "build_offer_catalogue",
+        "catalogue/qualifiers/*.parquet",
+        Example("cpn_nbr", [("24",), ("25",)], "hero_eligible = 1"),
+    ),
+    (
+        "offer_article_coverage",
+        "offer_article_counts/*.csv",
+        Example("cpn_nbr articles example", [(11, 1, "tea"), (12, 1, "kibble"), (13, 1, "soda")], LAST),
+    ),
+    ("app_offer_feed", "app_feed/offers/*.csv", Example("association_code::varchar", [("260301000000001",)])),
     ("conform_receipt_lines", f"lines/week_end={ago(98)}/*.parquet", Example("amount", [(10,), (20,), (40,)])),
     ("conform_payments", f"archive/{AS_OF}/payments/week_end=*/*.parquet", Example("sum(sales_pymt_amt)", [(100,)])),
     (
