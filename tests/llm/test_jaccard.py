@@ -1,15 +1,23 @@
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, combinations_with_replacement
 from random import Random
 
+import numpy as np
 import pytest
 
+from tests.builders import table, tuples
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
-from tillwise.llm.jaccard.frequencies import COMMON_HOLDERS, COMMON_LEVEL, KEY_BITS
+from tests.running import shuffled_rows
+from tillwise.llm.common.batches import stream_groups
+from tillwise.llm.jaccard.frequencies import COMMON_HOLDERS, COMMON_LEVEL, KEY_BITS, counted_postings
 from tillwise.llm.jaccard.join import JaccardJoin
 from tillwise.llm.jaccard.prefixes import FREQUENT_LEVEL, signatures
+from tillwise.llm.jaccard.verification import open_meetings
 from tillwise.llm.queries import near_duplicate_components
 
+HELD = "signature long, block long, lowest long, highest long"
+
 
 def ranks(rng: Random, count: int, levels: list[int]) -> list[int]:
     return [rng.choice(levels) << KEY_BITS | rng.getrandbits(KEY_BITS) for _ in range(count)]
@@ -78,3 +86,52 @@ def test_a_group_that_holds_most_documents_is_connected_whole(session):
     corpus |= {copies + seed: edited(original, 12, seed) for seed in range(5)}
     found = by_id(JaccardJoin(documents(session, corpus)).components())
     assert {key: row.component_id for key, row in found.items()} == {key: 1 if key < copies else key for key in corpus}
+
+
+def test_a_key_with_nearly_all_postings_is_counted_without_being_held():
+    draw, sent, found = np.random.default_rng(1), [], []
+
+    def pieces():
+        for first in range(0, 20_000, 50):
+            assert len(sent) - len(found) < 1000
+            keys = np.where(draw.random(50) < 0.98, 7, draw.integers(0, 60, 50)).astype(np.uint32)
+            sent.extend(zip(keys.tolist(), range(first, first + 50)))
+            yield keys, np.arange(first, first + 50)
+
+    for columns in counted_postings(pieces(), most=8, room=100):
+        found.extend(zip(*(column.tolist() for column in columns)))
+    holders = Counter(key for key, _ in sent)
+    assert sorted(found) == sorted((key, doc_id, min(holders[key], 8)) for key, doc_id in sent)
+    assert not list(counted_postings([]))
+
+
+def test_a_large_group_reaches_python_batch_by_batch(session):
+    own = session.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+
+    def sizes(key, batches):
+        return ({"key": key, "size": [batch.num_rows]} for batch in batches)
+
+    groups = own.range(100).selectExpr("id", "5L as key").groupBy("key")
+    assert tuples(stream_groups(groups, sizes, "key long, size long")) == [(5, 20), (5, 40), (5, 40)]
+
+
+def test_blocks_meet_in_small_cells_and_no_open_pair_is_lost(session):
+    rng = Random(2)
+    held = [(1, block, block, block) for block in range(120)] + [(2, 0, 3, 3), (3, 0, 3, 4), (4, 0, 5, 5), (4, 1, 5, 5)]
+    held += [(key, block, *sorted(rng.choices([1, 1, 1, 2, 3], k=2))) for key in range(5, 40) for block in range(9)]
+    expected = {
+        (one[0], one[1], other[1])
+        for one, other in combinations_with_replacement(held, 2)
+        if one[0] == other[0] and len({*one[2:], *other[2:]}) > 1
+    }
+    met = open_meetings(table(session, HELD, held), cell_blocks=4).collect()
+    assert {(row.signature, *sorted((row.block, row.other_block))) for row in met} == expected
+    assert max(Counter((row.signature, row.grid_row, row.grid_column) for row in met).values()) < 200
+
+
+def test_one_outsider_costs_a_connected_group_one_meeting_per_block(session):
+    held = [(1, block, 9, 9) for block in range(6399)] + [(1, -1, 2, 2)]
+    met = open_meetings(table(session, HELD, held), cell_blocks=64)
+    assert sorted(shuffled_rows(met, "grid_row")) == [100, 6400]
+    assert tuples(met, "block", "other_block") == [(-1, block) for block in range(6399)]

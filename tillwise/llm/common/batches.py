@@ -41,6 +41,19 @@ def map_groups(groups: GroupedData, function: Callable[[pa.Table], Columns], sch
     return groups.applyInArrow(run, schema)
 
 
+def stream_groups(
+    groups: GroupedData, function: Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Turn each group's key and batches into output columns. A group is never held whole, so it may have any size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in function(tuple(part.as_py() for part in key), batches):
+            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+
+    return groups.applyInArrow(run, schema)
+
+
 def slices(batch: pa.RecordBatch, weights: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows that weigh at most `limit` plus one row."""
     cuts = np.flatnonzero(np.diff(np.cumsum(weights) // limit)) + 1

@@ -5,6 +5,7 @@ the same order for all documents. Shingles whose hashes agree in those bits are
 candidate to the join but never lose one.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -28,7 +29,7 @@ from tillwise.llm.common.arrays import (
     ranges,
     raw_bytes,
 )
-from tillwise.llm.common.batches import Columns, map_batches, map_groups
+from tillwise.llm.common.batches import Columns, map_batches, map_groups, stream_groups
 from tillwise.llm.common.storage import store
 
 KEY_BITS = 56
@@ -40,6 +41,9 @@ COMMON_HOLDERS = 1024
 COMMON_IN_BATCH = 4
 BUCKET_SHINGLES = 1 << 20
 
+# Shingles with this many holders or more share a level, so the first so many postings settle it.
+CROWDED_HOLDERS = 1 << 16
+
 PACKED = "bucket int, values binary, steps binary, runs binary"
 
 
@@ -126,15 +130,45 @@ def _post_shingles(batch: pa.RecordBatch, width: int, common: pd.Index, bucket_b
     return _pack(hashes[counted], keys, batch["doc_id"].to_numpy()[owners[counted]], bucket_bits)
 
 
-def _rank_shared(bucket: pa.Table, bucket_bits: int) -> Columns:
+def counted_postings(
+    pieces: Iterable[tuple[np.ndarray, np.ndarray]], most: int = CROWDED_HOLDERS, room: int = 2 * BUCKET_SHINGLES
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every key and document of a stream of postings, with the key's count in the whole stream, up to `most`.
+
+    Whenever over `room` postings wait, those of the keys that have reached `most` are passed on. What is held
+    therefore does not grow with the holders of any one key.
+    """
+    crowded, waiting, size = np.empty(0, np.uint32), [], 0
+
+    def count() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, doc_ids = map(np.concatenate, zip(*waiting))
+        distinct, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        return keys, doc_ids, np.where(np.isin(distinct, crowded), most, np.minimum(counts, most))[which]
+
+    for piece in pieces:
+        waiting.append(piece)
+        size += len(piece[0])
+        if size > room:
+            keys, doc_ids, counts = count()
+            settled = counts == most
+            yield keys[settled], doc_ids[settled], counts[settled]
+            crowded, waiting = np.union1d(crowded, keys[settled]), [(keys[~settled], doc_ids[~settled])]
+            size = np.count_nonzero(~settled)
+            room = max(room, 2 * size)
+    if waiting:
+        yield count()
+
+
+def _rank_shared(group: tuple[int], batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[Columns]:
     """Count the shingles of one bucket, and send the ranks of the shared ones to the buckets of their documents."""
-    keys, doc_ids = _unpack(bucket, np.uint32)
-    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = np.flatnonzero(counts[which] > 1)
-    levels = np.log2(counts[which[shared]]).astype(np.int64)
-    whole_keys = (bucket["bucket"][0].as_py() << POSTING_BITS) | keys[shared].astype(np.int64)
-    ranks = (levels << KEY_BITS) | (whole_keys << (KEY_BITS - POSTING_BITS - bucket_bits))
-    return _pack(mix(doc_ids[shared].view(np.uint64)), ranks, doc_ids[shared], bucket_bits)
+    (bucket,) = group
+    pieces = (_unpack(pa.table(batch), np.uint32) for batch in batches)
+    for keys, doc_ids, counts in counted_postings(pieces):
+        shared = np.flatnonzero(counts > 1)
+        levels = np.log2(counts[shared]).astype(np.int64)
+        whole_keys = (bucket << POSTING_BITS) | keys[shared].astype(np.int64)
+        ranks = (levels << KEY_BITS) | (whole_keys << (KEY_BITS - POSTING_BITS - bucket_bits))
+        yield _pack(mix(doc_ids[shared].view(np.uint64)), ranks, doc_ids[shared], bucket_bits)
 
 
 def _gather_ranks(bucket: pa.Table) -> Columns:
@@ -147,8 +181,9 @@ def _gather_ranks(bucket: pa.Table) -> Columns:
 def ranked_sets(docs: DataFrame, width: int) -> DataFrame:
     """Per document: `n_shingles`, a `fingerprint` of its set, and the `ranks` of the shingles that others hold too.
 
-    The most common shingles are found first and share the top level without being shuffled. That leaves no hot key
-    for the exact count of all the others, which takes place in hash buckets of about `BUCKET_SHINGLES`.
+    The most common shingles are found first and share the top level without being shuffled. The others are counted in
+    hash buckets of about `BUCKET_SHINGLES`. None of them has more than a tiny share of the work, but in a large corpus
+    even that outgrows a task's memory, so buckets are counted as streams.
     """
     common, total = _find_common(docs, width)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -158,7 +193,7 @@ def ranked_sets(docs: DataFrame, width: int) -> DataFrame:
         return packed.repartitionById(partitions, "bucket").groupBy("bucket")
 
     postings = map_batches(docs, partial(_post_shingles, width=width, common=common, bucket_bits=bucket_bits), PACKED)
-    answers = map_groups(by_bucket(postings), partial(_rank_shared, bucket_bits=bucket_bits), PACKED)
+    answers = stream_groups(by_bucket(postings), partial(_rank_shared, bucket_bits=bucket_bits), PACKED)
     shared = map_groups(by_bucket(answers), _gather_ranks, "doc_id long, shared array<long>")
 
     describe = partial(_describe, width=width, common=common)

@@ -19,6 +19,9 @@ from tillwise.operators.skew import lookup
 # A document takes up one place in a block for each so many shingles, and at least one.
 PLACE_SHINGLES = 512
 
+# The blocks that hold a signature meet in the cells of a grid, about so many from each side in one cell.
+CELL_BLOCKS = 64
+
 LINK_COLUMNS = ("left_id", "right_id", "n_shared", "n_union")
 
 
@@ -30,6 +33,37 @@ def in_blocks(members: DataFrame, places: int) -> DataFrame:
     return store(lookup(members, families, "family").select(*members.columns, block.alias("block")))
 
 
+def _along(blocks: DataFrame, own: str, across: str) -> DataFrame:
+    """Deal each block to one row or column of its signature's grid, and repeat it in every cell of that."""
+    every = F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1))
+    return blocks.withColumn(own, F.pmod(F.xxhash64("block"), F.col(f"{own}s"))).withColumn(across, every)
+
+
+def open_meetings(held: DataFrame, cell_blocks: int = CELL_BLOCKS) -> DataFrame:
+    """Each `block` and `other_block` that hold a signature in different components, in at least one order.
+
+    `held` is a stored table of the `lowest` and `highest` component per `signature` and `block`. Blocks that hold a
+    signature only in its leading component need not meet each other, so a connected group of any size costs one
+    meeting per block and outsider. The join is on cells of a grid, which splits a signature that many blocks hold.
+    """
+    sole = F.when(F.col("lowest") == F.col("highest"), F.col("lowest"))
+    by_component = held.groupBy("signature", sole.alias("component")).agg(F.count("*").alias("blocks"))
+    leading = F.max(F.when(F.col("component").isNotNull(), F.struct("blocks", "component")))
+    grids = by_component.groupBy("signature").agg(
+        leading["component"].alias("leading"),
+        F.ceil((F.sum("blocks") - F.coalesce(leading["blocks"], F.lit(0))) / cell_blocks).alias("grid_rows"),
+        F.ceil(F.sum("blocks") / cell_blocks).alias("grid_columns"),
+    )
+    placed = lookup(held, store(grids.where("grid_rows > 0")), "signature")
+    cell, facts = ["signature", "grid_row", "grid_column"], ["block", "lowest", "highest"]
+    is_insider = F.coalesce(sole == F.col("leading"), F.lit(False))
+    outsiders = _along(placed.where(~is_insider), "grid_row", "grid_column")
+    others = (F.col(name).alias(f"other_{name}") for name in facts)
+    everyone = _along(placed, "grid_column", "grid_row").select(*cell, *others)
+    met = outsiders.select(*cell, *facts).join(everyone.hint("merge"), cell)
+    return met.where("least(lowest, other_lowest) < greatest(highest, other_highest)")
+
+
 def tiles_between_components(postings: DataFrame, seats: DataFrame) -> DataFrame:
     """Pair the blocks that hold one signature in different components, and send their documents to those tiles.
 
@@ -38,10 +72,8 @@ def tiles_between_components(postings: DataFrame, seats: DataFrame) -> DataFrame
     """
     placed = postings.join(seats.select("doc_id", "block"), "doc_id").groupBy("signature", "block")
     held = store(placed.agg(F.min("component_id").alias("lowest"), F.max("component_id").alias("highest")))
-    across = held.toDF("signature", "tile_column", "other_lowest", "other_highest")
-    met = held.withColumnRenamed("block", "tile_row").join(across, "signature")
-    is_open = "tile_row <= tile_column AND least(lowest, other_lowest) < greatest(highest, other_highest)"
-    tiles = met.where(is_open).select("tile_row", "tile_column").distinct()
+    ends = "block", "other_block"
+    tiles = open_meetings(held).select(F.least(*ends), F.greatest(*ends)).toDF("tile_row", "tile_column").distinct()
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("tile_row", "tile_column"))))
     return sides.join(seats.select("doc_id", "component_id", "block"), "block")
 
