@@ -40,21 +40,25 @@ def receipts(headers: DataFrame, as_of: date) -> DataFrame:
     return dated_receipts(winning_rows(headers.where(F.col(RECEIPT).isNotNull()), [RECEIPT]), as_of)
 
 
+def line_amount() -> Column:
+    """What a line counts for: its price, but 0 for an in-store line that only records an e-commerce coupon."""
+    amount = F.when(has_discount(codes.ECOMMERCE) & is_in_store(), 0).otherwise(F.col("extended_prc_amt"))
+    return amount.cast("decimal(11,2)")
+
+
+def with_items(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Give till lines their week, their `amount`, and their item if it is known."""
+    item_facts = items.withColumnsRenamed({name: f"item_{name}" for name in ("mc_cd", "eff_dt", "exp_dt")})
+    return lines.join(item_facts, ITEM_KEY, "left").withColumns({WEEK: week_end(DAY), "amount": line_amount()})
+
+
 def match_lines(raw_lines: DataFrame, receipts: DataFrame, items: DataFrame, *shared: str) -> DataFrame:
     """Give till lines their receipt's member, site and channel, and their item if it is known.
 
-    A line must agree with its receipt on id and date, and on any `shared` columns. An in-store line that only records
-    an e-commerce coupon has an `amount` of 0.
+    A line must agree with its receipt on id and date, and on any `shared` columns.
     """
     receipt_facts = receipts.select(RECEIPT, DAY, *shared, MEMBER, "site_nbr", "sales_channel_id")
-    item_facts = items.withColumnsRenamed({name: f"item_{name}" for name in ("mc_cd", "eff_dt", "exp_dt")})
-    amount = F.when(has_discount(codes.ECOMMERCE) & is_in_store(), 0).otherwise(F.col("extended_prc_amt"))
-    return (
-        raw_lines.where(F.col(DAY) >= FIRST_LINE_DAY)
-        .join(receipt_facts, [RECEIPT, DAY, *shared])
-        .join(item_facts, ITEM_KEY, "left")
-        .withColumns({WEEK: week_end(DAY), "amount": amount.cast("decimal(11,2)")})
-    )
+    return with_items(raw_lines.where(F.col(DAY) >= FIRST_LINE_DAY).join(receipt_facts, [RECEIPT, DAY, *shared]), items)
 
 
 def lines(raw_lines: DataFrame, receipts: DataFrame, items: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tillwise.config import DEFAULTS, RunConfig
 from tillwise.functions.lines import is_paid_merchandise, is_purchase_line, is_store_line
 from tillwise.functions.numbers import money, total
 from tillwise.loading import sites, stages
+from tillwise.loading.receipt_store import STORE_NAME, ReceiptStore
 from tillwise.operators.fanout import pair_with_each
 from tillwise.operators.rows import union_all, union_labelled
 from tillwise.operators.sampling import sample_share
@@ -36,6 +37,23 @@ def conform_receipt_lines(spark: SparkSession, data_dir: str, config: RunConfig
     )
 
 
+def store_receipts(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, headers_only: bool = False
+) -> DataFrame:
+    """Store receipts, lines and tenders in the same buckets, and return the lines as they are matched there.
+
+    With `headers_only`, late and corrected headers are put over the lines and tenders that an earlier run stored.
+    """
+    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
+    if headers_only:
+        store = ReceiptStore(spark, out.path(STORE_NAME)).replace_receipts(tables.receipts)
+    else:
+        store = stages.load_receipt_store(tables, out)
+    return store.lines(tables.items).select(
+        RECEIPT, "purch_dtl_id", DAY, WEEK, MEMBER, "site_nbr", "sales_channel_id", "article_nbr", "ah5_cd", "amount"
+    )
+
+
 def conform_payments(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Load tenders, each with its receipt's date and fiscal week."""
     stored = stages.load_payments(Tables(spark, data_dir, config), Outputs(spark, config))

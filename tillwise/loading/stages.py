@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.codes import MEMBER, RECEIPT, WEEK, YEAR_WEEKS
 from tillwise.loading import calendar, conform
 from tillwise.loading.buckets import SAMPLE_SHARE, ReceiptBuckets
+from tillwise.loading.receipt_store import STORE_NAME, ReceiptStore
 from tillwise.quality.gate import Source, TableSpec, publish
 from tillwise.session import in_parallel
 from tillwise.sources import schemas
@@ -45,6 +46,11 @@ def load_lines(tables: Tables, out: Outputs) -> DataFrame:
     return publish(out, LINES, buckets.lines(source.rows, tables.receipts, tables.items), source, arranged=True)
 
 
+def load_receipt_store(tables: Tables, out: Outputs) -> ReceiptStore:
+    store = ReceiptStore(out.spark, out.path(STORE_NAME))
+    return store.load(tables.receipts, tables.raw("receipt_lines"), tables.raw("receipt_payments"), tables.as_of)
+
+
 def load_payments(tables: Tables, out: Outputs) -> DataFrame:
     source = Source(tables.raw("receipt_payments"), PAYMENTS)
     return publish(out, PAYMENTS, conform.payments(source.rows, tables.receipts), source)

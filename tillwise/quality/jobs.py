@@ -1,6 +1,7 @@
 """Data-quality jobs. A failed check is reported; with `config.stop_on_failure` it also raises."""
 
 from datetime import timedelta
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,11 @@ from tillwise.features.transactions import activity
 from tillwise.functions.numbers import exact, flag, total
 from tillwise.functions.weeks import in_weeks
 from tillwise.loading.calendar import fiscal_calendar
+from tillwise.loading.receipt_store import STORE_NAME, ReceiptStore
+from tillwise.loading.stages import load_receipt_store
 from tillwise.operators.rows import union_labelled
 from tillwise.quality import checks, drift, offer_sheets, reconcile
+from tillwise.quality.receipt_totals import balance_report
 from tillwise.quality.row_match import RowMatch
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
@@ -184,6 +188,21 @@ def reconcile_payments(spark: SparkSession, data_dir: str, config: RunConfig = D
     return Outputs(spark, config).table("payment_reconciliation", report, "grain")
 
 
+def reconcile_receipt_totals(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, tolerance: float = 0.01
+) -> DataFrame:
+    """Count, by week and site, the receipts whose lines or tenders are missing or do not add up to their total.
+
+    `tolerance` is an amount of money. The job only reports. It reads what `store_receipts` put under
+    `config.loaded_dir` for the as-of day, and otherwise builds that store first.
+    """
+    out = Outputs(spark, config)
+    store = ReceiptStore(spark, f"{config.loaded_dir}/{STORE_NAME}") if config.loaded_dir else None
+    if not (store and store.is_current(config.as_of)):
+        store = load_receipt_store(Tables(spark, data_dir, config), out)
+    return out.table("receipt_totals", balance_report(store.part_totals(), Decimal(str(tolerance))))
+
+
 def reconcile_line_rows(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Match loaded till lines with a control extract row by row, and count the mismatches of each column.
 
