@@ -14,6 +14,8 @@ from tillwise.offers.planning import OfferPlan
 from tillwise.offers.scores import TargetIndex, Walk
 from tillwise.ranking.pool import with_standing
 from tillwise.ranking.strategies import ByColumns, ByScore
+from tillwise.recommender.baseline import baseline_slate
+from tillwise.recommender.matrix import Interactions
 from tillwise.recommender.scoring import predictions_name
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
@@ -109,6 +111,27 @@ def test_a_filter_that_asks_for_trips_pairs_nobody_with_every_offer(pool):
     assert no_members in plan_of(pool.candidates().where("trips >= 1"))
 
 
+@pytest.mark.parametrize("aimed_at", [[*CATEGORIES[2:], "never sold"], []])
+def test_baseline_tastes_are_those_of_the_slate_which_is_never_unfolded(spark, aimed_at):
+    bought = [(*pair, past + int(8 * score) % 3, 1) for pair, (score, past) in TASTES.items()]
+    beyond_64_bits, only_later = (30, "c3", 10**15, 0), (31, "c3", 0, 2)
+    pairs = "mbrshp_sid bigint, category_cd string, trips bigint, future_trips bigint"
+    interactions = Interactions(table(spark, pairs, [*bought, beyond_64_bits, only_later]))
+    filed = [(category, ["g0", "g1", "", None][n % 4]) for n, category in enumerate(CATEGORIES)] + [("c3", "g1")]
+    items = table(spark, "ah5_cd string, ah4_cd string", filed)
+    targets = [("o", "AH5", category) for category in aimed_at]
+    index = TargetIndex(table(spark, "cpn_nbr string, level string, category_cd string", targets))
+    members = spark.range(32).where("id != 7").toDF("mbrshp_sid")
+
+    def tastes(found) -> dict:
+        return {member: own or None for member, own in found.collect()}
+
+    listed = index.with_baseline_tastes(members, interactions, items)
+    gathered = index.with_tastes(members, baseline_slate(interactions, items).withColumn("level", F.lit("AH5")))
+    assert (listed.dtypes, tastes(listed)) == (gathered.dtypes, tastes(gathered))
+    assert "Generate" not in plan_of(listed) and "Window" not in plan_of(listed)
+
+
 def test_group_scores_stand_in_only_where_there_is_no_category(spark, tmp_path):
     out = Outputs(spark, RunConfig(output_dir=str(tmp_path)))
     published = {"AH5": {"tea": 0.25, "pets": 0.125}, "AH4": {"drinks": 0.75, "pets": 0.5, "tools": -1.0}}

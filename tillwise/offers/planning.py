@@ -123,11 +123,6 @@ class OfferPlan:
     def _has_group_scores(self) -> bool:
         return bool(self.tables.config.scores_dir) and scores_folder(self.tables).has_table(predictions_name("AH4"))
 
-    def _category_scores(self) -> DataFrame:
-        if not self.tables.config.scores_dir:
-            return Recommender(self.tables).baseline.withColumn("level", F.lit("AH5"))
-        return positive_scores(scores_folder(self.tables), SCORED_LEVELS if self._has_group_scores else ["AH5"])
-
     @shared_property
     def _index(self) -> TargetIndex:
         """Where product groups are scored too, they stand in for the category that an offer or its article lacks."""
@@ -135,13 +130,21 @@ class OfferPlan:
             return TargetIndex(listed_targets(self.offers, self.tables.current_items))
         return TargetIndex(covered_targets(self.coverage))
 
+    def _member_facts(self) -> DataFrame:
+        return self.audience.select(MEMBER, *MEMBER_FACTS)
+
     def _pooled_members(self) -> DataFrame:
+        tables = self.tables
         if not self.scored:
-            return self.audience.select(MEMBER, *MEMBER_FACTS)
-        audience, index, scores = in_parallel(
-            self.tables.spark, lambda: self.audience, lambda: self._index, self._category_scores
+            return self._member_facts()
+        if tables.config.scores_dir:
+            scores = positive_scores(scores_folder(tables), SCORED_LEVELS if self._has_group_scores else ["AH5"])
+            members, index = in_parallel(tables.spark, self._member_facts, lambda: self._index)
+            return materialize(index.with_tastes(members, scores))
+        members, index, interactions = in_parallel(
+            tables.spark, self._member_facts, lambda: self._index, lambda: Recommender(tables).interactions
         )
-        return materialize(index.with_tastes(audience.select(MEMBER, *MEMBER_FACTS), scores))
+        return materialize(index.with_baseline_tastes(members, interactions, tables.items))
 
     def _pooled_offers(self) -> DataFrame:
         placeholder = literal_table(self.tables.spark, [(PLACEHOLDER, PLACEHOLDER)], f"{OFFER} string, cpn_type string")

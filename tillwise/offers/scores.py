@@ -17,6 +17,8 @@ from tillwise.functions.text import listed
 from tillwise.offers.catalogue import listed_articles, listed_products
 from tillwise.operators.fanout import pair_with_each
 from tillwise.operators.rows import literal_table, settings_rows
+from tillwise.recommender.baseline import with_baseline_list
+from tillwise.recommender.matrix import Interactions
 
 TARGET = ["level", CATEGORY]
 TARGETS, TASTES = "_targets", "_tastes"
@@ -65,6 +67,10 @@ class TargetIndex:
         tastes = numbered.groupBy(MEMBER).agg(F.sort_array(F.concat(own, gaps))["taste"].alias(TASTES))
         return members.join(tastes.hint("merge"), MEMBER, "left")
 
+    def with_baseline_tastes(self, members: DataFrame, interactions: Interactions, items: DataFrame) -> DataFrame:
+        """`with_tastes` for the baseline's scores, which are worked out for these members and categories alone."""
+        return with_baseline_list(members, TASTES, self.numbers.select("target", *TARGET), interactions, items)
+
 
 def _best(by_target: Column) -> Column:
     return F.array_max(F.transform(TARGETS, lambda number: by_target[number]))

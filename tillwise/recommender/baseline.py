@@ -1,10 +1,15 @@
-"""An exact cross-sell score that needs no training, for jobs whose results must be reproducible to the digit."""
+"""An exact cross-sell score that needs no training, for jobs whose results must be reproducible to the digit.
 
-from pyspark.sql import DataFrame, Window
+It rises with a category's popularity and with a member's trips to its siblings. With n members, b of them buyers and g
+sibling trips, it is (3b + n)(g + 1) / (4n(g + 8)), cut to four decimals.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.codes import CATEGORY, MEMBER
-from tillwise.functions.numbers import exact
+from tillwise.functions.numbers import exact, or_zero
+from tillwise.operators.fanout import spread
 from tillwise.recommender.matrix import Interactions
 
 
@@ -14,20 +19,69 @@ def category_parents(items: DataFrame) -> DataFrame:
     return grouped.groupBy(F.col("ah5_cd").alias(CATEGORY)).agg(F.min("ah4_cd").alias("parent"))
 
 
-def baseline_slate(interactions: Interactions, items: DataFrame) -> DataFrame:
-    """The slate with a `score` that rises with a category's popularity and a member's trips to its siblings.
+def _score(member_count: int, buyers: Column, siblings: Column) -> Column:
+    """The score is worked out in whole numbers, falling back to wide decimals where those would overflow."""
 
-    With n members, b of them buyers and g sibling trips, it is (3b + n)(g + 1) / (4n(g + 8)), cut to four
-    decimals. It is worked out in whole numbers, falling back to wide decimals where those would overflow.
-    """
+    def ten_thousandths(kind: str) -> Column:
+        members, trips = F.lit(member_count).cast(kind), siblings.cast(kind)
+        numerator = F.try_multiply(2500 * (3 * buyers + members), trips + 1)
+        return F.call_function("div", numerator, F.try_multiply(members, trips + 8))
+
+    score = F.coalesce(ten_thousandths("bigint"), ten_thousandths("decimal(18,0)")).cast("int") * exact(0.0001)
+    return score.cast("decimal(5,4)")
+
+
+def baseline_slate(interactions: Interactions, items: DataFrame) -> DataFrame:
+    """The slate with the `score` of every pair."""
     slate = interactions.slate(category_parents(items))
     in_group = F.sum("past_trips").over(Window.partitionBy(MEMBER, "parent"))
     siblings = F.when(F.col("parent").isNotNull(), in_group - F.col("past_trips")).otherwise(0)
+    score = _score(interactions.member_count, F.col("buyers"), F.col("_siblings"))
+    return slate.withColumn("_siblings", siblings).select(*slate.columns, score.alias("score"))
 
-    def ten_thousandths(kind: str):
-        members, trips = F.lit(interactions.member_count).cast(kind), F.col("_siblings").cast(kind)
-        numerator = F.try_multiply(2500 * (3 * F.col("buyers") + members), trips + 1)
-        return F.call_function("div", numerator, F.try_multiply(members, trips + 8))
 
-    score = F.coalesce(ten_thousandths("bigint"), ten_thousandths("decimal(18,0)")).cast("int") * exact(0.0001)
-    return slate.withColumn("_siblings", siblings).select(*slate.columns, score.cast("decimal(5,4)").alias("score"))
+def _trip_maps(bought: DataFrame) -> DataFrame:
+    """Each member's trips by category and by product group. The category limit bounds both maps."""
+    groups = spread(bought, MEMBER).groupBy(MEMBER, "parent").agg(
+        F.sum("trips").alias("in_group"), F.collect_list(F.struct(CATEGORY, "trips")).alias("own")
+    )
+    filed = F.when(F.col("parent").isNotNull(), F.struct("parent", "in_group"))
+    return groups.groupBy(MEMBER).agg(
+        F.map_from_entries(F.flatten(F.collect_list("own"))).alias("_by_category"),
+        F.map_from_entries(F.collect_list(filed)).alias("_by_parent"),
+    )
+
+
+def with_baseline_list(
+    members: DataFrame, name: str, wanted: DataFrame, interactions: Interactions, items: DataFrame
+) -> DataFrame:
+    """Give members their part of `baseline_slate` as a list, for a table of categories that is known to be short.
+
+    The list follows the first column of `wanted`. An entry holds the `score`, the columns of `wanted`, `past_trips`
+    and `relative_trips`. It is null for a category outside the matrix, and so is the list of a member outside it.
+    Only what members bought is shuffled; a member and a category are never a row of their own.
+    """
+    parents = category_parents(items)
+    known = wanted.join(interactions.categories, CATEGORY, "left").join(parents, CATEGORY, "left")
+    facts = F.struct(*wanted.columns, *known.drop(*wanted.columns).columns)
+    categories = known.agg(F.sort_array(F.collect_list(facts))).scalar()
+
+    def with_trips(category: Column) -> Column:
+        trips = or_zero(F.try_element_at("_by_category", category[CATEGORY]))
+        in_group = F.try_element_at("_by_parent", category["parent"])
+        return F.struct(category.alias("category"), trips.alias("trips"), in_group.alias("in_group"))
+
+    def scored(own: Column) -> Column:
+        category, trips = own["category"], own["trips"]
+        entry = F.struct(
+            _score(interactions.member_count, category["buyers"], or_zero(own["in_group"] - trips)).alias("score"),
+            *(category[column].alias(column) for column in wanted.columns),
+            trips.alias("past_trips"),
+            interactions.relative_trips(trips, category).alias("relative_trips"),
+        )
+        return F.when(category["buyers"].isNotNull(), entry)
+
+    bought = _trip_maps(interactions.matrix.join(parents, CATEGORY, "left"))
+    entries = F.when(F.col("_by_category").isNotNull(), F.transform(F.transform("_wanted", with_trips), scored))
+    joined = spread(members, MEMBER).join(bought.hint("merge"), MEMBER, "left").withColumn("_wanted", categories)
+    return joined.select(*members.columns, entries.alias(name))

@@ -118,11 +118,14 @@ class Interactions:
         )
         return Interactions(kept, self.max_categories)
 
+    def relative_trips(self, trips: Column, category: Column) -> Column:
+        """Trips over their mean among all members, in a category that is given as a struct of its totals."""
+        return ratio(trips * (self.member_count - category["businesses"]), category["household_trips"])
+
     def _relative_trips(self, trips: Column) -> dict[str, Column]:
-        businesses = F.col("businesses")
         return {
-            "relative_trips": ratio(trips * (self.member_count - businesses), "household_trips"),
-            "buyer_relative_trips": ratio(trips * (F.col("buyers") - businesses), "household_trips"),
+            "relative_trips": self.relative_trips(trips, F.struct("businesses", "household_trips")),
+            "buyer_relative_trips": ratio(trips * (F.col("buyers") - F.col("businesses")), "household_trips"),
         }
 
     def with_relative_trips(self, pairs: DataFrame) -> DataFrame:
