@@ -1,13 +1,18 @@
 """Receipts, lines and tenders in shared buckets: what they return, and what has to move."""
 
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import AS_OF, ago, header, line, tables_of, tuples
-from tillwise.loading.receipt_store import ReceiptStore
+from tests.running import stopping_at
+from tillwise.config import RunConfig
+from tillwise.features.transactions import activity
+from tillwise.loading.receipt_store import STORE_NAME, ReceiptStore
+from tillwise.quality.jobs import reconcile_receipt_totals
 from tillwise.quality.receipt_totals import balance_report
 
 
@@ -16,8 +21,28 @@ def tender(receipt: int, amount: float | Decimal = 10) -> dict:
 
 
 def loaded(tables, folder, **options) -> ReceiptStore:
-    details = tables.raw("receipt_lines"), tables.raw("receipt_payments")
-    return ReceiptStore(tables.spark, str(folder)).load(tables.receipts, *details, AS_OF, **options)
+    return ReceiptStore(tables.spark, str(folder), AS_OF).load(tables.delivery, **options)
+
+
+def till_rows(receipts, **values) -> dict[str, list]:
+    return {
+        "receipt_headers": [header(receipt, extract_dt=ago(7), **values) for receipt in receipts],
+        "receipt_lines": [line(receipt, number=number) for receipt in receipts for number in range(3)],
+        "receipt_payments": [tender(receipt) for receipt in receipts],
+    }
+
+
+def segment_rows(store: ReceiptStore) -> dict[str, list[int]]:
+    tables = store.folder.manifest()["tables"]
+    return {name: [segment["rows"] for segment in table["segments"]] for name, table in tables.items()}
+
+
+def assert_reads_as_one_load(store: ReceiptStore, *deliveries: dict[str, list]) -> None:
+    together = {name: [row for rows in deliveries for row in rows[name]] for name in deliveries[0]}
+    plain = tables_of(store.spark, **together)
+    assert tuples(store.receipts()) == tuples(plain.receipts)
+    assert tuples(store.lines(plain.items), *plain.lines.columns) == tuples(plain.lines)
+    assert tuples(store.payments()) == tuples(plain.payments)
 
 
 def shuffles(df) -> bool:
@@ -50,21 +75,75 @@ def test_stored_tables_join_in_place_and_a_receipt_with_a_third_of_the_lines_spr
 
 
 def test_corrected_headers_reach_stored_lines_and_a_stopped_write_changes_nothing(spark, tmp_path):
-    tables = tables_of(spark, receipt_headers=[header(1), header(2)], receipt_lines=[line(1), line(2), line(3)])
+    first = [header(1, extract_dt=ago(7)), header(2, extract_dt=ago(7))]
+    tables = tables_of(spark, receipt_headers=first, receipt_lines=[line(1), line(2), line(3)])
     before = loaded(tables, tmp_path).folder.manifest()["tables"]
-    corrected = tables_of(spark, receipt_headers=[header(1, member=7), header(2, None), header(3, member=8)]).receipts
+    corrected = tables_of(spark, receipt_headers=[header(1, member=7), header(2, None), header(3, member=8)]).delivery
 
-    def reopened() -> ReceiptStore:
-        return ReceiptStore(spark, str(tmp_path))
+    def reopened(as_of=AS_OF) -> ReceiptStore:
+        return ReceiptStore(spark, str(tmp_path), as_of)
 
-    with pytest.raises(Exception, match="stopped"):
-        reopened().replace_receipts(corrected.withColumn("purchase_tm", F.raise_error("stopped").cast("string")))
+    with stopping_at(str(tmp_path)):
+        reopened().append(corrected)
     assert tuples(reopened().lines(tables.items), "purch_hdr_id", "mbrshp_sid") == [(1, 1), (2, 1)]
 
-    after = reopened().replace_receipts(corrected).folder.manifest()["tables"]
+    after = reopened().append(corrected).folder.manifest()["tables"]
     assert tuples(reopened().lines(tables.items), "purch_hdr_id", "mbrshp_sid") == [(1, 7), (3, 8)]
-    assert [name for name in before if before[name] != after[name]] == ["receipts"]
-    assert reopened().is_current(AS_OF) and not reopened().is_current(ago(7))
+    assert [name for name in before if before[name] != after[name]] == ["headers"]
+    assert reopened().is_current and not reopened(ago(-7)).is_current
+    assert reopened(ago(7)).receipts().isEmpty()
+
+
+def test_a_delivery_writes_only_what_is_new_even_if_a_stored_receipt_turns_hot(unmerged, tmp_path):
+    history, week = till_rows(range(400)), till_rows(range(395, 410))
+    stale, withdrawn = header(2, member=9, extract_dt=ago(14)), header(3, None)
+    week["receipt_headers"] += [header(1, member=7), stale, withdrawn, header(None)]
+    week["receipt_lines"] += [line(None), *(line(0, number=number) for number in range(303))]
+    store = loaded(tables_of(unmerged, **history), tmp_path, rows_per_bucket=200)
+    files_before = set(store.payments().inputFiles())
+
+    store.append(tables_of(unmerged, **week).delivery)
+    # The new headers are those of ten receipts, two corrections, and the ten parts of the hot receipt.
+    assert segment_rows(store) == {"headers": [400, 22], "lines": [1200, 330], "payments": [400, 10]}
+    assert files_before < set(store.payments().inputFiles())
+    assert_reads_as_one_load(store, history, week)
+
+    lines = store.lines(F.broadcast(tables_of(unmerged).items.limit(0)))
+    assert not any(map(shuffles, (lines, store.receipts(), store.payments(), store.part_totals())))
+    placed = tuples(lines.select(F.spark_partition_id(), "purch_hdr_id"))
+    assert len({task for task, receipt in placed if receipt == 0}) >= 4
+    assert tuples(balance_report(store.part_totals(), Decimal(9999)), "receipts", "lines") == [(409, 1527)]
+
+    stored = store.folder.manifest()["tables"]
+    assert store.append(tables_of(unmerged, **history).delivery).folder.manifest()["tables"] == stored
+
+
+def test_small_segments_merge_and_a_store_that_outgrows_its_buckets_is_dealt_anew(spark, tmp_path):
+    deliveries = [till_rows(range(100)), till_rows(range(98, 110), member=2), till_rows(range(108, 120), member=3)]
+    store = ReceiptStore(spark, str(tmp_path), AS_OF)
+    for rows in deliveries:
+        store.append(tables_of(spark, **rows).delivery, rows_per_bucket=150)
+    assert (segment_rows(store)["lines"], store.folder.manifest()["buckets"]) == ([300, 60], 3)
+    assert_reads_as_one_load(store, *deliveries)
+
+    store.append(tables_of(spark, **(large := till_rows(range(115, 300)))).delivery)
+    assert (segment_rows(store)["lines"], store.folder.manifest()["buckets"]) == ([900], 8)
+    assert_reads_as_one_load(store, *deliveries, large)
+
+
+def test_jobs_read_the_store_in_place_of_the_raw_tables_unless_it_is_behind(spark, tmp_path):
+    raw = tables_of(spark, RunConfig(panel_weeks=2), **till_rows(range(5)))
+    loaded(raw, tmp_path / STORE_NAME)
+    config = replace(raw.config, store_dir=str(tmp_path))
+
+    def features(tables) -> list[tuple]:
+        return tuples(tables.panel.roll(activity(tables.receipts, tables.lines_with_repeats), spend=[1], trips=[1]))
+
+    assert features(tables_of(spark, config)) == features(raw) != []
+    assert tuples(tables_of(spark, config).payments) == tuples(raw.payments)
+    assert tuples(reconcile_receipt_totals(spark, "", config), "status", "receipts") == [("lines_differ", 5)]
+    with pytest.raises(FileNotFoundError, match="no receipt store that reaches"):
+        features(tables_of(spark, replace(config, as_of=ago(-7))))
 
 
 def test_each_receipt_is_reported_under_its_first_fault(spark, tmp_path):
@@ -89,5 +168,5 @@ def test_each_receipt_is_reported_under_its_first_fault(spark, tmp_path):
 
 def test_empty_tables_give_an_empty_store(spark, tmp_path):
     tables = tables_of(spark)
-    store = loaded(tables, tmp_path)
+    store = loaded(tables, tmp_path).append(tables.delivery)
     assert store.lines(tables.items).isEmpty() and balance_report(store.part_totals(), Decimal(0)).isEmpty()

@@ -27,6 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--extract-dir", help="folder with one subfolder of delimited files per feed")
     parser.add_argument("--output-dir", help="folder for the tables and files that the job publishes")
     parser.add_argument("--loaded-dir", help="output folder of a weekly load, to read conformed tables from")
+    parser.add_argument("--store-dir", help="output folder of append_receipts, to read the till tables from")
     parser.add_argument("--scores-dir", help="output folder of cf_recommend, to rank offers by its scores")
     parser.add_argument("--force", action="store_true", help="replace protected outputs and redo finished stages")
     parser.add_argument("--stop-on-failure", action="store_true", help="stop when a data check fails")

@@ -19,6 +19,8 @@ class RunConfig:
     output_dir: where results are written. Unset, they go to scratch space and last for the session.
     loaded_dir: output folder of a weekly load. Set, jobs read its conformed tables instead of
         cleaning the raw ones again.
+    store_dir: output folder of `store_receipts` and `append_receipts`. Set, jobs read receipts, lines and payments
+        from its buckets, whatever `loaded_dir` holds.
     scores_dir: output folder of `recommender_end_to_end` or `cf_recommend`. Set, its model scores are ranked and
         judged instead of the exact baseline's.
     campaign: the campaign to plan or audit. Unset, the newest one is taken.
@@ -32,6 +34,7 @@ class RunConfig:
     extract_dir: str | None = None
     output_dir: str | None = None
     loaded_dir: str | None = None
+    store_dir: str | None = None
     scores_dir: str | None = None
     campaign: int | None = None
     force: bool = False

@@ -74,10 +74,15 @@ def purchases(lines: DataFrame) -> DataFrame:
     )
 
 
+def match_payments(tenders: DataFrame, receipts: DataFrame, *shared: str) -> DataFrame:
+    """Give tenders the date and site of the receipt with their id, and with their values in any `shared` columns."""
+    receipt_facts = receipts.select(RECEIPT, *shared, DAY, WEEK, "site_nbr", F.col(MEMBER).alias("receipt_mbrshp_sid"))
+    return tenders.join(receipt_facts, [RECEIPT, *shared])
+
+
 def payments(raw_payments: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Distinct tenders with their receipt's date and site. The payer may not be the receipt's member."""
-    receipt_facts = receipts.select(RECEIPT, DAY, WEEK, "site_nbr", F.col(MEMBER).alias("receipt_mbrshp_sid"))
-    return raw_payments.distinct().join(receipt_facts, RECEIPT)
+    """Matched tenders without exact repeats. The payer may not be the receipt's member."""
+    return match_payments(raw_payments.distinct(), receipts)
 
 
 def items(item_master: DataFrame) -> DataFrame:

@@ -37,23 +37,31 @@ def conform_receipt_lines(spark: SparkSession, data_dir: str, config: RunConfig
     )
 
 
-def store_receipts(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, headers_only: bool = False
-) -> DataFrame:
-    """Store receipts, lines and tenders in the same buckets, and return the lines as they are matched there.
-
-    With `headers_only`, late and corrected headers are put over the lines and tenders that an earlier run stored.
-    """
-    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
-    if headers_only:
-        store = ReceiptStore(spark, out.path(STORE_NAME)).replace_receipts(tables.receipts)
-    else:
-        store = stages.load_receipt_store(tables, out)
+def _matched_lines(store: ReceiptStore, tables: Tables) -> DataFrame:
     return store.lines(tables.items).select(
         RECEIPT, "purch_dtl_id", DAY, WEEK, MEMBER, "site_nbr", "sales_channel_id", "article_nbr", "ah5_cd", "amount"
     )
 
 
+def store_receipts(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
+    """Store receipts, lines and tenders in the same buckets, and return the lines as they are matched there.
+
+    Point later jobs at its output with `config.store_dir`.
+    """
+    tables = Tables(spark, data_dir, config)
+    return _matched_lines(stages.load_receipt_store(tables, Outputs(spark, config)), tables)
+
+
+def append_receipts(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
+    """Add a delivery of headers, lines and tenders to the store, and return all lines as they are now matched.
+
+    The delivery is the run's three raw tables, usually one week's files in `config.extract_dir`. It may repeat, correct
+    or complete earlier ones, and adding it twice changes nothing. The store is that of `config.output_dir`.
+    """
+    tables, path = Tables(spark, data_dir, config), Outputs(spark, config).path(STORE_NAME)
+    return _matched_lines(ReceiptStore(spark, path, config.as_of).append(tables.delivery), tables)
+
+
 def conform_payments(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """Load tenders, each with its receipt's date and fiscal week."""
     stored = stages.load_payments(Tables(spark, data_dir, config), Outputs(spark, config))

@@ -1,27 +1,33 @@
 """Receipts, their lines and their tenders stored in the same buckets, so that they meet without a shuffle.
 
-Lines are kept as the tills sent them and matched to their headers when read. A late or corrected header therefore
-rewrites the headers alone, and still brings its lines in, moves them to another member or withdraws them.
+Lines and tenders are kept as the tills sent them and matched to their headers when read. A late or corrected header
+therefore moves none of them, and still brings them in, gives them to another member or withdraws them.
 
 The bucket key is a receipt and a `PART` of it. Most receipts have one part. A hot one is cut into many, each with a
 copy of the header, so it spreads over tasks whenever it is written or read.
+
+A table is a few *segments*, folders with the same buckets that are read in one scan. A delivery adds what is new in it
+as a further one, so a weekly load writes about a week however long the history is.
 """
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from math import ceil
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.codes import DAY, MEMBER, RECEIPT
 from tillwise.functions.numbers import total
 from tillwise.loading import conform
+from tillwise.operators.key_filter import may_be_among
+from tillwise.operators.rows import union_all, winning_rows
 from tillwise.session import in_parallel
 from tillwise.sources.bucketed import Bucketing
+from tillwise.sources.scratch import materialize, release
 from tillwise.sources.versions import VersionedFolder
 
 STORE_NAME = "receipt_store"
@@ -34,9 +40,29 @@ MOST_BUCKETS = 100_000
 # A receipt is cut if fewer than so many of its size would fill a bucket. That bounds the number of hot receipts.
 PARTS_PER_BUCKET = 8
 
+# A segment has over so many times the rows of the next, and buckets are dealt anew when so many times too full.
+GROWTH = 2
+
+
+class Delivery(NamedTuple):
+    """Raw rows that arrive together. A receipt's rows may come in any deliveries, and any row may come again."""
+
+    headers: DataFrame
+    lines: DataFrame
+    payments: DataFrame
+
+
+def _ids(*tables: DataFrame) -> DataFrame:
+    return union_all(rows.select(RECEIPT) for rows in tables).dropna()
+
 
-def _hot_receipts(ids: DataFrame, part_rows: int) -> DataFrame:
-    sizes = ids.dropna().groupBy(RECEIPT).agg(F.ceil(F.count("*") / part_rows).cast("int").alias(PARTS))
+def _buckets_for(rows: int, rows_per_bucket: int) -> int:
+    return min(ceil(rows / rows_per_bucket), MOST_BUCKETS)
+
+
+def _hot_receipts(ids: DataFrame, rows: int, buckets: int) -> DataFrame:
+    part_rows = max(ceil(rows / buckets / PARTS_PER_BUCKET), 1)
+    sizes = ids.groupBy(RECEIPT).agg(F.ceil(F.count("*") / part_rows).cast("int").alias(PARTS))
     return sizes.where(F.col(PARTS) > 1)
 
 
@@ -48,11 +74,25 @@ def _in_parts(rows: DataFrame, hot: DataFrame) -> DataFrame:
     return whole.unionByName(rows.join(F.broadcast(hot), RECEIPT).distinct().withColumn(PART, part).drop(PARTS))
 
 
-def _in_every_part(receipts: DataFrame, hot: DataFrame) -> DataFrame:
-    counted = receipts.join(F.broadcast(hot), RECEIPT, "left").fillna(1, PARTS)
+def _winners_in_every_part(headers: DataFrame, hot: DataFrame) -> DataFrame:
+    winners = winning_rows(headers.where(F.col(RECEIPT).isNotNull()), [RECEIPT])
+    counted = winners.join(F.broadcast(hot), RECEIPT, "left").fillna(1, PARTS)
     return counted.withColumn(PART, F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1)))
 
 
+def _may_be_in(delivery: Delivery) -> Column:
+    """A test that a delivery's receipts pass. Files are sorted by id, so its range lets a scan skip most of them."""
+    ids = materialize(_ids(*delivery).distinct())
+    first, last = ids.agg(F.min(RECEIPT), F.max(RECEIPT)).first()
+    test = F.col(RECEIPT).between(F.lit(first), F.lit(last)) & may_be_among(ids, RECEIPT)
+    release(ids)
+    return test
+
+
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return materialize(rows.where(F.col(RECEIPT).isNotNull()).distinct().subtract(stored.select(*rows.columns)))
+
+
 def _on_same_day(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join within the buckets. Days are compared by their difference, because a further join key forces a shuffle."""
     theirs = {name: f"_{name}" for name in (*KEY, DAY)}
@@ -61,43 +101,67 @@ def _on_same_day(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 
 class ReceiptStore:
-    """The three tables under a path. One manifest names them all, so a stopped write leaves the earlier set whole."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.folder = spark, VersionedFolder(spark, path)
-
-    def is_current(self, as_of: date) -> bool:
-        """Whether the lines and tenders were loaded for this day."""
-        return self.folder.exists and self.folder.manifest()["as_of"] == str(as_of)
-
-    def load(
-        self,
-        receipts: DataFrame,
-        raw_lines: DataFrame,
-        raw_payments: DataFrame,
-        as_of: date,
-        rows_per_bucket: int = ROWS_PER_BUCKET,
-    ) -> Self:
-        """Store conformed receipts and all distinct lines and tenders, also those whose header has yet to arrive."""
-        ids = raw_lines.select(RECEIPT).union(raw_payments.select(RECEIPT))
-        rows = max(ids.count(), 1)
-        buckets = min(max(ceil(rows / rows_per_bucket), self.spark.sparkContext.defaultParallelism), MOST_BUCKETS)
-        _hot_receipts(ids, ceil(rows / buckets / PARTS_PER_BUCKET)).write.parquet(hot_path := self.folder.unused_path())
-        layout = {"as_of": str(as_of), "buckets": buckets, "hot": posixpath.basename(hot_path), "tables": {}}
-        hot = self._hot(layout)
-        details = {"lines": _in_parts(raw_lines, hot), "payments": _in_parts(raw_payments, hot)}
-        return self._publish(layout, details | {"receipts": _in_every_part(receipts, hot)})
-
-    def replace_receipts(self, receipts: DataFrame) -> Self:
-        """Put other conformed receipts over the stored lines and tenders, none of which is read or moved."""
+    """The three tables under a path, with the receipts dated up to `as_of`.
+
+    One manifest names all segments, so a stopped write leaves the earlier store whole.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, as_of: date):
+        self.spark, self.folder, self.as_of = spark, VersionedFolder(spark, path), as_of
+
+    @property
+    def is_current(self) -> bool:
+        """Whether deliveries were taken in for the as-of day or a later one."""
+        return self.folder.exists and self.folder.manifest()["as_of"] >= str(self.as_of)
+
+    def load(self, delivery: Delivery, rows_per_bucket: int = ROWS_PER_BUCKET) -> Self:
+        """Store a delivery in place of all earlier ones, with the lines and tenders whose header has yet to arrive."""
+        return self._deal(delivery, {"as_of": str(self.as_of), "rows_per_bucket": rows_per_bucket})
+
+    def append(self, delivery: Delivery, rows_per_bucket: int = ROWS_PER_BUCKET) -> Self:
+        """Add a delivery. The store then reads as if all had been loaded at once, whatever their order or overlap.
+
+        Only the stored rows of the delivery's own receipts are compared with it. `rows_per_bucket` is for a new store.
+        """
+        if not self.folder.exists:
+            return self.load(delivery, rows_per_bucket)
         layout = self.folder.manifest()
-        return self._publish(layout, {"receipts": _in_every_part(receipts, self._hot(layout))})
+        layout["as_of"] = max(layout["as_of"], str(self.as_of))
+        stored, is_near = Delivery(*map(self._table, Delivery._fields)), _may_be_in(delivery)
+        near = Delivery(*(rows.where(is_near) for rows in stored))
+        lines, payments = in_parallel(
+            self.spark, partial(_unseen, delivery.lines, near.lines), partial(_unseen, delivery.payments, near.payments)
+        )
+        held = sum(segment["rows"] for name in ("lines", "payments") for segment in layout["tables"][name]["segments"])
+        rows = held + _ids(lines, payments).count()
+        if _buckets_for(rows, layout["rows_per_bucket"]) >= GROWTH * layout["buckets"]:
+            added = zip(stored, (delivery.headers, lines, payments))
+            self._deal(Delivery(*(old.drop(PART, PARTS).unionByName(new) for old, new in added)), layout)
+        else:
+            # A receipt never loses a part, so its stored rows stay where they are when it grows.
+            grown = _hot_receipts(_ids(near.lines, near.payments, lines, payments), rows, layout["buckets"])
+            hot = self._keep_hot(layout, self._hot(layout).union(grown).groupBy(RECEIPT).agg(F.max(PARTS).alias(PARTS)))
+            known = near.headers.drop(PART, PARTS).unionByName(delivery.headers)
+            headers = _unseen(_winners_in_every_part(known, hot), near.headers)
+            counts = in_parallel(self.spark, headers.count, lines.count, payments.count)
+            self._publish(layout, (headers, _in_parts(lines, hot), _in_parts(payments, hot)), counts)
+            release(headers)
+        release(lines, payments)
+        return self
+
+    def receipts(self) -> DataFrame:
+        """The rows of `conform.receipts`."""
+        return self._receipt_parts().where(F.col(PART) == 0).drop(PART, PARTS)
 
     def lines(self, items: DataFrame) -> DataFrame:
         """The rows of `conform.lines`."""
-        facts = self._table("receipts").select(*KEY, DAY, MEMBER, "site_nbr", "sales_channel_id")
+        facts = self._receipt_parts().select(*KEY, DAY, MEMBER, "site_nbr", "sales_channel_id")
         return conform.with_items(_on_same_day(self._usable_lines(), facts, "inner").drop(PART), items)
 
+    def payments(self) -> DataFrame:
+        """The rows of `conform.payments`."""
+        return conform.match_payments(self._table("payments"), self._receipt_parts().hint("merge"), PART).drop(PART)
+
     def part_totals(self) -> DataFrame:
         """Each part's header, with the count and the sum of its `lines` and of its `tenders`; zeros if it has none."""
         lines = self._usable_lines().groupBy(*KEY, DAY).agg(
@@ -106,25 +170,64 @@ class ReceiptStore:
         tenders = self._table("payments").groupBy(*KEY).agg(
             F.count("*").alias("tenders"), total("sales_pymt_amt").alias("tendered")
         )
-        joined = _on_same_day(self._table("receipts"), lines, "left").join(tenders.hint("merge"), list(KEY), "left")
+        joined = _on_same_day(self._receipt_parts(), lines, "left").join(tenders.hint("merge"), list(KEY), "left")
         return joined.fillna(0, ["lines", "line_sales", "tenders", "tendered"])
 
+    def _receipt_parts(self) -> DataFrame:
+        """Dates are tested last, so that a header which withdraws a receipt still outranks the one it corrects."""
+        headers = self._table("headers")
+        may_differ = len(self.folder.manifest()["tables"]["headers"]["segments"]) > 1
+        return conform.dated_receipts(winning_rows(headers, KEY) if may_differ else headers, self.as_of)
+
     def _usable_lines(self) -> DataFrame:
         return self._table("lines").where(F.col(DAY) >= conform.FIRST_LINE_DAY)
 
     def _hot(self, layout: dict) -> DataFrame:
         return self.spark.read.schema(f"{RECEIPT} bigint, {PARTS} int").parquet(f"{self.folder.path}/{layout['hot']}")
 
+    def _keep_hot(self, layout: dict, hot: DataFrame) -> DataFrame:
+        """Write the hot receipts, enter them in the coming manifest, and return them as written."""
+        hot.write.parquet(path := self.folder.unused_path())
+        layout["hot"] = posixpath.basename(path)
+        return self._hot(layout)
+
     def _table(self, name: str) -> DataFrame:
         layout = self.folder.manifest()
-        stored, bucketing = layout["tables"][name], Bucketing(layout["buckets"], KEY)
-        return bucketing.read(self.spark, f"{self.folder.path}/{stored['folder']}", stored["schema"])
-
-    def _publish(self, layout: dict, tables: Mapping[str, DataFrame]) -> Self:
-        def write(rows: DataFrame) -> dict[str, str]:
-            Bucketing(layout["buckets"], KEY).write_distinct(rows, path := self.folder.unused_path())
-            return {"folder": posixpath.basename(path), "schema": ", ".join(map(" ".join, rows.dtypes))}
-
-        written = in_parallel(self.spark, *(partial(write, rows) for rows in tables.values()))
-        self.folder.switch_to(layout | {"tables": layout["tables"] | dict(zip(tables, written))})
+        return self._read(layout, **layout["tables"][name])
+
+    def _read(self, layout: dict, schema: str, segments: Sequence[dict]) -> DataFrame:
+        folders = [segment["folder"] for segment in segments]
+        return Bucketing(layout["buckets"], KEY).read(self.spark, self.folder.path, folders, schema)
+
+    def _deal(self, delivery: Delivery, settings: dict) -> Self:
+        """Choose the buckets for a delivery, and publish it as the only segment."""
+        ids = _ids(delivery.lines, delivery.payments)
+        rows, cores = ids.count(), min(self.spark.sparkContext.defaultParallelism, MOST_BUCKETS)
+        layout = settings | {"buckets": max(_buckets_for(rows, settings["rows_per_bucket"]), cores), "tables": {}}
+        hot = self._keep_hot(layout, _hot_receipts(ids, rows, layout["buckets"]))
+        details = _in_parts(delivery.lines, hot), _in_parts(delivery.payments, hot)
+        self._publish(layout, (_winners_in_every_part(delivery.headers, hot), *details))
         return self
+
+    def _with_segment(self, layout: dict, name: str, rows: DataFrame, count: int) -> dict:
+        """Write a table's first segment, or add so many rows together with its newest segments of like size.
+
+        Segments therefore shrink geometrically. There are few, and a row is only rewritten into a much larger one.
+        """
+        table = layout["tables"].get(name) or {"schema": ", ".join(map(" ".join, rows.dtypes)), "segments": []}
+        kept, merged = list(table["segments"]), []
+        if kept and not count:
+            return table
+        while kept and kept[-1]["rows"] <= GROWTH * count:
+            merged.append(kept.pop())
+            count += merged[-1]["rows"]
+        if merged:
+            rows = self._read(layout, table["schema"], merged).unionByName(rows)
+            rows = winning_rows(rows, KEY) if name == "headers" else rows
+        Bucketing(layout["buckets"], KEY).write_distinct(rows, path := self.folder.unused_path())
+        written = self.spark.read.schema(table["schema"]).parquet(path).count()
+        return table | {"segments": [*kept, {"folder": posixpath.basename(path), "rows": written}]}
+
+    def _publish(self, layout: dict, tables: Sequence[DataFrame], counts: Sequence[int] = (0, 0, 0)) -> None:
+        writes = (partial(self._with_segment, layout, *added) for added in zip(Delivery._fields, tables, counts))
+        self.folder.switch_to(layout | {"tables": dict(zip(Delivery._fields, in_parallel(self.spark, *writes)))})

@@ -47,8 +47,7 @@ def load_lines(tables: Tables, out: Outputs) -> DataFrame:
 
 
 def load_receipt_store(tables: Tables, out: Outputs) -> ReceiptStore:
-    store = ReceiptStore(out.spark, out.path(STORE_NAME))
-    return store.load(tables.receipts, tables.raw("receipt_lines"), tables.raw("receipt_payments"), tables.as_of)
+    return ReceiptStore(out.spark, out.path(STORE_NAME), tables.as_of).load(tables.delivery)
 
 
 def load_payments(tables: Tables, out: Outputs) -> DataFrame:

@@ -15,7 +15,6 @@ from tillwise.features.transactions import activity
 from tillwise.functions.numbers import exact, flag, total
 from tillwise.functions.weeks import in_weeks
 from tillwise.loading.calendar import fiscal_calendar
-from tillwise.loading.receipt_store import STORE_NAME, ReceiptStore
 from tillwise.loading.stages import load_receipt_store
 from tillwise.operators.rows import union_labelled
 from tillwise.quality import checks, drift, offer_sheets, reconcile
@@ -193,13 +192,11 @@ def reconcile_receipt_totals(
 ) -> DataFrame:
     """Count, by week and site, the receipts whose lines or tenders are missing or do not add up to their total.
 
-    `tolerance` is an amount of money. The job only reports. It reads what `store_receipts` put under
-    `config.loaded_dir` for the as-of day, and otherwise builds that store first.
+    `tolerance` is an amount of money. The job only reports. It reads the store under `config.store_dir`, and without
+    one builds its own in scratch space.
     """
-    out = Outputs(spark, config)
-    store = ReceiptStore(spark, f"{config.loaded_dir}/{STORE_NAME}") if config.loaded_dir else None
-    if not (store and store.is_current(config.as_of)):
-        store = load_receipt_store(Tables(spark, data_dir, config), out)
+    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
+    store = tables.receipt_store or load_receipt_store(tables, Outputs(spark))
     return out.table("receipt_totals", balance_report(store.part_totals(), Decimal(str(tolerance))))
 
 

@@ -1,6 +1,6 @@
 """Parquet folders in hash buckets. Tables with the same bucketing are joined and grouped on its keys in place."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -29,9 +29,10 @@ class Bucketing:
         with _passing_name(rows.sparkSession) as name:
             placed.write.bucketBy(self.count, *self.keys).sortBy(*self.keys).saveAsTable(name, "parquet", path=path)
 
-    def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        """A folder that any session has written with this bucketing."""
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
+    def read(self, spark: SparkSession, parent: str, folders: Sequence[str], schema: str) -> DataFrame:
+        """Some folders that any sessions have written with this bucketing, as one table."""
+        pattern = parent + "/{" + ",".join(folders) + "}"
+        location = pattern.replace("\\", "\\\\").replace("'", "\\'")
         with _passing_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema}) USING parquet "

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.codes import CAMPAIGN, RECEIPT
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.loading import calendar, conform
+from tillwise.loading.receipt_store import STORE_NAME, Delivery, ReceiptStore
 from tillwise.operators.key_filter import may_be_among
 from tillwise.operators.panel import Panel
 from tillwise.operators.rows import settings_rows
@@ -21,17 +22,16 @@ from tillwise.sources.delimited import FEEDS
 from tillwise.sources.scratch import materialize
 from tillwise.sources.versions import read_table
 
-LOADED_TABLES = (
-    "receipts", "lines", "payments", "items", "members", "geography", "accounts", "history", "awards", "emails",
-    "clips",
-)
+TILL_TABLES = ("receipts", "lines", "payments")
+LOADED_TABLES = (*TILL_TABLES, "items", "members", "geography", "accounts", "history", "awards", "emails", "clips")
 
 
 class Tables:
     """Lazy, conformed views of a folder of raw Parquet tables.
 
     With `config.loaded_dir` set, whatever the weekly load has stored is read from there instead, so
-    repeats are removed and lines are matched to receipts once a week rather than once a job.
+    repeats are removed and lines are matched to receipts once a week rather than once a job. With
+    `config.store_dir`, the `TILL_TABLES` come from the receipt store, where they meet without a shuffle.
     """
 
     def __init__(
@@ -82,7 +82,7 @@ class Tables:
     def known_on(self, day: date) -> "Tables":
         """The tables as they stood when only the header files extracted up to a day had arrived."""
         headers = self.raw("receipt_headers").where(F.col("extract_dt") <= day)
-        config = replace(self.config, loaded_dir=None)
+        config = replace(self.config, loaded_dir=None, store_dir=None)
         return Tables(self.spark, self.data_dir, config, self._given | {"receipt_headers": headers})
 
     def of_panel(self, panel: Panel) -> "Tables":
@@ -99,7 +99,8 @@ class Tables:
         return narrowed
 
     def is_stored(self, name: str) -> bool:
-        return name in self._stored or (bool(self.config.loaded_dir) and name in LOADED_TABLES)
+        published = LOADED_TABLES if self.config.loaded_dir else TILL_TABLES if self.config.store_dir else ()
+        return name in self._stored or name in published
 
     def use_stored(self, name: str, table: DataFrame) -> None:
         """From here on, read a conformed table from a stored copy."""
@@ -117,12 +118,30 @@ class Tables:
     def _loaded(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         return read_table(self.spark, f"{self.config.loaded_dir}/{name}") if self.config.loaded_dir else derive()
 
+    @property
+    def delivery(self) -> Delivery:
+        return Delivery(self.raw("receipt_headers"), self.raw("receipt_lines"), self.raw("receipt_payments"))
+
+    @shared_property
+    def receipt_store(self) -> ReceiptStore | None:
+        """The store under `config.store_dir`, if any. A run sees one version of it, whatever is appended meanwhile."""
+        if not self.config.store_dir:
+            return None
+        store = ReceiptStore(self.spark, f"{self.config.store_dir}/{STORE_NAME}", self.as_of)
+        if not store.is_current:
+            raise FileNotFoundError(f"{self.config.store_dir} holds no receipt store that reaches {self.as_of}")
+        return store
+
     @shared_property
     def receipts(self) -> DataFrame:
+        if self.receipt_store:
+            return self.receipt_store.receipts()
         return self._loaded("receipts", lambda: conform.receipts(self.raw("receipt_headers"), self.as_of))
 
     @shared_property
     def lines(self) -> DataFrame:
+        if self.receipt_store:
+            return self.receipt_store.lines(self.items)
         return self._loaded("lines", lambda: conform.lines(self.raw("receipt_lines"), self.receipts, self.items))
 
     @property
@@ -143,6 +162,8 @@ class Tables:
 
     @shared_property
     def payments(self) -> DataFrame:
+        if self.receipt_store:
+            return self.receipt_store.payments()
         return self._loaded("payments", lambda: conform.payments(self.raw("receipt_payments"), self.receipts))
 
     @shared_property
