@@ -1,12 +1,13 @@
 from math import floor, inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillwise.llm.bit_slices import moments
 from tillwise.llm.queries import read_input, whitened_embeddings
-from tillwise.llm.whitening import Grid, exact_moments, fit_whitening, identity_error, whiten
+from tillwise.llm.whitening import Grid, _blocks, exact_moments, fit_whitening, identity_error, whiten
 from tillwise.operators.rows import literal_table
 
 
@@ -27,6 +28,26 @@ def test_counting_shared_bits_gives_the_exact_cross_products(rows, spread):
     assert moments(points).tolist() == plain_moments(points)
 
 
+@pytest.mark.parametrize("centre", [2**27, 2**28 - 5, 2**28 + 5, -(2**28) - 5])
+def test_cross_products_are_exact_on_both_sides_of_64_bits(centre):
+    points = np.random.default_rng(3).integers(0, 4, (128, 3)) + centre
+    assert moments(points).tolist() == plain_moments(points)
+
+
+def test_small_batches_are_gathered_into_blocks_without_losing_a_row(monkeypatch):
+    monkeypatch.setattr("tillwise.llm.whitening.BLOCK_ROWS", 50)
+    points = np.random.default_rng(4).integers(-9, 9, (130, 2))
+    rows = pa.table({"embedding": [[nan, 0.0]] * 20 + points.astype(float).tolist()})
+    blocks = list(_blocks(iter(rows.to_batches(20)), Grid(1), 2))
+    assert [len(block) for block in blocks] == [60, 60, 10] and (np.concatenate(blocks) == points).all()
+
+
+def test_the_digits_of_several_blocks_in_one_partition_add_up(session):
+    points = np.random.default_rng(5).integers(-9, 9, (25_000, 2)) + [2**22, -(2**22)]
+    table = vectors(session, enumerate(points.astype(float).tolist()), partitions=1)
+    assert exact_moments(table, Grid(1), 2).tolist() == plain_moments(points)
+
+
 @pytest.mark.parametrize("partitions", [1, 9])
 def test_sums_beyond_64_bits_stay_exact_over_any_partitioning(session, partitions):
     points = np.random.default_rng(1).integers(-9, 9, (200, 3)) + [2**50, -(2**50), 0]

@@ -1,7 +1,5 @@
 """Exact sums of products of integer columns, by counting the bits that their bit planes share."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 
 WORD_BITS = 64
@@ -26,20 +24,29 @@ def _shared_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.concatenate([np.bitwise_count(tile).sum(axis=2, dtype=np.int64) for tile in tiles])
 
 
+def _of_weight(planes: np.ndarray, weight: int) -> np.ndarray:
+    """The shared bits of all ordered pairs of planes whose numbers add up to a weight."""
+    lows = range(max(weight - len(planes) + 1, 0), (weight + 1) // 2)
+    counts = np.zeros((planes.shape[1],) * 2, np.int64)
+    for low in lows:
+        counts += _shared_bits(planes[low], planes[weight - low])
+    middle = planes[weight // 2]
+    return counts + counts.T + (0 if weight % 2 else _shared_bits(middle, middle))
+
+
 def moments(rows: np.ndarray) -> np.ndarray:
-    """The cross-products of a leading column of ones and the columns of some rows, as integers of any size.
+    """The cross-products of a leading column of ones and the columns of some rows, as integers that cannot overflow.
 
     The corner is therefore the number of rows, and the rest of the first row holds the column sums. Each column is
-    shifted to start at 0, so that only its spread costs planes, and the shift is undone on the result.
+    shifted to start at 0, so that only its spread costs planes, and the shift is undone on the result. A few square
+    matrices are held at a time, however many planes there are.
     """
-    lowest = rows.min(axis=0)
-    planes = bit_planes(np.column_stack([np.ones(len(rows), np.int64), rows - lowest]))
-    by_weight = np.zeros((2 * len(planes) - 1, planes.shape[1], planes.shape[1]), np.int64)
-    for low, high in combinations_with_replacement(range(len(planes)), 2):
-        counts = _shared_bits(planes[low], planes[high])
-        by_weight[low + high] += counts if low == high else counts + counts.T
-    shifted = sum(counts.astype(object) << weight for weight, counts in enumerate(by_weight))
-
-    shift = np.append(0, lowest).astype(object)
+    shift = np.append(0, rows.min(axis=0))
+    planes = bit_planes(np.column_stack([np.ones(len(rows), np.int64), rows]) - shift)
+    reach = int(np.abs(shift).max()) + 2 ** len(planes)
+    wide_enough = np.int64 if len(rows) * reach**2 < 2**63 else object
+    shifted = sum(_of_weight(planes, weight).astype(wide_enough) << weight for weight in range(2 * len(planes) - 1))
+
+    shift = shift.astype(wide_enough)
     mixed = np.outer(shifted[0], shift)
-    return shifted + mixed + mixed.T + shifted[0, 0] * np.outer(shift, shift)
+    return shifted + mixed + mixed.T + len(rows) * np.outer(shift, shift)

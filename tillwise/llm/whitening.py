@@ -4,6 +4,7 @@ Vectors are put on a grid of integers, whose cross-products are summed and centr
 covariance is therefore the same for every partitioning, and a mean far from 0 costs no precision.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,10 @@ from tillwise.operators.batches import as_matrix, as_rows, sum_arrays
 # The furthest that a grid point may lie from the zero point, so that the difference of two fits 64 bits.
 GRID_REACH = 2.0**61
 
-# Sums travel as signed digits of this many bits, which Spark can add up over two billion partitions.
+# A batch holds few wide vectors. They are gathered, since each block costs the square of the width.
+BLOCK_ROWS = 4096
+
+# Sums travel as signed digits of this many bits, which can be added up over two billion blocks.
 DIGIT_BITS = 32
 DECIMAL_LIMIT = 10**38
 
@@ -50,15 +54,28 @@ def _of_width(vectors: DataFrame, width: int) -> DataFrame:
     return vectors.where(F.size("embedding") == width).select(F.col("vec_id").cast("long"), "embedding")
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], grid: Grid, width: int) -> Iterator[np.ndarray]:
+    """The grid points of the finite vectors. No block is empty, and all but the last have `BLOCK_ROWS` or more."""
+    waiting = []
+    for batch in batches:
+        waiting.append(grid.points(batch, width)[1])
+        if sum(map(len, waiting)) >= BLOCK_ROWS:
+            block, waiting = np.concatenate(waiting), []
+            yield block
+    if any(map(len, waiting)):
+        yield np.concatenate(waiting)
+
+
 def _partition_moments(batches: Iterator[pa.RecordBatch], grid: Grid, width: int) -> Iterator[Columns]:
-    blocks = (grid.points(batch, width)[1] for batch in batches)
-    total = sum((moments(points) for points in blocks if len(points)), np.zeros((width + 1, width + 1), object))
-    cells = np.flatnonzero(np.triu(total))
-    signs, rest, place = np.sign(total.flat[cells]), np.abs(total.flat[cells]), 0
-    while rest.any():
-        digits = signs * (rest % (1 << DIGIT_BITS))
-        yield {"cell": cells, "place": np.full(len(cells), place), "digit": digits.astype(np.int64)}
-        rest, place = rest >> DIGIT_BITS, place + DIGIT_BITS
+    cells, by_place = np.flatnonzero(np.tri(width + 1, dtype=bool).T), defaultdict(int)
+    for points in _blocks(batches, grid, width):
+        triangle = moments(points).take(cells)
+        signs, rest, place = np.sign(triangle), np.abs(triangle), 0
+        while rest.any():
+            by_place[place] += (signs * (rest % (1 << DIGIT_BITS))).astype(np.int64)
+            rest, place = rest >> DIGIT_BITS, place + DIGIT_BITS
+    for place, digits in by_place.items():
+        yield {"cell": cells, "place": np.full(len(cells), place), "digit": digits}
 
 
 def exact_moments(vectors: DataFrame, grid: Grid, width: int) -> np.ndarray:
