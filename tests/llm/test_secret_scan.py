@@ -12,7 +12,7 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12]
+    spans = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])
@@ -45,15 +45,24 @@ def test_spans_count_code_points_and_respect_least_lengths(session):
     rows = find_secrets(documents(session, [*corpus.items(), (3, corpus[3]), (3, "clean")])).collect()
     assert len(rows) == len(corpus) + 2 and sum(bool(row.spans) for row in rows) == 6
     assert {row.doc_id: list(map(tuple, row.spans)) for row in rows if row.spans} == {
-        1: [("assign", 13, 29), ("hex", 13, 29)],
-        3: [("access", 1, 19), ("assign", 29, 41)],
+        1: [("assign", 2, 29), ("hex", 13, 29)],
+        3: [("access", 1, 19), ("assign", 20, 41)],
         4: [("url_password", 14, 21), ("github_token", 31, 71)],
-        5: [("assign", 250_007, 250_019)],
-        None: [("assign", 6, 18)],
+        5: [("assign", 250_000, 250_019)],
+        None: [("assign", 0, 18)],
     }
     assert find_secrets(documents(session, {})).count() == 0
 
 
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(session, tmp_path):
+    # Every credential here is made up for the test.
+    texts = {1: "a token = 0123456789abcdef", 2: "password = elevenchars"}
+    documents(session, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found, spans = by_id(secret_spans(session, str(tmp_path))), "assign:2:26,hex:10:26"
+    assert (found[1].spans, found[1].base_sha256) == (spans, sha256(spans.encode()).hexdigest())
+    assert (found[2].n_assign, found[2].spans) == (0, "")
+
+
 def test_a_stored_index_narrows_new_rules_and_candidates_are_verified(session):
     docs = documents(session, {1: "KEY-7", 2: "key and hey-", 3: "nothing", 4: "ke", 5: "y-1"})
     index, rule = build_index(docs), Rule("own", r"KEY-\d")

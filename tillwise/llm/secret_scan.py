@@ -18,8 +18,9 @@ from tillwise.sources.scratch import release
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. Of the pattern's leftmost, non-overlapping matches, `group` is the secret if long enough.
+    """A kind of secret. Of the pattern's leftmost, non-overlapping matches, `group` is the span reported.
 
+    A match counts if its `value_group`, by default the span itself, has at least `min_chars` characters.
     Patterns are read in ASCII mode: named classes and case folding cover ASCII only.
     """
 
@@ -27,10 +28,20 @@ class Rule:
     pattern: str
     group: int = 0
     min_chars: int = 1
+    value_group: int | None = None
+
+    def accepts(self, match: re.Match) -> bool:
+        start, end = match.span(self.group if self.value_group is None else self.value_group)
+        return end - start >= self.min_chars
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        min_chars=12,
+        value_group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", min_chars=18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -58,7 +69,7 @@ def _verify(batch: pa.RecordBatch, rules: Sequence[Rule], indexed: frozenset[str
             for rule, pattern in compiled
             if rule.kind not in ruled_out
             for match in pattern.finditer(text or "")
-            if match.end(rule.group) - match.start(rule.group) >= rule.min_chars
+            if rule.accepts(match)
         ]
         results.append(sorted(spans, key=lambda span: span[1]))
     return {"doc_id": batch["doc_id"], "spans": results}
