@@ -18,10 +18,11 @@ from tillwise.operators.rows import union_all, union_labelled
 from tillwise.operators.sampling import sample_share
 from tillwise.operators.skew import lookup
 from tillwise.quality.gate import publish
-from tillwise.session import in_parallel
+from tillwise.session import in_parallel, with_defaults
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
+from tillwise.sources.versions import read_table
 
 
 def load_receipts(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
@@ -113,13 +114,20 @@ def member_week_spine(spark: SparkSession, data_dir: str, config: RunConfig = DE
 
 
 def qualifying_lines(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Publish three overlapping subsets of lines without returns, and report their weekly size."""
-    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
-    tables.pin("lines")
+    """Publish three overlapping subsets of lines without returns, and report their weekly size.
+
+    The lines are laid out by week once, and each subset is written from where they lie. Only those of a receipt
+    store, whose buckets hold all weeks, are shuffled for each subset.
+    """
+    session = with_defaults(spark, stages.WRITE_SETTINGS)
+    tables, out = Tables(session, data_dir, config), Outputs(session, config)
+    tables.pin_lines_by_week()
     kinds = {"store": is_store_line(), "with_fuel": is_paid_merchandise(), "purchase": is_purchase_line()}
 
     def store(kind: str, test: Column) -> DataFrame:
-        return publish(out, replace(stages.LINES, name=f"{kind}_lines"), tables.lines.where(test))
+        spec = replace(stages.LINES, name=f"{kind}_lines")
+        publish(out, spec, tables.lines.where(test), arranged=not config.store_dir)
+        return read_table(spark, out.path(spec.name))
 
     stored = in_parallel(spark, *(partial(store, kind, test) for kind, test in kinds.items()))
     return union_labelled("kind", dict(zip(kinds, stored))).groupBy("kind", WEEK).agg(
