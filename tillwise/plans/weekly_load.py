@@ -11,9 +11,10 @@ from tillwise.config import DEFAULTS, RunConfig
 from tillwise.loading import stages
 from tillwise.operators.rows import union_labelled
 from tillwise.plans.resume import Progress
-from tillwise.session import in_parallel
+from tillwise.session import in_parallel, with_defaults
 from tillwise.sources.outputs import Outputs
 from tillwise.sources.tables import Tables
+from tillwise.sources.versions import read_table
 
 BASE_STAGES = {
     "receipts": stages.load_receipts,
@@ -48,7 +49,8 @@ def weekly_load_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFA
 
     Point later jobs at its output with `config.loaded_dir`.
     """
-    tables, out = Tables(spark, data_dir, config), Outputs(spark, config)
+    session = with_defaults(spark, stages.WRITE_SETTINGS)
+    tables, out = Tables(session, data_dir, config), Outputs(session, config)
 
     def run(name: str, load: Callable[[Tables, Outputs], DataFrame], needs: tuple[str, ...] = ()) -> None:
         for needed in needs:
@@ -60,5 +62,5 @@ def weekly_load_run(spark: SparkSession, data_dir: str, config: RunConfig = DEFA
         {name: partial(run, name, *stage) for name, stage in DEPENDENT_STAGES.items()},
     )
     names = [*BASE_STAGES, *DEPENDENT_STAGES]
-    stored = in_parallel(spark, *(partial(out.read, name) for name in names))
+    stored = in_parallel(spark, *(partial(read_table, spark, out.path(name)) for name in names))
     return union_labelled("stage", dict(zip(names, map(_describe, stored))))
