@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.builders import AS_OF
+from tests.builders import AS_OF, tuples
+from tillwise.features.habits import most_shopped
 from tillwise.operators.fanout import TASK_BYTES_SETTING, spread, task_count
+from tillwise.operators.panel import Panel
 
 
 @pytest.fixture
@@ -25,3 +27,10 @@ def test_four_times_the_rows_get_about_four_times_the_tasks(session, tmp_path):
     spread_out = (spread(stored_lines(session, tmp_path, size), "mbrshp_sid") for size in (0, 8000, 32_000))
     empty, small, large = (rows.rdd.getNumPartitions() for rows in spread_out)
     assert empty <= task_count(session) < small and 3 * small < large <= 4 * small
+
+
+def test_most_shopped_categories_are_ranked_in_as_many_tasks_as_the_lines_need(session, tmp_path):
+    lines = stored_lines(session, tmp_path, 8000)
+    ranked = most_shopped(Panel(lines.select("mbrshp_sid"), AS_OF, AS_OF), lines)
+    assert ranked.rdd.getNumPartitions() > 2 * task_count(session)
+    assert tuples(ranked, "first_category", "second_category") == [("Tea", None)] * 8000
