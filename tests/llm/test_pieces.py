@@ -1,6 +1,8 @@
+import pickle
 from hashlib import sha256
 from random import Random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -36,6 +38,24 @@ def test_odd_spacing_encodes_alike_however_the_table_is_split(session, library,
     assert all(row.decoded == library.decode(row.ids) for row in found.values())
 
 
+def test_frequent_chunks_are_fetched_in_a_fraction_of_their_size(session, library, monkeypatch):
+    words, fetched, frame = [f"article{number}" for number in range(30_000)], [], type(session.range(0))
+    collect, to_arrow = frame.collect, frame.toArrow
+
+    def measured(found: list | pa.Table) -> list | pa.Table:
+        fetched.append(len(pickle.dumps(found)))
+        return found
+
+    text = " ".join(words)
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "collect", lambda df: measured(collect(df)))
+        patch.setattr(frame, "toArrow", lambda df: measured(to_arrow(df)))
+        encoded = pieces.encode(documents(session, [(1, text), (2, text)]), read_vocabulary(PIECE_MODEL))
+    ids = library.encode(text)
+    assert len(words) / 10 < sum(fetched) < (len(text) + 4 * len(ids)) / 3
+    assert [row.ids for row in encoded.collect()] == [ids, ids]
+
+
 def test_decoding_takes_null_and_empty_lists(session, library):
     rows = [(1, library.encode("Grüße  😀\n")), (2, []), (3, None), (4, [None, *library.encode("a")])]
     decoded = pieces.decode(literal_table(session, rows, "doc_id long, ids array<int>"), read_vocabulary(PIECE_MODEL))

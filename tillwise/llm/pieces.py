@@ -3,10 +3,10 @@
 A chunk is a word with the white-space markers before it. If no piece reaches from a word into the next marker, a
 text's ids are those of its chunks in a row. So each distinct chunk of the corpus is segmented once, and its ids are
 joined back by position: for the frequent chunks from a bounded copy in every task, for the others by a shuffle,
-which is thus left without hot keys.
+which is thus left without hot keys. Tasks pack that copy and unpack it, so the driver only hands on compressed blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,8 +62,24 @@ def chunk_table(docs: DataFrame, processor: SentencePieceProcessor) -> DataFrame
     return map_batches(distinct, partial(_segment, processor=processor), f"{schema}, ids array<int>")
 
 
-def _most_frequent(table: DataFrame, max_bytes: int) -> pa.Table:
-    """The recurring chunks of the table from the most frequent down, for as long as they fit into `max_bytes`."""
+def _packed(values: pa.Array) -> bytes:
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.table({"values": values}), sink, compression="zstd", use_dictionary=False)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(blocks: Sequence[bytes], kind: pa.DataType) -> pa.Array:
+    """The values of some `_packed` blocks, one after another."""
+    columns = (pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False)["values"] for block in blocks)
+    return pa.concat_arrays([pa.array([], kind), *(part.cast(kind) for column in columns for part in column.chunks)])
+
+
+def _pack_chunks(batch: pa.RecordBatch) -> Columns:
+    return {"chunks": [_packed(batch["chunk"])], "ids": [_packed(batch["ids"])]}
+
+
+def _most_frequent(table: DataFrame, max_bytes: int) -> tuple[list[bytes], list[bytes]]:
+    """Packed blocks of the most frequent recurring chunks, and of their ids. Unpacked, they fit into `max_bytes`."""
     level = F.floor(8 * F.log2("occurrences"))
     size = F.octet_length("chunk") + 4 * F.size("ids") + 8
     recurring, lowest = table.where("occurrences > 1"), None
@@ -70,14 +87,21 @@ def _most_frequent(table: DataFrame, max_bytes: int) -> pa.Table:
         max_bytes -= row.size
         if max_bytes >= 0:
             lowest = row.level
-    return recurring.where(level >= F.lit(lowest)).select("chunk", "ids").toArrow()
+    # Neighbours in sorted order begin with the same letters and pieces, and so compress well.
+    chosen = recurring.where(level >= F.lit(lowest)).select("chunk", "ids").sortWithinPartitions("chunk")
+    blocks = map_batches(chosen, _pack_chunks, "chunks binary, ids binary").collect()
+    return [block.chunks for block in blocks], [block.ids for block in blocks]
 
 
 @dataclass(frozen=True)
 class _Directory:
-    """Finds chunks in a list by their hash, and confirms them by their text."""
+    """Finds chunks in a packed list by their hash, and confirms them by their text."""
 
-    chunks: pa.Array
+    blocks: Sequence[bytes]
+
+    @cached_property
+    def chunks(self) -> pa.Array:
+        return _unpacked(self.blocks, pa.string())
 
     @cached_property
     def _index(self) -> tuple[pd.Index, pa.Array]:
@@ -116,8 +140,9 @@ def _decoded(ids: pa.ListArray, processor: SentencePieceProcessor) -> list[str]:
 
 
 def _assemble(
-    batches: Iterator[pa.RecordBatch], frequent_ids: pa.ListArray, decoder: SentencePieceProcessor | None
+    batches: Iterator[pa.RecordBatch], packed_ids: Sequence[bytes], decoder: SentencePieceProcessor | None
 ) -> Iterator[Columns]:
+    frequent_ids = _unpacked(packed_ids, pa.list_(pa.int32()))
     decompress = zstandard.ZstdDecompressor().decompress
     for whole in batches:
         for batch in slices(whole, whole["n_chunks"].to_numpy(), CHUNKS_AT_ONCE):
@@ -145,7 +170,7 @@ def encode(
     """
     processor, docs = load_model(model), one_per_id(id_and_text(docs))
     table = store(chunk_table(docs, processor))
-    chunks, ids = (column.combine_chunks() for column in _most_frequent(table, frequent_bytes).columns)
+    chunks, ids = _most_frequent(table, frequent_bytes)
     known = {"chunker": Chunker.of(processor), "frequent": _Directory(chunks)}
 
     rare = map_batches(docs, partial(_rare_chunks, **known), "doc_id long, position int, chunk string")
@@ -155,7 +180,7 @@ def encode(
     release(table, joined)
 
     outlines = map_batches(docs, partial(_outline, **known), "doc_id long, n_chunks long, outline binary")
-    assemble = partial(_assemble, frequent_ids=ids, decoder=processor if with_decoded else None)
+    assemble = partial(_assemble, packed_ids=ids, decoder=processor if with_decoded else None)
     schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
     return map_partitions(outlines.join(rare_ids, "doc_id", "left"), assemble, schema)
 
