@@ -1,11 +1,15 @@
 """Steps that multiply rows get more tasks, not larger ones, as their input grows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import AS_OF, tuples
+from tillwise.categories import metrics
+from tillwise.codes import LEVELS
 from tillwise.features.habits import most_shopped
-from tillwise.operators.fanout import TASK_BYTES_SETTING, spread, task_count
+from tillwise.operators.fanout import TASK_BYTES_SETTING, TASK_ROWS_SETTING, spread, task_count
 from tillwise.operators.panel import Panel
+from tillwise.sources.tables import Tables
 
 
 @pytest.fixture
@@ -29,6 +33,25 @@ def test_four_times_the_rows_get_about_four_times_the_tasks(session, tmp_path):
     assert empty <= task_count(session) < small and 3 * small < large <= 4 * small
 
 
+@pytest.mark.parametrize("measure", ["volumes", "monthly_buyers", "cycle_days", "purchase_cycle"])
+def test_product_statistics_bound_the_rows_of_a_task_however_well_lines_compress(spark, monkeypatch, tmp_path, measure):
+    session, limit = spark.newSession(), 4000
+    session.conf.set(TASK_ROWS_SETTING, str(limit))
+    tables = Tables(session, str(tmp_path))
+    tables.members = session.range(2000).toDF("mbrshp_sid")
+    tables.purchases = session.range(12_000).selectExpr(
+        "id % 2000 as mbrshp_sid",
+        *(f"date'{tables.as_of}' as {name}" for name in ("purch_dt", "week_end")),
+        *(f"'Tea' as {name}" for name in LEVELS.values()),
+        *(f"1 as {name}" for name in ("qty_in_units", "amount", "normal_prc_amt", "sales_qty")),
+    )
+    monkeypatch.setattr(metrics, "is_house_account", lambda: F.lit(False))
+    monkeypatch.setattr(metrics, measure, lambda lines, *_: lines)
+    dealt = getattr(metrics.ProductStatistics(tables), measure)()
+    sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 12_000 and max(sizes) * len(LEVELS) < 1.3 * limit
+
+
 def test_most_shopped_categories_are_ranked_in_as_many_tasks_as_the_lines_need(session, tmp_path):
     lines = stored_lines(session, tmp_path, 8000)
     ranked = most_shopped(Panel(lines.select("mbrshp_sid"), AS_OF, AS_OF), lines)
