@@ -3,12 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import AS_OF, tuples
+from tests.builders import AS_OF, ago, header, line, tables_of, tuples
+from tests.running import shuffled_rows
 from tillwise.categories import metrics
 from tillwise.codes import LEVELS
 from tillwise.features.habits import most_shopped
+from tillwise.loading import conform
 from tillwise.operators.fanout import TASK_BYTES_SETTING, TASK_ROWS_SETTING, spread, task_count
 from tillwise.operators.panel import Panel
+from tillwise.sources.schemas import RAW_TABLES
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 
@@ -57,3 +61,29 @@ def test_most_shopped_categories_are_ranked_in_as_many_tasks_as_the_lines_need(s
     ranked = most_shopped(Panel(lines.select("mbrshp_sid"), AS_OF, AS_OF), lines)
     assert ranked.rdd.getNumPartitions() > 2 * task_count(session)
     assert tuples(ranked, "first_category", "second_category") == [("Tea", None)] * 8000
+
+
+def till_tables(session, receipts):
+    """Five lines to a receipt, with some repeats and broken links, in files that outgrow a task of 1000 rows."""
+    session.conf.set(TASK_BYTES_SETTING, "1000")
+    session.conf.set(TASK_ROWS_SETTING, "1000")
+    days = {receipt: ago(receipt % 21) for receipt in range(receipts)}
+    lines = [line(receipt, day, number) for receipt, day in days.items() for number in range(5)]
+    unmatched = [line(1, AS_OF), line(None), line(-1), line(2, None), line(3, ago(-400)), line(4, ago(9000))]
+    given = tables_of(
+        session,
+        receipt_headers=[header(receipt, day, receipt % 50 or None) for receipt, day in days.items()],
+        receipt_lines=lines + lines[:50] + unmatched,
+        item_master=[{"gtin_cd": "g1", "article_nbr": "a1", "mbr_facing_category": "Tea"}],
+    )
+    raw = {name: given.raw(name) for name in RAW_TABLES}
+    return Tables(session, "", given=raw | {"receipt_lines": materialize(raw["receipt_lines"])})
+
+
+@pytest.mark.parametrize("receipts", [1200, 3600])
+def test_repeats_are_removed_in_tasks_of_bounded_size_however_many_lines_there_are(session, receipts):
+    tables = till_tables(session, receipts)
+    sizes = [size for _, size in tables.lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5 * receipts and max(sizes) < 1600
+    plain = conform.lines(tables.raw("receipt_lines"), tables.receipts, tables.items)
+    assert tables.lines.dtypes == plain.dtypes and tuples(tables.lines) == tuples(plain)
