@@ -73,7 +73,7 @@ def till_tables(session, receipts):
     given = tables_of(
         session,
         receipt_headers=[header(receipt, day, receipt % 50 or None) for receipt, day in days.items()],
-        receipt_lines=lines + lines[:50] + unmatched,
+        receipt_lines=lines[:50] + lines + unmatched,
         item_master=[{"gtin_cd": "g1", "article_nbr": "a1", "mbr_facing_category": "Tea"}],
     )
     raw = {name: given.raw(name) for name in RAW_TABLES}
@@ -87,3 +87,11 @@ def test_repeats_are_removed_in_tasks_of_bounded_size_however_many_lines_there_a
     assert sum(sizes) == 5 * receipts and max(sizes) < 1600
     plain = conform.lines(tables.raw("receipt_lines"), tables.receipts, tables.items)
     assert tables.lines.dtypes == plain.dtypes and tuples(tables.lines) == tuples(plain)
+
+
+def test_most_shopped_categories_remove_repeats_only_once_lines_are_in_their_buckets(unmerged):
+    tables = till_tables(unmerged, 400)
+    ranked = most_shopped(tables.today(unmerged.range(1, 50).toDF("mbrshp_sid")), tables.lines)
+    # The 50 repeats cross too, as do two unmatched lines, so no scanning task has gathered its lines in memory.
+    assert shuffled_rows(ranked, "purch_dtl_id") == [2000 + 50 + 2]
+    assert tuples(ranked, "first_category", "second_category") == [("Tea", None)] * 49
