@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import table, tuples
+from tests.running import plan_of
+from tillwise.campaigns.assignment import own_offers
 from tillwise.operators.fanout import TASK_ROWS_SETTING
 from tillwise.ranking.pool import plain_pool
 from tillwise.ranking.strategies import Random, Waterfall
@@ -19,3 +21,15 @@ def test_a_task_ranks_a_bounded_number_of_members_however_well_they_compress(spa
     ranked = Waterfall((Random(), Random(shared=True))).rank(pool, 2)
     sizes = [size for _, size in ranked.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == members and max(sizes) < 150
+
+
+def test_the_filled_slots_of_all_members_are_not_sent_to_every_task(spark):
+    slots = spark.range(40).selectExpr(
+        "id div 2 as mbrshp_sid", "if(id % 2 = 0, 'A', 'B') as layout", "1 as slot_nbr", "string(id) as cpn_nbr",
+        "0 as is_backfill",
+    )
+    placed = spark.range(20).selectExpr("id as mbrshp_sid", "5 as cell_id")
+    cells = table(spark, "cell_id int, experiment_id int, construct_id string", [(5, 7, "B")])
+    own = own_offers(materialize(slots), placed, cells)
+    assert "BroadcastHashJoin [mbrshp_sid" not in plan_of(own)
+    assert tuples(own, "mbrshp_sid", "cpn_nbr") == [(member, str(2 * member + 1)) for member in range(20)]
