@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.codes import CATEGORY, MEMBER, OFFER, WEEK
-from tillwise.features.transactions import activity
 from tillwise.functions.numbers import flag
 from tillwise.operators.statistics import cap_at_quantile, value_shares
 from tillwise.sources.scratch import materialize
@@ -17,7 +16,7 @@ COUNT_KEYS = ("cell_id", "cpn_type", "slot_nbr", "is_backfill")
 
 def capped_behaviour(tables: Tables, **spans: Sequence[int]) -> DataFrame:
     """Recent totals of everyone in the panel, capped at the 99th percentile so that resellers do not sway a mean."""
-    totals = tables.today(tables.panel.bare().ids).roll(activity(tables.receipts, tables.lines), **spans).drop(WEEK)
+    totals = tables.today(tables.panel.bare().ids).roll(tables.shopping, **spans).drop(WEEK)
     return cap_at_quantile(materialize(totals), totals.columns[1:])
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.codes import CAMPAIGN, MEMBER, OFFER, PLACEMENT
-from tillwise.features.transactions import activity
 from tillwise.functions.numbers import first_match, or_zero
 from tillwise.session import in_parallel
 from tillwise.sources import files
@@ -41,7 +40,7 @@ def mail_records(tables: Tables, assignments: DataFrame, slots: int) -> DataFram
         *(offer.alias(name) for name, offer in offers.items()),
     )
     known = tables.today(wide).with_attributes(tables.members, "mbrshp_nbr", "mail_decile")
-    return known.roll(activity(tables.receipts, tables.lines), trips=[52], store_spend=[52]).select(
+    return known.roll(tables.shopping, trips=[52], store_spend=[52]).select(
         *PLACEMENT, "mbrshp_nbr", "mail_flag", "version", *offers, F.col("mail_decile").alias("decile"),
         "trips_52w", "store_spend_52w",
     )

@@ -11,7 +11,7 @@ from tillwise.campaigns import assignment, circulation, closures, print_order
 from tillwise.campaigns.audience import audience_of, read_id_lists
 from tillwise.campaigns.layouts import STANDARD_LAYOUTS, Layouts, as_layouts, layout_sizes
 from tillwise.campaigns.segments import CELL_SEGMENTS, Segment
-from tillwise.codes import MEMBER
+from tillwise.codes import DAY, LEVELS, MEMBER, RECEIPT, WEEK
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.delivery import mail
 from tillwise.offers.exposure import planned_recency, resting_pairs
@@ -23,10 +23,18 @@ from tillwise.quality.offer_sheets import sheet_findings
 from tillwise.ranking.pool import personal_pool
 from tillwise.session import in_parallel
 from tillwise.sources.outputs import Outputs
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import Tables
 
 POOL_PARTS = ("members", "offers", "history")
 
+# All that the stages read of a till line, once its repeats are gone.
+LINE_COLUMNS = (
+    MEMBER, RECEIPT, DAY, WEEK, "site_nbr", *LEVELS.values(), "ah4_desc", "ah5_desc", "mc_cd", "sales_ctgry_cd",
+    "discount_type_cd", "amount", "extended_unit_prc_amt", "normal_prc_amt", "reduction_amt", "sales_qty",
+    "qty_in_units",
+)
+
 
 @dataclass(frozen=True)
 class CampaignDesign:
@@ -77,9 +85,10 @@ class CampaignRun:
     def offers(self) -> None:
         tables, design = self.tables, self.design
         tables.pin("receipts", "members")
-        tables.pin("lines")
+        if not tables.is_stored("lines"):
+            tables.use_stored("lines", materialize(tables.lines.select(*LINE_COLUMNS)))
         plan = OfferPlan(tables, audience=self.stored("audience"), overrides=OfferOverrides(**design.overrides))
-        pool = personal_pool(plan)
+        pool, _ = in_parallel(tables.spark, partial(personal_pool, plan), partial(tables.pin, "shopping"))
         parts = {"offers": plan.offers} | {f"pool/{part}": getattr(pool, part) for part in POOL_PARTS}
         if design.rest_days is not None:
             parts["pool/resting"] = resting_pairs(pool.offers, planned_recency(tables), design.rest_days)
