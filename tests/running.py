@@ -43,6 +43,13 @@ def shuffled_rows(df: DataFrame, column: str) -> list[int]:
     return [step.metrics().apply("shuffleRecordsWritten").value() for step in carrying]
 
 
+def shuffle_widths(df: DataFrame, *columns: str) -> set[int]:
+    """Run a query, and give the partition counts of those of its shuffles that carry all the columns."""
+    df.collect()
+    shuffles = (step for step in _steps(df._jdf.queryExecution().executedPlan()) if step.nodeName() == "Exchange")
+    return {step.numPartitions() for step in shuffles if set(columns) <= set(step.schema().fieldNames())}
+
+
 @contextmanager
 def stopping_at(folder: str) -> Iterator[None]:
     """Make the first rename into a folder fail, and expect that failure. Jobs in the background are not affected."""
