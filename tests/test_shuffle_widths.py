@@ -6,6 +6,7 @@ from tests.builders import AS_OF, table, tuples
 from tests.running import shuffle_widths
 from tillwise.offers.affinity import product_trips
 from tillwise.operators.fanout import TASK_BYTES_SETTING, stored_bytes
+from tillwise.recommender.matrix import MatrixSpec, purchase_pairs
 from tillwise.sources.scratch import materialize
 
 TASKS = 10
@@ -37,3 +38,10 @@ def test_trips_are_counted_in_as_many_tasks_as_the_purchases_need(purchases):
     trips = trips_of(purchases)
     assert shuffle_widths(trips, "mbrshp_sid") == {TASKS}
     assert tuples(trips, "trips", "last_purchase") == [(4, AS_OF)] * 150
+
+
+def test_the_purchase_matrix_is_summed_in_as_many_tasks_as_the_purchases_need(purchases):
+    members = purchases.sparkSession.range(40).selectExpr("id as mbrshp_sid", "4 as mbrshp_type_id")
+    pairs = purchase_pairs(purchases, members, MatrixSpec(AS_OF, AS_OF, AS_OF))
+    assert shuffle_widths(pairs, "mbrshp_sid") == {TASKS}
+    assert tuples(pairs) == [(member, "c1", 4, 24, 8, 0) for member in range(40)]
