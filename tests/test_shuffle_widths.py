@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import AS_OF, table, tuples
 from tests.running import shuffle_widths
-from tillwise.offers.affinity import product_trips
+from tillwise.offers.affinity import offer_affinity, product_trips
 from tillwise.operators.fanout import TASK_BYTES_SETTING, stored_bytes
 from tillwise.recommender.matrix import MatrixSpec, purchase_pairs
 from tillwise.sources.scratch import materialize
@@ -45,3 +45,14 @@ def test_the_purchase_matrix_is_summed_in_as_many_tasks_as_the_purchases_need(pu
     pairs = purchase_pairs(purchases, members, MatrixSpec(AS_OF, AS_OF, AS_OF))
     assert shuffle_widths(pairs, "mbrshp_sid") == {TASKS}
     assert tuples(pairs) == [(member, "c1", 4, 24, 8, 0) for member in range(40)]
+
+
+def targets_of(session):
+    schema = "cpn_nbr string, level string, code string, quantity int, weight double"
+    return table(session, schema, [("o1", "ARTICLE", "a1", 2, 0.5), ("o2", "ARTICLE", "a1", 1, 0.5)])
+
+
+def test_affinity_is_summed_in_as_many_tasks_as_the_trips_need(purchases):
+    affinity = offer_affinity(stored_for_ten_tasks(trips_of(purchases)), targets_of(purchases.sparkSession))
+    assert shuffle_widths(affinity, "mbrshp_sid") == {TASKS}
+    assert tuples(affinity, "cpn_nbr", "trips", "adjusted_trips") == [("o1", 2, 1)] * 50 + [("o2", 4, 2)] * 50
