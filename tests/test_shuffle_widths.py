@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import AS_OF, table, tuples
 from tests.running import shuffle_widths
-from tillwise.offers.affinity import offer_affinity, product_trips
+from tillwise.offers.affinity import offer_affinity, offer_qualifiers, product_trips
 from tillwise.operators.fanout import TASK_BYTES_SETTING, stored_bytes
 from tillwise.recommender.matrix import MatrixSpec, purchase_pairs
 from tillwise.sources.scratch import materialize
@@ -56,3 +56,12 @@ def test_affinity_is_summed_in_as_many_tasks_as_the_trips_need(purchases):
     affinity = offer_affinity(stored_for_ten_tasks(trips_of(purchases)), targets_of(purchases.sparkSession))
     assert shuffle_widths(affinity, "mbrshp_sid") == {TASKS}
     assert tuples(affinity, "cpn_nbr", "trips", "adjusted_trips") == [("o1", 2, 1)] * 50 + [("o2", 4, 2)] * 50
+
+
+def test_only_totals_per_offer_leave_the_sized_tasks_when_substitutes_are_chosen(purchases):
+    session = purchases.sparkSession
+    offers = table(session, "cpn_nbr string, cpn_type string", [("o1", "article"), ("o2", "article")])
+    homes = offers.selectExpr("cpn_nbr", "'c1' as home_category")
+    qualifiers = offer_qualifiers(offers, homes, offer_affinity(trips_of(purchases), targets_of(session)))
+    assert shuffle_widths(qualifiers, "mbrshp_sid") == {TASKS}
+    assert tuples(qualifiers, "cpn_nbr", "backfill_eligible", "substitute") == [("o1", 0, "o2"), ("o2", 1, None)]
