@@ -1,11 +1,16 @@
 """Shuffles of members' purchases and offers are as wide as their data needs, whatever the session's own width."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import AS_OF, table, tuples
+from tests.builders import AS_OF, table, tables_of, tuples
 from tests.running import shuffle_widths
-from tillwise.offers.affinity import offer_affinity, offer_qualifiers, product_trips
-from tillwise.operators.fanout import TASK_BYTES_SETTING, stored_bytes
+from tests.test_offer_scores import AIMS, PAIR, TASTES, TRIPS, pool_of
+from tillwise.offers.affinity import offer_affinity, offer_qualifiers, offer_usage, product_trips
+from tillwise.offers.pairs import ListedPool
+from tillwise.operators.fanout import TASK_BYTES_SETTING, TASK_ROWS_SETTING, stored_bytes
 from tillwise.recommender.matrix import MatrixSpec, purchase_pairs
 from tillwise.sources.scratch import materialize
 
@@ -65,3 +70,33 @@ def test_only_totals_per_offer_leave_the_sized_tasks_when_substitutes_are_chosen
     qualifiers = offer_qualifiers(offers, homes, offer_affinity(trips_of(purchases), targets_of(session)))
     assert shuffle_widths(qualifiers, "mbrshp_sid") == {TASKS}
     assert tuples(qualifiers, "cpn_nbr", "backfill_eligible", "substitute") == [("o1", 0, "o2"), ("o2", 1, None)]
+
+
+def test_coupon_use_is_counted_in_as_many_tasks_as_the_purchases_need(purchases):
+    sheet = {"row_id": 1, "experiment_id": 7, "cpn_nbr": "o1", "cpn_type": "article", "article_list": "a1"}
+    usage = offer_usage(purchases, tables_of(purchases.sparkSession, campaign_offers=[sheet]).raw("campaign_offers"))
+    assert shuffle_widths(usage, "mbrshp_sid") == {TASKS}
+    assert tuples(usage) == [(member, "o1", 4, 1, 0.25) for member in range(50)]
+
+
+@pytest.fixture
+def pool(unmerged):
+    """Thirty members, three to a task, whose history is not broadcast."""
+    unmerged.conf.set(TASK_ROWS_SETTING, "300")
+    plain = pool_of(unmerged, 30, AIMS, TASTES, TRIPS)
+    return replace(
+        plain,
+        members=plain.members.withColumn("days_to_expiry", F.lit(90)),
+        offers=plain.offers.withColumn("backfill_eligible", F.lit(1)),
+        history=plain.history.withColumn("adjusted_trips", F.col("trips")),
+    )
+
+
+def listed(pool):
+    return ListedPool(materialize(pool.pairs(F.lit(True))))
+
+
+def test_candidates_meet_their_history_in_the_tasks_of_the_pool(pool):
+    candidates = pool.candidates()
+    assert shuffle_widths(candidates, "tenure") == {TASKS}
+    assert tuples(candidates, *PAIR, "trips", "score") == tuples(listed(pool).candidates(), *PAIR, "trips", "score")

@@ -112,7 +112,7 @@ def offer_candidates(spark: SparkSession, data_dir: str, config: RunConfig = DEF
     The stored table also has coupon usage, discount depth and each member's placeholder.
     """
     plan = OfferPlan(Tables(spark, data_dir, config))
-    candidates = plan.pool.candidates().join(plan.usage, [MEMBER, OFFER], "left")
+    candidates = plan.pool.join_pairs(plan.pool.candidates(), plan.usage, "left")
     stored = Outputs(spark, config).table("offer_candidates", candidates)
     real = stored.where(F.col("cpn_type") != PLACEHOLDER)
     return real.select(MEMBER, OFFER, "cpn_type", "trips", "adjusted_trips", "score", CATEGORY)
