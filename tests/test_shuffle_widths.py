@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import AS_OF, table, tables_of, tuples
 from tests.running import shuffle_widths
 from tests.test_offer_scores import AIMS, PAIR, TASTES, TRIPS, pool_of
+from tillwise.campaigns.layouts import SlotGroup, layout_candidates
 from tillwise.offers.affinity import offer_affinity, offer_qualifiers, offer_usage, product_trips
 from tillwise.offers.pairs import ListedPool
 from tillwise.operators.fanout import TASK_BYTES_SETTING, TASK_ROWS_SETTING, stored_bytes
@@ -100,3 +101,12 @@ def test_candidates_meet_their_history_in_the_tasks_of_the_pool(pool):
     candidates = pool.candidates()
     assert shuffle_widths(candidates, "tenure") == {TASKS}
     assert tuples(candidates, *PAIR, "trips", "score") == tuples(listed(pool).candidates(), *PAIR, "trips", "score")
+
+
+LAYOUTS = {"A": (SlotGroup(2, "article"), SlotGroup(5, "article"))}
+
+
+def test_the_lists_of_slot_groups_are_ranked_in_the_tasks_of_the_pool(pool):
+    lists = layout_candidates(pool, LAYOUTS)
+    assert shuffle_widths(lists, "mbrshp_sid", "mean_trips") == {TASKS}
+    assert tuples(lists) == tuples(layout_candidates(listed(pool), LAYOUTS))
