@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.builders import AS_OF, table, tables_of, tuples
 from tests.running import shuffle_widths
 from tests.test_offer_scores import AIMS, PAIR, TASTES, TRIPS, pool_of
-from tillwise.campaigns.layouts import SlotGroup, layout_candidates
+from tillwise.campaigns.assignment import filled_slots
+from tillwise.campaigns.layouts import SlotGroup, fill_layouts, layout_candidates
 from tillwise.offers.affinity import offer_affinity, offer_qualifiers, offer_usage, product_trips
 from tillwise.offers.pairs import ListedPool
 from tillwise.operators.fanout import TASK_BYTES_SETTING, TASK_ROWS_SETTING, stored_bytes
@@ -110,3 +111,13 @@ def test_the_lists_of_slot_groups_are_ranked_in_the_tasks_of_the_pool(pool):
     lists = layout_candidates(pool, LAYOUTS)
     assert shuffle_widths(lists, "mbrshp_sid", "mean_trips") == {TASKS}
     assert tuples(lists) == tuples(layout_candidates(listed(pool), LAYOUTS))
+
+
+def assert_filled_in_the_tasks_of_the_pool(pool, frontfill_first):
+    filled = filled_slots(tables_of(pool.members.sparkSession), pool, pool.members, LAYOUTS, frontfill_first)
+    assert tuples(filled) == tuples(fill_layouts(layout_candidates(listed(pool), LAYOUTS), LAYOUTS, frontfill_first))
+    assert filled.rdd.getNumPartitions() == TASKS
+
+
+def test_layouts_are_filled_group_by_group_in_the_tasks_of_the_pool(pool):
+    assert_filled_in_the_tasks_of_the_pool(pool, frontfill_first=False)

@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.campaigns.assignment import slot_candidates, without_placeholders
-from tillwise.campaigns.layouts import STANDARD_LAYOUTS, Layouts, as_layouts, fill_layouts
+from tillwise.campaigns.assignment import filled_slots, without_placeholders
+from tillwise.campaigns.layouts import STANDARD_LAYOUTS, Layouts, as_layouts
 from tillwise.codes import CAMPAIGN, MEMBER
 from tillwise.config import DEFAULTS, RunConfig
 from tillwise.delivery import feeds, mail, measurement
@@ -103,8 +103,8 @@ def counterfactual_assignments(
     tables, layouts = Tables(spark, data_dir, config), as_layouts(layouts)
     plan = OfferPlan(tables)
     measured = measurement.measured_members(tables.of_last(tables.placements), tables.cells)
-    candidates = slot_candidates(tables, personal_pool(plan), plan.audience, layouts)
-    filled = without_placeholders(fill_layouts(candidates, layouts)).join(measured, MEMBER)
+    slots = filled_slots(tables, personal_pool(plan), plan.audience, layouts)
+    filled = without_placeholders(slots).join(measured, MEMBER)
     rows = measurement.counterfactuals(filled, tables.of_planned(tables.cells))
     stored = Outputs(spark, config).append_partitions("measurement/counterfactuals", rows, "cell_id")
     return tables.of_planned(stored).drop(CAMPAIGN)
