@@ -13,6 +13,7 @@ from tillwise.campaigns.layouts import SlotGroup, fill_layouts, layout_candidate
 from tillwise.offers.affinity import offer_affinity, offer_qualifiers, offer_usage, product_trips
 from tillwise.offers.pairs import ListedPool
 from tillwise.operators.fanout import TASK_BYTES_SETTING, TASK_ROWS_SETTING, stored_bytes
+from tillwise.ranking.strategies import Popular
 from tillwise.recommender.matrix import MatrixSpec, purchase_pairs
 from tillwise.sources.scratch import materialize
 
@@ -121,3 +122,13 @@ def assert_filled_in_the_tasks_of_the_pool(pool, frontfill_first):
 
 def test_layouts_are_filled_group_by_group_in_the_tasks_of_the_pool(pool):
     assert_filled_in_the_tasks_of_the_pool(pool, frontfill_first=False)
+
+
+def assert_ranked_in_the_tasks_of_the_pool(pool, strategy):
+    ranked = strategy.rank(pool, 6)
+    assert shuffle_widths(ranked, "tenure") == {TASKS}
+    assert tuples(ranked, *PAIR, "rank") == tuples(strategy.rank(listed(pool), 6), *PAIR, "rank")
+
+
+def test_popular_offers_are_ranked_in_the_tasks_of_the_pool(pool):
+    assert_ranked_in_the_tasks_of_the_pool(pool, Popular())
