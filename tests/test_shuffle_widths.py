@@ -13,6 +13,7 @@ from tillwise.campaigns.layouts import SlotGroup, fill_layouts, layout_candidate
 from tillwise.offers.affinity import offer_affinity, offer_qualifiers, offer_usage, product_trips
 from tillwise.offers.pairs import ListedPool
 from tillwise.operators.fanout import TASK_BYTES_SETTING, TASK_ROWS_SETTING, stored_bytes
+from tillwise.ranking import presets
 from tillwise.ranking.strategies import Popular
 from tillwise.recommender.matrix import MatrixSpec, purchase_pairs
 from tillwise.sources.scratch import materialize
@@ -132,3 +133,7 @@ def assert_ranked_in_the_tasks_of_the_pool(pool, strategy):
 
 def test_popular_offers_are_ranked_in_the_tasks_of_the_pool(pool):
     assert_ranked_in_the_tasks_of_the_pool(pool, Popular())
+
+
+def test_fixed_and_personal_offers_are_ranked_in_the_tasks_of_the_pool(pool):
+    assert_ranked_in_the_tasks_of_the_pool(pool, presets.FIXED_THEN_PERSONAL)
