@@ -14,7 +14,7 @@ from tillwise.offers.affinity import offer_affinity, offer_qualifiers, offer_usa
 from tillwise.offers.pairs import ListedPool
 from tillwise.operators.fanout import TASK_BYTES_SETTING, TASK_ROWS_SETTING, stored_bytes
 from tillwise.ranking import presets
-from tillwise.ranking.strategies import Popular
+from tillwise.ranking.strategies import Popular, as_strategy
 from tillwise.recommender.matrix import MatrixSpec, purchase_pairs
 from tillwise.sources.scratch import materialize
 
@@ -137,3 +137,7 @@ def test_popular_offers_are_ranked_in_the_tasks_of_the_pool(pool):
 
 def test_fixed_and_personal_offers_are_ranked_in_the_tasks_of_the_pool(pool):
     assert_ranked_in_the_tasks_of_the_pool(pool, presets.FIXED_THEN_PERSONAL)
+
+
+def test_a_configured_waterfall_is_ranked_in_the_tasks_of_the_pool(pool):
+    assert_ranked_in_the_tasks_of_the_pool(pool, as_strategy(presets.REGULARS_WATERFALL))
