@@ -10,9 +10,11 @@ from tests.running import shuffle_widths
 from tests.test_offer_scores import AIMS, PAIR, TASTES, TRIPS, pool_of
 from tillwise.campaigns.assignment import filled_slots
 from tillwise.campaigns.layouts import SlotGroup, fill_layouts, layout_candidates
+from tillwise.features.habits import most_shopped
 from tillwise.offers.affinity import offer_affinity, offer_qualifiers, offer_usage, product_trips
 from tillwise.offers.pairs import ListedPool
 from tillwise.operators.fanout import TASK_BYTES_SETTING, TASK_ROWS_SETTING, stored_bytes
+from tillwise.operators.panel import Panel
 from tillwise.ranking import presets
 from tillwise.ranking.strategies import Popular, as_strategy
 from tillwise.recommender.matrix import MatrixSpec, purchase_pairs
@@ -76,6 +78,13 @@ def test_only_totals_per_offer_leave_the_sized_tasks_when_substitutes_are_chosen
     assert tuples(qualifiers, "cpn_nbr", "backfill_eligible", "substitute") == [("o1", 0, "o2"), ("o2", 1, None)]
 
 
+def test_weekly_units_per_category_are_summed_in_as_many_tasks_as_the_lines_need(purchases):
+    lines = purchases.selectExpr("*", "ah5_desc as mbr_facing_category")
+    ranked = most_shopped(Panel(lines.sparkSession.range(50).toDF("mbrshp_sid"), AS_OF, AS_OF), lines)
+    assert shuffle_widths(ranked, "category") == {TASKS}
+    assert tuples(ranked, "first_category", "second_category") == [("Tea", None)] * 50
+
+
 def test_coupon_use_is_counted_in_as_many_tasks_as_the_purchases_need(purchases):
     sheet = {"row_id": 1, "experiment_id": 7, "cpn_nbr": "o1", "cpn_type": "article", "article_list": "a1"}
     usage = offer_usage(purchases, tables_of(purchases.sparkSession, campaign_offers=[sheet]).raw("campaign_offers"))
