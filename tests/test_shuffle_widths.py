@@ -134,6 +134,10 @@ def test_layouts_are_filled_group_by_group_in_the_tasks_of_the_pool(pool):
     assert_filled_in_the_tasks_of_the_pool(pool, frontfill_first=False)
 
 
+def test_layouts_are_filled_with_first_choices_first_in_the_tasks_of_the_pool(pool):
+    assert_filled_in_the_tasks_of_the_pool(pool, frontfill_first=True)
+
+
 def assert_ranked_in_the_tasks_of_the_pool(pool, strategy):
     ranked = strategy.rank(pool, 6)
     assert shuffle_widths(ranked, "tenure") == {TASKS}
