@@ -154,3 +154,7 @@ def test_fixed_and_personal_offers_are_ranked_in_the_tasks_of_the_pool(pool):
 
 def test_a_configured_waterfall_is_ranked_in_the_tasks_of_the_pool(pool):
     assert_ranked_in_the_tasks_of_the_pool(pool, as_strategy(presets.REGULARS_WATERFALL))
+
+
+def test_scored_offers_and_their_fallback_are_ranked_in_the_tasks_of_the_pool(pool):
+    assert_ranked_in_the_tasks_of_the_pool(pool, presets.SCORE_WITH_FALLBACK)
